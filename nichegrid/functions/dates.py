@@ -26,5 +26,12 @@ def month_number(ym: str) -> Column:
     return F.expr(f"{year} * 12L + {month} - 1")
 
 
+def real_date(year: str, month: str, day: str) -> Column:
+    """The date of three numbers; null, whether or not ANSI mode is on, if the calendar has no such day."""
+    first = f"make_date({year}, {month}, 1)"
+    in_month = f"if({day} >= 1 AND {day} <= day(last_day({first})), date_add({first}, {day} - 1), NULL)"
+    return F.expr(f"if({year} >= 1 AND {year} <= 9999 AND {month} >= 1 AND {month} <= 12, {in_month}, NULL)")
+
+
 def utc_day(timestamp: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")

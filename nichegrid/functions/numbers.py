@@ -60,10 +60,13 @@ def round_finite_elements(values: str, decimals: int = 1) -> Column:
 
 def lenient_int(value: str, from_text: bool = True) -> Column:
     """A date part as an int, rounded half away from zero; null if it is no plain decimal number or too large."""
-    parsed = f"try_cast({_half_away(f'double({value})')} AS int)"
-    if from_text:
-        return F.expr(rf"if({value} RLIKE r'\A *[+-]?[0-9]+(\.[0-9]+)? *\z', {parsed}, NULL)")
-    return F.expr(f"if({_is_finite(f'double({value})')}, {parsed}, NULL)")
+    rounded = f"try_cast(round(double({value})) AS int)"
+    if not from_text:
+        return F.expr(f"if({_is_finite(f'double({value})')}, {rounded}, NULL)")
+    # Nearly all values are a few digits, and the first branch spares them the much slower pattern.
+    return F.expr(rf"""
+        CASE WHEN ltrim('0123456789', {value}) = '' AND octet_length({value}) IN (1, 2, 3, 4) THEN int({value})
+             WHEN {value} RLIKE r'\A *[+-]?[0-9]+(\.[0-9]+)? *\z' THEN {rounded} END""")
 
 
 def number_array(values: Iterable[float], element_type: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nichegrid.functions.numbers import round_finite, round_finite_elements
 from nichegrid.operators.field import Field
+from nichegrid.operators.joins import broadcast_if_small
 from nichegrid.operators.niche import thermal_niche
 from nichegrid.operators.ranking import number_rows
 from nichegrid.session import materialize
@@ -17,8 +18,9 @@ NICHE_COLUMNS = ("sst_mean", "sst_p10", "sst_p90", "sst_amp")
 def published_species(species: DataFrame, footprints: DataFrame) -> DataFrame:
     """The listed species that have cells, with ``cell_count`` and a ``species_id`` from the most recorded down."""
     extents = footprints.groupBy("aphia_id").agg(F.expr("count(*) AS cell_count"))
-    order = [F.desc("records_total"), "list_pos"]
-    return materialize(number_rows(species.join(extents, "aphia_id"), order, "species_id", at_most=species.count()))
+    order, listed = [F.desc("records_total"), "list_pos"], species.count()
+    numbered = number_rows(species.join(extents, "aphia_id"), order, "species_id", at_most=listed)
+    return broadcast_if_small(materialize(numbered), at_most=listed)
 
 
 def year_extents(annual: DataFrame, years: range) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid.functions.dates import month_number
+from nichegrid.functions.dates import month_number, real_date
 from nichegrid.functions.geo import coarse_centre
 from nichegrid.operators.components import label_regions
 from nichegrid.operators.counts import dated, total
-from nichegrid.operators.field import Field, plausible
+from nichegrid.operators.field import Field
 from nichegrid.operators.grid import Grid
 from nichegrid.operators.joins import lookup
-from nichegrid.session import materialize
+from nichegrid.settings import SST_MAX, SST_MIN
+from nichegrid.sources.grids import block_readings
 
 WARM_THRESHOLD = 1.0
 
@@ -28,7 +29,9 @@ def sst_anomalies(field: Field, threshold: float = WARM_THRESHOLD) -> DataFrame:
         "*", f"avg(sst) {same_season} AS normal", f"count(*) {same_season} AS n_years"
     )
     return seasonal.selectExpr(
-        "ym", "yi", "xi", "normal", "n_years", "sst - normal AS anomaly", f"sst - normal - {threshold}D > 1e-9 AS is_warm"
+        "ym", "yi", "xi", "normal", "n_years",
+        "sst - normal AS anomaly",
+        f"sst - normal - {threshold}D > 1e-9 AS is_warm",
     )
 
 
@@ -133,33 +136,44 @@ def with_record_counts(cells: DataFrame, counts: DataFrame, grid: Grid) -> DataF
 
 
 def sighting_day_sst(
-    sightings: DataFrame, readings: DataFrame, grid: Grid, start_year: int, end_year: int, look_back: int = 7
+    sightings: DataFrame, blocks: DataFrame, grid: Grid, start_year: int, end_year: int, look_back: int = 7
 ) -> DataFrame:
     """For each record with a real date, the latest plausible daily temperature at its place within ``look_back`` days.
 
-    The as-of join is one sorted sweep per grid cell over the distinct days of sightings and readings, so a place
-    costs at most two rows per calendar day however many records it has.
+    Far more readings exist than are asked for, so ``daily_blocks`` are never unpacked. Each record is sent to the
+    blocks that cover its place around its date, and picks its one element from each.
     """
-    first_of_month = "make_date(year, month, 1)"
-    real_date = f"if(day >= 1 AND day <= day(last_day({first_of_month})), date_add({first_of_month}, day - 1), NULL)"
-    days = grid.locate(dated(sightings, start_year, end_year)).selectExpr(
-        "record_id", "aphia_id", "yi", "xi", f"explode(array({real_date})) AS seen_on"
+    # Folding copies also keeps the tests of the date from being rewritten into further parses of its text.
+    records = grid.locate(sightings).groupBy("record_id", "aphia_id", "yi", "xi").agg(
+        *(F.max(part).alias(part) for part in ("year", "month", "day"))
     )
-    records = materialize(days.where("seen_on IS NOT NULL").distinct())
-
-    located = grid.locate(readings.where(plausible("sst").isNotNull()).where("grid_day IS NOT NULL"), lng="lon")
-    on_grid = located.where((grid.lats.coordinate("yi") == F.col("lat")) & (grid.lons.coordinate("xi") == F.col("lon")))
-    timeline = (
-        on_grid.selectExpr("yi", "xi", "grid_day AS seen_on", "sst")
-        .unionByName(records.select("yi", "xi", "seen_on"), allowMissingColumns=True)
-        .groupBy("yi", "xi", "seen_on")
-        .agg(F.expr("avg(sst) AS sst"), F.expr("bool_or(sst IS NULL) AS sighted"))
+    places = dated(records, start_year, end_year).select(
+        "record_id", "aphia_id", real_date("year", "month", "day").alias("seen_on"),
+        grid.lats.coordinate("yi").alias("lat"), grid.lons.coordinate("xi").alias("lon"),
     )
-    so_far = "IGNORE NULLS OVER (PARTITION BY yi, xi ORDER BY seen_on ROWS UNBOUNDED PRECEDING)"
-    latest = timeline.selectExpr(
-        "yi", "xi", "seen_on", "sighted",
-        f"last(if(sst IS NULL, NULL, seen_on)) {so_far} AS grid_day", f"last(sst) {so_far} AS sst",
+    record = ["record_id", "aphia_id", "seen_on"]
+    readings = _recent_readings(places.where("seen_on IS NOT NULL"), blocks, look_back).repartition("record_id")
+    days = readings.groupBy(*record, "grid_day").agg(F.expr("avg(sst) AS sst"))
+    return days.groupBy(*record).agg(F.expr("max(grid_day) AS grid_day"), F.expr("max_by(sst, grid_day) AS sst"))
+
+
+def _recent_readings(places: DataFrame, blocks: DataFrame, look_back: int) -> DataFrame:
+    """Each row of ``lat``, ``lon`` and ``seen_on`` with every plausible reading there in reach, or once with nulls."""
+    area = ["lat_key", "lon_key"]
+    keyed = blocks.selectExpr("*", "xxhash64(lat) AS lat_key", "xxhash64(lon) AS lon_key")
+    # One blank block per distinct area tells in which areas a place lies, and at which position.
+    areas = keyed.select(*area, "lat", "lon").distinct()
+    addresses = block_readings(areas.withColumn("sst", F.expr("array_repeat(0F, size(lat) * size(lon))")), *area)
+    addressed = lookup(places, addresses.drop("sst"), ["lat", "lon"], "left")
+
+    # Days are matched through periods that are long enough for most look-backs to lie within one.
+    days = 2 * (look_back + 1)
+    periods = f"sequence((unix_date(seen_on) - {look_back}) DIV {days}, unix_date(seen_on) DIV {days})"
+    matched = lookup(
+        addressed.selectExpr("*", f"explode({periods}) AS period"),
+        keyed.selectExpr(*area, f"unix_date(grid_day) DIV {days} AS period", "grid_day", "sst"),
+        [*area, "period"],
+        "left",
+        f"datediff(seen_on, grid_day) BETWEEN 0 AND {look_back} AND get(sst, pos) BETWEEN {SST_MIN}D AND {SST_MAX}D",
     )
-    recent = latest.where(f"sighted AND datediff(seen_on, grid_day) <= {look_back}")
-    matched = lookup(records, recent, ["yi", "xi", "seen_on"], "left")
-    return matched.select("record_id", "aphia_id", "seen_on", "grid_day", "sst")
+    return matched.selectExpr(*places.columns, "grid_day", "double(get(sst, pos)) AS sst")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -86,12 +85,14 @@ def label_regions(
     Each chunk finds its own connected pieces. Only the cells on chunk borders, which lie in several chunks, then
     tie pieces together, so the graph that is left is as small as the borders.
     """
-    calls = count()
+    rows_in_task = 0
 
     def label(table: pa.Table, chunks: np.ndarray) -> pa.Table:
+        nonlocal rows_in_task
         pairs = neighbour_pairs(chunks, [table[f"{axis}_at"].to_numpy() for axis in axes], steps)
-        unique_prefix = (TaskContext.get().partitionId() << 42) + (next(calls) << 22)
-        pieces = smallest_connected(len(table), *pairs) + unique_prefix
+        # A piece is named by its task and the number, in that task, of its first row.
+        pieces = (TaskContext.get().partitionId() << 40) + rows_in_task + smallest_connected(len(table), *pairs)
+        rows_in_task += len(table)
         return table.select(kept).append_column("node", pa.array(pieces))
 
     kept = [*cells.columns, "home", "copied"]

@@ -43,11 +43,11 @@ def shared_dictionary(footprints: DataFrame) -> DataFrame:
     )
 
 
-def frame_dictionaries(monthly: DataFrame) -> DataFrame:
+def frame_dictionaries(monthly: DataFrame, species: str = "aphia_id") -> DataFrame:
     """One dictionary per species for all of its frames.
 
     Frames are visited by their smallest cell and only then by date, each from its densest cell down.
     """
-    frames = monthly.groupBy("aphia_id", "ym").agg(F.expr("min(struct(lng, lat)) AS corner"))
-    cells = lookup(monthly, frames.withColumn("month_no", month_number("ym")), ["aphia_id", "ym"])
-    return cell_dictionary(cells, ["corner.lng", "corner.lat", "month_no", "-n"], within=["aphia_id"])
+    frames = monthly.groupBy(species, "ym").agg(F.expr("min(struct(lng, lat)) AS corner"))
+    cells = lookup(monthly, frames.withColumn("month_no", month_number("ym")), [species, "ym"])
+    return cell_dictionary(cells, ["corner.lng", "corner.lat", "month_no", "-n"], within=[species])

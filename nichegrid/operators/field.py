@@ -13,7 +13,7 @@ from nichegrid.errors import MissingInputError, SchemaError
 from nichegrid.functions.geo import wrap_longitude
 from nichegrid.operators.grid import MAX_AXIS_POINTS, Axis, Grid
 from nichegrid.operators.joins import keep_keys, lookup
-from nichegrid.session import materialize
+from nichegrid.session import materialize, shuffle_width
 from nichegrid.settings import DAY_STRIDE, SST_MAX, SST_MIN
 from nichegrid.sources.grids import block_readings, file_day, grid_files, surface_blocks
 
@@ -69,6 +69,11 @@ def month_array(months: Sequence[str]) -> Column:
     return F.array_remove(F.split(F.lit(",".join(months)), ","), "")
 
 
+def month_rows(spark: SparkSession, months: Sequence[str]) -> DataFrame:
+    """One row per month ``ym``. Added to an aggregate's input, they keep months without data in its result."""
+    return spark.range(1, numPartitions=1).select(F.explode(month_array(months)).alias("ym"))
+
+
 def plausible(sst: str, low: float = SST_MIN, high: float = SST_MAX) -> Column:
     """The temperature if sea water can have it, otherwise null."""
     return F.expr(f"if({sst} >= {low}D AND {sst} <= {high}D, {sst}, NULL)")
@@ -92,8 +97,7 @@ def sampling_plan(listing: DataFrame, blocks: DataFrame, months: Sequence[str],
     """Per month, the files listed, sampled and actually fetched, and the month's ``slot`` on the field's axis."""
     fetched = surface_blocks(blocks).select("file_key").distinct().selectExpr("file_key", "true AS fetched")
     files = listed_files(listing, months, stride).join(fetched, "file_key", "left")
-    requested = listing.sparkSession.range(1, numPartitions=1).select(F.explode(month_array(months)).alias("ym"))
-    plan = requested.unionByName(files, allowMissingColumns=True).groupBy("ym").agg(
+    plan = month_rows(listing.sparkSession, months).unionByName(files, allowMissingColumns=True).groupBy("ym").agg(
         F.expr("count(file_key) AS n_listed"),
         F.expr("count_if(sampled) AS n_sampled"),
         F.expr("count_if(sampled AND fetched) AS n_fetched"),
@@ -120,6 +124,16 @@ def axes_of(blocks: DataFrame) -> tuple[list[str], Grid]:
     return sorted(months), Grid(Axis(lats), Axis(lons))
 
 
+def monthly_readings(blocks: DataFrame, *carry: str) -> DataFrame:
+    """The readings of surface blocks with their month ``ym``, arranged for averaging by month and place.
+
+    A month's days lie in different files, so partial aggregation alone would find nothing to combine. Blocks of the
+    same month and area are brought together first, while a reading still takes four bytes instead of a row.
+    """
+    same_area = (F.expr("get(lat, 0)"), F.expr("get(lon, 0)"))
+    return block_readings(blocks.repartition(shuffle_width(blocks.sparkSession), "ym", *same_area), "ym", *carry)
+
+
 def monthly_means(readings: DataFrame) -> DataFrame:
     """The mean of each month's readings at each place. It is the mean that must be plausible, not each reading."""
     return readings.groupBy("ym", "lat", "lon").agg(
@@ -139,13 +153,17 @@ def build_field(listing: DataFrame, blocks: DataFrame, months: Sequence[str], st
     used = blocks_of(blocks, listed_files(listing, months, stride).where("sampled"))
     found, grid = axes_of(used)
     report_skipped(months, found)
-    return Field.of(found, grid, monthly_means(block_readings(used, "ym").where("sst IS NOT NULL")))
+    return Field.of(found, grid, monthly_means(monthly_readings(used).where("sst IS NOT NULL")))
 
 
-def daily_readings(listing: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Every finite surface reading of every listed grid file, however absurd, with the file's ``grid_day``."""
-    dated = blocks_of(blocks, grid_files(listing)).withColumn("grid_day", file_day())
-    return block_readings(dated, "block_id", "file_key", "grid_day", "ym").where("sst IS NOT NULL")
+def daily_blocks(listing: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The undamaged surface blocks of every listed grid file, sampled or not, with the file's ``grid_day``."""
+    return blocks_of(blocks, grid_files(listing)).withColumn("grid_day", file_day())
+
+
+def daily_readings(blocks: DataFrame) -> DataFrame:
+    """Every finite reading of ``daily_blocks``, however absurd."""
+    return block_readings(blocks, "block_id", "file_key", "grid_day", "ym").where("sst IS NOT NULL")
 
 
 def stride_error(
@@ -153,7 +171,7 @@ def stride_error(
 ) -> DataFrame:
     """Per month, how far the sampled field is from one built from all days. Both come from one pass over the blocks."""
     flagged = lookup(surface_blocks(blocks), listed_files(listing, months, stride).drop("ym"), ["file_key"])
-    cells = block_readings(flagged, "ym", "sampled").groupBy("ym", "lat", "lon").agg(
+    cells = monthly_readings(flagged, "sampled").groupBy("ym", "lat", "lon").agg(
         plausible("avg(if(sampled, sst, NULL))").alias("some_days"),
         plausible("avg(sst)").alias("all_days"),
         F.expr("bool_or(sampled) AS sampled"),
@@ -168,3 +186,16 @@ def stride_error(
         F.expr("bool_or(sampled) AS in_field"),
     )
     return summary.where("in_field").drop("in_field")
+
+
+def field_coverage(field: Field) -> DataFrame:
+    """Per month, how much of the ocean has a temperature, by cells and by area, and that part's area-weighted mean."""
+    values = materialize(field.values.selectExpr("ym", "yi", "xi", "sst", "cos(radians(lat)) AS area"))
+    ocean = values.select("yi", "xi", "area").distinct().selectExpr("count(*)", "coalesce(sum(area), 0)")
+    ocean_cells, ocean_area = ocean.first()
+    return month_rows(field.spark, field.months).unionByName(values, allowMissingColumns=True).groupBy("ym").agg(
+        F.expr("count(sst) AS measured_cells"),
+        F.expr(f"{ocean_cells} - count(sst) AS missing_cells"),
+        F.expr(f"try_divide(coalesce(sum(area), 0), {ocean_area}D) AS measured_area_share"),
+        F.expr("try_divide(sum(sst * area), sum(area)) AS sst"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,19 +11,29 @@ from pyspark.sql import functions as F
 # Up to this many keys are written into the scan's filter.
 MAX_LISTED_KEYS = 20_000
 
+# A table of narrow rows that is known to have no more than this many is broadcast without being measured.
+MAX_BROADCAST_ROWS = 100_000
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, to a ``table`` with few rows per key.
 
     Nothing is hinted: Spark broadcasts the table if it measures small, and otherwise splits the hot partitions of
     the facts. It can only split them when the join has shuffles of its own, and comparing the keys null-safely
-    keeps it from sharing them with an aggregate on the same keys above or below it.
+    keeps it from sharing them with an aggregate on the same keys above or below it. ``where`` narrows the matches.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    matches = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in theirs.items()), f"({where})"]))
     return facts.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def broadcast_if_small(table: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of ``at_most`` rows for broadcast if that bound is small, which saves shuffling the other side."""
+    return F.broadcast(table) if at_most <= MAX_BROADCAST_ROWS else table
+
+
 def keep_keys(facts: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
     """The facts whose integer or text ``key`` occurs in ``wanted``.
 
@@ -32,5 +43,10 @@ def keep_keys(facts: DataFrame, wanted: DataFrame, key: str, max_listed: int = M
     listed = [row[0] for row in wanted.limit(max_listed + 1).collect()]
     if len(listed) > max_listed:
         return lookup(facts, wanted, [key], "left_semi")
-    literals = [str(value) if isinstance(value, int) else f"string(X'{value.encode().hex()}')" for value in listed]
-    return facts.where(f"{key} IN ({', '.join(sorted(set(literals)) or ['NULL'])})")
+    return facts.where(f"{key} IN ({', '.join(map(_literal, sorted(set(listed)))) or 'NULL'})")
+
+
+def _literal(key: int | str) -> str:
+    """A key as SQL. ``Column.isin`` would call the JVM once per key."""
+    is_plain = isinstance(key, int) or re.fullmatch(r"[\w./-]*", key, re.ASCII)
+    return repr(key) if is_plain else f"string(X'{key.encode().hex()}')"

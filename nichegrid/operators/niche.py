@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid.operators.counts import total
+from nichegrid.operators.climate import nearest_ocean_cells
+from nichegrid.operators.counts import dated, restrict_to_species, total
 from nichegrid.operators.field import Field, month_array
 from nichegrid.operators.joins import lookup
 from nichegrid.operators.ranking import running_total
-from nichegrid.session import materialize
+from nichegrid.session import concurrently, materialize
 
 NICHE_QUANTILES = {"sst_p10": 0.1, "sst_p90": 0.9}
 RECORD_QUANTILES = {"sst_p10": 0.1, "sst_p50": 0.5, "sst_p90": 0.9}
@@ -19,9 +20,6 @@ RECORD_QUANTILES = {"sst_p10": 0.1, "sst_p50": 0.5, "sst_p90": 0.9}
 # A taxon's cells are sorted in bands of a quarter of a degree, of which plausible temperatures span 171.
 _BANDS_PER_DEGREE = 4
 
-# A taxon's series is summed in blocks of this many grid cells squared, so a wide range spreads over many tasks.
-_SERIES_BLOCK = 32
-
 
 def grid_weights(counts: DataFrame, field: Field) -> DataFrame:
     """Records per taxon and nearest grid cell. Many footprint cells share one, so this shrinks what is joined."""
@@ -33,29 +31,40 @@ def ocean_weights(counts: DataFrame, field: Field) -> DataFrame:
     return lookup(grid_weights(counts, field), field.ocean_cells().select("yi", "xi", "sst_mean"), ["yi", "xi"])
 
 
-def _monthly_profiles(field: Field) -> DataFrame:
-    """Each ocean cell's temperatures as one array, aligned with the field's months."""
-    measured = field.values.groupBy("yi", "xi").agg(F.expr("collect_list(struct(ym, sst)) AS measured"))
+def _profiles(field: Field) -> DataFrame:
+    """Each ocean cell's all-time ``sst_mean``, and its temperatures as one array aligned with the field's months."""
+    measured = field.values.groupBy("yi", "xi").agg(
+        F.expr("avg(sst) AS sst_mean"), F.expr("collect_list(struct(ym, sst)) AS measured")
+    )
     # The union appends the months that the cell lacks, and the zip pads them with nulls.
     padded = F.arrays_zip(F.array_union("measured.ym", month_array(field.months)).alias("ym"), "measured.sst")
-    return measured.select("yi", "xi", F.sort_array(padded)["sst"].alias("profile"))
+    return measured.select("yi", "xi", "sst_mean", F.sort_array(padded)["sst"].alias("profile"))
+
+
+def _series_arrays(weights: DataFrame, profiles: DataFrame, months: int) -> DataFrame:
+    """Per taxon, the arrays ``weights`` and ``series_sst``.
+
+    All months are summed side by side in one aggregate. A row per month would multiply the join and the shuffle.
+    """
+    weight = [f"sum(if(profile[{slot}] IS NULL, 0, n))" for slot in range(months)]
+    weighted = [f"sum(n * profile[{slot}])" for slot in range(months)]
+    sums = lookup(weights, profiles, ["yi", "xi"], "left").groupBy("aphia_id").agg(
+        F.expr(f"array({', '.join(weight)}) AS weights"), F.expr(f"array({', '.join(weighted)}) AS weighted")
+    )
+    return sums.selectExpr(
+        "aphia_id", "weights", "zip_with(weighted, weights, (a, b) -> try_divide(a, b)) AS series_sst"
+    )
 
 
 def sst_series(counts: DataFrame, field: Field) -> DataFrame:
     """Per taxon and month of the field, the count-weighted temperature over its all-time footprint.
 
     ``weight`` is the number of records on cells that have a value that month; without any, ``sst`` is null.
-    Months travel as one array per grid cell and are only spread into rows where they are summed.
     """
-    profiled = lookup(grid_weights(counts, field), _monthly_profiles(field), ["yi", "xi"], "left")
-    blocks = profiled.repartition("aphia_id", F.expr(f"yi DIV {_SERIES_BLOCK}"), F.expr(f"xi DIV {_SERIES_BLOCK}"))
-    on_land = f"array_repeat(double(NULL), {len(field.months)})"
-    months = blocks.selectExpr("aphia_id", "n", f"posexplode(coalesce(profile, {on_land})) AS (slot, sst)")
-    sums = months.groupBy("aphia_id", "slot").agg(
-        F.expr("sum(if(sst IS NULL, 0, n)) AS weight"), F.expr("sum(n * sst) AS weighted")
-    )
+    series = _series_arrays(grid_weights(counts, field), _profiles(field), len(field.months))
+    months = series.selectExpr("aphia_id", "weights", "posexplode(series_sst) AS (slot, sst)")
     ym = month_array(field.months)[F.col("slot")].alias("ym")
-    return sums.select("aphia_id", "slot", ym, "weight", F.expr("try_divide(weighted, weight) AS sst"))
+    return months.select("aphia_id", ym, F.expr("weights[slot] AS weight"), "sst")
 
 
 def _by_temperature(cells: DataFrame, *ties: str) -> DataFrame:
@@ -75,7 +84,7 @@ def niche_statistics(samples: DataFrame, quantiles: Mapping[str, float] = NICHE_
 
     Every footprint cell sits at the middle of its own share of the records, and quantiles are interpolated between
     cells. Merging cells of equal temperature would move those middles, so they stay apart, ordered by place.
-    ``samples`` is a stored result of ``Field.sample``.
+    ``samples`` are footprint cells with their ``sst_mean``, from stored tables.
     """
     ocean = samples.where("sst_mean IS NOT NULL").select("aphia_id", "lng", "lat", "n", "sst_mean")
     placed = _by_temperature(ocean, "lng", "lat").selectExpr("*", "(before + n / 2) / total AS position")
@@ -88,13 +97,18 @@ def niche_statistics(samples: DataFrame, quantiles: Mapping[str, float] = NICHE_
 
 def thermal_niche(footprints: DataFrame, field: Field) -> DataFrame:
     """Per taxon: mean, percentiles, the amplitude of its series, and that series as the array ``series_sst``."""
-    samples = materialize(field.sample(footprints).select("aphia_id", "lng", "lat", "n", "sst_mean"))
-    series = sst_series(samples, field).groupBy("aphia_id").agg(
-        F.expr("max(sst) - min(sst) AS sst_amp"),
-        F.expr("sort_array(collect_list(struct(slot, sst))).sst AS series_sst"),
+    cells, profiles = concurrently(
+        field.spark, lambda: materialize(field.grid.locate(footprints)), lambda: materialize(_profiles(field))
     )
+    series = _series_arrays(total(cells, "aphia_id", "yi", "xi"), profiles, len(field.months))
+    samples = lookup(cells, profiles, ["yi", "xi"])
     return series.join(niche_statistics(samples), "aphia_id", "left").selectExpr(
-        "aphia_id", "coalesce(ocean_cells, 0) AS ocean_cells", "sst_mean", *NICHE_QUANTILES, "sst_amp", "series_sst"
+        "aphia_id",
+        "coalesce(ocean_cells, 0) AS ocean_cells",
+        "sst_mean",
+        *NICHE_QUANTILES,
+        "array_max(series_sst) - array_min(series_sst) AS sst_amp",
+        "series_sst",
     )
 
 
@@ -144,3 +158,55 @@ def count_sst_correlation(series: DataFrame, monthly: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(n), 0) AS n_records"),
         F.expr(f"if({both_vary}, {pearson}, NULL) AS correlation"),
     )
+
+
+def shore_corrected_means(counts: DataFrame, field: Field, max_steps: int = 2) -> DataFrame:
+    """Per taxon, its mean temperature as it is, and with records on land reading ocean up to ``max_steps`` away."""
+    field = field.materialized()
+    shore = nearest_ocean_cells(field).where(f"n_steps <= {max_steps}").select("yi", "xi", "sst_mean", "n_steps")
+    temperatures = field.ocean_cells().selectExpr("yi", "xi", "sst_mean", "0 AS n_steps").unionByName(shore)
+    at_sea = "FILTER (WHERE n_steps = 0)"
+    return lookup(grid_weights(counts, field), temperatures, ["yi", "xi"], "left").groupBy("aphia_id").agg(
+        F.expr("sum(n) AS n_records"),
+        F.expr("sum(if(n_steps = 0, n, 0)) AS ocean_records"),
+        F.expr("sum(if(n_steps > 0, n, 0)) AS shore_records"),
+        F.expr(f"sum(n * sst_mean) {at_sea} / sum(n) {at_sea} AS sst_mean"),
+        F.expr("sum(n * sst_mean) / sum(n) FILTER (WHERE n_steps >= 0) AS corrected_sst_mean"),
+    )
+
+
+def seasonal_presence(counts: DataFrame, species: DataFrame, field: Field, start_year: int, end_year: int) -> DataFrame:
+    """Per listed species and calendar month: its records, and the usual temperature over its range then.
+
+    ``presence`` is the month's share of the species' records divided by its share of all taxa's records, since
+    observers have seasons too. ``counts`` is read more than once.
+    """
+    months = materialize(total(dated(counts, start_year, end_year), "aphia_id", "month"))
+    effort = total(months, "month").selectExpr("month", "n / sum(n) OVER () AS effort")
+    series = sst_series(restrict_to_species(counts, species), field)
+    normals = series.groupBy("aphia_id", F.expr("int(right(ym, 2)) AS month")).agg(F.expr("avg(sst) AS sst_normal"))
+    shares = restrict_to_species(months, species).selectExpr("*", "n / sum(n) OVER (PARTITION BY aphia_id) AS share")
+    return lookup(normals.join(shares, ["aphia_id", "month"], "full"), effort, ["month"], "left").selectExpr(
+        "aphia_id", "month", "coalesce(n, 0) AS n_records", "coalesce(share, 0) / effort AS presence", "sst_normal"
+    )
+
+
+def community_temperature(counts: DataFrame, field: Field, start_year: int, end_year: int) -> DataFrame:
+    """Per grid cell and year, the mean niche temperature of the taxa recorded there, each counted once.
+
+    ``bias`` is how much warmer that is than the cell's water that year.
+    """
+    year = F.expr(f"if(year IN ({', '.join(map(str, range(start_year, end_year + 1)))}), year, NULL) AS year")
+    visits, field = concurrently(
+        field.spark,
+        lambda: materialize(total(field.grid.locate(counts), "aphia_id", "yi", "xi", year)),
+        field.materialized,
+    )
+    niches = lookup(visits, field.ocean_cells(), ["yi", "xi"]).groupBy("aphia_id").agg(
+        F.expr("sum(n * sst_mean) / sum(n) AS niche")
+    )
+    communities = lookup(visits.where("year IS NOT NULL"), niches, ["aphia_id"]).groupBy("yi", "xi", "year").agg(
+        F.expr("count(*) AS n_taxa"), F.expr("avg(niche) AS community_sst")
+    )
+    water = field.values.groupBy("yi", "xi", F.expr("int(left(ym, 4)) AS year")).agg(F.expr("avg(sst) AS sst"))
+    return communities.join(water, ["yi", "xi", "year"]).selectExpr("*", "community_sst - sst AS bias")

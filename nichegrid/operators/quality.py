@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichegrid.functions.geo import on_globe, whole_degree
-from nichegrid.operators.counts import HAS_MONTH, NOT_DROPPED, has_position, is_usable, restrict_to_species
+from nichegrid.operators.counts import (
+    FOOTPRINT_KEYS,
+    HAS_MONTH,
+    NOT_DROPPED,
+    has_position,
+    is_usable,
+    restrict_to_species,
+    total,
+)
+from nichegrid.operators.joins import lookup
 from nichegrid.operators.ranking import top_per_group
 from nichegrid.session import materialize
 from nichegrid.settings import START_YEAR
@@ -63,20 +72,25 @@ def _with_square(cells: DataFrame) -> DataFrame:
 
 def cell_cap_loss(footprints: DataFrame, cap: int = 1500) -> DataFrame:
     """Per taxon, the cells, records and whole-degree squares that publishing only its ``cap`` densest cells hides."""
-    cells = _with_square(materialize(footprints))
-    kept = top_per_group(cells, ["aphia_id"], [F.desc("n"), "lng", "lat"], cap).withColumnRenamed("n", "kept_n")
-    squares = cells.unionByName(kept, allowMissingColumns=True).groupBy("aphia_id", "square_lng", "square_lat").agg(
-        F.expr("count(n) AS cells"),
-        F.expr("count(kept_n) AS kept_cells"),
-        F.expr("sum(coalesce(n, -kept_n)) AS records_lost"),
-        F.expr("min(kept_n) AS cutoff_n"),
+    footprints = materialize(footprints)
+    taxa = footprints.groupBy("aphia_id").agg(F.expr("count(*) AS n_cells"), F.expr("min(n) AS sparsest"))
+    capped = materialize(lookup(_with_square(footprints), taxa.where(f"n_cells > {cap}"), ["aphia_id"], "left_semi"))
+    kept = top_per_group(capped, ["aphia_id"], [F.desc("n"), "lng", "lat"], cap).withColumnRenamed("n", "kept_n")
+    squares = capped.unionByName(kept, allowMissingColumns=True).groupBy("aphia_id", "square_lng", "square_lat").agg(
+        F.expr("sum(coalesce(n, -kept_n)) AS records"), F.expr("min(kept_n) AS cutoff_n")
     )
-    return squares.groupBy("aphia_id").agg(
-        F.expr("sum(cells) AS n_cells"),
-        F.expr("sum(cells - kept_cells) AS cells_lost"),
-        F.expr("sum(records_lost) AS records_lost"),
+    losses = squares.groupBy("aphia_id").agg(
+        F.expr("sum(records) AS records"),
         F.expr("min(cutoff_n) AS cutoff_n"),
-        F.expr("count_if(kept_cells = 0) AS squares_lost"),
+        F.expr("count_if(cutoff_n IS NULL) AS squares"),
+    )
+    return taxa.join(losses, "aphia_id", "left").selectExpr(
+        "aphia_id",
+        "n_cells",
+        f"greatest(n_cells - {cap}, 0) AS cells_lost",
+        "coalesce(records, 0) AS records_lost",
+        "coalesce(cutoff_n, sparsest) AS cutoff_n",
+        "coalesce(squares, 0) AS squares_lost",
     )
 
 
@@ -126,3 +140,18 @@ def republished_sightings(records: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_rows"),
     )
     return reports.where("n_datasets >= 2").select("first_record_id", *sighting, "n_datasets", "n_rows")
+
+
+def dataset_contributions(sightings: DataFrame) -> DataFrame:
+    """Per dataset: its records, taxa and footprint cells, and how many of the last two no other dataset has."""
+    cells = materialize(total(sightings, "dataset_id", *FOOTPRINT_KEYS))
+
+    def alone_in(name: str, *keys: str) -> DataFrame:
+        sources = cells.groupBy(*keys).agg(F.expr("min(dataset_id) AS dataset_id"), F.expr("max(dataset_id) AS last"))
+        return sources.where("dataset_id = last").groupBy("dataset_id").agg(F.expr(f"count(*) AS {name}"))
+
+    sizes = cells.groupBy("dataset_id").agg(
+        F.expr("sum(n) AS n_records"), F.expr("count(DISTINCT aphia_id) AS n_taxa"), F.expr("count(*) AS n_cells")
+    )
+    sole_taxa, sole_cells = alone_in("sole_taxa", "aphia_id"), alone_in("sole_cells", *FOOTPRINT_KEYS)
+    return sizes.join(sole_taxa, "dataset_id", "left").join(sole_cells, "dataset_id", "left").fillna(0)

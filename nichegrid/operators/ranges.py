@@ -55,7 +55,9 @@ def monthly_range_centre(monthly: DataFrame) -> DataFrame:
         "z": "sin(radians(lat))",
     }
     means = monthly.where(on_globe()).groupBy("aphia_id", "ym").agg(
-        F.expr("sum(n) AS n_records"), *(F.expr(f"sum(n * {part}) / sum(n) AS {axis}") for axis, part in direction.items())
+        F.expr("sum(n) AS n_records"), *(
+            F.expr(f"sum(n * {part}) / sum(n) AS {axis}") for axis, part in direction.items()
+        )
     )
     centres = means.selectExpr("*", "if(sqrt(x * x + y * y + z * z) < 1e-9, NULL, struct(x, y, z)) AS centre")
     in_time = "OVER (PARTITION BY aphia_id ORDER BY length(ym), ym)"
@@ -148,7 +150,11 @@ def thin_footprints(footprints: DataFrame, chunk_size: int = CHUNK_SIZE, halo: i
 
 
 def _greedy_fates(known: np.ndarray, on_rim: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The fates of cells given in visiting order. One on the rim may have unseen neighbours, so is never sure to stay."""
+    """The fates of cells given in visiting order, of which ``first`` and ``second`` pair those that touch.
+
+    An earlier neighbour that is kept drops a cell, an undecided one leaves it undecided at best, and a dropped one
+    changes nothing. A cell on the rim may have neighbours that the chunk cannot see, so it is never sure to stay.
+    """
     start = np.where(on_rim, known, _KEPT)
     start[first[known[second] == _KEPT]] = start[second[known[first] == _KEPT]] = _DROPPED
     earlier, later = np.minimum(first, second), np.maximum(first, second)

@@ -72,4 +72,4 @@ def running_total(
     )
     so_far = Window.partitionBy(*keys, "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = F.expr(f"sum({weight})").over(so_far) + F.expr(f"_offset - ({weight})")
-    return banded.join(offsets, [*keys, "_band"]).withColumn("before", before).drop("_band", "_offset")
+    return banded.join(offsets, [*keys, "_band"]).select(*rows.columns, before.alias("before"), "total")

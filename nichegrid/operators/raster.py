@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nichegrid.functions.colours import CHANNELS, RAMP, ramp_channel
 from nichegrid.operators.chunks import with_halo
-from nichegrid.operators.field import Field, month_array
+from nichegrid.operators.field import Field, month_rows
 from nichegrid.operators.resampling import Band, MercatorRaster
 from nichegrid.session import shuffle_width
 from nichegrid.sinks.png import BAND_SCHEMA, compress_band
@@ -137,7 +137,7 @@ def _map_filled_chunks(field: Field, passes: int, size: int, emit: Callable[[_Ch
         return emit(_Chunk(top, left, window[own], fill_pass[own]))
 
     values = tile_values(field)
-    names = field.spark.range(1, numPartitions=1).select(F.explode(month_array([*field.months, MEAN_TILE])).alias("tile"))
+    names = month_rows(field.spark, [*field.months, MEAN_TILE]).toDF("tile")
     # Every chunk gets one seed row with the tile's mean, so that chunks wholly on land are filled as well.
     seeds = (
         values.unionByName(names, allowMissingColumns=True)
@@ -189,5 +189,6 @@ def _map_bands(
                 layer[top:bottom, left:right] = np.frombuffer(patch[name], layer.dtype).reshape(bottom - top, -1)
         return emit(raster.band(band, **layers))
 
-    read = _map_filled_chunks(field, passes, chunk_size, patches, "band int, box array<bigint>, sst binary, ocean binary")
+    patch_schema = "band int, box array<bigint>, sst binary, ocean binary"
+    read = _map_filled_chunks(field, passes, chunk_size, patches, patch_schema)
     return _apply_per_tile(read, ["band"], assemble, schema)

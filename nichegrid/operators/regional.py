@@ -30,7 +30,9 @@ def regional_series(counts: DataFrame, slices: DataFrame, rectangles_per_task: i
     """
     cells = total(counts, tenths("lng").alias("x"), tenths("lat").alias("y"))
     caught = _rectangle_totals(cells, _catchments(slices), rectangles_per_task)
-    values = slices.where("problem IS NULL").selectExpr("archive_id", "slot", "ym", "posexplode_outer(sst) AS (pos, sst)")
+    values = slices.where("problem IS NULL").selectExpr(
+        "archive_id", "slot", "ym", "posexplode_outer(sst) AS (pos, sst)"
+    )
     weighed = values.withColumn("sst", finite_or_null("sst")).join(caught, ["archive_id", "pos"], "left")
     weight = "sum(n) FILTER (WHERE sst IS NOT NULL)"
     return weighed.groupBy("archive_id", "slot", "ym").agg(
@@ -69,8 +71,8 @@ def _rectangle_totals(cells: DataFrame, rectangles: DataFrame, rectangles_per_ta
         rectangles = rectangles.selectExpr("*", f"explode({blocks}) AS {axis}_block")
         cells = cells.selectExpr("*", f"{_block(axis)} AS {axis}_block")
     load = rectangles.groupBy(*block).agg(F.expr(f"ceil(count(*) / {rectangles_per_task}) AS shares"))
-    dealt = lookup(rectangles, load, block).selectExpr("* EXCEPT (shares)", "pmod(xxhash64(archive_id, pos), shares) AS share")
-    copied = lookup(cells, load, block).selectExpr("* EXCEPT (shares)", "explode(sequence(0L, shares - 1)) AS share")
+    dealt = lookup(rectangles, load, block).selectExpr("*", "pmod(xxhash64(archive_id, pos), shares) AS share")
+    copied = lookup(cells, load, block).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share").drop("shares")
     together = dealt.groupBy(*block, "share").cogroup(copied.groupBy(*block, "share"))
     parts = together.applyInArrow(_sum_rectangles, "archive_id bigint, pos int, cells bigint, n bigint")
     return parts.groupBy("archive_id", "pos").agg(F.expr("sum(cells) AS cells"), F.expr("sum(n) AS n"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichegrid.operators import counts
 from nichegrid.operators.components import connected_components
 from nichegrid.operators.curation import IS_ACCEPTED_SPECIES
 from nichegrid.operators.joins import lookup
@@ -23,7 +24,7 @@ def _with_own_records(taxa: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def final_names(taxa: DataFrame) -> DataFrame:
-    """Per taxon, the ``outcome`` of following ``accepted_id``, the ``final_id`` it leads to and the ``n_hops`` there."""
+    """Per taxon, the ``outcome`` of following ``accepted_id``, the ``final_id`` it leads to and its ``n_hops``."""
     is_synonym = "coalesce(accepted_id != aphia_id, false)"
     first_hop = lookup(
         taxa.where(is_synonym).selectExpr("aphia_id", "accepted_id AS target"),
@@ -33,21 +34,27 @@ def final_names(taxa: DataFrame) -> DataFrame:
     )
     outcome = "CASE WHEN leads_on IS NULL THEN 'broken' WHEN NOT leads_on THEN 'resolved' END AS outcome"
     links, reach = materialize(first_hop.selectExpr("aphia_id", "target", "1 AS n_hops", outcome)), 1
-    # A chain that ends beyond the current reach passes through a taxon whose chain ends exactly at it.
-    while links.selectExpr(f"bool_or(outcome IS NULL) AND bool_or(outcome IS NOT NULL AND n_hops = {reach})").first()[0]:
+    while _may_end_beyond(links, reach):
         onward = links.selectExpr("aphia_id AS target", "struct(target, n_hops, outcome) AS next")
         advanced = lookup(links.where("outcome IS NULL"), onward, ["target"]).selectExpr(
             "aphia_id", "next.target", "n_hops + next.n_hops AS n_hops", "next.outcome"
         )
-        links, reach = materialize(links.where("outcome IS NOT NULL").unionByName(advanced).hint("rebalance")), reach * 2
+        links = materialize(links.where("outcome IS NOT NULL").unionByName(advanced).repartition("aphia_id"))
+        reach *= 2
     synonyms = links.selectExpr(
         "aphia_id",
         "coalesce(outcome, 'circular') AS outcome",
         "if(outcome = 'resolved', target, NULL) AS final_id",
         "if(outcome = 'resolved', n_hops, NULL) AS n_hops",
     )
-    in_use = taxa.where(f"NOT {is_synonym}")
-    return in_use.selectExpr("aphia_id", "'own' AS outcome", "aphia_id AS final_id", "0 AS n_hops").unionByName(synonyms)
+    own = ("aphia_id", "'own' AS outcome", "aphia_id AS final_id", "0 AS n_hops")
+    return taxa.where(f"NOT {is_synonym}").selectExpr(*own).unionByName(synonyms)
+
+
+def _may_end_beyond(links: DataFrame, reach: int) -> bool:
+    """A chain that ends beyond ``reach`` passes a taxon whose chain ends exactly there. All others circle."""
+    ends_there = f"bool_or(outcome IS NOT NULL AND n_hops = {reach})"
+    return bool(links.selectExpr(f"bool_or(outcome IS NULL) AND {ends_there}").first()[0])
 
 
 def resolve_synonyms(taxa: DataFrame, totals: DataFrame) -> DataFrame:
@@ -87,13 +94,15 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, int]:
     climbing, before = nodes.where("ancestor IS NOT NULL").count(), None
     while climbing not in (0, before):
         above = nodes.selectExpr("aphia_id AS ancestor", "struct(ancestor, n_ancestors, top) AS above")
-        moved = lookup(nodes, above, ["ancestor"], "left").selectExpr(
-            "aphia_id", "above.ancestor", "own_records", *_SUMS,
-            "n_ancestors + coalesce(above.n_ancestors, 0) AS n_ancestors", "coalesce(above.top, top) AS top",
+        climbers = nodes.where("ancestor IS NOT NULL")
+        moved = lookup(climbers, above, ["ancestor"]).selectExpr(
+            "aphia_id", "own_records", *_SUMS, "above.ancestor", "above.top",
+            "n_ancestors + above.n_ancestors AS n_ancestors",
         )
-        handed_up = nodes.where("ancestor IS NOT NULL").selectExpr("ancestor AS aphia_id", *_SUMS)
-        merged = moved.unionByName(handed_up, allowMissingColumns=True).groupBy("aphia_id").agg(
-            *(F.expr(f"{'sum' if column in _SUMS else 'max'}({column}) AS {column}") for column in moved.columns[1:])
+        handed_up = climbers.selectExpr("ancestor AS aphia_id", *_SUMS)
+        parts = nodes.where("ancestor IS NULL").unionByName(moved).unionByName(handed_up, allowMissingColumns=True)
+        merged = parts.groupBy("aphia_id").agg(
+            *((F.sum if column in _SUMS else F.max)(column).alias(column) for column in moved.columns[1:])
         )
         nodes = materialize(merged)
         climbing, before = nodes.where("ancestor IS NOT NULL").count(), climbing
@@ -105,8 +114,10 @@ def _circle_members(nodes: DataFrame) -> DataFrame:
     jumps, before = nodes.select("aphia_id", "ancestor"), None
     while True:
         reached = jumps.selectExpr("ancestor AS aphia_id").distinct()
-        if before == (before := reached.count()):
+        size = reached.count()
+        if size == before:
             return reached
+        before = size
         above = jumps.selectExpr("aphia_id AS ancestor", "ancestor AS further")
         jumps = materialize(lookup(jumps, above, ["ancestor"]).selectExpr("aphia_id", "further AS ancestor"))
 
@@ -118,8 +129,9 @@ def _totals_around_circles(nodes: DataFrame) -> DataFrame:
     circles = members.selectExpr("a AS node").join(connected_components(members), "node", "left")
     circles = materialize(circles.selectExpr("node AS top", "coalesce(root, node) AS circle"))
     marked = nodes.join(circles.withColumnRenamed("top", "aphia_id"), "aphia_id", "left")
-    cut, _ = _climb(materialize(marked.withColumn("ancestor", F.expr("if(circle IS NULL, ancestor, NULL)")).drop("circle")))
-    hanging = lookup(cut, circles, ["top"])
+    cut_loose = marked.withColumn("ancestor", F.expr("if(circle IS NULL, ancestor, NULL)")).drop("circle")
+    trees, _ = _climb(materialize(cut_loose))
+    hanging = lookup(trees, circles, ["top"])
     whole = hanging.where("aphia_id = top").groupBy("circle").agg(
         F.expr("int(count(*)) AS members"), *(F.expr(f"sum({column}) AS circle_{column}") for column in _SUMS)
     )
@@ -144,3 +156,18 @@ def taxonomy_rollup(footprints: DataFrame, taxa: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT lng, lat) AS n_cells"),
     )
     return levels.select("depth", *LINEAGE, "n_records", "n_taxa", "n_cells")
+
+
+def pooled_footprints(sightings: DataFrame, species: DataFrame, taxa: DataFrame) -> DataFrame:
+    """The footprints of the listed species, counting also the records filed under their synonyms.
+
+    ``n_synonym`` is that part of ``n``. A listed species keeps its own records whatever the register says of it.
+    """
+    listed = species.selectExpr("aphia_id", "aphia_id AS final_id")
+    unlisted = final_names(taxa).select("aphia_id", "final_id").join(listed.drop("final_id"), "aphia_id", "left_anti")
+    names = materialize(listed.unionByName(lookup(unlisted, listed.drop("aphia_id"), ["final_id"], "left_semi")))
+    cells = lookup(counts.footprints(counts.restrict_to_species(sightings, names)), names, ["aphia_id"])
+    pooled = cells.groupBy("final_id", "lng", "lat").agg(
+        F.expr("sum(n) AS n"), F.expr("sum(if(aphia_id = final_id, 0, n)) AS n_synonym")
+    )
+    return pooled.withColumnRenamed("final_id", "aphia_id")

@@ -18,12 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
 from nichegrid.functions.dates import month_range
-from nichegrid.operators.field import Field, axes_of, blocks_of, listed_files, monthly_means, report_skipped
+from nichegrid.operators.field import (
+    Field,
+    axes_of,
+    blocks_of,
+    listed_files,
+    monthly_means,
+    monthly_readings,
+    report_skipped,
+)
 from nichegrid.operators.grid import Axis, Grid
 from nichegrid.session import concurrently
 from nichegrid.settings import DAY_STRIDE, START_MONTH
 from nichegrid.sinks.tables import store_tables
-from nichegrid.sources.grids import block_readings
 
 _VALUES_SCHEMA = "lat double, lon double, sst double, ym string"
 _AXIS_SCHEMAS = {"months": "ym string", "lats": "lat double", "lons": "lon double"}
@@ -115,7 +122,7 @@ def _blocks(blocks: DataFrame, keys: Mapping[str, list[str]]) -> DataFrame:
 
 def _write_months(blocks: DataFrame, keys: Mapping[str, list[str]], target: str) -> None:
     spark = blocks.sparkSession
-    means = monthly_means(block_readings(blocks, "ym")).drop("n_readings")
+    means = monthly_means(monthly_readings(blocks)).drop("n_readings")
     means.hint("rebalance", "ym").write.mode("append").partitionBy("ym").parquet(target)
     notes = (partial(storage.write_json, spark, f"{target}/ym={ym}/{_SAMPLED_KEYS}", keys[ym]) for ym in keys)
     concurrently(spark, *notes)

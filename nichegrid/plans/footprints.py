@@ -47,10 +47,11 @@ def build_footprints(
     return Counts(**store_tables(folder, vars(count_species(read_records(spark, dump_path), species, start_year))))
 
 
-def read_counts(spark: SparkSession, folder: str) -> Counts:
-    """The stored count tables. Before they were first built, no species has any records."""
-    if not storage.exists(spark, folder):
+def read_counts(spark: SparkSession, folder: str, missing_ok: bool = False) -> Counts:
+    """The stored count tables; with ``missing_ok``, empty ones if they were never built."""
+    if missing_ok and not storage.exists(spark, folder):
         return Counts(*(spark.createDataFrame([], schema).limit(0) for schema in _SCHEMAS.values()))
+    storage.require(spark, folder, "the count tables")
     return Counts(*(spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _SCHEMAS.items()))
 
 

@@ -7,12 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichegrid.operators.field import daily_readings
+from nichegrid import storage
+from nichegrid.errors import MissingInputError
+from nichegrid.operators.field import daily_blocks, daily_readings
 from nichegrid.operators.quality import with_verdicts
-from nichegrid.session import materialize
+from nichegrid.session import materialize, shuffle_width
 from nichegrid.settings import START_YEAR
 from nichegrid.sinks.tables import store_table, store_tables
-from nichegrid.sources import archives, checklist, grids
+from nichegrid.sources import archives, checklist, density, grids
+from nichegrid.sources.landing import SCHEMAS
 from nichegrid.sources.occurrences import read_stored_dump
 
 
@@ -23,18 +26,39 @@ def import_checklist(pages: DataFrame, folder: str) -> DataFrame:
     return store_tables(folder, {"entries": entries, "unreadable_pages": checklist.unreadable_pages(parsed)})["entries"]
 
 
-def land_grid_files(spark: SparkSession, store: str, folder: str, decoder: grids.GridDecoder) -> None:
-    """Decode the files under ``<store>/daily/YYYYMM/`` into the listing and the blocks that the field is built from."""
-    files = grids.read_grid_files(spark, store)
-    blocks = grids.decode_grid_files(files, decoder)
-    store_tables(folder, {"sst_files.parquet": files.drop("content"), "sst_blocks.parquet": blocks})
+def land_files(spark: SparkSession, downloads: str, folder: str, decoder: grids.GridDecoder) -> list[str]:
+    """Turn whichever of these lie in ``downloads`` into tables of the landing ``folder``; returns the tables' names.
+
+    - ``taxon_quotas.csv``: which higher taxa to publish, and how many species of each
+    - ``checklist/taxon=<name>/skip=<offset>/*.json``: responses of the checklist service
+    - ``density.json``: the coarse all-species grid as GeoJSON
+    - ``daily/YYYYMM/*.nc``: daily temperature grids
+    - ``archives/*.npz``: regional monthly grids
+    """
+    found, tables = storage.children(spark, downloads), {}
+    if "taxon_quotas.csv" in found:
+        quotas = spark.read.schema(SCHEMAS["taxon_quotas"]).options(header=True, enforceSchema=False, mode="FAILFAST")
+        tables["taxon_quotas"] = quotas.csv(f"{downloads}/taxon_quotas.csv")
+    if "checklist" in found:
+        tables["checklist_pages"] = checklist.read_page_files(spark, f"{downloads}/checklist")
+    if "density.json" in found:
+        tables["density_features"] = density.read_feature_collection(spark, f"{downloads}/density.json")
+    if "daily" in found:
+        files = grids.read_grid_files(spark, downloads)
+        tables |= {"sst_files": files.drop("content"), "sst_blocks": grids.decode_grid_files(files, decoder)}
+    if "archives" in found:
+        tables["field_archives"] = archives.read_archive_files(spark, f"{downloads}/archives")
+    if not tables:
+        raise MissingInputError(f"no quotas, checklist, density grid, daily grids or archives in {downloads}")
+    store_tables(folder, {f"{name}.parquet": rows for name, rows in tables.items()})
+    return list(tables)
 
 
 def ingest_daily_grids(listing: DataFrame, blocks: DataFrame, folder: str) -> DataFrame:
     """Store all surface ``readings``, partitioned by month, and the ``damaged_blocks``; returns the readings."""
     # Blocks are grouped by month while they are still compact arrays, so the readings need no shuffle.
-    by_month = blocks.withColumn("ym", grids.folder_month()).hint("rebalance", "ym").sortWithinPartitions("ym")
-    tables = {"readings": daily_readings(listing, by_month), "damaged_blocks": grids.damaged_blocks(blocks)}
+    by_month = daily_blocks(listing, blocks).repartitionByRange(shuffle_width(blocks.sparkSession), "ym", "block_id")
+    tables = {"readings": daily_readings(by_month), "damaged_blocks": grids.damaged_blocks(blocks)}
     return store_tables(folder, tables, partition_by={"readings": "ym"})["readings"]
 
 

@@ -98,11 +98,11 @@ def summarise(spark: SparkSession, folder: str) -> DataFrame:
     )
     has_monthly = storage.exists(spark, f"{out.published}/monthly")
     monthly_index = published.read_monthly_index(spark, out.published) if has_monthly else spark.range(0)
+    catalog = published.read_catalog(spark, out.published)
     totals = [
-        snapshot.entries.selectExpr(
-            "count(*) AS curated_species", "count_if(coalesce(array_size(cells), 0) = 0) AS species_without_cells"
-        ),
-        published.read_catalog(spark, out.published).selectExpr("count(*) AS published_species"),
+        snapshot.species.selectExpr("count(*) AS curated_species"),
+        catalog.selectExpr("count(*) AS published_species"),
+        snapshot.species.join(catalog, "aphia_id", "left_anti").selectExpr("count(*) AS species_without_cells"),
         published.read_footprints(spark, out.published).selectExpr(
             "count(*) AS footprint_rows", "sum(n) AS footprint_records", "count(DISTINCT lng, lat) AS cell_universe"
         ),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid.operators import climate, counts, niche, regional
-from nichegrid.operators.field import daily_readings
+from nichegrid.operators.field import daily_blocks
 from nichegrid.queries import inputs
 from nichegrid.session import concurrently, materialize
 from nichegrid.sources.archives import decode_archives
@@ -19,7 +19,7 @@ def footprint_sst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_sst_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every taxon, the count-weighted sea temperature over its range, month by month."""
-    return niche.sst_series(*inputs.sightings_and_field(spark, data_dir)).drop("slot")
+    return niche.sst_series(*inputs.sightings_and_field(spark, data_dir))
 
 
 def thermal_niche(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +51,32 @@ def count_sst_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return niche.count_sst_correlation(niche.sst_series(cube, field), counts.dated(cube))
 
 
+def shore_corrected_niche(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each taxon's mean temperature changes when its coastal records, which the grid calls land, count too."""
+    return niche.shore_corrected_means(*inputs.sightings_and_field(spark, data_dir), max_steps=2)
+
+
+def seasonal_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months each published species is seen, net of when people look, and how warm its range is then."""
+    (records, species), field = concurrently(
+        spark, lambda: inputs.records_and_species(spark, data_dir), lambda: inputs.field(spark, data_dir)
+    )
+    return niche.seasonal_presence(counts.sightings(records), species, field, inputs.YEARS[0], inputs.YEARS[-1])
+
+
+def community_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the taxa seen in each grid cell are, year by year, those of warmer or of colder water than it has."""
+    return niche.community_temperature(*inputs.sightings_and_field(spark, data_dir), inputs.YEARS[0], inputs.YEARS[-1])
+
+
 def sighting_day_sst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated sighting with the latest daily temperature at its place in the week up to it."""
-    (seen, field), readings = concurrently(
+    (seen, field), blocks = concurrently(
         spark,
         lambda: inputs.sightings_and_field(spark, data_dir),
-        lambda: daily_readings(*inputs.grids(spark, data_dir)),
+        lambda: daily_blocks(*inputs.grids(spark, data_dir)),
     )
-    return climate.sighting_day_sst(seen, readings, field.grid, inputs.YEARS[0], inputs.YEARS[-1])
+    return climate.sighting_day_sst(seen, blocks, field.grid, inputs.YEARS[0], inputs.YEARS[-1])
 
 
 def archive_sst_series(spark: SparkSession, data_dir: str) -> DataFrame:

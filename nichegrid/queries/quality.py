@@ -34,3 +34,8 @@ def effort_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def republished_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings that several datasets report and that footprints therefore count more than once."""
     return quality.republished_sightings(inputs.records(spark, data_dir))
+
+
+def dataset_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dataset adds to the footprints, and what would vanish from the map if it were withdrawn."""
+    return quality.dataset_contributions(inputs.sightings(spark, data_dir))

@@ -9,7 +9,8 @@ WITH datasets AS (
     QUALIFY row_number() OVER (PARTITION BY aphia_id ORDER BY n DESC, square_lng, square_lat) = 1
 ), needed AS (
     SELECT aphia_id FROM all_footprints
-    QUALIFY 2 * (sum(n) OVER (PARTITION BY aphia_id ORDER BY n DESC, lng, lat) - n) < sum(n) OVER (PARTITION BY aphia_id)
+    QUALIFY 2 * (sum(n) OVER (PARTITION BY aphia_id ORDER BY n DESC, lng, lat) - n)
+            < sum(n) OVER (PARTITION BY aphia_id)
 )
 SELECT * FROM datasets JOIN squares USING (aphia_id)
 JOIN (SELECT aphia_id, count(*) AS cells_for_half FROM needed GROUP BY ALL) USING (aphia_id)

@@ -1,7 +1,8 @@
 -- uses: mean_field, sampled_footprints
 WITH nearest AS (
     SELECT land.yi, land.xi, ocean.yi AS ocean_yi, ocean.xi AS ocean_xi,
-           (abs(land.yi - ocean.yi) + least(abs(land.xi - ocean.xi), width - abs(land.xi - ocean.xi)))::INTEGER AS n_steps,
+           (abs(land.yi - ocean.yi) + least(abs(land.xi - ocean.xi), width - abs(land.xi - ocean.xi)))::INTEGER
+               AS n_steps,
            ocean.sst_mean
     FROM (SELECT *, (SELECT count(*) FROM lon_axis) AS width FROM mean_field WHERE sst_mean IS NULL) land
     LEFT JOIN mean_field ocean ON ocean.sst_mean IS NOT NULL

@@ -24,3 +24,9 @@ def resolve_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name in use for every taxon, and the records that pooling outdated ids under it would give."""
     totals = counts.record_totals(inputs.records(spark, data_dir))
     return taxonomy.resolve_synonyms(inputs.table(spark, data_dir, "taxa"), totals)
+
+
+def pooled_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated species' footprints as they would be if records under outdated names were counted too."""
+    records, species = inputs.records_and_species(spark, data_dir)
+    return taxonomy.pooled_footprints(counts.sightings(records), species, inputs.table(spark, data_dir, "taxa"))

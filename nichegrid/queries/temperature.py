@@ -50,6 +50,11 @@ def mean_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.field(spark, data_dir).mean()
 
 
+def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month of the field is, which shows up blank and half-delivered months before publishing."""
+    return field.field_coverage(inputs.field(spark, data_dir))
+
+
 def stride_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sampling every third day costs in accuracy, month by month."""
     return field.stride_error(*inputs.grids(spark, data_dir), inputs.MONTHS)

@@ -17,7 +17,7 @@ from nichegrid.operators.counts import cell_universe
 from nichegrid.operators.dictionary import CENTRE_DECIMALS, cell_dictionary, encode_cells, frame_dictionaries
 from nichegrid.operators.field import Field
 from nichegrid.operators.joins import lookup
-from nichegrid.session import materialize
+from nichegrid.session import concurrently, materialize
 from nichegrid.settings import COARSE_PRECISION, DISPLAY_GROUPS
 from nichegrid.sinks.documents import elements, keyed_arrays, one_file, open_object, text, write_documents
 
@@ -70,18 +70,22 @@ def export_footprints(folder: str, published: DataFrame, footprints: DataFrame)
 
 def export_monthly_frames(folder: str, published: DataFrame, monthly: DataFrame) -> None:
     """``monthly/<id>.json``: a species' frames, encoded with a dictionary of its own, and ``monthly/index.json``."""
-    named = published.selectExpr("aphia_id", "species_id", "scientific_name", "concat(species_id, '.json') AS path")
-    paths = named.select("aphia_id", "path")
-    dictionary = frame_dictionaries(monthly)
-    months = lookup(monthly.select("aphia_id", "ym").distinct(), paths, ["aphia_id"])
-    files = named.join(monthly.select("aphia_id").distinct(), "aphia_id")
-    entries = lookup(encode_cells(monthly, dictionary, within=["aphia_id"]), paths, ["aphia_id"])
+    path = F.expr("concat(species_id, '.json')")
+    cells = materialize(lookup(monthly, published.select("aphia_id", "species_id"), ["aphia_id"]).drop("aphia_id"))
+    dictionary, months = concurrently(
+        published.sparkSession,
+        lambda: frame_dictionaries(cells, "species_id"),
+        lambda: materialize(cells.select("species_id", "ym").distinct().withColumn("path", path)),
+    )
+    files = months.drop("ym").distinct()
+    entries = encode_cells(cells, dictionary, within=["species_id"]).withColumn("path", path)
+    head = json_members(F.expr("struct(species_id AS id, aphia_id, scientific_name)"))
     index = one_file(published.sparkSession, "index.json")
     sections = [
-        text(files, json_members(F.expr("struct(species_id AS id, aphia_id, scientific_name)")), ',"months":['),
+        text(files.join(published, "species_id"), head, ',"months":['),
         elements(months, json_string("ym"), ["ym"]),
         text(files, '],"cells":['),
-        elements(lookup(dictionary, paths, ["aphia_id"]), json_tuple("lng", "lat"), ["cell_id"]),
+        elements(dictionary.withColumn("path", path), json_tuple("lng", "lat"), ["cell_id"]),
         text(files, '],"frames":{'),
         keyed_arrays(entries, "ym", json_tuple("cell_id", "n"), DRAW_ORDER, keys=months),
         text(files, "}}"),

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid import storage
@@ -68,13 +68,15 @@ class Journal:
 class KeyedTable:
     """A table with one row per key, in which an upsert costs as much as the rows it changes.
 
-    Each upsert stores its rows as a version and a read keeps the latest row of every key. After ``compact_every``
-    upserts the table is written out whole, so a read never merges more versions than that.
+    Each upsert stores its rows as a version, and a read merges the versions of every key: the columns named in
+    ``merge`` by 'sum', 'min' or 'max', all others by taking the latest. After ``compact_every`` upserts the table is
+    written out whole, so a read never merges more versions than that.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    merge: Mapping[str, str] = field(default_factory=dict)
     compact_every: int = 16
 
     @property
@@ -86,7 +88,7 @@ class KeyedTable:
         return Journal(self.spark, f"{self.folder}/compacted")
 
     def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> bool:
-        """Insert or replace ``rows``, deleting the keys of those that match ``delete_where``.
+        """Insert or update ``rows``, deleting the keys of those that match ``delete_where``.
 
         Returns false, having done nothing, if this version was stored before.
         """
@@ -107,5 +109,9 @@ class KeyedTable:
             rows = rows.unionByName(self.changes.read(later))
         if len(base) + len(later) > 1:
             values = [column for column in rows.columns if column not in (*self.keys, "version")]
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(column, "version").alias(column) for column in values))
+            rows = rows.groupBy(*self.keys).agg(*map(self._merged, values))
         return rows.where("NOT deleted").drop("deleted", "version")
+
+    def _merged(self, column: str) -> Column:
+        rule = f"{self.merge[column]}({column})" if column in self.merge else f"max_by({column}, version)"
+        return F.expr(rule).alias(column)

@@ -12,11 +12,13 @@ CHECKPOINT_SCHEMA = """aphia_id: bigint, scientific_name: string, `group`: strin
 
 
 def read_checkpoint_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``body`` of a folder's checkpoints. A missing folder has none."""
+    """The ``file_name``, ``file_size`` and ``body`` of a folder's checkpoints. A missing folder has none."""
     if not storage.exists(spark, folder):
-        return spark.range(0).selectExpr("string(NULL) AS file_name", "string(NULL) AS body")
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return files.selectExpr("_metadata.file_name", "value AS body")
+        return spark.range(0).selectExpr("string(NULL) AS file_name", "id AS file_size", "string(NULL) AS body")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "length AS file_size", "string(content) AS body"
+    )
 
 
 def complete_checkpoints(files: DataFrame) -> DataFrame:

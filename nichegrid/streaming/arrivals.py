@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from nichegrid import storage
 from nichegrid.sinks.tables import KeyedTable
 from nichegrid.sources.landing import SCHEMAS
 from nichegrid.sources.occurrences import PROVENANCE, dump_schema
@@ -38,7 +40,7 @@ class Arrivals:
 
     @classmethod
     def of_blocks(cls, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> Arrivals:
-        return cls(spark, folder, SCHEMAS["sst_blocks"], files_per_batch)
+        return cls(spark, storage.require(spark, folder, "the grid blocks"), SCHEMAS["sst_blocks"], files_per_batch)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
@@ -74,16 +76,28 @@ def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     query.awaitTermination()
 
 
-def upsert_stream(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    """Keep a streaming aggregate in a table under ``folder``, writing only the rows that each batch changes."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
+def merge_batches(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: KeyedTable, progress: str
+) -> None:
+    """Reduce each batch by itself and merge it into ``table``.
+
+    This suits totals that add up: the table is all the state there is, where a state store would hold it twice.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch_id, reduce(batch))
+
+    drain(table.spark, stream.writeStream.foreachBatch(upsert), progress)
+
+
+def upsert_changes(aggregate: DataFrame, table: KeyedTable, progress: str) -> None:
+    """Mirror a streaming aggregate in ``table``, writing only the rows that each batch changes."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if not table.upsert(batch_id, changed):
             discard(changed)
 
-    drain(aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(upsert), f"{folder}/progress")
-    return table.read()
+    drain(table.spark, aggregate.writeStream.outputMode("update").foreachBatch(upsert), progress)
 
 
 def discard(batch: DataFrame) -> None:

@@ -9,26 +9,41 @@ from pyspark.sql import functions as F
 
 from nichegrid.functions.dates import utc_day
 from nichegrid.operators.counts import FOOTPRINT_KEYS, dated, is_usable, restrict_to_species, sightings
-from nichegrid.operators.field import Field, blocks_of, listed_files, monthly_means
+from nichegrid.operators.field import Field, blocks_of, listed_files, monthly_readings, plausible
 from nichegrid.operators.joins import lookup
-from nichegrid.sinks.tables import Journal
-from nichegrid.sources.grids import block_readings
+from nichegrid.sinks.tables import Journal, KeyedTable
 from nichegrid.sources.occurrences import flatten_dump
-from nichegrid.streaming.arrivals import Arrivals, discard, drain, upsert_stream
+from nichegrid.streaming.arrivals import Arrivals, discard, drain, merge_batches, upsert_changes
 
 
 def track_footprints(dump: Arrivals, folder: str) -> DataFrame:
     """All-time footprints of every taxon, with the first and last delivery that touched each cell."""
-    cells = sightings(flatten_dump(dump.stream())).groupBy(*FOOTPRINT_KEYS).agg(
-        F.expr("count(*) AS n"), F.expr("min(loaded_at) AS first_loaded_at"), F.expr("max(loaded_at) AS last_loaded_at")
-    )
-    return upsert_stream(cells, list(FOOTPRINT_KEYS), folder)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*FOOTPRINT_KEYS).agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(loaded_at) AS first_loaded_at"),
+            F.expr("max(loaded_at) AS last_loaded_at"),
+        )
+
+    merge = {"n": "sum", "first_loaded_at": "min", "last_loaded_at": "max"}
+    table = KeyedTable(dump.spark, f"{folder}/table", FOOTPRINT_KEYS, merge)
+    cells = sightings(flatten_dump(dump.stream())).select(*FOOTPRINT_KEYS, "loaded_at")
+    merge_batches(cells, count, table, f"{folder}/progress")
+    return table.read()
 
 
 def track_monthly_means(blocks: Arrivals, listing: DataFrame, months: Sequence[str], folder: str) -> DataFrame:
     """Running monthly means over all listed daily grids. There is no stride, as a late file would move the sample."""
-    readings = block_readings(blocks_of(blocks.stream(), listed_files(listing, months)), "ym")
-    return upsert_stream(monthly_means(readings.where("sst IS NOT NULL")), ["ym", "lat", "lon"], folder)
+    keys = ("ym", "lat", "lon")
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        readings = monthly_readings(batch).where("sst IS NOT NULL")
+        return readings.groupBy(*keys).agg(F.expr("count(*) AS n_readings"), F.expr("sum(sst) AS sst_sum"))
+
+    table = KeyedTable(blocks.spark, f"{folder}/table", keys, {"n_readings": "sum", "sst_sum": "sum"})
+    merge_batches(blocks_of(blocks.stream(), listed_files(listing, months)), add_up, table, f"{folder}/progress")
+    return table.read().select(*keys, "n_readings", plausible("sst_sum / n_readings").alias("sst"))
 
 
 def track_new_cells(dump: Arrivals, species: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +53,9 @@ def track_new_cells(dump: Arrivals, species: DataFrame, folder: str) -> DataFram
     """
     listed = sightings(restrict_to_species(flatten_dump(dump.stream()), species))
     earliest = listed.groupBy(*FOOTPRINT_KEYS).agg(F.expr("min(loaded_at) AS discovered_at"))
-    cells = upsert_stream(earliest, list(FOOTPRINT_KEYS), folder)
-    months = cells.groupBy("aphia_id", F.date_format(utc_day("discovered_at"), "yyyy-MM").alias("load_ym"))
+    table = KeyedTable(dump.spark, f"{folder}/table", FOOTPRINT_KEYS)
+    upsert_changes(earliest, table, f"{folder}/progress")
+    months = table.read().groupBy("aphia_id", F.date_format(utc_day("discovered_at"), "yyyy-MM").alias("load_ym"))
     return months.agg(F.expr("count(*) AS new_cells")).selectExpr(
         "*", "sum(new_cells) OVER (PARTITION BY aphia_id ORDER BY load_ym) AS known_cells"
     )

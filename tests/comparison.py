@@ -12,6 +12,11 @@ import pyarrow.compute as pc
 from nichegrid.queries.statements import statement
 from nichegrid.sources.landing import SCHEMAS
 
+_ROUNDING = "printf('%.1f', "
+
+# These take roots or angles of quantities that may be nearly zero, which costs half of a double's digits.
+_ILL_CONDITIONED = ("range_shift_trend", "monthly_range_centre")
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each landed table."""
@@ -22,30 +27,47 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def stated(name: str, data_dir: str) -> pa.Table:
-    """The rows of the SQL statement ``name``."""
+def stated(name: str, data_dir: str, nudge: float = 0.0) -> pa.Table:
+    """The rows of the SQL statement ``name``, with ``nudge`` added to whatever it rounds to one decimal."""
     with connect(data_dir) as connection:
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(statement(name).replace(_ROUNDING, f"{_ROUNDING}{nudge:e} + ")).to_arrow_table()
+
 
+def assert_as_stated(name: str, data_dir: str, actual: pa.Table) -> None:
+    """A query returned what its statement does. A computed value within 1e-9 of a rounding tie may go either way."""
+    if _ROUNDING in statement(name):
+        assert_same_rows(actual, stated(name, data_dir, -1e-9), or_else=stated(name, data_dir, 1e-9))
+    else:
+        assert_same_rows(actual, stated(name, data_dir), tolerance=1e-6 if name in _ILL_CONDITIONED else 1e-9)
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+
+def assert_same_rows(
+    actual: pa.Table, expected: pa.Table | list[tuple], tolerance: float = 1e-9, or_else: pa.Table | None = None
+) -> None:
     """The tables have the same columns, types and rows, in any order. Only doubles may differ, by ``tolerance``."""
-    actual, expected = _in_order(actual), _in_order(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    if isinstance(expected, list):
+        expected = pa.Table.from_pylist(
+            [dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema
+        )
+    actual, accepted = _in_order(actual), [_in_order(table) for table in (expected, or_else) if table is not None]
+    assert (actual.column_names, actual.schema.types) == (accepted[0].column_names, accepted[0].schema.types)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name in actual.column_names:
-        ours, theirs = actual[name], expected[name]
-        same = pc.equal(ours, theirs).fill_null(False).to_numpy()
-        if pa.types.is_floating(ours.type):
-            same = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=tolerance, atol=tolerance)
-        wrong = np.flatnonzero(~(same | (ours.is_null().to_numpy() & theirs.is_null().to_numpy())))
-        first = wrong[:2]
+        wrong = np.flatnonzero(~np.any([_same(actual[name], table[name], tolerance) for table in accepted], axis=0))
         assert not len(wrong), (
-            f"{name} differs in {len(wrong)} rows: {actual.take(first).to_pylist()}"
-            f" instead of {expected.take(first).to_pylist()}"
+            f"{name} differs in {len(wrong)} rows: {actual.take(wrong[:2]).to_pylist()}"
+            f" instead of {accepted[0].take(wrong[:2]).to_pylist()}"
         )
 
 
+def _same(ours: pa.ChunkedArray, theirs: pa.ChunkedArray, tolerance: float) -> np.ndarray:
+    if pa.types.is_floating(ours.type):
+        equal = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=tolerance, atol=tolerance)
+    else:
+        equal = pc.equal(ours, theirs).fill_null(False).to_numpy()
+    return equal | (ours.is_null().to_numpy() & theirs.is_null().to_numpy())
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that the last digits of a double cannot reorder the rows."""
     columns = {
@@ -55,3 +77,10 @@ def _in_order(table: pa.Table) -> pa.Table:
     keys = {name: column for name, column in columns.items() if not pa.types.is_floating(column.type)}
     keys |= {name: pc.round(column, 6) for name, column in columns.items() if name not in keys}
     return pa.table(columns).take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def stated_field(data_dir: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Months, latitudes, longitudes and the values shaped by those three, with NaN where there is no temperature."""
+    cells = stated("build_sst_field", data_dir).sort_by([(key, "ascending") for key in ("ym", "yi", "xi")])
+    lats, lons = np.unique(cells["lat"]), np.unique(cells["lon"])
+    return cells["ym"].unique().to_pylist(), lats, lons, cells["sst"].to_numpy().reshape(-1, len(lats), len(lons))
