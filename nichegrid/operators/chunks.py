@@ -13,8 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from nichegrid.session import shuffle_width
-
 
 def with_halo(cells: DataFrame, axes: dict[str, int | None], size: int, halo: int) -> DataFrame:
     """Copy each cell into every chunk of ``size`` cells per axis that lies within ``halo`` of it.
@@ -72,7 +70,7 @@ def map_groups(
             table = pa.Table.from_batches(unfinished)
             yield from function(table, np.zeros(len(table), "int64")).to_batches()
 
-    grouped = rows.repartition(shuffle_width(rows.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return grouped.mapInArrow(run, schema)
 
 

@@ -54,7 +54,10 @@ def heavy_cells(sightings: DataFrame, share: float = 0.001) -> DataFrame:
     parts = cells.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(cell, {counters}) AS sketch"), F.expr("count(*) AS records")
     )
-    merged = parts.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(records) AS total_records")
+    # Grouping by a constant gives no row for no records, where an overall aggregate would give an unreadable sketch.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(records) AS total_records")
+    )
     leaders = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_records")
     return leaders.where(f"count / total_records >= {share}D").selectExpr(
         "double(substring_index(item, ' ', 1)) AS lng",

@@ -92,18 +92,16 @@ class KeyedTable:
 
         Returns false, having done nothing, if this version was stored before.
         """
-        stored = self.changes.versions()
-        if version in stored:
+        if version in self.changes.versions():
             return False
-        self.changes.append(version, rows.selectExpr("*", f"{delete_where} AS deleted"))
-        if (len(stored) + 1) % self.compact_every == 0:
+        self.changes.append(version, rows.selectExpr("*", f"({delete_where}) IS TRUE AS deleted"))
+        if len(self._current_versions()[1]) >= self.compact_every:
             self._compacted.append(version, self.read().selectExpr("*", "false AS deleted"))
         return True
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        base = self._compacted.versions()[-1:]
-        later = [version for version in self.changes.versions() if not base or version > base[0]]
+        base, later = self._current_versions()
         rows = self._compacted.read(base) if base else self.changes.read(later)
         if base and later:
             rows = rows.unionByName(self.changes.read(later))
@@ -112,6 +110,11 @@ class KeyedTable:
             rows = rows.groupBy(*self.keys).agg(*map(self._merged, values))
         return rows.where("NOT deleted").drop("deleted", "version")
 
+    def _current_versions(self) -> tuple[list[int], list[int]]:
+        """The latest compacted version, if there is one, and the upserts since."""
+        base = self._compacted.versions()[-1:]
+        return base, [version for version in self.changes.versions() if not base or version > base[0]]
+
     def _merged(self, column: str) -> Column:
         rule = f"{self.merge[column]}({column})" if column in self.merge else f"max_by({column}, version)"
         return F.expr(rule).alias(column)
