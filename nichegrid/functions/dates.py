@@ -15,6 +15,14 @@ def month_range(start_month: str, as_of: date) -> list[str]:
     return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
 
 
+def among(part: str, first: int, last: int) -> str:
+    """The SQL test that a date part is from ``first`` to ``last``.
+
+    Spark copies the parsing of a part into every place where a filter names it, and this names it only once.
+    """
+    return f"{part} IN ({', '.join(map(str, range(first, last + 1)))})" if first <= last else "false"
+
+
 def month_key(year: str, month: str) -> Column:
     """The year in full, a hyphen and the two-digit month."""
     return F.expr(f"concat(string({year}), '-', lpad(string({month}), 2, '0'))")

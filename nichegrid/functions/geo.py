@@ -17,7 +17,7 @@ def wrap_longitude(lon: str) -> Column:
 
 
 def on_globe(lng: str = "lng", lat: str = "lat") -> Column:
-    return F.expr(f"{lng} >= -180 AND {lng} <= 180 AND {lat} >= -90 AND {lat} <= 90")
+    return F.expr(f"abs({lng}) <= 180 AND abs({lat}) <= 90")
 
 
 def tenths(coordinate: str) -> Column:

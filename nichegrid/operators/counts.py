@@ -11,13 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid.functions.dates import month_key
+from nichegrid.functions.dates import among, month_key
 from nichegrid.functions.numbers import is_finite, snap_to_grid
 from nichegrid.operators.joins import keep_keys
 from nichegrid.settings import LINEAGE, START_YEAR
 
 NOT_DROPPED = "dropped IS NOT TRUE"
-HAS_MONTH = "month IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12)"
+HAS_MONTH = among("month", 1, 12)
 FOOTPRINT_KEYS = ("aphia_id", "lng", "lat")
 CUBE_KEYS = (*FOOTPRINT_KEYS, "year", "month")
 
@@ -68,7 +68,7 @@ def annual_counts(counts: DataFrame, start_year: int = START_YEAR) -> DataFrame:
 
 def dated(counts: DataFrame, start_year: int = START_YEAR, end_year: int | None = None) -> DataFrame:
     """The counts with a real month in the given years, with that month as ``ym``."""
-    years = f"year >= {start_year}" + ("" if end_year is None else f" AND year <= {end_year}")
+    years = f"year >= {start_year}" if end_year is None else among("year", start_year, end_year)
     return counts.where(f"{years} AND {HAS_MONTH}").withColumn("ym", month_key("year", "month"))
 
 

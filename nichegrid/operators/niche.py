@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichegrid.functions.dates import among
 from nichegrid.operators.climate import nearest_ocean_cells
-from nichegrid.operators.counts import dated, restrict_to_species, total
+from nichegrid.operators.counts import HAS_MONTH, restrict_to_species, total
 from nichegrid.operators.field import Field, month_array
 from nichegrid.operators.joins import lookup
 from nichegrid.operators.ranking import running_total
@@ -61,7 +62,11 @@ def sst_series(counts: DataFrame, field: Field) -> DataFrame:
 
     ``weight`` is the number of records on cells that have a value that month; without any, ``sst`` is null.
     """
-    series = _series_arrays(grid_weights(counts, field), _profiles(field), len(field.months))
+    return _series_rows(grid_weights(counts, field), field)
+
+
+def _series_rows(weights: DataFrame, field: Field) -> DataFrame:
+    series = _series_arrays(weights, _profiles(field), len(field.months))
     months = series.selectExpr("aphia_id", "weights", "posexplode(series_sst) AS (slot, sst)")
     ym = month_array(field.months)[F.col("slot")].alias("ym")
     return months.select("aphia_id", ym, F.expr("weights[slot] AS weight"), "sst")
@@ -179,11 +184,13 @@ def seasonal_presence(counts: DataFrame, species: DataFrame, field: Field, start
     """Per listed species and calendar month: its records, and the usual temperature over its range then.
 
     ``presence`` is the month's share of the species' records divided by its share of all taxa's records, since
-    observers have seasons too. ``counts`` is read more than once.
+    observers have seasons too.
     """
-    months = materialize(total(dated(counts, start_year, end_year), "aphia_id", "month"))
+    month = F.expr(f"if({among('year', start_year, end_year)} AND {HAS_MONTH}, month, NULL) AS month")
+    cells = materialize(total(field.grid.locate(counts), "aphia_id", "yi", "xi", month))
+    months = total(cells.where("month IS NOT NULL"), "aphia_id", "month")
     effort = total(months, "month").selectExpr("month", "n / sum(n) OVER () AS effort")
-    series = sst_series(restrict_to_species(counts, species), field)
+    series = _series_rows(total(restrict_to_species(cells, species), "aphia_id", "yi", "xi"), field)
     normals = series.groupBy("aphia_id", F.expr("int(right(ym, 2)) AS month")).agg(F.expr("avg(sst) AS sst_normal"))
     shares = restrict_to_species(months, species).selectExpr("*", "n / sum(n) OVER (PARTITION BY aphia_id) AS share")
     return lookup(normals.join(shares, ["aphia_id", "month"], "full"), effort, ["month"], "left").selectExpr(
@@ -196,7 +203,7 @@ def community_temperature(counts: DataFrame, field: Field, start_year: int, end_
 
     ``bias`` is how much warmer that is than the cell's water that year.
     """
-    year = F.expr(f"if(year IN ({', '.join(map(str, range(start_year, end_year + 1)))}), year, NULL) AS year")
+    year = F.expr(f"if({among('year', start_year, end_year)}, year, NULL) AS year")
     visits, field = concurrently(
         field.spark,
         lambda: materialize(total(field.grid.locate(counts), "aphia_id", "yi", "xi", year)),

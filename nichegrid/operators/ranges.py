@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichegrid.functions.dates import among
 from nichegrid.functions.geo import cell_area_km2, great_circle_km, on_globe, tenths
 from nichegrid.operators.chunks import map_groups, neighbour_pairs, with_halo
 from nichegrid.operators.components import label_regions
@@ -74,7 +75,7 @@ def monthly_range_centre(monthly: DataFrame) -> DataFrame:
 
 def range_turnover(counts: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Per taxon and year, the cells that it kept, gained and lost against the year before."""
-    relevant = counts.where(f"year >= {first_year - 1} AND year <= {last_year}")
+    relevant = counts.where(among("year", first_year - 1, last_year))
     compared = f"explode(sequence(greatest(year, {first_year}), least(year + 1, {last_year}))) AS compared"
     cells = relevant.selectExpr("*", compared).groupBy("aphia_id", "compared", "lng", "lat").agg(
         F.expr("bool_or(year = compared) AS now"), F.expr("bool_or(year < compared) AS before")

@@ -90,16 +90,6 @@ def merge_batches(
     drain(table.spark, stream.writeStream.foreachBatch(upsert), progress)
 
 
-def upsert_changes(aggregate: DataFrame, table: KeyedTable, progress: str) -> None:
-    """Mirror a streaming aggregate in ``table``, writing only the rows that each batch changes."""
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if not table.upsert(batch_id, changed):
-            discard(changed)
-
-    drain(table.spark, aggregate.writeStream.outputMode("update").foreachBatch(upsert), progress)
-
-
 def discard(batch: DataFrame) -> None:
     """Run a replayed batch whose output was stored before the stop: its state still has to be saved."""
     batch.write.format("noop").mode("append").save()

@@ -13,7 +13,7 @@ from nichegrid.operators.field import Field, blocks_of, listed_files, monthly_re
 from nichegrid.operators.joins import lookup
 from nichegrid.sinks.tables import Journal, KeyedTable
 from nichegrid.sources.occurrences import flatten_dump
-from nichegrid.streaming.arrivals import Arrivals, discard, drain, merge_batches, upsert_changes
+from nichegrid.streaming.arrivals import Arrivals, discard, drain, merge_batches
 
 
 def track_footprints(dump: Arrivals, folder: str) -> DataFrame:
@@ -49,12 +49,15 @@ def track_monthly_means(blocks: Arrivals, listing: DataFrame, months: Sequence[s
 def track_new_cells(dump: Arrivals, species: DataFrame, folder: str) -> DataFrame:
     """Per listed species and month of delivery, the cells first heard of then, and all known by then.
 
-    The stream keeps each cell's earliest delivery, so one that arrives late moves the discovery back.
+    The table keeps each cell's earliest delivery, so one that arrives late moves the discovery back.
     """
-    listed = sightings(restrict_to_species(flatten_dump(dump.stream()), species))
-    earliest = listed.groupBy(*FOOTPRINT_KEYS).agg(F.expr("min(loaded_at) AS discovered_at"))
-    table = KeyedTable(dump.spark, f"{folder}/table", FOOTPRINT_KEYS)
-    upsert_changes(earliest, table, f"{folder}/progress")
+
+    def earliest(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*FOOTPRINT_KEYS).agg(F.expr("min(loaded_at) AS discovered_at"))
+
+    table = KeyedTable(dump.spark, f"{folder}/table", FOOTPRINT_KEYS, {"discovered_at": "min"})
+    listed = sightings(restrict_to_species(flatten_dump(dump.stream()), species)).select(*FOOTPRINT_KEYS, "loaded_at")
+    merge_batches(listed, earliest, table, f"{folder}/progress")
     months = table.read().groupBy("aphia_id", F.date_format(utc_day("discovered_at"), "yyyy-MM").alias("load_ym"))
     return months.agg(F.expr("count(*) AS new_cells")).selectExpr(
         "*", "sum(new_cells) OVER (PARTITION BY aphia_id ORDER BY load_ym) AS known_cells"
