@@ -9,7 +9,7 @@ from nichegrid.functions.dates import month_number, real_date
 from nichegrid.functions.geo import coarse_centre
 from nichegrid.operators.components import label_regions
 from nichegrid.operators.counts import dated, total
-from nichegrid.operators.field import Field
+from nichegrid.operators.field import Field, month_array
 from nichegrid.operators.grid import Grid
 from nichegrid.operators.joins import lookup
 from nichegrid.settings import SST_MAX, SST_MIN
@@ -90,43 +90,54 @@ def heat_exposure(footprints: DataFrame, anomalies: DataFrame, grid: Grid) -> Da
 
 def coarse_cell_sst(field: Field) -> DataFrame:
     """The field averaged by area over the cells of the density backdrop, month by month."""
-    cells = field.dense().withColumn("area", F.expr("if(sst IS NULL, NULL, cos(radians(lat)))"))
-    return cells.groupBy("ym", coarse_centre("lon", 180).alias("lng"), coarse_centre("lat", 90).alias("lat")).agg(
-        F.expr("count(*) AS n_cells"),
-        F.expr("count(sst) AS ocean_cells"),
-        F.expr("try_divide(sum(sst * area), sum(area)) AS sst"),
+    centre = (coarse_centre("lon", 180).alias("lng"), coarse_centre("lat", 90).alias("lat"))
+    sizes = field.grid.cells(field.spark).groupBy(*centre).agg(F.expr("count(*) AS n_cells"))
+    means = field.values.selectExpr("*", "cos(radians(lat)) AS area").groupBy("ym", *centre).agg(
+        F.expr("count(*) AS ocean_cells"), F.expr("try_divide(sum(sst * area), sum(area)) AS sst")
     )
+    monthly = sizes.select(F.explode(month_array(field.months)).alias("ym"), "*")
+    return monthly.join(means, ["ym", "lng", "lat"], "left").fillna({"ocean_cells": 0})
 
 
 def nearest_ocean_cells(field: Field) -> DataFrame:
     """For every land cell, the ocean cell fewest side steps away; longitude wraps and latitude does not.
 
     Step distance separates by axis: sweeps along each row find its nearest ocean, and sweeps along each column
-    then pick the best row. That is exact at any distance, and no window is longer than an axis.
+    then pick the best row. That is exact at any distance, and no window is longer than an axis. Candidates are
+    structs that compare by distance, then row, then column, which settles ties.
     """
+    # Row y offers its ocean at steps + |yi - y|, which from the south is (steps - y) + yi and from the north
+    # (steps + y) - yi. The bracket does not depend on the cell that asks, so a running minimum finds the best offer.
+    offers = _nearest_in_row(field).selectExpr(
+        "*",
+        "if(near IS NULL, NULL, struct(near.steps - yi AS cost, yi, near.cell)) AS northward",
+        "if(near IS NULL, NULL, struct(near.steps + yi AS cost, yi, near.cell)) AS southward",
+    )
+    swept = offers.selectExpr(
+        "*",
+        "min(northward) OVER (PARTITION BY xi ORDER BY yi) AS south",
+        "min(southward) OVER (PARTITION BY xi ORDER BY yi DESC) AS north",
+    )
+    best = """least(if(south IS NULL, NULL, struct(south.cost + yi AS steps, south.yi, south.cell)),
+                    if(north IS NULL, NULL, struct(north.cost - yi AS steps, north.yi, north.cell))) AS best"""
+    return swept.where("is_land").selectExpr("yi", "xi", best).selectExpr(
+        "yi", "xi", "best.yi AS ocean_yi", "best.cell.xi AS ocean_xi", "best.steps AS n_steps", "best.cell.sst_mean"
+    )
+
+
+def _nearest_in_row(field: Field) -> DataFrame:
+    """Every grid cell with ``near``: the ``steps`` to the nearest ocean ``cell`` of its own row, if that has any."""
     width = len(field.grid.lons)
     cells = field.mean().selectExpr("yi", "xi", "if(sst_mean IS NULL, NULL, struct(xi, sst_mean)) AS ocean")
-    row = "PARTITION BY yi"
+    # With no ocean on one side, the nearest that way is the row's farthest on the other, across the date line.
     beside = cells.selectExpr(
         "*",
-        f"coalesce(max(ocean) OVER ({row} ORDER BY xi), max(ocean) OVER ({row})) AS west",
-        f"coalesce(min(ocean) OVER ({row} ORDER BY xi DESC), min(ocean) OVER ({row})) AS east",
+        "coalesce(max(ocean) OVER (PARTITION BY yi ORDER BY xi), max(ocean) OVER (PARTITION BY yi)) AS west",
+        "coalesce(min(ocean) OVER (PARTITION BY yi ORDER BY xi DESC), min(ocean) OVER (PARTITION BY yi)) AS east",
     )
-    in_row = f"""least(struct(pmod(xi - west.xi, {width}) AS steps, west AS cell),
+    nearer = f"""least(struct(pmod(xi - west.xi, {width}) AS steps, west AS cell),
                        struct(pmod(east.xi - xi, {width}) AS steps, east AS cell))"""
-    rows = beside.selectExpr("yi", "xi", "ocean IS NULL AS land", f"if(west IS NULL, NULL, {in_row}) AS near")
-
-    def sweep(sign: str, direction: str) -> str:
-        candidate = f"if(near IS NULL, NULL, struct(near.steps {sign} yi AS steps, yi, near.cell))"
-        return f"min({candidate}) OVER (PARTITION BY xi ORDER BY yi {direction})"
-
-    def reached(side: str, sign: str) -> str:
-        return f"if({side} IS NULL, NULL, struct({side}.steps {sign} yi AS steps, {side}.yi, {side}.cell))"
-
-    swept = rows.selectExpr("*", f"{sweep('-', 'ASC')} AS south", f"{sweep('+', 'DESC')} AS north").where("land")
-    return swept.selectExpr("yi", "xi", f"least({reached('south', '+')}, {reached('north', '-')}) AS best").selectExpr(
-        "yi", "xi", "best.yi AS ocean_yi", "best.cell.xi AS ocean_xi", "best.steps AS n_steps", "best.cell.sst_mean"
-    )
+    return beside.selectExpr("yi", "xi", "ocean IS NULL AS is_land", f"if(west IS NULL, NULL, {nearer}) AS near")
 
 
 def with_record_counts(cells: DataFrame, counts: DataFrame, grid: Grid) -> DataFrame:

@@ -44,6 +44,22 @@ class Field:
     def materialized(self) -> Field:
         return replace(self, values=materialize(self.values))
 
+    def for_footprints(self) -> Field:
+        """Only the values that a 0.1-degree cell can read: at most 1801 rows by 3601 columns of the finest grid."""
+        values = self.values
+        for name, axis in (("lat", self.grid.lats), ("lon", self.grid.lons)):
+            read = axis.nearest_to_tenths()
+            if len(read) < len(axis):
+                values = values.where(f"{name} IN ({', '.join(f'{point}D' for point in read)})")
+        return replace(self, values=values)
+
+    def for_points(self, points: DataFrame) -> Field:
+        """Only the grid rows and columns that a small, stored table of ``lng`` and ``lat`` reads."""
+        values, located = self.values, self.grid.locate(points)
+        for index in ("yi", "xi"):
+            values = keep_keys(values, located, index)
+        return replace(self, values=values)
+
     def dense(self) -> DataFrame:
         """One row per month and grid cell, with a null ``sst`` where there is no temperature."""
         cells = self.grid.cells(self.spark).select(F.explode(month_array(self.months)).alias("ym"), "*")

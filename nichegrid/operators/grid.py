@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ class Axis:
 
     def __init__(self, points: Iterable[float]) -> None:
         self.points = np.unique(np.fromiter(points, "float64"))
+        self._midpoints = (self.points[:-1] + self.points[1:]) / 2
         self._origin = float(self.points[0])
         step = float(self.points[1] - self.points[0]) if len(self) > 1 else 1.0
         self._step = step if np.array_equal(self.points, self._origin + np.arange(len(self)) * step) else None
@@ -32,15 +34,18 @@ class Axis:
             return number_array(self.points, "double")[F.expr(index)]
         return F.expr(f"{self._origin}D + {index} * {self._step}D")
 
+    def nearest_to_tenths(self) -> np.ndarray:
+        """The points that are nearest to some whole tenth of a degree, which is then one next to them."""
+        tenths = np.r_[np.floor(self.points * 10), np.ceil(self.points * 10)] / 10
+        return np.unique(self.points[np.searchsorted(self._midpoints, tenths)])
+
     def locate(self, rows: DataFrame, coordinate: str, index: str) -> DataFrame:
         """Add the ``index`` of the nearest point. Ties go to the lower one, and beyond an end that end is nearest."""
         if self._step is not None:
             nearest = f"ceil(({coordinate} - ({self._origin}D)) / {self._step}D - 0.5D)"
             clamped = f"int(greatest(0, least({len(self) - 1}, {nearest})))"
             return rows.withColumn(index, F.expr(f"if({coordinate} IS NULL, NULL, {clamped})"))
-        from pyspark.ml.feature import Bucketizer
-
-        just_past_midpoints = np.nextafter((self.points[:-1] + self.points[1:]) / 2, np.inf).tolist()
+        just_past_midpoints = np.nextafter(self._midpoints, np.inf).tolist()
         buckets = Bucketizer(splits=[-np.inf, *just_past_midpoints, np.inf], inputCol=coordinate, outputCol="_bucket")
         return buckets.transform(rows).withColumn(index, F.expr("int(_bucket)")).drop("_bucket")
 

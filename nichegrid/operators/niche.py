@@ -29,12 +29,13 @@ def grid_weights(counts: DataFrame, field: Field) -> DataFrame:
 
 def ocean_weights(counts: DataFrame, field: Field) -> DataFrame:
     """Records per taxon and grid cell, off land only, with the cell's all-time ``sst_mean``."""
-    return lookup(grid_weights(counts, field), field.ocean_cells().select("yi", "xi", "sst_mean"), ["yi", "xi"])
+    means = field.for_footprints().ocean_cells().select("yi", "xi", "sst_mean")
+    return lookup(grid_weights(counts, field), means, ["yi", "xi"])
 
 
 def _profiles(field: Field) -> DataFrame:
     """Each ocean cell's all-time ``sst_mean``, and its temperatures as one array aligned with the field's months."""
-    measured = field.values.groupBy("yi", "xi").agg(
+    measured = field.for_footprints().values.groupBy("yi", "xi").agg(
         F.expr("avg(sst) AS sst_mean"), F.expr("collect_list(struct(ym, sst)) AS measured")
     )
     # The union appends the months that the cell lacks, and the zip pads them with nulls.
@@ -130,7 +131,7 @@ def record_quantiles(counts: DataFrame, field: Field, quantiles: Mapping[str, fl
 
 def thermal_outliers(footprints: DataFrame, field: Field, margin: float = 5.0) -> DataFrame:
     """Footprint cells more than ``margin`` degrees outside their species' 10th to 90th percentile."""
-    samples = materialize(field.sample(footprints).select("aphia_id", "lng", "lat", "n", "sst_mean"))
+    samples = materialize(field.for_footprints().sample(footprints).select("aphia_id", "lng", "lat", "n", "sst_mean"))
     limits = niche_statistics(samples).select("aphia_id", *NICHE_QUANTILES)
     judged = lookup(samples, limits, ["aphia_id"]).selectExpr(
         *samples.columns,
@@ -207,7 +208,7 @@ def community_temperature(counts: DataFrame, field: Field, start_year: int, end_
     visits, field = concurrently(
         field.spark,
         lambda: materialize(total(field.grid.locate(counts), "aphia_id", "yi", "xi", year)),
-        field.materialized,
+        field.for_footprints().materialized,
     )
     niches = lookup(visits, field.ocean_cells(), ["yi", "xi"]).groupBy("aphia_id").agg(
         F.expr("sum(n * sst_mean) / sum(n) AS niche")

@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
-from nichegrid.errors import StageFailedError
+from nichegrid.errors import NicheGridError, StageFailedError
 from nichegrid.plans.field import read_field, store_field
 from nichegrid.plans.footprints import refresh_footprints
 from nichegrid.plans.layout import Layout
@@ -69,7 +69,7 @@ def refresh(landing: Landing, folder: str, as_of: date, resume: bool = False, fr
         try:
             job()
         except Exception as error:
-            log.exception("stage %s failed", stage)
+            log.error("stage %s failed: %s", stage, error, exc_info=not isinstance(error, NicheGridError))
             return record(stage, "failed", time.monotonic() - started, f"{type(error).__name__}: {error}")
         return record(stage, "ok", time.monotonic() - started)
 

@@ -27,7 +27,7 @@ def warm_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_heat_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each published species' range was unusually warm, month by month."""
     seen, field = inputs.sightings_and_field(spark, data_dir, listed_only=True)
-    return climate.heat_exposure(counts.footprints(seen), climate.sst_anomalies(field), field.grid)
+    return climate.heat_exposure(counts.footprints(seen), climate.sst_anomalies(field.for_footprints()), field.grid)
 
 
 def coarse_cell_sst(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from nichegrid.sources.archives import decode_archives
 def footprint_sst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footprint cell of the curated species with its grid cell and the temperatures there."""
     seen, field = inputs.sightings_and_field(spark, data_dir, listed_only=True)
-    return field.sample(counts.footprints(seen))
+    return field.for_footprints().sample(counts.footprints(seen))
 
 
 def species_sst_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: all_footprints, lat_axis, lon_axis
--- The grid cell nearest to each occupied 0.1-degree cell. Absurd coordinates are limited so that differences still differ.
+-- The grid cell nearest to each occupied 0.1-degree cell.
+-- Absurd coordinates are limited so that differences still differ.
 WITH grid_rows AS (
     SELECT cell.lat, first(yi ORDER BY abs(least(cell.lat, 1e6) - lat_axis.lat), yi) AS yi
     FROM (SELECT DISTINCT lat FROM all_footprints) cell, lat_axis GROUP BY cell.lat

@@ -42,7 +42,7 @@ def stream_new_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sighting_sst(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperatures at which each taxon was really seen, year by year, from sightings enriched as they arrive."""
     dump, field = concurrently(
-        spark, lambda: _dump(spark, data_dir), lambda: inputs.field(spark, data_dir).materialized()
+        spark, lambda: _dump(spark, data_dir), lambda: inputs.field(spark, data_dir).for_footprints().materialized()
     )
     folder = scratch_folder(spark, "stream")
     return jobs.track_sighting_temperatures(dump, field, inputs.YEARS[0], inputs.YEARS[-1], folder)

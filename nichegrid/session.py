@@ -29,13 +29,22 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _scratch_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this package's defaults. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("nichegrid").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -48,7 +57,7 @@ def scratch_root(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         root = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if root is None:
-            if context.master.split("[")[0] != "local":
+            if not _is_local(spark):
                 raise NicheGridError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="nichegrid-")
             atexit.register(shutil.rmtree, root, ignore_errors=True)
@@ -70,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for steps whose work is much larger than their input, which must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -101,7 +101,8 @@ def export_density(folder: str, density: DataFrame, field: Field, grid_precision
     """``cells.json`` and ``density.json``: the backdrop's distinct centres, and its counts with their temperature."""
     spark = density.sparkSession
     centres = density.withColumns({axis: round_finite(axis, CENTRE_DECIMALS) for axis in ("lng", "lat")})
-    sampled = materialize(field.sample(centres).select("pos", "lng", "lat", "n", round_finite("sst_mean").alias("sst")))
+    located = field.for_points(centres).sample(centres)
+    sampled = materialize(located.select("pos", "lng", "lat", "n", round_finite("sst_mean").alias("sst")))
     dictionary = cell_dictionary(sampled, ["pos"])
     entries = encode_cells(sampled, dictionary).withColumn("path", F.lit("density.json"))
     sections = [

@@ -100,7 +100,8 @@ def track_sighting_temperatures(dump: Arrivals, field: Field, start_year: int, e
     ``field`` is read for every batch, so it should be stored.
     """
     located = field.grid.locate(dated(sightings(flatten_dump(dump.stream())), start_year, end_year))
-    enriched = lookup(located, field.values.select("ym", "yi", "xi", "sst"), ["ym", "yi", "xi"], "left").select(
+    temperatures = field.for_footprints().values.select("ym", "yi", "xi", "sst")
+    enriched = lookup(located, temperatures, ["ym", "yi", "xi"], "left").select(
         "record_id", "aphia_id", "lng", "lat", "year", "month", "sst"
     )
     drain(dump.spark, enriched.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/progress")

@@ -161,3 +161,4 @@ def test_heavy_cells_among_far_more_cells_than_counters(spark):
     lng = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN floor(sqrt(id)) ELSE id END / 10 AS lng"
     cells = spark.range(300_000, numPartitions=5).selectExpr(lng, "-0.5D AS lat")
     check_heavy_cells(rows(heavy_cells(cells)), Counter(rows(cells)))
+    assert rows(heavy_cells(cells.where("lng < 0"))) == []

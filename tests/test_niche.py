@@ -56,6 +56,16 @@ def test_points_find_their_grid_cell(spark, small_field):
     assert rows(small_field.sample(points).select("yi", "xi", "sst_mean")) == [(0, 0, 10), (2, 1, 15)]
 
 
+@pytest.mark.parametrize("step", [1 / 64, 0.03], ids=["even", "nearly even"])
+def test_a_fine_field_is_narrowed_without_changing_what_footprints_read(spark, step):
+    lats, lons = (np.float32(np.arange(size) * step - 0.22) for size in (30, 40))
+    field = field_of(spark, ["2015-01"], lats, lons, np.arange(1200).reshape(1, 30, 40) / 100)
+    cells = frame(spark, "lng double, lat double", [(x / 10, y / 10) for x in range(-5, 13) for y in range(-5, 13)])
+    for narrowed in (field.for_footprints(), field.for_points(cells)):
+        assert narrowed.values.count() < 200
+        assert rows(narrowed.sample(cells)) == rows(field.sample(cells))
+
+
 def test_series_and_niche_are_weighted_by_count(spark, small_field):
     footprints = frame(spark, FOOTPRINT, [(1, 10, 0, 1), (2, 10, 0, 3), (2, 10, 2, 1)])
     series = [(1, "2015-01", 1, 5), (1, "2015-07", 1, 15), (2, "2015-01", 4, 6), (2, "2015-07", 4, 16)]
