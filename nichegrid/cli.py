@@ -7,7 +7,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from nichegrid.errors import NicheGridError
 from nichegrid.functions.dates import month_range
@@ -126,20 +126,30 @@ def _query(landing: Landing, out: Layout, args: Namespace) -> None:
     store_table(result, f"{out.folder}/{args.query}").show(10)
 
 
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
+def month(text: str) -> str:
+    return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     options = {
         "--input": {"required": True, "help": "folder of landed tables"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "last day covered (default: today)"},
         "--start-year": {"type": int, "default": START_YEAR, "help": "first year of annual counts and frames"},
-        "--start-month": {"default": START_MONTH, "help": "first month of the field, as YYYY-MM"},
-        "--stride": {"type": int, "default": DAY_STRIDE, "help": "average every n-th daily grid"},
+        "--start-month": {"type": month, "default": START_MONTH, "help": "first month of the field, as YYYY-MM"},
+        "--stride": {"type": positive, "default": DAY_STRIDE, "help": "average every n-th daily grid"},
         "--update": {"action": "store_true", "help": "rewrite only the months whose sampled files changed"},
         "--resume": {"action": "store_true", "help": "reuse the stages that succeeded in the last run"},
         "--from-dump": {"action": "store_true", "help": "take list and backdrop from the dump, not from the service"},
-        "--width": {"type": int, "default": tiles.TILE_SIZE, "help": "in pixels"},
-        "--height": {"type": int, "default": tiles.TILE_SIZE, "help": "in pixels"},
+        "--width": {"type": positive, "default": tiles.TILE_SIZE, "help": "in pixels"},
+        "--height": {"type": positive, "default": tiles.TILE_SIZE, "help": "in pixels"},
         "--grids": {"choices": DECODERS, "default": "netcdf", "help": "format of the daily grid files"},
-        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in one micro-batch"},
+        "--files-per-batch": {"type": positive, "default": FILES_PER_BATCH, "help": "most files in one micro-batch"},
         "stream": {"choices": STREAMS},
         "query": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     }

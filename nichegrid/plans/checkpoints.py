@@ -8,9 +8,8 @@ from nichegrid.operators.counts import restrict_to_species
 from nichegrid.session import materialize
 from nichegrid.settings import FOOTPRINT_PRECISION, START_YEAR
 from nichegrid.sinks.checkpoints import FILE_NAME, add_checkpoints
-from nichegrid.sinks.files import archive_files, read_files
-from nichegrid.sources.checkpoints import CHECKPOINT_SCHEMA
-from nichegrid.sources.documents import with_document
+from nichegrid.sinks.files import archive_files, list_files
+from nichegrid.sources.checkpoints import complete_checkpoints, read_checkpoint_files
 
 
 def resume_checkpoints(folder: str, monthly: DataFrame, species: DataFrame, start_year: int = START_YEAR) -> DataFrame:
@@ -19,18 +18,19 @@ def resume_checkpoints(folder: str, monthly: DataFrame, species: DataFrame, star
     Returns the ``action`` taken on each ``file_name``: 'kept', 'rebuilt', 'created' or 'removed'. Broken and stray
     files are moved to ``_replaced`` beside the folder.
     """
-    found = with_document(read_files(monthly.sparkSession, folder), "body", CHECKPOINT_SCHEMA).selectExpr(
+    spark = monthly.sparkSession
+    found = list_files(spark, folder).selectExpr("file_name", "true AS found")
+    finished = complete_checkpoints(read_checkpoint_files(spark, folder).where("slice = 0")).selectExpr(
         "file_name",
-        "document.aphia_id AS found_id",
-        f"""(document.complete AND document.grid_precision = '{FOOTPRINT_PRECISION}' AND size(document.frames) > 0)
-            IS TRUE AS finished""",
+        f"file_name = {FILE_NAME} AND grid_precision = '{FOOTPRINT_PRECISION}' AND size(frames) > 0 AS finished",
     )
     wanted = monthly.select("aphia_id").distinct().selectExpr("aphia_id", f"{FILE_NAME} AS file_name")
+    files = wanted.join(finished, "file_name", "left").join(found, "file_name", "full")
     action = """CASE WHEN aphia_id IS NULL THEN 'removed'
-                     WHEN finished IS NULL THEN 'created'
-                     WHEN finished AND found_id = aphia_id THEN 'kept'
-                     ELSE 'rebuilt' END AS action"""
-    actions = materialize(found.join(wanted, "file_name", "full").selectExpr("file_name", "aphia_id", action))
+                     WHEN finished THEN 'kept'
+                     WHEN found THEN 'rebuilt'
+                     ELSE 'created' END AS action"""
+    actions = materialize(files.selectExpr("file_name", "aphia_id", action))
     archive_files(actions.where("action IN ('removed', 'rebuilt')"), folder)
     to_write = restrict_to_species(monthly, actions.where("action IN ('created', 'rebuilt')"))
     add_checkpoints(folder, to_write, species, start_year)

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from nichegrid import storage
 from nichegrid.functions.numbers import round_finite
 from nichegrid.operators.catalog import published_species, species_catalog
-from nichegrid.operators.counts import restrict_to_species
 from nichegrid.operators.dictionary import CENTRE_DECIMALS
 from nichegrid.operators.joins import lookup
-from nichegrid.operators.ranking import top_per_group
 from nichegrid.plans.field import read_field
 from nichegrid.plans.footprints import read_counts
 from nichegrid.plans.layout import Layout
@@ -22,12 +20,9 @@ from nichegrid.session import concurrently, materialize
 from nichegrid.settings import START_YEAR
 from nichegrid.sinks.published import export_catalog, export_density, export_footprints, export_monthly_frames
 from nichegrid.sinks.tables import store_table
-from nichegrid.sources.checkpoints import checkpoint_frames, complete_checkpoints, read_checkpoint_files
-from nichegrid.sources.documents import unpack_cells
+from nichegrid.sources.checkpoints import checkpoint_frames, complete_checkpoints, frame_cells, read_checkpoint_files
 from nichegrid.sources.snapshot import read_snapshot
 
-MAX_PARSED_BYTES = 16 << 20
-
 
 def build_catalog(
     spark: SparkSession,
@@ -60,7 +55,7 @@ def publish(spark: SparkSession, folder: str, as_of: date) -> None:
         spark,
         lambda: read_field(spark, stored.field),
         lambda: published_species(snapshot.species, counted.footprints),
-        lambda: checkpointed_frames(stored.checkpoints, counted.monthly_cells),
+        lambda: checkpointed_frames(spark, stored.checkpoints),
     )
     years = range(snapshot.start_year, as_of.year + 1)
     # Counts that outlived a failed footprint stage may be of species that have since left the list.
@@ -84,17 +79,10 @@ def publish(spark: SparkSession, folder: str, as_of: date) -> None:
         concurrently(spark, *exports)
 
 
-def checkpointed_frames(folder: str, monthly: DataFrame, max_parsed_bytes: int = MAX_PARSED_BYTES) -> DataFrame:
-    """The monthly cells in a folder's complete checkpoints. Of several files for one species, the last by name counts.
-
-    A checkpoint too large to parse in one task is taken from ``monthly``, the table that it was written from.
-    """
-    files = read_checkpoint_files(monthly.sparkSession, folder)
-    parsed = complete_checkpoints(files.where(f"file_size <= {max_parsed_bytes}"))
-    with_frames = parsed.where("aphia_id IS NOT NULL AND size(frames) > 0")
-    frames = checkpoint_frames(top_per_group(with_frames, ["aphia_id"], [F.desc("file_name")], 1))
-    cells = unpack_cells(frames.repartition("aphia_id", "ym"), "cells", "aphia_id", "ym").drop("pos")
-    rounded = cells.withColumns({axis: round_finite(axis, CENTRE_DECIMALS) for axis in ("lng", "lat")})
-    large = files.where(f"file_size > {max_parsed_bytes}")
-    their_species = large.selectExpr("try_cast(substring_index(file_name, '.', 1) AS bigint) AS aphia_id")
-    return materialize(rounded.unionByName(restrict_to_species(monthly, their_species)))
+def checkpointed_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly cells in a folder's complete checkpoints. Of several files for one species, the last counts."""
+    frames = materialize(checkpoint_frames(complete_checkpoints(read_checkpoint_files(spark, folder))))
+    last_files = frames.groupBy("aphia_id").agg(F.expr("max(file_name) AS file_name"))
+    cells = frame_cells(lookup(frames.where("aphia_id IS NOT NULL"), last_files, ["aphia_id", "file_name"]))
+    centre = (round_finite(axis, CENTRE_DECIMALS).alias(axis) for axis in ("lng", "lat"))
+    return cells.select("aphia_id", "ym", *centre, "n")

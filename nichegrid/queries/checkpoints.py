@@ -12,27 +12,26 @@ from nichegrid.queries import inputs
 from nichegrid.session import concurrently, materialize, scratch_folder
 from nichegrid.sinks.checkpoints import replace_checkpoints
 from nichegrid.sinks.files import write_files
-from nichegrid.sources.checkpoints import (
-    checkpoint_cells,
-    checkpoint_frames,
-    complete_checkpoints,
-    read_checkpoint_files,
-)
+from nichegrid.sources.checkpoints import checkpoint_frames, complete_checkpoints, frame_cells, read_checkpoint_files
+from nichegrid.sources.slicing import as_slices
 
 
 def read_monthly_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell in the landed checkpoints that are whole and marked complete."""
-    cells = checkpoint_cells(complete_checkpoints(inputs.table(spark, data_dir, "frame_checkpoints")))
-    return cells.select("file_name", "ym", "pos", "aphia_id", "lng", "lat", "n")
+    frames = checkpoint_frames(complete_checkpoints(as_slices(inputs.table(spark, data_dir, "frame_checkpoints"))))
+    return frame_cells(frames).select("file_name", "ym", "pos", "aphia_id", "lng", "lat", "n")
 
 
 def write_monthly_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a checkpoint per curated species and describe each frame as it is read back."""
     folder = Layout(scratch_folder(spark, "frames")).checkpoints
     replace_checkpoints(folder, *_monthly_and_species(spark, data_dir))
-    return _stored_frames(spark, folder).selectExpr(
-        "file_name", "ym", "aphia_id", "scientific_name", "display_group",
-        "bigint(size(cells)) AS n_cells", "n_records", "cells[0][0] AS first_lng", "cells[0][1] AS first_lat",
+    cells = frame_cells(_stored_frames(spark, folder))
+    return cells.groupBy("file_name", "ym", "aphia_id", "scientific_name", "display_group").agg(
+        F.expr("count(*) AS n_cells"),
+        F.expr("sum(n) AS n_records"),
+        F.expr("min_by(lng, pos) AS first_lng"),
+        F.expr("min_by(lat, pos) AS first_lat"),
     )
 
 
@@ -46,7 +45,8 @@ def resume_monthly_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     actions = resume_checkpoints(folder, monthly, species)
     contents = _stored_frames(spark, folder).groupBy("file_name").agg(
-        F.expr("count(*) AS n_frames"), F.expr("sum(n_records) AS n_records")
+        F.expr("count(DISTINCT ym) AS n_frames"),
+        F.expr("sum(aggregate(cells, 0L, (sum, cell) -> sum + bigint(get(cell, 2)))) AS n_records"),
     )
     return actions.join(contents, "file_name", "left")
 
@@ -57,5 +57,4 @@ def _monthly_and_species(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def _stored_frames(spark: SparkSession, folder: str) -> DataFrame:
-    frames = checkpoint_frames(complete_checkpoints(read_checkpoint_files(spark, folder)))
-    return frames.selectExpr("*", "aggregate(cells, 0L, (sum, cell) -> sum + bigint(get(cell, 2))) AS n_records")
+    return checkpoint_frames(complete_checkpoints(read_checkpoint_files(spark, folder)))

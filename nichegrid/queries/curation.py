@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nichegrid.operators import counts, density
 from nichegrid.operators.curation import lineage_columns
@@ -72,6 +73,7 @@ def enrich_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         "'year_counts' AS section", "aphia_id", "string(year) AS year_key", "n",
         "row_number() OVER (PARTITION BY aphia_id ORDER BY year) - 1L AS pos",
     )
-    empty = snapshot.entries.where("size(cells) = 0").selectExpr("'empty' AS section", "aphia_id", "0L AS pos")
+    sizes = snapshot.entries.groupBy("aphia_id").agg(F.expr("sum(size(cells)) AS cells"))
+    empty = sizes.where("cells = 0").selectExpr("'empty' AS section", "aphia_id", "0L AS pos")
     rows = cells.unionByName(years, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
     return rows.select("aphia_id", "section", "pos", "lng", "lat", "year_key", "n")

@@ -16,7 +16,6 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
-from nichegrid.session import shuffle_width
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -45,7 +44,7 @@ class SharedFolder:
         return self.fs.get_file_info(self.path(name)).is_file
 
     def open(self, name: str) -> pa.NativeFile:
-        return self.fs.open_input_stream(self.path(name), compression=None)
+        return self.fs.open_input_file(self.path(name))
 
     def create(self, name: str) -> pa.NativeFile:
         return self.fs.open_output_stream(self.path(name), compression=None)
@@ -102,22 +101,15 @@ def write_files(files: DataFrame, folder: str) -> None:
         for_each_file(files.selectExpr("file_name", "binary(body)"), write)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in a folder as ``file_name`` and ``body``, also the empty and hidden ones that Spark passes over."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file in a folder, also of the empty and hidden ones that Spark's readers pass over."""
     shared = SharedFolder.at(spark, folder)
 
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = shared.fs.get_file_info(arrow_fs.FileSelector(shared.root, allow_not_found=True))
         yield pa.record_batch({"file_name": pa.array([it.base_name for it in found if it.is_file], pa.string())})
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                with shared.open(name) as stream:
-                    yield pa.record_batch({"file_name": [name], "body": [stream.read().decode(errors="replace")]})
-
-    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
-    return names.repartition(shuffle_width(spark), "file_name").mapInArrow(load, "file_name string, body string")
+    return spark.range(1, numPartitions=1).mapInArrow(names, "file_name string")
 
 
 def archive_files(names: DataFrame, folder: str) -> None:

@@ -6,34 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
 from nichegrid.sources.documents import unpack_cells, with_document
+from nichegrid.sources.slicing import as_slices, first_pos, read_slices
 
 CHECKPOINT_SCHEMA = """aphia_id: bigint, scientific_name: string, `group`: string, grid_precision: string,
     complete: boolean, frames: map<string, array<array<double>>>"""
 
 
 def read_checkpoint_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``file_size`` and ``body`` of a folder's checkpoints. A missing folder has none."""
+    """A folder's checkpoints as slices. A missing folder has none."""
     if not storage.exists(spark, folder):
-        return spark.range(0).selectExpr("string(NULL) AS file_name", "id AS file_size", "string(NULL) AS body")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "length AS file_size", "string(content) AS body"
-    )
+        return as_slices(spark.range(0).selectExpr("string(NULL) AS file_name", "string(NULL) AS body"))
+    return read_slices(spark, folder)
 
 
-def complete_checkpoints(files: DataFrame) -> DataFrame:
-    """The fields of the ``.json`` files that are whole documents and marked complete."""
-    parsed = with_document(files.where("endswith(file_name, '.json')"), "body", CHECKPOINT_SCHEMA)
-    return parsed.where("document.complete").select("file_name", "document.*")
+def complete_checkpoints(slices: DataFrame) -> DataFrame:
+    """The fields of the slices whose file is a whole ``.json`` document and marked complete."""
+    parsed = with_document(slices.where("endswith(file_name, '.json')"), "body", CHECKPOINT_SCHEMA)
+    return parsed.where("document.complete").select("*", "document.*").drop("body", "document")
 
 
 def checkpoint_frames(checkpoints: DataFrame) -> DataFrame:
-    """One row per checkpoint and month ``ym``, with the frame's ``cells``."""
-    return checkpoints.selectExpr(
-        "file_name", "aphia_id", "scientific_name", "`group` AS display_group", "explode(frames) AS (ym, cells)"
-    )
+    """One row per slice and month ``ym``, with the frame's ``cells`` from index ``first_pos`` on."""
+    about = ("file_name", "aphia_id", "scientific_name", "`group` AS display_group")
+    frames = checkpoints.selectExpr("*", "explode(frames) AS (ym, cells)")
+    return frames.selectExpr(*about, "ym", f"{first_pos('ym')} AS first_pos", "cells")
 
 
-def checkpoint_cells(checkpoints: DataFrame) -> DataFrame:
-    """One row per cell of every frame, as stored."""
-    return unpack_cells(checkpoint_frames(checkpoints), "cells", "file_name", "aphia_id", "ym")
+def frame_cells(frames: DataFrame) -> DataFrame:
+    """One row per cell of ``checkpoint_frames``, as stored."""
+    about = [column for column in frames.columns if column not in ("first_pos", "cells")]
+    return unpack_cells(frames, "cells", *about, first="first_pos")

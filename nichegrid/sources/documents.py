@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.functions.jsontext import parse_whole
+from nichegrid.sources.slicing import read_slices
 
 
 def with_document(rows: DataFrame, body: str, schema: str) -> DataFrame:
@@ -14,15 +15,20 @@ def with_document(rows: DataFrame, body: str, schema: str) -> DataFrame:
     return rows.select("*", F.explode(F.array(parse_whole(body, schema))).alias("document"))
 
 
-def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One row per ``.json`` file at ``path``, with its ``file_name``. A malformed file fails the read."""
-    documents = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST", pathGlobFilter="*.json")
-    return documents.select("*", "_metadata.file_name")
+def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """One JSON file of modest size as one row. If it is malformed, the read fails."""
+    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
-def unpack_cells(documents: DataFrame, cells: str, *carry: str) -> DataFrame:
-    """One row of ``pos``, ``lng``, ``lat`` and ``n`` per element of an array of ``[lng, lat, n]``."""
-    return documents.selectExpr(*carry, f"posexplode({cells}) AS (place, cell)").selectExpr(
-        *carry, "bigint(place) AS pos", "get(cell, 0) AS lng", "get(cell, 1) AS lat",
+def read_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The fields of each slice of each ``.json`` file in a folder. If one is malformed, the read fails."""
+    document = F.from_json("body", schema, {"mode": "FAILFAST"})
+    return read_slices(spark, folder).select("*", F.inline(F.array(document))).drop("body")
+
+
+def unpack_cells(documents: DataFrame, cells: str, *carry: str, first: str = "0L") -> DataFrame:
+    """One row of ``pos``, counted from ``first``, ``lng``, ``lat`` and ``n`` per ``[lng, lat, n]`` in an array."""
+    return documents.selectExpr(*carry, f"{first} AS first", f"posexplode({cells}) AS (place, cell)").selectExpr(
+        *carry, "first + place AS pos", "get(cell, 0) AS lng", "get(cell, 1) AS lat",
         "try_cast(get(cell, 2) AS bigint) AS n",
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid.operators.joins import lookup
-from nichegrid.sources.documents import read_documents, unpack_cells
+from nichegrid.sources.documents import read_document, read_documents, unpack_cells
+from nichegrid.sources.slicing import first_pos
 
 CATALOG_SCHEMA = """generated string, months array<string>, years array<int>, cell_universe bigint,
     species array<struct<
@@ -19,34 +20,32 @@ MONTHLY_SCHEMA = "id bigint, cells array<array<double>>, frames map<string, arra
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One row per species of ``species.json``, with the document's ``months`` and ``cell_universe``."""
-    catalog = read_documents(spark, f"{folder}/species.json", CATALOG_SCHEMA)
+    catalog = read_document(spark, f"{folder}/species.json", CATALOG_SCHEMA)
     return catalog.selectExpr("months", "cell_universe", "inline(species)").withColumnRenamed("id", "species_id")
 
 
 def read_footprints(spark: SparkSession, folder: str) -> DataFrame:
     """One row per cell of every file in ``footprints/``."""
     files = read_documents(spark, f"{folder}/footprints", FOOTPRINT_SCHEMA)
-    named = files.selectExpr("id AS species_id", "concat('footprints/', file_name) AS path", "cells")
-    return unpack_cells(named, "cells", "species_id", "path")
+    named = files.selectExpr("*", "id AS species_id", "concat('footprints/', file_name) AS path")
+    return unpack_cells(named, "cells", "species_id", "path", first=first_pos("'cells'"))
 
 
 def read_monthly_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One row per frame entry in ``monthly/``, with its cell looked up in the file's own dictionary."""
-    files = read_documents(spark, f"{folder}/monthly", MONTHLY_SCHEMA)
-    frames = files.selectExpr("id", "cells", "explode(frames) AS (ym, frame)")
-    return frames.selectExpr("id", "cells", "ym", "posexplode(frame) AS (place, entry)").selectExpr(
-        "id AS species_id",
-        "ym",
-        "bigint(place) AS pos",
-        "entry[0] AS cell_id",
-        "cells[int(entry[0])][0] AS lng",
-        "cells[int(entry[0])][1] AS lat",
-        "entry[1] AS n",
+    files = read_documents(spark, f"{folder}/monthly", MONTHLY_SCHEMA).withColumnRenamed("id", "species_id")
+    dictionaries = unpack_cells(files, "cells", "species_id", first=first_pos("'cells'"))
+    frames = files.selectExpr("*", "explode(frames) AS (ym, frame)")
+    entries = frames.selectExpr("*", "posexplode(frame) AS (place, entry)").selectExpr(
+        "species_id", "ym", f"{first_pos('ym')} + place AS pos", "entry[0] AS cell_id", "entry[1] AS n"
     )
+    cells = dictionaries.selectExpr("species_id", "pos AS cell_id", "lng", "lat")
+    decoded = lookup(entries, cells, ["species_id", "cell_id"], "left")
+    return decoded.select("species_id", "ym", "pos", "cell_id", "lng", "lat", "n")
 
 
 def read_monthly_index(spark: SparkSession, folder: str) -> DataFrame:
-    index = read_documents(spark, f"{folder}/monthly/index.json", "ids array<bigint>")
+    index = read_document(spark, f"{folder}/monthly/index.json", "ids array<bigint>")
     return index.selectExpr("explode(ids) AS species_id")
 
 
@@ -54,7 +53,7 @@ def read_density(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of ``density.json``, with their centres from ``cells.json``."""
 
     def tuples(name: str) -> DataFrame:
-        document = read_documents(spark, f"{folder}/{name}", "cells array<array<double>>")
+        document = read_document(spark, f"{folder}/{name}", "cells array<array<double>>")
         return document.selectExpr("posexplode(cells) AS (place, cell)")
 
     centres = tuples("cells.json").selectExpr("bigint(place) AS cell_id", "cell[0] AS lng", "cell[1] AS lat")

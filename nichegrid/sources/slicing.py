@@ -1,0 +1,95 @@
+"""Reading per-species JSON files, of which one may be too large to parse in a single task.
+
+Nearly all of such a file is arrays of number tuples. A large file is read as several *slices*: smaller documents of
+the same schema, which each hold one stretch of the tuples and a copy of everything else. So a slice is parsed like
+any document, and a file that is cut off or garbled has no readable slice.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from nichegrid import storage
+from nichegrid.session import shuffle_width
+from nichegrid.sinks.files import SharedFolder
+
+SLICE_BYTES = 4 << 20
+
+_STRING = rb'"(?P<string>(?:[^"\\]++|\\.)*+)"?'
+_TUPLES = rb"(?P<tuples>(?:(?:(?<=\[)|\s*+,)\s*+\[\s*+[-\dn][-+.,\deEnul\s]*+\])++)"
+_TOKEN = re.compile(_STRING + b"|" + _TUPLES)
+
+_ABOUT = [("file_name", pa.string()), ("slice", pa.int32()), ("resumes", pa.string()), ("resumes_at", pa.int64())]
+_PLAN = pa.schema([*_ABOUT, ("start", pa.int64()), ("size", pa.int64()), ("head", pa.binary()), ("tail", pa.binary())])
+_SLICE = pa.schema([*_ABOUT, ("body", pa.string())])
+
+
+def as_slices(files: DataFrame) -> DataFrame:
+    """Rows of ``file_name`` and ``body`` as files of one slice each."""
+    return files.selectExpr("file_name", "0 AS slice", "string(NULL) AS resumes", "0L AS resumes_at", "body")
+
+
+def first_pos(array_key: str) -> str:
+    """SQL for the index, in the whole file, of a slice's first element under the key that ``array_key`` gives."""
+    return f"if(resumes = {array_key}, resumes_at, 0)"
+
+
+def read_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.json`` files of a folder as ``file_name``, ``slice`` from 0 and ``body``.
+
+    Where a slice starts inside an array, ``resumes`` is that array's key and ``resumes_at`` the elements before it.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    named = files.selectExpr("substring_index(path, '/', -1) AS file_name", "length", "string(content) AS body")
+    if storage.total_size(spark, folder) <= SLICE_BYTES:
+        return as_slices(named)
+    shared = SharedFolder.at(spark, folder)
+    large = named.where(f"length > {SLICE_BYTES}").select("file_name").repartition(shuffle_width(spark), "file_name")
+    plans = large.mapInArrow(partial(_plan_slices, shared, SLICE_BYTES), from_arrow_schema(_PLAN))
+    spread = plans.repartition(shuffle_width(spark), "file_name", "slice")
+    sliced = spread.mapInArrow(partial(_load_slices, shared), from_arrow_schema(_SLICE))
+    return as_slices(named.where(f"length <= {SLICE_BYTES}")).unionByName(sliced)
+
+
+def _plan_slices(folder: SharedFolder, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        with folder.open(name) as stream:
+            stretches, outlines = zip(*_stretches(stream, size))
+        for number, stretch in enumerate(stretches):
+            around = {"head": b"".join(outlines[:number]), "tail": b"".join(outlines[number + 1 :])}
+            yield pa.RecordBatch.from_pylist([{"file_name": name, "slice": number, **stretch, **around}], _PLAN)
+
+
+def _stretches(stream: BinaryIO, size: int) -> Iterator[tuple[dict, bytes]]:
+    """Cut a file after a tuple about every ``size`` bytes. Yields each stretch's place and its text less tuples."""
+    text, place = b"", {"start": 0, "resumes": None, "resumes_at": 0}
+    while block := stream.read(size):
+        text += block
+        outline, end, after = b"", 0, {}
+        key, count = place["resumes"], place["resumes_at"]
+        for token in _TOKEN.finditer(text):
+            if token["tuples"]:
+                outline, end = outline + text[end : token.start()], token.end()
+                count += token["tuples"].count(b"[")
+                after = {"start": place["start"] + end, "resumes": key, "resumes_at": count}
+            else:
+                key, count = token["string"].decode(errors="replace"), 0
+        if after:
+            yield {**place, "size": end}, outline
+            text, place = text[end:], after
+    yield {**place, "size": len(text)}, text
+
+
+def _load_slices(folder: SharedFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for plan in (plan for batch in batches for plan in batch.to_pylist()):
+        with folder.open(plan["file_name"]) as stream:
+            stretch = stream.read_at(plan["size"], plan["start"])
+        body = plan["head"] + re.sub(rb"\A\s*,(?=\s*\[)", b"", stretch, count=1) + plan["tail"]
+        yield pa.RecordBatch.from_pylist([{**plan, "body": body.decode(errors="replace")}], _SLICE)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nichegrid import storage
 from nichegrid.errors import MissingInputError
 from nichegrid.settings import COARSE_PRECISION, START_YEAR
-from nichegrid.sources.documents import read_documents, unpack_cells
+from nichegrid.sources.documents import read_document, read_documents, unpack_cells
+from nichegrid.sources.slicing import first_pos
 
 HEAD_FILE = "snapshot.json"
 ENTRY_FOLDER = "species"
@@ -28,6 +29,8 @@ HEAD_SCHEMA = f"""generated string, start_year int, grid_precision string,
 
 @dataclass(frozen=True)
 class Snapshot:
+    """``entries`` are the species with their cells and year counts; a large one comes in several slices."""
+
     generated: str | None
     start_year: int
     grid_precision: str | int
@@ -37,21 +40,25 @@ class Snapshot:
 
     def footprints(self) -> DataFrame:
         """The cells of every species, with their stored ``pos``; empty before footprints are merged in."""
-        return unpack_cells(self.entries, "cells", "aphia_id")
+        return unpack_cells(self.entries, "cells", "aphia_id", first="first_pos")
 
     def annual_counts(self) -> DataFrame:
-        counts = self.entries.selectExpr("aphia_id", "explode(year_counts) AS (year_key, n)")
+        counts = self.entries.where("slice = 0").selectExpr("aphia_id", "explode(year_counts) AS (year_key, n)")
         return counts.selectExpr("aphia_id", "int(year_key) AS year", "n")
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     path = storage.require(spark, f"{folder}/{HEAD_FILE}", "the species snapshot")
-    head = read_documents(spark, path, HEAD_SCHEMA)
+    head = read_document(spark, path, HEAD_SCHEMA)
     about = head.select("generated", "start_year", "grid_precision").first()
     if about is None:
         raise MissingInputError(f"the species snapshot at {path} is empty")
     listed = head.selectExpr("posexplode(species) AS (place, entry)").selectExpr("bigint(place) AS list_pos", "entry.*")
-    entry_folder = f"{folder}/{ENTRY_FOLDER}"
+    if storage.exists(spark, f"{folder}/{ENTRY_FOLDER}"):
+        slices = read_documents(spark, f"{folder}/{ENTRY_FOLDER}", ENTRY_SCHEMA)
+        entries = slices.selectExpr("*", first_pos("'cells'") + " AS first_pos")
+    else:
+        entries = listed.selectExpr("*", "0 AS slice", "0L AS first_pos")
     precision = about.grid_precision or str(COARSE_PRECISION)
     return Snapshot(
         generated=about.generated,
@@ -59,5 +66,5 @@ def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
         grid_precision=int(precision) if precision.isdecimal() else precision,
         species=listed.drop("cells", "year_counts").withColumnRenamed("group", "display_group"),
         density=unpack_cells(head, "density"),
-        entries=read_documents(spark, entry_folder, ENTRY_SCHEMA) if storage.exists(spark, entry_folder) else listed,
+        entries=entries,
     )

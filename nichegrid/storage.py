@@ -57,6 +57,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    fs, target = _locate(spark, folder)
+    return fs.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     fs, target = _locate(spark, folder)
     fs.mkdirs(target)

@@ -12,13 +12,16 @@ from nichegrid.plans.checkpoints import resume_checkpoints
 from nichegrid.plans.footprints import Counts, enrich_snapshot
 from nichegrid.plans.publish import checkpointed_frames
 from nichegrid.plans.species import SPECIES_SCHEMA
+from nichegrid.queries.directory import all_queries
 from nichegrid.sinks import published
 from nichegrid.sinks.checkpoints import replace_checkpoints
 from nichegrid.sinks.documents import elements, keyed_arrays, text, write_documents
 from nichegrid.sinks.snapshot import write_snapshot
-from nichegrid.sources.checkpoints import checkpoint_cells, complete_checkpoints, read_checkpoint_files
+from nichegrid.sources import slicing
+from nichegrid.sources.checkpoints import checkpoint_frames, complete_checkpoints, frame_cells, read_checkpoint_files
 from nichegrid.sources.snapshot import read_snapshot
 from tests.builders import FOOTPRINT, MONTHLY, field_of, file_stamps, frame, parsed_documents, rows, spread_thin
+from tests.comparison import assert_as_stated
 
 NAME = ' Café "ficta" [,{\U0001f40b'
 TAXONOMY = {"phylum": "P", "class": None, "order": "O", "family": None}
@@ -101,7 +104,7 @@ def test_a_snapshot_in_one_file_is_read_with_defaults(spark, tmp_path):
 
 def test_checkpoints_replace_all_earlier_ones(spark, tmp_path, species, counted):
     folder = tmp_path / "checkpoints"
-    assert rows(checkpoint_cells(complete_checkpoints(read_checkpoint_files(spark, str(folder))))) == []
+    assert rows(checkpoint_frames(complete_checkpoints(read_checkpoint_files(spark, str(folder))))) == []
     folder.mkdir()
     (folder / "999.json").write_text("{}")
     replace_checkpoints(str(folder), counted.monthly_cells, species)
@@ -113,11 +116,50 @@ def test_checkpoints_replace_all_earlier_ones(spark, tmp_path, species, counted)
     same_json(documents["200.json"], about | rest)
 
 
-@pytest.mark.parametrize("max_parsed_bytes", [0, 200, 10**6])
-def test_checkpoints_too_large_to_parse_come_from_their_table(spark, tmp_path, species, counted, max_parsed_bytes):
-    replace_checkpoints(f"{tmp_path}/checkpoints", counted.monthly_cells, species)
-    frames = checkpointed_frames(f"{tmp_path}/checkpoints", counted.monthly_cells, max_parsed_bytes)
-    assert rows(frames) == rows(counted.monthly_cells)
+def test_of_two_checkpoints_for_a_species_the_last_with_frames_is_published(spark, tmp_path):
+    for name, frames in {"7": {"2015-01": [[1, 1, 1]]}, "7_b": {"2016-01": [[2.00001, 2, 5]]}, "7_c": {}}.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps({"aphia_id": 7, "complete": True, "frames": frames}))
+    assert rows(checkpointed_frames(spark, str(tmp_path))) == [(7, "2016-01", 2, 2, 5)]
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 23, 300])
+def test_large_files_read_in_slices_as_they_do_whole(spark, tmp_path, monkeypatch, slice_bytes):
+    frames = {"2016-02": [[i / 10, -1e-7, i] for i in range(40)], "2015-01": [], "2015-03": [[0, 0, 1], [0, 0, 1]]}
+    document = {
+        "scientific_name": 'é \\"[[1,2,3],[4]]', "years": [1, 2], "frames": frames, "aphia_id": 7, "complete": True
+    }
+    bodies = {"plain": json.dumps(document), "indented": json.dumps(document, indent=2, ensure_ascii=False)}
+    # Corrupted on purpose.
+    broken = {
+        "cut": bodies["plain"][:-1], "garbled": bodies["plain"].replace("[2.0,", "[2.0#"), "short": '{"frames": {'
+    }
+    for name, body in (bodies | broken).items():
+        (tmp_path / f"{name}.json").write_text(body, encoding="utf-8")
+    monkeypatch.setattr(slicing, "SLICE_BYTES", slice_bytes)
+    slices = complete_checkpoints(read_checkpoint_files(spark, str(tmp_path)))
+    assert slices.count() > 6
+    cells = frame_cells(checkpoint_frames(slices)).drop("display_group")
+    assert rows(cells) == sorted(
+        (f"{name}.json", 7, document["scientific_name"], ym, pos, *cell)
+        for name in bodies
+        for ym in frames
+        for pos, cell in enumerate(frames[ym])
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enrich_snapshot",
+        "export_footprints",
+        "export_monthly_frames",
+        "write_monthly_checkpoints",
+        "resume_monthly_checkpoints",
+    ],
+)
+def test_read_backs_do_not_depend_on_slicing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(slicing, "SLICE_BYTES", 150)
+    assert_as_stated(name, awkward_dir, all_queries()[name](spark, awkward_dir).toArrow())
 
 
 def test_resuming_writes_only_what_is_missing_or_broken(spark, tmp_path, species, counted):
