@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichegrid.functions.dates import month_number
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import lookup, measured
 from nichegrid.operators.ranking import number_rows
 
 # Cell centres that agree to this many decimals are the same cell.
@@ -26,7 +26,7 @@ def cell_dictionary(rows: DataFrame, visit: Sequence[str], within: Sequence[str]
     numbered = number_rows(cells, [*within, "first_visit", "lng", "lat"], "cell_id")
     if not within:
         return numbered
-    starts = numbered.groupBy(*within).agg(F.expr("min(cell_id) AS first_id"))
+    starts = measured(numbered.groupBy(*within).agg(F.expr("min(cell_id) AS first_id")))
     return lookup(numbered, starts, within).withColumn("cell_id", F.expr("cell_id - first_id")).drop("first_id")
 
 
@@ -49,5 +49,5 @@ def frame_dictionaries(monthly: DataFrame, species: str = "aphia_id") -> DataFra
     Frames are visited by their smallest cell and only then by date, each from its densest cell down.
     """
     frames = monthly.groupBy(species, "ym").agg(F.expr("min(struct(lng, lat)) AS corner"))
-    cells = lookup(monthly, frames.withColumn("month_no", month_number("ym")), [species, "ym"])
+    cells = lookup(monthly, measured(frames.withColumn("month_no", month_number("ym"))), [species, "ym"])
     return cell_dictionary(cells, ["corner.lng", "corner.lat", "month_no", "-n"], within=[species])

@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichegrid.session import materialize
+
 # Up to this many keys are written into the scan's filter.
 MAX_LISTED_KEYS = 20_000
 
-# A table of narrow rows that is known to have no more than this many is broadcast without being measured.
+# A table of narrow rows that is known to have no more than this many is marked for broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -34,6 +36,12 @@ def broadcast_if_small(table: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(table) if at_most <= MAX_BROADCAST_ROWS else table
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store a table that is expected to be small, and mark it for broadcast if its count bears that out."""
+    stored = materialize(table)
+    return broadcast_if_small(stored, stored.count())
+
+
 def keep_keys(facts: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
     """The facts whose integer or text ``key`` occurs in ``wanted``.
 

@@ -15,7 +15,7 @@ from nichegrid.functions.numbers import number_array
 from nichegrid.operators.chunks import map_groups
 from nichegrid.operators.counts import dated, restrict_to_species
 from nichegrid.operators.field import Field, month_array
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import broadcast_if_small, lookup
 from nichegrid.operators.niche import ocean_weights
 from nichegrid.session import materialize
 from nichegrid.settings import START_MONTH
@@ -112,7 +112,8 @@ def anomaly_modes(anomalies: DataFrame, months: Sequence[str], patterns: int = 2
         "index + 1 AS pattern_no", "yi", "xi", "mode.*"
     )
     signs = loadings.groupBy("pattern_no").agg(F.expr("if(max(loading) >= -min(loading), 1, -1) AS sign"))
-    return lookup(loadings, signs, ["pattern_no"]).withColumn("loading", F.expr("loading * sign")).drop("sign")
+    signed = lookup(loadings, broadcast_if_small(signs, at_most=patterns), ["pattern_no"])
+    return signed.withColumn("loading", F.expr("loading * sign")).drop("sign")
 
 
 def habitat_suitability(counts: DataFrame, species: DataFrame, field: Field, min_cells: int = 3) -> DataFrame:

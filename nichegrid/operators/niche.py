@@ -11,7 +11,7 @@ from nichegrid.functions.dates import among
 from nichegrid.operators.climate import nearest_ocean_cells
 from nichegrid.operators.counts import HAS_MONTH, restrict_to_species, total
 from nichegrid.operators.field import Field, month_array
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import lookup, measured
 from nichegrid.operators.ranking import running_total
 from nichegrid.session import concurrently, materialize
 
@@ -35,12 +35,12 @@ def ocean_weights(counts: DataFrame, field: Field) -> DataFrame:
 
 def _profiles(field: Field) -> DataFrame:
     """Each ocean cell's all-time ``sst_mean``, and its temperatures as one array aligned with the field's months."""
-    measured = field.for_footprints().values.groupBy("yi", "xi").agg(
-        F.expr("avg(sst) AS sst_mean"), F.expr("collect_list(struct(ym, sst)) AS measured")
+    cells = field.for_footprints().values.groupBy("yi", "xi").agg(
+        F.expr("avg(sst) AS sst_mean"), F.expr("collect_list(struct(ym, sst)) AS known")
     )
     # The union appends the months that the cell lacks, and the zip pads them with nulls.
-    padded = F.arrays_zip(F.array_union("measured.ym", month_array(field.months)).alias("ym"), "measured.sst")
-    return measured.select("yi", "xi", "sst_mean", F.sort_array(padded)["sst"].alias("profile"))
+    padded = F.arrays_zip(F.array_union("known.ym", month_array(field.months)).alias("ym"), "known.sst")
+    return cells.select("yi", "xi", "sst_mean", F.sort_array(padded)["sst"].alias("profile"))
 
 
 def _series_arrays(weights: DataFrame, profiles: DataFrame, months: int) -> DataFrame:
@@ -132,7 +132,7 @@ def record_quantiles(counts: DataFrame, field: Field, quantiles: Mapping[str, fl
 def thermal_outliers(footprints: DataFrame, field: Field, margin: float = 5.0) -> DataFrame:
     """Footprint cells more than ``margin`` degrees outside their species' 10th to 90th percentile."""
     samples = materialize(field.for_footprints().sample(footprints).select("aphia_id", "lng", "lat", "n", "sst_mean"))
-    limits = niche_statistics(samples).select("aphia_id", *NICHE_QUANTILES)
+    limits = measured(niche_statistics(samples).select("aphia_id", *NICHE_QUANTILES))
     judged = lookup(samples, limits, ["aphia_id"]).selectExpr(
         *samples.columns,
         "if(sst_mean < sst_p10, 'cold', 'warm') AS side",

@@ -15,7 +15,7 @@ from nichegrid.operators.counts import (
     restrict_to_species,
     total,
 )
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import lookup, measured
 from nichegrid.operators.ranking import top_per_group
 from nichegrid.session import materialize
 from nichegrid.settings import START_YEAR
@@ -74,7 +74,7 @@ def cell_cap_loss(footprints: DataFrame, cap: int = 1500) -> DataFrame:
     """Per taxon, the cells, records and whole-degree squares that publishing only its ``cap`` densest cells hides."""
     footprints = materialize(footprints)
     taxa = footprints.groupBy("aphia_id").agg(F.expr("count(*) AS n_cells"), F.expr("min(n) AS sparsest"))
-    capped = materialize(lookup(_with_square(footprints), taxa.where(f"n_cells > {cap}"), ["aphia_id"], "left_semi"))
+    capped = lookup(_with_square(footprints), measured(taxa.where(f"n_cells > {cap}")), ["aphia_id"], "left_semi")
     kept = top_per_group(capped, ["aphia_id"], [F.desc("n"), "lng", "lat"], cap).withColumnRenamed("n", "kept_n")
     squares = capped.unionByName(kept, allowMissingColumns=True).groupBy("aphia_id", "square_lng", "square_lat").agg(
         F.expr("sum(coalesce(n, -kept_n)) AS records"), F.expr("min(kept_n) AS cutoff_n")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nichegrid.functions.geo import tenths
 from nichegrid.functions.numbers import finite_or_null
 from nichegrid.operators.counts import total
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import broadcast_if_small, lookup
 
 # The map is summed in blocks of 2^8 tenths of a degree a side. The outermost blocks, off the globe, have no end.
 _BLOCK_BITS = 8
@@ -70,7 +70,8 @@ def _rectangle_totals(cells: DataFrame, rectangles: DataFrame, rectangles_per_ta
         blocks = f"sequence({_block(f'{axis}_start')}, {_block(f'{axis}_stop - 1')})"
         rectangles = rectangles.selectExpr("*", f"explode({blocks}) AS {axis}_block")
         cells = cells.selectExpr("*", f"{_block(axis)} AS {axis}_block")
-    load = rectangles.groupBy(*block).agg(F.expr(f"ceil(count(*) / {rectangles_per_task}) AS shares"))
+    shares = rectangles.groupBy(*block).agg(F.expr(f"ceil(count(*) / {rectangles_per_task}) AS shares"))
+    load = broadcast_if_small(shares, at_most=(2 * _LAST_BLOCK + 1) ** 2)
     dealt = lookup(rectangles, load, block).selectExpr("*", "pmod(xxhash64(archive_id, pos), shares) AS share")
     copied = lookup(cells, load, block).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share").drop("shares")
     together = dealt.groupBy(*block, "share").cogroup(copied.groupBy(*block, "share"))

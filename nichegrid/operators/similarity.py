@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nichegrid.functions.geo import whole_degree
 from nichegrid.operators.chunks import map_groups
 from nichegrid.operators.counts import restrict_to_species
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import lookup, measured
 from nichegrid.operators.ranking import number_rows, top_per_group
 from nichegrid.session import materialize
 
@@ -29,7 +29,7 @@ PANEL_SIZE = 512
 def range_overlap(footprints: DataFrame) -> DataFrame:
     """For every two species with a cell in common: shared cells, Jaccard index and the overlap of record shares."""
     footprints = materialize(footprints)
-    sizes = footprints.groupBy("aphia_id").agg(F.expr("count(*) AS cells"), F.expr("sum(n) AS total"))
+    sizes = measured(footprints.groupBy("aphia_id").agg(F.expr("count(*) AS cells"), F.expr("sum(n) AS total")))
     shares = lookup(footprints, sizes, ["aphia_id"]).selectExpr("aphia_id", "lng", "lat", "cells", "n / total AS share")
     schema = "aphia_id_a bigint, aphia_id_b bigint, both_sizes bigint, shared bigint, overlap double"
     return map_groups(shares, ["lng", "lat"], _overlap_sums, schema).groupBy("aphia_id_a", "aphia_id_b").agg(
@@ -125,7 +125,7 @@ def suggest_squares(
     """
     ranges = materialize(ranges)
     targets = materialize(range_sizes(ranges, species, min_squares))
-    similar = similar_ranges(ranges, targets, neighbours, min_squares=1)
+    similar = measured(similar_ranges(ranges, targets, neighbours, min_squares=1))
     votes = lookup(ranges.withColumnRenamed("aphia_id", "other_aphia_id"), similar, ["other_aphia_id"])
 
     richness = ranges.groupBy(*SQUARE).agg(F.expr("count(*) AS taxa"))

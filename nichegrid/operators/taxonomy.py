@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nichegrid.operators import counts
 from nichegrid.operators.components import connected_components
 from nichegrid.operators.curation import IS_ACCEPTED_SPECIES
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import lookup, measured
 from nichegrid.session import materialize
 from nichegrid.settings import LINEAGE
 
@@ -165,7 +165,7 @@ def pooled_footprints(sightings: DataFrame, species: DataFrame, taxa: DataFrame)
     """
     listed = species.selectExpr("aphia_id", "aphia_id AS final_id")
     unlisted = final_names(taxa).select("aphia_id", "final_id").join(listed.drop("final_id"), "aphia_id", "left_anti")
-    names = materialize(listed.unionByName(lookup(unlisted, listed.drop("aphia_id"), ["final_id"], "left_semi")))
+    names = measured(listed.unionByName(lookup(unlisted, listed.drop("aphia_id"), ["final_id"], "left_semi")))
     cells = lookup(counts.footprints(counts.restrict_to_species(sightings, names)), names, ["aphia_id"])
     pooled = cells.groupBy("final_id", "lng", "lat").agg(
         F.expr("sum(n) AS n"), F.expr("sum(if(aphia_id = final_id, 0, n)) AS n_synonym")

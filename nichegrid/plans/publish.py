@@ -11,7 +11,7 @@ from nichegrid import storage
 from nichegrid.functions.numbers import round_finite
 from nichegrid.operators.catalog import published_species, species_catalog
 from nichegrid.operators.dictionary import CENTRE_DECIMALS
-from nichegrid.operators.joins import lookup
+from nichegrid.operators.joins import lookup, measured
 from nichegrid.plans.field import read_field
 from nichegrid.plans.footprints import read_counts
 from nichegrid.plans.layout import Layout
@@ -82,7 +82,7 @@ def publish(spark: SparkSession, folder: str, as_of: date) -> None:
 def checkpointed_frames(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly cells in a folder's complete checkpoints. Of several files for one species, the last counts."""
     frames = materialize(checkpoint_frames(complete_checkpoints(read_checkpoint_files(spark, folder))))
-    last_files = frames.groupBy("aphia_id").agg(F.expr("max(file_name) AS file_name"))
+    last_files = measured(frames.groupBy("aphia_id").agg(F.expr("max(file_name) AS file_name")))
     cells = frame_cells(lookup(frames.where("aphia_id IS NOT NULL"), last_files, ["aphia_id", "file_name"]))
     centre = (round_finite(axis, CENTRE_DECIMALS).alias(axis) for axis in ("lng", "lat"))
     return cells.select("aphia_id", "ym", *centre, "n")

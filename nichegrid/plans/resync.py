@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from nichegrid.errors import MissingInputError
 from nichegrid.operators.counts import FOOTPRINT_KEYS, footprints, sightings, total
-from nichegrid.operators.joins import keep_keys, lookup
-from nichegrid.session import materialize
+from nichegrid.operators.joins import keep_keys, lookup, measured
 from nichegrid.sinks.tables import Journal, KeyedTable
 
 _SHARE = ("dataset_id", *FOOTPRINT_KEYS)
@@ -43,7 +42,7 @@ class FootprintStore:
             F.expr("max(loaded_at) AS applied_at")
         )
         is_new = "applied_at IS NULL OR loaded_at > applied_at"
-        new = materialize(latest.join(applied, "dataset_id", "left").where(is_new).drop("applied_at"))
+        new = measured(latest.join(applied, "dataset_id", "left").where(is_new).drop("applied_at"))
         if not new.isEmpty():
             delivered = sightings(lookup(deliveries, new, ["dataset_id", "loaded_at"])).select(*_SHARE, "n")
             withdrawn = keep_keys(ledger, new, "dataset_id").selectExpr(*_SHARE, "-n AS n")

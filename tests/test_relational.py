@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nichegrid.operators.components import connected_components
-from nichegrid.operators.joins import keep_keys, lookup
+from nichegrid.operators.joins import MAX_BROADCAST_ROWS, keep_keys, lookup, measured
 from nichegrid.operators.ranking import number_rows, running_total, top_per_group
 from tests.builders import frame, rows, settings, spread_thin
 
@@ -37,6 +37,14 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark):
         assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("size", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])
+def test_a_table_is_marked_for_broadcast_only_within_the_bound(spark, size):
+    with spread_thin(spark):
+        joined = lookup(spark.range(5), measured(spark.range(size)), ["id"])
+        assert len(joined.collect()) == 5
+        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == (size <= MAX_BROADCAST_ROWS)
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_per_group_with_and_without_salting(spark, threshold):
     values = spark.range(900).selectExpr("if(id < 898, 0, id) AS key", "id")
