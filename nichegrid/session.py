@@ -29,7 +29,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _scratch_lock = threading.Lock()
 
@@ -38,8 +38,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """A session with this package's defaults. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("nichegrid").config(map={**SESSION_DEFAULTS, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
     return spark
 
 
@@ -78,8 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The partition count for steps whose work is much larger than their input, which must not be coalesced."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    """The session's shuffle partitions; for a local one that sets none, its cores.
+
+    Steps whose work is much larger than their input ask for this count, so that they are not coalesced by size.
+    """
+    default = spark.sparkContext.defaultParallelism if _is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or default)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

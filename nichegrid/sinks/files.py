@@ -5,54 +5,16 @@ Tasks may be retried or run twice, so a file is written under a name of its own
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
-
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-@dataclass(frozen=True)
-class SharedFolder:
-    """A folder as Python workers reach it: on a mounted file system, HDFS or an object store."""
-
-    fs: arrow_fs.FileSystem
-    root: str
-
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> SharedFolder:
-        scheme, _, rest = storage.qualified(spark, folder).partition(":")
-        if scheme == "file":
-            return cls(arrow_fs.LocalFileSystem(), rest)
-        return cls(*arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"))
-
-    def path(self, name: str) -> str:
-        """The full path of a relative ``name``. Names come from data, so none may lead out of the folder."""
-        if any(step in ("", ".", "..") for step in name.split("/")):
-            raise ValueError(f"{name!r} is not a file name inside {self.root}")
-        return f"{self.root}/{name}"
-
-    def has(self, name: str) -> bool:
-        return self.fs.get_file_info(self.path(name)).is_file
-
-    def open(self, name: str) -> pa.NativeFile:
-        return self.fs.open_input_file(self.path(name))
-
-    def create(self, name: str) -> pa.NativeFile:
-        return self.fs.open_output_stream(self.path(name), compression=None)
-
-    def move(self, name: str, folder: SharedFolder, new_name: str) -> None:
-        target = folder.path(new_name)
-        self.fs.create_dir(posixpath.dirname(target))
-        self.fs.move(self.path(name), target)
+from nichegrid.storage import SharedFolder
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from nichegrid import storage
 from nichegrid.session import shuffle_width
-from nichegrid.sinks.files import SharedFolder
+from nichegrid.storage import SharedFolder
 
 SLICE_BYTES = 4 << 20
 

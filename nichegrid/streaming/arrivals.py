@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from nichegrid import storage
+from nichegrid.session import SHUFFLE_PARTITIONS, shuffle_width
 from nichegrid.sinks.tables import KeyedTable
 from nichegrid.sources.landing import SCHEMAS
 from nichegrid.sources.occurrences import PROVENANCE, dump_schema
@@ -64,8 +65,9 @@ def drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
 
     State grows with the data, so it is kept in RocksDB unless the session names a state store.
     """
-    chosen = spark.conf.get(_STATE_STORE, None)
-    settings = {} if chosen else {key: value for key, value in _ON_DISK_STATE.items() if not spark.conf.get(key, None)}
+    state = {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK_STATE
+    defaults = {SHUFFLE_PARTITIONS: shuffle_width(spark), **state}
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:

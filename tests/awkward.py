@@ -29,8 +29,8 @@ ODD_YEARS = [*ODD_NUMBERS, "2014.5", "2015.6", " 2017 ", "9999", "20160", "1950"
 ODD_COORDINATES = [None, math.nan, math.inf, 0.0, -0.04, 0.25, -0.25, 0.35, 180.0, -180.0, 90.0, 350.0, -12345.6]
 
 
-def write_awkward_landing(folder: Path) -> str:
-    dice = random.Random(7)
+def write_awkward_landing(folder: Path, seed: int = 7) -> str:
+    dice = random.Random(seed)
     write_dump(folder / "occurrences.parquet", _occurrences(dice))
     write_dump(folder / "occurrence_resyncs.parquet", _resyncs(dice))
     listing, blocks = _grids(dice)

@@ -1,10 +1,12 @@
 """The field, sampling it and thermal niches, on cases small enough to work out by hand."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pytest
 
+from nichegrid.functions.dates import month_range
 from nichegrid.operators.field import build_field, listed_files
 from nichegrid.operators.grid import Axis
 from nichegrid.operators.niche import niche_statistics, sst_series, thermal_niche
@@ -73,6 +75,14 @@ def test_series_and_niche_are_weighted_by_count(spark, small_field):
     assert rows(thermal_niche(footprints, small_field))[0] == (1, 1, 10, 10, 10, 10, [5, 15])
 
 
+def test_a_series_may_span_decades(spark):
+    months = month_range("2000-01", date(2024, 12, 31))
+    field = field_of(spark, months, [0], [0, 1], [[[slot / 10, slot / 10 + 4]] for slot in range(len(months))])
+    series = rows(sst_series(frame(spark, FOOTPRINT, [(1, 0, 0, 3), (1, 1, 0, 1)]), field))
+    assert [row[1:3] for row in series] == [(ym, 4) for ym in months]
+    assert [row[3] for row in series] == pytest.approx([slot / 10 + 1 for slot in range(len(months))])
+
+
 def test_the_niche_mean_is_over_cells_not_over_the_series_and_land_has_none(spark):
     field = field_of(spark, ["2015-01", "2015-02"], [0], [0, 1, 2], [[[10, 30, math.nan]], [[20, math.nan, math.nan]]])
     niches = thermal_niche(frame(spark, FOOTPRINT, [(1, 0, 0, 1), (1, 1, 0, 1), (2, 2, 0, 5)]), field)

@@ -8,7 +8,6 @@ import pytest
 from nichegrid import storage
 from nichegrid.errors import NicheGridError
 from nichegrid.session import materialize, scratch_folder, scratch_root
-from nichegrid.sinks.files import SharedFolder
 from nichegrid.sinks.tables import KeyedTable, store_table, store_tables
 from tests.builders import file_stamps, frame, rows
 
@@ -50,7 +49,7 @@ def test_keyed_tables_merge_delete_compact_and_ignore_repeated_versions(spark, t
 @pytest.mark.parametrize("name", ["../up.json", "/root.json", "a/../../up.json", ""])
 def test_file_names_cannot_leave_their_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not a file name"):
-        SharedFolder.at(spark, str(tmp_path)).path(name)
+        storage.SharedFolder.at(spark, str(tmp_path)).path(name)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
