@@ -68,8 +68,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     shared = SharedFolder.at(spark, folder)
 
     def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = shared.fs.get_file_info(arrow_fs.FileSelector(shared.root, allow_not_found=True))
-        yield pa.record_batch({"file_name": pa.array([it.base_name for it in found if it.is_file], pa.string())})
+        yield pa.record_batch({"file_name": pa.array(shared.file_names(), pa.string())})
 
     return spark.range(1, numPartitions=1).mapInArrow(names, "file_name string")
 

@@ -172,6 +172,10 @@ class SharedFolder:
             raise ValueError(f"{name!r} is not a file name inside {self.root}")
         return f"{self.root}/{name}"
 
+    def file_names(self) -> list[str]:
+        entries = self.fs.get_file_info(arrow_fs.FileSelector(self.root, allow_not_found=True))
+        return [entry.base_name for entry in entries if entry.is_file]
+
     def has(self, name: str) -> bool:
         return self.fs.get_file_info(self.path(name)).is_file
 
