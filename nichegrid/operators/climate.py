@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichegrid.functions.dates import month_number, real_date
-from nichegrid.functions.geo import coarse_centre
+from nichegrid.functions.geo import coarse_centre, wrap_longitude
 from nichegrid.operators.components import label_regions
 from nichegrid.operators.counts import dated, total
 from nichegrid.operators.field import Field, month_array
 from nichegrid.operators.grid import Grid
 from nichegrid.operators.joins import lookup
+from nichegrid.session import materialize
 from nichegrid.settings import SST_MAX, SST_MIN
-from nichegrid.sources.grids import block_readings
 
 WARM_THRESHOLD = 1.0
 
@@ -170,21 +170,33 @@ def sighting_day_sst(
 
 def _recent_readings(places: DataFrame, blocks: DataFrame, look_back: int) -> DataFrame:
     """Each row of ``lat``, ``lon`` and ``seen_on`` with every plausible reading there in reach, or once with nulls."""
-    area = ["lat_key", "lon_key"]
-    keyed = blocks.selectExpr("*", "xxhash64(lat) AS lat_key", "xxhash64(lon) AS lon_key")
-    # One blank block per distinct area tells in which areas a place lies, and at which position.
-    areas = keyed.select(*area, "lat", "lon").distinct()
-    addresses = block_readings(areas.withColumn("sst", F.expr("array_repeat(0F, size(lat) * size(lon))")), *area)
-    addressed = lookup(places, addresses.drop("sst"), ["lat", "lon"], "left")
-
     # Days are matched through periods that are long enough for most look-backs to lie within one.
     days = 2 * (look_back + 1)
     periods = f"sequence((unix_date(seen_on) - {look_back}) DIV {days}, unix_date(seen_on) DIV {days})"
-    matched = lookup(
-        addressed.selectExpr("*", f"explode({periods}) AS period"),
-        keyed.selectExpr(*area, f"unix_date(grid_day) DIV {days} AS period", "grid_day", "sst"),
-        [*area, "period"],
-        "left",
-        f"datediff(seen_on, grid_day) BETWEEN 0 AND {look_back} AND get(sst, pos) BETWEEN {SST_MIN}D AND {SST_MAX}D",
+    asked = places.selectExpr("*", f"explode({periods}) AS period")
+    blocks = blocks.selectExpr("*", f"unix_date(grid_day) DIV {days} AS period")
+
+    sides = _block_sides(blocks)
+    for axis in ("lat", "lon"):
+        side = sides.where(f"axis = '{axis}'")
+        address = side.selectExpr("period", f"point AS {axis}", f"side AS {axis}_side", f"index AS {axis}_index")
+        asked = lookup(asked, address, ["period", axis], "left")
+
+    contents = blocks.selectExpr(
+        "period", "xxhash64(lat) AS lat_side", "xxhash64(lon) AS lon_side", "size(lon) AS width", "grid_day", "sst"
     )
-    return matched.selectExpr(*places.columns, "grid_day", "double(get(sst, pos)) AS sst")
+    reading = "double(get(sst, lat_index * width + lon_index))"
+    in_reach = f"datediff(seen_on, grid_day) BETWEEN 0 AND {look_back} AND {reading} BETWEEN {SST_MIN}D AND {SST_MAX}D"
+    matched = lookup(asked, contents, ["period", "lat_side", "lon_side"], "left", in_reach)
+    return matched.selectExpr(*places.columns, "grid_day", f"{reading} AS sst")
+
+
+def _block_sides(blocks: DataFrame) -> DataFrame:
+    """Per ``period`` and ``axis``, at which ``index`` of which ``side`` of a block each ``point`` lies.
+
+    A side is named by the hash of its coordinates. This table grows with the axes, not with the grid.
+    """
+    sides = blocks.selectExpr("period", "stack(2, 'lat', lat, 'lon', lon) AS (axis, points)").distinct()
+    points = sides.selectExpr("period", "axis", "xxhash64(points) AS side", "posexplode(points) AS (index, stored)")
+    point = F.when(F.col("axis") == "lon", wrap_longitude("stored")).otherwise(F.col("stored").cast("double"))
+    return materialize(points.withColumn("point", point).drop("stored"))

@@ -14,7 +14,7 @@ from nichegrid.session import materialize
 MAX_LISTED_KEYS = 20_000
 
 # A table of narrow rows that is known to have no more than this many is marked for broadcast.
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 250_000
 
 
 def lookup(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from nichegrid.functions.dates import among
 from nichegrid.operators.climate import nearest_ocean_cells
 from nichegrid.operators.counts import HAS_MONTH, restrict_to_species, total
 from nichegrid.operators.field import Field, month_array
-from nichegrid.operators.joins import lookup, measured
+from nichegrid.operators.joins import broadcast_if_small, lookup, measured
 from nichegrid.operators.ranking import running_total
 from nichegrid.session import concurrently, materialize
 
@@ -107,7 +108,8 @@ def thermal_niche(footprints: DataFrame, field: Field) -> DataFrame:
         field.spark, lambda: materialize(field.grid.locate(footprints)), lambda: materialize(_profiles(field))
     )
     series = _series_arrays(total(cells, "aphia_id", "yi", "xi"), profiles, len(field.months))
-    samples = lookup(cells, profiles, ["yi", "xi"])
+    means = broadcast_if_small(profiles.drop("profile"), at_most=math.prod(field.grid.shape))
+    samples = lookup(cells, means, ["yi", "xi"])
     return series.join(niche_statistics(samples), "aphia_id", "left").selectExpr(
         "aphia_id",
         "coalesce(ocean_cells, 0) AS ocean_cells",

@@ -44,19 +44,26 @@ def regional_series(counts: DataFrame, slices: DataFrame, rectangles_per_task: i
 
 def _catchments(slices: DataFrame) -> DataFrame:
     """Per archive and grid point ``pos``, the half-open ranges of whole tenths that are nearest to it."""
+    axes = slices.where("slot = 0").selectExpr("archive_id", "lats", "lons", "size(lons) AS width")
+    axes = _with_spans(_with_spans(axes, "lats", "y"), "lons", "x")
+    points = axes.selectExpr("*", "inline(y_spans)").selectExpr("*", "inline(x_spans)")
+    return points.where("y_start < y_stop AND x_start < x_stop").selectExpr(
+        "archive_id", "yi * width + xi AS pos", "y_start", "y_stop", "x_start", "x_stop"
+    )
 
-    def ends(axis: str) -> str:
-        # A point reaches halfway to the next larger one, so the later of two equal points gets an empty range.
-        larger = f"coalesce(array_min(filter({axis}, other -> other > point AND NOT isnan(other))), point)"
-        reach = f"transform({axis}, point -> double(floor((point + {larger}) / 2 * 10)) + 1)"
-        return f"concat(array(double(ceil(get({axis}, 0) * 10))), {reach})"
 
-    axes = slices.where("slot = 0").selectExpr("archive_id", f"{ends('lats')} AS ys", f"{ends('lons')} AS xs")
-    rows = axes.selectExpr("*", "posexplode(slice(ys, 2, size(ys))) AS (yi, y_stop)")
-    points = rows.selectExpr("*", "posexplode(slice(xs, 2, size(xs))) AS (xi, x_stop)").selectExpr(
-        "archive_id", "yi * (size(xs) - 1) + xi AS pos", "ys[yi] AS y_start", "y_stop", "xs[xi] AS x_start", "x_stop"
-    )
-    return points.where("y_start < y_stop AND x_start < x_stop")
+def _with_spans(archives: DataFrame, points: str, axis: str) -> DataFrame:
+    """Add ``<axis>_spans``: for the ascending ``points``, each one's index and the whole tenths that it is nearest to.
+
+    A point reaches halfway to its neighbours and not beyond the ends. Of equal points the first takes all.
+    """
+    is_repeat = f"isnan(point) OR point <=> get({points}, i - 1)"
+    firsts = f"array_compact(transform({points}, (point, i) -> if({is_repeat}, NULL, i)))"
+    before, point, after = (f"{points}[get(firsts, k + {step})]" for step in (-1, 0, 1))
+    start = f"coalesce(floor(({before} + {point}) / 2 * 10) + 1D, ceil({point} * 10))"
+    stop = f"floor(({point} + coalesce({after}, {point})) / 2 * 10) + 1D"
+    spans = f"transform(firsts, (i, k) -> struct(i AS {axis}i, {start} AS {axis}_start, {stop} AS {axis}_stop))"
+    return archives.withColumn("firsts", F.expr(firsts)).withColumn(f"{axis}_spans", F.expr(spans)).drop("firsts")
 
 
 def _block(position: str) -> str:

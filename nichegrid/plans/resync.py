@@ -55,7 +55,8 @@ class FootprintStore:
         return self._table.read().select(*FOOTPRINT_KEYS, "n")
 
     def _catch_up(self) -> list[int]:
-        pending = sorted(set(self._ledger.versions()) - set(self._table.changes.versions()))
+        reached = self._table.latest_version()
+        pending = [version for version in self._ledger.versions() if version > reached]
         for version in pending:
             moved = footprints(self._ledger.read([version])).where("n != 0")
             before = (self.read() if version else moved.limit(0)).withColumnRenamed("n", "n_before")

@@ -87,12 +87,16 @@ class KeyedTable:
     def _compacted(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/compacted")
 
+    def latest_version(self) -> int:
+        """The version of the last upsert, or -1 before the first."""
+        return max(self.changes.versions(), default=-1)
+
     def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> bool:
         """Insert or update ``rows``, deleting the keys of those that match ``delete_where``.
 
-        Returns false, having done nothing, if this version was stored before.
+        Versions must rise. Returns false, having done nothing, if the table has reached this one already.
         """
-        if version in self.changes.versions():
+        if version <= self.latest_version():
             return False
         self.changes.append(version, rows.selectExpr("*", f"({delete_where}) IS TRUE AS deleted"))
         if len(self._current_versions()[1]) >= self.compact_every:

@@ -34,7 +34,10 @@ def track_footprints(dump: Arrivals, folder: str) -> DataFrame:
 
 
 def track_monthly_means(blocks: Arrivals, listing: DataFrame, months: Sequence[str], folder: str) -> DataFrame:
-    """Running monthly means over all listed daily grids. There is no stride, as a late file would move the sample."""
+    """Running monthly means over all listed daily grids. There is no stride, as a late file would move the sample.
+
+    A file must be in ``listing`` by the time its blocks arrive.
+    """
     keys = ("ym", "lat", "lon")
 
     def add_up(batch: DataFrame) -> DataFrame:
@@ -49,7 +52,8 @@ def track_monthly_means(blocks: Arrivals, listing: DataFrame, months: Sequence[s
 def track_new_cells(dump: Arrivals, species: DataFrame, folder: str) -> DataFrame:
     """Per listed species and month of delivery, the cells first heard of then, and all known by then.
 
-    The table keeps each cell's earliest delivery, so one that arrives late moves the discovery back.
+    The table keeps each cell's earliest delivery, so one that arrives late moves the discovery back. A species
+    that joins the list is tracked from then on.
     """
 
     def earliest(batch: DataFrame) -> DataFrame:
