@@ -8,6 +8,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from nichegrid.errors import NicheGridError
 from nichegrid.functions.dates import month_range
@@ -105,19 +106,22 @@ def _resync(landing: Landing, out: Layout, _: Namespace) -> None:
 def _stream(landing: Landing, out: Layout, args: Namespace) -> None:
     """Take in the files that have arrived since this streaming job last ran."""
     spark, folder = landing.spark, f"{out.folder}/streams/{args.stream}"
-    if args.stream == "monthly-field":
-        blocks = Arrivals.of_blocks(spark, landing.path("sst_blocks"), args.files_per_batch)
-        jobs.track_monthly_means(blocks, landing.table("sst_files"), month_range(START_MONTH, args.as_of), folder)
-        return
-    dump = Arrivals.of_dump(spark, landing.path("occurrences"), args.files_per_batch)
+    dump = partial(Arrivals.of_dump, spark, landing.path("occurrences"), args.files_per_batch)
     if args.stream == "footprints":
-        jobs.track_footprints(dump, folder)
+        result = jobs.track_footprints(dump(), folder)
     elif args.stream == "daily-intake":
-        jobs.track_daily_intake(dump, folder)
+        result = jobs.track_daily_intake(dump(), folder)
     elif args.stream == "new-cells":
-        jobs.track_new_cells(dump, species.read_species(spark, out.snapshot), folder)
+        result = jobs.track_new_cells(dump(), species.read_species(spark, out.snapshot), folder)
+    elif args.stream == "sighting-sst":
+        temperatures = field.read_field(spark, out.field)
+        result = jobs.track_sighting_temperatures(dump(), temperatures, START_YEAR, args.as_of.year, folder)
     else:
-        jobs.track_sighting_temperatures(dump, field.read_field(spark, out.field), START_YEAR, args.as_of.year, folder)
+        blocks = Arrivals.of_blocks(spark, landing.path("sst_blocks"), args.files_per_batch)
+        months = month_range(START_MONTH, args.as_of)
+        result = jobs.track_monthly_means(blocks, landing.table("sst_files"), months, folder)
+    if args.export:
+        store_table(result, f"{folder}/result")
 
 
 def _query(landing: Landing, out: Layout, args: Namespace) -> None:
@@ -150,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--height": {"type": positive, "default": tiles.TILE_SIZE, "help": "in pixels"},
         "--grids": {"choices": DECODERS, "default": "netcdf", "help": "format of the daily grid files"},
         "--files-per-batch": {"type": positive, "default": FILES_PER_BATCH, "help": "most files in one micro-batch"},
+        "--export": {"action": "store_true", "help": "also store the result so far as one plain Parquet table"},
         "stream": {"choices": STREAMS},
         "query": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     }
@@ -166,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
         _subset: ("--input",),
         _validate: ("--input", "--as-of"),
         _resync: ("--input",),
-        _stream: ("stream", "--input", "--as-of", "--files-per-batch"),
+        _stream: ("stream", "--input", "--as-of", "--files-per-batch", "--export"),
         _query: ("query", "--input"),
     }
     parser = argparse.ArgumentParser(prog="nichegrid", description=__doc__)

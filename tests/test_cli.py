@@ -3,9 +3,10 @@
 import json
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from nichegrid.cli import main
+from nichegrid.cli import STREAMS, main
 from nichegrid.queries.directory import all_queries
 from nichegrid.sources.grids import block_readings, decode_grid_files, decode_npz
 from tests.builders import frame, npz, parsed_documents, record, rows, write_dump
@@ -42,7 +43,7 @@ def test_from_downloads_to_documents(tmp_path, capsys):
         ["refresh", landing, "--as-of=2016-12-31"],
         ["tiles", "--width=8", "--height=8"],
         ["field", landing, "--as-of=2015-02-28", "--update"],
-        ["stream", "footprints", landing],
+        *(["stream", name, landing, "--as-of=2016-12-31", "--export"] for name in STREAMS),
         ["query", "import_field_archives", landing],
         *([name, landing] for name in ("subset", "validate", "resync")),
         ["resume-checkpoints"],
@@ -50,6 +51,7 @@ def test_from_downloads_to_documents(tmp_path, capsys):
     ):
         assert main([*job, out]) == 0
     assert "months written: 0; skipped: 2015-02" in capsys.readouterr().out
+    assert rows(pq.read_table(tmp_path / "out/streams/new-cells/result")) == [(1, "2017-01", 1, 1)]
     documents = parsed_documents(tmp_path / "out" / "published")
     assert documents["species.json"]["species"][0]["series_sst"] == [11.0]
     assert documents["footprints/0.json"]["cells"] == [[10.0, 20.0, 2]]

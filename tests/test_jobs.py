@@ -16,11 +16,13 @@ from nichegrid.plans.layout import Layout
 from nichegrid.plans.publish import build_catalog, publish
 from nichegrid.plans.refresh import refresh, summarise
 from nichegrid.plans.resync import FootprintStore
+from nichegrid.plans.species import build_snapshot
 from nichegrid.plans.subset import extract_subset, read_subset
 from nichegrid.queries import inputs
 from nichegrid.sinks.tables import KeyedTable
 from nichegrid.sources.landing import SCHEMAS, Landing
 from nichegrid.sources.occurrences import read_records
+from nichegrid.sources.snapshot import read_snapshot
 from tests.builders import file_stamps, frame, parsed_documents, record, rows, write_dump
 from tests.comparison import assert_as_stated
 
@@ -95,6 +97,15 @@ def test_publishing_before_any_counts_gives_the_backdrop_alone(spark, undisturbe
     ) == (["cells.json", "density.json", "species.json"], [])
 
 
+def test_a_snapshot_can_be_built_without_the_checklist_service(spark, awkward_dir, tmp_path):
+    offline = Landing(spark, awkward_dir, dict.fromkeys(("checklist_pages", "density_features"), f"{tmp_path}/nowhere"))
+    build_snapshot(offline, str(tmp_path), AS_OF, from_dump=True)
+    snapshot = read_snapshot(spark, f"{tmp_path}/snapshot")
+    listed = snapshot.species.select("aphia_id", "list_pos", "scientific_name", "display_group", "records_total")
+    assert_as_stated("curate_from_dump", awkward_dir, listed.toArrow())
+    assert_as_stated("density_grid", awkward_dir, snapshot.density.select("lng", "lat", "n", "pos").toArrow())
+
+
 def test_jobs_name_the_input_they_lack(spark, awkward_dir, undisturbed, tmp_path):
     out, nowhere, target = Layout(str(undisturbed)), f"{tmp_path}/nowhere", f"{tmp_path}/target"
     attempts = {

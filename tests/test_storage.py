@@ -8,6 +8,7 @@ import pytest
 from nichegrid import storage
 from nichegrid.errors import NicheGridError
 from nichegrid.session import materialize, scratch_folder, scratch_root
+from nichegrid.sinks.files import archive_files, list_files, write_files
 from nichegrid.sinks.tables import KeyedTable, store_table, store_tables
 from tests.builders import file_stamps, frame, rows
 
@@ -52,6 +53,16 @@ def test_file_names_cannot_leave_their_folder(spark, tmp_path, name):
         storage.SharedFolder.at(spark, str(tmp_path)).path(name)
 
 
+def test_writing_and_archiving_files_can_be_repeated_as_a_retried_task_would(spark, tmp_path):
+    files = frame(spark, "file_name string, body string", [("a.json", "é"), ("_empty", ""), ("a.json", "é")])
+    folder = tmp_path / "files"
+    write_files(files, str(folder))
+    assert rows(list_files(spark, str(folder))) == [("_empty",), ("a.json",)]
+    archive_files(files.where("file_name = 'a.json'").repartition("file_name"), str(folder))
+    assert rows(list_files(spark, str(folder))) == [("_empty",)]
+    assert [path.read_text(encoding="utf-8") for path in tmp_path.glob("_replaced/*/files/*")] == ["é"]
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     materialize(spark.range(3))
     assert scratch_folder(spark, "x").startswith(scratch_root(spark))
