@@ -46,7 +46,7 @@ class ImportanceModel:
 
 
 def fit_importance_model(
-    raw: DataFrame, target: DataFrame, buckets: int = 2**16, smoothing: float = 1.0
+    raw: DataFrame, target: DataFrame, buckets: int = 2**14, smoothing: float = 10.0
 ) -> ImportanceModel:
     """Count the n-grams of every ``text`` of both tables.
 

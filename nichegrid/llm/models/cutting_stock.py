@@ -13,7 +13,6 @@ import numpy as np
 # The linear program is solved until its objective is proven to be within this share of the optimum.
 _GAP = 1e-4
 _MAX_PRICINGS = 2_000
-_PIVOTS_PER_PRICING = 24
 _TOLERANCE = 1e-7
 
 # A pattern is rounded up from this fraction of a bin on.
@@ -52,33 +51,35 @@ def cutting_plan(histogram: dict[int, int], capacity: int) -> list[Pattern]:
             take(column, amount)
         for index in np.argsort(-(amounts % 1), kind="stable"):
             take(columns[index], int(amounts[index] % 1 >= _ROUND_UP_FROM))
-    while demand.any():
-        take(_first_fit(sizes, demand, capacity), np.inf)
+    for column in _first_fit_decreasing(sizes, demand, capacity):
+        take(column, np.inf)
     return plan
 
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The patterns, one per row, and their fractional amounts that meet ``demand`` with the fewest bins.
 
-    This is the revised simplex method. It starts from one pattern per size, and a knapsack over the dual prices
-    proposes the patterns that enter the basis.
+    This is the revised simplex method. It starts from one pattern per size and those of a greedy packing, and a
+    knapsack over the dual prices proposes further patterns for as long as they can improve on them.
     """
     columns = np.diag(capacity // sizes)
     inverse = np.diag(1.0 / (capacity // sizes))
     # Slightly unequal demands keep the method from stalling at degenerate vertices.
     amounts = inverse @ (demand + 1e-5 * np.random.default_rng(0).random(len(sizes)))
     by_volume = sizes @ demand / capacity
+    proposed = greedy = np.array(_first_fit_decreasing(sizes, demand, capacity), np.float64)
     for _ in range(_MAX_PRICINGS):
+        lengths = np.linalg.norm(proposed, axis=1)
+        for _ in range(4 * len(sizes)):
+            gains = (proposed @ inverse.sum(axis=0) - 1) / lengths
+            if gains.max() <= _TOLERANCE:
+                break
+            entering = proposed[gains.argmax()]
+            columns[_pivot(inverse, amounts, entering)] = entering
         prices = inverse.sum(axis=0)
-        proposed = best_patterns(sizes, prices, capacity)
+        proposed = np.vstack([best_patterns(sizes, prices, capacity), greedy])
         if amounts.sum() <= (1 + _GAP) * max(by_volume, amounts.sum() / (proposed @ prices).max()):
             break
-        for _ in range(_PIVOTS_PER_PRICING):
-            worth = proposed @ inverse.sum(axis=0)
-            if worth.max() <= 1 + _TOLERANCE:
-                break
-            entering = proposed[worth.argmax()]
-            columns[_pivot(inverse, amounts, entering)] = entering
     return columns, amounts
 
 
@@ -107,9 +108,15 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return filling[capacity - sizes] + np.eye(len(sizes))
 
 
-def _first_fit(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    column, room = np.zeros_like(demand), capacity
-    for index in np.flatnonzero(demand)[::-1]:
-        column[index] = min(demand[index], room // sizes[index])
-        room -= column[index] * sizes[index]
-    return column
+def _first_fit_decreasing(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """The patterns of a greedy packing, each used for as long as its items last."""
+    columns, demand = [], demand.copy()
+    while demand.any():
+        column, room = np.zeros_like(demand), capacity
+        for index in np.flatnonzero(demand)[::-1]:
+            if sizes[index] <= room:
+                column[index] = min(demand[index], room // sizes[index])
+                room -= column[index] * sizes[index]
+        demand -= (demand[column > 0] // column[column > 0]).min() * column
+        columns.append(column)
+    return columns

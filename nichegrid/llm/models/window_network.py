@@ -15,12 +15,15 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+# Scores are kept within this bound, so that their exponentials and ratios fit single precision.
+_MAX_SCORE = 40.0
+
 
 @dataclass(frozen=True)
 class Shape:
     """The network tells ``classes ** 2`` symbols apart; the one after those stands for the edge of a text."""
 
-    reach: int = 3  # neighbours on each side
+    reach: int = 2  # neighbours on each side
     embedding: int = 12
     hidden: int = 32
     classes: int = 64
@@ -57,59 +60,55 @@ class Prediction:
     """One forward pass over a batch, which is sorted by class so that each class is one matrix product."""
 
     def __init__(self, weights: Weights, contexts: np.ndarray, targets: np.ndarray) -> None:
+        n_classes = len(weights["class_bias"])
         self._weights, self._order = weights, np.argsort(targets)
-        self._contexts = contexts[self._order]
-        self._classes, self._members = np.divmod(targets[self._order], len(weights["class_bias"]))
+        self._contexts = contexts.take(self._order, axis=0).astype(np.intp)
+        classes, members = np.divmod(targets[self._order], n_classes)
+        bounds = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
+        self._by_class = [(label, slice(*ends)) for label, ends in enumerate(pairwise(bounds)) if ends[1] > ends[0]]
+
         self._inputs = weights["embedding"].take(self._contexts, axis=0).reshape(len(targets), -1)
         self._hidden = np.tanh(self._inputs @ weights["hidden"])
-        member_scores = weights["member_bias"].take(self._classes, axis=0)
-        for label, rows in self._by_class():
-            member_scores[rows] += self._hidden[rows] @ weights["member"][label]
-        self._class_chances = _softmax(self._hidden @ weights["class"] + weights["class_bias"])
-        self._member_chances = _softmax(member_scores)
-
-    def _by_class(self) -> Iterator[tuple[int, slice]]:
-        bounds = np.searchsorted(self._classes, np.arange(len(self._weights["class_bias"]) + 1)).tolist()
-        return ((label, slice(start, stop)) for label, (start, stop) in enumerate(pairwise(bounds)) if stop > start)
+        # The two softmaxes lie one above the other: first that of the class, then that of the member.
+        scores = np.empty((2, len(targets), n_classes), np.float32)
+        np.matmul(self._hidden, weights["class"], out=scores[0])
+        scores[0] += weights["class_bias"]
+        for label, rows in self._by_class:
+            np.add(self._hidden[rows] @ weights["member"][label], weights["member_bias"][label], out=scores[1, rows])
+        self._odds = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores).reshape(-1, n_classes)
+        self._totals = self._odds @ np.ones(n_classes, np.float32)
+        self._wanted = np.arange(len(self._odds)), np.concatenate([classes, members])
 
     def log_probabilities(self) -> np.ndarray:
         """The log-probability of each target given its context, in the order given."""
-        rows, result = np.arange(len(self._order)), np.empty(len(self._order))
-        chances = [self._class_chances[rows, self._classes], self._member_chances[rows, self._members]]
-        result[self._order] = np.log(np.maximum(chances, np.finfo(np.float32).tiny)).sum(axis=0)
+        result = np.empty(len(self._order))
+        result[self._order] = np.log(self._odds[self._wanted] / self._totals).reshape(2, -1).sum(axis=0)
         return result
 
     def gradients(self) -> Weights:
         """The gradient of the summed negative log-probabilities."""
-        weights, rows = self._weights, np.arange(len(self._order))
-        class_error, member_error = self._class_chances.copy(), self._member_chances.copy()
-        class_error[rows, self._classes] -= 1
-        member_error[rows, self._members] -= 1
+        weights, hidden = self._weights, self._hidden
+        errors = self._odds * (1 / self._totals)[:, None]
+        errors[self._wanted] -= 1
+        (class_error, member_error), ones = np.split(errors, 2), np.ones(len(hidden), np.float32)
         gradients = {name: np.zeros_like(weights[name]) for name in ("member", "member_bias", "embedding")}
         hidden_error = class_error @ weights["class"].T
-        for label, part in self._by_class():
-            gradients["member"][label] = self._hidden[part].T @ member_error[part]
-            gradients["member_bias"][label] = member_error[part].sum(axis=0)
-            hidden_error[part] += member_error[part] @ weights["member"][label].T
-        hidden_error *= 1 - self._hidden**2
-        neighbours = self._contexts.ravel().astype(np.intp)
+        for label, rows in self._by_class:
+            gradients["member"][label] = hidden[rows].T @ member_error[rows]
+            gradients["member_bias"][label] = ones[rows] @ member_error[rows]
+            hidden_error[rows] += member_error[rows] @ weights["member"][label].T
+        hidden_error *= 1 - hidden * hidden
+        neighbours = self._contexts.ravel()
         input_error = (hidden_error @ weights["hidden"].T).reshape(len(neighbours), -1)
-        for axis, errors in enumerate(input_error.T):
-            gradients["embedding"][:, axis] = np.bincount(neighbours, errors, len(weights["embedding"]))
+        for axis, along_axis in enumerate(input_error.T):
+            gradients["embedding"][:, axis] = np.bincount(neighbours, along_axis, len(weights["embedding"]))
         return gradients | {
-            "class": self._hidden.T @ class_error,
-            "class_bias": class_error.sum(axis=0),
+            "class": hidden.T @ class_error,
+            "class_bias": ones @ class_error,
             "hidden": self._inputs.T @ hidden_error,
         }
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
-
-
 class Trainer:
     """AdaGrad on a private copy of the weights."""
 

@@ -37,7 +37,7 @@ class Training:
     phases: int = 3
     growth: int = 4
     batch_size: int = 4_096
-    rate: float = 0.3
+    rate: float = 0.1
     seed: int = 0
 
     def shares(self) -> list[tuple[float, float]]:
@@ -87,7 +87,7 @@ def _train_phase(texts: DataFrame, model: MaskedModel, training: Training) -> Ma
             contexts, shuffled = windows(symbols, words.counts, model.shape), random.permutation(len(symbols))
             for start in range(0, len(symbols), training.batch_size):
                 chosen = shuffled[start : start + training.batch_size]
-                trainer.step(contexts[chosen], symbols[chosen])
+                trainer.step(contexts.take(chosen, axis=0), symbols[chosen])
             tokens += len(symbols)
         flat = np.concatenate([values.ravel() for values in trainer.weights.values()], dtype=np.float64)
         yield from _weighted_copy(tokens, tokens * flat)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -42,6 +43,8 @@ class TextEncoder:
 
     def _each(self, texts: list[str]) -> list[bytes]:
         if self._tokenizer is None:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()

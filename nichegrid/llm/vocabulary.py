@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from nichegrid.llm.words import Words, hash_strings, text_chunks
 from nichegrid.session import materialize
 
-# An unlisted word is spelt out: each of its bytes, and its end, is one of 256 equally likely choices.
-_LOG_CHANCE_PER_BYTE = -np.log(256)
+_BYTE_PAIRS = 256 * 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent words have a symbol each, rarer ones share symbols, and all unlisted words share the last.
 
-    The probability of a word is that of its symbol times its share of the symbol, so no two words are conflated.
+    The probability of a word is that of its symbol times its share of the symbol, so no two words are conflated. An
+    unlisted word's share is the probability of its spelling, byte after byte.
     """
 
     keys: np.ndarray  # sorted hashes of the listed words, closed by the largest number
     symbols: np.ndarray
     log_shares: np.ndarray
     frequencies: np.ndarray  # of each symbol, plus one
+    spelling: np.ndarray  # for each pair of bytes, the log-probability that the second follows the first
 
     def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words of the texts, A to Z lower-cased, with each one's symbol and the log of its share of it."""
@@ -36,7 +37,8 @@ class Vocabulary:
         hashes = hash_strings(words.distinct).view(np.int64)
         entry = np.searchsorted(self.keys, hashes)
         is_listed = self.keys[entry] == hashes
-        spelt = (pc.binary_length(words.distinct).to_numpy() + 1) * _LOG_CHANCE_PER_BYTE
+        pairs, owners = _byte_pairs(words.distinct)
+        spelt = np.bincount(owners, self.spelling[pairs], len(hashes))
         symbols = np.where(is_listed, self.symbols[entry], len(self.frequencies) - 1)
         return words, symbols[words.codes], np.where(is_listed, self.log_shares[entry], spelt)[words.codes]
 
@@ -45,18 +47,27 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
 
+def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of neighbouring bytes in words that have a space at each end, and the word that each belongs to."""
+    spaced = np.frombuffer(b" ".join([b"", *np.asarray(words.cast(pa.binary())), b""]), np.uint8).astype(np.intp)
+    return spaced[:-1] * 256 + spaced[1:], np.cumsum(spaced[:-1] == ord(" ")) - 1
+
+
 def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabulary:
     """Count every word of every document, and list the ``max_words`` most frequent of those seen twice or more."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             words = _words(batch["text"])
-            yield pa.record_batch({"key": hash_strings(words.distinct).view(np.int64), "n": np.bincount(words.codes)})
-
-    partial = docs.select("text").mapInArrow(count_words, "key bigint, n bigint")
-    counts = materialize(partial.groupBy("key").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    listed = counts.where("n > 1").orderBy(F.desc("n"), "key").limit(max_words).toArrow()
+            yield _tally(True, hash_strings(words.distinct).view(np.int64), np.bincount(words.codes))
+            pairs, owners = _byte_pairs(words.distinct)
+            pair_counts = np.bincount(pairs, np.bincount(words.codes)[owners]).astype(np.int64)
+            yield _tally(False, np.flatnonzero(pair_counts), pair_counts[pair_counts > 0])
+
+    partial = docs.select("text").mapInArrow(count_words, "is_word boolean, key bigint, n bigint")
+    counts = materialize(partial.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+    total = counts.where("is_word").agg(F.sum("n")).first()[0] or 0
+    listed = counts.where("is_word AND n > 1").orderBy(F.desc("n"), "key").limit(max_words).toArrow()
     keys, n = listed["key"].to_numpy(), listed["n"].to_numpy()
 
     shared = max(1, n_symbols // 16)
@@ -70,4 +81,14 @@ def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabul
         np.append(symbols[order], np.int32(n_symbols - 1)),
         np.append(np.log(n / frequencies[symbols])[order], 0).astype(np.float32),
         frequencies + 1,
+        _spelling_model(counts.where("NOT is_word").toArrow()),
     )
+
+
+def _tally(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "n": counts})
+
+
+def _spelling_model(pair_counts: pa.Table) -> np.ndarray:
+    seen = np.bincount(pair_counts["key"].to_numpy(), pair_counts["n"].to_numpy(), _BYTE_PAIRS).reshape(256, 256) + 0.1
+    return np.log(seen / seen.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
