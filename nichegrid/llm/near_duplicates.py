@@ -1,14 +1,15 @@
 """Groups of near-duplicate documents, found by banding min-max signatures and confirmed on the full shingle sets.
 
 1. Documents with the same set become one node, so any number of exact copies costs one comparison.
-2. Nodes that agree on a band share a bucket. Each is compared with the bucket's first node, which settles a bucket of
-   near copies with work in proportion to its size.
+2. Nodes that agree on a band share a bucket. Each is compared with the bucket's most central node, which settles a
+   bucket of near copies with work in proportion to its size.
 3. A bucket that still holds several components is not settled: two of its nodes may be linked although neither is
-   linked with the first. Nodes outside its largest component take turns as pivots, a few at first and more with each
-   pass, and are compared with the members of other components, until none is left.
+   linked with the centre. Comparing them all would be quadratic, so its nodes are dealt into much finer buckets by
+   their rarest shingles, in a way that provably keeps every linked pair together.
+4. In those, nodes outside the largest component take turns as pivots, a few at first and more with each pass, and are
+   compared with the members of other components until none is left.
 
-So the groups are those that comparing all pairs of every bucket would give, but pairs already known to be connected
-are never formed, and no bucket is gathered in one task.
+So no link within a bucket is lost, however large it is, yet no bucket is paired out or gathered in one task.
 """
 
 from __future__ import annotations
@@ -18,17 +19,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichegrid.llm.shingles import MinMaxHasher, shingle_sets
-from nichegrid.llm.tables import stored, with_fields
+from nichegrid.llm.tables import stored, uniform, with_fields
 from nichegrid.llm.words import map_texts
 from nichegrid.operators.components import connected_components
 from nichegrid.operators.joins import lookup, measured
 from nichegrid.session import materialize
 
-_FIRST_PIVOTS = 32
+_FIRST_PIVOTS = 8
 _PIVOT_GROWTH = 8
 
 # An id alone does not identify a text, as it may be null or repeated.
@@ -129,10 +130,10 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node``, ``n_shingles`` and the bucket's first node, its ``leader``, for buckets of two or more."""
-    members = nodes.selectExpr("explode(buckets) AS bucket", "node", "n_shingles")
-    leaders = members.groupBy("bucket").agg(F.expr("min(node) AS leader"), F.expr("count(*) > 1 AS shared"))
-    return materialize(lookup(members, leaders.where("shared").drop("shared"), ["bucket"]))
+    """Each ``node`` in each ``bucket`` of two or more, with its ``centrality``: how many nodes it meets in all of them."""
+    members = nodes.selectExpr("explode(buckets) AS bucket", "node")
+    shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    return materialize(shared.selectExpr("bucket", "node", "sum(count - 1) OVER (PARTITION BY node) AS centrality"))
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -149,16 +150,20 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, likeness:
 
 def _components(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``root`` of every ``node`` that confirmed links tie to a smaller one."""
-    members = members.where("node != leader")
-    roots = measured(connected_components(_confirmed(members.selectExpr("leader AS a", "node AS b"), sets, likeness)))
-    quota = _FIRST_PIVOTS
-    while not (unsettled := materialize(_unsettled(members, roots, quota))).isEmpty():
-        links = _confirmed(_pivot_pairs(unsettled, likeness), sets, likeness)
+    centres = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS centre"))
+    spokes = materialize(lookup(members.drop("centrality"), centres, ["bucket"]).where("node != centre"))
+    roots = measured(connected_components(_confirmed(spokes.selectExpr("centre AS a", "node AS b"), sets, likeness)))
+
+    in_doubt = sets.join(measured(_unsettled(spokes, roots).select("node").distinct()), "node", "left_semi")
+    members, quota = materialize(_rare_shingle_buckets(in_doubt, likeness)), _FIRST_PIVOTS
+    while not (unsettled := materialize(_unsettled(members, roots))).isEmpty():
+        is_pivot = F.expr("component != largest") & (uniform(f"pivots {quota}", "node") * F.col("strays") < quota)
+        links = _confirmed(_pivot_pairs(unsettled, unsettled.where(is_pivot)), sets, likeness)
         roots = measured(connected_components(links.union(roots.select("root", "node"))))
-        members = unsettled.where(f"strays > {quota} AND NOT is_pivot")
+        members = unsettled.where(~is_pivot).where(f"strays > {quota}").select(members.columns)
         if members.isEmpty():
             break
-        members, quota = materialize(_without_loners(members, sets, likeness)), quota * _PIVOT_GROWTH
+        quota *= _PIVOT_GROWTH
     return roots
 
 
@@ -171,46 +176,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     return with_fields(pairs, sizes).where(likeness.reached("common", "total - common")).select("a", "b")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame, quota: int) -> DataFrame:
-    """The members of buckets with ``strays``, nodes outside the largest component. About ``quota`` become pivots."""
-    placed = lookup(members.select("bucket", "node", "n_shingles"), roots, ["node"], "left").selectExpr(
-        "bucket", "node", "n_shingles", "coalesce(root, node) AS component"
-    )
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, each with its ``component``, of the buckets that have ``strays`` outside their ``largest`` one."""
+    placed = lookup(members, roots, ["node"], "left").selectExpr(*members.columns, "coalesce(root, node) AS component")
     census = (
         placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("sum(count) - max(count) AS strays"))
     )
-    is_pivot = F.expr(f"component != largest AND pmod(xxhash64(node, {quota}), {2**32}) / {2**32} * strays < {quota}")
-    return lookup(placed, census.where("strays > 0"), ["bucket"]).withColumn("is_pivot", is_pivot)
-
+    return lookup(placed, census.where("strays > 0"), ["bucket"])
 
-def _pivot_pairs(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each pivot with the members of its bucket that lie in another component and are of a size that can match."""
-    pivots = unsettled.where("is_pivot").selectExpr(
-        "bucket", "node AS pivot_node", "component AS pivot_component", "n_shingles AS pivot_shingles"
-    )
-    return (
-        lookup(unsettled, pivots, ["bucket"], where="component != pivot_component")
-        .where(likeness.reached("least(n_shingles, pivot_shingles)", "greatest(n_shingles, pivot_shingles)"))
-        .selectExpr("least(node, pivot_node) AS a", "greatest(node, pivot_node) AS b")
-    )
 
+def _rare_shingle_buckets(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` of ``n`` shingles in the ``bucket`` of every shingle that can be the first it shares in a link.
 
-def _without_loners(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Leave out the nodes with so many shingles that no other member has that they can be linked with none.
-
-    Crowded buckets of unlike documents come from boilerplate, and this empties them without comparing pairs.
+    This is the prefix and position filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+    (2008). With all sets in one order, rarest shingles first, two sets have at most those shingles in common that
+    follow the first they share. That limits the size of a partner met there to the node's ``reach``. A document's own
+    words come first and use up its reach, so boilerplate and distant relatives bring no nodes together.
     """
-    loners = (
-        sets.join(members, "node", "left_semi")
-        .selectExpr("node", "size(shingles) AS n", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(F.expr("min(node) AS node"), F.expr("min(n) AS n"), F.expr("count(*) AS holders"))
-        .where("holders = 1")
-        .groupBy("node", "n")
-        .count()
-        .where(~likeness.reached("n - count", "n"))
+    shingles = sets.selectExpr("node", "size(shingles) AS n", "explode(shingles) AS bucket")
+    shared = lookup(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("bucket")))
+    prefixes = materialize(
+        shared.withColumn("remaining", from_here_on)
+        .where(likeness.reached("remaining", "n"))
+        .selectExpr("bucket", "node", "n", f"remaining * {100 + likeness.percent}L div {likeness.percent} - n AS reach")
     )
-    return members.join(loners, "node", "left_anti")
+    # The smaller set of a linked pair reaches its own size, so those that do decide who may stay in a bucket.
+    hosts = prefixes.where("reach >= n").groupBy("bucket").agg(F.expr("min(n) AS least"), F.expr("max(reach) AS most"))
+    return lookup(prefixes, hosts, ["bucket"], "left_semi", "reach >= least AND n <= most")
+
+
+def _pivot_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each pivot with the members of its bucket that lie in another component, where each reaches the other's size."""
+    pivots = pivots.selectExpr("bucket", *(f"{name} AS pivot_{name}" for name in ("node", "component", "n", "reach")))
+    can_link = "component != pivot_component AND n <= pivot_reach AND pivot_n <= reach"
+    pairs = lookup(members, pivots, ["bucket"], where=can_link)
+    return pairs.selectExpr("least(node, pivot_node) AS a", "greatest(node, pivot_node) AS b")
