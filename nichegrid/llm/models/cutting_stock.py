@@ -6,6 +6,7 @@ number of distinct sizes, not on the number of items.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,6 +57,25 @@ def cutting_plan(histogram: dict[int, int], capacity: int) -> list[Pattern]:
     return plan
 
 
+def gap_fillers(plan: list[Pattern], capacity: int, max_gaps: float) -> dict[int, tuple[int, float]]:
+    """Which items to cut into slices that fill a plan's gaps: by size, the slices' size and the items' share.
+
+    There are none if the gaps come to no more than one bin and the share ``max_gaps`` of all room.
+    """
+    items, to_cut, slices = Counter(), Counter(), {}
+    gaps = [(capacity - sum(size * count for size, count in pattern.slots.items()), pattern) for pattern in plan]
+    if sum((gap - max_gaps * capacity) * pattern.bins for gap, pattern in gaps) <= capacity:
+        return {}
+    for gap, pattern in sorted(gaps, key=lambda entry: -entry[0] * entry[1].bins):
+        items.update({size: count * pattern.bins for size, count in pattern.slots.items()})
+        size, count = max(pattern.slots.items())
+        if max_gaps * capacity < gap < size:
+            # Each bin that is given up closes the gaps of as many others as its largest items have slices.
+            to_cut[size] += pattern.bins * count / (1 + count * (size // gap))
+            slices.setdefault(size, gap)
+    return {size: (gap, to_cut[size] / items[size]) for size, gap in slices.items()}
+
+
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The patterns, one per row, and their fractional amounts that meet ``demand`` with the fewest bins.
 

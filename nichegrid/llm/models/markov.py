@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/_-"
+KINDS_OF_CHARACTER = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+ALPHABET = "".join(KINDS_OF_CHARACTER)
 
 # Code 0 stands for the start of a string and for any other character.
 STATES = len(ALPHABET) + 1
 TRANSITIONS = STATES**3
 
 _CODES = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)])
+_KINDS = np.repeat(np.arange(len(KINDS_OF_CHARACTER) + 1), [1, *map(len, KINDS_OF_CHARACTER)])
 
 
 def transitions(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -28,11 +30,20 @@ def transitions(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def log_probabilities(counts: np.ndarray) -> np.ndarray:
     """The log-probability of every transition, given how often each was seen.
 
-    Each order is interpolated with the one below by the Witten-Bell rule, down to equal chances for all characters.
+    Half of the probability comes from a chain over the characters, and half from one over their kinds. The second
+    carries over to words and key formats that the samples did not hold.
     """
     triples = counts.reshape(STATES, STATES, STATES)
-    chances = np.full(STATES, 1 / STATES)
+    is_of_kind = np.eye(_KINDS.max() + 1)[_KINDS]
+    of_kinds = _witten_bell(np.einsum("abc,ai,bj,ck->ijk", triples, *[is_of_kind] * 3, optimize=True))
+    by_kind = of_kinds[np.ix_(_KINDS, _KINDS, _KINDS)] / is_of_kind.sum(axis=0)[_KINDS]
+    return np.log((_witten_bell(triples) + by_kind) / 2).ravel()
+
+
+def _witten_bell(triples: np.ndarray) -> np.ndarray:
+    """The chances of each third symbol, with each order interpolated with the one below, down to equal chances."""
+    chances = np.full(len(triples), 1 / len(triples))
     for seen in (triples.sum(axis=(0, 1)), triples.sum(axis=0), triples):
         novelty = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
         chances = (seen + novelty * chances) / (seen.sum(axis=-1, keepdims=True) + novelty)
-    return np.log(chances).ravel()
+    return chances

@@ -1,40 +1,74 @@
 """Packing documents into training sequences of a fixed length, as a cutting-stock problem.
 
-Only documents longer than a sequence are cut. The histogram of the pieces' lengths has at most ``capacity / grain``
-rows however large the corpus is; column generation turns it into patterns, and the pieces of each length, ranked,
-take the slots of those patterns in turn.
+The histogram of the pieces' lengths has at most ``capacity / grain`` rows however large the corpus is. Column
+generation turns it into patterns, and the pieces of each length, ranked, take the slots of those patterns in turn.
+A document is cut only if it is longer than a sequence, or if even the best patterns would leave too much padding.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from nichegrid.llm.models.cutting_stock import Pattern, cutting_plan
-from nichegrid.llm.tables import stored
+from nichegrid.functions.numbers import number_array
+from nichegrid.llm.models.cutting_stock import Pattern, cutting_plan, gap_fillers
+from nichegrid.llm.tables import stored, uniform
 from nichegrid.llm.tokenizing import ID_TYPE, TextEncoder
 from nichegrid.llm.words import text_chunks
 from nichegrid.operators.ranking import running_total
 
-SEQUENCE_LENGTH = 2048
-
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()) | {"ids": pa.binary()})
 _SLOT = pa.struct(dict.fromkeys(("size", "first_rank", "end_rank", "first_sequence", "per_sequence"), pa.int64()))
+_MAX_RECUTS = 4
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Sequences of ``capacity`` tokens.
+
+    For planning, lengths are rounded up to a multiple of ``grain``, which wastes under ``grain`` tokens a piece. Where
+    the patterns leave more than the share ``max_gaps`` of all room empty, some pieces are cut to fit the gaps; 1 keeps
+    all documents whole that fit a sequence.
+    """
+
+    capacity: int = 2048
+    grain: int = 8
+    max_gaps: float = 0.005
+
+    def __post_init__(self) -> None:
+        if self.capacity % self.grain:
+            raise ValueError("capacity must be a multiple of grain")
+
+    @property
+    def grains(self) -> int:
+        return self.capacity // self.grain
 
+    def size(self) -> Column:
+        """A piece's ``length`` in grains."""
+        return F.expr(f"(length + {self.grain - 1}) div {self.grain}")
 
-def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Tokenize each ``text`` and cut it every ``capacity`` ids.
+    def plan(self, pieces: DataFrame) -> list[Pattern]:
+        histogram = dict(pieces.groupBy(self.size()).count().collect())
+        if not histogram.keys() <= set(range(1, self.grains + 1)):
+            raise ValueError(f"every piece must have a length from 1 to {self.capacity}")
+        return cutting_plan(histogram, self.grains)
 
-    Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
-    ``ids`` (little-endian, 32 bits each). A null or empty text gives one piece that holds the end id. Every row is a
-    document of its own, even if its id is null or repeated. Other columns are ignored.
+
+def cut_documents(docs: DataFrame, encoder: TextEncoder, sequences: Sequences = Sequences()) -> DataFrame:
+    """Tokenize each ``text`` and cut it into pieces that can fill the sequences.
+
+    Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``, ``ids``
+    (little-endian, 32 bits each) and a ``chunk`` number that identifies it together with ``start``. A null or empty
+    text gives one piece that holds the end id. Every row is a document of its own, even if its id is null or repeated.
+    Other columns are ignored.
     """
-    width = ID_TYPE.itemsize
+    width, capacity = ID_TYPE.itemsize, sequences.capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -45,46 +79,49 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int = SEQUENC
                     pieces.append((doc_id, start, len(piece) // width, len(ids) // width, piece))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, from_arrow_type(_PIECE))
+    chunks = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, from_arrow_type(_PIECE))
+    return cut_to_fit(stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "tokens"), sequences)
+
+
+def cut_to_fit(pieces: DataFrame, sequences: Sequences) -> DataFrame:
+    """Cut up some pieces for as long as the patterns leave wide gaps, as when a third of all are equally long."""
+    for attempt in range(_MAX_RECUTS):
+        if not (fillers := gap_fillers(sequences.plan(pieces), sequences.grains, sequences.max_gaps)):
+            break
+        by_size = zip(*(fillers.get(size, (0, 0)) for size in range(sequences.grains + 1)), strict=True)
+        gap, share = (number_array(values, "double")[sequences.size()] for values in by_size)
+        is_cut = uniform(f"cut {attempt}", "doc_id", "start") < share
+        pieces = _cut_every(pieces, F.when(is_cut, gap * sequences.grain).otherwise(F.col("length")).cast("long"))
+    return pieces
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, grain: int = 8, stripes: int = 256) -> DataFrame:
+def _cut_every(pieces: DataFrame, step: Column) -> DataFrame:
+    slices = pieces.withColumn("step", step).selectExpr("*", "explode(sequence(0L, length - 1, step)) AS skip")
+    ids = F.expr(f"substring(ids, int({ID_TYPE.itemsize} * skip + 1), int({ID_TYPE.itemsize} * step))")
+    moved = {"start": F.expr("start + skip"), "length": F.expr("least(step, length - skip)"), "ids": ids}
+    return slices.withColumns(moved).select(pieces.columns)
+
+
+def place_pieces(pieces: DataFrame, sequences: Sequences = Sequences(), stripes: int = 256) -> DataFrame:
     """Give every piece a ``sequence_id``, dense from 0, and its ``offset`` there, gapless from 0.
 
-    ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Its other columns are carried along
-    and shuffled once, unless they bear the name of a result. For planning, lengths are rounded up to a multiple of
-    ``grain``, which wastes under ``grain`` tokens a piece. The pieces of one length are ranked in ``stripes`` hashed
-    shares, so a very common length is not sorted by one task. No pieces give no rows.
+    ``pieces`` come from ``cut_documents``. Only ``doc_id``, ``chunk``, ``start`` and ``length`` are needed; any other
+    columns are carried along and shuffled once, unless they bear the name of a result. The pieces of one length are
+    ranked in ``stripes`` hashed shares, so a very common length is not sorted by one task. No pieces give no rows.
     """
-    if capacity % grain:
-        raise ValueError("capacity must be a multiple of grain")
-    table = stored(
-        pieces.drop("sequence_id", "offset").select(
-            F.monotonically_increasing_id().alias("piece_id"),
-            F.xxhash64("doc_id", "start").alias("lot"),
-            F.expr(f"(length + {grain - 1}) div {grain} AS size"),
-            "length",
-            F.struct("*").alias("piece"),
-        ),
-        "pieces",
-    )
-    sized = table.drop("piece")
-    histogram = dict(sized.groupBy("size").count().collect())
-    if not histogram.keys() <= set(range(1, capacity // grain + 1)):
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    slots = _slot_table(pieces.sparkSession, cutting_plan(histogram, capacity // grain))
-
-    order = ["lot", "length", "piece_id"]
+    key, order = ["chunk", "start"], ["lot", "length", "chunk", "start"]
+    sized = pieces.select(*key, "length", F.xxhash64("doc_id", "start").alias("lot"), sequences.size().alias("size"))
     placed = (
         running_total(sized, ["size"], F.pmod("lot", F.lit(stripes)), order, weight="1")
-        .join(F.broadcast(slots), "size")
+        .join(F.broadcast(_slot_table(pieces.sparkSession, sequences.plan(pieces))), "size")
         .where("before >= first_rank AND before < end_rank")
         .select(*order, F.expr("first_sequence + (before - first_rank) div per_sequence AS sequence_id"))
         .withColumn("offset", F.sum("length").over(Window.partitionBy("sequence_id").orderBy(order)) - F.col("length"))
-        .select("piece_id", "sequence_id", "offset")
+        .select(*key, "sequence_id", "offset")
     )
+    carried = pieces.drop("sequence_id", "offset").select(*key, F.struct("*").alias("piece"))
     # Hashing the narrow side of each partition spares sorting the token ids.
-    return table.join(placed.hint("shuffle_hash"), "piece_id").select("piece.*", "sequence_id", "offset")
+    return carried.join(placed.hint("shuffle_hash"), key).select("piece.*", "sequence_id", "offset").drop("chunk")
 
 
 def _slot_table(spark: SparkSession, plan: list[Pattern]) -> DataFrame:
@@ -98,18 +135,18 @@ def _slot_table(spark: SparkSession, plan: list[Pattern]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, _SLOT)))
 
 
-def pack_documents(docs: DataFrame, encoder: TextEncoder, capacity: int = SEQUENCE_LENGTH, grain: int = 8) -> DataFrame:
+def pack_documents(docs: DataFrame, encoder: TextEncoder, sequences: Sequences = Sequences()) -> DataFrame:
     """The pieces of ``cut_documents``, ids included, as ``place_pieces`` places them."""
-    return place_pieces(cut_documents(docs, encoder, capacity), capacity, grain)
+    return place_pieces(cut_documents(docs, encoder, sequences), sequences)
 
 
-def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(placed: DataFrame, sequences: Sequences = Sequences(), pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``ids``, ``n_tokens`` before padding, and its pieces' ``doc_ids`` and ``offsets``.
 
-    A sequence is padded to ``capacity`` unless its length is already a power of two.
+    A sequence is padded to the full capacity unless its length is already a power of two.
     """
     pad = f"X'{pad_id.to_bytes(ID_TYPE.itemsize, 'little').hex()}'"
-    padded_length = f"int(if(bit_count(n_tokens) = 1, n_tokens, {capacity}))"
+    padded_length = f"int(if(bit_count(n_tokens) = 1, n_tokens, {sequences.capacity}))"
     joined = "aggregate(pieces, X'', (so_far, piece) -> so_far || piece.ids)"
     in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")
     return (

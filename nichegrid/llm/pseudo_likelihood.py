@@ -121,8 +121,9 @@ def _add_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, the summed ``log_likelihood`` in nats and the ``pseudo_perplexity`` per word.
 
-    A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Rows are scored one by one, and
-    input columns that bear the name of a result are replaced.
+    A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. A perplexity stops at 1e300,
+    which one endless word can reach. Rows are scored one by one, and columns that bear a result's name are replaced.
     """
     scored = with_fields(docs, map_texts(model.score, "n_tokens bigint, log_likelihood double"))
-    return scored.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-log_likelihood, n_tokens))"))
+    perplexity = "if(n_tokens > 0, least(exp(-log_likelihood / n_tokens), 1e300), NULL)"
+    return scored.withColumn("pseudo_perplexity", F.expr(perplexity))

@@ -59,7 +59,8 @@ def tempered_mixture(profiles: DataFrame) -> mixing.Mixture:
 def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.cut_documents(read_documents(spark, sf_dir), word_encoder())
-    return packing.place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    digests = pieces.selectExpr("doc_id", "chunk", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.place_pieces(digests)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

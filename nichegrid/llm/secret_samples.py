@@ -34,6 +34,7 @@ _IDENTIFIER_STYLES = (
     "upper(concat_ws('_', second, word, first))",
     "concat_ws('-', second, lower(word), string(number))",
     "concat_ws('/', first, string(1990 + number % 40), lpad(1 + number % 12, 2, '0'), lower(word))",
+    "word || repeat(elt(1 + number % 3, '-', '_', right(word, 1)), number % 8)",
 )
 
 # A digest as hexadecimal in either case, Base64, URL-safe Base64, and letters and digits in either or both cases.
