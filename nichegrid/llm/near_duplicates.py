@@ -130,7 +130,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` of two or more, with its ``centrality``: how many nodes it meets in all of them."""
+    """Each ``node`` in each ``bucket`` of two or more, with its ``centrality``: how many nodes it meets in all."""
     members = nodes.selectExpr("explode(buckets) AS bucket", "node")
     shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
     return materialize(shared.selectExpr("bucket", "node", "sum(count - 1) OVER (PARTITION BY node) AS centrality"))

@@ -109,8 +109,8 @@ def train_url_model(
     Rows with a null in either column are left out. Without examples every score is 0.5, which blocks nothing.
     """
     known = labelled.select("url", "blocked").dropna().distinct()
-    allowed, blocked = (bounded_sample(known.where(kind), ["url"], max_per_class) for kind in ("NOT blocked", "blocked"))
-    examples = sorted(split_urls(allowed.union(blocked)).select(_features(dimension), "blocked").collect())
+    good, bad = (bounded_sample(known.where(kind), ["url"], max_per_class) for kind in ("NOT blocked", "blocked"))
+    examples = sorted(split_urls(good.union(bad)).select(_features(dimension), "blocked").collect())
     return UrlModel(*fit_logistic([row[0] for row in examples], [row[1] for row in examples], dimension, penalty))
 
 

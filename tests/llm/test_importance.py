@@ -26,7 +26,8 @@ def test_weights_are_likelihood_ratios_of_words_and_pairs(spark):
         chance = (in_raw[ngram] + 1) / (in_raw.total() + buckets)
         return math.log((in_target[ngram] + 2 * buckets * chance) / (in_target.total() + 2 * buckets) / chance)
 
-    assert model.weigh(pa.array(raw))["log_weight"] == pytest.approx([sum(map(log_ratio, ngrams(text))) for text in raw])
+    expected = [sum(map(log_ratio, ngrams(text))) for text in raw]
+    assert model.weigh(pa.array(raw))["log_weight"] == pytest.approx(expected)
 
 
 def test_documents_like_a_held_out_target_are_drawn(spark):

@@ -20,7 +20,7 @@ def brute_force(texts, likeness):
     sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))} for words in split]
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
-        if group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= likeness.percent * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= likeness.percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if name == high else name for name in group]
     return [(key, len(sets[key]), name, key == name) for key, name in enumerate(group)]
@@ -58,7 +58,8 @@ def test_groups_equal_brute_force_around_the_threshold_and_along_chains(spark, m
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
-    texts = [" ".join(f"{letter}{number}" for number in range(words)) for letter, words in zip("aabb", (102, 87, 102, 86))]
+    lengths = [("a", 102), ("a", 87), ("b", 102), ("b", 86)]
+    texts = [" ".join(f"{letter}{number}" for number in range(words)) for letter, words in lengths]
     assert [row[2] for row in rows(duplicate_groups(documents(spark, texts), TRIPLES))] == [0, 0, 2, 3]
 
 

@@ -50,7 +50,8 @@ def test_among_many_equal_vectors_the_smallest_ids_win(spark):
 def test_unusable_vectors_take_no_part_and_too_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1e300, 0.0]), (3, [0.0, 1e-300]), (3, [-1.0, 0.0]), (4, [1.0])]
-    table = with_clashes(frame(spark, VECTORS, [*enumerate(unusable, 10), *usable, (None, [1.0, 0.0])]), "shard", "rank")
+    values = [*enumerate(unusable, 10), *usable, (None, [1.0, 0.0])]
+    table = with_clashes(frame(spark, VECTORS, values), "shard", "rank")
     assert rows(nearest_neighbours(table, table, k=5)) == [
         (1, 1, 3, 0), (1, 2, 2, -1), (2, 1, 3, 1), (2, 2, 1, -1), (3, 1, 2, 1), (3, 2, 1, 0)
     ]

@@ -33,7 +33,8 @@ def ids_of(packed):
 @pytest.mark.parametrize(("name", "drops_whitespace"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_are_those_of_the_tokenizer_on_the_whole_text(name, drops_whitespace):
     texts = [text for _, text in ODD_ROWS] + ["it 's it's a\x01b \x01 \u0301e ΟΔΟΣ x<|endoftext|>y \u2003 12,5"]
-    expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    expected = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     encoded = TextEncoder(tokenizer_file(name), 1, drops_whitespace).encode(pa.array(texts))
     assert list(map(ids_of, encoded)) == [[*encoding.ids, 1] for encoding in expected]
 
@@ -71,7 +72,10 @@ def test_a_plan_has_exactly_one_slot_for_every_item(histogram):
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     placed = pack_documents(odd_documents(spark, "length", "offset", "ids"), word_encoder(), Sequences(256))
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, Sequences(256), pad_id=7).collect()}
-    found = [(p.doc_id, p.start, ids_of(sequences[p.sequence_id].ids)[p.offset :][: p.length]) for p in placed.collect()]
+    found = [
+        (piece.doc_id, piece.start, ids_of(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length])
+        for piece in placed.collect()
+    ]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
     for doc_id, text in ODD_ROWS:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -102,7 +106,8 @@ def test_sequences_are_nearly_full_even_if_whole_documents_cannot_fill_them(spar
     dice = random.Random(1)
     lengths = [awkward_length if key % one_in == 0 else dice.randint(1, 1500) for key in range(900)]
     texts = [" ".join(dice.choices("abcdefgh", k=length - 1)) for length in lengths]
-    placed = rows(pack_documents(documents(spark, texts), word_encoder()).select("doc_id", "start", "ids", "sequence_id"))
+    packed = pack_documents(documents(spark, texts), word_encoder())
+    placed = rows(packed.select("doc_id", "start", "ids", "sequence_id"))
     joined = [b""] * len(texts)
     for key, start, ids, _ in placed:
         assert 4 * start == len(joined[key])

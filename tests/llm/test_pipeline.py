@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -32,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     copies = {500: clean[100], 501: edited(clean[101], 0, 1)}
     leaky = {600: f"{prose(600)} password=0123456789abcdef"}  # a made-up credential
     texts = [*(clean | junk | copies | leaky).items(), *ODD_ROWS]
-    values = [(key, text, ["en", "de", None][at % 3], ["a", "a", "a", None][at % 4], None) for at, (key, text) in enumerate(texts)]
+    values = [(*row, ["en", "de", None][at % 3], ["a", "a", "a", None][at % 4], None) for at, row in enumerate(texts)]
     write_labels(spark, tmp_path, [(key, int(key < 400)) for key in range(350, 420)])
 
     docs, results = with_clashes(frame(spark, COLUMNS, values), "kept", "topic", "length"), []
@@ -42,11 +43,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert {row.doc_id for row in good} == {*clean, *copies, *leaky, 6, 8, None, -(2**63)}
-    assert {row.doc_id for row in good} - {row.doc_id for row in distinct} == set(copies) and len(distinct) == len(good) - 3
+    assert {row.doc_id for row in good} - {row.doc_id for row in distinct} == set(copies)
+    assert len(distinct) == len(good) - 3
     assert {row[:2] for row in redacted} - {row[:2] for row in distinct} == {(600, f"{prose(600)} password=[REDACTED]")}
     assert len(redacted) == len(distinct) and all(row.n_chars == len(row.text) for row in redacted)
     assert set(mixed) < set(redacted) and mixed
-    assert sorted((row.doc_id for row in packed if row.start == 0), key=str) == sorted((row.doc_id for row in mixed), key=str)
+    assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
@@ -71,7 +73,8 @@ def test_held_out_labels_have_no_bearing_on_toxicity(spark, sample_dir, tmp_path
     pq.write_table(flipped.toArrow(), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
     scores = rows(queries.toxicity_scores(spark, sample_dir))
-    assert all(held_out == is_held_out(key) and predicted == (score >= 0.7) for key, held_out, score, predicted in scores)
+    for key, held_out, score, predicted in scores:
+        assert (held_out, predicted) == (is_held_out(key), score >= 0.7)
     assert rows(queries.toxicity_scores(spark, str(tmp_path))) == scores
 
 
@@ -80,7 +83,8 @@ def test_sample_neighbours_and_groups_agree_with_brute_force(spark, sample_dir):
     wanted = {(key, other) for key in range(0, len(exact), 50) for other in np.argsort(-exact[key])[:5].tolist()}
     found = set(rows(queries.nearest_neighbours(spark, sample_dir).select("query_id", "vec_id")))
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
-    assert rows(queries.duplicate_groups(spark, sample_dir)) == brute_force(column(sample_dir, "documents", "text"), TRIPLES)
+    texts = column(sample_dir, "documents", "text")
+    assert rows(queries.duplicate_groups(spark, sample_dir)) == brute_force(texts, TRIPLES)
 
 
 def test_the_digest_of_secrets_covers_those_found_by_pattern(spark, sample_dir):

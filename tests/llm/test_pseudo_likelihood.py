@@ -80,7 +80,8 @@ def test_a_first_word_is_predicted_from_its_right_and_a_last_from_its_left(model
 @pytest.mark.parametrize("rows_to_learn_from", [0, 3, len(ODD_ROWS)])
 def test_odd_documents_are_learned_from_and_scored(spark, rows_to_learn_from):
     docs = odd_documents(spark, "n_tokens", "pseudo_perplexity")
-    scored = score_documents(docs, train_masked_model(docs.limit(rows_to_learn_from), training=Training(phases=1))).collect()
+    model = train_masked_model(docs.limit(rows_to_learn_from), training=Training(phases=1))
+    scored = score_documents(docs, model).collect()
     assert len(scored) == len(ODD_ROWS)
     for row in scored:
         assert row.n_tokens == len(words_of(row.text))

@@ -68,7 +68,7 @@ def test_odd_documents_all_get_a_score(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0), (3, 0)], [(1, 1), (6, 0), (8, 1)]], ids=["none", "blank", "few"])
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0), (3, 0)], [(1, 1), (6, 0), (8, 1)]])
 def test_training_on_next_to_nothing_gives_a_usable_model(spark, labels):
     scores = train_toxicity_model(odd_documents(spark, "label", "fold"), frame(spark, LABELS, labels)).scores
     (score,) = scores(pa.array([prose(1)]))

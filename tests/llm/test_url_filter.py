@@ -34,7 +34,7 @@ def test_the_fit_ends_where_the_gradient_vanishes():
 
 def test_held_out_hosts_are_judged_by_their_spelling_without_python_or_a_shuffle(spark, model):
     judged = judge_urls(frame(spark, PAGES, [(number, url_of(number)) for number in range(1000, 1200)]), [], model)
-    assert sum((verdict == "block") == (key % 5 < 2) for key, verdict in rows(judged.select("page_id", "verdict"))) >= 196
+    assert sum((row.verdict == "block") == (row.page_id % 5 < 2) for row in judged.collect()) >= 196
     assert not re.search("Python|Arrow|Exchange", physical_plan(judged))
 
 
@@ -57,7 +57,8 @@ def test_the_longest_rule_that_fits_overrides_the_model(spark, model):
 
 
 def test_words_label_urls_only_where_they_stand_alone_and_a_large_site_gives_few(spark):
-    urls = ["http://free-bets.example/", "http://alphabets.example/", None, *(f"http://big.example/{n}" for n in range(99))]
+    urls = ["http://free-bets.example/", "http://alphabets.example/", None]
+    urls += [f"http://big.example/{page}" for page in range(99)]
     labelled = rows(label_by_words(frame(spark, PAGES, list(enumerate(urls))), per_host=4))
     assert len(labelled) == 6 and [url for url, blocked in labelled if blocked] == urls[:1]
 
