@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.functions.jsontext import json_string
+from nichegrid.session import materialize
 from nichegrid.sinks.files import FileSink, file_sink, for_each_file
 
 _OPENING = (b"[", b"{")
@@ -79,7 +80,8 @@ def write_documents(folder: str, sections: Sequence[DataFrame]) -> None:
         section.selectExpr("path", f"{index} AS section", f"place AS {places[index]}", "piece")
         for index, section in enumerate(sections)
     ]
-    pieces = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    # Choosing ranges takes a pass of its own, which must not compute the sections a second time.
+    pieces = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered))
     order = ["path", "section", *places]
     ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order).select("path", "piece")
     with file_sink(pieces.sparkSession, folder) as sink:
@@ -105,8 +107,11 @@ def _join_parts(sink: FileSink, path: str, parts: list[str]) -> None:
         with sink.drafts.open(part) as stream:
             yield from iter(partial(stream.read, _COPY_BYTES), b"")
 
-    with sink.create(path) as stream:
-        _splice(stream, map(blocks, parts))
+    if len(parts) > 1:
+        with sink.create(path) as stream:
+            _splice(stream, map(blocks, parts))
+    elif sink.drafts.has(parts[0]) or not sink.folder.has(path):  # an earlier try of this task may have moved it
+        sink.drafts.move(parts[0], sink.folder, path)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

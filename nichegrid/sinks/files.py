@@ -9,13 +9,18 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nichegrid import storage
+from nichegrid.session import shuffle_width
 from nichegrid.storage import SharedFolder
 
+_NAMES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class FileSink:
@@ -41,7 +46,11 @@ def file_sink(spark: SparkSession, folder: str) -> Iterator[FileSink]:
 
 
 def for_each_file(files: DataFrame, action: Callable[..., None]) -> None:
-    """Call ``action`` on the executors with the columns of each row, which stands for one file."""
+    """Call ``action`` on the executors with the columns of each row, the first of which names a file.
+
+    The rows are tiny beside the work they stand for, so they are dealt to a stated number of tasks, which Spark does
+    not merge by size. Dealing by a hash of the name keeps an earlier shuffle on the name from standing in for this.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,7 +58,8 @@ def for_each_file(files: DataFrame, action: Callable[..., None]) -> None:
                 action(*row.values())
         return iter(())
 
-    files.mapInArrow(run, "done boolean").collect()
+    dealt = files.repartition(shuffle_width(files.sparkSession), F.xxhash64(files.columns[0]))
+    dealt.mapInArrow(run, "done boolean").collect()
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -63,14 +73,19 @@ def write_files(files: DataFrame, folder: str) -> None:
         for_each_file(files.selectExpr("file_name", "binary(body)"), write)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file in a folder, also of the empty and hidden ones that Spark's readers pass over."""
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The ``file_name`` of every file in a folder, also of the empty and hidden ones that Spark's readers pass over.
+
+    A file system lists a folder in one go, so one task asks for the names and deals them out.
+    """
     shared = SharedFolder.at(spark, folder)
 
     def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"file_name": pa.array(shared.file_names(), pa.string())})
+        for some in batched(shared.file_names(recursive), _NAMES_PER_BATCH):
+            yield pa.record_batch({"file_name": list(some)})
 
-    return spark.range(1, numPartitions=1).mapInArrow(names, "file_name string")
+    listed = spark.range(1, numPartitions=1).mapInArrow(names, "file_name string")
+    return listed.repartition(shuffle_width(spark), "file_name")
 
 
 def archive_files(names: DataFrame, folder: str) -> None:

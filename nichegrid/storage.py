@@ -1,17 +1,20 @@
 """Folders and small files on any file system that Spark can reach.
 
 Outputs are never overwritten in place. They are built in a staging folder and renamed into position, so a job
-that fails leaves the earlier output as it was. What they replace is kept in ``_replaced`` next to them.
+that fails leaves the earlier output as it was, and one that is killed between two renames is finished by the next.
+What they replace is kept in a ``_replaced`` folder outside them; this package never deletes an earlier run's files.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
+import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
 
@@ -23,6 +26,10 @@ from nichegrid.errors import MissingInputError
 
 REPLACED = "_replaced"
 
+# This file lies in a folder for as long as entries are being swapped into it, and says which.
+_SWAP_NOTE = "_swapping.json"
+_swap_lock = threading.RLock()
+
 # What PyArrow calls the file systems that Hadoop has other names for.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -107,7 +114,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def archive_folder(parent: str) -> str:
     """A new place under ``parent`` in which to keep replaced output."""
-    return f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{parent}/{REPLACED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
+def expired_outputs(spark: SparkSession, parent: str, keep: int) -> list[str]:
+    """The replaced outputs under ``parent`` of which there are ``keep`` later replaced versions or more."""
+    expired, later = [], Counter()
+    for run in reversed(children(spark, f"{parent}/{REPLACED}")):
+        for name in children(spark, f"{parent}/{REPLACED}/{run}"):
+            if later[name] >= keep:
+                expired.append(f"{parent}/{REPLACED}/{run}/{name}")
+            later[name] += 1
+    return expired
 
 
 @contextmanager
@@ -123,13 +141,25 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 @contextmanager
-def replacing_in(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a staging folder. If the block succeeds, its entries take the place of their namesakes in ``folder``."""
-    archive = archive_folder(folder)
-    with staging(spark, folder) as staged:
+def replacing_in(
+    spark: SparkSession, folder: str, served: bool = False, retiring: Sequence[str] = (), together: bool = True
+) -> Iterator[str]:
+    """Yield a staging folder. If the block succeeds, its entries take the place of their namesakes in ``folder``.
+
+    Entries named in ``retiring`` leave even if nothing takes their place. A folder that is ``served`` as a whole gets
+    its staged and replaced files kept beside it, not inside. If a rename fails, all entries are put back, or only the
+    one at hand unless they belong ``together``.
+    """
+    folder = qualified(spark, folder)
+    parent, name = split(spark, folder)
+    finish_swaps(spark, folder)
+    with staging(spark, parent if served else folder) as staged:
         yield staged
-        for name in children(spark, staged):
-            _swap(spark, f"{staged}/{name}", f"{folder}/{name}", f"{archive}/{name}")
+        archive = f"{archive_folder(parent)}/{name}" if served else archive_folder(folder)
+        arriving = children(spark, staged)
+        names = sorted({*arriving, *retiring})
+        for group in [names] if together else ([name] for name in names):
+            _Swap(folder, staged, archive, group, [name for name in group if name in arriving]).run(spark)
 
 
 @contextmanager
@@ -140,16 +170,54 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         yield f"{staged}/{name}"
 
 
-def _swap(spark: SparkSession, new: str, current: str, archived: str) -> None:
-    if not exists(spark, current):
-        rename(spark, new, current)
-        return
-    rename(spark, current, archived)
-    try:
-        rename(spark, new, current)
-    except BaseException:
-        rename(spark, archived, current)
-        raise
+def finish_swaps(spark: SparkSession, folder: str) -> None:
+    """Complete the replacement of outputs in ``folder`` if an earlier run was killed in the middle of it."""
+    with _swap_lock:
+        if exists(spark, note := f"{folder}/{_SWAP_NOTE}"):
+            swap = _Swap(**read_json(spark, note))
+            for source, target in swap.moves_left(spark):
+                rename(spark, source, target)
+            rename(spark, note, f"{swap.archive}/{_SWAP_NOTE}")
+
+
+@dataclass(frozen=True)
+class _Swap:
+    """The entries ``leaving`` go from ``folder`` to ``archive``, and those ``arriving`` come from ``staged``."""
+
+    folder: str
+    staged: str
+    archive: str
+    leaving: list[str]
+    arriving: list[str]
+
+    def moves_left(self, spark: SparkSession) -> Iterator[tuple[str, str]]:
+        for name in self.leaving:
+            new, current = f"{self.staged}/{name}", f"{self.folder}/{name}"
+            if name in self.arriving and not exists(spark, new):
+                continue
+            if exists(spark, current):
+                yield current, f"{self.archive}/{name}"
+            if name in self.arriving:
+                yield new, current
+
+    def run(self, spark: SparkSession) -> None:
+        note, done = f"{self.folder}/{_SWAP_NOTE}", []
+        with _swap_lock:
+            moves = list(self.moves_left(spark))
+            if needs_note := len(moves) > 1:
+                write_json(spark, f"{self.staged}/{_SWAP_NOTE}", asdict(self))
+                moves.insert(0, (f"{self.staged}/{_SWAP_NOTE}", note))
+            try:
+                for source, target in moves:
+                    rename(spark, source, target)
+                    done.append((source, target))
+            except BaseException:
+                for source, target in reversed(done):
+                    rename(spark, target, source)
+                raise
+            if needs_note:
+                fs, own_note = _locate(spark, note)
+                fs.delete(own_note, False)
 
 
 @dataclass(frozen=True)
@@ -172,9 +240,9 @@ class SharedFolder:
             raise ValueError(f"{name!r} is not a file name inside {self.root}")
         return f"{self.root}/{name}"
 
-    def file_names(self) -> list[str]:
-        entries = self.fs.get_file_info(arrow_fs.FileSelector(self.root, allow_not_found=True))
-        return [entry.base_name for entry in entries if entry.is_file]
+    def file_names(self, recursive: bool = False) -> list[str]:
+        entries = self.fs.get_file_info(arrow_fs.FileSelector(self.root, allow_not_found=True, recursive=recursive))
+        return [posixpath.relpath(entry.path, self.root) for entry in entries if entry.is_file]
 
     def has(self, name: str) -> bool:
         return self.fs.get_file_info(self.path(name)).is_file

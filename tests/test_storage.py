@@ -1,5 +1,7 @@
 """Replacing outputs, keyed tables and the scratch folder."""
 
+import itertools
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -31,6 +33,54 @@ def test_no_table_is_replaced_if_one_fails(spark, tmp_path):
     assert file_stamps(tmp_path) == before
 
 
+def write_three(spark, folder, content):
+    with storage.replacing_in(spark, str(folder)) as staged:
+        for name in "abc":
+            storage.write_json(spark, f"{staged}/{name}", content)
+
+
+@pytest.mark.parametrize("failing_rename", range(7))
+def test_a_failed_swap_puts_all_earlier_outputs_back(spark, tmp_path, monkeypatch, failing_rename):
+    write_three(spark, tmp_path, "old")
+    before, rename, calls = file_stamps(tmp_path), storage.rename, itertools.count()
+
+    def unreliable(*arguments):
+        if next(calls) == failing_rename:
+            raise OSError("no luck")
+        rename(*arguments)
+
+    monkeypatch.setattr(storage, "rename", unreliable)
+    with pytest.raises(OSError, match="no luck"):
+        write_three(spark, tmp_path, "new")
+    assert file_stamps(tmp_path) == before
+
+
+@pytest.mark.parametrize("renames", range(1, 8))
+def test_a_swap_that_was_killed_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, renames):
+    folder, rename, calls = tmp_path / "out", storage.rename, itertools.count(1)
+    write_three(spark, folder, "old")
+
+    def photographed(*arguments):
+        rename(*arguments)
+        if next(calls) == renames:
+            shutil.copytree(folder, tmp_path / "as killed")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "rename", photographed)
+        write_three(spark, folder, "new")
+    folder.rename(tmp_path / "as finished")
+    (tmp_path / "as killed").rename(folder)
+    storage.finish_swaps(spark, str(folder))
+    assert [storage.read_json(spark, f"{folder}/{name}") for name in "abc"] == ["new"] * 3
+    write_three(spark, folder, "newer")
+
+
+def test_replaced_outputs_beyond_the_latest_few_are_listed_as_expired(spark, tmp_path):
+    for run in range(4):
+        write_three(spark, tmp_path, run)
+    assert [storage.read_json(spark, path) for path in storage.expired_outputs(spark, str(tmp_path), keep=2)] == [0] * 3
+
+
 def test_keyed_tables_merge_delete_compact_and_ignore_repeated_versions(spark, tmp_path):
     def batch(*values):
         return frame(spark, "key string, total bigint, latest string", values)
