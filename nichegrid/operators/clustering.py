@@ -48,13 +48,15 @@ def k_means(rows: DataFrame, k: int, label: str, rank: Callable[[Point], float],
     rows = materialize(rows)
     variances = rows.selectExpr("posexplode(point)").groupBy("pos").agg(F.expr("var_pop(col) * count(*)")).collect()
     vectors = rows.select(array_to_vector("point").alias("features"))
-    best_cost, best = np.inf, []
-    for seed in range(_MAX_STARTS if variances else 0):
+    scatter = sum(variance for _, variance in variances)
+    # Points that are all equal have nothing to fit, and Spark's k-means fails on them.
+    best_cost, best = np.inf, [] if scatter else [row.point for row in rows.take(1)]
+    for seed in range(_MAX_STARTS if scatter else 0):
         model = KMeans(k=k, seed=seed, maxIter=20, tol=0.02).fit(vectors)
         cost, centres = _fill_empty_clusters(rows, [centre.tolist() for centre in model.clusterCenters()], k, rank)
         if cost < best_cost:
             best_cost, best = cost, centres
-        if best_cost <= good_fit * sum(variance for _, variance in variances):
+        if best_cost <= good_fit * scatter:
             break
     table = {label: pa.array(range(len(best)), pa.int32()), "centre": pa.array(best, pa.list_(pa.float64()))}
     members = _assign(rows, best).withColumnRenamed("cluster", label).drop("point")

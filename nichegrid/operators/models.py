@@ -82,32 +82,38 @@ def anomaly_modes(anomalies: DataFrame, months: Sequence[str], patterns: int = 2
     """The leading spatial patterns of the months-by-cells matrix of anomalies: its right singular vectors.
 
     There are few months and very many cells, so the tasks sum the months-by-months Gram matrix, whose eigenvectors
-    are the patterns' time series. Projecting each cell onto these gives its ``loading``, which is null for a
-    pattern beyond the rank of the matrix.
+    are the patterns' time series. Projecting each cell onto these gives its ``loading``. A pattern beyond the rank of
+    the matrix explains nothing and is any unit vector at right angles to the others; null if the cells are too few.
     """
     size = len(months)
 
     def gram_of_cells(table: pa.Table, cells: np.ndarray) -> pa.Table:
         block = np.zeros((cells[-1] + 1, size))
         block[cells, table["slot"].to_numpy()] = table["anomaly"].to_numpy()
-        return pa.table({"entry": np.arange(size * size), "product": np.einsum("ci,cj->ij", block, block).ravel()})
+        return pa.table({"gram": [np.einsum("ci,cj->ij", block, block).tobytes()]})
+
+    def sum_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = (np.frombuffer(gram) for batch in batches for gram in batch["gram"].to_pylist())
+        yield pa.record_batch({"entry": np.arange(size * size), "product": sum(grams, np.zeros(size * size))})
 
     slot = (F.array_position(month_array(months), F.col("ym")) - 1).cast("int")
     entries = materialize(anomalies.select("yi", "xi", slot.alias("slot"), "anomaly"))
     gram = np.zeros((size, size))
-    products = map_groups(entries, ["yi", "xi"], gram_of_cells, "entry bigint, product double")
+    by_batch = map_groups(entries, ["yi", "xi"], gram_of_cells, "gram binary")
+    products = by_batch.mapInArrow(sum_of_task, "entry bigint, product double")
     for entry, product in products.groupBy("entry").sum("product").collect():
         gram.flat[entry] = product
     strengths, series = (np.flip(part, axis=-1) for part in np.linalg.eigh(gram))
+    rank = int((strengths[:patterns] > 1e-12 * strengths[0]).sum())
 
     def mode(index: int) -> Column:
-        if index >= size or strengths[index] <= 1e-12 * strengths[0]:
-            return F.expr("struct(double(NULL) AS loading, 0D AS variance_share)")
         weight = number_array(series[:, index] / np.sqrt(strengths[index]), "double")[F.col("slot")]
-        share = F.lit(float(strengths[index] / gram.trace()))
-        return F.struct(F.sum(weight * F.col("anomaly")).alias("loading"), share.alias("variance_share"))
+        return _mode(F.sum(weight * F.col("anomaly")), float(strengths[index] / gram.trace()))
 
-    per_cell = entries.groupBy("yi", "xi").agg(F.array(*map(mode, range(patterns))).alias("modes"))
+    modes = F.array(*map(mode, range(rank))).cast("array<struct<loading: double, variance_share: double>>")
+    per_cell = entries.groupBy("yi", "xi").agg(modes.alias("modes"))
+    if rank < patterns:
+        per_cell = _with_idle_modes(per_cell, rank, patterns)
     loadings = per_cell.selectExpr("yi", "xi", "posexplode(modes) AS (index, mode)").selectExpr(
         "index + 1 AS pattern_no", "yi", "xi", "mode.*"
     )
@@ -116,6 +122,22 @@ def anomaly_modes(anomalies: DataFrame, months: Sequence[str], patterns: int = 2
     return signed.withColumn("loading", F.expr("loading * sign")).drop("sign")
 
 
+def _mode(loading: Column, share: float) -> Column:
+    return F.struct(loading.cast("double").alias("loading"), F.lit(share).alias("variance_share"))
+
+
+def _with_idle_modes(per_cell: DataFrame, rank: int, patterns: int) -> DataFrame:
+    """Fill up ``modes`` with unit vectors that are 0 outside the first few cells and orthogonal to all before them."""
+    first = per_cell.orderBy("yi", "xi").take(patterns)
+    known = np.array([[mode.loading for mode in cell.modes] for cell in first]).reshape(len(first), rank)
+    idle = []
+    for vector in np.linalg.svd(known).U.T[rank:].tolist():
+        terms = [f"if(yi = {cell.yi} AND xi = {cell.xi}, {value}D, 0D)" for cell, value in zip(first, vector)]
+        idle.append(_mode(F.expr(" + ".join(terms)), 0.0))
+    idle += [_mode(F.lit(None), 0.0)] * (patterns - rank - len(idle))
+    return per_cell.withColumn("modes", F.concat("modes", F.array(*idle)))
+
+
 def habitat_suitability(counts: DataFrame, species: DataFrame, field: Field, min_cells: int = 3) -> DataFrame:
     """Per listed species, a ridge-penalised logistic curve of presence in z and z², with z = (temperature - 15) / 10.
 

@@ -6,7 +6,7 @@ meet there. Instead each task multiplies its own slice of the matrix and passes
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ SQUARE = ("square_lng", "square_lat")
 # Species are searched for in panels of this many, one bit each, which bounds the width of every row and matrix.
 PANEL_SIZE = 512
 
+# The ids and sizes of this many species are held by the application and travel with the tasks of one pass.
+TARGETS_PER_PASS = 65_536
+
 
 def range_overlap(footprints: DataFrame) -> DataFrame:
     """For every two species with a cell in common: shared cells, Jaccard index and the overlap of record shares."""
@@ -76,9 +79,16 @@ def similar_ranges(
 
     Every square gets a bitmap of the targets found in it. Adding up the bitmaps of a taxon's squares intersects its
     range with all targets at once, so the search is exact and linear in the ranges. ``ranges`` should be stored;
-    ``targets`` is a result of ``range_sizes``, which the quotas of the species list bound.
+    ``targets`` is a result of ``range_sizes``. They are searched for ``TARGETS_PER_PASS`` at a time.
     """
-    listed = targets.toArrow().sort_by("aphia_id")
+    passes = []
+    while len(listed := targets.orderBy("aphia_id").limit(TARGETS_PER_PASS).toArrow()) == TARGETS_PER_PASS:
+        passes.append(materialize(_search_ranges(ranges, listed, k, min_squares, panel_size)))
+        targets = targets.where(f"aphia_id > {listed['aphia_id'][-1]}")
+    return reduce(DataFrame.union, passes, _search_ranges(ranges, listed, k, min_squares, panel_size))
+
+
+def _search_ranges(ranges: DataFrame, listed: pa.Table, k: int, min_squares: int, panel_size: int) -> DataFrame:
     ids, sizes = listed["aphia_id"].to_numpy(), listed["squares"].to_numpy()
     panel, bit = np.divmod(np.arange(len(ids)), panel_size)
     seats = ranges.sparkSession.createDataFrame(pa.table({"aphia_id": ids, "panel": panel, "bit": bit}))

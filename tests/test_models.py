@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from nichegrid.operators.clustering import k_means
+from nichegrid.operators.models import anomaly_modes
 from nichegrid.operators.similarity import suggest_squares
 from nichegrid.operators.sketches import heavy_cells
 from nichegrid.queries import models, sketches
@@ -39,6 +40,16 @@ def test_modes_are_the_leading_singular_vectors(spark, data_dir):
     assert_same_rows(models.sst_anomaly_modes(spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("rank", [0, 1])
+def test_modes_beyond_the_rank_are_unit_vectors_that_explain_nothing(spark, rank):
+    months = {"2015-01": rank, "2016-01": -rank}
+    values = [(ym, 0, xi, sign * size) for ym, sign in months.items() for xi, size in enumerate([1, -2, 2])]
+    modes = anomaly_modes(frame(spark, "ym string, yi int, xi int, anomaly double", values), list(months))
+    loadings, shares = np.array([row[3:] for row in rows(modes)]).T.reshape(2, 2, 3)
+    assert loadings @ loadings.T == pytest.approx(np.eye(2))
+    assert shares[:, 0] == pytest.approx([rank, 0]) and (loadings.max(axis=1) >= -loadings.min(axis=1)).all()
+
+
 def test_habitat_curves_minimise_the_penalised_loss(spark, data_dir):
     cells = stated("sampled_footprints", data_dir).to_pandas().dropna()
     z = (cells.groupby(["yi", "xi"]).sst_mean.first() - 15) / 10

@@ -138,8 +138,9 @@ def test_overlap_is_summed_over_many_batches(spark, tangled_footprints):
         assert_same_rows(similarity.range_overlap(frame(spark, FOOTPRINT, tangled_footprints)).toArrow(), expected)
 
 
-@pytest.mark.parametrize("panel_size", [7, 70])
-def test_similar_ranges_over_several_panels(spark, panel_size):
+@pytest.mark.parametrize(("panel_size", "per_pass"), [(7, 1000), (70, 1000), (7, 40)])
+def test_similar_ranges_over_several_panels_and_passes(spark, monkeypatch, panel_size, per_pass):
+    monkeypatch.setattr(similarity, "TARGETS_PER_PASS", per_pass)
     dice = random.Random(2)
     squares = {taxon: {0, *dice.sample(range(25), dice.randint(1, 9))} for taxon in range(100)}
     expected = []
