@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from argparse import Namespace
@@ -10,16 +11,17 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
+from nichegrid import storage
 from nichegrid.errors import NicheGridError
 from nichegrid.functions.dates import month_range
-from nichegrid.plans import checkpoints, field, footprints, intake, publish, refresh, species, subset, tiles
+from nichegrid.plans import checkpoints, field, footprints, intake, publish, refresh, releases, species, subset, tiles
 from nichegrid.plans.layout import Layout
 from nichegrid.plans.resync import FootprintStore
 from nichegrid.queries.directory import all_queries
 from nichegrid.session import build_session
 from nichegrid.settings import DAY_STRIDE, START_MONTH, START_YEAR
 from nichegrid.sinks.tables import store_table
-from nichegrid.sources import grids
+from nichegrid.sources import archives, grids
 from nichegrid.sources.landing import Landing
 from nichegrid.sources.occurrences import PROVENANCE, read_records
 from nichegrid.sources.snapshot import read_snapshot
@@ -59,6 +61,35 @@ def _field(landing: Landing, out: Layout, args: Namespace) -> None:
     print(f"months written: {len(report.written)}; skipped: {', '.join(report.skipped) or 'none'}")
 
 
+def _archive_field(landing: Landing, out: Layout, args: Namespace) -> None:
+    """Store one .npz archive of monthly grids, or a folder of them, as the temperature field."""
+    payloads = archives.read_archive_files(landing.spark, storage.require(landing.spark, args.archives, "the archives"))
+    print(f"months written: {len(field.store_archive_field(payloads, out.field).written)}")
+
+
+def _publish_snapshot(landing: Landing, out: Layout, args: Namespace) -> None:
+    """Write the published documents from an enriched snapshot, a field and checkpoints, wherever they lie."""
+    stored = (args.snapshot or out.snapshot, args.field or out.field, args.checkpoints or out.checkpoints)
+    publish.publish_snapshot(landing.spark, *stored, args.as_of, out.published)
+
+
+def _audit(landing: Landing, out: Layout, args: Namespace) -> None:
+    """Check that the catalog and the per-species files of a published folder agree; store a verdict on each."""
+    verdicts = releases.audit_release(landing.spark, args.published or out.published)
+    store_table(verdicts, f"{out.folder}/audit").groupBy("verdict").count().show()
+
+
+def _changes(landing: Landing, out: Layout, args: Namespace) -> None:
+    """Store which species entered, left or changed id between an earlier catalog and the published one."""
+    changes = releases.catalog_changes(landing.spark, args.since, f"{args.published or out.published}/species.json")
+    store_table(changes, f"{out.folder}/changes").groupBy("status").count().show()
+
+
+def _expired(landing: Landing, out: Layout, args: Namespace) -> None:
+    """List the replaced outputs beyond the latest few of each, for a retention job to delete."""
+    print(*storage.expired_outputs(landing.spark, out.folder, args.keep), sep="\n")
+
+
 def _publish(landing: Landing, out: Layout, args: Namespace) -> None:
     """Join the stored footprints to the stored field; write the catalog table and the published documents."""
     publish.publish(landing.spark, out.folder, args.as_of)
@@ -125,9 +156,11 @@ def _stream(landing: Landing, out: Layout, args: Namespace) -> None:
 
 
 def _query(landing: Landing, out: Layout, args: Namespace) -> None:
-    """Run a ready-made query and store its result as Parquet under its name."""
-    result = all_queries()[args.query](landing.spark, landing.folder)
-    store_table(result, f"{out.folder}/{args.query}").show(10)
+    """Run a ready-made query. Its result is stored under its name, and what else it stores under <name>_outputs."""
+    query, target = all_queries()[args.query], f"{out.folder}/{args.query}"
+    if "output" in inspect.signature(query).parameters:
+        query = partial(query, output=f"{target}_outputs")
+    store_table(query(landing.spark, landing.folder), target).show(10)
 
 
 def positive(text: str) -> int:
@@ -155,6 +188,13 @@ def build_parser() -> argparse.ArgumentParser:
         "--grids": {"choices": DECODERS, "default": "netcdf", "help": "format of the daily grid files"},
         "--files-per-batch": {"type": positive, "default": FILES_PER_BATCH, "help": "most files in one micro-batch"},
         "--export": {"action": "store_true", "help": "also store the result so far as one plain Parquet table"},
+        "--archives": {"required": True, "help": "a .npz file or a folder of them"},
+        "--since": {"required": True, "help": "the earlier species.json"},
+        "--keep": {"type": int, "default": 1, "help": "replaced versions of each output to keep (default: 1)"},
+        **{
+            f"--{name}": {"help": f"the {name} folder (default: the one under --output)"}
+            for name in ("snapshot", "field", "checkpoints", "published")
+        },
         "stream": {"choices": STREAMS},
         "query": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     }
@@ -164,7 +204,12 @@ def build_parser() -> argparse.ArgumentParser:
         _snapshot: ("--input", "--as-of", "--start-year", "--from-dump"),
         _footprints: ("--input",),
         _field: ("--input", "--as-of", "--start-month", "--stride", "--update"),
+        _archive_field: ("--archives",),
         _publish: ("--as-of",),
+        _publish_snapshot: ("--snapshot", "--field", "--checkpoints", "--as-of"),
+        _audit: ("--published",),
+        _changes: ("--since", "--published"),
+        _expired: ("--keep",),
         _summary: (),
         _tiles: ("--width", "--height"),
         _resume_checkpoints: (),
@@ -191,7 +236,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("nichegrid").setLevel(logging.INFO)
     try:
-        args.job(Landing(build_session(), args.input), Layout(args.output), args)
+        spark = build_session()
+        storage.finish_swaps(spark, args.output)
+        args.job(Landing(spark, args.input), Layout(args.output), args)
     except NicheGridError as error:
         print(f"nichegrid: {error}", file=sys.stderr)
         return 1

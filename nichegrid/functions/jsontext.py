@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_whole(body: str, schema: str) -> Column:
     """The struct that ``body`` holds; null unless it is exactly one valid JSON object that fits ``schema``.
 
-    ``from_json`` alone keeps the start of a cut-off document and ignores what follows a whole one. Parsed inside
-    an envelope, both become syntax errors.
+    ``from_json`` alone keeps the start of a cut-off document and ignores what follows a whole one. So the body is
+    parsed as the first of two elements in an envelope. A body that breaks out of the envelope cannot put a like one
+    in its place, because it cannot know the seal.
     """
     envelope = F.from_json(
-        F.expr(f"""concat('{{"body":', {body}, ',"closed":true}}')"""),
-        f"body struct<{schema}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), F.expr(body), F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{schema}, {_SEAL}: boolean>>, corrupt string",
         _STRICT,
     )
-    return F.transform(F.array(envelope), lambda it: F.when(it["closed"] & it["corrupt"].isNull(), it["body"]))[0]
+
+    def opened(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & (F.size(parsed[_SEAL]) == 2) & F.get(parsed[_SEAL], 1)[_SEAL]
+        return F.when(is_whole, F.get(parsed[_SEAL], 0).dropFields(_SEAL))
+
+    return F.transform(F.array(envelope), opened)[0]
+
+
+def lenient(text: str, kind: str) -> str:
+    """SQL that reads a JSON value, parsed as text, as a ``kind``: 12.0 is a bigint, and any number but 0 is true."""
+    number = f"try_cast({text} AS double)"
+    return {
+        "string": text,
+        "bigint": f"coalesce(try_cast({text} AS bigint), try_cast({number} AS bigint))",
+        "boolean": f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false ELSE {number} != 0 END",
+    }[kind]
 
 
 def json_value(value: Column) -> Column:

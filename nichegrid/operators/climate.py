@@ -151,21 +151,21 @@ def sighting_day_sst(
 ) -> DataFrame:
     """For each record with a real date, the latest plausible daily temperature at its place within ``look_back`` days.
 
-    Far more readings exist than are asked for, so ``daily_blocks`` are never unpacked. Each record is sent to the
-    blocks that cover its place around its date, and picks its one element from each.
+    Far more readings exist than are asked for, so ``daily_blocks`` are never unpacked. Each distinct place and day is
+    sent to the blocks that cover it, and picks its one element from each. The records themselves are shuffled only to
+    fold their copies and to be given their answer, however many of them ask the same.
     """
     # Folding copies also keeps the tests of the date from being rewritten into further parses of its text.
-    records = grid.locate(sightings).groupBy("record_id", "aphia_id", "yi", "xi").agg(
+    folded = grid.locate(sightings).groupBy("record_id", "aphia_id", "yi", "xi").agg(
         *(F.max(part).alias(part) for part in ("year", "month", "day"))
     )
-    places = dated(records, start_year, end_year).select(
-        "record_id", "aphia_id", real_date("year", "month", "day").alias("seen_on"),
-        grid.lats.coordinate("yi").alias("lat"), grid.lons.coordinate("xi").alias("lon"),
-    )
-    record = ["record_id", "aphia_id", "seen_on"]
-    readings = _recent_readings(places.where("seen_on IS NOT NULL"), blocks, look_back).repartition("record_id")
-    days = readings.groupBy(*record, "grid_day").agg(F.expr("avg(sst) AS sst"))
-    return days.groupBy(*record).agg(F.expr("max(grid_day) AS grid_day"), F.expr("max_by(sst, grid_day) AS sst"))
+    question = ["yi", "xi", "seen_on"]
+    records = dated(folded, start_year, end_year).withColumn("seen_on", real_date("year", "month", "day"))
+    records = records.where("seen_on IS NOT NULL").select("record_id", "aphia_id", *question)
+    readings = _recent_readings(grid.with_coordinates(records.select(question).distinct()), blocks, look_back)
+    days = readings.repartition(*question).groupBy(*question, "grid_day").agg(F.expr("avg(sst) AS sst"))
+    answers = days.groupBy(question).agg(F.expr("max(grid_day) AS grid_day"), F.expr("max_by(sst, grid_day) AS sst"))
+    return lookup(records, answers, question, "left").select("record_id", "aphia_id", "seen_on", "grid_day", "sst")
 
 
 def _recent_readings(places: DataFrame, blocks: DataFrame, look_back: int) -> DataFrame:

@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichegrid.errors import MissingInputError, SchemaError
+from nichegrid.errors import MissingInputError
 from nichegrid.functions.geo import wrap_longitude
-from nichegrid.operators.grid import MAX_AXIS_POINTS, Axis, Grid
+from nichegrid.operators.grid import Grid, grid_of
 from nichegrid.operators.joins import keep_keys, lookup
 from nichegrid.session import materialize, shuffle_width
 from nichegrid.settings import DAY_STRIDE, SST_MAX, SST_MIN
@@ -46,12 +46,7 @@ class Field:
 
     def for_footprints(self) -> Field:
         """Only the values that a 0.1-degree cell can read: at most 1801 rows by 3601 columns of the finest grid."""
-        values = self.values
-        for name, axis in (("lat", self.grid.lats), ("lon", self.grid.lons)):
-            read = axis.nearest_to_tenths()
-            if len(read) < len(axis):
-                values = values.where(f"{name} IN ({', '.join(f'{point}D' for point in read)})")
-        return replace(self, values=values)
+        return replace(self, values=self.grid.lons.near_tenths(self.grid.lats.near_tenths(self.values, "lat"), "lon"))
 
     def for_points(self, points: DataFrame) -> Field:
         """Only the grid rows and columns that a small, stored table of ``lng`` and ``lat`` reads."""
@@ -131,13 +126,15 @@ def axes_of(blocks: DataFrame) -> tuple[list[str], Grid]:
         F.expr("if(pos <= height, double(at), NULL) AS lat"),
         wrap_longitude("if(pos > height, at, NULL)").alias("lon"),
     )
-    found = tagged.distinct().limit(MAX_AXIS_POINTS + 1).collect()
-    if len(found) > MAX_AXIS_POINTS:
-        raise SchemaError(f"the blocks have over {MAX_AXIS_POINTS:,} distinct coordinates and form no common grid")
-    months, lats, lons = ([row[axis] for row in found if row[axis] is not None] for axis in ("ym", "lat", "lon"))
-    if not (months and lats and lons):
+    return months_and_grid(tagged)
+
+
+def months_and_grid(coordinates: DataFrame) -> tuple[list[str], Grid]:
+    """The axes of a field, from rows that each give a ``ym``, a ``lat`` or a ``lon``."""
+    months, grid = grid_of(coordinates)
+    if not (months and grid):
         raise MissingInputError("no requested month has a readable temperature grid")
-    return sorted(months), Grid(Axis(lats), Axis(lons))
+    return months, grid
 
 
 def monthly_readings(blocks: DataFrame, *carry: str) -> DataFrame:

@@ -1,19 +1,24 @@
-"""The axes of a temperature grid, and finding the grid cell nearest to a point without a join."""
+"""The axes of a temperature grid, and finding the grid cell nearest to a point."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.functions.numbers import number_array
+from nichegrid.operators.joins import lookup
+from nichegrid.operators.ranking import number_rows
+from nichegrid.session import materialize
 
-# Axes grow with the square root of a grid. This many points, on both together, make a trillion cells per day.
-MAX_AXIS_POINTS = 2_000_000
+# An axis of up to this many points is held by the application. A longer one stays a table.
+MAX_AXIS_POINTS = 200_000
 
 
 class Axis:
@@ -29,15 +34,28 @@ class Axis:
     def __len__(self) -> int:
         return len(self.points)
 
-    def coordinate(self, index: str) -> Column:
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Every ``idx`` with its ``point``."""
+        points = pa.table({"idx": np.arange(len(self), dtype="int32"), "point": self.points})
+        return spark.createDataFrame(points).coalesce(1)
+
+    def with_coordinate(self, rows: DataFrame, index: str, coordinate: str) -> DataFrame:
+        """Add the ``coordinate`` of the point at each row's ``index``."""
         if self._step is None:
-            return number_array(self.points, "double")[F.expr(index)]
-        return F.expr(f"{self._origin}D + {index} * {self._step}D")
+            return rows.withColumn(coordinate, number_array(self.points, "double")[F.expr(index)])
+        return rows.withColumn(coordinate, F.expr(f"{self._origin}D + {index} * {self._step}D"))
+
+    def positions(self, coordinates: np.ndarray) -> np.ndarray:
+        """The fractional index of each of a few coordinates, which stops at the ends."""
+        return np.interp(coordinates, self.points, np.arange(len(self)))
 
-    def nearest_to_tenths(self) -> np.ndarray:
-        """The points that are nearest to some whole tenth of a degree, which is then one next to them."""
+    def near_tenths(self, rows: DataFrame, coordinate: str) -> DataFrame:
+        """Leave out the rows at points that are nearest to no whole tenth of a degree."""
         tenths = np.r_[np.floor(self.points * 10), np.ceil(self.points * 10)] / 10
-        return np.unique(self.points[np.searchsorted(self._midpoints, tenths)])
+        read = np.unique(self.points[np.searchsorted(self._midpoints, tenths)])
+        if len(read) == len(self):
+            return rows
+        return rows.where(f"{coordinate} IN ({', '.join(f'{point}D' for point in read)})")
 
     def locate(self, rows: DataFrame, coordinate: str, index: str) -> DataFrame:
         """Add the ``index`` of the nearest point. Ties go to the lower one, and beyond an end that end is nearest."""
@@ -50,10 +68,77 @@ class Axis:
         return buckets.transform(rows).withColumn(index, F.expr("int(_bucket)")).drop("_bucket")
 
 
+class StoredAxis:
+    """An axis too long for the application to hold. It answers as ``Axis`` does, by joins.
+
+    Every few points one is held as a landmark. A coordinate finds its nearest landmark without a join, and then its
+    nearest point among the few around that landmark.
+    """
+
+    def __init__(self, points: DataFrame) -> None:
+        self._table = number_rows(points, ["point"], "idx").selectExpr("int(idx) AS idx", "point")
+        self._size = self._table.count()
+        landmarks = self._table.where(f"idx % {math.ceil(self._size / MAX_AXIS_POINTS)} = 0")
+        self._landmarks = Axis(landmarks.toArrow()["point"].to_numpy())
+        offered = self._table.selectExpr("point", "posexplode(array(idx + 1, idx, idx - 1)) AS (role, to)")
+        before, own, after = (f"max(if(role = {role}, point, NULL))" for role in range(3))
+        reaches = offered.where(f"to >= 0 AND to < {self._size}").groupBy(F.expr("to AS _idx")).agg(
+            F.expr(f"({own} + coalesce({before}, {own})) / 2 AS _low"),
+            F.expr(f"({own} + coalesce({after}, {own})) / 2 AS _high"),
+        )
+        spanned = self._landmarks.locate(self._landmarks.locate(reaches, "_low", "first"), "_high", "last")
+        self._reaches = materialize(spanned.selectExpr(*reaches.columns, "explode(sequence(first, last)) AS _landmark"))
+
+    def __len__(self) -> int:
+        return self._size
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        return self._table
+
+    def with_coordinate(self, rows: DataFrame, index: str, coordinate: str) -> DataFrame:
+        return lookup(rows.drop(coordinate), self._table.toDF(index, coordinate), [index], "left")
+
+    def positions(self, coordinates: np.ndarray) -> np.ndarray:
+        asked = self._table.sparkSession.createDataFrame(pa.table({"asked": coordinates}))
+        around = self.locate(asked, "asked", "near").selectExpr("explode(sequence(near - 1, near + 1)) AS idx")
+        known = self._table.join(around, "idx", "left_semi").toArrow().sort_by("idx")
+        return np.interp(coordinates, known["point"].to_numpy(), known["idx"].to_numpy())
+
+    def near_tenths(self, rows: DataFrame, coordinate: str) -> DataFrame:
+        tenths = self._table.selectExpr("explode(array(floor(point * 10) / 10, ceil(point * 10) / 10)) AS tenth")
+        read = self.with_coordinate(self.locate(tenths.distinct(), "tenth", "near"), "near", coordinate)
+        return lookup(rows, read, [coordinate], "left_semi")
+
+    def locate(self, rows: DataFrame, coordinate: str, index: str) -> DataFrame:
+        reached = f"({coordinate} > _low OR _idx = 0) AND ({coordinate} <= _high OR _idx = {self._size - 1})"
+        marked = self._landmarks.locate(rows, coordinate, "_landmark")
+        located = lookup(marked, self._reaches, ["_landmark"], "left", reached)
+        return located.withColumn(index, F.col("_idx")).drop(*self._reaches.columns)
+
+
+def axis_of(coordinates: DataFrame) -> Axis | StoredAxis:
+    """The axis of a table's one column of distinct coordinates."""
+    held = coordinates.limit(MAX_AXIS_POINTS + 1).toArrow().column(0).to_numpy()
+    return Axis(held) if len(held) <= MAX_AXIS_POINTS else StoredAxis(coordinates.toDF("point"))
+
+
+def grid_of(coordinates: DataFrame) -> tuple[list[str], Grid | None]:
+    """The sorted months and the grid, if any, of rows that each give a ``ym``, a ``lat`` or a ``lon``."""
+    distinct = coordinates.select("ym", "lat", "lon").distinct()
+    held = distinct.limit(MAX_AXIS_POINTS + 1).toArrow()
+    if len(held) <= MAX_AXIS_POINTS:
+        months, lats, lons = (column.drop_null().to_pylist() for column in held.columns)
+        return sorted(months), Grid(Axis(lats), Axis(lons)) if lats and lons else None
+    distinct = materialize(distinct)
+    months, lats, lons = (distinct.select(name).dropna() for name in distinct.columns)
+    grid = None if lats.isEmpty() or lons.isEmpty() else Grid(axis_of(lats), axis_of(lons))
+    return sorted(row.ym for row in months.collect()), grid
+
+
 @dataclass(frozen=True)
 class Grid:
-    lats: Axis
-    lons: Axis
+    lats: Axis | StoredAxis
+    lons: Axis | StoredAxis
 
     @property
     def shape(self) -> tuple[int, int]:
@@ -63,11 +148,13 @@ class Grid:
         """Add ``yi`` and ``xi`` of the nearest grid cell, axis by axis. Nothing wraps and land is not skipped."""
         return self.lons.locate(self.lats.locate(rows, lat, "yi"), lng, "xi")
 
+    def with_coordinates(self, rows: DataFrame) -> DataFrame:
+        """Add ``lat`` and ``lon`` of each row's ``yi`` and ``xi``."""
+        return self.lons.with_coordinate(self.lats.with_coordinate(rows, "yi", "lat"), "xi", "lon")
+
     def cells(self, spark: SparkSession) -> DataFrame:
         """Every grid cell, land included, as ``yi``, ``xi``, ``lat`` and ``lon``."""
         height, width = self.shape
         partitions = max(spark.sparkContext.defaultParallelism, height * width // 100_000)
         indices = spark.range(height * width, numPartitions=partitions)
-        return indices.selectExpr(f"int(id DIV {width}) AS yi", f"int(id % {width}) AS xi").withColumns(
-            {"lat": self.lats.coordinate("yi"), "lon": self.lons.coordinate("xi")}
-        )
+        return self.with_coordinates(indices.selectExpr(f"int(id DIV {width}) AS yi", f"int(id % {width}) AS xi"))

@@ -13,7 +13,7 @@ from nichegrid.operators.climate import nearest_ocean_cells
 from nichegrid.operators.counts import HAS_MONTH, restrict_to_species, total
 from nichegrid.operators.field import Field, month_array
 from nichegrid.operators.joins import broadcast_if_small, lookup, measured
-from nichegrid.operators.ranking import running_total
+from nichegrid.operators.ranking import running_total, running_totals
 from nichegrid.session import concurrently, materialize
 
 NICHE_QUANTILES = {"sst_p10": 0.1, "sst_p90": 0.9}
@@ -22,6 +22,9 @@ RECORD_QUANTILES = {"sst_p10": 0.1, "sst_p50": 0.5, "sst_p90": 0.9}
 # A taxon's cells are sorted in bands of a quarter of a degree, of which plausible temperatures span 171.
 _BANDS_PER_DEGREE = 4
 
+# Two sums a month must stay below the hundred fields up to which Spark generates code for an aggregate.
+_MONTHS_PER_CHUNK = 24
+
 
 def grid_weights(counts: DataFrame, field: Field) -> DataFrame:
     """Records per taxon and nearest grid cell. Many footprint cells share one, so this shrinks what is joined."""
@@ -44,19 +47,30 @@ def _profiles(field: Field) -> DataFrame:
     return cells.select("yi", "xi", "sst_mean", F.sort_array(padded)["sst"].alias("profile"))
 
 
-def _series_arrays(weights: DataFrame, profiles: DataFrame, months: int) -> DataFrame:
-    """Per taxon, the arrays ``weights`` and ``series_sst``.
+def _series_chunks(weights: DataFrame, profiles: DataFrame, months: int) -> DataFrame:
+    """Per taxon and stretch of months from ``first_slot`` on, the arrays ``weights`` and ``series_sst``.
 
-    All months are summed side by side in one aggregate. A row per month would multiply the join and the shuffle.
+    The months of a stretch are summed side by side in one aggregate, as a row per month would multiply the shuffle.
+    Stretches keep that aggregate narrow enough to be compiled, however many months the field has.
     """
-    weight = [f"sum(if(profile[{slot}] IS NULL, 0, n))" for slot in range(months)]
-    weighted = [f"sum(n * profile[{slot}])" for slot in range(months)]
-    sums = lookup(weights, profiles, ["yi", "xi"], "left").groupBy("aphia_id").agg(
-        F.expr(f"array({', '.join(weight)}) AS weights"), F.expr(f"array({', '.join(weighted)}) AS weighted")
-    )
-    return sums.selectExpr(
-        "aphia_id", "weights", "zip_with(weighted, weights, (a, b) -> try_divide(a, b)) AS series_sst"
+    width = min(months, _MONTHS_PER_CHUNK)
+    weight = [f"sum(if(get(profile, first_slot + {step}) IS NULL, 0, n))" for step in range(width)]
+    weighted = [f"sum(n * get(profile, first_slot + {step}))" for step in range(width)]
+    sums = (
+        lookup(weights, profiles, ["yi", "xi"], "left")
+        .selectExpr("*", f"explode(sequence(0, {months - 1}, {width})) AS first_slot")
+        .groupBy("aphia_id", "first_slot")
+        .agg(F.expr(f"array({', '.join(weight)}) AS weights"), F.expr(f"array({', '.join(weighted)}) AS weighted"))
     )
+    means = f"slice(zip_with(weighted, weights, (a, b) -> try_divide(a, b)), 1, {months} - first_slot) AS series_sst"
+    # Higher-order functions are interpreted. A generator keeps this one from being merged into the aggregate.
+    return sums.selectExpr("aphia_id", "first_slot", "weights", f"inline(array(struct({means})))")
+
+
+def _series_arrays(weights: DataFrame, profiles: DataFrame, months: int) -> DataFrame:
+    """Per taxon, its whole series as the array ``series_sst``."""
+    in_order = "flatten(sort_array(collect_list(struct(first_slot, series_sst))).series_sst) AS series_sst"
+    return _series_chunks(weights, profiles, months).groupBy("aphia_id").agg(F.expr(in_order))
 
 
 def sst_series(counts: DataFrame, field: Field) -> DataFrame:
@@ -68,10 +82,10 @@ def sst_series(counts: DataFrame, field: Field) -> DataFrame:
 
 
 def _series_rows(weights: DataFrame, field: Field) -> DataFrame:
-    series = _series_arrays(weights, _profiles(field), len(field.months))
-    months = series.selectExpr("aphia_id", "weights", "posexplode(series_sst) AS (slot, sst)")
-    ym = month_array(field.months)[F.col("slot")].alias("ym")
-    return months.select("aphia_id", ym, F.expr("weights[slot] AS weight"), "sst")
+    chunks = _series_chunks(weights, _profiles(field), len(field.months))
+    months = chunks.selectExpr("aphia_id", "first_slot", "weights", "posexplode(series_sst) AS (step, sst)")
+    ym = month_array(field.months)[F.expr("first_slot + step")].alias("ym")
+    return months.select("aphia_id", ym, F.expr("weights[step] AS weight"), "sst")
 
 
 def _by_temperature(cells: DataFrame, *ties: str) -> DataFrame:
@@ -220,3 +234,33 @@ def community_temperature(counts: DataFrame, field: Field, start_year: int, end_
     )
     water = field.values.groupBy("yi", "xi", F.expr("int(left(ym, 4)) AS year")).agg(F.expr("avg(sst) AS sst"))
     return communities.join(water, ["yi", "xi", "year"]).selectExpr("*", "community_sst - sst AS bias")
+
+
+def habitat_area(footprints: DataFrame, field: Field, slack: float = 1e-9) -> DataFrame:
+    """Per species with a niche and month, the grid cells from its 10th to its 90th percentile temperature.
+
+    ``habitat_cells`` counts them anywhere, ``occupied_cells`` within its all-time footprint, and ``ocean_share`` is
+    their share by area of the month's ocean. No species is paired with the grid: its two limits are sorted in among
+    each month's temperatures, and the habitat is the difference of the running totals at those two places.
+    """
+    cells, field = concurrently(field.spark, lambda: materialize(field.grid.locate(footprints)), field.materialized)
+    niches = niche_statistics(materialize(lookup(cells, field.for_footprints().ocean_cells(), ["yi", "xi"])))
+    limits = measured(niches.selectExpr("aphia_id", f"sst_p10 - {slack}D AS low", f"sst_p90 + {slack}D AS high"))
+
+    water = field.values.groupBy("ym", "sst").agg(F.expr("count(*) AS cells"), F.expr("sum(cos(radians(lat))) AS area"))
+    marks = limits.select("*", F.explode(month_array(field.months)).alias("ym")).selectExpr(
+        "aphia_id", "ym", "stack(2, -1, low, 1, high) AS (side, sst)", "0L AS cells", "0D AS area"
+    )
+    merged = materialize(marks.unionByName(water.selectExpr("*", "0 AS side"), allowMissingColumns=True))
+    band = F.expr(f"floor(sst * {_BANDS_PER_DEGREE})")
+    below = running_totals(merged, ["ym"], band, ["sst", "side"], {"cells_": "cells", "area_": "area"})
+    habitats = below.where("side != 0").groupBy("aphia_id", "ym").agg(
+        F.expr("sum(side * cells_before) AS habitat_cells"),
+        F.expr("try_divide(sum(side * area_before) * sign(sum(side * cells_before)), max(area_total)) AS ocean_share"),
+    )
+
+    reached = lookup(cells.select("aphia_id", "yi", "xi").distinct(), limits, ["aphia_id"])
+    occupied = lookup(reached, field.values, ["yi", "xi"], where="sst BETWEEN low AND high").groupBy("aphia_id", "ym")
+    return habitats.join(occupied.count(), ["aphia_id", "ym"], "left").selectExpr(
+        "aphia_id", "ym", "habitat_cells", "coalesce(count, 0) AS occupied_cells", "ocean_share"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,18 +58,23 @@ def running_total(
     ``band`` must never decrease along the order. Each band of a group is sorted on its own and shifted by the sum
     of the bands before it. ``rows`` is read twice, so it should be stored or cheap, and repeatable.
     """
+    return running_totals(rows, keys, band, order, {"": weight})
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str], weights: Mapping[str, str]
+) -> DataFrame:
+    """``running_total`` of several weights at once. Each one's key goes in front of the names of its two columns."""
     banded = rows.withColumn("_band", band)
     group = Window.partitionBy(*keys)
-    offsets = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.expr(f"sum({weight}) AS _weight"))
-        .select(
-            *keys,
-            "_band",
-            (F.sum("_weight").over(group.orderBy("_band")) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(group).alias("total"),
-        )
-    )
-    so_far = Window.partitionBy(*keys, "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.expr(f"sum({weight})").over(so_far) + F.expr(f"_offset - ({weight})")
-    return banded.join(offsets, [*keys, "_band"]).select(*rows.columns, before.alias("before"), "total")
+    earlier_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    band_sums, offsets, results = [], [], []
+    for name, weight in weights.items():
+        band_sums.append(F.expr(f"sum({weight}) AS _{name}weight"))
+        offsets.append(F.coalesce(F.sum(f"_{name}weight").over(earlier_bands), F.lit(0)).alias(f"_{name}offset"))
+        offsets.append(F.sum(f"_{name}weight").over(group).alias(f"{name}total"))
+        before = F.coalesce(F.expr(f"sum({weight})").over(earlier_rows), F.lit(0)) + F.col(f"_{name}offset")
+        results += [before.alias(f"{name}before"), f"{name}total"]
+    bands = banded.groupBy(*keys, "_band").agg(*band_sums).select(*keys, "_band", *offsets)
+    return banded.join(bands, [*keys, "_band"]).select(*rows.columns, *results)

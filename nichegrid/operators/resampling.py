@@ -103,7 +103,7 @@ def _column_positions(grid: Grid, count: int) -> np.ndarray:
 
 def _row_positions(grid: Grid, count: int) -> np.ndarray:
     northing = np.arcsinh(np.tan(np.radians(MERCATOR_LIMIT))) * (1 - 2 * np.arange(count) / (count - 1))
-    return np.interp(np.degrees(np.arctan(np.sinh(northing))), grid.lats.points, np.arange(len(grid.lats)))
+    return grid.lats.positions(np.degrees(np.arctan(np.sinh(northing))))
 
 
 def _indices_read(*positions: np.ndarray) -> np.ndarray:

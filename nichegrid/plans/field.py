@@ -2,11 +2,13 @@
 
 ``values`` is partitioned by month and keyed by coordinates, not indices, so that a month stays valid when a later
 one widens the grid. Each month's folder lists the daily files it was averaged from, and is swapped in together
-with that list. ``months``, ``lats`` and ``lons`` are the axes.
+with that list. ``months``, ``lats`` and ``lons`` are the axes. ``month_axes`` holds each month's own latitudes and
+longitudes, from which an update merges the axes without reading the values of any month that it leaves alone.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,25 +17,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nichegrid import storage
+from nichegrid.errors import MissingInputError
 from nichegrid.functions.dates import month_range
 from nichegrid.operators.field import (
     Field,
-    axes_of,
     blocks_of,
     listed_files,
+    month_array,
     monthly_means,
     monthly_readings,
+    months_and_grid,
     report_skipped,
 )
-from nichegrid.operators.grid import Axis, Grid
-from nichegrid.session import concurrently
+from nichegrid.operators.grid import Grid, axis_of, grid_of
+from nichegrid.session import concurrently, materialize
 from nichegrid.settings import DAY_STRIDE, START_MONTH
-from nichegrid.sinks.tables import store_tables
+from nichegrid.sinks.tables import store_table, store_tables
+from nichegrid.sources import archives
+
+log = logging.getLogger(__name__)
 
 _VALUES_SCHEMA = "lat double, lon double, sst double, ym string"
-_AXIS_SCHEMAS = {"months": "ym string", "lats": "lat double", "lons": "lon double"}
+_AXIS_SCHEMAS = {"months": "slot int, ym string", "lats": "yi int, lat double", "lons": "xi int, lon double"}
+_MONTH_AXES_SCHEMA = "ym string, lat double, lon double"
 _SAMPLED_KEYS = "_sampled_keys.json"
 
 
@@ -56,16 +65,33 @@ def store_field(
     """Build the field from ``start_month`` to ``as_of`` in place of an earlier one."""
     spark, months = listing.sparkSession, month_range(start_month, as_of)
     keys = _sampled_keys(listing, months, stride)
-    used = _blocks(blocks, keys)
+    with storage.replacing(spark, folder) as new:
+        _write_months(_blocks(blocks, keys), keys, f"{new}/values")
+        found, grid = _merged(store_table(_month_axes(spark, f"{new}/values"), f"{new}/month_axes"))
+        _write_axes(spark, new, found, grid)
+    return FieldReport(found, report_skipped(months, found))
 
-    def write_axes(target: str) -> list[str]:
-        found, grid = axes_of(used)
-        _write_axes(spark, target, found, grid)
-        return found
 
+def store_archive_field(payloads: DataFrame, folder: str) -> FieldReport:
+    """Replace the field by one made of all readable array archives; ``unreadable_archives`` lists the rest.
+
+    The axes are the union of the archives' own. Where several give a value for a month and place, it is their mean.
+    """
+    spark, slices = payloads.sparkSession, materialize(archives.decode_archives(payloads))
+    months, grid = grid_of(archives.archive_coordinates(slices))
+    if grid is None:
+        raise MissingInputError("no archive holds a readable grid")
+    unreadable = archives.unreadable_archives(slices)
+    if skipped := unreadable.count():
+        log.warning("%d unreadable archives are left out; see %s/unreadable_archives", skipped, folder)
     with storage.replacing(spark, folder) as new:
-        found, _ = concurrently(spark, lambda: write_axes(new), lambda: _write_months(used, keys, f"{new}/values"))
-    return FieldReport(found, report_skipped(months, found))
+        concurrently(
+            spark,
+            lambda: _write_values(archives.archive_means(slices), f"{new}/values"),
+            lambda: _write_axes(spark, new, months, grid),
+            lambda: unreadable.write.parquet(f"{new}/unreadable_archives"),
+        )
+    return FieldReport(months, [])
 
 
 def update_field(
@@ -82,29 +108,36 @@ def update_field(
     swapped in count as done.
     """
     spark, months = listing.sparkSession, month_range(start_month, as_of)
+    storage.finish_swaps(spark, folder)
     values = storage.require(spark, f"{folder}/values", "the temperature field")
     changed = {
         month: keys
         for month, keys in _sampled_keys(listing, months, stride).items()
         if keys != (storage.read_json(spark, f"{values}/ym={month}/{_SAMPLED_KEYS}") or [])
     }
+    axes_path = storage.require(spark, f"{folder}/month_axes", "a field built from daily grids")
+    month_axes = spark.read.schema(_MONTH_AXES_SCHEMA).parquet(axes_path)
     if changed:
-        with storage.replacing_in(spark, values) as staged:
+        with storage.replacing_in(spark, values, served=True, together=False) as staged:
             _write_months(_blocks(blocks, changed), changed, staged)
-    cells = spark.read.schema(_VALUES_SCHEMA).parquet(values)
-    found, grid = axes_of(cells.selectExpr("ym", "array(lat) AS lat", "array(lon) AS lon"))
-    has_axes = all(storage.exists(spark, f"{folder}/{axis}") for axis in _AXIS_SCHEMAS)
-    if not has_axes or _read_axes(spark, folder) != [found, grid.lats.points.tolist(), grid.lons.points.tolist()]:
+            unchanged = month_axes.where(~F.array_contains(month_array(list(changed)), F.col("ym")))
+            month_axes = store_table(unchanged.unionByName(_month_axes(spark, staged)), axes_path)
+    found, grid = _merged(month_axes)
+    if changed or not _has_axes(spark, folder, found, grid):
         _write_axes(spark, folder, found, grid)
     return FieldReport(list(changed), report_skipped(months, found))
 
 
 def read_field(spark: SparkSession, folder: str) -> Field:
     values = storage.require(spark, f"{folder}/values", "the temperature field")
-    (months, lats, lons), means = concurrently(
-        spark, lambda: _read_axes(spark, folder), lambda: spark.read.schema(_VALUES_SCHEMA).parquet(values)
+    months, lats, lons, means = concurrently(
+        spark,
+        lambda: sorted(row.ym for row in _read_axis(spark, folder, "months").collect()),
+        lambda: axis_of(_read_axis(spark, folder, "lats").select("lat")),
+        lambda: axis_of(_read_axis(spark, folder, "lons").select("lon")),
+        lambda: spark.read.schema(_VALUES_SCHEMA).parquet(values),
     )
-    return Field.of(months, Grid(Axis(lats), Axis(lons)), means)
+    return Field.of(months, Grid(lats, lons), means)
 
 
 def _sampled_keys(listing: DataFrame, months: Sequence[str], stride: int) -> dict[str, list[str]]:
@@ -120,29 +153,52 @@ def _blocks(blocks: DataFrame, keys: Mapping[str, list[str]]) -> DataFrame:
     return blocks_of(blocks, blocks.sparkSession.createDataFrame(files))
 
 
+def _write_values(means: DataFrame, target: str) -> None:
+    means.hint("rebalance", "ym").write.mode("append").partitionBy("ym").parquet(target)
+
+
 def _write_months(blocks: DataFrame, keys: Mapping[str, list[str]], target: str) -> None:
+    """Land is written too, without a temperature, so that a month's values give its axes."""
     spark = blocks.sparkSession
-    means = monthly_means(monthly_readings(blocks)).drop("n_readings")
-    means.hint("rebalance", "ym").write.mode("append").partitionBy("ym").parquet(target)
+    _write_values(monthly_means(monthly_readings(blocks)).drop("n_readings"), target)
     notes = (partial(storage.write_json, spark, f"{target}/ym={ym}/{_SAMPLED_KEYS}", keys[ym]) for ym in keys)
     concurrently(spark, *notes)
 
 
-def _write_axes(spark: SparkSession, folder: str, months: Sequence[str], grid: Grid) -> None:
-    def indexed(index: str, name: str, points: Sequence) -> DataFrame:
-        return spark.createDataFrame(pa.table({index: np.arange(len(points), dtype="int32"), name: points})).coalesce(1)
+def _month_axes(spark: SparkSession, values: str) -> DataFrame:
+    """For each month ``ym`` in a folder of values, one row per ``lat`` and one per ``lon``."""
+    cells = spark.read.schema(_VALUES_SCHEMA).parquet(values)
+    return cells.selectExpr("ym", "stack(2, lat, NULL, NULL, lon) AS (lat, lon)").distinct()
+
 
-    axes = {
-        "months": indexed("slot", "ym", months),
-        "lats": indexed("yi", "lat", grid.lats.points),
-        "lons": indexed("xi", "lon", grid.lons.points),
+def _merged(month_axes: DataFrame) -> tuple[list[str], Grid]:
+    return months_and_grid(month_axes.selectExpr("stack(2, ym, NULL, NULL, NULL, lat, lon) AS (ym, lat, lon)"))
+
+
+def _axis_tables(spark: SparkSession, months: Sequence[str], grid: Grid) -> dict[str, DataFrame]:
+    slots = pa.table({"slot": np.arange(len(months), dtype="int32"), "ym": months})
+    return {
+        "months": spark.createDataFrame(slots).coalesce(1),
+        "lats": grid.lats.table(spark).toDF("yi", "lat"),
+        "lons": grid.lons.table(spark).toDF("xi", "lon"),
     }
-    store_tables(folder, axes)
 
 
-def _read_axes(spark: SparkSession, folder: str) -> list[list]:
-    def points(axis: str) -> list:
-        path = storage.require(spark, f"{folder}/{axis}", f"the field's axis {axis}")
-        return sorted(row[0] for row in spark.read.schema(_AXIS_SCHEMAS[axis]).parquet(path).collect())
+def _write_axes(spark: SparkSession, folder: str, months: Sequence[str], grid: Grid) -> None:
+    store_tables(folder, _axis_tables(spark, months, grid))
+
+
+def _read_axis(spark: SparkSession, folder: str, axis: str) -> DataFrame:
+    path = storage.require(spark, f"{folder}/{axis}", f"the field's axis {axis}")
+    return spark.read.schema(_AXIS_SCHEMAS[axis]).parquet(path)
+
+
+def _has_axes(spark: SparkSession, folder: str, months: Sequence[str], grid: Grid) -> bool:
+    """Whether these are the stored axes. They are not if an update stopped after its last month."""
+
+    def is_stored(axis: str, wanted: DataFrame) -> bool:
+        both = wanted.union(_read_axis(spark, folder, axis))
+        return both.groupBy(both.columns).count().where("count = 1").isEmpty()
 
-    return concurrently(spark, *(partial(points, axis) for axis in _AXIS_SCHEMAS))
+    tables = _axis_tables(spark, months, grid)
+    return all(concurrently(spark, *(partial(is_stored, *entry) for entry in tables.items())))

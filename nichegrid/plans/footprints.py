@@ -47,10 +47,9 @@ def build_footprints(
     return Counts(**store_tables(folder, vars(count_species(read_records(spark, dump_path), species, start_year))))
 
 
-def read_counts(spark: SparkSession, folder: str, missing_ok: bool = False) -> Counts:
-    """The stored count tables; with ``missing_ok``, empty ones if they were never built."""
-    if missing_ok and not storage.exists(spark, folder):
-        return Counts(*(spark.createDataFrame([], schema).limit(0) for schema in _SCHEMAS.values()))
+def read_counts(spark: SparkSession, folder: str) -> Counts:
+    """The three stored count tables, all from the same run."""
+    storage.finish_swaps(spark, folder)
     storage.require(spark, folder, "the count tables")
     return Counts(*(spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _SCHEMAS.items()))
 
@@ -65,9 +64,8 @@ def enrich_snapshot(spark: SparkSession, snapshot_folder: str, counted: Counts,
 def refresh_footprints(spark: SparkSession, dump_path: str, folder: str) -> None:
     """For the snapshot in ``folder``: the count tables, the enriched snapshot and the checkpoints, or none of them."""
     stored = Layout(folder)
-    snapshot = read_snapshot(spark, stored.snapshot)
     with storage.replacing_in(spark, folder) as staged:
-        out = Layout(staged)
+        out, snapshot = Layout(staged), read_snapshot(spark, stored.snapshot)
         counted = build_footprints(spark, dump_path, stored.snapshot, out.counts, snapshot.start_year)
         concurrently(
             spark,

@@ -13,7 +13,7 @@ from nichegrid.operators.catalog import published_species, species_catalog
 from nichegrid.operators.dictionary import CENTRE_DECIMALS
 from nichegrid.operators.joins import lookup, measured
 from nichegrid.plans.field import read_field
-from nichegrid.plans.footprints import read_counts
+from nichegrid.plans.footprints import Counts, read_counts
 from nichegrid.plans.layout import Layout
 from nichegrid.plans.species import read_species
 from nichegrid.session import concurrently, materialize
@@ -46,43 +46,78 @@ def build_catalog(
 def publish(spark: SparkSession, folder: str, as_of: date) -> None:
     """Replace the catalog table and all published documents in ``folder`` from what the other jobs stored there.
 
-    The snapshot and the field must exist. Without counts no species is published, and without checkpoints there
-    are no monthly files.
+    The snapshot and the field must exist. Without count tables the cells and year counts come from the snapshot, and
+    without checkpoints there are no monthly files.
     """
     stored = Layout(folder)
-    snapshot, counted = read_snapshot(spark, stored.snapshot), read_counts(spark, stored.counts, missing_ok=True)
-    field, published, monthly = concurrently(
+    with storage.replacing_in(spark, folder) as staged:
+        out, snapshot = Layout(staged), read_snapshot(spark, stored.snapshot)
+        counted = read_counts(spark, stored.counts) if storage.exists(spark, stored.counts) else None
+        _write_documents(out.published, snapshot, counted, stored.field, stored.checkpoints, as_of, out.catalog)
+
+
+def publish_snapshot(
+    spark: SparkSession, snapshot_folder: str, field_folder: str, checkpoint_folder: str, as_of: date, folder: str
+) -> None:
+    """Replace the published documents in ``folder`` from an enriched snapshot, a stored field and checkpoints.
+
+    Neither the dump nor a count table is read. If the snapshot or the field is missing, nothing is replaced. If the
+    checkpoint folder is missing, there are no monthly files afterwards.
+    """
+    snapshot = read_snapshot(spark, snapshot_folder)
+    with storage.replacing_in(spark, folder, served=True, retiring=["monthly"]) as staged:
+        _write_documents(staged, snapshot, None, field_folder, checkpoint_folder, as_of)
+
+
+def _write_documents(
+    folder: str,
+    snapshot: Snapshot,
+    counted: Counts | None,
+    field_folder: str,
+    checkpoint_folder: str,
+    as_of: date,
+    catalog_table: str | None = None,
+) -> None:
+    spark, years = snapshot.species.sparkSession, range(snapshot.start_year, as_of.year + 1)
+
+    def counts_and_species() -> tuple[DataFrame, DataFrame, DataFrame]:
+        cells = counted.footprints if counted else materialize(snapshot.footprints().drop("pos"))
+        annual = counted.annual_counts if counted else snapshot.annual_counts()
+        return cells, annual, published_species(snapshot.species, cells)
+
+    field, (footprints, annual, published), monthly = concurrently(
         spark,
-        lambda: read_field(spark, stored.field),
-        lambda: published_species(snapshot.species, counted.footprints),
-        lambda: checkpointed_frames(spark, stored.checkpoints),
+        lambda: read_field(spark, field_folder),
+        counts_and_species,
+        lambda: checkpointed_frames(spark, checkpoint_folder),
     )
-    years = range(snapshot.start_year, as_of.year + 1)
-    # Counts that outlived a failed footprint stage may be of species that have since left the list.
-    footprints = lookup(counted.footprints, published, ["aphia_id"], "left_semi")
 
-    with storage.replacing_in(spark, folder) as staged:
-        out = Layout(staged)
+    def catalog() -> None:
+        entries = species_catalog(published, footprints, annual, monthly, field, years)
+        entries = store_table(entries, catalog_table) if catalog_table else materialize(entries)
+        # Counts that outlived a failed footprint stage may be of species that have since left the list.
+        cells = lookup(footprints, published, ["aphia_id"], "left_semi")
+        export_catalog(folder, entries, cells, snapshot.generated or as_of.isoformat(), field.months, years)
 
-        def catalog() -> None:
-            entries = species_catalog(published, counted.footprints, counted.annual_counts, monthly, field, years)
-            generated = snapshot.generated or as_of.isoformat()
-            export_catalog(out.published, store_table(entries, out.catalog), footprints, generated, field.months, years)
-
-        exports = [
-            catalog,
-            lambda: export_footprints(out.published, published, counted.footprints),
-            lambda: export_density(out.published, snapshot.density, field, snapshot.grid_precision),
-        ]
-        if storage.exists(spark, stored.checkpoints):
-            exports.append(lambda: export_monthly_frames(out.published, published, monthly))
-        concurrently(spark, *exports)
+    exports = [
+        catalog,
+        lambda: export_footprints(folder, published, footprints),
+        lambda: export_density(folder, snapshot.density, field, snapshot.grid_precision),
+    ]
+    if storage.exists(spark, checkpoint_folder):
+        exports.append(lambda: export_monthly_frames(folder, published, monthly, as_stored=counted is None))
+    concurrently(spark, *exports)
 
 
 def checkpointed_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly cells in a folder's complete checkpoints. Of several files for one species, the last counts."""
+    """The monthly cells in a folder's complete checkpoints, with ``frame_no`` and ``pos`` as stored.
+
+    Of several files for one species, the last counts. An empty frame gives one row without a cell.
+    """
     frames = materialize(checkpoint_frames(complete_checkpoints(read_checkpoint_files(spark, folder))))
     last_files = measured(frames.groupBy("aphia_id").agg(F.expr("max(file_name) AS file_name")))
-    cells = frame_cells(lookup(frames.where("aphia_id IS NOT NULL"), last_files, ["aphia_id", "file_name"]))
+    counting = lookup(frames.where("aphia_id IS NOT NULL"), last_files, ["aphia_id", "file_name"])
+    sizes = counting.groupBy("aphia_id", "ym", "frame_no").agg(F.expr("count_if(size(cells) > 0) AS slices"))
     centre = (round_finite(axis, CENTRE_DECIMALS).alias(axis) for axis in ("lng", "lat"))
-    return cells.select("aphia_id", "ym", *centre, "n")
+    cells = frame_cells(counting).select("aphia_id", "ym", *centre, "n", "frame_no", "pos")
+    return cells.unionByName(sizes.where("slices = 0").drop("slices"), allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Ready-made queries: functions of a session and a landing folder that return one DataFrame.
 
-They cover 2015 to 2018. Those that store something do so in a new folder under the session's shared scratch space;
-``nichegrid.plans`` runs the same jobs with other dates and lasting outputs. ``sql/<name>.sql`` states, in plain
-DuckDB SQL, what the query of that name returns.
+They cover 2015 to 2018. Those that store something do so in a new folder under the session's shared scratch space,
+or in ``output`` where they take one; ``nichegrid.plans`` runs the same jobs with other dates and lasting outputs.
+``sql/<name>.sql`` states, in plain DuckDB SQL, what the query of that name returns.
 """

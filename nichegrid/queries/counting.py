@@ -37,17 +37,17 @@ def monthly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.monthly_cells(inputs.listed_sightings(spark, data_dir))
 
 
-def merge_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_cubes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a cube for each year of deliveries and merge the stored cubes into one."""
-    folder = scratch_folder(spark, "cubes")
+    folder = output or scratch_folder(spark, "cubes")
     cubes.store_batch_cubes(inputs.records(spark, data_dir), f"{folder}/batches")
     return cubes.merge_batch_cubes(spark, f"{folder}/batches", f"{folder}/merged")
 
 
-def shared_cell_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_cell_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all footprints encoded with one dictionary of cells, and return the dictionary."""
     cells = counts.footprints(inputs.sightings(spark, data_dir))
-    return cubes.store_encoded_footprints(cells, scratch_folder(spark, "dictionary"))["dictionary"]
+    return cubes.store_encoded_footprints(cells, output or scratch_folder(spark, "dictionary"))["dictionary"]
 
 
 def curated_subset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ from nichegrid.sources.snapshot import read_snapshot
 _LIST_COLUMNS = ("aphia_id", "list_pos", "scientific_name", "display_group", "records_total")
 
 
-def read_checklist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_checklist_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every entry of the checklist in the service's order, from the latest readable try of each page."""
-    return intake.import_checklist(inputs.table(spark, data_dir, "checklist_pages"), scratch_folder(spark, "checklist"))
+    pages = inputs.table(spark, data_dir, "checklist_pages")
+    return intake.import_checklist(pages, output or scratch_folder(spark, "checklist"))
 
 
 def curate_species(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 AREAS = (
-    "curation", "counting", "checkpoints", "temperature", "niches", "publishing", "rasters",
+    "curation", "counting", "checkpoints", "temperature", "niches", "publishing", "releases", "rasters",
     "quality", "ranges", "climate", "taxonomy", "sketches", "models", "streams",
 )
 

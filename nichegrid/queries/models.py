@@ -29,17 +29,17 @@ def sst_anomaly_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.anomaly_modes(climate.sst_anomalies(field), field.months, patterns=2)
 
 
-def thermal_guilds(spark: SparkSession, data_dir: str) -> DataFrame:
+def thermal_guilds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All taxa in six guilds of similar thermal niche, whose centres are stored."""
     guilds = clustering.thermal_guilds(niches.thermal_niche(spark, data_dir), k=6)
-    store_table(guilds.centres, f"{scratch_folder(spark, 'guilds')}/centres")
+    store_table(guilds.centres, f"{output or scratch_folder(spark, 'guilds')}/centres")
     return guilds.members
 
 
-def ocean_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+def ocean_provinces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ocean in eight provinces of similar seasonal curve, whose centre curves are stored."""
     provinces = clustering.ocean_provinces(climate.seasonal_curves(inputs.field(spark, data_dir)), k=8)
-    store_table(provinces.centres, f"{scratch_folder(spark, 'provinces')}/centres")
+    store_table(provinces.centres, f"{output or scratch_folder(spark, 'provinces')}/centres")
     return provinces.members
 
 

@@ -44,6 +44,12 @@ def thermal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return niche.thermal_outliers(counts.footprints(seen), field, margin=5.0)
 
 
+def thermal_habitat_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how much of the ocean suits each published species, and how much of that it is seen in."""
+    seen, field = inputs.sightings_and_field(spark, data_dir, listed_only=True)
+    return niche.habitat_area(counts.footprints(seen), field)
+
+
 def count_sst_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published species is recorded more often in the months when its range is warm."""
     seen, field = inputs.sightings_and_field(spark, data_dir, listed_only=True)

@@ -10,10 +10,10 @@ from nichegrid.session import scratch_folder
 from nichegrid.sinks.tables import store_table
 
 
-def approx_cell_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cell_universe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How the number of occupied cells grew with each month of deliveries, from one stored sketch per month."""
     monthly = sketches.monthly_cell_sketches(inputs.sightings(spark, data_dir))
-    return sketches.cell_universe_growth(store_table(monthly, f"{scratch_folder(spark, 'sketches')}/cells"))
+    return sketches.cell_universe_growth(store_table(monthly, f"{output or scratch_folder(spark, 'sketches')}/cells"))
 
 
 def approx_square_richness(spark: SparkSession, data_dir: str) -> DataFrame:

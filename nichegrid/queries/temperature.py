@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.operators import field
+from nichegrid.plans import field as stored_field
 from nichegrid.plans import intake
 from nichegrid.plans.field import read_field, store_field, update_field
 from nichegrid.plans.layout import Layout
@@ -21,9 +22,9 @@ def sample_grid_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return field.sampling_plan(*inputs.grids(spark, data_dir), inputs.MONTHS)
 
 
-def ingest_daily_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_daily_grids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every surface reading of every daily grid."""
-    return intake.ingest_daily_grids(*inputs.grids(spark, data_dir), scratch_folder(spark, "daily")).select(
+    return intake.ingest_daily_grids(*inputs.grids(spark, data_dir), output or scratch_folder(spark, "daily")).select(
         "block_id", "pos", "file_key", "grid_day", "lat", "lon", "sst"
     )
 
@@ -60,7 +61,16 @@ def stride_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return field.stride_error(*inputs.grids(spark, data_dir), inputs.MONTHS)
 
 
-def import_field_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_field_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the values of all readable regional archives, on ascending axes."""
     archives = inputs.table(spark, data_dir, "field_archives")
-    return intake.import_field_archives(archives, scratch_folder(spark, "archives"))
+    return intake.import_field_archives(archives, output or scratch_folder(spark, "archives"))
+
+
+def store_archive_field(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all readable regional archives as one field that publishing and tiles accept, and return its values."""
+    folder = Layout(output or scratch_folder(spark, "field")).field
+    stored_field.store_archive_field(inputs.table(spark, data_dir, "field_archives"), folder)
+    stored = read_field(spark, folder)
+    slot = (F.array_position(field.month_array(stored.months), F.col("ym")) - 1).cast("int")
+    return stored.values.select("ym", "yi", "xi", slot.alias("slot"), "lat", "lon", "sst")

@@ -1,6 +1,7 @@
 """The JSON documents that a map client loads. Each export replaces its own files in the published folder.
 
-The tables given here are read more than once, so they should be stored.
+What it replaces is kept beside that folder, never in it. The tables given here are read more than once, so they
+should be stored.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichegrid import storage
-from nichegrid.functions.jsontext import json_members, json_string, json_tuple, sanitize
+from nichegrid.functions.jsontext import json_members, json_string, json_tuple, json_value, sanitize
 from nichegrid.functions.numbers import round_finite
 from nichegrid.operators.counts import cell_universe
 from nichegrid.operators.dictionary import CENTRE_DECIMALS, cell_dictionary, encode_cells, frame_dictionaries
@@ -52,7 +53,20 @@ def export_catalog(
         elements(entries, entry, ["species_id"]),
         text(one_file(catalog.sparkSession, "species.json"), "]}"),
     ]
-    with storage.replacing_in(catalog.sparkSession, folder) as staged:
+    with storage.replacing_in(catalog.sparkSession, folder, served=True) as staged:
+        write_documents(staged, sections)
+
+
+def export_listing(folder: str, published: DataFrame, generated: str) -> None:
+    """A ``species.json`` that holds only each species' ids, name and cell count, which need no temperatures."""
+    head = one_file(published.sparkSession, "species.json")
+    entry = json_value(F.expr("struct(species_id AS id, aphia_id, scientific_name, cell_count)"))
+    sections = [
+        text(head, open_object({"generated": generated}), ',"species":['),
+        elements(published.withColumn("path", F.lit("species.json")), entry, ["species_id"]),
+        text(head, "]}"),
+    ]
+    with storage.replacing_in(published.sparkSession, folder, served=True) as staged:
         write_documents(staged, sections)
 
 
@@ -64,18 +78,29 @@ def export_footprints(folder: str, published: DataFrame, footprints: DataFrame)
         elements(lookup(footprints, files, ["aphia_id"]), json_tuple("lng", "lat", "n"), DRAW_ORDER),
         text(files, "]}"),
     ]
-    with storage.replacing(published.sparkSession, f"{folder}/footprints") as staged:
-        write_documents(staged, sections)
+    with storage.replacing_in(published.sparkSession, folder, served=True) as staged:
+        write_documents(f"{staged}/footprints", sections)
+
+
+def export_monthly_frames(folder: str, published: DataFrame, monthly: DataFrame, as_stored: bool = False) -> None:
+    """``monthly/<id>.json``: a species' frames, encoded with a dictionary of its own, and ``monthly/index.json``.
 
+    A row without a count stands for an empty frame. Frames and cells of equal count are visited by their coordinates,
+    or ``as_stored`` by the columns ``frame_no`` and ``pos`` that they have in a checkpoint.
+    """
+    path, order = F.expr("concat(species_id, '.json')"), ("-n", "pos") if as_stored else DRAW_ORDER
+    listed = materialize(lookup(monthly, published.select("aphia_id", "species_id"), ["aphia_id"]).drop("aphia_id"))
+    cells = listed.where("n IS NOT NULL")
+
+    def number_cells() -> DataFrame:
+        if as_stored:
+            return cell_dictionary(cells, ["frame_no", *order], within=["species_id"])
+        return frame_dictionaries(cells, "species_id")
 
-def export_monthly_frames(folder: str, published: DataFrame, monthly: DataFrame) -> None:
-    """``monthly/<id>.json``: a species' frames, encoded with a dictionary of its own, and ``monthly/index.json``."""
-    path = F.expr("concat(species_id, '.json')")
-    cells = materialize(lookup(monthly, published.select("aphia_id", "species_id"), ["aphia_id"]).drop("aphia_id"))
     dictionary, months = concurrently(
         published.sparkSession,
-        lambda: frame_dictionaries(cells, "species_id"),
-        lambda: materialize(cells.select("species_id", "ym").distinct().withColumn("path", path)),
+        number_cells,
+        lambda: materialize(listed.select("species_id", "ym").distinct().withColumn("path", path)),
     )
     files = months.drop("ym").distinct()
     entries = encode_cells(cells, dictionary, within=["species_id"]).withColumn("path", path)
@@ -87,14 +112,14 @@ def export_monthly_frames(folder: str, published: DataFrame, monthly: DataFrame)
         text(files, '],"cells":['),
         elements(dictionary.withColumn("path", path), json_tuple("lng", "lat"), ["cell_id"]),
         text(files, '],"frames":{'),
-        keyed_arrays(entries, "ym", json_tuple("cell_id", "n"), DRAW_ORDER, keys=months),
+        keyed_arrays(entries, "ym", json_tuple("cell_id", "n"), order, keys=months),
         text(files, "}}"),
         text(index, '{"ids":['),
         elements(files.withColumn("path", F.lit("index.json")), F.expr("string(species_id)"), ["species_id"]),
         text(index, "]}"),
     ]
-    with storage.replacing(published.sparkSession, f"{folder}/monthly") as staged:
-        write_documents(staged, sections)
+    with storage.replacing_in(published.sparkSession, folder, served=True) as staged:
+        write_documents(f"{staged}/monthly", sections)
 
 
 def export_density(folder: str, density: DataFrame, field: Field, grid_precision: str | int = COARSE_PRECISION) -> None:
@@ -113,5 +138,5 @@ def export_density(folder: str, density: DataFrame, field: Field, grid_precision
         elements(entries, json_tuple("cell_id", "n", "sst"), ["pos"]),
         text(one_file(spark, "density.json"), "]}"),
     ]
-    with storage.replacing_in(spark, folder) as staged:
+    with storage.replacing_in(spark, folder, served=True) as staged:
         write_documents(staged, sections)

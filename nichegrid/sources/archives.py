@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nichegrid.functions.numbers import finite_or_null
+from nichegrid.functions.numbers import finite_or_null, is_finite
 
 _SLICE = pa.schema(
     [
@@ -28,7 +28,7 @@ _VALUES_PER_BATCH = 1_000_000
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.npz`` files of a folder as ``archive_id``, a hash of the file's name, and ``payload``."""
+    """One ``.npz`` file, or those of a folder, as ``archive_id``, a hash of the file's name, and ``payload``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npz").load(folder)
     return files.selectExpr("xxhash64(_metadata.file_name) AS archive_id", "content AS payload")
 
@@ -93,3 +93,16 @@ def archive_values(slices: DataFrame) -> DataFrame:
         "archive_id", "slot", "yi", "xi", "ym",
         F.expr("lats[yi] AS lat"), F.expr("lons[xi] AS lon"), finite_or_null("value").alias("sst"),
     )
+
+
+def archive_coordinates(slices: DataFrame) -> DataFrame:
+    """Rows that each give a month ``ym``, a finite ``lat`` or a finite ``lon`` of some archive. Zero has no sign."""
+    points = archive_axes(slices).where(is_finite("coord"))
+    places = points.selectExpr(*(f"if(axis = '{axis}', coord + 0D, NULL) AS {axis}" for axis in ("lat", "lon")))
+    return archive_months(slices).select("ym").unionByName(places, allowMissingColumns=True)
+
+
+def archive_means(slices: DataFrame) -> DataFrame:
+    """The mean ``sst`` of all finite values that the archives hold for each ``ym``, ``lat`` and ``lon``."""
+    values = archive_values(slices).where(is_finite("lat") & is_finite("lon") & F.col("sst").isNotNull())
+    return values.groupBy("ym", F.expr("lat + 0D AS lat"), F.expr("lon + 0D AS lon")).agg(F.expr("avg(sst) AS sst"))

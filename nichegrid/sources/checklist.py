@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichegrid.functions.jsontext import lenient
 from nichegrid.operators.ranking import running_total, top_per_group
 from nichegrid.session import materialize
 from nichegrid.sources.documents import with_document
@@ -23,7 +24,8 @@ ENTRY_FIELDS = {
     "order_name": ("order", "string"),
     "family_name": ("family", "string"),
 }
-PAGE_SCHEMA = f"results: array<struct<{', '.join(f'`{key}`: {kind}' for key, kind in ENTRY_FIELDS.values())}>>"
+# Fields are parsed as text and typed afterwards, so that one value of another JSON type does not cost a whole page.
+PAGE_SCHEMA = f"results: array<struct<{', '.join(f'`{key}`: string' for key, _ in ENTRY_FIELDS.values())}>>"
 
 _OFFSETS_PER_BAND = 50_000
 
@@ -46,15 +48,15 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where("results IS NULL").drop("results")
 
 
-def current_pages(parsed: DataFrame) -> DataFrame:
-    """The latest readable page of each taxon and offset."""
-    readable = parsed.where("results IS NOT NULL")
-    return top_per_group(readable, ["taxon", "page_offset"], [F.desc("page_id")], 1).drop("rank")
+def current_pages(parsed: DataFrame, first_try: bool = False) -> DataFrame:
+    """The latest readable page of each taxon and offset, or with ``first_try`` the earliest."""
+    readable, order = parsed.where("results IS NOT NULL"), F.asc if first_try else F.desc
+    return top_per_group(readable, ["taxon", "page_offset"], [order("page_id")], 1).drop("rank")
 
 
 def page_entries(pages: DataFrame, *carry: str) -> DataFrame:
     """One row per entry, ordered within its ``taxon`` by ``page_offset`` and ``place``."""
-    fields = (f"entry.`{key}` AS {column}" for column, (key, _) in ENTRY_FIELDS.items())
+    fields = (f"{lenient(f'entry.`{key}`', kind)} AS {column}" for column, (key, kind) in ENTRY_FIELDS.items())
     entries = pages.selectExpr("taxon", "page_offset", *carry, "posexplode(results) AS (place, entry)")
     return entries.selectExpr("taxon", "page_offset", "place", *carry, *fields)
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nichegrid import storage
-from nichegrid.sources.documents import unpack_cells, with_document
-from nichegrid.sources.slicing import as_slices, first_pos, read_slices
+from nichegrid.sources.documents import unpack_cells, whole_documents
+from nichegrid.sources.slicing import first_pos, read_slices
 
 CHECKPOINT_SCHEMA = """aphia_id: bigint, scientific_name: string, `group`: string, grid_precision: string,
     complete: boolean, frames: map<string, array<array<double>>>"""
@@ -14,22 +13,19 @@ CHECKPOINT_SCHEMA = """aphia_id: bigint, scientific_name: string, `group`: strin
 
 def read_checkpoint_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's checkpoints as slices. A missing folder has none."""
-    if not storage.exists(spark, folder):
-        return as_slices(spark.range(0).selectExpr("string(NULL) AS file_name", "string(NULL) AS body"))
-    return read_slices(spark, folder)
+    return read_slices(spark, folder, missing_ok=True)
 
 
 def complete_checkpoints(slices: DataFrame) -> DataFrame:
     """The fields of the slices whose file is a whole ``.json`` document and marked complete."""
-    parsed = with_document(slices.where("endswith(file_name, '.json')"), "body", CHECKPOINT_SCHEMA)
-    return parsed.where("document.complete").select("*", "document.*").drop("body", "document")
+    return whole_documents(slices.where("endswith(file_name, '.json')"), CHECKPOINT_SCHEMA, "complete")
 
 
 def checkpoint_frames(checkpoints: DataFrame) -> DataFrame:
-    """One row per slice and month ``ym``, with the frame's ``cells`` from index ``first_pos`` on."""
+    """One row per slice and month ``ym``: the frame's place ``frame_no``, and its ``cells`` from ``first_pos`` on."""
     about = ("file_name", "aphia_id", "scientific_name", "`group` AS display_group")
-    frames = checkpoints.selectExpr("*", "explode(frames) AS (ym, cells)")
-    return frames.selectExpr(*about, "ym", f"{first_pos('ym')} AS first_pos", "cells")
+    frames = checkpoints.selectExpr("*", "posexplode(frames) AS (frame_no, ym, cells)")
+    return frames.selectExpr(*about, "frame_no", "ym", f"{first_pos('ym')} AS first_pos", "cells")
 
 
 def frame_cells(frames: DataFrame) -> DataFrame:

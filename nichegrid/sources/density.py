@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nichegrid.functions.jsontext import lenient
 from nichegrid.sources.documents import with_document
 
-FEATURE_SCHEMA = "properties: struct<n: bigint>, geometry: struct<coordinates: array<array<array<double>>>>"
+FEATURE_SCHEMA = "properties: struct<n: string>, geometry: struct<coordinates: array<array<array<double>>>>"
 
 
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
@@ -18,6 +19,7 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_features(features: DataFrame) -> DataFrame:
     """Each feature's outer ``ring`` and count ``n``; both are null if it is unreadable."""
+    count = lenient("document.properties.n", "bigint")
     return with_document(features, "feature", FEATURE_SCHEMA).selectExpr(
-        "feature_no", "get(document.geometry.coordinates, 0) AS ring", "document.properties.n"
+        "feature_no", "get(document.geometry.coordinates, 0) AS ring", f"{count} AS n"
     )

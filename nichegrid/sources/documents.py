@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.functions.jsontext import parse_whole
+from nichegrid.operators.joins import lookup
 from nichegrid.sources.slicing import read_slices
 
 
@@ -15,6 +16,17 @@ def with_document(rows: DataFrame, body: str, schema: str) -> DataFrame:
     return rows.select("*", F.explode(F.array(parse_whole(body, schema))).alias("document"))
 
 
+def whole_documents(slices: DataFrame, schema: str, is_sound: str = "true") -> DataFrame:
+    """The fields of the slices of those files in which every slice is valid and passes the SQL test ``is_sound``.
+
+    So a flaw anywhere in a file leaves out the whole file, whatever its size.
+    """
+    parsed = with_document(slices, "body", schema).selectExpr("*", "document.*")
+    judged = parsed.selectExpr("*", f"(document IS NOT NULL AND ({is_sound})) IS TRUE AS sound")
+    flawed_elsewhere = judged.where("is_sliced AND NOT sound").select("file_name")
+    return lookup(judged.where("sound"), flawed_elsewhere, ["file_name"], "left_anti").drop("sound", "body", "document")
+
+
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One JSON file of modest size as one row. If it is malformed, the read fails."""
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")

@@ -34,14 +34,18 @@ def read_footprints(spark: SparkSession, folder: str) -> DataFrame:
 def read_monthly_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One row per frame entry in ``monthly/``, with its cell looked up in the file's own dictionary."""
     files = read_documents(spark, f"{folder}/monthly", MONTHLY_SCHEMA).withColumnRenamed("id", "species_id")
-    dictionaries = unpack_cells(files, "cells", "species_id", first=first_pos("'cells'"))
+    return decode_frames(files, "species_id")
+
+
+def decode_frames(files: DataFrame, key: str) -> DataFrame:
+    """One row per frame entry of monthly files that ``key`` tells apart. An unknown ``cell_id`` has no coordinates."""
+    dictionaries = unpack_cells(files, "cells", key, first=first_pos("'cells'"))
     frames = files.selectExpr("*", "explode(frames) AS (ym, frame)")
     entries = frames.selectExpr("*", "posexplode(frame) AS (place, entry)").selectExpr(
-        "species_id", "ym", f"{first_pos('ym')} + place AS pos", "entry[0] AS cell_id", "entry[1] AS n"
+        key, "ym", f"{first_pos('ym')} + place AS pos", "entry[0] AS cell_id", "entry[1] AS n"
     )
-    cells = dictionaries.selectExpr("species_id", "pos AS cell_id", "lng", "lat")
-    decoded = lookup(entries, cells, ["species_id", "cell_id"], "left")
-    return decoded.select("species_id", "ym", "pos", "cell_id", "lng", "lat", "n")
+    decoded = lookup(entries, dictionaries.selectExpr(key, "pos AS cell_id", "lng", "lat"), [key, "cell_id"], "left")
+    return decoded.select(key, "ym", "pos", "cell_id", "lng", "lat", "n")
 
 
 def read_monthly_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Nearly all of such a file is arrays of number tuples. A large file is read as several *slices*: smaller documents of
 the same schema, which each hold one stretch of the tuples and a copy of everything else. So a slice is parsed like
-any document, and a file that is cut off or garbled has no readable slice.
+any document, and a file is valid only if all of its slices are.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ _SLICE = pa.schema([*_ABOUT, ("body", pa.string())])
 
 def as_slices(files: DataFrame) -> DataFrame:
     """Rows of ``file_name`` and ``body`` as files of one slice each."""
-    return files.selectExpr("file_name", "0 AS slice", "string(NULL) AS resumes", "0L AS resumes_at", "body")
+    place = ("0 AS slice", "string(NULL) AS resumes", "0L AS resumes_at")
+    return files.selectExpr("file_name", *place, "body", "false AS is_sliced")
 
 
 def first_pos(array_key: str) -> str:
@@ -41,11 +42,13 @@ def first_pos(array_key: str) -> str:
     return f"if(resumes = {array_key}, resumes_at, 0)"
 
 
-def read_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.json`` files of a folder as ``file_name``, ``slice`` from 0 and ``body``.
+def read_slices(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """The ``.json`` files of a folder as ``file_name``, ``slice`` from 0, ``body`` and whether it ``is_sliced``.
 
     Where a slice starts inside an array, ``resumes`` is that array's key and ``resumes_at`` the elements before it.
     """
+    if missing_ok and not storage.exists(spark, folder):
+        return as_slices(spark.range(0).selectExpr("string(NULL) AS file_name", "string(NULL) AS body"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
     named = files.selectExpr("substring_index(path, '/', -1) AS file_name", "length", "string(content) AS body")
     if storage.total_size(spark, folder) <= SLICE_BYTES:
@@ -55,7 +58,7 @@ def read_slices(spark: SparkSession, folder: str) -> DataFrame:
     plans = large.mapInArrow(partial(_plan_slices, shared, SLICE_BYTES), from_arrow_schema(_PLAN))
     spread = plans.repartition(shuffle_width(spark), "file_name", "slice")
     sliced = spread.mapInArrow(partial(_load_slices, shared), from_arrow_schema(_SLICE))
-    return as_slices(named.where(f"length <= {SLICE_BYTES}")).unionByName(sliced)
+    return as_slices(named.where(f"length <= {SLICE_BYTES}")).unionByName(sliced.selectExpr("*", "true AS is_sliced"))
 
 
 def _plan_slices(folder: SharedFolder, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
