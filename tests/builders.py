@@ -98,7 +98,6 @@ def parsed_documents(folder: Path | str) -> dict[str, object]:
     return {
         str(path.relative_to(folder)): json.loads(path.read_text(encoding="utf-8"), parse_constant=reject)
         for path in Path(folder).rglob("*.json")
-        if "_replaced" not in path.relative_to(folder).parts
     }
 
 

@@ -32,6 +32,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir(request: pytest.FixtureRequest) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.001"))
 
 

@@ -46,7 +46,12 @@ def test_from_downloads_to_documents(tmp_path, capsys):
         *(["stream", name, landing, "--as-of=2016-12-31", "--export"] for name in STREAMS),
         ["query", "import_field_archives", landing],
         *([name, landing] for name in ("subset", "validate", "resync")),
+        ["query", "read_checklist_pages", landing],
+        ["query", "ingest_daily_grids", landing],
+        ["query", "thermal_guilds", landing],
         ["resume-checkpoints"],
+        ["audit"],
+        ["expired", "--keep=0"],
         ["summary"],
     ):
         assert main([*job, out]) == 0
@@ -57,6 +62,19 @@ def test_from_downloads_to_documents(tmp_path, capsys):
     assert documents["footprints/0.json"]["cells"] == [[10.0, 20.0, 2]]
     assert (documents["cells.json"]["cells"], documents["density.json"]["cells"]) == ([[10.0, 20.25]], [[0, 9, 11.0]])
     assert sorted(path.name for path in (tmp_path / "out" / "sst").glob("*.png")) == ["2015-01.png", "mean.png"]
+    kept = {path.name for path in (tmp_path / "out").glob("*_outputs/*")}
+    assert kept >= {"unreadable_archives", "unreadable_pages", "damaged_blocks", "centres"}
+    assert pq.read_table(tmp_path / "out" / "audit")["verdict"].to_pylist() == ["ok", "ok"]
+
+    for job in (
+        ["archive-field", f"--archives={tmp_path}/downloads/archives/north.npz"],
+        ["publish-snapshot", f"--snapshot={tmp_path}/out/snapshot"],
+        ["tiles", "--width=8", "--height=8"],
+        ["changes", f"--since={tmp_path}/out/published/species.json"],
+    ):
+        assert main([*job, f"--output={tmp_path}/again"]) == 0
+    assert parsed_documents(tmp_path / "again" / "published")["species.json"]["species"][0]["series_sst"] == [3.0]
+    assert pq.read_table(tmp_path / "again" / "changes")["status"].to_pylist() == ["same"]
 
 
 def test_grid_files_are_cut_into_blocks_without_loss(spark):

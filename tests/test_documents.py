@@ -1,9 +1,12 @@
 """Documents as a client parses them."""
 
+import itertools
 import json
 import math
+from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from nichegrid.errors import MissingInputError
@@ -119,7 +122,7 @@ def test_checkpoints_replace_all_earlier_ones(spark, tmp_path, species, counted)
 def test_of_two_checkpoints_for_a_species_the_last_with_frames_is_published(spark, tmp_path):
     for name, frames in {"7": {"2015-01": [[1, 1, 1]]}, "7_b": {"2016-01": [[2.00001, 2, 5]]}, "7_c": {}}.items():
         (tmp_path / f"{name}.json").write_text(json.dumps({"aphia_id": 7, "complete": True, "frames": frames}))
-    assert rows(checkpointed_frames(spark, str(tmp_path))) == [(7, "2016-01", 2, 2, 5)]
+    assert rows(checkpointed_frames(spark, str(tmp_path))) == [(7, "2016-01", 2, 2, 5, 0, 0)]
 
 
 @pytest.mark.parametrize("slice_bytes", [1, 23, 300])
@@ -138,7 +141,7 @@ def test_large_files_read_in_slices_as_they_do_whole(spark, tmp_path, monkeypatc
     monkeypatch.setattr(slicing, "SLICE_BYTES", slice_bytes)
     slices = complete_checkpoints(read_checkpoint_files(spark, str(tmp_path)))
     assert slices.count() > 6
-    cells = frame_cells(checkpoint_frames(slices)).drop("display_group")
+    cells = frame_cells(checkpoint_frames(slices)).drop("display_group", "frame_no")
     assert rows(cells) == sorted(
         (f"{name}.json", 7, document["scientific_name"], ym, pos, *cell)
         for name in bodies
@@ -147,6 +150,33 @@ def test_large_files_read_in_slices_as_they_do_whole(spark, tmp_path, monkeypatc
     )
 
 
+@pytest.mark.parametrize("slice_bytes", [slicing.SLICE_BYTES, 200])
+def test_one_bad_tuple_anywhere_spoils_a_checkpoint_of_any_size(spark, tmp_path, species, monkeypatch, slice_bytes):
+    folder, flaws = tmp_path / "checkpoints", list(itertools.product(["[1.0,,3]", "[1.2.3,4,5]"], [0, 30, 59]))
+    folder.mkdir()
+    for key, (bad_tuple, place) in enumerate([("[0, 0, 1]", 0), *flaws]):  # all but the first corrupted on purpose
+        cells = ", ".join(bad_tuple if number == place else f"[{number}, 0, 1]" for number in range(60))
+        head = f'"aphia_id": {key}, "grid_precision": "0.1deg", "complete": true'
+        (folder / f"{key}.json").write_text(f'{{{head}, "frames": {{"2015-01": [{cells}]}}}}')
+    monkeypatch.setattr(slicing, "SLICE_BYTES", slice_bytes)
+    assert rows(checkpointed_frames(spark, str(folder)).groupBy("aphia_id").count()) == [(0, 60)]
+    monthly = frame(spark, MONTHLY, [(key, "2015-01", 0, 0, 1) for key in range(7)])
+    actions = rows(resume_checkpoints(str(folder), monthly, species))
+    assert [action for _, action in actions] == ["kept", *["rebuilt"] * 6]
+
+
+def test_many_files_are_finished_by_many_tasks_although_small_shuffles_are_merged(spark, tmp_path, monkeypatch):
+    def name_the_task(sink, path, _):
+        with sink.create(path) as stream:
+            stream.write(str(TaskContext.get().partitionId()).encode())
+
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    monkeypatch.setattr("nichegrid.sinks.documents._join_parts", name_the_task)
+    write_documents(f"{tmp_path}/out", [text(spark.range(300).selectExpr("concat(id, '.json') AS path"), "{}")])
+    files_per_task = Counter(parsed_documents(tmp_path / "out").values())
+    assert len(files_per_task) == 4 and max(files_per_task.values()) < 100
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -180,19 +210,20 @@ def test_resuming_writes_only_what_is_missing_or_broken(spark, tmp_path, species
 
 
 def test_published_documents(spark, tmp_path, species, counted):
+    site = tmp_path / "published"
     field = field_of(spark, ["2015-01", "2015-03"], [-40, 50], [0], [[[math.nan], [0.35]], [[math.nan], [math.nan]]])
     listed, years = published_species(species, counted.footprints), range(2015, 2019)
     for stale in ("footprints", "monthly"):
-        (tmp_path / stale).mkdir()
-        (tmp_path / stale / "9.json").write_text("{}")
+        (site / stale).mkdir(parents=True)
+        (site / stale / "9.json").write_text("{}")
     catalog = species_catalog(listed, *vars(counted).values(), field, years)
-    published.export_catalog(str(tmp_path), catalog, counted.footprints, "2018-12-31", field.months, years)
-    published.export_footprints(str(tmp_path), listed, counted.footprints)
-    published.export_monthly_frames(str(tmp_path), listed, counted.monthly_cells)
+    published.export_catalog(str(site), catalog, counted.footprints, "2018-12-31", field.months, years)
+    published.export_footprints(str(site), listed, counted.footprints)
+    published.export_monthly_frames(str(site), listed, counted.monthly_cells)
     density = frame(spark, DENSITY, [(0, -6.0, 53.5, 7), (1, -8.0, -54.5, 2), (2, -6.00001, 53.50001, 1)])
-    published.export_density(str(tmp_path), density, field)
+    published.export_density(str(site), density, field)
 
-    documents = parsed_documents(tmp_path)
+    documents = parsed_documents(site)
     head = documents.pop("species.json")
     at_sea, on_land, undated = head.pop("species")
     assert head.pop("sources").keys() == {"sightings", "sst"}

@@ -91,6 +91,7 @@ def test_month_and_day_of_a_grid_file(spark):
 def test_only_one_whole_valid_object_is_parsed(spark):
     # Corrupted on purpose.
     broken = [None, "", '{"a":[1]', '{"a":[1]}x', '{"a":[1]}}', '{"a":[1]}{}', '[{"a":[1]}]', "{'a':[1]}", '{"b":NaN}']
+    broken += ['{"a":[1]},"total":5', '{"a":[1]},"closed":true}<html>', '{"a":[1]},{}', '{"a":[1]},{}]}', '{}],"x":[1']
     parsed = apply(spark, "string", ['{\n "a": [1],\n "b": "}"\n}\n', "{}", *broken], parse_whole("x", "a: array<int>"))
     assert parsed == [{"a": [1]}, {"a": None}, *[None] * len(broken)]
 

@@ -88,8 +88,18 @@ def test_publishing_without_checkpoints_leaves_no_monthly_files(spark, undisturb
     assert summarise(spark, str(folder)).first().species_with_frames == 0
 
 
-def test_publishing_before_any_counts_gives_the_backdrop_alone(spark, undisturbed, tmp_path):
+def test_without_count_tables_the_cells_come_from_the_snapshot(spark, undisturbed, tmp_path):
+    def all_but_frames(folder):
+        return {path: body for path, body in parsed_documents(folder / "published").items() if "monthly/" not in path}
+
+    folder = copy_of(undisturbed, tmp_path / "copy", "counts")
+    publish(spark, str(folder), AS_OF)
+    assert all_but_frames(folder) == all_but_frames(undisturbed)
+
+
+def test_publishing_a_snapshot_without_cells_gives_the_backdrop_alone(spark, awkward_dir, undisturbed, tmp_path):
     folder = copy_of(undisturbed, tmp_path / "copy", "checkpoints", "counts")
+    build_snapshot(Landing(spark, awkward_dir), str(folder), AS_OF)
     publish(spark, str(folder), AS_OF)
     documents = parsed_documents(folder / "published")
     assert (
@@ -151,6 +161,25 @@ def test_updating_the_field_rewrites_only_changed_months_and_survives_a_stop(spa
     assert file_stamps(folder) == settled
 
 
+def test_a_field_build_reads_the_blocks_once_and_an_update_no_unchanged_month(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    values = [(month, f"daily/20150{month}/a.nc", 0, [month], [5], [month]) for month in (1, 2, 3)]
+    listing = frame(spark, "file_key string", [block[1:2] for block in values])
+    blocks = frame(spark, SCHEMAS["sst_blocks"], values).mapInArrow(counted, SCHEMAS["sst_blocks"])
+    store_field(listing, blocks, f"{tmp_path}/field", date(2015, 2, 28))
+    assert reads.value == len(values)
+    for path in tmp_path.glob("field/values/*/*.parquet"):
+        path.write_text("spoilt on purpose, so that any read fails")
+    assert update_field(listing, blocks, f"{tmp_path}/field", date(2015, 3, 31)).written == ["2015-03"]
+    assert read_field(spark, f"{tmp_path}/field").grid.shape == (3, 1)
+
+
 def test_a_delivery_is_applied_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     def delivered(name, *records):
         return read_records(spark, write_dump(tmp_path / f"{name}.parquet", records))
@@ -209,6 +238,13 @@ def test_unreadable_pages_and_damaged_blocks_are_set_aside(spark, tmp_path):
     assert pq.read_table(tmp_path / "readings" / "ym=2015-02")["block_id"].to_pylist() == [2]
 
 
+def test_a_field_of_another_json_type_does_not_cost_its_page(spark, tmp_path):
+    results = '{"taxonID": 9007199254740993, "is_marine": 1, "records": 12.0}, {"is_marine": 0, "records": []}'
+    pages = frame(spark, SCHEMAS["checklist_pages"], [(1, "A", 0, f'{{"results": [{results}]}}')])
+    entries = intake.import_checklist(pages, str(tmp_path)).select("pos", "aphia_id", "is_marine", "records")
+    assert rows(entries) == [(0, 2**53 + 1, True, 12), (1, None, False, None)]
+
+
 def test_encoded_footprints_decode_to_the_originals(spark, awkward_dir, tmp_path):
     footprints = counts.footprints(inputs.sightings(spark, awkward_dir))
     stored = cubes.store_encoded_footprints(footprints, str(tmp_path))

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from nichegrid.functions.dates import month_range
+from nichegrid.operators import grid
 from nichegrid.operators.field import build_field, listed_files
-from nichegrid.operators.grid import Axis
 from nichegrid.operators.niche import niche_statistics, sst_series, thermal_niche
+from nichegrid.queries.directory import all_queries
 from nichegrid.sources.landing import SCHEMAS
 from tests.builders import FOOTPRINT, field_of, frame, rows
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -46,13 +48,23 @@ def test_the_range_check_applies_to_the_mean_not_to_the_readings(spark):
     ],
     ids=["even", "one point", "two points", "quarter degree", "uneven", "nearly even"],
 )
-def test_the_nearest_point_is_the_lower_one_on_a_tie_and_the_end_beyond_it(spark, points):
+@pytest.mark.parametrize("limit", [grid.MAX_AXIS_POINTS, 2], ids=["held", "stored"])
+def test_the_nearest_point_is_the_lower_one_on_a_tie_and_the_end_beyond_it(spark, monkeypatch, points, limit):
+    monkeypatch.setattr(grid, "MAX_AXIS_POINTS", limit)
+    axis = grid.axis_of(frame(spark, "point double", [(float(point),) for point in points]))
     values = np.r_[np.arange(-1900, 1901) / 10, -1e9, 1e9]
-    located = Axis(points).locate(frame(spark, "x double", [(value,) for value in values]), "x", "index")
+    located = axis.locate(frame(spark, "x double", [(value,) for value in values]), "x", "index")
     nearest = np.abs(values[:, None] - np.asarray(points, float)).argmin(axis=1)
     assert rows(located) == sorted(zip(values.tolist(), nearest.tolist()))
 
 
+@pytest.mark.parametrize("name", ["build_sst_field", "footprint_sst", "mercator_field"])
+def test_axes_too_long_to_hold_give_the_same_results(spark, awkward_dir, monkeypatch, name):
+    held = all_queries()[name](spark, awkward_dir).toArrow()
+    monkeypatch.setattr(grid, "MAX_AXIS_POINTS", 3)
+    assert_same_rows(all_queries()[name](spark, awkward_dir).toArrow(), held)
+
+
 def test_points_find_their_grid_cell(spark, small_field):
     points = frame(spark, "lng double, lat double", [(10.2, 0.4), (10.9, 1.6)])
     assert rows(small_field.sample(points).select("yi", "xi", "sst_mean")) == [(0, 0, 10), (2, 1, 15)]

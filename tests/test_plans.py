@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from nichegrid.operators.niche import sst_series, thermal_niche
 from nichegrid.queries.directory import all_queries
-from tests.builders import settings
+from tests.builders import FOOTPRINT, field_of, frame, settings
 
 RELATIONAL = [
     "occurrence_cube", "annual_counts", "species_sst_series", "footprint_sst", "thermal_preference", "effort_bias",
@@ -15,9 +16,12 @@ RELATIONAL = [
 
 def executed_plan(spark, data_dir, name):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = all_queries()[name](spark, data_dir)
-        result.collect()
-        return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        return final_plan(all_queries()[name](spark, data_dir))
+
+
+def final_plan(result):
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def scans(plan, table):
@@ -43,3 +47,20 @@ def test_species_and_flags_reach_the_scan_and_unused_leaves_do_not(spark, awkwar
 def test_only_sampled_files_are_read_and_only_once_for_all_tiles(spark, awkward_dir):
     (scan,) = scans(executed_plan(spark, awkward_dir, "fill_land_gaps"), "sst_blocks")
     assert "In(file_key" in scan.partition("PushedFilters")[2]
+
+
+@pytest.mark.parametrize("months", [140, 300])
+@pytest.mark.parametrize("operator", [sst_series, thermal_niche])
+def test_the_series_is_summed_by_generated_code_however_many_months_it_has(spark, operator, months):
+    names = [f"{2000 + slot // 12}-{slot % 12 + 1:02d}" for slot in range(months)]
+    field = field_of(spark, names, [0], [0], [[[slot / 10]] for slot in range(months)])
+    plan = final_plan(operator(frame(spark, FOOTPRINT, [(1, 0, 0, 3)]), field))
+    sums = [line for line in plan.splitlines() if re.search(r" HashAggregate\(keys=\[aphia_id#\w+, first_slot", line)]
+    assert len(sums) == 2 and all("*(" in line for line in sums)
+
+
+def test_records_cross_two_exchanges_on_their_way_to_a_daily_temperature(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        result = all_queries()["sighting_day_sst"](spark, awkward_dir)
+        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*record_id", plan)) == 2
