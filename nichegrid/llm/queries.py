@@ -47,7 +47,7 @@ def word_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
     """The 49k word-level BPE tokenizer from a folder, by default ``$TOKENIZER_DIR``. Documents end with id 1."""
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
         raise MissingInputError("set TOKENIZER_DIR to the folder that holds word_bpe_49k.json")
-    return TextEncoder(os.path.join(folder, "word_bpe_49k.json"), end_id=1, drops_whitespace=True)
+    return TextEncoder(os.path.join(folder, "word_bpe_49k.json"), end_id=1, word_level=True)
 
 
 def tempered_mixture(profiles: DataFrame) -> mixing.Mixture:

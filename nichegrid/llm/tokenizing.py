@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from itertools import batched, pairwise
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,58 +17,96 @@ from nichegrid.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 750_000
+_KNOWN_PARTS = pa.schema({"part": pa.large_string(), "ids": pa.large_binary()})
+_REMEMBERED_PARTS = 1_000_000
 _WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
+_WORD_END = "</w>"
+_TRAILING_MARKS = ".,:;!?)\"#$%&*"
+
+# Letters that stay letters when normalised. Some others, such as the dotted capital I, end in a combining mark.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
 
 
 class TextEncoder:
     """Turns texts into little-endian 32-bit ids, each text followed by ``end_id``.
 
-    The file is read where the encoder is made and travels with the tasks. ``drops_whitespace`` declares that the
-    tokenizer ignores white space and that no token spans it. Then a text's ids are those of its words in turn, and
-    a task tokenizes each distinct word once, which is several times faster.
+    The file is read where the encoder is made and travels with the tasks. ``word_level`` declares a tokenizer that
+    lower-cases, drops white space, parts letters from punctuation and marks the last token of each part with ``</w>``.
+    Then a text's ids are those of its parts in turn, and a task tokenizes each distinct part once, which is several
+    times faster.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, drops_whitespace: bool = False) -> None:
+    def __init__(self, tokenizer_file: str, end_id: int, word_level: bool = False) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._drops_whitespace = drops_whitespace
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+        self._word_level = word_level
+        self._known = _KNOWN_PARTS.empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. A null text has only the end id."""
         texts = texts.fill_null("")
-        encoded = self._word_by_word(texts) if self._drops_whitespace else self._each(texts.to_pylist())
+        encoded = self._word_by_word(texts) if self._word_level else self._each(texts.to_pylist())
         return [ids + self._end for ids in encoded]
 
-    def _each(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.array([token.endswith(_WORD_END) for token in tokens])
+
+    def _each(self, texts: Sequence[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        spellings = np.asarray(words.distinct).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for group in batched([word for word in spellings if word not in self._known], _WORDS_PER_CALL):
-            self._known.update(zip(group, self._in_one_call(group), strict=True))
-        running = pa.array(list(map(self._known.get, spellings)), pa.large_binary()).take(words.codes)
-        by_text = pa.LargeListArray.from_arrays(words.bounds, running)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _in_one_call(self, words: tuple[str, ...]) -> list[bytes]:
-        """Tokenize words as one text and cut it at a separator, or one by one if they hold the separator's id too."""
-        (encoded,) = self._each([f" {_SEPARATOR} ".join(["", *words, ""])])
-        ids, width = np.frombuffer(encoded, ID_TYPE), ID_TYPE.itemsize
-        cuts = (np.flatnonzero(ids == ids[:1]) * width).tolist()
-        if len(cuts) != len(words) + 1:
-            return self._each(list(words))
-        return [encoded[start + width : stop] for start, stop in pairwise(cuts)]
+        parts = _letters_and_marks(words.distinct).dictionary_encode()
+        of_words = _joined(self._ids_of(parts.dictionary).take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        return _joined(of_words.take(words.codes), words.bounds).to_pylist()
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        known = self._known if len(self._known) <= _REMEMBERED_PARTS else _KNOWN_PARTS.empty_table()
+        known_here = known.filter(pc.is_in(known["part"], parts))
+        new = parts.filter(pc.invert(pc.is_in(parts, known_here["part"])))
+        letters, others = (new.filter(pc.equal(pc.utf8_is_alpha(new), wanted)) for wanted in (True, False))
+        ids = [self._in_one_call(group) for group in batched(np.asarray(letters), _WORDS_PER_CALL)]
+        ids += [self._each(group) for group in batched(np.asarray(others), _WORDS_PER_CALL)]
+        added = pa.table({"part": pa.concat_arrays([letters, others]), "ids": pa.chunked_array(ids, pa.large_binary())})
+        self._known = pa.concat_tables([known, added.combine_chunks()])
+        here = pa.concat_tables([known_here, added])
+        return here["ids"].combine_chunks().take(pc.index_in(parts, here["part"]))
+
+    def _in_one_call(self, words: Sequence[str]) -> pa.Array:
+        """Tokenize runs of letters as one text and cut it at the word ends, or one by one if some run has several."""
+        (encoded,) = self._each([" ".join(words)])
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(encoded, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+        if len(ends) != len(words):
+            return pa.array(self._each(words), pa.large_binary())
+        return _cut(encoded, ends, pa.large_binary())
+
+
+def _letters_and_marks(words: pa.Array) -> pa.Array:
+    """Each word as two parts: its letters in lower case and the marks after them, or else itself and nothing."""
+    words = words.cast(pa.large_string())
+    letters = pc.ascii_rtrim(words, _TRAILING_MARKS)
+    is_plain = pc.match_substring_regex(letters, _PLAIN_LETTERS)
+    lengths, heads = (pc.binary_length(part).to_numpy() for part in (words, pc.if_else(is_plain, letters, words)))
+    content = _joined(pc.if_else(is_plain, pc.ascii_lower(words), words), np.array([0, len(words)]))[0].as_buffer()
+    return _cut(content, np.cumsum(np.column_stack([heads, lengths - heads])), pa.large_string())
+
+
+def _cut(content: bytes | pa.Buffer, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(content)])
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The values between each two ``bounds``, end to end."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, values), pa.scalar("", values.type))

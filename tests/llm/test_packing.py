@@ -30,15 +30,25 @@ def ids_of(packed):
     return np.frombuffer(packed, "<u4").tolist()
 
 
-@pytest.mark.parametrize(("name", "drops_whitespace"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_ids_are_those_of_the_tokenizer_on_the_whole_text(name, drops_whitespace):
+@pytest.mark.parametrize(("name", "word_level"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_ids_are_those_of_the_tokenizer_on_the_whole_text(name, word_level):
     texts = [text for _, text in ODD_ROWS] + ["it 's it's a\x01b \x01 \u0301e ΟΔΟΣ x<|endoftext|>y \u2003 12,5"]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    encoded = TextEncoder(tokenizer_file(name), 1, drops_whitespace).encode(pa.array(texts))
+    encoded = TextEncoder(tokenizer_file(name), 1, word_level).encode(pa.array(texts))
     assert list(map(ids_of, encoded)) == [[*encoding.ids, 1] for encoding in expected]
 
 
+def test_word_by_word_tokenizing_is_exact_for_any_characters():
+    dice, tokenizer, encoder = random.Random(0), Tokenizer.from_file(tokenizer_file()), word_encoder()
+    awkward = [*"aZstÉİΣß中각'.,!#<|>7 \n\u0301\u0338\u00a0\u1100\u1161\u212a", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(dice.choices(awkward, k=dice.randrange(12))) for _ in range(5000)]
+    texts += [" ".join(f"A{chr(code)}, {chr(code)}" for code in range(at, at + 256)) for at in range(0, 0xD800, 256)]
+    for some in (texts, [""], []):
+        expected = [[*encoding.ids, 1] for encoding in tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert list(map(ids_of, encoder.encode(pa.array(some, pa.string())))) == expected
+
+
 def test_the_knapsack_finds_the_best_pattern_for_each_size():
     sizes, prices = np.array([3, 4, 7, 9]), np.array([0.2, -0.1, 0.5, 0.62])
     feasible = [counts for counts in itertools.product(range(7), repeat=4) if sizes @ counts <= 20]
