@@ -58,7 +58,8 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> tuple[Lex
     """The lexicon of all ``examples`` (``text``, ``label``, ``fold``), and for each fold that of the other folds.
 
     A term's weight is how far a lower confidence bound on the toxic share of its documents lies above the toxic share
-    of all documents. The ``max_terms`` terms of the highest weight are kept.
+    of all documents. A stem counts once for each distinct word of a document that has it, so a family of insults
+    shows after a few examples. The ``max_terms`` terms of the highest weight are kept.
     """
     toxic_share = examples.agg(F.expr("(count_if(label) + 1) / (count(*) + 2)")).first()[0]
     cells = [f"{kind}_{fold}" for fold in range(folds) for kind in ("clean", "toxic")]
@@ -91,14 +92,15 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> tuple[Lex
 
 
 def _terms_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The terms of some texts, and each distinct pair of a text's number and a term's number."""
+    """The terms of some texts, and the numbers of text and term for each form of each distinct word of each text."""
     words = Words.of(texts)
-    forms = _term_forms(plain_spelling(words.distinct))
+    plain = plain_spelling(words.distinct).dictionary_encode()
+    pairs = np.sort((words.owners << 32) + plain.indices.to_numpy()[words.codes])
+    owner, word = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 2**32)
+    forms = _term_forms(plain.dictionary)
     terms = pa.concat_arrays(forms).dictionary_encode()
-    running = terms.indices.to_numpy().reshape(len(forms), len(words.distinct))[:, words.codes]
-    pairs = np.sort((words.owners << 32) + running, axis=None)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return terms.dictionary, pairs >> 32, pairs & (2**32 - 1)
+    by_form = terms.indices.to_numpy().reshape(len(forms), len(plain.dictionary))
+    return terms.dictionary, np.tile(owner, len(forms)), by_form[:, word].ravel()
 
 
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
