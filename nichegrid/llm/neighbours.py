@@ -20,6 +20,8 @@ from nichegrid.operators.ranking import top_per_group
 from nichegrid.session import materialize, shuffle_width
 
 _MATCH = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_SMALLEST_SHARD = 2_048
+_FEWEST_SHARDS = 8
 
 
 def nearest_neighbours(
@@ -27,18 +29,23 @@ def nearest_neighbours(
     vectors: DataFrame,
     k: int,
     hashing: Hashing = Hashing(),
-    shard_rows: int = 8_192,
-    block_rows: int = 8_192,
+    shard_rows: int = 65_536,
+    block_rows: int = 65_536,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, gets all
     candidates if there are fewer than ``k``, and is compared only with vectors of its length. Ties go to the smaller
     id. Rows without an id take no part, nor do vectors that are null, zero or have a null or non-finite component.
-    An id with several rows counts once, at its best score. A task holds about ``shard_rows + block_rows`` vectors.
+    An id with several rows counts once, at its best score.
+
+    A task holds at most about ``shard_rows + block_rows`` vectors. Larger shards mean fewer copies of the queries, but
+    there are never so few that a modest table leaves a machine's cores idle.
     """
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
-    parts = {"block": math.ceil(queries.count() / block_rows), "shard": math.ceil(vectors.count() / shard_rows)}
+    n_vectors = vectors.count()
+    shards = max(n_vectors / shard_rows, min(n_vectors / _SMALLEST_SHARD, _FEWEST_SHARDS))
+    parts = {"block": math.ceil(queries.count() / block_rows), "shard": math.ceil(shards)}
     width = shuffle_width(vectors.sparkSession)
 
     def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
