@@ -49,8 +49,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def bounded_sample(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen by a hash of their ``keys`` and so the same under any partitioning."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(max_rows)
+    """At most ``max_rows`` rows, chosen by a hash of their ``keys`` and so the same under any partitioning.
+
+    The rows are counted first, so that about twice that many meet in the last task, not that many from every task.
+    """
+    lot = uniform("sample", *keys)
+    return rows.where(lot * rows.count() < 2 * max_rows + 100).orderBy(lot, *keys).limit(max_rows)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

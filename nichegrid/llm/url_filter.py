@@ -1,6 +1,6 @@
 """Allowing or blocking URLs: by the longest rule that fits, and otherwise by logistic regression on their spelling.
 
-Parsing, rules, hashed character n-grams and the model's score are all Spark expressions, and nothing is shuffled.
+Parsing, rules, hashed character n-grams and the model's score are all Spark expressions, and no page is shuffled.
 The weights are fitted by the application to the features of a bounded sample of labelled URLs.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nichegrid.functions.numbers import number_array
 from nichegrid.llm.models.logistic import fit_logistic
 from nichegrid.llm.tables import bounded_sample, let, with_fields
+from nichegrid.session import materialize
 
 NGRAM_LENGTHS = (3, 4, 5)
 
@@ -108,7 +109,7 @@ def train_url_model(
 
     Rows with a null in either column are left out. Without examples every score is 0.5, which blocks nothing.
     """
-    known = labelled.select("url", "blocked").dropna().distinct()
+    known = materialize(labelled.select("url", "blocked").dropna().distinct())
     good, bad = (bounded_sample(known.where(kind), ["url"], max_per_class) for kind in ("NOT blocked", "blocked"))
     examples = sorted(split_urls(good.union(bad)).select(_features(dimension), "blocked").collect())
     return UrlModel(*fit_logistic([row[0] for row in examples], [row[1] for row in examples], dimension, penalty))

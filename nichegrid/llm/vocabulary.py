@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nichegrid.llm.words import Words, hash_strings, text_chunks
@@ -66,8 +66,7 @@ def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabul
 
     partial = docs.select("text").mapInArrow(count_words, "is_word boolean, key bigint, n bigint")
     counts = materialize(partial.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
-    total = counts.where("is_word").agg(F.sum("n")).first()[0] or 0
-    listed = counts.where("is_word AND n > 1").orderBy(F.desc("n"), "key").limit(max_words).toArrow()
+    listed, total = _most_frequent(counts.where("is_word"), max_words)
     keys, n = listed["key"].to_numpy(), listed["n"].to_numpy()
 
     shared = max(1, n_symbols // 16)
@@ -85,6 +84,19 @@ def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabul
     )
 
 
+def _most_frequent(counts: DataFrame, max_words: int) -> tuple[pa.Table, int]:
+    """The most frequent words, and the sum of all counts. A histogram of the counts spares sorting the long tail."""
+    by_magnitude = counts.groupBy(F.expr("floor(4 * log2(n))"))
+    bands = by_magnitude.agg(F.min("n").alias("least"), F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    least = max((band.least for band in bands if _words_from(band.least, bands) >= max_words), default=0)
+    frequent = counts.where(F.col("n") >= max(least, 2)).orderBy(F.desc("n"), "key")
+    return frequent.limit(max_words).toArrow(), sum(band.n for band in bands)
+
+
+def _words_from(least: int, bands: list[Row]) -> int:
+    return sum(band.words for band in bands if band.least >= least)
+
+
 def _tally(is_word: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "n": counts})
 
