@@ -3,10 +3,12 @@
 import json
 import math
 import shutil
-from collections import defaultdict
+from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from nichegrid.errors import MissingInputError, SchemaError
@@ -175,14 +177,53 @@ def test_changes_tell_whose_files_a_client_has_cached(spark, tmp_path):
     ]
 
 
-def test_a_release_of_the_landed_tables_holds_their_footprints_and_passes_its_own_audit(spark, sample_dir, tmp_path):
+def landed_frames(data_dir):
+    """Each species' cells as (year, lng, lat, n), from its last whole and complete checkpoint that has a frame."""
+    frames = {}
+    for name, body in rows(pq.read_table(f"{data_dir}/frame_checkpoints.parquet")):
+        with suppress(json.JSONDecodeError):
+            if name.endswith(".json") and (stored := json.loads(body)).get("complete") and stored.get("frames"):
+                frames[stored.get("aphia_id")] = [
+                    (int(ym.split("-")[0]), round(lng, 4), round(lat, 4), n)
+                    for ym, cells in stored["frames"].items()
+                    for lng, lat, n in cells
+                ]
+    return frames
+
+
+def test_a_release_of_the_landed_tables_and_its_audit_equal_brute_force(spark, sample_dir, tmp_path):
     described = releases.publish_from_snapshot(spark, sample_dir, str(tmp_path)).toArrow()
     shared = ["aphia_id", "species_id", "first_year", "last_year"]
-    expected = rows(stated("species_catalog", sample_dir).select([*shared, "cell_count"]))
-    assert rows(described.select([*shared, "footprint_cells"])) == expected
-    verdicts = rows(audit_release(spark, f"{tmp_path}/published").select("path", "verdict"))
-    assert len(verdicts) == len(described) + sum(described["has_monthly"].to_pylist())
-    assert all(verdict == "ok" or (verdict, path[:7]) == ("stale", "monthly") for path, verdict in verdicts)
+    assert rows(described.select(shared)) == rows(stated("species_catalog", sample_dir).select(shared))
+
+    field, frames = read_field(spark, f"{tmp_path}/field"), landed_frames(sample_dir)
+    footprints, temperatures, verdicts = defaultdict(dict), defaultdict(dict), []
+    annual = Counter({(key, year): n for key, year, n in rows(stated("annual_counts", sample_dir))})
+    for key, lng, lat, n in rows(stated("build_footprints", sample_dir)):
+        footprints[key][lng, lat] = n
+    for ym, yi, xi, _, _, sst in rows(field.values):
+        temperatures[yi, xi][ym] = sst
+
+    def months_at(lng, lat):
+        return temperatures[abs(field.grid.lats.points - lat).argmin(), abs(field.grid.lons.points - lng).argmin()]
+
+    for entry in described.to_pylist():
+        key, own, cells = entry["aphia_id"], footprints[entry["aphia_id"]], frames.get(entry["aphia_id"])
+        ocean = [(known, n) for place, n in own.items() if (known := months_at(*place))]
+        assert (entry["footprint_cells"], entry["footprint_records"]) == (len(own), sum(own.values()))
+        assert entry["valued_months"] == len({ym for known, _ in ocean for ym in known})
+        assert (entry["sst_mean"] is not None, entry["has_monthly"]) == (bool(ocean), cells is not None)
+        if ocean:
+            mean = np.average([np.mean([*known.values()]) for known, _ in ocean], weights=[n for _, n in ocean])
+            assert entry["sst_mean"] == pytest.approx(mean, abs=0.05 + 1e-9)
+        verdicts.append((f"footprints/{entry['species_id']}.json", key, "ok", None, None))
+        if cells is not None:
+            places = {cell[1:3] for cell in cells}
+            assert (entry["frame_cells"], entry["frame_records"]) == (len(places), sum(cell[3] for cell in cells))
+            excess = sum(sum(n for of, *_, n in cells if of == year) > annual[key, year] for year in range(2015, 2019))
+            verdict = "stale" if (outside := len(places - own.keys())) or excess else "ok"
+            verdicts.append((f"monthly/{entry['species_id']}.json", key, verdict, outside, excess))
+    assert rows(audit_release(spark, f"{tmp_path}/published")) == sorted(verdicts)
 
 
 def test_habitats_equal_a_comparison_with_every_cell(spark, data_dir):
