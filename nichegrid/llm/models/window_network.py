@@ -7,7 +7,6 @@ costs the square root of a full softmax and is as exactly normalised.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
