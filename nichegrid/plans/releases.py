@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from nichegrid import storage
 from nichegrid.errors import SchemaError
-from nichegrid.operators.joins import lookup
 from nichegrid.session import concurrently, materialize
 from nichegrid.sinks.files import list_files
 from nichegrid.sources.documents import unpack_cells, whole_documents, with_document
