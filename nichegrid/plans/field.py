@@ -65,10 +65,16 @@ def store_field(
     """Build the field from ``start_month`` to ``as_of`` in place of an earlier one."""
     spark, months = listing.sparkSession, month_range(start_month, as_of)
     keys = _sampled_keys(listing, months, stride)
+
+    def write_axes(month_axes: DataFrame, target: str) -> list[str]:
+        found, grid = _merged(month_axes)
+        _write_axes(spark, target, found, grid)
+        return found
+
     with storage.replacing(spark, folder) as new:
         _write_months(_blocks(blocks, keys), keys, f"{new}/values")
-        found, grid = _merged(store_table(_month_axes(spark, f"{new}/values"), f"{new}/month_axes"))
-        _write_axes(spark, new, found, grid)
+        axes = _month_axes(spark, f"{new}/values")
+        found, _ = concurrently(spark, lambda: write_axes(axes, new), lambda: axes.write.parquet(f"{new}/month_axes"))
     return FieldReport(found, report_skipped(months, found))
 
 
