@@ -9,7 +9,8 @@ import pytest
 from nichegrid.llm import near_duplicates
 from nichegrid.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_groups
 from nichegrid.llm.shingles import MinMaxHasher
-from tests.builders import frame, rows
+from nichegrid.operators import joins
+from tests.builders import frame, rows, settings
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, with_clashes, words_of
 
 TRIPLES = Likeness(shingle_words=3, percent=85)
@@ -83,9 +84,13 @@ def test_odd_rows_each_get_an_answer(spark):
     assert duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     a, b, c, d = (prose(seed, 200) for seed in range(4))
     staying = [(1, a), (4, b), (None, c), (1, d), (7, None), (8, None), (9, "")]
     going = [(1, a), (2, a), (3, edited(a, 0, 1)), (None, b), (None, c), (7, None)]
     docs = with_clashes(frame(spark, DOCUMENTS, staying + going), "kept", "text_hash")
-    assert rows(drop_near_duplicates(docs)) == rows(with_clashes(frame(spark, DOCUMENTS, staying), "kept", "text_hash"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows(drop_near_duplicates(docs))
+    assert found == rows(with_clashes(frame(spark, DOCUMENTS, staying), "kept", "text_hash"))
