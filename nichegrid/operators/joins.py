@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichegrid.session import materialize
@@ -16,6 +17,12 @@ MAX_LISTED_KEYS = 20_000
 # A table of narrow rows that is known to have no more than this many is marked for broadcast.
 MAX_BROADCAST_ROWS = 250_000
 
+# A key filter has at most this many blocks of eight words, 32 MB in all. It passes 0.1% of the keys that it does not
+# hold at 32 keys a block, 3% at twice as many and 30% at four times as many.
+MAX_FILTER_BLOCKS = 2**19
+_BLOCK_WORDS = 8
+_KEYS_PER_BLOCK = 32
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
@@ -42,6 +49,48 @@ def measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def sparse_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: Literal["inner", "left_semi", "left_anti"] = "inner"
+) -> DataFrame:
+    """``lookup`` for wide ``facts`` of which few match a ``table`` of narrow rows. The others are not shuffled.
+
+    The table is broadcast if its count allows. Otherwise a filter of its keys is, and only the facts that pass it go
+    on to the join. An anti join then reads the facts twice, so they should be stored. The filter hashes the keys, so
+    they must have the same types on both sides.
+    """
+    if facts.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types in both tables")
+    table = materialize(table)
+    size = table.count()
+    if size <= MAX_BROADCAST_ROWS:
+        return lookup(facts, F.broadcast(table), keys, how)
+    blocks, passes = _key_filter(table, keys, min(size // _KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS))
+    joined = lookup(facts.join(blocks, passes, "left_semi"), table, keys, how)
+    return joined.union(facts.join(blocks, passes, "left_anti")) if how == "left_anti" else joined
+
+
+def _key_filter(table: DataFrame, keys: Sequence[str], n_blocks: int) -> tuple[DataFrame, Column]:
+    """A split-block Bloom filter of the keys, as a table to broadcast, and the join condition that tests a row.
+
+    A key sets one bit in each word of one block. Spark's own runtime filters do not serve anti joins or null keys.
+    """
+    digest = F.xxhash64(*keys)
+    block = F.pmod(F.xxhash64(digest), F.lit(n_blocks))
+    bits = {
+        f"_filter_word_{word}": F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(digest, word))
+        for word in range(_BLOCK_WORDS)
+    }
+    blocks = table.groupBy(block.alias("_filter_block")).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    passes = block == F.col("_filter_block")
+    for name, bit in bits.items():
+        passes &= F.col(name).bitwiseAND(bit) != 0
+    return F.broadcast(blocks), passes
+
+
+def _six_bits(digest: Column, place: int) -> Column:
+    return F.shiftright(digest, 6 * place).bitwiseAND(63).cast("int")
+
+
 def keep_keys(facts: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
     """The facts whose integer or text ``key`` occurs in ``wanted``.
 

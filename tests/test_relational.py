@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from nichegrid.operators import joins
 from nichegrid.operators.components import connected_components
-from nichegrid.operators.joins import MAX_BROADCAST_ROWS, keep_keys, lookup, measured
+from nichegrid.operators.joins import MAX_BROADCAST_ROWS, keep_keys, lookup, measured, sparse_lookup
 from nichegrid.operators.ranking import number_rows, running_total, top_per_group
 from tests.builders import frame, rows, settings, spread_thin
 
@@ -45,6 +46,30 @@ def test_a_table_is_marked_for_broadcast_only_within_the_bound(spark, size):
         assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == (size <= MAX_BROADCAST_ROWS)
 
 
+@pytest.mark.parametrize(
+    ("max_rows", "max_blocks"), [(1000, 100), (0, 100), (0, 1)], ids=["broadcast", "filtered", "overfull filter"]
+)
+def test_a_sparse_lookup_gives_the_rows_of_a_plain_one(spark, monkeypatch, max_rows, max_blocks):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", max_blocks)
+    keys = [(number, f"k{number % 7}") for number in range(600)] + [(None, "k0"), (None, None), (3, None)]
+    facts = frame(spark, "a bigint, b string, `x.y` int", [(*key, copy) for key in keys for copy in (1, 1, 2)])
+    table = frame(spark, "a bigint, b string, mark int", [(*key, 9) for key in (*keys[::3], (None, None), (-1, "k"))])
+    for how in ("inner", "left_semi", "left_anti"):
+        assert rows(sparse_lookup(facts, table, ["a", "b"], how)) == rows(lookup(facts, table, ["a", "b"], how))
+
+
+def test_a_sparse_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        sparse_lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
+def test_few_facts_without_a_match_reach_the_join_of_a_sparse_lookup(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "lookup", lambda facts, *_: facts)
+    assert 10_000 <= sparse_lookup(spark.range(200_000), spark.range(0, 200_000, 20), ["id"]).count() < 10_400
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_per_group_with_and_without_salting(spark, threshold):
     values = spark.range(900).selectExpr("if(id < 898, 0, id) AS key", "id")
