@@ -26,7 +26,7 @@ from nichegrid.llm.shingles import MinMaxHasher, shingle_sets
 from nichegrid.llm.tables import stored, uniform, with_fields
 from nichegrid.llm.words import map_texts
 from nichegrid.operators.components import connected_components
-from nichegrid.operators.joins import lookup, measured
+from nichegrid.operators.joins import lookup, measured, sparse_lookup
 from nichegrid.session import materialize
 
 _FIRST_PIVOTS = 8
@@ -78,10 +78,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         .agg(F.expr("bool_or(kept AND text_hash = chosen_text) AS stays"), F.expr("count(*) AS repeats"))
         .where("NOT stays OR repeats > 1")
     )
-    survivors = lookup(keyed, measured(fates.select(_ROW_KEY)), _ROW_KEY, "left_anti")
+    survivors = sparse_lookup(keyed, fates.select(_ROW_KEY), _ROW_KEY, "left_anti")
     repeated = fates.where("stays").select(_ROW_KEY)
     if not repeated.isEmpty():
-        survivors = survivors.union(lookup(keyed, measured(repeated), _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY))
+        survivors = survivors.union(sparse_lookup(keyed, repeated, _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY))
     return survivors.select("doc.*")
 
 
@@ -138,13 +138,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``shingles`` of each ``node`` that shares a bucket. Sets outweigh their texts, so no others are stored."""
-    wanted = measured(nodes.select(*_ROW_KEY, "node").join(members, "node", "left_semi"))
+    wanted = nodes.select(*_ROW_KEY, "node").join(members, "node", "left_semi")
     n = likeness.shingle_words
 
     def full_set(chunk: pa.Array) -> dict[str, list]:
         return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(chunk, n)]}
 
-    one_text_each = lookup(texts, wanted, _ROW_KEY).select("node", "text").distinct()
+    one_text_each = sparse_lookup(texts, wanted, _ROW_KEY).select("node", "text").distinct()
     return stored(with_fields(one_text_each, map_texts(full_set, "shingles array<bigint>")).drop("text"), "sets")
 
 
