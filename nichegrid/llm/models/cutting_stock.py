@@ -28,11 +28,12 @@ class Pattern:
     bins: int
 
 
-def cutting_plan(histogram: dict[int, int], capacity: int) -> list[Pattern]:
+def cutting_plan(histogram: dict[int, int], capacity: int, spare_bins: float = 0) -> list[Pattern]:
     """Patterns whose slots hold exactly the items of ``histogram``, which counts them by size, in few bins.
 
     The fractional optimum is rounded down, patterns that were used in part are added where their items are still
-    there, and the rest is solved again. The last few items go first-fit by decreasing size.
+    there, and the rest is solved again. The last few items go first-fit by decreasing size. Each solution may stop
+    ``spare_bins`` short of the optimum, which saves most of the time where there are many sizes.
     """
     sizes = np.array(sorted(histogram), np.int64)
     demand = np.array([histogram[size] for size in sizes.tolist()], np.int64)
@@ -47,7 +48,7 @@ def cutting_plan(histogram: dict[int, int], capacity: int) -> list[Pattern]:
     planned = -1
     while demand.any() and len(plan) > planned:
         sizes, demand, planned = sizes[demand > 0], demand[demand > 0], len(plan)
-        columns, amounts = solve_relaxation(sizes, demand, capacity)
+        columns, amounts = solve_relaxation(sizes, demand, capacity, spare_bins)
         for column, amount in zip(columns, amounts, strict=True):
             take(column, amount)
         for index in np.argsort(-(amounts % 1), kind="stable"):
@@ -76,7 +77,9 @@ def gap_fillers(plan: list[Pattern], capacity: int, max_gaps: float) -> dict[int
     return {size: (gap, to_cut[size] / items[size]) for size, gap in slices.items()}
 
 
-def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def solve_relaxation(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, spare_bins: float = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """The patterns, one per row, and their fractional amounts that meet ``demand`` with the fewest bins.
 
     This is the revised simplex method. It starts from one pattern per size and those of a greedy packing, and a
@@ -98,7 +101,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
             columns[_pivot(inverse, amounts, entering)] = entering
         prices = inverse.sum(axis=0)
         proposed = np.vstack([best_patterns(sizes, prices, capacity), greedy])
-        if amounts.sum() <= (1 + _GAP) * max(by_volume, amounts.sum() / (proposed @ prices).max()):
+        if amounts.sum() - spare_bins <= (1 + _GAP) * max(by_volume, amounts.sum() / (proposed @ prices).max()):
             break
     return columns, amounts
 

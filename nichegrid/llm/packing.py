@@ -1,6 +1,6 @@
 """Packing documents into training sequences of a fixed length, as a cutting-stock problem.
 
-The histogram of the pieces' lengths has at most ``capacity / grain`` rows however large the corpus is. Column
+The histogram of the pieces' rounded lengths has a few hundred rows however large the corpus is. Column
 generation turns it into patterns, and the pieces of each length, ranked, take the slots of those patterns in turn.
 A document is cut only if it is longer than a sequence, or if even the best patterns would leave too much padding.
 """
@@ -27,14 +27,20 @@ _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa
 _SLOT = pa.struct(dict.fromkeys(("size", "first_rank", "end_rank", "first_sequence", "per_sequence"), pa.int64()))
 _MAX_RECUTS = 4
 
+# Lengths up to this are planned exactly. With each doubling beyond it, the rounding step doubles too.
+_EXACT_LENGTHS = 128
+
+# The planning ends once it is proven to be within one sequence, or this share of all, of the best.
+_PLANNING_TOLERANCE = 1e-3
+
 
 @dataclass(frozen=True)
 class Sequences:
     """Sequences of ``capacity`` tokens.
 
-    For planning, lengths are rounded up to a multiple of ``grain``, which wastes under ``grain`` tokens a piece. Where
-    the patterns leave more than the share ``max_gaps`` of all room empty, some pieces are cut to fit the gaps; 1 keeps
-    all documents whole that fit a sequence.
+    For planning, lengths are rounded up in steps of at most ``grain``, and in finer ones the shorter they are, so that
+    no piece wastes more than a 64th of its length. Where the patterns leave more than the share ``max_gaps`` of all
+    room empty, some pieces are cut to fit the gaps; 1 keeps all documents whole that fit a sequence.
     """
 
     capacity: int = 2048
@@ -42,22 +48,25 @@ class Sequences:
     max_gaps: float = 0.005
 
     def __post_init__(self) -> None:
-        if self.capacity % self.grain:
-            raise ValueError("capacity must be a multiple of grain")
+        if self.grain.bit_count() != 1 or self.capacity % self.grain:
+            raise ValueError("grain must be a power of two that divides capacity")
 
-    @property
-    def grains(self) -> int:
-        return self.capacity // self.grain
+    def step(self, length: int) -> int:
+        """The multiple to which a length is rounded."""
+        return min(1 << (length // _EXACT_LENGTHS).bit_length(), self.grain)
 
     def size(self) -> Column:
-        """A piece's ``length`` in grains."""
-        return F.expr(f"(length + {self.grain - 1}) div {self.grain}")
+        """A piece's ``length``, rounded up."""
+        bounds = (_EXACT_LENGTHS << doublings for doublings in range(self.grain.bit_length()))
+        cases = " ".join(f"WHEN length < {bound} THEN {self.step(bound - 1)}" for bound in bounds)
+        return F.expr(f"length + pmod(-length, CASE {cases} ELSE {self.grain} END)")
 
     def plan(self, pieces: DataFrame) -> list[Pattern]:
-        histogram = dict(pieces.groupBy(self.size()).count().collect())
-        if not histogram.keys() <= set(range(1, self.grains + 1)):
+        histogram = dict(pieces.groupBy(self.size().alias("size")).count().collect())
+        if not histogram.keys() <= set(range(1, self.capacity + 1)):
             raise ValueError(f"every piece must have a length from 1 to {self.capacity}")
-        return cutting_plan(histogram, self.grains)
+        least = sum(size * count for size, count in histogram.items()) / self.capacity
+        return cutting_plan(histogram, self.capacity, spare_bins=max(1, _PLANNING_TOLERANCE * least))
 
 
 def cut_documents(docs: DataFrame, encoder: TextEncoder, sequences: Sequences = Sequences()) -> DataFrame:
@@ -86,12 +95,13 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, sequences: Sequences =
 def cut_to_fit(pieces: DataFrame, sequences: Sequences) -> DataFrame:
     """Cut up some pieces for as long as the patterns leave wide gaps, as when a third of all are equally long."""
     for attempt in range(_MAX_RECUTS):
-        if not (fillers := gap_fillers(sequences.plan(pieces), sequences.grains, sequences.max_gaps)):
+        if not (fillers := gap_fillers(sequences.plan(pieces), sequences.capacity, sequences.max_gaps)):
             break
-        by_size = zip(*(fillers.get(size, (0, 0)) for size in range(sequences.grains + 1)), strict=True)
-        gap, share = (number_array(values, "double")[sequences.size()] for values in by_size)
+        gaps, shares = zip(*(fillers.get(size, (0, 0)) for size in range(sequences.capacity + 1)), strict=True)
+        step = number_array((gap - gap % sequences.step(gap) for gap in gaps), "bigint")[sequences.size()]
+        share = number_array(shares, "double")[sequences.size()]
         is_cut = uniform(f"cut {attempt}", "doc_id", "start") < share
-        pieces = _cut_every(pieces, F.when(is_cut, gap * sequences.grain).otherwise(F.col("length")).cast("long"))
+        pieces = _cut_every(pieces, F.when(is_cut, step).otherwise(F.col("length")))
     return pieces
 
 

@@ -111,6 +111,21 @@ def test_sequences_are_gapless_and_the_same_under_any_partitioning(spark):
     assert rows(place_pieces(pieces.repartition(5)).select("sequence_id", "offset", "length", "doc_id")) == found
 
 
+@pytest.mark.parametrize("sequences", [Sequences(), Sequences(100, grain=1), Sequences(8192, grain=32)], ids=str)
+def test_rounding_wastes_at_most_a_64th_of_any_length(spark, sequences):
+    lengths = spark.range(1, sequences.capacity + 1).toDF("length")
+    for length, size in lengths.select("length", sequences.size().alias("size")).collect():
+        assert length <= size <= min(length * 65 / 64, length + sequences.grain - 1, sequences.capacity)
+
+
+def test_empty_and_short_documents_fill_their_sequences(spark):
+    dice = random.Random(2)
+    lengths = [1 if key % 3 == 0 else dice.randint(2, 60) for key in range(20_000)]
+    placed = place_pieces(frame(spark, PIECES, [(key, key, 0, length) for key, length in enumerate(lengths)]))
+    filled = [tokens for _, tokens in placed.groupBy("sequence_id").sum("length").collect()]
+    assert sum(filled) == sum(lengths) and max(filled) <= 2048 and len(filled) < sum(lengths) / 2048 + 2
+
+
 @pytest.mark.parametrize(("awkward_length", "one_in"), [(700, 3), (1100, 1), (1900, 1)])
 def test_sequences_are_nearly_full_even_if_whole_documents_cannot_fill_them(spark, awkward_length, one_in):
     dice = random.Random(1)
