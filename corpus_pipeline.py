@@ -1,47 +1,64 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
-folder of the corpus tables. All but the last return the columns that they were given. What each does with nulls,
-repeated rows and other odd input is stated by its operator in ``nichegrid.llm``.
+folder of the corpus tables. All but the last return the columns that they were given, whatever their names. Texts of
+any length are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.llm import mixing, near_duplicates, packing, quality_rules, secret_scan
 from nichegrid.llm.queries import tempered_mixture, word_encoder
 from nichegrid.llm.secret_samples import bootstrap_samples
+from nichegrid.llm.stages import store_stages
 from nichegrid.llm.tables import read_documents, read_table, stored
+from nichegrid.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those that rules learned from the ``labels`` table reject."""
+    """Drop null, short and repetitive texts, and those that rules learned from the ``labels`` table reject.
+
+    Only the text decides, so repeated rows share their fate and nulls in other columns do not matter.
+    """
     rules = quality_rules.learn_decision_list(docs, read_table(spark, sf_dir, "labels"))
     return quality_rules.keep_good_documents(docs, rules)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group whose five-word shingles are at least 80% alike."""
+    """Keep one row, that of the smallest id, of each group whose five-word shingles are at least 80% alike.
+
+    Of repeated rows one stays. Null and blank texts are like no other, and a null id counts as the largest.
+    """
     return near_duplicates.drop_near_duplicates(docs, near_duplicates.Likeness(shingle_words=5, percent=80))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and bring ``n_chars`` up to date. Every row stays."""
+    """Replace secrets by a placeholder and bring ``n_chars`` up to date. Every row stays, and a null text null."""
     model = secret_scan.train_secret_model(bootstrap_samples(docs))
     return secret_scan.redact_secrets(docs, model).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, with flatter shares of sources, languages and topics. Nulls are a level of their own."""
+    """Draw half of the tokens, with flatter shares of sources, languages and topics. Nulls are a level of their own.
+
+    The draw depends on a row's id and length alone, so it is repeatable and repeated rows share their fate.
+    """
     profiled = mixing.profile_documents(docs.select("doc_id", "source", "lang", "text", F.struct("*").alias("given")))
     mixture = tempered_mixture(stored(profiled.drop("text", "given"), "profiles"))
     return mixing.draw_mixture(profiled.drop("text"), mixture).where("kept").select("given.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids``, their checksum, and its place in a sequence of 2,048."""
+    """One row per piece of a document: its token ``ids``, their checksum, and its place in a sequence of 2,048.
+
+    Every row is packed, also one that is repeated or has no id. A null or empty text is the end id alone.
+    """
     return packing.pack_documents(docs, word_encoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -60,3 +77,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, keep each one's result in the output folder, and print how many rows it has."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="folder in which each stage's table is kept under its name")
+    parser.add_argument("--resume", action="store_true", help="reuse the stages that an earlier run finished")
+    args = parser.parse_args(argv)
+    for outcome in store_stages(build_session(), STAGES, args.input, args.output, args.resume):
+        print(f"{outcome.name:<18}{'reused' if outcome.reused else 'built':<8}{outcome.rows:>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
