@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nichegrid.functions.jsontext import lenient
 from nichegrid.sources.documents import unpack_cells, whole_documents
 from nichegrid.sources.slicing import first_pos, read_slices
 
-CHECKPOINT_SCHEMA = """aphia_id: bigint, scientific_name: string, `group`: string, grid_precision: string,
+CHECKPOINT_SCHEMA = """aphia_id: string, scientific_name: string, `group`: string, grid_precision: string,
     complete: boolean, frames: map<string, array<array<double>>>"""
 
 
@@ -17,8 +19,12 @@ def read_checkpoint_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete_checkpoints(slices: DataFrame) -> DataFrame:
-    """The fields of the slices whose file is a whole ``.json`` document and marked complete."""
-    return whole_documents(slices.where("endswith(file_name, '.json')"), CHECKPOINT_SCHEMA, "complete")
+    """The fields of the slices whose file is a whole ``.json`` document and marked complete.
+
+    An ``aphia_id`` written as 7.0 or "7" is 7. One that is no number is null, and the file still counts.
+    """
+    complete = whole_documents(slices.where("endswith(file_name, '.json')"), CHECKPOINT_SCHEMA, "complete")
+    return complete.withColumn("aphia_id", F.expr(lenient("aphia_id", "bigint")))
 
 
 def checkpoint_frames(checkpoints: DataFrame) -> DataFrame:

@@ -125,6 +125,15 @@ def test_of_two_checkpoints_for_a_species_the_last_with_frames_is_published(spar
     assert rows(checkpointed_frames(spark, str(tmp_path))) == [(7, "2016-01", 2, 2, 5, 0, 0)]
 
 
+def test_a_checkpoint_counts_however_its_taxon_is_written(spark, tmp_path):
+    written = [2**63 - 1, 7.0, "7", None, "unknown", [7]]
+    for name, taxon in enumerate(written):
+        document = {"aphia_id": taxon, "group": 3, "complete": True, "frames": {"2015-01": [[1, 1, 1]]}}
+        (tmp_path / f"{name}.json").write_text(json.dumps(document))
+    found = rows(complete_checkpoints(read_checkpoint_files(spark, str(tmp_path))).select("file_name", "aphia_id"))
+    assert [taxon for _, taxon in found] == [2**63 - 1, 7, 7, None, None, None]
+
+
 @pytest.mark.parametrize("slice_bytes", [1, 23, 300])
 def test_large_files_read_in_slices_as_they_do_whole(spark, tmp_path, monkeypatch, slice_bytes):
     frames = {"2016-02": [[i / 10, -1e-7, i] for i in range(40)], "2015-01": [], "2015-03": [[0, 0, 1], [0, 0, 1]]}
