@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nichegrid.errors import MissingInputError
 from nichegrid.functions.geo import wrap_longitude
 from nichegrid.operators.grid import Grid, grid_of
-from nichegrid.operators.joins import keep_keys, lookup
+from nichegrid.operators.joins import keep_keys, lookup, measured, sparse_lookup
 from nichegrid.session import materialize, shuffle_width
 from nichegrid.settings import DAY_STRIDE, SST_MAX, SST_MIN
 from nichegrid.sources.grids import block_readings, file_day, grid_files, surface_blocks
@@ -75,6 +75,16 @@ class Field:
         sampled = lookup(self.grid.locate(points), self.ocean_cells(), ["yi", "xi"], "left")
         return sampled.fillna({"n_months": 0})
 
+    def sample_months(self, located: DataFrame) -> DataFrame:
+        """Give each row of ``ym``, ``yi`` and ``xi`` its ``sst``, or null. The rows are read twice.
+
+        Each distinct month and cell is looked up once. So the values that nobody asks for are not shuffled, and while
+        the answers are few enough to broadcast, neither are the rows, however many of them ask the same.
+        """
+        place = ["ym", "yi", "xi"]
+        answers = sparse_lookup(self.values.select(*place, "sst"), located.select(place).distinct(), place, "left_semi")
+        return lookup(located, measured(answers), place, "left")
+
 
 def month_array(months: Sequence[str]) -> Column:
     return F.array_remove(F.split(F.lit(",".join(months)), ","), "")

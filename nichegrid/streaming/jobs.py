@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichegrid import storage
+from nichegrid.errors import NicheGridError
 from nichegrid.functions.dates import utc_day
 from nichegrid.operators.counts import FOOTPRINT_KEYS, dated, is_usable, restrict_to_species, sightings
 from nichegrid.operators.field import Field, blocks_of, listed_files, monthly_readings, plausible
-from nichegrid.operators.joins import lookup
 from nichegrid.sinks.tables import Journal, KeyedTable
 from nichegrid.sources.occurrences import flatten_dump
 from nichegrid.streaming.arrivals import Arrivals, discard, drain, merge_batches
@@ -103,13 +104,18 @@ def track_sighting_temperatures(dump: Arrivals, field: Field, start_year: int, e
 
     ``field`` is read for every batch, so it should be stored.
     """
+    if storage.exists(dump.spark, f"{folder}/table/_spark_metadata"):
+        raise NicheGridError(f"{folder} holds a file sink's table, whose rows would be left out; use a new folder")
     located = field.grid.locate(dated(sightings(flatten_dump(dump.stream())), start_year, end_year))
-    temperatures = field.for_footprints().values.select("ym", "yi", "xi", "sst")
-    enriched = lookup(located, temperatures, ["ym", "yi", "xi"], "left").select(
-        "record_id", "aphia_id", "lng", "lat", "year", "month", "sst"
-    )
-    drain(dump.spark, enriched.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/progress")
-    return dump.spark.read.schema(enriched.schema).parquet(f"{folder}/table").groupBy("aphia_id", "year").agg(
+    needed = ("record_id", "aphia_id", "lng", "lat", "year", "month")
+    temperatures, enriched = field.for_footprints(), Journal(dump.spark, f"{folder}/table")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in enriched.versions():
+            enriched.append(batch_id, temperatures.sample_months(batch).select(*needed, "sst"))
+
+    drain(dump.spark, located.select(*needed, "ym", "yi", "xi").writeStream.foreachBatch(add), f"{folder}/progress")
+    return enriched.read().groupBy("aphia_id", "year").agg(
         F.expr("count(*) AS n_records"),
         F.expr("count(sst) AS n_matched"),
         F.expr("avg(sst) AS sst_mean"),

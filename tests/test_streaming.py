@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from nichegrid.errors import NicheGridError
 from nichegrid.queries import inputs
 from nichegrid.streaming import jobs
 from nichegrid.streaming.arrivals import Arrivals
+from tests.builders import field_of, frame, rows, spread_thin
 from tests.comparison import assert_as_stated
 
 STREAMS = {
@@ -45,3 +47,20 @@ def test_a_restart_after_a_crash_loses_and_doubles_nothing(spark, awkward_dir, t
         (folder / "progress" / "commits" / mark).unlink()
     assert_as_stated(name, awkward_dir, run(2).toArrow())
     assert not spark.streams.active
+
+
+def test_sightings_at_one_crowded_place_get_their_temperature_without_a_shuffle(spark):
+    field = field_of(spark, ["2016-01"], [0, 1], [0, 1], [[[10, 11], [np.nan, 13]]])
+    asked = [("2016-01", 0, 1, 11)] * 50 + [("2016-01", 1, 0, None), ("2016-01", 1, 1, 13), ("2016-02", 0, 0, None)]
+    with spread_thin(spark):
+        sampled = field.sample_months(frame(spark, "ym string, yi int, xi int", [row[:3] for row in asked]))
+        assert rows(sampled) == asked
+        assert "hashpartitioning" not in sampled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_that_a_file_sink_began_is_not_continued(spark, awkward_dir, tmp_path):
+    (tmp_path / "table" / "_spark_metadata").mkdir(parents=True)
+    dump = Arrivals.of_dump(spark, f"{awkward_dir}/occurrences.parquet")
+    field = field_of(spark, ["2016-01"], [0], [0], [[[9]]])
+    with pytest.raises(NicheGridError, match="use a new folder"):
+        jobs.track_sighting_temperatures(dump, field, 2015, 2018, str(tmp_path))
