@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +19,16 @@ from pyspark.sql import functions as F
 
 from nichegrid.llm.models.window_network import Prediction, Shape, Trainer, Weights, initial_weights, windows
 from nichegrid.llm.tables import uniform, with_fields
-from nichegrid.llm.vocabulary import Vocabulary, count_vocabulary
+from nichegrid.llm.vocabulary import (
+    UNLISTED,
+    Vocabulary,
+    count_words,
+    list_vocabulary,
+    tally_unlisted,
+    unlisted_log_shares,
+)
 from nichegrid.llm.words import map_texts, text_chunks
+from nichegrid.session import materialize
 
 _SCORING_BATCH = 4_096
 _WEIGHTED_COPY = "tokens bigint, weights binary"
@@ -48,17 +57,27 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """The ``counts`` of all words stay in Spark. Only the other parts are sent to tasks."""
+
     vocabulary: Vocabulary
     shape: Shape
     weights: Weights
+    counts: DataFrame
+
+    def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """Each text's ``n_tokens``, its ``unlisted`` words, and its ``log_likelihood`` without their shares."""
+        return _score(self.vocabulary, self.shape, self.weights, texts)
+
 
-    def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        words, symbols, log_probabilities = self.vocabulary.encode(texts)
-        contexts = windows(symbols, words.counts, self.shape)
-        for start in range(0, len(symbols), _SCORING_BATCH):
-            batch = slice(start, start + _SCORING_BATCH)
-            log_probabilities[batch] += Prediction(self.weights, contexts[batch], symbols[batch]).log_probabilities()
-        return {"n_tokens": words.counts, "log_likelihood": words.total(log_probabilities)}
+def _score(vocabulary: Vocabulary, shape: Shape, weights: Weights, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    words, symbols, log_shares = vocabulary.encode(texts)
+    contexts, is_unlisted = windows(symbols, words.counts, shape), symbols == vocabulary.unlisted_symbol
+    log_probabilities = np.where(is_unlisted, 0.0, log_shares)
+    for start in range(0, len(symbols), _SCORING_BATCH):
+        batch = slice(start, start + _SCORING_BATCH)
+        log_probabilities[batch] += Prediction(weights, contexts[batch], symbols[batch]).log_probabilities()
+    unlisted = tally_unlisted(words, is_unlisted, log_shares)
+    return {"n_tokens": words.counts, "log_likelihood": words.total(log_probabilities), "unlisted": unlisted}
 
 
 def train_masked_model(
@@ -66,11 +85,13 @@ def train_masked_model(
 ) -> MaskedModel:
     """Count the vocabulary of all documents and train the network on all of them.
 
-    The model's size is fixed by ``shape`` and ``max_words``. As with any stochastic training, the weights depend a
-    little on how the documents are partitioned. An empty corpus gives a model that knows no words.
+    Every word's count is kept; ``shape`` and ``max_words`` fix the size of what is sent to tasks. As with any
+    stochastic training, the weights depend a little on how the documents are partitioned. An empty corpus gives a
+    model that knows no words.
     """
-    vocabulary = count_vocabulary(docs, shape.symbols, max_words)
-    model = MaskedModel(vocabulary, shape, initial_weights(shape, vocabulary.frequencies, training.seed))
+    counts = count_words(docs)
+    vocabulary = list_vocabulary(counts, shape.symbols, max_words)
+    model = MaskedModel(vocabulary, shape, initial_weights(shape, vocabulary.frequencies, training.seed), counts)
     lot = uniform(f"phase {training.seed}", "doc_id", "text")
     for low, high in training.shares():
         model = _train_phase(docs.where((lot > low) & (lot <= high)).select("text"), model, training)
@@ -79,12 +100,13 @@ def train_masked_model(
 
 def _train_phase(texts: DataFrame, model: MaskedModel, training: Training) -> MaskedModel:
     """The average of the tasks' copies, each weighted by the tokens it has seen."""
+    vocabulary, shape, before = model.vocabulary, model.shape, model.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, random, tokens = Trainer(model.weights, training.rate), np.random.default_rng(training.seed), 0
+        trainer, random, tokens = Trainer(before, training.rate), np.random.default_rng(training.seed), 0
         for batch in text_chunks(batches):
-            words, symbols, _ = model.vocabulary.encode(batch["text"])
-            contexts, shuffled = windows(symbols, words.counts, model.shape), random.permutation(len(symbols))
+            words, symbols, _ = vocabulary.encode(batch["text"])
+            contexts, shuffled = windows(symbols, words.counts, shape), random.permutation(len(symbols))
             for start in range(0, len(symbols), training.batch_size):
                 chosen = shuffled[start : start + training.batch_size]
                 trainer.step(contexts.take(chosen, axis=0), symbols[chosen])
@@ -118,12 +140,22 @@ def _add_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _weighted_copy(tokens, weights)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: MaskedModel, keep_text: bool = True) -> DataFrame:
     """Add ``n_tokens``, the summed ``log_likelihood`` in nats and the ``pseudo_perplexity`` per word.
 
     A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. A perplexity stops at 1e300,
     which one endless word can reach. Rows are scored one by one, and columns that bear a result's name are replaced.
+    The rows are stored and joined to the shares of their unlisted words, which costs far less without ``keep_text``.
     """
-    scored = with_fields(docs, map_texts(model.score, "n_tokens bigint, log_likelihood double"))
+    score = partial(_score, model.vocabulary, model.shape, model.weights)
+    record = map_texts(score, f"n_tokens bigint, log_likelihood double, unlisted {UNLISTED}")
+    given = docs.drop("n_tokens", "log_likelihood")
+    kept = [given["`" + name.replace("`", "``") + "`"] for name in given.columns if keep_text or name != "text"]
+    partly = with_fields(given.select(F.struct(*kept).alias("doc"), "text"), record).drop("text")
+    # Ids may be null or repeated, so the rows are numbered, and stored so that they keep their numbers.
+    partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
+    scored = partly.join(unlisted_log_shares(partly, model.vocabulary, model.counts), "row", "left").selectExpr(
+        "doc.*", "n_tokens", "log_likelihood + coalesce(log_shares, 0) AS log_likelihood"
+    )
     perplexity = "if(n_tokens > 0, least(exp(-log_likelihood / n_tokens), 1e300), NULL)"
     return scored.withColumn("pseudo_perplexity", F.expr(perplexity))

@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def masked_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pseudo-log-likelihood and pseudo-perplexity under a model trained on all of them."""
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs)).drop("text")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs), keep_text=False)
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nichegrid.llm.words import Words, hash_strings, text_chunks
+from nichegrid.operators.joins import lookup
 from nichegrid.session import materialize
 
 _BYTE_PAIRS = 256 * 256
 
+# A text's unlisted words: each one's hash, how often it occurs there, and its log-share if it was never counted.
+UNLISTED = "array<struct<key: bigint, times: int, spelt: float>>"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent words have a symbol each, rarer ones share symbols, and all unlisted words share the last.
 
-    The probability of a word is that of its symbol times its share of the symbol, so no two words are conflated. An
-    unlisted word's share is the probability of its spelling, byte after byte.
+    The probability of a word is that of its symbol times its share of the symbol, so no two words are conflated. This
+    is the part that every task holds; an unlisted word's share comes from the table of all counts, by
+    ``unlisted_log_shares``. Words that were never counted divide one further count of the last symbol by the
+    probability of their spelling, byte after byte.
     """
 
     keys: np.ndarray  # sorted hashes of the listed words, closed by the largest number
@@ -31,18 +37,45 @@ class Vocabulary:
     frequencies: np.ndarray  # of each symbol, plus one
     spelling: np.ndarray  # for each pair of bytes, the log-probability that the second follows the first
 
+    @property
+    def unlisted_symbol(self) -> int:
+        return len(self.frequencies) - 1
+
     def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words of the texts, A to Z lower-cased, with each one's symbol and the log of its share of it."""
+        """The words of the texts, A to Z lower-cased, with each one's symbol and the log of its share of it.
+
+        An unlisted word is given the share that is its own if it was never counted.
+        """
         words = _words(texts)
         hashes = hash_strings(words.distinct).view(np.int64)
         entry = np.searchsorted(self.keys, hashes)
         is_listed = self.keys[entry] == hashes
         pairs, owners = _byte_pairs(words.distinct)
-        spelt = np.bincount(owners, self.spelling[pairs], len(hashes))
-        symbols = np.where(is_listed, self.symbols[entry], len(self.frequencies) - 1)
+        spelt = np.bincount(owners, self.spelling[pairs], len(hashes)) - np.log(self.frequencies[-1])
+        symbols = np.where(is_listed, self.symbols[entry], self.unlisted_symbol)
         return words, symbols[words.codes], np.where(is_listed, self.log_shares[entry], spelt)[words.codes]
 
 
+def tally_unlisted(words: Words, is_unlisted: np.ndarray, log_shares: np.ndarray) -> pa.Array:
+    """For each text, the running words that are marked as an ``UNLISTED`` array, which holds each of them once."""
+    _, first, codes = np.unique(words.codes[is_unlisted], return_index=True, return_inverse=True)
+    places = np.flatnonzero(is_unlisted)[first]
+    keys = hash_strings(words.distinct.take(words.codes[places])).view(np.int64)
+    pairs, times = np.unique(words.owners[is_unlisted] * len(keys) + codes, return_counts=True)
+    owners, codes = np.divmod(pairs, len(keys))
+    fields = [keys[codes], times.astype(np.int32), log_shares[places].astype(np.float32)[codes]]
+    bounds = np.searchsorted(owners, np.arange(len(words.counts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["key", "times", "spelt"]))
+
+
+def unlisted_log_shares(tallies: DataFrame, vocabulary: Vocabulary, counts: DataFrame) -> DataFrame:
+    """For each ``row`` that has ``unlisted`` words, the sum of their ``log_shares`` by the table of ``count_words``."""
+    uses = tallies.select("row", F.inline("unlisted"))
+    counted = lookup(uses, counts.where("is_word").select("key", "n"), ["key"], "left")
+    log_share = F.coalesce(F.log(F.col("n") / float(vocabulary.frequencies[-1])).cast("float"), "spelt")
+    return counted.groupBy("row").agg(F.sum(F.col("times") * log_share.cast("double")).alias("log_shares"))
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
@@ -53,10 +86,10 @@ def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spaced[:-1] * 256 + spaced[1:], np.cumsum(spaced[:-1] == ord(" ")) - 1
 
 
-def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabulary:
-    """Count every word of every document, and list the ``max_words`` most frequent of those seen twice or more."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """A stored table of the count ``n`` of every ``key``: a word's hash if ``is_word``, and else a pair of bytes."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             words = _words(batch["text"])
             yield _tally(True, hash_strings(words.distinct).view(np.int64), np.bincount(words.codes))
@@ -64,8 +97,17 @@ def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabul
             pair_counts = np.bincount(pairs, np.bincount(words.codes)[owners]).astype(np.int64)
             yield _tally(False, np.flatnonzero(pair_counts), pair_counts[pair_counts > 0])
 
-    partial = docs.select("text").mapInArrow(count_words, "is_word boolean, key bigint, n bigint")
-    counts = materialize(partial.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+    partial = docs.select("text").mapInArrow(tallies, "is_word boolean, key bigint, n bigint")
+    return materialize(partial.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+
+
+def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabulary:
+    """``list_vocabulary`` straight from the documents, for encoding texts without scoring them."""
+    return list_vocabulary(count_words(docs), n_symbols, max_words)
+
+
+def list_vocabulary(counts: DataFrame, n_symbols: int, max_words: int) -> Vocabulary:
+    """List the ``max_words`` most frequent of the words seen twice or more. All others are looked up in ``counts``."""
     listed, total = _most_frequent(counts.where("is_word"), max_words)
     keys, n = listed["key"].to_numpy(), listed["n"].to_numpy()
 

@@ -1,6 +1,7 @@
 """Masked scoring: the network's arithmetic, and what a trained model makes of held-out text."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ import pytest
 from nichegrid.llm.models.window_network import Prediction, Shape, initial_weights, windows
 from nichegrid.llm.pseudo_likelihood import Training, score_documents, train_masked_model
 from nichegrid.llm.vocabulary import count_vocabulary
-from tests.builders import rows
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, words_of
+from tests.builders import frame, rows
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, words_of
 
 SMALL = Shape(reach=2, embedding=8, hidden=16, classes=6)
 
@@ -62,6 +63,31 @@ def test_words_that_share_a_symbol_share_it_by_their_counts(spark):
     assert np.exp(log_shares[:4]) == pytest.approx([1, 1, 0.6, 0.4]) and log_shares[5] < log_shares[4] < 0
 
 
+@pytest.mark.parametrize("max_words", [3, 10_000])
+def test_every_word_has_its_counted_share_however_few_are_listed(spark, max_words):
+    values = [(seed % 7 or None, prose(seed % 30)) for seed in range(40)] + [(1, prose(1)), (2, "echo " * 9)]
+    docs = frame(spark, DOCUMENTS, values).repartition(3)
+    unigram = train_masked_model(docs, SMALL, Training(epochs=0), max_words)
+    counts, frequencies = Counter(word for _, text in values for word in words_of(text)), unigram.vocabulary.frequencies
+    _, symbols, _ = unigram.vocabulary.encode(pa.array([" ".join(counts)]))
+    # Each symbol has one further count, which only the last keeps for words that were never seen.
+    divided = frequencies[symbols] - (symbols != SMALL.symbols - 1)
+    chances = np.array([*counts.values()]) / divided * frequencies[symbols] / frequencies.sum()
+    expected = dict(zip(counts, np.log(chances), strict=True))
+    scored = score_documents(docs, unigram).collect()
+    assert Counter((row.doc_id, row.text) for row in scored) == Counter(values)
+    for row in scored:
+        assert row.log_likelihood == pytest.approx(sum(expected[word] for word in words_of(row.text)), rel=1e-5)
+
+
+def test_only_a_word_that_was_never_counted_is_scored_by_its_spelling(spark):
+    unigram = train_masked_model(documents(spark, ["a a a a xy xy xy yx"]), SMALL, Training(epochs=0), max_words=1)
+    scored = score_documents(documents(spark, ["XY", "yx", "xx", "xxqq"]), unigram, keep_text=False)
+    assert scored.columns == ["doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity"]
+    thrice, once, unseen, stranger = (score for _, score in rows(scored.select("doc_id", "log_likelihood")))
+    assert thrice - once == pytest.approx(np.log(3)) and stranger < unseen < once
+
+
 def test_held_out_text_scores_far_better_than_the_same_words_shuffled(spark, model):
     words = counting(1000)
     docs = documents(spark, [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))])
