@@ -1,12 +1,11 @@
 """Sampling a corpus so that its tokens meet target shares by source, language, topic or any other columns at once.
 
-Spark adds up the tokens of each combination of levels. That table, whose size the targets bound, is raked to the
+Spark adds up the tokens of each combination of levels that occurs. That table, however large, is raked to the
 targets, which gives each combination a sampling probability. No document is shuffled or repeated.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid.llm.models.raking import rake
+from nichegrid.llm.table_raking import rake_cells
 from nichegrid.llm.tables import uniform, with_fields
 from nichegrid.llm.words import Words, hash_strings, map_texts
+from nichegrid.operators.joins import lookup
 
-# The table of all combinations of levels is collected and broadcast, so targets that span more are refused.
-MAX_CELLS = 2_000_000
+# Up to this many combinations of levels are raked in the application. More are raked in Spark, to the same result.
+MAX_COLLECTED_CELLS = 2_000_000
 
 _MIN_CONTENT_LETTERS = 7
 
@@ -37,20 +37,45 @@ class Target:
     weights: Mapping[str, float]
     rest: float = 0.0
 
-    def level_weights(self) -> np.ndarray:
-        return np.array([self.rest, *self.weights.values()], np.float64)
-
     def level(self) -> Column:
+        value = F.col(self.column).cast("string")
+        return F.when(self._place(value) > 0, value)
+
+    def weigh(self, cells: DataFrame, level: str, weight: str) -> DataFrame:
+        """Add a column named ``weight`` for the levels in the column named ``level``."""
+        weights = F.lit([float(wanted) for wanted in (self.rest, *self.weights.values())])
+        return cells.withColumn(weight, F.get(weights, self._place(F.col(level))))
+
+    def _place(self, value: Column) -> Column:
         named = F.lit(list(self.weights)).cast("array<string>")
-        return F.coalesce(F.array_position(named, F.col(self.column).cast("string")), F.lit(0))
+        return F.coalesce(F.array_position(named, value), F.lit(0)).cast("int")
+
+
+@dataclass(frozen=True)
+class TableTarget:
+    """A target whose ``weights`` are a table of any size, with one ``weight`` for each ``level``.
+
+    A level is a value of the column as text, or null. One that is not in the table has weight 0.
+    """
+
+    column: str
+    weights: DataFrame
+
+    def level(self) -> Column:
+        return F.col(self.column).cast("string")
+
+    def weigh(self, cells: DataFrame, level: str, weight: str) -> DataFrame:
+        """Add a column named ``weight`` for the levels in the column named ``level``."""
+        weights = self.weights.selectExpr(f"level AS {level}", f"double(weight) AS {weight}")
+        return lookup(cells, weights, [level], "left").fillna({weight: 0.0})
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The sampling ``probability`` of each ``cell``, or combination of levels, that occurs in a corpus."""
+    """The sampling ``probability`` of each cell, or combination of ``level_0``, ``level_1`` and so on, in a corpus."""
 
-    targets: Sequence[Target]
-    probabilities: pa.Table
+    targets: Sequence[Target | TableTarget]
+    probabilities: DataFrame
 
 
 def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
@@ -71,33 +96,35 @@ def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
     return with_fields(docs, map_texts(profile, "n_tokens bigint, topic bigint"))
 
 
-def tempered_target(docs: DataFrame, column: str, exponent: float, max_levels: int = 100) -> Target:
+def tempered_target(docs: DataFrame, column: str, exponent: float) -> TableTarget:
     """Weights in proportion to each value's ``n_tokens`` raised to ``exponent``: 1 keeps the shares, 0 evens them out.
 
-    The ``max_levels`` largest values are named. The others, with the nulls, count together as one more.
+    Every value is a level of its own, however many there are, and the nulls are one more.
     """
-    sizes = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(_tokens()).alias("tokens"))
-    named = dict(sizes.where("value IS NOT NULL").orderBy(F.desc("tokens"), "value").limit(max_levels).collect())
-    rest = (docs.agg(F.sum(_tokens())).first()[0] or 0) - sum(named.values())
-    weights = {value: max(tokens, 1) ** exponent for value, tokens in named.items()}
-    return Target(column, weights, max(rest, 1) ** exponent)
+    weight = F.pow(F.greatest(F.sum(_tokens()), F.lit(1)), float(exponent))
+    return TableTarget(column, docs.groupBy(F.col(column).cast("string").alias("level")).agg(weight.alias("weight")))
 
 
-def fit_mixture(docs: DataFrame, targets: Sequence[Target], token_share: float) -> Mixture:
+def fit_mixture(
+    docs: DataFrame,
+    targets: Sequence[Target | TableTarget],
+    token_share: float,
+    max_collected: int = MAX_COLLECTED_CELLS,
+) -> Mixture:
     """The probabilities with which a sample holds ``token_share`` of all ``n_tokens`` and meets every target.
 
     A level with fewer tokens than its target asks for is taken whole, and the other levels make up the difference. A
     level of weight 0 is left out. If the targets contradict each other, the first one prevails.
     """
-    shape = [len(target.weights) + 1 for target in targets]
-    if not targets or math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"there must be a target, and at most {MAX_CELLS} combinations of levels")
+    if not targets:
+        raise ValueError("there must be a target")
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
-    cells = docs.groupBy(_cell(targets).alias("cell")).agg(F.sum(_tokens()).alias("tokens")).toArrow().sort_by("cell")
-    tokens, levels = cells["tokens"].to_numpy().astype(np.float64), np.unravel_index(cells["cell"].to_numpy(), shape)
-    chances = rake(tokens, levels, [target.level_weights() for target in targets], token_share * tokens.sum())
-    return Mixture(targets, pa.table({"cell": cells["cell"], "probability": chances}))
+    cells = docs.select(*_levels(targets).values(), _tokens().alias("tokens"))
+    cells = cells.groupBy(*_levels(targets)).agg(F.sum("tokens").alias("tokens"))
+    for i, target in enumerate(targets):
+        cells = target.weigh(cells, f"level_{i}", f"weight_{i}")
+    return Mixture(targets, rake_cells(cells, len(targets), token_share, max_collected))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -107,12 +134,10 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     Documents without tokens are drawn like the others of their cell, and cells that the mixture was not fitted to have
     probability 0. Input columns that bear the name of a result are replaced.
     """
-    cells = docs.sparkSession.createDataFrame(mixture.probabilities)
-    lot = uniform(f"mixture {seed}", "doc_id", "n_tokens")
+    levels, lot = _levels(mixture.targets), uniform(f"mixture {seed}", "doc_id", "n_tokens")
+    placed = docs.drop("probability", "kept").select(F.struct("*").alias("doc"), *levels.values(), lot.alias("lot"))
     return (
-        docs.drop("probability", "kept")
-        .select(F.struct("*").alias("doc"), _cell(mixture.targets).alias("cell"), lot.alias("lot"))
-        .join(F.broadcast(cells), "cell", "left")
+        lookup(placed, mixture.probabilities, list(levels), "left")
         .fillna({"probability": 0.0})
         .selectExpr("doc.*", "probability", "lot < probability AS kept")
     )
@@ -123,8 +148,5 @@ def _tokens() -> Column:
     return F.greatest("n_tokens", F.lit(0)).cast("long")
 
 
-def _cell(targets: Sequence[Target]) -> Column:
-    cell = F.lit(0).cast("long")
-    for target in targets:
-        cell = cell * (len(target.weights) + 1) + target.level()
-    return cell
+def _levels(targets: Sequence[Target | TableTarget]) -> dict[str, Column]:
+    return {f"level_{i}": target.level().alias(f"level_{i}") for i, target in enumerate(targets)}

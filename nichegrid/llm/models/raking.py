@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_TOLERANCE = 1e-9
-_MAX_SWEEPS = 2_000
-_LOG_LIMIT = 200.0
+TOLERANCE = 1e-9
+MAX_SWEEPS = 2_000
+LOG_LIMIT = 200.0
 
 
 def attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
@@ -46,12 +46,12 @@ def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.
         for level, goals in dimensions:
             expected = np.bincount(level, tokens * np.exp(np.minimum(log_factors, 0)), len(goals))
             steps = np.log(np.divide(goals, expected, out=np.ones(len(goals)), where=(goals > 0) & (expected > 0)))
-            np.clip(log_factors + steps[level], -_LOG_LIMIT, _LOG_LIMIT, out=log_factors)
+            np.clip(log_factors + steps[level], -LOG_LIMIT, LOG_LIMIT, out=log_factors)
             largest = max(largest, np.abs(steps).max())
         return largest
 
     for dimensions in (margins[::-1], margins[:1]):
-        for _ in range(_MAX_SWEEPS):
-            if sweep(dimensions) < _TOLERANCE:
+        for _ in range(MAX_SWEEPS):
+            if sweep(dimensions) < TOLERANCE:
                 break
     return np.exp(np.minimum(log_factors, 0)) * is_wanted

@@ -51,10 +51,38 @@ def test_a_sample_has_the_wanted_shares_along_every_column(spark):
     assert rows(draw_mixture(docs.repartition(5), mixture)) == rows(draw_mixture(docs, mixture))
 
 
-def test_tempering_flattens_shares_and_pools_the_smallest_levels(spark):
+def test_tempering_flattens_the_share_of_every_level(spark):
     sizes = [("a", 100), ("a", 300), ("b", 100), ("c", 9), (None, 16), ("d", None)]
     docs = frame(spark, "source string, n_tokens bigint", sizes)
-    assert tempered_target(docs, "source", 0.5, max_levels=2) == Target("source", {"a": 20, "b": 10}, 5)
+    assert dict(tempered_target(docs, "source", 0.5).weights.collect()) == {"a": 20, "b": 10, "c": 3, None: 4, "d": 1}
+
+
+def test_small_sources_are_lifted_however_many_there_are(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "string(id) AS source", "if(id < 50, 400, 100) AS n_tokens")
+    drawn = draw_mixture(docs, fit_mixture(docs, [tempered_target(docs, "source", 0.5)], 0.5))
+    # Half of 35,000 tokens is divided by weights of 20 and 10 that add up to 2,500: 140 of 400, and 70 of 100.
+    assert [row.probability for row in drawn.orderBy("doc_id").collect()] == pytest.approx([0.35] * 50 + [0.7] * 150)
+
+
+def test_only_the_combinations_that_occur_are_raked(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "id AS source", "id AS lang", "id AS topic", "50 AS n_tokens")
+    targets = [tempered_target(docs, column, 0.5) for column in ("source", "lang", "topic")]
+    drawn = draw_mixture(docs, fit_mixture(docs, targets, 0.5)).collect()
+    assert [row.probability for row in drawn] == pytest.approx([0.5] * 200)
+
+
+def test_cells_too_many_to_collect_are_raked_to_the_same_probabilities(spark):
+    sizes = {"a": (900, 800), None: (400, 380), "tiny": (2, 2), "empty": (0, None)}
+    cells = [(source, lang, n) for source, pair in sizes.items() for lang, n in zip(("en", None, "xx"), (*pair, 5))]
+    docs = frame(spark, PROFILES, [(key, source, lang, 0, n) for key, (source, lang, n) in enumerate(cells)])
+    targets = [tempered_target(docs, "source", 0), Target("lang", {"xx": 0}, rest=1)]
+    docs = docs.withColumn("topic", (docs.lang.isNull() | (docs.source == "tiny").eqNullSafe(True)).cast("long"))
+    targets.append(Target("topic", {"0": 3, "1": 2}))
+    collected, in_spark = (
+        dict(draw_mixture(docs, fit_mixture(docs, targets, 0.2, limit)).select("doc_id", "probability").collect())
+        for limit in (100, 2)
+    )
+    assert in_spark == pytest.approx(collected) and (in_spark[2], in_spark[6]) == pytest.approx((0, 1))
 
 
 def test_documents_that_dwell_on_the_same_words_share_a_topic(spark):
