@@ -22,6 +22,9 @@ QUERIES = (
     queries.url_verdicts,
     queries.source_mixture,
     queries.secret_spans,
+    queries.token_alignment,
+    queries.deduplicated_lines,
+    queries.benchmark_search,
 )
 
 

@@ -1,6 +1,6 @@
 """Each operator with its production settings, as a function of ``(spark, folder)`` over the whole corpus tables.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``<table>.parquet``.
+The folder holds ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from nichegrid.errors import MissingInputError
 from nichegrid.llm import (
+    alignment,
     importance,
+    lexical_search,
+    line_dedup,
     mixing,
     near_duplicates,
     neighbours,
@@ -23,6 +26,7 @@ from nichegrid.llm import (
     toxicity,
     url_filter,
 )
+from nichegrid.llm.byte_tokens import ByteLevelBpe, SentencePieces
 from nichegrid.llm.secret_samples import bootstrap_samples
 from nichegrid.llm.tables import labelled_texts, read_documents, read_table, stored
 from nichegrid.llm.tokenizing import TextEncoder
@@ -43,11 +47,24 @@ MIXTURE_EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 MAX_TARGET_DOCUMENTS = 200_000
 
 
-def word_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
-    """The 49k word-level BPE tokenizer from a folder, by default ``$TOKENIZER_DIR``. Documents end with id 1."""
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a tokenizer's file in a folder, by default ``$TOKENIZER_DIR``."""
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
-        raise MissingInputError("set TOKENIZER_DIR to the folder that holds word_bpe_49k.json")
-    return TextEncoder(os.path.join(folder, "word_bpe_49k.json"), end_id=1, word_level=True)
+        raise MissingInputError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def word_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
+    """The 49k word-level BPE tokenizer. Documents end with id 1."""
+    return TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1, word_level=True)
+
+
+def aligned_tokenizers(tokenizer_dir: str | None = None) -> tuple[ByteLevelBpe, SentencePieces]:
+    """The 50k byte-level BPE tokenizer and the 32k SentencePiece model."""
+    return (
+        ByteLevelBpe(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)),
+        SentencePieces(tokenizer_file("piece_bpe_32k.model", tokenizer_dir)),
+    )
 
 
 def tempered_mixture(profiles: DataFrame) -> mixing.Mixture:
@@ -140,3 +157,27 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         counted(secret_scan.CANDIDATE.kind),
     )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are in the whole corpus."""
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+    aligned = alignment.align_documents(docs, *aligned_tokenizers(), [*sizes, "groups", "pairs", "times"])
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    aligned = stored(aligned.select("doc_id", *sizes, digest, "pairs", "times"), "aligned")
+    rated = alignment.rate_links(aligned, alignment.count_pairs(aligned))
+    return rated.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines every document loses for being shared by five documents or more, and a digest of what is left."""
+    shared = line_dedup.SharedLines(min_chars=40, min_documents=5, keeper="largest")
+    cleaned = line_dedup.drop_shared_lines(read_documents(spark, sf_dir).select("doc_id", "text"), shared)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25."""
+    items, scoring = read_table(spark, sf_dir, "benchmark"), lexical_search.Bm25(k1_tenths=12, b_percent=25)
+    return lexical_search.rank_documents(items, read_documents(spark, sf_dir), 20, scoring)

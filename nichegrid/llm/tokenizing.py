@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from nichegrid.llm.words import Words
+from nichegrid.llm.words import Words, cut, joined
 
 ID_TYPE = np.dtype("<u4")
 
@@ -69,8 +69,8 @@ class TextEncoder:
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
         parts = _letters_and_marks(words.distinct).dictionary_encode()
-        of_words = _joined(self._ids_of(parts.dictionary).take(parts.indices), np.arange(0, len(parts) + 1, 2))
-        return _joined(of_words.take(words.codes), words.bounds).to_pylist()
+        of_words = joined(self._ids_of(parts.dictionary).take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        return joined(of_words.take(words.codes), words.bounds).to_pylist()
 
     def _ids_of(self, parts: pa.Array) -> pa.Array:
         known = self._known if len(self._known) <= _REMEMBERED_PARTS else _KNOWN_PARTS.empty_table()
@@ -90,7 +90,7 @@ class TextEncoder:
         ends = (np.flatnonzero(self._ends_word[np.frombuffer(encoded, ID_TYPE)]) + 1) * ID_TYPE.itemsize
         if len(ends) != len(words):
             return pa.array(self._each(words), pa.large_binary())
-        return _cut(encoded, ends, pa.large_binary())
+        return cut(encoded, ends, pa.large_binary())
 
 
 def _letters_and_marks(words: pa.Array) -> pa.Array:
@@ -99,14 +99,5 @@ def _letters_and_marks(words: pa.Array) -> pa.Array:
     letters = pc.ascii_rtrim(words, _TRAILING_MARKS)
     is_plain = pc.match_substring_regex(letters, _PLAIN_LETTERS)
     lengths, heads = (pc.binary_length(part).to_numpy() for part in (words, pc.if_else(is_plain, letters, words)))
-    content = _joined(pc.if_else(is_plain, pc.ascii_lower(words), words), np.array([0, len(words)]))[0].as_buffer()
-    return _cut(content, np.cumsum(np.column_stack([heads, lengths - heads])), pa.large_string())
-
-
-def _cut(content: bytes | pa.Buffer, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(content)])
-
-
-def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The values between each two ``bounds``, end to end."""
-    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, values), pa.scalar("", values.type))
+    content = joined(pc.if_else(is_plain, pc.ascii_lower(words), words), np.array([0, len(words)]))[0].as_buffer()
+    return cut(content, np.cumsum(np.column_stack([heads, lengths - heads])), pa.large_string())

@@ -25,10 +25,10 @@ CHUNK_BYTES = 4 << 20
 _CHAIN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of about ``CHUNK_BYTES``. No text is cut, however long it is."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive slices of about ``chunk_bytes``. No text is cut, however long it is."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // chunk_bytes, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -37,14 +37,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
 
 
-def map_texts(describe: Callable[[pa.Array], Mapping[str, Any]], fields: str) -> Column:
+def map_texts(describe: Callable[[pa.Array], Mapping[str, Any]], fields: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A struct of ``fields`` for each row's ``text``. ``describe`` gets a chunk of texts, nulls as empty ones."""
     struct = DataType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(struct))
 
     def records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for chunk in chunks(texts):
+            for chunk in chunks(texts, chunk_bytes):
                 values = describe(texts[chunk].fill_null(""))
                 arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
@@ -52,6 +52,24 @@ def map_texts(describe: Callable[[pa.Array], Mapping[str, Any]], fields: str) ->
     return F.arrow_udf(records, struct)("text")
 
 
+def content_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binaries end to end, with where each starts and where the last ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut(content: bytes | np.ndarray | pa.Buffer, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Bytes as large strings or large binaries that end at ``ends``."""
+    return pa.Array.from_buffers(kind, len(ends), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(content)])
+
+
+def joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The values between each two ``bounds``, end to end."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, values), pa.scalar("", values.type))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(strings.cast(pa.binary()))), np.uint64, len(strings))

@@ -5,11 +5,15 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, rows
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -38,9 +42,9 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, DOCUMENTS, list(enumerate(texts)))
 
 
-def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
-    """``rows`` with further text columns: those named, and some of awkward names."""
-    return rows.select("*", *(F.lit("clash").alias(name) for name in (*names, "a.b", "doc", "count", "lot")))
+def with_clashes(table: DataFrame, *names: str) -> DataFrame:
+    """``table`` with further text columns: those named, and some of awkward names."""
+    return table.select("*", *(F.lit("clash").alias(name) for name in (*names, "a.b", "doc", "count", "lot")))
 
 
 def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:
@@ -49,3 +53,23 @@ def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def write_documents(folder: Path, docs: Iterable[tuple[int | None, str | None]]) -> str:
+    """Store ids and texts as the ``documents`` table of a folder."""
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in docs], schema)
+    pq.write_table(table, folder / "documents.parquet")
+    return str(folder)
+
+
+def column(folder: str, table: str, name: str) -> list:
+    return pq.read_table(f"{folder}/{table}.parquet")[name].to_pylist()
+
+
+def stated(statement: str, folder: str, *tables: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over some tables of a folder."""
+    with duckdb.connect() as connection:
+        for table in tables:
+            connection.register(table, pq.read_table(f"{folder}/{table}.parquet"))
+        return rows(connection.sql(statement).to_arrow_table())

@@ -12,7 +12,7 @@ import corpus_pipeline
 from nichegrid.llm import queries
 from nichegrid.llm.tables import stored
 from tests.builders import frame, rows
-from tests.llm.corpus import ODD_ROWS, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, column, prose, with_clashes
 from tests.llm.test_near_duplicates import TRIPLES, brute_force, edited
 from tests.llm.test_neighbours import cosines
 
@@ -23,10 +23,6 @@ def write_labels(spark, folder, labels):
     pq.write_table(frame(spark, "doc_id bigint, quality int", labels).toArrow(), folder / "labels.parquet")
 
 
-def column(sample_dir, table, name):
-    return pq.read_table(f"{sample_dir}/{table}.parquet")[name].to_pylist()
-
-
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {key: prose(key, 150) for key in range(100, 400)}
     junk = {key: prose(key, 150).replace(" ", "$$ ") for key in range(400, 440)}  # spoilt on purpose
