@@ -7,13 +7,16 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from nichegrid import storage
 from nichegrid.errors import NicheGridError
 
 SESSION_DEFAULTS = {
@@ -32,6 +35,7 @@ SESSION_DEFAULTS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _scratch_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,8 +70,22 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared scratch folder that nothing uses yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, in the innermost ``scratch_scope`` or else in the shared scratch folder."""
+    return f"{_scope.get() or scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Yield a new folder that takes every ``scratch_folder`` of the block, and is removed with them however it ends.
+
+    Results that read from there must be written out before that. Other threads and other runs are not affected.
+    """
+    with storage.staging(spark, scratch_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield folder
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -88,5 +106,5 @@ def shuffle_width(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs together and return their results in order. All end before a failure is raised."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
