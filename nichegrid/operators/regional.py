@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichegrid.functions.geo import tenths
-from nichegrid.functions.numbers import finite_or_null
 from nichegrid.operators.counts import total
 from nichegrid.operators.joins import broadcast_if_small, lookup
+from nichegrid.sources.archives import archive_heads, archive_months, archive_values
 
 # The map is summed in blocks of 2^8 tenths of a degree a side. The outermost blocks, off the globe, have no end.
 _BLOCK_BITS = 8
@@ -22,18 +22,18 @@ _LAST_BLOCK = 16
 
 RECTANGLES_PER_TASK = 500_000
 
+_POSITION = "shiftleft(bigint(yi), 32) + xi"
 
-def regional_series(counts: DataFrame, slices: DataFrame, rectangles_per_task: int = RECTANGLES_PER_TASK) -> DataFrame:
+
+def regional_series(counts: DataFrame, decoded: DataFrame, rectangles_per_task: int = RECTANGLES_PER_TASK) -> DataFrame:
     """Per archive and month, the count-weighted temperature over the recorded cells within the archive's bounds.
 
-    ``slices`` is a stored result of ``decode_archives``.
+    ``decoded`` is a stored result of ``decode_archives``.
     """
     cells = total(counts, tenths("lng").alias("x"), tenths("lat").alias("y"))
-    caught = _rectangle_totals(cells, _catchments(slices), rectangles_per_task)
-    values = slices.where("problem IS NULL").selectExpr(
-        "archive_id", "slot", "ym", "posexplode_outer(sst) AS (pos, sst)"
-    )
-    weighed = values.withColumn("sst", finite_or_null("sst")).join(caught, ["archive_id", "pos"], "left")
+    caught = _rectangle_totals(cells, _catchments(decoded), rectangles_per_task)
+    values = archive_values(decoded).withColumn("pos", F.expr(_POSITION)).join(caught, ["archive_id", "pos"])
+    weighed = archive_months(decoded).unionByName(values, allowMissingColumns=True)
     weight = "sum(n) FILTER (WHERE sst IS NOT NULL)"
     return weighed.groupBy("archive_id", "slot", "ym").agg(
         F.expr("coalesce(sum(cells), 0) AS n_cells"),
@@ -42,13 +42,12 @@ def regional_series(counts: DataFrame, slices: DataFrame, rectangles_per_task: i
     )
 
 
-def _catchments(slices: DataFrame) -> DataFrame:
+def _catchments(decoded: DataFrame) -> DataFrame:
     """Per archive and grid point ``pos``, the half-open ranges of whole tenths that are nearest to it."""
-    axes = slices.where("slot = 0").selectExpr("archive_id", "lats", "lons", "size(lons) AS width")
-    axes = _with_spans(_with_spans(axes, "lats", "y"), "lons", "x")
+    axes = _with_spans(_with_spans(archive_heads(decoded), "lats", "y"), "lons", "x")
     points = axes.selectExpr("*", "inline(y_spans)").selectExpr("*", "inline(x_spans)")
     return points.where("y_start < y_stop AND x_start < x_stop").selectExpr(
-        "archive_id", "yi * width + xi AS pos", "y_start", "y_stop", "x_start", "x_stop"
+        "archive_id", f"{_POSITION} AS pos", "y_start", "y_stop", "x_start", "x_stop"
     )
 
 
@@ -82,7 +81,7 @@ def _rectangle_totals(cells: DataFrame, rectangles: DataFrame, rectangles_per_ta
     dealt = lookup(rectangles, load, block).selectExpr("*", "pmod(xxhash64(archive_id, pos), shares) AS share")
     copied = lookup(cells, load, block).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share").drop("shares")
     together = dealt.groupBy(*block, "share").cogroup(copied.groupBy(*block, "share"))
-    parts = together.applyInArrow(_sum_rectangles, "archive_id bigint, pos int, cells bigint, n bigint")
+    parts = together.applyInArrow(_sum_rectangles, "archive_id bigint, pos bigint, cells bigint, n bigint")
     return parts.groupBy("archive_id", "pos").agg(F.expr("sum(cells) AS cells"), F.expr("sum(n) AS n"))
 
 

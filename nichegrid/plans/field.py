@@ -8,7 +8,9 @@ longitudes, from which an update merges the axes without reading the values of a
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -65,16 +67,10 @@ def store_field(
     """Build the field from ``start_month`` to ``as_of`` in place of an earlier one."""
     spark, months = listing.sparkSession, month_range(start_month, as_of)
     keys = _sampled_keys(listing, months, stride)
-
-    def write_axes(month_axes: DataFrame, target: str) -> list[str]:
-        found, grid = _merged(month_axes)
-        _write_axes(spark, target, found, grid)
-        return found
-
     with storage.replacing(spark, folder) as new:
         _write_months(_blocks(blocks, keys), keys, f"{new}/values")
-        axes = _month_axes(spark, f"{new}/values")
-        found, _ = concurrently(spark, lambda: write_axes(axes, new), lambda: axes.write.parquet(f"{new}/month_axes"))
+        found, grid = _merged(store_table(_month_axes(spark, f"{new}/values"), f"{new}/month_axes"))
+        _write_axes(spark, new, found, grid)
     return FieldReport(found, report_skipped(months, found))
 
 
@@ -82,18 +78,25 @@ def store_archive_field(payloads: DataFrame, folder: str) -> FieldReport:
     """Replace the field by one made of all readable array archives; ``unreadable_archives`` lists the rest.
 
     The axes are the union of the archives' own. Where several give a value for a month and place, it is their mean.
+    ``update_field`` can go on from such a field: it keeps the archived months for which no daily grid is listed.
     """
-    spark, slices = payloads.sparkSession, materialize(archives.decode_archives(payloads))
-    months, grid = grid_of(archives.archive_coordinates(slices))
+    spark, decoded = payloads.sparkSession, materialize(archives.decode_archives(payloads))
+    about = materialize(decoded.where("slot IS NULL"))
+    heads, unreadable = archives.archive_heads(about), archives.unreadable_archives(about)
+    (months, grid), (skipped, problem) = concurrently(
+        spark,
+        lambda: grid_of(_apart(archives.month_axes(heads))),
+        lambda: unreadable.selectExpr("count(*)", "min(problem)").first(),
+    )
     if grid is None:
-        raise MissingInputError("no archive holds a readable grid")
-    unreadable = archives.unreadable_archives(slices)
-    if skipped := unreadable.count():
+        raise MissingInputError("no archive holds a readable grid" + (f" ({problem})" if skipped else ""))
+    if skipped:
         log.warning("%d unreadable archives are left out; see %s/unreadable_archives", skipped, folder)
     with storage.replacing(spark, folder) as new:
         concurrently(
             spark,
-            lambda: _write_values(archives.archive_means(slices), f"{new}/values"),
+            lambda: archives.archive_means(decoded, heads).write.partitionBy("ym").parquet(f"{new}/values"),
+            lambda: archives.month_axes(heads).write.parquet(f"{new}/month_axes"),
             lambda: _write_axes(spark, new, months, grid),
             lambda: unreadable.write.parquet(f"{new}/unreadable_archives"),
         )
@@ -121,7 +124,7 @@ def update_field(
         for month, keys in _sampled_keys(listing, months, stride).items()
         if keys != (storage.read_json(spark, f"{values}/ym={month}/{_SAMPLED_KEYS}") or [])
     }
-    axes_path = storage.require(spark, f"{folder}/month_axes", "a field built from daily grids")
+    axes_path = storage.require(spark, f"{folder}/month_axes", "the axes of the field's months")
     month_axes = spark.read.schema(_MONTH_AXES_SCHEMA).parquet(axes_path)
     if changed:
         with storage.replacing_in(spark, values, served=True, together=False) as staged:
@@ -146,6 +149,19 @@ def read_field(spark: SparkSession, folder: str) -> Field:
     return Field.of(months, Grid(lats, lons), means)
 
 
+def month_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each stored month, a text that changes whenever the month is written again or the grid changes.
+
+    No value is read: Spark gives the files of every write names of their own.
+    """
+    points = _read_axis(spark, folder, "lats").unionByName(_read_axis(spark, folder, "lons"), allowMissingColumns=True)
+    grid, files = points.selectExpr("bit_xor(xxhash64(lat IS NULL, lat, lon))").first()[0], defaultdict(list)
+    for path in sorted(spark.read.schema(_VALUES_SCHEMA).parquet(f"{folder}/values").inputFiles()):
+        *_, partition, name = path.split("/")
+        files[partition.removeprefix("ym=")].append(name)
+    return {month: hashlib.sha256(f"{grid} {names}".encode()).hexdigest()[:16] for month, names in files.items()}
+
+
 def _sampled_keys(listing: DataFrame, months: Sequence[str], stride: int) -> dict[str, list[str]]:
     """The sampled files of each month: a handful of names per calendar month, whatever the size of the grids."""
     keys: dict[str, list[str]] = {month: [] for month in months}
@@ -159,14 +175,11 @@ def _blocks(blocks: DataFrame, keys: Mapping[str, list[str]]) -> DataFrame:
     return blocks_of(blocks, blocks.sparkSession.createDataFrame(files))
 
 
-def _write_values(means: DataFrame, target: str) -> None:
-    means.hint("rebalance", "ym").write.mode("append").partitionBy("ym").parquet(target)
-
-
 def _write_months(blocks: DataFrame, keys: Mapping[str, list[str]], target: str) -> None:
     """Land is written too, without a temperature, so that a month's values give its axes."""
     spark = blocks.sparkSession
-    _write_values(monthly_means(monthly_readings(blocks)).drop("n_readings"), target)
+    means = monthly_means(monthly_readings(blocks)).drop("n_readings")
+    means.hint("rebalance", "ym").write.mode("append").partitionBy("ym").parquet(target)
     notes = (partial(storage.write_json, spark, f"{target}/ym={ym}/{_SAMPLED_KEYS}", keys[ym]) for ym in keys)
     concurrently(spark, *notes)
 
@@ -177,8 +190,12 @@ def _month_axes(spark: SparkSession, values: str) -> DataFrame:
     return cells.selectExpr("ym", "stack(2, lat, NULL, NULL, lon) AS (lat, lon)").distinct()
 
 
+def _apart(month_axes: DataFrame) -> DataFrame:
+    return month_axes.selectExpr("stack(2, ym, NULL, NULL, NULL, lat, lon) AS (ym, lat, lon)")
+
+
 def _merged(month_axes: DataFrame) -> tuple[list[str], Grid]:
-    return months_and_grid(month_axes.selectExpr("stack(2, ym, NULL, NULL, NULL, lat, lon) AS (ym, lat, lon)"))
+    return months_and_grid(_apart(month_axes))
 
 
 def _axis_tables(spark: SparkSession, months: Sequence[str], grid: Grid) -> dict[str, DataFrame]:

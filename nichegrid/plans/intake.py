@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from nichegrid.sources import archives, checklist, density, grids
 from nichegrid.sources.landing import SCHEMAS
 from nichegrid.sources.occurrences import read_stored_dump
 
+log = logging.getLogger(__name__)
+
 
 def import_checklist(pages: DataFrame, folder: str) -> DataFrame:
     """Store the checklist's ``entries`` and its ``unreadable_pages``; returns the entries."""
@@ -32,7 +35,7 @@ def land_files(spark: SparkSession, downloads: str, folder: str, decoder: grids.
     - ``taxon_quotas.csv``: which higher taxa to publish, and how many species of each
     - ``checklist/taxon=<name>/skip=<offset>/*.json``: responses of the checklist service
     - ``density.json``: the coarse all-species grid as GeoJSON
-    - ``daily/YYYYMM/*.nc``: daily temperature grids
+    - ``daily/YYYYMM/*.nc``: daily temperature grids; ``undecodable_grids`` lists those that give no blocks
     - ``archives/*.npz``: regional monthly grids
     """
     found, tables = storage.children(spark, downloads), {}
@@ -45,12 +48,17 @@ def land_files(spark: SparkSession, downloads: str, folder: str, decoder: grids.
         tables["density_features"] = density.read_feature_collection(spark, f"{downloads}/density.json")
     if "daily" in found:
         files = grids.read_grid_files(spark, downloads)
-        tables |= {"sst_files": files.drop("content"), "sst_blocks": grids.decode_grid_files(files, decoder)}
+        blocks = materialize(grids.decode_grid_files(files, decoder))
+        tables["sst_files"] = files.drop("content")
+        tables["sst_blocks"] = blocks.where("problem IS NULL").drop("problem")
+        tables["undecodable_grids"] = blocks.where("problem IS NOT NULL").select("file_key", "problem")
     if "archives" in found:
-        tables["field_archives"] = archives.read_archive_files(spark, f"{downloads}/archives")
+        tables["field_archives"] = archives.read_archive_files(spark, f"{downloads}/archives").drop("path")
     if not tables:
         raise MissingInputError(f"no quotas, checklist, density grid, daily grids or archives in {downloads}")
-    store_tables(folder, {f"{name}.parquet": rows for name, rows in tables.items()})
+    landed = store_tables(folder, {f"{name}.parquet": rows for name, rows in tables.items()})
+    if "daily" in found and (skipped := landed["undecodable_grids.parquet"].count()):
+        log.warning("%d daily grids could not be decoded; see %s/undecodable_grids.parquet", skipped, folder)
     return list(tables)
 
 
@@ -64,12 +72,12 @@ def ingest_daily_grids(listing: DataFrame, blocks: DataFrame, folder: str) -> Da
 
 def import_field_archives(payloads: DataFrame, folder: str) -> DataFrame:
     """Store the archives' ``values``, ``months`` and ``axes``, and the ``unreadable_archives``; returns the values."""
-    slices = materialize(archives.decode_archives(payloads))
+    decoded = materialize(archives.decode_archives(payloads))
     tables = {
-        "values": archives.archive_values(slices),
-        "months": archives.archive_months(slices),
-        "axes": archives.archive_axes(slices),
-        "unreadable_archives": archives.unreadable_archives(slices),
+        "values": archives.archive_values(decoded),
+        "months": archives.archive_months(decoded),
+        "axes": archives.archive_axes(decoded),
+        "unreadable_archives": archives.unreadable_archives(decoded),
     }
     return store_tables(folder, tables)["values"]
 

@@ -1,108 +1,191 @@
-"""NumPy archives of regional monthly grids, each with axes of its own."""
+"""NumPy archives of monthly grids, regional or global, each with axes of its own.
+
+An archive is one compressed stream, so one task inflates it. That task holds only a piece of one month at a time, and
+the pieces are dealt out while they are still compact arrays. Turning them into rows, which costs far more, is then the
+work of many tasks.
+"""
 
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy
+from numpy.lib.npyio import NpzFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from nichegrid import storage
 from nichegrid.functions.numbers import finite_or_null, is_finite
+from nichegrid.operators.joins import lookup, measured
+from nichegrid.session import shuffle_width
+
+VALUES_PER_PIECE = 250_000
 
-_SLICE = pa.schema(
+_DECODED = pa.schema(
     [
         ("archive_id", pa.int64()),
         ("problem", pa.string()),
+        ("months", pa.list_(pa.string())),
         ("slot", pa.int32()),
         ("ym", pa.string()),
+        ("rows", pa.list_(pa.int32())),
+        ("columns", pa.list_(pa.int32())),
         ("lats", pa.list_(pa.float64())),
         ("lons", pa.list_(pa.float64())),
         ("sst", pa.list_(pa.float64())),
     ]
 )
 _VALUES_PER_BATCH = 1_000_000
+_READ_BYTES = 1 << 20
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``.npz`` file, or those of a folder, as ``archive_id``, a hash of the file's name, and ``payload``."""
+    """One ``.npz`` file, or those of a folder, as ``archive_id``, a hash of the file's name, ``path`` and ``payload``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npz").load(folder)
-    return files.selectExpr("xxhash64(_metadata.file_name) AS archive_id", "content AS payload")
+    return files.selectExpr("xxhash64(_metadata.file_name) AS archive_id", "path", "content AS payload")
+
 
+def decode_archives(archives: DataFrame, values_per_piece: int = VALUES_PER_PIECE) -> DataFrame:
+    """Archives as rows of three kinds. One with a ``path`` is streamed from there, and its ``payload`` is not loaded.
 
-def decode_archives(archives: DataFrame) -> DataFrame:
-    """One row per month of each readable archive, with ascending axes, and one with a ``problem`` for any other."""
+    - An unreadable archive gives one row with its ``problem``.
+    - A readable one gives one row with its ``months`` and its ascending ``lats`` and ``lons``,
+    - and one for each rectangular piece of each month: its ``slot`` and ``ym``, its ``rows`` and ``columns`` as indices
+      on those axes, their ``lats`` and ``lons``, and ``sst`` row by row.
+    """
+    source, opened = ("path", storage.open_file) if "path" in archives.columns else ("payload", io.BytesIO)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending, values = [], 0
-            for archive_id, payload in zip(batch["archive_id"].to_pylist(), batch["payload"]):
-                for month in _monthly_slices(payload.as_py()):
-                    pending.append({"archive_id": archive_id, **month})
-                    values += len(month.get("sst", ()))
-                    if values >= _VALUES_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, _SLICE)
-                        pending, values = [], 0
-            yield pa.RecordBatch.from_pylist(pending, _SLICE)
-
-    return archives.select("archive_id", "payload").mapInArrow(decode, from_arrow_schema(_SLICE))
-
-
-def _monthly_slices(payload: bytes) -> Iterator[dict]:
+            for archive_id, archive in zip(batch["archive_id"].to_pylist(), batch[source]):
+                with opened(archive.as_py()) as file:
+                    for row in decode_archive(file, values_per_piece):
+                        pending.append({"archive_id": archive_id, **row})
+                        values += len(row.get("sst", ()))
+                        if values >= _VALUES_PER_BATCH:
+                            yield pa.RecordBatch.from_pylist(pending, _DECODED)
+                            pending, values = [], 0
+            yield pa.RecordBatch.from_pylist(pending, _DECODED)
+
+    decoded = archives.select("archive_id", source).mapInArrow(decode, from_arrow_schema(_DECODED))
+    corner = F.expr("get(rows, 0)"), F.expr("get(columns, 0)")
+    return decoded.repartition(shuffle_width(archives.sparkSession), "archive_id", "slot", *corner)
+
+
+def decode_archive(file: BinaryIO, values_per_piece: int) -> Iterator[dict]:
+    """The rows of one archive. Its values are read twice, as damage may show only in the checksum at their end."""
     try:
         # Without pickles an archive is only data: loading it cannot run code.
-        with np.load(io.BytesIO(payload), allow_pickle=False) as arrays:
-            months, sst = arrays["months"].astype(str), arrays["sst"]
-            lats, lons = arrays["lats"].astype("float64"), arrays["lons"].astype("float64")
-        flat_axes = months.ndim == lats.ndim == lons.ndim == 1
-        if not flat_axes or sst.dtype.kind not in "fiu" or sst.shape != (months.size, lats.size, lons.size):
-            raise ValueError(f"sst of shape {sst.shape} does not fit {months.shape}, {lats.shape}, {lons.shape}")
+        arrays = NpzFile(file, allow_pickle=False)
+        months, lats, lons = arrays["months"].astype(str), *(arrays[axis].astype("float64") for axis in ("lats", "lons"))
+        _check_values(arrays, months, lats, lons)
     except MemoryError:
         raise
     except Exception as error:  # damaged zip, zlib and array headers each fail in a way of their own
         yield {"problem": f"{type(error).__name__}: {error}"}
         return
-    rows, columns = np.argsort(lats, kind="stable"), np.argsort(lons, kind="stable")
-    for slot, ym in enumerate(months.tolist()):
-        values = sst[slot][np.ix_(rows, columns)].astype("float64").ravel()
-        yield {"slot": slot, "ym": ym, "lats": lats[rows], "lons": lons[columns], "sst": values}
+    yield {"months": months.tolist(), "lats": np.sort(lats, kind="stable"), "lons": np.sort(lons, kind="stable")}
+    rows, columns = (np.argsort(np.argsort(axis, kind="stable")).astype("int32") for axis in (lats, lons))
+    for slot, y, x, values in _pieces(arrays, values_per_piece):
+        place = {"rows": rows[y], "columns": columns[x], "lats": lats[y], "lons": lons[x]}
+        yield {"slot": slot, "ym": str(months[slot]), **place, "sst": values.astype("float64").ravel()}
+
+
+@contextmanager
+def _values(arrays: NpzFile) -> Iterator[tuple[BinaryIO, tuple[int, ...], bool, np.dtype]]:
+    """``sst`` as a stream of its elements, with its shape, whether its first axis varies fastest, and its type."""
+    with arrays.zip.open("sst.npy") as stream:
+        read_header = npy.read_array_header_1_0 if npy.read_magic(stream) == (1, 0) else npy.read_array_header_2_0
+        yield stream, *read_header(stream)
+
+
+def _check_values(arrays: NpzFile, *axes: np.ndarray) -> None:
+    with _values(arrays) as (stream, shape, _, kind):
+        if kind.kind not in "fiu" or [axis.shape for axis in axes] != [(size,) for size in shape]:
+            raise ValueError(f"{kind} values of shape {shape} do not fit axes of {[axis.shape for axis in axes]}")
+        if sum(map(len, iter(lambda: stream.read(_READ_BYTES), b""))) < math.prod(shape) * kind.itemsize:
+            raise EOFError("the values end early")
 
 
-def unreadable_archives(slices: DataFrame) -> DataFrame:
-    return slices.where("problem IS NOT NULL").select("archive_id", "problem")
+def _pieces(arrays: NpzFile, size: int) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
+    """The values in stored order, about ``size`` at a time: a month's slot, rows and columns, and what they hold."""
+    with _values(arrays) as (stream, (n_months, height, width), months_vary_fastest, kind):
 
+        def read(*shape: int) -> np.ndarray:
+            return np.frombuffer(stream.read(math.prod(shape) * kind.itemsize), kind).reshape(shape)
 
-def archive_months(slices: DataFrame) -> DataFrame:
-    return slices.where("problem IS NULL").select("archive_id", "slot", "ym")
+        def spans(length: int, values_each: int) -> list[slice]:
+            step = max(1, size // values_each)
+            return [slice(start, min(start + step, length)) for start in range(0, length, step)]
 
+        if not n_months * height * width:
+            return
+        if months_vary_fastest:
+            for x in spans(width, height * n_months):
+                for slot, values in enumerate(read(x.stop - x.start, height, n_months).T):
+                    yield slot, slice(None), x, values
+        else:
+            for slot in range(n_months):
+                for y in spans(height, width):
+                    yield slot, y, slice(None), read(y.stop - y.start, width)
 
-def archive_axes(slices: DataFrame) -> DataFrame:
+
+def unreadable_archives(decoded: DataFrame) -> DataFrame:
+    return decoded.where("problem IS NOT NULL").select("archive_id", "problem")
+
+
+def archive_heads(decoded: DataFrame) -> DataFrame:
+    """One row per readable archive, with its ``months`` as stored and its ascending ``lats`` and ``lons``."""
+    return decoded.where("months IS NOT NULL").select("archive_id", "months", "lats", "lons")
+
+
+def archive_months(decoded: DataFrame) -> DataFrame:
+    return archive_heads(decoded).selectExpr("archive_id", "posexplode(months) AS (slot, ym)")
+
+
+def archive_axes(decoded: DataFrame) -> DataFrame:
     """One row per archive, ``axis`` ('lat' or 'lon') and index ``idx``, with its ``coord``."""
-    axes = slices.where("slot = 0").selectExpr("archive_id", "explode(map('lat', lats, 'lon', lons)) AS (axis, points)")
+    axes = archive_heads(decoded).selectExpr("archive_id", "explode(map('lat', lats, 'lon', lons)) AS (axis, points)")
     return axes.selectExpr("archive_id", "axis", "posexplode(points) AS (idx, coord)")
 
 
-def archive_values(slices: DataFrame) -> DataFrame:
+def archive_values(decoded: DataFrame) -> DataFrame:
     """One row per archive, month and grid point; ``sst`` is null where the archive has no value."""
-    elements = slices.selectExpr("archive_id", "slot", "ym", "lats", "lons", "posexplode(sst) AS (pos, value)")
-    indexed = elements.selectExpr("*", "int(pos DIV size(lons)) AS yi", "pos % size(lons) AS xi")
-    return indexed.select(
-        "archive_id", "slot", "yi", "xi", "ym",
-        F.expr("lats[yi] AS lat"), F.expr("lons[xi] AS lon"), finite_or_null("value").alias("sst"),
+    elements = decoded.selectExpr("*", "posexplode(sst) AS (pos, value)")
+    placed = elements.selectExpr("*", "int(pos DIV size(lons)) AS y", "pos % size(lons) AS x").selectExpr(
+        "archive_id", "slot", "rows[y] AS yi", "columns[x] AS xi", "ym", "lats[y] AS lat", "lons[x] AS lon", "value AS sst"
     )
+    return placed.withColumn("sst", finite_or_null("sst"))
+
+
+def month_axes(heads: DataFrame) -> DataFrame:
+    """For each month ``ym`` of ``archive_heads``, one row of its own, one per finite ``lat`` and one per ``lon``."""
+    months = heads.selectExpr("explode(months) AS ym", "lats", "lons")
+    points = months.selectExpr("ym", "size(lats) AS height", "posexplode(concat(array(NULL), lats, lons)) AS (pos, at)")
+    finite = points.withColumn("at", finite_or_null("at") + 0.0)
+    return finite.selectExpr("ym", "if(pos <= height, at, NULL) AS lat", "if(pos > height, at, NULL) AS lon").distinct()
+
 
+def archive_means(decoded: DataFrame, heads: DataFrame) -> DataFrame:
+    """The mean ``sst``, or null, of all finite values for each ``ym`` and finite ``lat`` and ``lon``. Zero has no sign.
 
-def archive_coordinates(slices: DataFrame) -> DataFrame:
-    """Rows that each give a month ``ym``, a finite ``lat`` or a finite ``lon`` of some archive. Zero has no sign."""
-    points = archive_axes(slices).where(is_finite("coord"))
-    places = points.selectExpr(*(f"if(axis = '{axis}', coord + 0D, NULL) AS {axis}" for axis in ("lat", "lon")))
-    return archive_months(slices).select("ym").unionByName(places, allowMissingColumns=True)
+    A month is averaged only if its ``archive_heads`` allow two values for one place. Any other needs no shuffle.
+    """
+    repeats = (f"size(array_distinct(transform({axis}, at -> at + 0D))) < size({axis})" for axis in ("lats", "lons"))
+    months = heads.selectExpr("months", f"{' OR '.join(repeats)} AS repeats").selectExpr("explode(months) AS ym", "repeats")
+    shared = measured(months.groupBy("ym").agg(F.expr("count(*) > 1 OR bool_or(repeats) AS shared")).where("shared"))
 
+    def cells(how: str) -> DataFrame:
+        values = archive_values(lookup(decoded, shared, ["ym"], how)).where(is_finite("lat") & is_finite("lon"))
+        return values.selectExpr("ym", "lat + 0D AS lat", "lon + 0D AS lon", "sst")
 
-def archive_means(slices: DataFrame) -> DataFrame:
-    """The mean ``sst`` of all finite values that the archives hold for each ``ym``, ``lat`` and ``lon``."""
-    values = archive_values(slices).where(is_finite("lat") & is_finite("lon") & F.col("sst").isNotNull())
-    return values.groupBy("ym", F.expr("lat + 0D AS lat"), F.expr("lon + 0D AS lon")).agg(F.expr("avg(sst) AS sst"))
+    averaged = cells("left_semi").groupBy("ym", "lat", "lon").agg(F.expr("avg(sst) AS sst"))
+    return cells("left_anti").union(averaged.hint("rebalance", "ym"))

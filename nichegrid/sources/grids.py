@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import io
-import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nichegrid.errors import NicheGridError
 from nichegrid.functions.geo import wrap_longitude
@@ -87,9 +87,9 @@ def read_grid_files(spark: SparkSession, store: str) -> DataFrame:
 
 
 def decode_grid_files(files: DataFrame, decoder: GridDecoder = decode_netcdf, block_size: int = 128) -> DataFrame:
-    """Cut the surface of each grid file into blocks. A file that cannot be decoded is logged and gives none."""
+    """Cut the surface of each grid file into blocks. One that cannot be decoded gives a row with its ``problem``."""
     axis = pa.list_(pa.float32())
-    schema = pa.schema([("file_key", pa.string()), ("lat", axis), ("lon", axis), ("sst", axis)])
+    schema = pa.schema({"file_key": pa.string(), "lat": axis, "lon": axis, "sst": axis, "problem": pa.string()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,17 +100,19 @@ def decode_grid_files(files: DataFrame, decoder: GridDecoder = decode_netcdf, bl
                 except (NicheGridError, MemoryError):
                     raise
                 except Exception as error:
-                    logging.getLogger(__name__).warning("skipped %s: %r", key, error)
+                    problem = f"{type(error).__name__}: {error}"
+                    yield pa.RecordBatch.from_pylist([{"file_key": key, "problem": problem}], schema)
                     continue
                 for y in range(0, lat.size, block_size):
                     rows = slice(y, y + block_size)
                     columns = [slice(x, x + block_size) for x in range(0, lon.size, block_size)]
-                    strip = [(key, lat[rows], lon[span], surface[rows, span].ravel()) for span in columns]
+                    strip = [(key, lat[rows], lon[span], surface[rows, span].ravel(), None) for span in columns]
                     yield pa.record_batch(list(zip(*strip)), schema=schema)
 
     grids = files.where("endswith(file_key, '.nc')").select("file_key", "content")
-    blocks = grids.mapInArrow(cut, "file_key string, lat array<float>, lon array<float>, sst array<float>")
-    return blocks.selectExpr("xxhash64(file_key, lat, lon) AS block_id", "file_key", "0 AS zlev", "lat", "lon", "sst")
+    return grids.mapInArrow(cut, from_arrow_schema(schema)).selectExpr(
+        "xxhash64(file_key, lat, lon) AS block_id", "file_key", "0 AS zlev", "lat", "lon", "sst", "problem"
+    )
 
 
 def _first_level(values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:

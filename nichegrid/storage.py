@@ -12,7 +12,7 @@ import posixpath
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -71,6 +71,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
+def has_child(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether a name in a folder of any size ends in ``suffix``."""
+    fs, target = _locate(spark, folder)
+    entries = fs.listStatusIterator(target)
+    while entries.hasNext():
+        if entries.next().getPath().getName().endswith(suffix):
+            return True
+    return False
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    fs, target = _locate(spark, path)
+    return fs.getFileStatus(target).getModificationTime()
+
+
 def total_size(spark: SparkSession, folder: str) -> int:
     fs, target = _locate(spark, folder)
     return fs.getContentSummary(target).getLength()
@@ -180,6 +196,16 @@ def finish_swaps(spark: SparkSession, folder: str) -> None:
             rename(spark, note, f"{swap.archive}/{_SWAP_NOTE}")
 
 
+def swap_entries(spark: SparkSession, arrives: Mapping[str, bool], folder: str, staged: str, archive: str) -> None:
+    """Move the named entries of ``folder`` to ``archive``, and put the one of ``staged`` in its place where it arrives.
+
+    Calling this again, after a stop or not, makes only the moves that are left.
+    """
+    swap = _Swap(folder, staged, archive, list(arrives), [name for name in arrives if arrives[name]])
+    for source, target in swap.moves_left(spark):
+        rename(spark, source, target)
+
+
 @dataclass(frozen=True)
 class _Swap:
     """The entries ``leaving`` go from ``folder`` to ``archive``, and those ``arriving`` come from ``staged``."""
@@ -220,6 +246,19 @@ class _Swap:
                 fs.delete(own_note, False)
 
 
+def _reach(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open, inside a Python worker, a file that Spark has listed."""
+    fs, path = _reach(uri)
+    return fs.open_input_file(path)
+
+
 @dataclass(frozen=True)
 class SharedFolder:
     """A folder as Python workers reach it: on a mounted file system, HDFS or an object store."""
@@ -229,10 +268,7 @@ class SharedFolder:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> SharedFolder:
-        scheme, _, rest = qualified(spark, folder).partition(":")
-        if scheme == "file":
-            return cls(arrow_fs.LocalFileSystem(), rest)
-        return cls(*arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"))
+        return cls(*_reach(qualified(spark, folder)))
 
     def path(self, name: str) -> str:
         """The full path of a relative ``name``. Names come from data, so none may lead out of the folder."""
@@ -250,6 +286,10 @@ class SharedFolder:
     def open(self, name: str) -> pa.NativeFile:
         return self.fs.open_input_file(self.path(name))
 
+    def read(self, name: str) -> bytes:
+        with self.open(name) as stream:
+            return stream.read()
+
     def create(self, name: str) -> pa.NativeFile:
         return self.fs.open_output_stream(self.path(name), compression=None)
 

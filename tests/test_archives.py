@@ -1,17 +1,20 @@
 """Regional archives, against plain loops."""
 
 import io
+import tracemalloc
 from collections import Counter
 from contextlib import suppress
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from nichegrid.operators.regional import regional_series
 from nichegrid.plans.intake import import_field_archives
 from nichegrid.queries import inputs, niches, temperature
 from nichegrid.session import materialize
-from nichegrid.sources.archives import decode_archives
+from nichegrid.sources.archives import archive_values, decode_archive, decode_archives, read_archive_files
 from nichegrid.sources.landing import SCHEMAS
 from tests.builders import frame, npz, rows
 from tests.comparison import assert_same_rows, stated
@@ -68,8 +71,8 @@ def test_series_over_the_covered_cells(spark, data_dir):
 
 
 def test_a_crowded_block_is_dealt_out_without_changing_the_series(spark, awkward_dir):
-    slices = materialize(decode_archives(inputs.table(spark, awkward_dir, "field_archives")))
-    found = regional_series(inputs.sightings(spark, awkward_dir), slices, rectangles_per_task=3)
+    decoded = materialize(decode_archives(inputs.table(spark, awkward_dir, "field_archives"), values_per_piece=4))
+    found = regional_series(inputs.sightings(spark, awkward_dir), decoded, rectangles_per_task=3)
     assert_same_rows(found.toArrow(), series(awkward_dir))
 
 
@@ -87,3 +90,37 @@ def test_unreadable_archives_are_set_aside_and_pickles_never_run(spark, tmp_path
     assert [row[0] for row in rows(pq.read_table(tmp_path / "unreadable_archives"))] == [2, 3]
     assert rows(pq.read_table(tmp_path / "axes")) == [(1, "lat", 0, 1), (1, "lat", 1, 2), (1, "lon", 0, 5)]
     assert rows(pq.read_table(tmp_path / "months")) == [(1, 0, "2012-01")]
+
+
+@pytest.mark.parametrize(("order", "kind"), [("C", "<f4"), ("F", ">i4")])
+def test_one_archive_of_many_months_is_unpacked_by_many_tasks(spark, tmp_path, order, kind):
+    sst = np.array(np.arange(40 * 5 * 6).reshape(40, 5, 6), kind, order=order)
+    months, lats, lons = [f"{year}-01" for year in range(1960, 2000)], [4, 3, 2, 1, 0], [3, 4, 5, 0, 1, 2]
+    np.savez_compressed(tmp_path / "global.npz", months=months, lats=lats, lons=lons, sst=sst)
+    values = archive_values(materialize(decode_archives(read_archive_files(spark, str(tmp_path)), values_per_piece=12)))
+    assert rows(values.drop("archive_id")) == sorted(
+        (t, lats[y], lons[x], months[t], lats[y], lons[x], value) for (t, y, x), value in np.ndenumerate(sst)
+    )
+    by_task = rows(values.select(F.spark_partition_id().alias("task")).groupBy("task").count())
+    assert len(by_task) == 4 and all(size < 0.4 * sst.size for _, size in by_task)
+
+
+@pytest.mark.parametrize("order", "CF")
+def test_the_decoder_holds_a_small_part_of_the_cube_at_a_time(tmp_path, order):
+    sst = np.ones((100, 300, 500), "float32", order)
+    np.savez_compressed(tmp_path / "global.npz", months=["2015-01"] * 100, lats=range(300), lons=range(500), sst=sst)
+    tracemalloc.start()
+    with open(tmp_path / "global.npz", "rb") as file:
+        total = sum(row["sst"].sum() for row in decode_archive(file, 100_000) if "sst" in row)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert total == sst.size and peak < sst.nbytes / 10
+
+
+def test_damage_in_the_last_month_leaves_out_the_whole_archive():
+    sst = np.zeros((50, 100, 100), "float32")
+    sst[-1, -1, -1] = 12.345
+    whole = npz(months=["2015-01"] * 50, lats=range(100), lons=range(100), sst=sst)
+    damaged = whole.replace(np.float32(12.345).tobytes(), np.float32(99).tobytes())  # corrupted on purpose
+    (only,) = decode_archive(io.BytesIO(damaged), 1_000)
+    assert "CRC" in only["problem"]
