@@ -20,7 +20,7 @@ def resume_checkpoints(folder: str, monthly: DataFrame, species: DataFrame, star
     """
     spark = monthly.sparkSession
     found = list_files(spark, folder).selectExpr("file_name", "true AS found")
-    finished = complete_checkpoints(read_checkpoint_files(spark, folder)).where("slice = 0").selectExpr(
+    finished = complete_checkpoints(read_checkpoint_files(spark, folder)).selectExpr(
         "file_name",
         f"file_name = {FILE_NAME} AND grid_precision = '{FOOTPRINT_PRECISION}' AND size(frames) > 0 AS finished",
     )

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
+from nichegrid.errors import SchemaError
 from nichegrid.operators import counts
+from nichegrid.operators.joins import lookup, measured
 from nichegrid.plans.layout import Layout
+from nichegrid.plans.resync import newer_deliveries
 from nichegrid.plans.species import read_species
 from nichegrid.session import concurrently, materialize
 from nichegrid.settings import START_YEAR
 from nichegrid.sinks.checkpoints import replace_checkpoints
 from nichegrid.sinks.snapshot import write_enriched_snapshot
-from nichegrid.sinks.tables import store_tables
+from nichegrid.sinks.tables import store_table, store_tables
 from nichegrid.sources.occurrences import read_records
-from nichegrid.sources.snapshot import read_snapshot
+from nichegrid.sources.snapshot import TABLE_SCHEMAS, Snapshot, read_snapshot
 
-_SCHEMAS = {
-    "footprints": "aphia_id bigint, lng double, lat double, n bigint",
-    "annual_counts": "aphia_id bigint, year int, n bigint",
-    "monthly_cells": "aphia_id bigint, ym string, lng double, lat double, n bigint",
-}
+_SCHEMAS = {**TABLE_SCHEMAS, "monthly_cells": "aphia_id bigint, ym string, lng double, lat double, n bigint"}
+
+# What each dataset contributes to the counts, and the deliveries that have replaced some of that since the dump.
+_SHARE_SCHEMA = "aphia_id bigint, lng double, lat double, year int, month int, dataset_id bigint, n bigint"
+_DELIVERY_SCHEMA = "dataset_id bigint, loaded_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -31,12 +35,15 @@ class Counts:
     annual_counts: DataFrame
     monthly_cells: DataFrame
 
+    @classmethod
+    def of(cls, cube: DataFrame, start_year: int) -> Counts:
+        """The roll-ups of a stored cube."""
+        return cls(counts.footprints(cube), counts.annual_counts(cube, start_year), counts.monthly_cells(cube, start_year))
+
 
 def count_species(records: DataFrame, species: DataFrame, start_year: int = START_YEAR) -> Counts:
     """The three count tables of the listed species, all from one pass over the records."""
-    cube = materialize(counts.occurrence_cube(counts.sightings(counts.restrict_to_species(records, species))))
-    annual, monthly = counts.annual_counts(cube, start_year), counts.monthly_cells(cube, start_year)
-    return Counts(counts.footprints(cube), annual, monthly)
+    return Counts.of(materialize(_cube(records, species)), start_year)
 
 
 def build_footprints(
@@ -62,13 +69,64 @@ def enrich_snapshot(spark: SparkSession, snapshot_folder: str, counted: Counts,
 
 
 def refresh_footprints(spark: SparkSession, dump_path: str, folder: str) -> None:
-    """For the snapshot in ``folder``: the count tables, the enriched snapshot and the checkpoints, or none of them."""
-    stored = Layout(folder)
+    """For the snapshot in ``folder``: the count tables, the enriched snapshot and the checkpoints, or none of them.
+
+    Each dataset's share of the counts is kept too, so that ``apply_deliveries`` can do without the dump.
+    """
     with storage.replacing_in(spark, folder) as staged:
-        out, snapshot = Layout(staged), read_snapshot(spark, stored.snapshot)
-        counted = build_footprints(spark, dump_path, stored.snapshot, out.counts, snapshot.start_year)
-        concurrently(
-            spark,
-            lambda: enrich_snapshot(spark, stored.snapshot, counted, out.snapshot),
-            lambda: replace_checkpoints(out.checkpoints, counted.monthly_cells, snapshot.species, snapshot.start_year),
+        snapshot, records = concurrently(
+            spark, lambda: read_snapshot(spark, Layout(folder).snapshot), lambda: read_records(spark, dump_path)
         )
+        out = Layout(staged)
+        shares = store_table(_cube(records, snapshot.species, "dataset_id"), f"{out.counts}/shares")
+        _store_counts(out, snapshot, vars(Counts.of(shares, snapshot.start_year)))
+
+
+def apply_deliveries(deliveries: DataFrame, folder: str) -> bool:
+    """Let each dataset's latest delivery replace its share of what ``refresh_footprints`` stored in ``folder``.
+
+    Only the delivered records are counted, and the tables move by the difference. They are swapped in together with the
+    list of deliveries that they hold, so none is applied twice. Returns false, having written nothing, if none is new.
+    """
+    spark, stored = deliveries.sparkSession, Layout(folder)
+    shares_path = storage.require(spark, f"{stored.counts}/shares", "each dataset's share of the counts")
+    shares, applied = spark.read.schema(_SHARE_SCHEMA).parquet(shares_path), deliveries.limit(0)
+    if storage.exists(spark, f"{stored.counts}/deliveries"):
+        applied = spark.read.schema(_DELIVERY_SCHEMA).parquet(f"{stored.counts}/deliveries")
+    new, snapshot, names_datasets = concurrently(
+        spark,
+        lambda: measured(newer_deliveries(deliveries, applied)),
+        lambda: read_snapshot(spark, stored.snapshot),
+        shares.where("dataset_id IS NULL").isEmpty,
+    )
+    if new.isEmpty():
+        return False
+    if not names_datasets:
+        raise SchemaError(f"the counts in {stored.counts} include records without a dataset_id, which none can replace")
+
+    delivered = materialize(_cube(lookup(deliveries, new, new.columns), snapshot.species, "dataset_id"))
+    withdrawn = lookup(shares, new, ["dataset_id"], "left_semi").withColumn("n", -shares["n"])
+    change = Counts.of(delivered.unionByName(withdrawn), snapshot.start_year)
+    tables = {
+        name: counts.total(before.unionByName(vars(change)[name]), *before.drop("n").columns).where("n != 0")
+        for name, before in vars(read_counts(spark, stored.counts)).items()
+    }
+    tables["shares"] = lookup(shares, new, ["dataset_id"], "left_anti").unionByName(delivered)
+    tables["deliveries"] = applied.select(new.columns).union(new)
+    with storage.replacing_in(spark, folder) as staged:
+        _store_counts(Layout(staged), snapshot, tables)
+    return True
+
+
+def _cube(records: DataFrame, species: DataFrame, *extra_keys: str) -> DataFrame:
+    return counts.occurrence_cube(counts.sightings(counts.restrict_to_species(records, species)), *extra_keys)
+
+
+def _store_counts(out: Layout, snapshot: Snapshot, tables: Mapping[str, DataFrame]) -> None:
+    """Write the tables of the counts folder, and from them the enriched snapshot and the checkpoints."""
+    stored = store_tables(out.counts, tables)
+    concurrently(
+        snapshot.species.sparkSession,
+        lambda: write_enriched_snapshot(out.snapshot, snapshot, stored["footprints"], stored["annual_counts"]),
+        lambda: replace_checkpoints(out.checkpoints, stored["monthly_cells"], snapshot.species, snapshot.start_year),
+    )

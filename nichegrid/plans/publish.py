@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from nichegrid import storage
 from nichegrid.functions.numbers import round_finite
 from nichegrid.operators.catalog import published_species, species_catalog
 from nichegrid.operators.dictionary import CENTRE_DECIMALS
+from nichegrid.operators.field import Field
 from nichegrid.operators.joins import lookup, measured
 from nichegrid.plans.field import read_field
 from nichegrid.plans.footprints import Counts, read_counts
@@ -20,8 +23,88 @@ from nichegrid.session import concurrently, materialize
 from nichegrid.settings import START_YEAR
 from nichegrid.sinks.published import export_catalog, export_density, export_footprints, export_monthly_frames
 from nichegrid.sinks.tables import store_table
-from nichegrid.sources.checkpoints import checkpoint_frames, complete_checkpoints, frame_cells, read_checkpoint_files
-from nichegrid.sources.snapshot import read_snapshot
+from nichegrid.sources.checkpoints import complete_checkpoints, current_frames, frame_cells, read_checkpoint_files
+from nichegrid.sources.snapshot import Snapshot, read_snapshot
+
+DIGEST_SCHEMA = "kind string, species_id bigint, digest bigint"
+
+# Lies among the digests, with the release's ``as_of`` date and an ``id`` that lasts until it is published anew.
+RELEASE_NOTE = "_release.json"
+
+
+@dataclass(frozen=True)
+class Release:
+    """All that the published documents are made from. Frames ``as_stored`` keep the order of their checkpoints."""
+
+    snapshot: Snapshot
+    published: DataFrame
+    counted: Counts
+    field: Field
+    as_of: date
+    has_frames: bool
+    as_stored: bool
+
+    @classmethod
+    def of(
+        cls, snapshot: Snapshot, counted: Counts | None, field_folder: str, checkpoint_folder: str, as_of: date
+    ) -> Release:
+        """Count tables hold what the snapshot's entries and the checkpoints do, so those are read only without them."""
+        spark = snapshot.species.sparkSession
+        has_frames = storage.exists(spark, checkpoint_folder)
+
+        def counts_and_species() -> tuple[DataFrame, DataFrame, DataFrame]:
+            cells, annual = (counted.footprints, counted.annual_counts) if counted else snapshot.count_tables()
+            return cells, annual, published_species(snapshot.species, cells)
+
+        field, (footprints, annual, published), monthly = concurrently(
+            spark,
+            lambda: read_field(spark, field_folder),
+            counts_and_species,
+            lambda: counted.monthly_cells if counted else checkpointed_frames(spark, checkpoint_folder),
+        )
+        tables = Counts(footprints, annual, monthly.where(F.lit(has_frames)))
+        return cls(snapshot, published, tables, field, as_of, has_frames, as_stored=counted is None)
+
+    def digests(self) -> DataFrame:
+        """A ``digest`` of what goes into each species' file of either ``kind``, for counts that come from tables."""
+
+        def of(kind: str, cells: DataFrame) -> DataFrame:
+            summed = cells.groupBy("aphia_id").agg(F.bit_xor(F.xxhash64(*cells.columns)).alias("cells"))
+            described = summed.join(self.published, "aphia_id")
+            return described.selectExpr(f"'{kind}' AS kind", "species_id", "xxhash64(cells, scientific_name) AS digest")
+
+        return of("footprints", self.counted.footprints).union(of("monthly", self.counted.monthly_cells))
+
+    def write(self, folder: str, catalog_table: str | None = None, sparing: DataFrame | None = None) -> None:
+        """Write the documents into ``folder``, except the files that ``sparing`` lists by ``kind`` and ``species_id``."""
+        snapshot, field, (footprints, annual, monthly) = self.snapshot, self.field, vars(self.counted).values()
+        years = range(snapshot.start_year, self.as_of.year + 1)
+
+        def catalog() -> None:
+            entries = species_catalog(self.published, footprints, annual, monthly, field, years)
+            entries = store_table(entries, catalog_table) if catalog_table else materialize(entries)
+            # Counts that outlived a failed footprint stage may be of species that have since left the list.
+            cells = lookup(footprints, self.published, ["aphia_id"], "left_semi")
+            export_catalog(folder, entries, cells, snapshot.generated or self.as_of.isoformat(), field.months, years)
+
+        def due_and_spared(kind: str) -> tuple[DataFrame, DataFrame | None]:
+            if sparing is None:
+                return self.published, None
+            spared = sparing.where(f"kind = '{kind}'").select("species_id")
+            return measured(self.published.join(spared, "species_id", "left_anti")), spared
+
+        def frames() -> None:
+            if self.has_frames:
+                due, spared = due_and_spared("monthly")
+                export_monthly_frames(folder, due, monthly, self.as_stored, also_indexed=spared)
+
+        concurrently(
+            field.spark,
+            catalog,
+            frames,
+            lambda: export_footprints(folder, due_and_spared("footprints")[0], footprints),
+            lambda: export_density(folder, snapshot.density, field, snapshot.grid_precision),
+        )
 
 
 def build_catalog(
@@ -46,14 +129,18 @@ def build_catalog(
 def publish(spark: SparkSession, folder: str, as_of: date) -> None:
     """Replace the catalog table and all published documents in ``folder`` from what the other jobs stored there.
 
-    The snapshot and the field must exist. Without count tables the cells and year counts come from the snapshot, and
-    without checkpoints there are no monthly files.
+    The snapshot and the field must exist. Without count tables the cells and year counts come from the snapshot and
+    the frames from the checkpoints. Without checkpoints there are no monthly files.
     """
     stored = Layout(folder)
-    with storage.replacing_in(spark, folder) as staged:
+    with storage.replacing_in(spark, folder, retiring=["digests"]) as staged:
         out, snapshot = Layout(staged), read_snapshot(spark, stored.snapshot)
         counted = read_counts(spark, stored.counts) if storage.exists(spark, stored.counts) else None
-        _write_documents(out.published, snapshot, counted, stored.field, stored.checkpoints, as_of, out.catalog)
+        release = Release.of(snapshot, counted, stored.field, stored.checkpoints, as_of)
+        jobs = [lambda: release.write(out.published, out.catalog)]
+        if counted:
+            jobs.append(lambda: store_digests(release, out.digests, uuid.uuid4().hex))
+        concurrently(spark, *jobs)
 
 
 def publish_snapshot(
@@ -64,49 +151,17 @@ def publish_snapshot(
     Neither the dump nor a count table is read. If the snapshot or the field is missing, nothing is replaced. If the
     checkpoint folder is missing, there are no monthly files afterwards.
     """
-    snapshot = read_snapshot(spark, snapshot_folder)
+    release = Release.of(read_snapshot(spark, snapshot_folder), None, field_folder, checkpoint_folder, as_of)
     with storage.replacing_in(spark, folder, served=True, retiring=["monthly"]) as staged:
-        _write_documents(staged, snapshot, None, field_folder, checkpoint_folder, as_of)
+        release.write(staged)
 
 
-def _write_documents(
-    folder: str,
-    snapshot: Snapshot,
-    counted: Counts | None,
-    field_folder: str,
-    checkpoint_folder: str,
-    as_of: date,
-    catalog_table: str | None = None,
-) -> None:
-    spark, years = snapshot.species.sparkSession, range(snapshot.start_year, as_of.year + 1)
-
-    def counts_and_species() -> tuple[DataFrame, DataFrame, DataFrame]:
-        cells = counted.footprints if counted else materialize(snapshot.footprints().drop("pos"))
-        annual = counted.annual_counts if counted else snapshot.annual_counts()
-        return cells, annual, published_species(snapshot.species, cells)
-
-    field, (footprints, annual, published), monthly = concurrently(
-        spark,
-        lambda: read_field(spark, field_folder),
-        counts_and_species,
-        lambda: checkpointed_frames(spark, checkpoint_folder),
-    )
-
-    def catalog() -> None:
-        entries = species_catalog(published, footprints, annual, monthly, field, years)
-        entries = store_table(entries, catalog_table) if catalog_table else materialize(entries)
-        # Counts that outlived a failed footprint stage may be of species that have since left the list.
-        cells = lookup(footprints, published, ["aphia_id"], "left_semi")
-        export_catalog(folder, entries, cells, snapshot.generated or as_of.isoformat(), field.months, years)
-
-    exports = [
-        catalog,
-        lambda: export_footprints(folder, published, footprints),
-        lambda: export_density(folder, snapshot.density, field, snapshot.grid_precision),
-    ]
-    if storage.exists(spark, checkpoint_folder):
-        exports.append(lambda: export_monthly_frames(folder, published, monthly, as_stored=counted is None))
-    concurrently(spark, *exports)
+def store_digests(release: Release, target: str, release_id: str | None) -> DataFrame:
+    """Keep the digests of a release's files, by which an update tells those that it need not write again."""
+    digests = store_table(release.digests(), target)
+    note = {"id": release_id, "as_of": release.as_of.isoformat()}
+    storage.write_json(digests.sparkSession, f"{target}/{RELEASE_NOTE}", note)
+    return digests
 
 
 def checkpointed_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,10 +169,8 @@ def checkpointed_frames(spark: SparkSession, folder: str) -> DataFrame:
 
     Of several files for one species, the last counts. An empty frame gives one row without a cell.
     """
-    frames = materialize(checkpoint_frames(complete_checkpoints(read_checkpoint_files(spark, folder))))
-    last_files = measured(frames.groupBy("aphia_id").agg(F.expr("max(file_name) AS file_name")))
-    counting = lookup(frames.where("aphia_id IS NOT NULL"), last_files, ["aphia_id", "file_name"])
-    sizes = counting.groupBy("aphia_id", "ym", "frame_no").agg(F.expr("count_if(size(cells) > 0) AS slices"))
+    frames = current_frames(complete_checkpoints(read_checkpoint_files(spark, folder)))
     centre = (round_finite(axis, CENTRE_DECIMALS).alias(axis) for axis in ("lng", "lat"))
-    cells = frame_cells(counting).select("aphia_id", "ym", *centre, "n", "frame_no", "pos")
-    return cells.unionByName(sizes.where("slices = 0").drop("slices"), allowMissingColumns=True)
+    cells = frame_cells(frames).select("aphia_id", "ym", *centre, "n", "frame_no", "pos")
+    empty = frames.where("cells IS NULL OR size(cells) = 0").select("aphia_id", "ym", "frame_no")
+    return cells.unionByName(empty, allowMissingColumns=True)

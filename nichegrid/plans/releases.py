@@ -11,9 +11,8 @@ from nichegrid import storage
 from nichegrid.errors import SchemaError
 from nichegrid.session import concurrently, materialize
 from nichegrid.sinks.files import list_files
-from nichegrid.sources.documents import unpack_cells, whole_documents, with_document
+from nichegrid.sources.documents import read_files, unpack_cells, whole_documents, with_document
 from nichegrid.sources.published import CATALOG_SCHEMA, FOOTPRINT_SCHEMA, MONTHLY_SCHEMA, decode_frames
-from nichegrid.sources.slicing import read_slices
 
 _INDEX = "index.json"
 _EXCESSES = ("outside_cells", "excess_years")
@@ -93,28 +92,25 @@ def _are_tuples(values: str, width: int) -> str:
 
 
 def _footprint_files(spark: SparkSession, folder: str) -> DataFrame:
-    slices = read_slices(spark, f"{folder}/footprints", missing_ok=True)
-    return whole_documents(slices, FOOTPRINT_SCHEMA, f"id IS NOT NULL AND {_are_tuples('cells', 3)}")
+    files = read_files(spark, f"{folder}/footprints", missing_ok=True)
+    return whole_documents(files, FOOTPRINT_SCHEMA, f"id IS NOT NULL AND {_are_tuples('cells', 3)}")
 
 
 def _monthly_files(spark: SparkSession, folder: str) -> DataFrame:
     """The readable files of frames, and the index if it is readable."""
     has_frames = f"{_are_tuples('cells', 2)} AND forall(map_values(frames), frame -> {_are_tuples('frame', 2)})"
     is_sound = f"file_name = '{_INDEX}' OR (id IS NOT NULL AND months IS NOT NULL AND {has_frames})"
-    slices = read_slices(spark, f"{folder}/monthly", missing_ok=True)
+    files = read_files(spark, f"{folder}/monthly", missing_ok=True)
     schema = f"{MONTHLY_SCHEMA}, aphia_id bigint, months array<string>, ids array<bigint>"
-    return whole_documents(slices, schema, is_sound)
+    return whole_documents(files, schema, is_sound)
 
 
 def _claims(footprints: DataFrame, monthly: DataFrame, frames: DataFrame) -> DataFrame:
     """What each readable file says of itself. A file whose frames name a cell that it lacks is not readable."""
-    of_footprints = footprints.groupBy("file_name", F.expr("id AS own_id"), F.expr("'footprints' AS kind")).agg(
-        F.expr("sum(size(cells)) AS own_cells")
-    )
+    of_footprints = footprints.selectExpr("file_name", "id AS own_id", "'footprints' AS kind", "size(cells) AS own_cells")
     indexed = monthly.where(f"file_name = '{_INDEX}'").selectExpr("explode(ids) AS own_id", "true AS is_indexed")
     of_monthly = (
-        monthly.where("slice = 0")
-        .selectExpr("file_name", "id AS own_id", "'monthly' AS kind", "aphia_id AS own_aphia_id")
+        monthly.selectExpr("file_name", "id AS own_id", "'monthly' AS kind", "aphia_id AS own_aphia_id")
         .join(frames.where("lng IS NULL").select("file_name").distinct(), "file_name", "left_anti")
         .join(indexed.distinct(), "own_id", "left")
         .fillna({"is_indexed": False})

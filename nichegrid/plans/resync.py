@@ -13,6 +13,13 @@ from nichegrid.sinks.tables import Journal, KeyedTable
 _SHARE = ("dataset_id", *FOOTPRINT_KEYS)
 
 
+def newer_deliveries(deliveries: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``dataset_id`` and ``loaded_at`` of each dataset's latest delivery, unless one as late has been ``applied``."""
+    latest = deliveries.groupBy("dataset_id").agg(F.expr("max(loaded_at) AS loaded_at"))
+    reached = applied.groupBy("dataset_id").agg(F.expr("max(loaded_at) AS applied_at"))
+    return latest.join(reached, "dataset_id", "left").where("applied_at IS NULL OR loaded_at > applied_at").drop("applied_at")
+
+
 class FootprintStore:
     """Footprints, with a ledger of what each dataset contributes to them.
 
@@ -37,12 +44,7 @@ class FootprintStore:
         if not versions:
             raise MissingInputError(f"no footprints have been loaded into {self._table.folder}")
         ledger = self._ledger.read()
-        latest = deliveries.groupBy("dataset_id").agg(F.expr("max(loaded_at) AS loaded_at"))
-        applied = ledger.where("version > 0 AND loaded_at IS NOT NULL").groupBy("dataset_id").agg(
-            F.expr("max(loaded_at) AS applied_at")
-        )
-        is_new = "applied_at IS NULL OR loaded_at > applied_at"
-        new = measured(latest.join(applied, "dataset_id", "left").where(is_new).drop("applied_at"))
+        new = measured(newer_deliveries(deliveries, ledger.where("version > 0 AND loaded_at IS NOT NULL")))
         if not new.isEmpty():
             delivered = sightings(lookup(deliveries, new, ["dataset_id", "loaded_at"])).select(*_SHARE, "n")
             withdrawn = keep_keys(ledger, new, "dataset_id").selectExpr(*_SHARE, "-n AS n")

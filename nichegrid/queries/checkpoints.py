@@ -13,12 +13,11 @@ from nichegrid.session import concurrently, materialize, scratch_folder
 from nichegrid.sinks.checkpoints import replace_checkpoints
 from nichegrid.sinks.files import write_files
 from nichegrid.sources.checkpoints import checkpoint_frames, complete_checkpoints, frame_cells, read_checkpoint_files
-from nichegrid.sources.slicing import as_slices
 
 
 def read_monthly_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell in the landed checkpoints that are whole and marked complete."""
-    frames = checkpoint_frames(complete_checkpoints(as_slices(inputs.table(spark, data_dir, "frame_checkpoints"))))
+    frames = checkpoint_frames(complete_checkpoints(inputs.table(spark, data_dir, "frame_checkpoints")))
     return frame_cells(frames).select("file_name", "ym", "pos", "aphia_id", "lng", "lat", "n")
 
 

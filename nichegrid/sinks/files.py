@@ -5,6 +5,7 @@ Tasks may be retried or run twice, so a file is written under a name of its own
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -73,6 +74,18 @@ def write_files(files: DataFrame, folder: str) -> None:
         for_each_file(files.selectExpr("file_name", "binary(body)"), write)
 
 
+def copy_files(names: DataFrame, source_folder: str, folder: str) -> None:
+    """Copy the files named in ``file_name`` from one folder to another."""
+    source = SharedFolder.at(names.sparkSession, source_folder)
+    with file_sink(names.sparkSession, folder) as sink:
+
+        def copy(name: str) -> None:
+            with source.open(name) as original, sink.create(name) as stream:
+                shutil.copyfileobj(original, stream)
+
+        for_each_file(names.select("file_name"), copy)
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The ``file_name`` of every file in a folder, also of the empty and hidden ones that Spark's readers pass over.
 
@@ -100,3 +113,18 @@ def archive_files(names: DataFrame, folder: str) -> None:
             source.move(name, archive, name)
 
     for_each_file(names.select("file_name"), keep)
+
+
+def swap_files(moves: DataFrame, folder: str, staged_folder: str, archive_folder: str) -> None:
+    """``storage.swap_entries`` for any number of files, given as rows of a name and whether a new file arrives."""
+    current, staged, archive = (SharedFolder.at(moves.sparkSession, at) for at in (folder, staged_folder, archive_folder))
+
+    def swap(name: str, arrives: bool) -> None:
+        if arrives and not staged.has(name):
+            return
+        if current.has(name):
+            current.move(name, archive, name)
+        if arrives:
+            staged.move(name, current, name)
+
+    for_each_file(moves, swap)

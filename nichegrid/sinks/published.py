@@ -82,11 +82,14 @@ def export_footprints(folder: str, published: DataFrame, footprints: DataFrame)
         write_documents(f"{staged}/footprints", sections)
 
 
-def export_monthly_frames(folder: str, published: DataFrame, monthly: DataFrame, as_stored: bool = False) -> None:
+def export_monthly_frames(
+    folder: str, published: DataFrame, monthly: DataFrame, as_stored: bool = False, also_indexed: DataFrame | None = None
+) -> None:
     """``monthly/<id>.json``: a species' frames, encoded with a dictionary of its own, and ``monthly/index.json``.
 
     A row without a count stands for an empty frame. Frames and cells of equal count are visited by their coordinates,
-    or ``as_stored`` by the columns ``frame_no`` and ``pos`` that they have in a checkpoint.
+    or ``as_stored`` by the columns ``frame_no`` and ``pos`` that they have in a checkpoint. The index lists the files
+    written here and each ``species_id`` of ``also_indexed``.
     """
     path, order = F.expr("concat(species_id, '.json')"), ("-n", "pos") if as_stored else DRAW_ORDER
     listed = materialize(lookup(monthly, published.select("aphia_id", "species_id"), ["aphia_id"]).drop("aphia_id"))
@@ -105,7 +108,9 @@ def export_monthly_frames(folder: str, published: DataFrame, monthly: DataFrame,
     files = months.drop("ym").distinct()
     entries = encode_cells(cells, dictionary, within=["species_id"]).withColumn("path", path)
     head = json_members(F.expr("struct(species_id AS id, aphia_id, scientific_name)"))
-    index = one_file(published.sparkSession, "index.json")
+    index, indexed = one_file(published.sparkSession, "index.json"), files.select("species_id")
+    if also_indexed is not None:
+        indexed = indexed.union(also_indexed)
     sections = [
         text(files.join(published, "species_id"), head, ',"months":['),
         elements(months, json_string("ym"), ["ym"]),
@@ -115,7 +120,7 @@ def export_monthly_frames(folder: str, published: DataFrame, monthly: DataFrame,
         keyed_arrays(entries, "ym", json_tuple("cell_id", "n"), order, keys=months),
         text(files, "}}"),
         text(index, '{"ids":['),
-        elements(files.withColumn("path", F.lit("index.json")), F.expr("string(species_id)"), ["species_id"]),
+        elements(indexed.withColumn("path", F.lit("index.json")), F.expr("string(species_id)"), ["species_id"]),
         text(index, "]}"),
     ]
     with storage.replacing_in(published.sparkSession, folder, served=True) as staged:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from nichegrid import storage
 from nichegrid.functions.jsontext import json_members, json_tuple, json_value
 from nichegrid.operators.joins import lookup
+from nichegrid.session import concurrently
 from nichegrid.settings import FOOTPRINT_PRECISION
 from nichegrid.sinks.documents import elements, one_file, open_object, text, write_documents
-from nichegrid.sources.snapshot import ENTRY_FOLDER, HEAD_FILE, Snapshot
+from nichegrid.sources.snapshot import COPY_NOTE, ENTRY_FOLDER, HEAD_FILE, TABLE_FOLDER, Snapshot, json_size
 
 FOOTPRINT_SOURCE = "occurrence dump, counted on a 0.1-degree grid"
 
@@ -35,16 +36,24 @@ def write_enriched_snapshot(folder: str, snapshot: Snapshot, footprints: DataFra
         "footprint_source": FOOTPRINT_SOURCE,
     }
     entries = snapshot.species.selectExpr("*", f"concat('{ENTRY_FOLDER}/', list_pos, '.json') AS path")
-    paths = entries.select("aphia_id", "path")
-    entry_sections = [
+    cells, years = (lookup(counts, entries.select("aphia_id", "path"), ["aphia_id"]) for counts in (footprints, annual))
+    sections = [
+        *_head_sections(snapshot.species, snapshot.density, about),
         text(entries, json_members(F.expr(_ENTRY)), ',"cells":['),
-        elements(lookup(footprints, paths, ["aphia_id"]), json_tuple("lng", "lat", "n"), ["lng", "lat"]),
+        elements(cells, json_tuple("lng", "lat", "n"), ["lng", "lat"]),
         text(entries, '],"year_counts":{'),
-        elements(lookup(annual, paths, ["aphia_id"]), F.expr("""concat('"', year, '":', n)"""), ["year"]),
+        elements(years, F.expr("""concat('"', year, '":', n)"""), ["year"]),
         text(entries, "}}"),
     ]
-    with storage.replacing(footprints.sparkSession, folder) as staged:
-        write_documents(staged, _head_sections(snapshot.species, snapshot.density, about) + entry_sections)
+    spark = footprints.sparkSession
+    with storage.replacing(spark, folder) as staged:
+        concurrently(
+            spark,
+            lambda: write_documents(staged, sections),
+            lambda: cells.drop("path").write.parquet(f"{staged}/{TABLE_FOLDER}/footprints"),
+            lambda: years.drop("path").write.parquet(f"{staged}/{TABLE_FOLDER}/annual_counts"),
+        )
+        storage.write_json(spark, f"{staged}/{COPY_NOTE}", json_size(spark, staged))
 
 
 def _head_sections(species: DataFrame, density: DataFrame, about: Mapping[str, Any]) -> list[DataFrame]:

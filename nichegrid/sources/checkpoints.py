@@ -6,35 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.functions.jsontext import lenient
-from nichegrid.sources.documents import unpack_cells, whole_documents
-from nichegrid.sources.slicing import first_pos, read_slices
+from nichegrid.operators.joins import lookup, measured
+from nichegrid.session import materialize, shuffle_width
+from nichegrid.sources.documents import read_files, unpack_cells, whole_documents
 
 CHECKPOINT_SCHEMA = """aphia_id: string, scientific_name: string, `group`: string, grid_precision: string,
     complete: boolean, frames: map<string, array<array<double>>>"""
 
 
 def read_checkpoint_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's checkpoints as slices. A missing folder has none."""
-    return read_slices(spark, folder, missing_ok=True)
+    """A folder's checkpoints as ``file_name`` and ``body``. A missing folder has none."""
+    return read_files(spark, folder, missing_ok=True)
 
 
-def complete_checkpoints(slices: DataFrame) -> DataFrame:
-    """The fields of the slices whose file is a whole ``.json`` document and marked complete.
+def parse_checkpoints(files: DataFrame) -> DataFrame:
+    """The fields of the files that are whole ``.json`` documents. Members that a checkpoint does not need are ignored.
 
     An ``aphia_id`` written as 7.0 or "7" is 7. One that is no number is null, and the file still counts.
     """
-    complete = whole_documents(slices.where("endswith(file_name, '.json')"), CHECKPOINT_SCHEMA, "complete")
-    return complete.withColumn("aphia_id", F.expr(lenient("aphia_id", "bigint")))
+    whole = whole_documents(files.where("endswith(file_name, '.json')"), CHECKPOINT_SCHEMA)
+    return whole.withColumn("aphia_id", F.expr(lenient("aphia_id", "bigint")))
+
+
+def complete_checkpoints(files: DataFrame) -> DataFrame:
+    """Those of ``parse_checkpoints`` that are marked complete."""
+    return parse_checkpoints(files).where("complete")
 
 
 def checkpoint_frames(checkpoints: DataFrame) -> DataFrame:
-    """One row per slice and month ``ym``: the frame's place ``frame_no``, and its ``cells`` from ``first_pos`` on."""
+    """One row per file and month ``ym``: the frame's place ``frame_no`` and its ``cells``."""
     about = ("file_name", "aphia_id", "scientific_name", "`group` AS display_group")
-    frames = checkpoints.selectExpr("*", "posexplode(frames) AS (frame_no, ym, cells)")
-    return frames.selectExpr(*about, "frame_no", "ym", f"{first_pos('ym')} AS first_pos", "cells")
+    return checkpoints.selectExpr(*about, "posexplode(frames) AS (frame_no, ym, cells)")
+
+
+def current_frames(checkpoints: DataFrame) -> DataFrame:
+    """The ``checkpoint_frames`` of each species' last file that has any.
+
+    They are dealt out and stored while a frame is still one row, so that many tasks unpack a large species.
+    """
+    frames = checkpoint_frames(checkpoints).where("aphia_id IS NOT NULL")
+    frames = materialize(frames.repartition(shuffle_width(frames.sparkSession), "file_name", "frame_no"))
+    last_files = measured(frames.groupBy("aphia_id").agg(F.expr("max(file_name) AS file_name")))
+    return lookup(frames, last_files, ["aphia_id", "file_name"])
 
 
 def frame_cells(frames: DataFrame) -> DataFrame:
     """One row per cell of ``checkpoint_frames``, as stored."""
-    about = [column for column in frames.columns if column not in ("first_pos", "cells")]
-    return unpack_cells(frames, "cells", *about, first="first_pos")
+    return unpack_cells(frames, "cells", *(column for column in frames.columns if column != "cells"))

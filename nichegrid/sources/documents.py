@@ -1,13 +1,26 @@
-"""JSON documents that may be broken, held in a column or in a folder."""
+"""JSON documents that may be broken, held in a column or in a folder.
+
+A file is one row and Spark parses it whole, so its size has no bearing on what is read from it. The jobs hand over to
+one another in Parquet; these readers are for files that come from elsewhere, and for checking what was published.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichegrid import storage
 from nichegrid.functions.jsontext import parse_whole
-from nichegrid.operators.joins import lookup
-from nichegrid.sources.slicing import read_slices
+
+_FAIL_FAST = {"mode": "FAILFAST"}
+
+
+def read_files(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """The ``.json`` files of a folder as ``file_name`` and ``body``."""
+    if missing_ok and not storage.exists(spark, folder):
+        return spark.range(0).selectExpr("string(NULL) AS file_name", "string(NULL) AS body")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS body")
 
 
 def with_document(rows: DataFrame, body: str, schema: str) -> DataFrame:
@@ -16,31 +29,25 @@ def with_document(rows: DataFrame, body: str, schema: str) -> DataFrame:
     return rows.select("*", F.explode(F.array(parse_whole(body, schema))).alias("document"))
 
 
-def whole_documents(slices: DataFrame, schema: str, is_sound: str = "true") -> DataFrame:
-    """The fields of the slices of those files in which every slice is valid and passes the SQL test ``is_sound``.
-
-    So a flaw anywhere in a file leaves out the whole file, whatever its size.
-    """
-    parsed = with_document(slices, "body", schema).selectExpr("*", "document.*")
-    judged = parsed.selectExpr("*", f"(document IS NOT NULL AND ({is_sound})) IS TRUE AS sound")
-    flawed_elsewhere = judged.where("is_sliced AND NOT sound").select("file_name")
-    return lookup(judged.where("sound"), flawed_elsewhere, ["file_name"], "left_anti").drop("sound", "body", "document")
+def whole_documents(files: DataFrame, schema: str, is_sound: str = "true") -> DataFrame:
+    """The ``file_name`` and the fields of the files that are valid and pass the SQL test ``is_sound``."""
+    parsed = with_document(files, "body", schema).where("document IS NOT NULL")
+    return parsed.select("file_name", "document.*").where(is_sound)
 
 
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One JSON file of modest size as one row. If it is malformed, the read fails."""
+    """One JSON file as one row. If it is malformed, the read fails."""
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
 def read_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The fields of each slice of each ``.json`` file in a folder. If one is malformed, the read fails."""
-    document = F.from_json("body", schema, {"mode": "FAILFAST"})
-    return read_slices(spark, folder).select("*", F.inline(F.array(document))).drop("body")
+    """The ``file_name`` and the fields of each ``.json`` file in a folder. If one is malformed, the read fails."""
+    return read_files(spark, folder).select("file_name", F.inline(F.array(F.from_json("body", schema, _FAIL_FAST))))
 
 
-def unpack_cells(documents: DataFrame, cells: str, *carry: str, first: str = "0L") -> DataFrame:
-    """One row of ``pos``, counted from ``first``, ``lng``, ``lat`` and ``n`` per ``[lng, lat, n]`` in an array."""
-    return documents.selectExpr(*carry, f"{first} AS first", f"posexplode({cells}) AS (place, cell)").selectExpr(
-        *carry, "first + place AS pos", "get(cell, 0) AS lng", "get(cell, 1) AS lat",
+def unpack_cells(documents: DataFrame, cells: str, *carry: str) -> DataFrame:
+    """One row of ``pos``, ``lng``, ``lat`` and ``n`` per ``[lng, lat, n]`` in an array."""
+    return documents.selectExpr(*carry, f"posexplode({cells}) AS (place, cell)").selectExpr(
+        *carry, "bigint(place) AS pos", "get(cell, 0) AS lng", "get(cell, 1) AS lat",
         "try_cast(get(cell, 2) AS bigint) AS n",
     )

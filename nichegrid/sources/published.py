@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid.operators.joins import lookup
 from nichegrid.sources.documents import read_document, read_documents, unpack_cells
-from nichegrid.sources.slicing import first_pos
 
 CATALOG_SCHEMA = """generated string, months array<string>, years array<int>, cell_universe bigint,
     species array<struct<
@@ -28,7 +27,7 @@ def read_footprints(spark: SparkSession, folder: str) -> DataFrame:
     """One row per cell of every file in ``footprints/``."""
     files = read_documents(spark, f"{folder}/footprints", FOOTPRINT_SCHEMA)
     named = files.selectExpr("*", "id AS species_id", "concat('footprints/', file_name) AS path")
-    return unpack_cells(named, "cells", "species_id", "path", first=first_pos("'cells'"))
+    return unpack_cells(named, "cells", "species_id", "path")
 
 
 def read_monthly_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +38,10 @@ def read_monthly_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_frames(files: DataFrame, key: str) -> DataFrame:
     """One row per frame entry of monthly files that ``key`` tells apart. An unknown ``cell_id`` has no coordinates."""
-    dictionaries = unpack_cells(files, "cells", key, first=first_pos("'cells'"))
+    dictionaries = unpack_cells(files, "cells", key)
     frames = files.selectExpr("*", "explode(frames) AS (ym, frame)")
     entries = frames.selectExpr("*", "posexplode(frame) AS (place, entry)").selectExpr(
-        key, "ym", f"{first_pos('ym')} + place AS pos", "entry[0] AS cell_id", "entry[1] AS n"
+        key, "ym", "bigint(place) AS pos", "entry[0] AS cell_id", "entry[1] AS n"
     )
     decoded = lookup(entries, dictionaries.selectExpr(key, "pos AS cell_id", "lng", "lat"), [key, "cell_id"], "left")
     return decoded.select(key, "ym", "pos", "cell_id", "lng", "lat", "n")

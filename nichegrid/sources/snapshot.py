@@ -2,7 +2,8 @@
 
 ``snapshot.json`` holds the metadata, the list and the backdrop. Once footprints are merged in, each species' full
 entry, with its cells and year counts, is a file of its own in ``species/``, so that no file holds all footprints.
-A snapshot that carries the cells inside ``snapshot.json`` is read just as well.
+``tables/`` then has a Parquet copy of the cells and year counts, which Spark can split however large a species is.
+A snapshot without that copy, or one that carries its cells inside a single file, is read just as well.
 """
 
 from __future__ import annotations
@@ -12,24 +13,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
-from nichegrid.errors import MissingInputError
+from nichegrid.errors import MissingInputError, SchemaError
+from nichegrid.session import materialize, shuffle_width
 from nichegrid.settings import COARSE_PRECISION, START_YEAR
-from nichegrid.sources.documents import read_document, read_documents, unpack_cells
-from nichegrid.sources.slicing import first_pos
+from nichegrid.sources.documents import read_document, read_documents, unpack_cells, with_document
 
 HEAD_FILE = "snapshot.json"
 ENTRY_FOLDER = "species"
+TABLE_FOLDER = "tables"
+
+# Written last, with the size of the JSON files that the tables are a copy of.
+COPY_NOTE = f"{TABLE_FOLDER}/_copy_of"
 
 ENTRY_SCHEMA = """taxon_id bigint, aphia_id bigint, scientific_name string, `group` string, records_total bigint,
     taxonomy struct<phylum: string, class: string, `order`: string, family: string>,
     cells array<array<double>>, year_counts map<string, bigint>"""
 HEAD_SCHEMA = f"""generated string, start_year int, grid_precision string,
     species array<struct<{ENTRY_SCHEMA}>>, density array<array<double>>"""
+TABLE_SCHEMAS = {
+    "footprints": "aphia_id bigint, lng double, lat double, n bigint",
+    "annual_counts": "aphia_id bigint, year int, n bigint",
+}
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """``entries`` are the species with their cells and year counts; a large one comes in several slices."""
+    """``entries`` are the species with their cells and year counts, as the JSON has them."""
 
     generated: str | None
     start_year: int
@@ -37,28 +46,56 @@ class Snapshot:
     species: DataFrame
     density: DataFrame
     entries: DataFrame
+    folder: str | None = None
 
     def footprints(self) -> DataFrame:
-        """The cells of every species, with their stored ``pos``; empty before footprints are merged in."""
-        return unpack_cells(self.entries, "cells", "aphia_id", first="first_pos")
+        """The cells in the JSON, with their stored ``pos``; empty before footprints are merged in."""
+        return unpack_cells(self.entries, "cells", "aphia_id")
 
     def annual_counts(self) -> DataFrame:
-        counts = self.entries.where("slice = 0").selectExpr("aphia_id", "explode(year_counts) AS (year_key, n)")
+        """The year counts in the JSON."""
+        counts = self.entries.selectExpr("aphia_id", "explode(year_counts) AS (year_key, n)")
         return counts.selectExpr("aphia_id", "int(year_key) AS year", "n")
 
+    def count_tables(self) -> tuple[DataFrame, ...]:
+        """The footprints and annual counts, to be read many times: the Parquet copy, unless the JSON has changed since."""
+        spark = self.entries.sparkSession
+        if self.folder and _has_current_copy(spark, self.folder):
+            tables = f"{self.folder}/{TABLE_FOLDER}"
+            return tuple(spark.read.schema(schema).parquet(f"{tables}/{name}") for name, schema in TABLE_SCHEMAS.items())
+        cells = self.footprints().drop("pos").repartition(shuffle_width(spark), "lng", "lat")
+        return materialize(cells), self.annual_counts()
+
 
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     path = storage.require(spark, f"{folder}/{HEAD_FILE}", "the species snapshot")
-    head = read_document(spark, path, HEAD_SCHEMA)
+    is_enriched = storage.exists(spark, f"{folder}/{ENTRY_FOLDER}")
+    entries = read_documents(spark, f"{folder}/{ENTRY_FOLDER}", ENTRY_SCHEMA) if is_enriched else None
+    if snapshot := _snapshot(read_document(spark, path, HEAD_SCHEMA), entries, folder):
+        return snapshot
+    raise MissingInputError(f"the species snapshot at {path} is empty")
+
+
+def read_snapshot_file(spark: SparkSession, path: str) -> Snapshot:
+    """A snapshot that another tool wrote as one file of any name. It is checked, and parsed only once."""
+    file = spark.read.format("binaryFile").load(storage.require(spark, path, "the species snapshot"))
+    parsed = with_document(file.selectExpr("string(content) AS body"), "body", HEAD_SCHEMA)
+    if snapshot := _snapshot(materialize(parsed.where("document.species IS NOT NULL").select("document.*"))):
+        return snapshot
+    raise SchemaError(f"the species snapshot at {path} is unreadable: it is not one whole JSON document with species")
+
+
+def json_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in a snapshot's JSON files."""
+    parts = (f"{folder}/{name}" for name in (HEAD_FILE, ENTRY_FOLDER))
+    return sum(storage.total_size(spark, part) for part in parts if storage.exists(spark, part))
+
+
+def _snapshot(head: DataFrame, entries: DataFrame | None = None, folder: str | None = None) -> Snapshot | None:
     about = head.select("generated", "start_year", "grid_precision").first()
     if about is None:
-        raise MissingInputError(f"the species snapshot at {path} is empty")
+        return None
     listed = head.selectExpr("posexplode(species) AS (place, entry)").selectExpr("bigint(place) AS list_pos", "entry.*")
-    if storage.exists(spark, f"{folder}/{ENTRY_FOLDER}"):
-        slices = read_documents(spark, f"{folder}/{ENTRY_FOLDER}", ENTRY_SCHEMA)
-        entries = slices.selectExpr("*", first_pos("'cells'") + " AS first_pos")
-    else:
-        entries = listed.selectExpr("*", "0 AS slice", "0L AS first_pos")
     precision = about.grid_precision or str(COARSE_PRECISION)
     return Snapshot(
         generated=about.generated,
@@ -66,5 +103,13 @@ def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
         grid_precision=int(precision) if precision.isdecimal() else precision,
         species=listed.drop("cells", "year_counts").withColumnRenamed("group", "display_group"),
         density=unpack_cells(head, "density"),
-        entries=entries,
+        entries=listed if entries is None else entries,
+        folder=folder,
     )
+
+
+def _has_current_copy(spark: SparkSession, folder: str) -> bool:
+    if storage.read_json(spark, f"{folder}/{COPY_NOTE}") != json_size(spark, folder):
+        return False
+    files = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True).load(folder)
+    return files.where(f"unix_millis(modificationTime) > {storage.modified_at(spark, f'{folder}/{COPY_NOTE}')}").isEmpty()

@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import shutil
 from collections import Counter
 
 import pytest
@@ -20,7 +21,6 @@ from nichegrid.sinks import published
 from nichegrid.sinks.checkpoints import replace_checkpoints
 from nichegrid.sinks.documents import elements, keyed_arrays, text, write_documents
 from nichegrid.sinks.snapshot import write_snapshot
-from nichegrid.sources import slicing
 from nichegrid.sources.checkpoints import checkpoint_frames, complete_checkpoints, frame_cells, read_checkpoint_files
 from nichegrid.sources.snapshot import read_snapshot
 from tests.builders import FOOTPRINT, MONTHLY, field_of, file_stamps, frame, parsed_documents, rows, spread_thin
@@ -30,6 +30,9 @@ NAME = ' Café "ficta" [,{\U0001f40b'
 TAXONOMY = {"phylum": "P", "class": None, "order": "O", "family": None}
 DENSITY = "pos bigint, lng double, lat double, n bigint"
 
+# This many cells make a file of more than 4 MiB.
+LARGE = 300_000
+
 
 @pytest.fixture
 def species(spark):
@@ -97,6 +100,22 @@ def test_enriching_keeps_the_rest_of_the_snapshot_and_is_idempotent(spark, tmp_p
     assert parsed_documents(folder) == once
 
 
+def test_cells_come_from_the_parquet_copy_unless_it_is_absent_or_outdated(spark, tmp_path, species, counted):
+    def read(folder):
+        tables = read_snapshot(spark, str(folder)).count_tables()
+        return [*map(rows, tables), any(path.endswith(".parquet") for path in tables[0].inputFiles())]
+
+    folder, expected = tmp_path / "snapshot", [rows(counted.footprints), rows(counted.annual_counts)]
+    write_snapshot(str(folder), species, frame(spark, DENSITY, []), {"generated": "2018-12-31"})
+    enrich_snapshot(spark, str(folder), counted)
+    assert read(folder) == [*expected, True]
+    assert read(shutil.copytree(folder, tmp_path / "bare", ignore=shutil.ignore_patterns("tables"))) == [*expected, False]
+    entry = folder / "species" / "0.json"
+    entry.write_text(entry.read_text().replace(",40]", ",41]"))
+    cells, _, is_copy = read(folder)
+    assert (100, -6.0, 53.5, 41) in cells and not is_copy
+
+
 def test_a_snapshot_in_one_file_is_read_with_defaults(spark, tmp_path):
     entry = {"aphia_id": 5, "cells": [[1.5, 2, 3]], "year_counts": {"2016": 3}}
     (tmp_path / "snapshot.json").write_text(json.dumps({"species": [entry]}, indent=1))
@@ -134,8 +153,7 @@ def test_a_checkpoint_counts_however_its_taxon_is_written(spark, tmp_path):
     assert [taxon for _, taxon in found] == [2**63 - 1, 7, 7, None, None, None]
 
 
-@pytest.mark.parametrize("slice_bytes", [1, 23, 300])
-def test_large_files_read_in_slices_as_they_do_whole(spark, tmp_path, monkeypatch, slice_bytes):
+def test_files_are_read_whole_in_any_layout(spark, tmp_path):
     frames = {"2016-02": [[i / 10, -1e-7, i] for i in range(40)], "2015-01": [], "2015-03": [[0, 0, 1], [0, 0, 1]]}
     document = {
         "scientific_name": 'é \\"[[1,2,3],[4]]', "years": [1, 2], "frames": frames, "aphia_id": 7, "complete": True
@@ -147,10 +165,8 @@ def test_large_files_read_in_slices_as_they_do_whole(spark, tmp_path, monkeypatc
     }
     for name, body in (bodies | broken).items():
         (tmp_path / f"{name}.json").write_text(body, encoding="utf-8")
-    monkeypatch.setattr(slicing, "SLICE_BYTES", slice_bytes)
-    slices = complete_checkpoints(read_checkpoint_files(spark, str(tmp_path)))
-    assert slices.count() > 6
-    cells = frame_cells(checkpoint_frames(slices)).drop("display_group", "frame_no")
+    checkpoints = complete_checkpoints(read_checkpoint_files(spark, str(tmp_path)))
+    cells = frame_cells(checkpoint_frames(checkpoints)).drop("display_group", "frame_no")
     assert rows(cells) == sorted(
         (f"{name}.json", 7, document["scientific_name"], ym, pos, *cell)
         for name in bodies
@@ -159,16 +175,36 @@ def test_large_files_read_in_slices_as_they_do_whole(spark, tmp_path, monkeypatc
     )
 
 
-@pytest.mark.parametrize("slice_bytes", [slicing.SLICE_BYTES, 200])
-def test_one_bad_tuple_anywhere_spoils_a_checkpoint_of_any_size(spark, tmp_path, species, monkeypatch, slice_bytes):
-    folder, flaws = tmp_path / "checkpoints", list(itertools.product(["[1.0,,3]", "[1.2.3,4,5]"], [0, 30, 59]))
+@pytest.mark.parametrize("n_cells", [10, LARGE])
+def test_extra_members_and_null_cells_count_alike_at_any_size(spark, tmp_path, species, n_cells):
+    folder, cells = tmp_path / "checkpoints", [[number / 10, -12.5, 1] for number in range(n_cells)]
+    variants = [{}, {"history": [[2018, 1], "done"]}, {"frames": {"2015-01": [*cells[:5], None, *cells[5:]]}}]
     folder.mkdir()
+    for key, variant in enumerate(variants):
+        document = {"aphia_id": key, "grid_precision": "0.1deg", "complete": True, "frames": {"2015-01": cells}}
+        assert ((folder / f"{key}.json").write_text(json.dumps(document | variant)) > 4 << 20) == (n_cells == LARGE)
+    found = checkpointed_frames(spark, str(folder)).groupBy("aphia_id").agg(F.count("*"), F.sum("n"))
+    assert rows(found) == [(0, n_cells, n_cells), (1, n_cells, n_cells), (2, n_cells + 1, n_cells)]
+    monthly = frame(spark, MONTHLY, [(key, "2015-01", 0, 0, 1) for key in range(3)])
+    assert [action for _, action in rows(resume_checkpoints(str(folder), monthly, species))] == ["kept"] * 3
+
+
+def test_the_frames_of_one_large_file_are_unpacked_by_many_tasks(spark, tmp_path):
+    frames = {f"{year}-01": [[1, 1, 1]] * 50 for year in range(1900, 2000)}
+    (tmp_path / "7.json").write_text(json.dumps({"aphia_id": 7, "complete": True, "frames": frames}))
+    by_task = checkpointed_frames(spark, str(tmp_path)).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert len(rows(by_task)) == 4 and all(cells < 2_000 for _, cells in rows(by_task))
+
+
+@pytest.mark.parametrize("n_cells", [60, LARGE])
+def test_one_bad_tuple_anywhere_spoils_a_checkpoint_of_any_size(spark, tmp_path, species, n_cells):
+    flaws = list(itertools.product(["[1.0,,3]", "[1.2.3,4,5]"], [0, n_cells // 2, n_cells - 1]))
+    (folder := tmp_path / "checkpoints").mkdir()
     for key, (bad_tuple, place) in enumerate([("[0, 0, 1]", 0), *flaws]):  # all but the first corrupted on purpose
-        cells = ", ".join(bad_tuple if number == place else f"[{number}, 0, 1]" for number in range(60))
+        cells = ", ".join(bad_tuple if number == place else f"[{number}, 0, 1]" for number in range(n_cells))
         head = f'"aphia_id": {key}, "grid_precision": "0.1deg", "complete": true'
         (folder / f"{key}.json").write_text(f'{{{head}, "frames": {{"2015-01": [{cells}]}}}}')
-    monkeypatch.setattr(slicing, "SLICE_BYTES", slice_bytes)
-    assert rows(checkpointed_frames(spark, str(folder)).groupBy("aphia_id").count()) == [(0, 60)]
+    assert rows(checkpointed_frames(spark, str(folder)).groupBy("aphia_id").count()) == [(0, n_cells)]
     monthly = frame(spark, MONTHLY, [(key, "2015-01", 0, 0, 1) for key in range(7)])
     actions = rows(resume_checkpoints(str(folder), monthly, species))
     assert [action for _, action in actions] == ["kept", *["rebuilt"] * 6]
@@ -196,9 +232,9 @@ def test_many_files_are_finished_by_many_tasks_although_small_shuffles_are_merge
         "resume_monthly_checkpoints",
     ],
 )
-def test_read_backs_do_not_depend_on_slicing(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(slicing, "SLICE_BYTES", 150)
-    assert_as_stated(name, awkward_dir, all_queries()[name](spark, awkward_dir).toArrow())
+def test_read_backs_do_not_depend_on_how_the_work_is_spread(spark, awkward_dir, name):
+    with spread_thin(spark):
+        assert_as_stated(name, awkward_dir, all_queries()[name](spark, awkward_dir).toArrow())
 
 
 def test_resuming_writes_only_what_is_missing_or_broken(spark, tmp_path, species, counted):

@@ -88,6 +88,14 @@ def test_publishing_without_checkpoints_leaves_no_monthly_files(spark, undisturb
     assert summarise(spark, str(folder)).first().species_with_frames == 0
 
 
+def test_with_count_tables_publishing_parses_no_cells_from_json(spark, undisturbed, tmp_path):
+    folder = copy_of(undisturbed, tmp_path / "copy", "published")
+    for path in [*folder.glob("checkpoints/*.json"), *folder.glob("snapshot/species/*.json")]:
+        path.write_text("spoilt on purpose, so that any read shows")
+    publish(spark, str(folder), AS_OF)
+    assert parsed_documents(folder / "published") == parsed_documents(undisturbed / "published")
+
+
 def test_without_count_tables_the_cells_come_from_the_snapshot(spark, undisturbed, tmp_path):
     def all_but_frames(folder):
         return {path: body for path, body in parsed_documents(folder / "published").items() if "monthly/" not in path}

@@ -17,7 +17,6 @@ from nichegrid.plans.field import read_field, store_archive_field
 from nichegrid.plans.publish import publish_snapshot
 from nichegrid.plans.releases import audit_release, catalog_changes
 from nichegrid.queries import niches, releases, temperature
-from nichegrid.sources import slicing
 from nichegrid.sources.landing import SCHEMAS
 from tests.builders import FOOTPRINT, file_stamps, frame, npz, parsed_documents, rows
 from tests.comparison import assert_same_rows, stated, stated_field
@@ -122,8 +121,8 @@ def test_frames_from_other_data_are_found_stale(spark, release):
     assert file_stamps(release) == before
 
 
-@pytest.mark.parametrize("slice_bytes", [slicing.SLICE_BYTES, 20])
-def test_every_kind_of_bad_file_is_reported(spark, release, tmp_path, monkeypatch, slice_bytes):
+@pytest.mark.parametrize("padding", [0, 5 << 20])
+def test_every_kind_of_bad_file_is_reported_at_any_size(spark, release, tmp_path, padding):
     site = shutil.copytree(release / "site", tmp_path / "site")
     documents = parsed_documents(site)
     # Damaged on purpose.
@@ -136,7 +135,8 @@ def test_every_kind_of_bad_file_is_reported(spark, release, tmp_path, monkeypatc
     write_json(site / "footprints/old/0.json", {})
     write_json(site / "monthly/0.json", documents["monthly/0.json"] | {"cells": [[10, 2]]})
     write_json(site / "monthly/index.json", {"ids": [0, 1]})
-    monkeypatch.setattr(slicing, "SLICE_BYTES", slice_bytes)
+    for path in site.glob("*/*.json"):
+        path.write_text(path.read_text().replace("[[", f"[{' ' * padding}[", 1))
     assert [(path, *rest) for path, _, *rest in rows(audit_release(spark, str(site)))] == [
         ("footprints/0.json", "mismatch", None, None),
         *((f"footprints/{number}.json", "unreadable", None, None) for number in (1, 2, 3)),
