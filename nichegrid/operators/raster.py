@@ -7,7 +7,7 @@ them, so the size of a task depends on the chunk and the image's width, never on
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,8 +84,10 @@ def ocean_coverage(field: Field, width: int, height: int, chunk_size: int = CHUN
     return _map_bands(field, raster, 0, chunk_size, pixels, "py int, px int, coverage double, alpha int")
 
 
-def render_bands(field: Field, width: int, height: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Every tile in colour, with transparent land, as compressed bands of pixel rows."""
+def render_bands(
+    field: Field, width: int, height: int, chunk_size: int = CHUNK_SIZE, tiles: Sequence[str] | None = None
+) -> DataFrame:
+    """The named ``tiles``, or all, in colour, with transparent land, as compressed bands of pixel rows."""
 
     def compressed(band: Band) -> dict:
         coverage = band.coverage()
@@ -100,7 +102,7 @@ def render_bands(field: Field, width: int, height: int, chunk_size: int = CHUNK_
         return {name: [value] for name, value in {"band": band.top, **compress_band(image.view("uint8"))}.items()}
 
     raster = MercatorRaster(field.grid, width, height)
-    return _map_bands(field, raster, FILL_PASSES, chunk_size, compressed, f"band bigint, {BAND_SCHEMA}")
+    return _map_bands(field, raster, FILL_PASSES, chunk_size, compressed, f"band bigint, {BAND_SCHEMA}", tiles)
 
 
 def colorize(cells: DataFrame) -> DataFrame:
@@ -120,7 +122,9 @@ def _apply_per_tile(rows: DataFrame, keys: list[str], function: Callable[..., di
     return spread.groupBy("tile", *keys).applyInArrow(run, f"tile string, {schema}")
 
 
-def _map_filled_chunks(field: Field, passes: int, size: int, emit: Callable[[_Chunk], dict], schema: str) -> DataFrame:
+def _map_filled_chunks(
+    field: Field, passes: int, size: int, emit: Callable[[_Chunk], dict], schema: str, tiles: Sequence[str] | None = None
+) -> DataFrame:
     """Fill each chunk, which a halo as wide as the number of passes makes exact, and hand it to ``emit``."""
     height, width = field.grid.shape
 
@@ -138,6 +142,8 @@ def _map_filled_chunks(field: Field, passes: int, size: int, emit: Callable[[_Ch
 
     values = tile_values(field)
     names = month_rows(field.spark, [*field.months, MEAN_TILE]).toDF("tile")
+    if tiles is not None:
+        values, names = (rows.where(F.col("tile").isin(*tiles)) for rows in (values, names))
     # Every chunk gets one seed row with the tile's mean, so that chunks wholly on land are filled as well.
     seeds = (
         values.unionByName(names, allowMissingColumns=True)
@@ -164,7 +170,13 @@ def _spread_into_gaps(window: np.ndarray, passes: int) -> np.ndarray:
 
 
 def _map_bands(
-    field: Field, raster: MercatorRaster, passes: int, chunk_size: int, emit: Callable[[Band], dict], schema: str
+    field: Field,
+    raster: MercatorRaster,
+    passes: int,
+    chunk_size: int,
+    emit: Callable[[Band], dict],
+    schema: str,
+    tiles: Sequence[str] | None = None,
 ) -> DataFrame:
     """Gather, for each band of pixel rows of each tile, the grid cells it reads, and hand the band to ``emit``."""
 
@@ -190,5 +202,5 @@ def _map_bands(
         return emit(raster.band(band, **layers))
 
     patch_schema = "band int, box array<bigint>, sst binary, ocean binary"
-    read = _map_filled_chunks(field, passes, chunk_size, patches, patch_schema)
+    read = _map_filled_chunks(field, passes, chunk_size, patches, patch_schema, tiles)
     return _apply_per_tile(read, ["band"], assemble, schema)

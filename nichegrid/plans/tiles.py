@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from nichegrid import storage
 from nichegrid.functions.colours import CHANNELS, RAMP
-from nichegrid.operators.raster import render_bands
+from nichegrid.operators.field import Field
+from nichegrid.operators.raster import MEAN_TILE, render_bands
 from nichegrid.operators.resampling import MERCATOR_LIMIT
-from nichegrid.plans.field import read_field
+from nichegrid.plans.field import month_versions, read_field
+from nichegrid.session import concurrently
 from nichegrid.sinks.png import decode_image, write_images
 
 TILE_SIZE = 1536
+MANIFEST = "field.json"
+
+# Lies among the images, with the version of each month of the field that they show.
+SOURCE_NOTE = "_rendered_from"
 
 _DESCRIPTION = pa.schema(
     [("tile", pa.string()), ("path", pa.string()), ("width", pa.int32()), ("height", pa.int32())]
@@ -31,6 +37,31 @@ def render_tiles(
 ) -> None:
     """Replace ``folder`` by one PNG per month of the stored field, ``mean.png`` and the manifest ``field.json``."""
     field = read_field(spark, field_folder)
+    with storage.replacing(spark, folder) as staged:
+        concurrently(
+            spark,
+            lambda: _render(field, [*field.months, MEAN_TILE], staged, width, height),
+            lambda: storage.write_json(spark, f"{staged}/{SOURCE_NOTE}", month_versions(spark, field_folder)),
+        )
+
+
+def render_outdated_tiles(spark: SparkSession, field_folder: str, folder: str, target: str) -> list[str]:
+    """Write into ``target`` a manifest, and the images that ``folder`` lacks or shows an earlier state of the field in.
+
+    A month's image depends on that month and the grid alone. Returns the names of all files that the field calls for.
+    """
+    field = read_field(spark, field_folder)
+    versions, shown = month_versions(spark, field_folder), storage.read_json(spark, f"{folder}/{SOURCE_NOTE}") or {}
+    is_current = {month: month in shown and shown[month] == versions.get(month) for month in field.months}
+    is_current[MEAN_TILE] = shown == versions
+    present, manifest = storage.children(spark, folder), storage.read_json(spark, f"{folder}/{MANIFEST}")
+    outdated = [tile for tile in is_current if not is_current[tile] or f"{tile}.png" not in present]
+    _render(field, outdated, target, manifest["width"], manifest["height"])
+    storage.write_json(spark, f"{target}/{SOURCE_NOTE}", versions)
+    return [MANIFEST, *(f"{tile}.png" for tile in is_current)]
+
+
+def _render(field: Field, tiles: Sequence[str], folder: str, width: int, height: int) -> None:
     manifest = {
         "months": field.months,
         "bounds": [[-MERCATOR_LIMIT, -180], [MERCATOR_LIMIT, 180]],
@@ -40,9 +71,9 @@ def render_tiles(
         "width": width,
         "height": height,
     }
-    with storage.replacing(spark, folder) as staged:
-        write_images(render_bands(field, width, height), staged, width, height)
-        storage.write_json(spark, f"{staged}/field.json", manifest)
+    if tiles:
+        write_images(render_bands(field, width, height, tiles=tiles), folder, width, height)
+    storage.write_json(field.spark, f"{folder}/{MANIFEST}", manifest)
 
 
 def describe_tiles(spark: SparkSession, folder: str) -> DataFrame:

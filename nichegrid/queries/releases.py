@@ -1,4 +1,4 @@
-"""Publishing from stored files alone, and checking a release before it ships."""
+"""Publishing from stored files alone, updating a release, and checking one before it ships."""
 
 from __future__ import annotations
 
@@ -9,19 +9,24 @@ from nichegrid import storage
 from nichegrid.operators import counts
 from nichegrid.operators.catalog import published_species
 from nichegrid.operators.curation import curate_checklist
-from nichegrid.plans import releases
+from nichegrid.plans import releases, updates
 from nichegrid.plans.field import store_archive_field
 from nichegrid.plans.footprints import count_species, enrich_snapshot
 from nichegrid.plans.layout import Layout
 from nichegrid.plans.publish import publish_snapshot
+from nichegrid.plans.refresh import refresh
 from nichegrid.plans.species import build_snapshot, read_species
+from nichegrid.plans.tiles import render_tiles
 from nichegrid.queries import inputs
+from nichegrid.queries.temperature import EARLIER_BUILD
 from nichegrid.session import concurrently, materialize, scratch_folder
 from nichegrid.sinks.files import write_files
 from nichegrid.sinks.published import export_listing
+from nichegrid.sinks.tables import store_table
 from nichegrid.sources import published as documents
 from nichegrid.sources.checklist import current_pages, page_entries, parse_pages
 from nichegrid.sources.landing import Landing
+from nichegrid.sources.occurrences import PROVENANCE, read_records
 
 # The day of the earlier catalog that ``catalog_changes`` compares with.
 EARLIER_RELEASE = "2018-07-01"
@@ -74,6 +79,28 @@ def catalog_changes(spark: SparkSession, data_dir: str, output: str | None = Non
     return releases.catalog_changes(spark, old, new)
 
 
+def update_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish and render with the grids known in mid-2018, then take in all later grids and re-delivered datasets.
+
+    Says what became of each published file, and describes the per-species files as they are read back.
+    """
+    out, landing = Layout(output or scratch_folder(spark, "release")), Landing(spark, data_dir)
+    (listing, blocks), earlier_listing = inputs.grids(spark, data_dir), scratch_folder(spark, "listing")
+    store_table(listing.where(f"modified_at < TIMESTAMP '{EARLIER_BUILD}'"), earlier_listing)
+    refresh(Landing(spark, data_dir, {"sst_files": earlier_listing}), out.folder, inputs.AS_OF)
+    render_tiles(spark, out.field, out.tiles)
+    deliveries = read_records(spark, landing.path("occurrence_resyncs"), PROVENANCE)
+    files = updates.update_release(spark, out.folder, deliveries, (listing, blocks))
+
+    frames = documents.read_monthly_frames(spark, out.published).selectExpr("*", "concat('monthly/', species_id, '.json') AS path")
+    entries = documents.read_footprints(spark, out.published).unionByName(frames, allowMissingColumns=True)
+    sizes = entries.groupBy("path", "species_id").agg(F.expr("count(*) AS n_entries"), F.expr("sum(n) AS n_records"))
+    return files.join(sizes.join(documents.read_catalog(spark, out.published), "species_id"), "path", "left").selectExpr(
+        "path", "action", "aphia_id", "n_entries", "n_records",
+        "aggregate(map_values(year_counts), 0L, (so_far, n) -> so_far + n) AS year_records", "sst.mean AS sst_mean",
+    )
+
+
 def _release(spark: SparkSession, data_dir: str, output: str | None) -> str:
     """Store the three inputs, publish from them, and return the published folder."""
     out = Layout(output or scratch_folder(spark, "release"))
