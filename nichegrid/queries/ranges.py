@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid.operators import counts, ranges, similarity
+from nichegrid.plans.regions import store_checklists
 from nichegrid.queries import inputs
-from nichegrid.session import concurrently, materialize
+from nichegrid.session import concurrently, materialize, scratch_folder
 
 
 def range_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,9 @@ def approx_similar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(inputs.species(spark, data_dir).select("aphia_id")),
     )
     return similarity.similar_ranges(squares, similarity.range_sizes(squares, species, min_squares=5), k=5)
+
+
+def region_checklists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store which taxa are recorded inside each outline of the coarse grid, and what share of their records that is."""
+    features, taxa = (inputs.table(spark, data_dir, name) for name in ("density_features", "taxa"))
+    return store_checklists(inputs.records(spark, data_dir), features, taxa, output or scratch_folder(spark, "regions"))
