@@ -16,12 +16,16 @@ from nichegrid.errors import NicheGridError
 from nichegrid.functions.dates import month_range
 from nichegrid.plans import checkpoints, field, footprints, intake, publish, refresh, releases, species, subset, tiles
 from nichegrid.plans.layout import Layout
+from nichegrid.plans.migration import DataFolder, migrate_data_folder
+from nichegrid.plans.regions import store_checklists
 from nichegrid.plans.resync import FootprintStore
+from nichegrid.plans.updates import update_release
 from nichegrid.queries.directory import all_queries
-from nichegrid.session import build_session
+from nichegrid.session import build_session, scratch_scope
 from nichegrid.settings import DAY_STRIDE, START_MONTH, START_YEAR
 from nichegrid.sinks.tables import store_table
 from nichegrid.sources import archives, grids
+from nichegrid.sources.density import read_feature_collection
 from nichegrid.sources.landing import Landing
 from nichegrid.sources.occurrences import PROVENANCE, read_records
 from nichegrid.sources.snapshot import read_snapshot
@@ -73,6 +77,32 @@ def _publish_snapshot(landing: Landing, out: Layout, args: Namespace) -> None:
     publish.publish_snapshot(landing.spark, *stored, args.as_of, out.published)
 
 
+def _migrate(landing: Landing, out: Layout, args: Namespace) -> None:
+    """Take over a single-machine data folder: its snapshot file, its temperature archive and its checkpoints."""
+    source = DataFolder.at(landing.spark, args.data, args.snapshot_file, args.archive_file, args.checkpoint_folder)
+    report = migrate_data_folder(landing.spark, source, out.folder)
+    print(f"species: {report.species}; months: {len(report.months)}; checkpoints skipped: {report.skipped_checkpoints}")
+
+
+def _update(landing: Landing, out: Layout, args: Namespace) -> None:
+    """Carry the landed re-deliveries and daily grids through to the published files, and list those to ship."""
+    spark, resyncs, deliveries, daily = landing.spark, landing.path("occurrence_resyncs"), None, None
+    storage.require(spark, landing.folder, "the landing folder")
+    if storage.exists(spark, resyncs):
+        deliveries = read_records(spark, resyncs, PROVENANCE)
+    if storage.exists(spark, landing.path("sst_files")):
+        daily = landing.table("sst_files"), landing.table("sst_blocks")
+    update_release(spark, out.folder, deliveries, daily, args.extend_to).groupBy("action").count().show()
+
+
+def _checklists(landing: Landing, out: Layout, args: Namespace) -> None:
+    """Store a checklist of the taxa recorded inside each polygon or multipolygon of a GeoJSON file."""
+    spark, folder = landing.spark, f"{out.folder}/regions"
+    features = read_feature_collection(spark, storage.require(spark, args.regions, "the regions"))
+    records = read_records(spark, landing.path("occurrences"), ["dataset_id"])
+    store_checklists(records, features, landing.table("taxa"), folder, multipolygons=True).show(10)
+
+
 def _audit(landing: Landing, out: Layout, args: Namespace) -> None:
     """Check that the catalog and the per-species files of a published folder agree; store a verdict on each."""
     verdicts = releases.audit_release(landing.spark, args.published or out.published)
@@ -189,6 +219,12 @@ def build_parser() -> argparse.ArgumentParser:
         "--files-per-batch": {"type": positive, "default": FILES_PER_BATCH, "help": "most files in one micro-batch"},
         "--export": {"action": "store_true", "help": "also store the result so far as one plain Parquet table"},
         "--archives": {"required": True, "help": "a .npz file or a folder of them"},
+        "--data": {"required": True, "help": "the data folder to take over, which is only read"},
+        "--snapshot-file": {"help": "default: the data folder's one .json file"},
+        "--archive-file": {"help": "default: the data folder's one .npz file"},
+        "--checkpoint-folder": {"help": "default: the data folder's one folder of .json files, if it has one"},
+        "--extend-to": {"type": date.fromisoformat, "help": "a new last day covered (default: that of the release)"},
+        "--regions": {"required": True, "help": "a GeoJSON FeatureCollection"},
         "--since": {"required": True, "help": "the earlier species.json"},
         "--keep": {"type": int, "default": 1, "help": "replaced versions of each output to keep (default: 1)"},
         **{
@@ -207,6 +243,9 @@ def build_parser() -> argparse.ArgumentParser:
         _archive_field: ("--archives",),
         _publish: ("--as-of",),
         _publish_snapshot: ("--snapshot", "--field", "--checkpoints", "--as-of"),
+        _migrate: ("--data", "--snapshot-file", "--archive-file", "--checkpoint-folder"),
+        _update: ("--input", "--extend-to"),
+        _checklists: ("--input", "--regions"),
         _audit: ("--published",),
         _changes: ("--since", "--published"),
         _expired: ("--keep",),
@@ -238,7 +277,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         spark = build_session()
         storage.finish_swaps(spark, args.output)
-        args.job(Landing(spark, args.input), Layout(args.output), args)
+        with scratch_scope(spark):
+            args.job(Landing(spark, args.input), Layout(args.output), args)
     except NicheGridError as error:
         print(f"nichegrid: {error}", file=sys.stderr)
         return 1

@@ -39,6 +39,8 @@ def test_from_downloads_to_documents(tmp_path, capsys):
     assert main(["publish", out]) == 1
     assert "snapshot not found" in capsys.readouterr().err
     assert main(["land", f"--input={tmp_path}/downloads", f"--output={tmp_path}/landing", "--grids=npz"]) == 0
+    undecodable = pq.read_table(tmp_path / "landing" / "undecodable_grids.parquet")
+    assert undecodable["file_key"].to_pylist() == ["daily/201502/t.20150201.nc"]
     for job in (
         ["refresh", landing, "--as-of=2016-12-31"],
         ["tiles", "--width=8", "--height=8"],
@@ -65,6 +67,8 @@ def test_from_downloads_to_documents(tmp_path, capsys):
     kept = {path.name for path in (tmp_path / "out").glob("*_outputs/*")}
     assert kept >= {"unreadable_archives", "unreadable_pages", "damaged_blocks", "centres"}
     assert pq.read_table(tmp_path / "out" / "audit")["verdict"].to_pylist() == ["ok", "ok"]
+    assert main(["update", landing, out]) == 0
+    assert parsed_documents(tmp_path / "out" / "published")["footprints/0.json"]["cells"] == [[10.0, 20.0, 1]]
 
     for job in (
         ["archive-field", f"--archives={tmp_path}/downloads/archives/north.npz"],
