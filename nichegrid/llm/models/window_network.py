@@ -1,12 +1,17 @@
-"""A small network that predicts a hidden symbol from the symbols on both sides of it.
+"""A small network that predicts a hidden word from the words on both sides of it.
 
-The neighbours' embeddings are concatenated and pass through one tanh layer. The output is a softmax in two steps, a
-class of symbols and then a symbol of that class (Goodman, "Classes for Fast Maximum Entropy Training", 2001), which
-costs the square root of a full softmax and is as exactly normalised.
+The neighbours' embeddings are concatenated and pass through one tanh layer. The output is a softmax in levels (Goodman,
+"Classes for Fast Maximum Entropy Training", 2001), which costs a root of a full softmax and is as exactly normalised.
+The first two levels choose a class of symbols and a symbol of that class. A frequent word is a symbol of its own. The
+others share symbols, and the *tail* levels tell those apart: the words of a symbol lie in a square, as large as the
+vocabulary needs, of which one softmax chooses the row and another the column.
+
+A word is given as its *token*: its symbol, plus the number of symbols times its place in that symbol's square.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,24 +23,38 @@ Weights = dict[str, np.ndarray]
 _MAX_SCORE = 40.0
 
 
+def shared_symbols(n_symbols: int) -> range:
+    """The symbols that stand for several listed words each. The one after them stands for all unlisted words."""
+    return range(n_symbols // 2, n_symbols - 1)
+
+
 @dataclass(frozen=True)
 class Shape:
-    """The network tells ``classes ** 2`` symbols apart; the one after those stands for the edge of a text."""
+    """The network has ``classes ** 2`` symbols; the one after those stands for the edge of a text."""
 
-    reach: int = 2  # neighbours on each side
+    reach: int = 3  # neighbours on each side
     embedding: int = 12
     hidden: int = 32
     classes: int = 64
+    narrow: int = 8  # weights of each word in the tail
 
     @property
     def symbols(self) -> int:
         return self.classes**2
 
 
-def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int) -> Weights:
-    """Weights that predict the symbols' positive ``frequencies`` in any context: a unigram model to start from."""
+def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int, shares: np.ndarray | None = None) -> Weights:
+    """Weights that predict the symbols' positive ``frequencies`` in any context: a unigram model to start from.
+
+    ``shares`` has a row for each shared symbol, with the share of each of its words. By default it has a single word.
+    """
     random, inputs = np.random.default_rng(seed), 2 * shape.reach * shape.embedding
     by_class = frequencies.reshape(shape.classes, shape.classes)
+    shares = np.ones((len(shared_symbols(shape.symbols)), 1)) if shares is None else shares
+    side = math.isqrt(shares.shape[1] - 1) + 1
+    squares = np.pad(shares, [(0, 0), (0, side**2 - shares.shape[1])]).reshape(-1, side, side)
+    # Each shared symbol has one softmax, or node, for every row of its square, and then the one that chooses the row.
+    nodes = np.concatenate([squares, squares.sum(axis=2)[:, None]], axis=1).reshape(-1, side) + math.exp(-_MAX_SCORE)
     weights = {
         "embedding": random.normal(0, 0.3, (shape.symbols + 1, shape.embedding)),
         "hidden": random.normal(0, inputs**-0.5, (inputs, shape.hidden)),
@@ -43,59 +62,98 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int) -> Weights
         "class_bias": np.log(by_class.sum(axis=1) / by_class.sum()),
         "member": np.zeros((shape.classes, shape.hidden, shape.classes)),
         "member_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True)),
+        "narrow": random.normal(0, shape.hidden**-0.5, (shape.hidden, shape.narrow)),
+        "tail": np.zeros((len(nodes), shape.narrow, side)),
+        "tail_bias": np.log(nodes / nodes.sum(axis=1, keepdims=True)),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def windows(symbols: np.ndarray, counts: np.ndarray, shape: Shape) -> np.ndarray:
-    """For each symbol of some texts that lie end to end, its neighbours on both sides. It is not among them itself."""
-    places = np.arange(len(symbols)) + shape.reach * (1 + np.repeat(np.arange(len(counts)), counts))
-    spaced = np.full(len(symbols) + shape.reach * (len(counts) + 1), shape.symbols, np.int32)
-    spaced[places] = symbols
+def windows(tokens: np.ndarray, counts: np.ndarray, shape: Shape) -> np.ndarray:
+    """For each token of some texts that lie end to end, the symbols on both sides. It is not among them itself."""
+    places = np.arange(len(tokens)) + shape.reach * (1 + np.repeat(np.arange(len(counts)), counts))
+    spaced = np.full(len(tokens) + shape.reach * (len(counts) + 1), shape.symbols, np.min_scalar_type(shape.symbols))
+    spaced[places] = tokens % shape.symbols
     return np.column_stack([spaced[places + step] for step in range(-shape.reach, shape.reach + 1) if step])
 
 
+class _Softmaxes:
+    """One softmax for each row of scores, with the column that is wanted of it. The scores are overwritten."""
+
+    def __init__(self, scores: np.ndarray, wanted: np.ndarray) -> None:
+        self._odds = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+        self._totals = self._odds @ np.ones(scores.shape[1], np.float32)
+        self._wanted = np.arange(len(wanted)) * scores.shape[1] + wanted
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self._odds.ravel()[self._wanted] / self._totals)
+
+    def errors(self) -> np.ndarray:
+        """The gradient of the negative log-probabilities with respect to the scores."""
+        errors = self._odds * (1 / self._totals)[:, None]
+        errors.ravel()[self._wanted] -= 1
+        return errors
+
+
 class Prediction:
     """One forward pass over a batch, which is sorted by class so that each class is one matrix product."""
 
-    def __init__(self, weights: Weights, contexts: np.ndarray, targets: np.ndarray) -> None:
-        n_classes = len(weights["class_bias"])
-        self._weights, self._order = weights, np.argsort(targets)
+    def __init__(self, weights: Weights, contexts: np.ndarray, tokens: np.ndarray) -> None:
+        n_classes, side = len(weights["class_bias"]), weights["tail"].shape[2]
+        self._weights, self._order = weights, np.argsort(tokens % n_classes**2)
         self._contexts = contexts.take(self._order, axis=0).astype(np.intp)
-        classes, members = np.divmod(targets[self._order], n_classes)
+        places, symbols = np.divmod(tokens[self._order], n_classes**2)
+        classes, members = np.divmod(symbols, n_classes)
         bounds = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
         self._by_class = [(label, slice(*ends)) for label, ends in enumerate(pairwise(bounds)) if ends[1] > ends[0]]
 
-        self._inputs = weights["embedding"].take(self._contexts, axis=0).reshape(len(targets), -1)
+        self._inputs = weights["embedding"].take(self._contexts, axis=0).reshape(len(tokens), -1)
         self._hidden = np.tanh(self._inputs @ weights["hidden"])
         # The two softmaxes lie one above the other: first that of the class, then that of the member.
-        scores = np.empty((2, len(targets), n_classes), np.float32)
+        scores = np.empty((2, len(tokens), n_classes), np.float32)
         np.matmul(self._hidden, weights["class"], out=scores[0])
         scores[0] += weights["class_bias"]
         for label, rows in self._by_class:
-            np.add(self._hidden[rows] @ weights["member"][label], weights["member_bias"][label], out=scores[1, rows])
-        self._odds = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores).reshape(-1, n_classes)
-        self._totals = self._odds @ np.ones(n_classes, np.float32)
-        self._wanted = np.arange(len(self._odds)), np.concatenate([classes, members])
+            np.matmul(self._hidden[rows], weights["member"][label], out=scores[1, rows])
+        scores[1] += weights["member_bias"].take(classes, axis=0)
+        self._head = _Softmaxes(scores.reshape(-1, n_classes), np.concatenate([classes, members]))
+
+        shared = shared_symbols(n_classes**2)
+        self._sharing = slice(*np.searchsorted(symbols, [shared.start, shared.stop]))
+        first_node, (row, column) = (symbols[self._sharing] - shared.start) * (side + 1), np.divmod(places[self._sharing], side)
+        self.nodes = np.concatenate([first_node + side, first_node + row])
+        self._narrow = np.tile(self._hidden[self._sharing] @ weights["narrow"], (2, 1))
+        self.node_weights = weights["tail"].take(self.nodes, axis=0)
+        scores = (self._narrow[:, None] @ self.node_weights)[:, 0] + weights["tail_bias"].take(self.nodes, axis=0)
+        self._tail = _Softmaxes(scores, np.concatenate([row, column]))
 
     def log_probabilities(self) -> np.ndarray:
-        """The log-probability of each target given its context, in the order given."""
+        """The log-probability of each token given its context, in the order given."""
         result = np.empty(len(self._order))
-        result[self._order] = np.log(self._odds[self._wanted] / self._totals).reshape(2, -1).sum(axis=0)
+        result[self._order] = self._head.log_probabilities().reshape(2, -1).sum(axis=0)
+        result[self._order[self._sharing]] += self._tail.log_probabilities().reshape(2, -1).sum(axis=0)
         return result
 
     def gradients(self) -> Weights:
-        """The gradient of the summed negative log-probabilities."""
+        """The gradient of the summed negative log-probabilities. That of the ``tail`` has one entry for each of ``nodes``.
+
+        The tail's biases are the counted shares, and are not learned.
+        """
         weights, hidden = self._weights, self._hidden
-        errors = self._odds * (1 / self._totals)[:, None]
-        errors[self._wanted] -= 1
-        (class_error, member_error), ones = np.split(errors, 2), np.ones(len(hidden), np.float32)
+        (class_error, member_error), ones = np.split(self._head.errors(), 2), np.ones(len(hidden), np.float32)
         gradients = {name: np.zeros_like(weights[name]) for name in ("member", "member_bias", "embedding")}
-        hidden_error = class_error @ weights["class"].T
+        hidden_error = np.empty_like(hidden)
         for label, rows in self._by_class:
-            gradients["member"][label] = hidden[rows].T @ member_error[rows]
-            gradients["member_bias"][label] = ones[rows] @ member_error[rows]
-            hidden_error[rows] += member_error[rows] @ weights["member"][label].T
+            errors = member_error[rows]
+            np.matmul(hidden[rows].T, errors, out=gradients["member"][label])
+            np.matmul(ones[rows], errors, out=gradients["member_bias"][label])
+            np.matmul(errors, weights["member"][label].T, out=hidden_error[rows])
+        hidden_error += class_error @ weights["class"].T
+
+        tail_error = self._tail.errors()
+        narrow_error = np.add(*np.split((self.node_weights @ tail_error[:, :, None])[:, :, 0], 2))
+        hidden_error[self._sharing] += narrow_error @ weights["narrow"].T
+
         hidden_error *= 1 - hidden * hidden
         neighbours = self._contexts.ravel()
         input_error = (hidden_error @ weights["hidden"].T).reshape(len(neighbours), -1)
@@ -105,18 +163,29 @@ class Prediction:
             "class": hidden.T @ class_error,
             "class_bias": ones @ class_error,
             "hidden": self._inputs.T @ hidden_error,
+            "narrow": hidden[self._sharing].T @ narrow_error,
+            "tail": np.einsum("ni,nj->nij", self._narrow, tail_error),
         }
 
 
 class Trainer:
-    """AdaGrad on a private copy of the weights."""
-
-    def __init__(self, weights: Weights, rate: float) -> None:
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self._squares = {name: np.ones_like(values) for name, values in weights.items()}
-        self._rate = rate
-
-    def step(self, contexts: np.ndarray, targets: np.ndarray) -> None:
-        for name, gradient in Prediction(self.weights, contexts, targets).gradients().items():
-            self._squares[name] += gradient * gradient
-            self.weights[name] -= self._rate * gradient / np.sqrt(self._squares[name])
+    """AdaGrad on a private copy of the weights, going on from the summed ``squares`` of earlier gradients.
+
+    A batch meets few of the tail's nodes, so those take plain steps, and each takes one however often it is met. A text
+    that repeats a rare word without end then cannot throw it far.
+    """
+
+    def __init__(self, weights: Weights, squares: Weights, rate: float) -> None:
+        self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
+        self.squares, self._rate = dict(squares), rate
+
+    def step(self, contexts: np.ndarray, tokens: np.ndarray) -> None:
+        prediction = Prediction(self.weights, contexts, tokens)
+        gradients = prediction.gradients()
+        moved = gradients.pop("tail")
+        moved *= -self._rate
+        moved += prediction.node_weights
+        self.weights["tail"][prediction.nodes] = moved
+        for name, gradient in gradients.items():
+            self.squares[name] = gradient * gradient + self.squares.get(name, 1)
+            self.weights[name] -= self._rate * gradient / np.sqrt(self.squares[name])

@@ -3,56 +3,60 @@
 After Salazar et al., "Masked Language Model Scoring" (2020): each word in turn is hidden and predicted from both
 sides, and a document's score is the sum of those log-probabilities. The predictor is a window network that is trained
 here on the whole corpus: tasks train copies of it on their own documents, and the copies are averaged.
+
+The texts are read twice, to count their words and to store their tokens. Training and scoring read only the tokens.
 """
 
 from __future__ import annotations
 
+import io
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichegrid.llm.models.window_network import Prediction, Shape, Trainer, Weights, initial_weights, windows
-from nichegrid.llm.tables import uniform, with_fields
-from nichegrid.llm.vocabulary import (
-    UNLISTED,
-    Vocabulary,
-    count_words,
-    list_vocabulary,
-    tally_unlisted,
-    unlisted_log_shares,
-)
-from nichegrid.llm.words import map_texts, text_chunks
-from nichegrid.session import materialize
+from nichegrid.llm.tables import stored, uniform, with_fields
+from nichegrid.llm.vocabulary import UNLISTED, Vocabulary, count_words, list_vocabulary, tally_unlisted, unlisted_log_shares
+from nichegrid.llm.words import chunks, content_of, cut, map_texts
+
+# The most words that tasks hold and the network tells apart. Each takes about 50 bytes there.
+MAX_WORDS = 2**19
 
+_TOKEN = np.dtype("<i4")
 _SCORING_BATCH = 4_096
-_WEIGHTED_COPY = "tokens bigint, weights binary"
+_WEIGHTED_COPY = "tokens bigint, arrays binary"
+_SQUARES = "squares of "
 
 
 @dataclass(frozen=True)
 class Training:
-    """The corpus is dealt at random into ``phases``, and the tasks' copies of the network are averaged after each.
+    """The corpus is dealt at random into phases, and the tasks' copies of the network are averaged after each.
 
-    Each phase is ``growth`` times as large as all before it: early copies, which differ most, are brought together
-    after few steps. An epoch trains on every document once.
+    The first phase has about ``unit_tokens`` at most, and each other one as many as all before it: early copies, which
+    differ most, are brought together after few steps. The copies of a phase grow with the root of its tokens, until a
+    task would have over ``max_task_tokens``. So the model depends on the corpus, not on how that was partitioned. An
+    epoch trains on every document once.
     """
 
     epochs: int = 1
-    phases: int = 3
-    growth: int = 4
+    unit_tokens: int = 500_000
+    max_task_tokens: int = 50_000_000
     batch_size: int = 4_096
     rate: float = 0.1
     seed: int = 0
 
-    def shares(self) -> list[tuple[float, float]]:
-        """The part of the unit interval that each phase of each epoch takes."""
-        ends = [(1 + self.growth) ** (phase + 1 - self.phases) for phase in range(self.phases)]
-        return list(pairwise([0, *ends])) * self.epochs
+    def copies(self, tokens: float) -> list[int]:
+        """How many copies each phase trains."""
+        doublings = math.ceil(math.log2(max(tokens / self.unit_tokens, 1)))
+        sizes = [tokens / 2**halvings for halvings in (doublings, *range(doublings, 0, -1))]
+        return [math.ceil(max(math.sqrt(size / self.unit_tokens), size / self.max_task_tokens)) for size in sizes]
 
 
 @dataclass(frozen=True)
@@ -66,96 +70,157 @@ class MaskedModel:
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """Each text's ``n_tokens``, its ``unlisted`` words, and its ``log_likelihood`` without their shares."""
-        return _score(self.vocabulary, self.shape, self.weights, texts)
-
-
-def _score(vocabulary: Vocabulary, shape: Shape, weights: Weights, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-    words, symbols, log_shares = vocabulary.encode(texts)
-    contexts, is_unlisted = windows(symbols, words.counts, shape), symbols == vocabulary.unlisted_symbol
-    log_probabilities = np.where(is_unlisted, 0.0, log_shares)
-    for start in range(0, len(symbols), _SCORING_BATCH):
-        batch = slice(start, start + _SCORING_BATCH)
-        log_probabilities[batch] += Prediction(weights, contexts[batch], symbols[batch]).log_probabilities()
-    unlisted = tally_unlisted(words, is_unlisted, log_shares)
-    return {"n_tokens": words.counts, "log_likelihood": words.total(log_probabilities), "unlisted": unlisted}
+        encoded = _encode(self.vocabulary, texts)
+        return {"log_likelihood": _log_likelihoods(self.shape, self.weights, encoded.pop("tokens")), **encoded}
 
 
 def train_masked_model(
-    docs: DataFrame, shape: Shape = Shape(), training: Training = Training(), max_words: int = 2**17
+    docs: DataFrame, shape: Shape = Shape(), training: Training = Training(), max_words: int = MAX_WORDS
 ) -> MaskedModel:
     """Count the vocabulary of all documents and train the network on all of them.
 
-    Every word's count is kept; ``shape`` and ``max_words`` fix the size of what is sent to tasks. As with any
-    stochastic training, the weights depend a little on how the documents are partitioned. An empty corpus gives a
-    model that knows no words.
+    The network predicts each word seen twice or more from its context, up to the ``max_words`` most frequent. For any
+    other word it predicts that the word is such a one, and the word's count gives its share of that. An empty corpus
+    gives a model that knows no words.
     """
+    return _train(docs, F.lit(0), shape, training, max_words)[0]
+
+
+def score_documents(docs: DataFrame, model: MaskedModel, keep_text: bool = True) -> DataFrame:
+    """Add ``n_tokens``, the summed ``log_likelihood`` in nats and the ``pseudo_perplexity`` per word.
+
+    A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. A text of any length is scored
+    whole; a perplexity stops at 1e300, which one endless word can reach. Rows are scored one by one, so repeated ones
+    score alike and an empty table gives none. Columns that bear a result's name are replaced. The rows are stored and
+    joined to the shares of their unlisted words, which costs far less without ``keep_text``.
+    """
+    return _scored(stored(_encoded(docs, _carried(docs, keep_text), model.vocabulary), "tokens"), model)
+
+
+def score_corpus(
+    docs: DataFrame,
+    shape: Shape = Shape(),
+    training: Training = Training(),
+    max_words: int = MAX_WORDS,
+    keep_text: bool = True,
+) -> DataFrame:
+    """``score_documents`` under ``train_masked_model`` of the same documents, which are then encoded only once."""
+    model, encoded = _train(docs, _carried(docs, keep_text), shape, training, max_words)
+    return _scored(encoded, model)
+
+
+def _carried(docs: DataFrame, keep_text: bool) -> Column:
+    names = [name for name in docs.drop("n_tokens", "log_likelihood").columns if keep_text or name != "text"]
+    return F.struct(*("`" + name.replace("`", "``") + "`" for name in names))
+
+
+def _encode(vocabulary: Vocabulary, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    words, tokens, log_shares = vocabulary.encode(texts)
+    return {
+        "n_tokens": words.counts,
+        "tokens": cut(tokens.astype(_TOKEN), words.bounds[1:] * _TOKEN.itemsize, pa.large_binary()).cast(pa.binary()),
+        "unlisted": tally_unlisted(words, tokens == vocabulary.unlisted_symbol, log_shares),
+    }
+
+
+def _encoded(docs: DataFrame, carried: Column, vocabulary: Vocabulary, *more: Column) -> DataFrame:
+    """Ids may be null or repeated, so each row gets a number ``row``, which it keeps once it is stored."""
+    record = map_texts(partial(_encode, vocabulary), f"n_tokens bigint, tokens binary, unlisted {UNLISTED}")
+    encoded = with_fields(docs.select(carried.alias("doc"), "text", *more), record)
+    return encoded.drop("text").withColumn("row", F.monotonically_increasing_id())
+
+
+def _examples(shape: Shape, packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts and tokens of some encoded texts, and how many each text has."""
+    content, bounds = content_of(packed)
+    tokens, counts = content.view(_TOKEN), np.diff(bounds) // _TOKEN.itemsize
+    return windows(tokens, counts, shape), tokens, counts
+
+
+def _train(
+    docs: DataFrame, carried: Column, shape: Shape, training: Training, max_words: int
+) -> tuple[MaskedModel, DataFrame]:
     counts = count_words(docs)
     vocabulary = list_vocabulary(counts, shape.symbols, max_words)
-    model = MaskedModel(vocabulary, shape, initial_weights(shape, vocabulary.frequencies, training.seed), counts)
-    lot = uniform(f"phase {training.seed}", "doc_id", "text")
-    for low, high in training.shares():
-        model = _train_phase(docs.where((lot > low) & (lot <= high)).select("text"), model, training)
-    return model
-
-
-def _train_phase(texts: DataFrame, model: MaskedModel, training: Training) -> MaskedModel:
-    """The average of the tasks' copies, each weighted by the tokens it has seen."""
-    vocabulary, shape, before = model.vocabulary, model.shape, model.weights
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, random, tokens = Trainer(before, training.rate), np.random.default_rng(training.seed), 0
-        for batch in text_chunks(batches):
-            words, symbols, _ = vocabulary.encode(batch["text"])
-            contexts, shuffled = windows(symbols, words.counts, shape), random.permutation(len(symbols))
-            for start in range(0, len(symbols), training.batch_size):
-                chosen = shuffled[start : start + training.batch_size]
-                trainer.step(contexts.take(chosen, axis=0), symbols[chosen])
-            tokens += len(symbols)
-        flat = np.concatenate([values.ravel() for values in trainer.weights.values()], dtype=np.float64)
-        yield from _weighted_copy(tokens, tokens * flat)
-
-    # The copies are added up in two levels, so that neither one task nor the application receives them all.
-    adders = max(2, round(texts.rdd.getNumPartitions() ** 0.5))
-    copies = texts.mapInArrow(train, _WEIGHTED_COPY)
-    for width in (adders, 1):
-        copies = copies.repartition(width).mapInArrow(_add_copies, _WEIGHTED_COPY)
-    if not (sums := copies.collect()):
-        return model
-    mean = (np.frombuffer(sums[0]["weights"]) / sums[0]["tokens"]).astype(np.float32)
-    parts = np.split(mean, np.cumsum([values.size for values in model.weights.values()])[:-1])
-    weights = {name: part.reshape(old.shape) for (name, old), part in zip(model.weights.items(), parts, strict=True)}
-    return replace(model, weights=weights)
-
-
-def _weighted_copy(tokens: int, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    weights = initial_weights(shape, vocabulary.frequencies, training.seed, vocabulary.shares())
+    model, copies = MaskedModel(vocabulary, shape, weights, counts), training.copies(vocabulary.frequencies.sum())
+
+    lot = uniform(f"phase {training.seed}", "doc_id", "text").alias("lot")
+    phase = F.greatest(F.floor(F.log2("lot")) + len(copies), F.lit(0)).cast("int")
+    encoded, state = stored(_encoded(docs, carried, vocabulary, lot).withColumn("phase", phase), "tokens", "phase"), weights
+    for number, tasks in list(enumerate(copies)) * training.epochs:
+        texts = encoded.where(F.col("phase") == number).coalesce(tasks).sortWithinPartitions("lot").select("tokens")
+        state = state | _train_phase(texts, tasks, state, shape, training)
+    return replace(model, weights={name: state[name].astype(np.float32) for name in weights}), encoded
+
+
+def _train_phase(texts: DataFrame, tasks: int, state: Weights, shape: Shape, training: Training) -> Weights:
+    """The average of the tasks' weights and summed squares, each copy counting by the tokens it has seen."""
+    before = texts.sparkSession.sparkContext.broadcast(state)
+    copies = texts.mapInArrow(partial(_train_copy, before, shape, training), _WEIGHTED_COPY)
+    # Each level averages at most 32 copies a task, so that neither one task nor the application receives them all.
+    while tasks > 1:
+        tasks = math.ceil(tasks / 32)
+        copies = copies.repartitionById(tasks, F.spark_partition_id()).mapInArrow(_average_copies, _WEIGHTED_COPY)
+    averaged = copies.collect()
+    before.destroy()
+    return dict(np.load(io.BytesIO(averaged[0]["arrays"]))) if averaged else {}
+
+
+def _train_copy(
+    before: Broadcast, shape: Shape, training: Training, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    weights = {name: values for name, values in before.value.items() if not name.startswith(_SQUARES)}
+    squares = {name.removeprefix(_SQUARES): values for name, values in before.value.items() if name not in weights}
+    trainer, random, seen = Trainer(weights, squares, training.rate), np.random.default_rng(training.seed), 0
+    for packed in (batch["tokens"][chunk] for batch in batches for chunk in chunks(batch["tokens"])):
+        contexts, tokens, _ = _examples(shape, packed)
+        shuffled = random.permutation(len(tokens))
+        for start in range(0, len(tokens), training.batch_size):
+            chosen = shuffled[start : start + training.batch_size]
+            trainer.step(contexts.take(chosen, axis=0), tokens[chosen])
+        seen += len(tokens)
+    learned = {name: trainer.weights[name] for name in trainer.squares}
+    learned |= {_SQUARES + name: values for name, values in trainer.squares.items()}
+    # The tail is most of a copy, and half precision is ample for it.
+    yield from _weighted_copy(seen, learned | {"tail": trainer.weights["tail"].astype(np.float16)})
+
+
+def _weighted_copy(tokens: int, arrays: Weights) -> Iterator[pa.RecordBatch]:
     if tokens:
-        yield pa.record_batch({"tokens": [tokens], "weights": [weights.tobytes()]})
+        np.savez(file := io.BytesIO(), **arrays)
+        yield pa.record_batch({"tokens": [tokens], "arrays": [file.getvalue()]})
 
 
-def _add_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokens, weights = 0, np.zeros(1)
-    for batch in batches:
-        for copy in batch.to_pylist():
-            tokens, weights = tokens + copy["tokens"], weights + np.frombuffer(copy["weights"])
-    yield from _weighted_copy(tokens, weights)
+def _average_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, sums, kinds = 0, {}, {}
+    for tokens, arrays in (copy for batch in batches for copy in zip(batch["tokens"].to_pylist(), batch["arrays"])):
+        for name, values in np.load(io.BytesIO(arrays.as_py())).items():
+            sums[name], kinds[name] = tokens * values.astype(np.float64) + sums.get(name, 0), values.dtype
+        total += tokens
+    yield from _weighted_copy(total, {name: (values / total).astype(kinds[name]) for name, values in sums.items()})
 
 
-def score_documents(docs: DataFrame, model: MaskedModel, keep_text: bool = True) -> DataFrame:
-    """Add ``n_tokens``, the summed ``log_likelihood`` in nats and the ``pseudo_perplexity`` per word.
+def _log_likelihoods(shape: Shape, weights: Weights, packed: pa.Array) -> np.ndarray:
+    contexts, tokens, counts = _examples(shape, packed)
+    log_probabilities = np.empty(len(tokens))
+    for start in range(0, len(tokens), _SCORING_BATCH):
+        batch = slice(start, start + _SCORING_BATCH)
+        log_probabilities[batch] = Prediction(weights, contexts[batch], tokens[batch]).log_probabilities()
+    return np.bincount(np.repeat(np.arange(len(counts)), counts), log_probabilities, len(counts))
 
-    A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity. A perplexity stops at 1e300,
-    which one endless word can reach. Rows are scored one by one, and columns that bear a result's name are replaced.
-    The rows are stored and joined to the shares of their unlisted words, which costs far less without ``keep_text``.
-    """
-    score = partial(_score, model.vocabulary, model.shape, model.weights)
-    record = map_texts(score, f"n_tokens bigint, log_likelihood double, unlisted {UNLISTED}")
-    given = docs.drop("n_tokens", "log_likelihood")
-    kept = [given["`" + name.replace("`", "``") + "`"] for name in given.columns if keep_text or name != "text"]
-    partly = with_fields(given.select(F.struct(*kept).alias("doc"), "text"), record).drop("text")
-    # Ids may be null or repeated, so the rows are numbered, and stored so that they keep their numbers.
-    partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
-    scored = partly.join(unlisted_log_shares(partly, model.vocabulary, model.counts), "row", "left").selectExpr(
-        "doc.*", "n_tokens", "log_likelihood + coalesce(log_shares, 0) AS log_likelihood"
+
+def _scored(encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    shape, weights = model.shape, encoded.sparkSession.sparkContext.broadcast(model.weights)
+
+    def by_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for packed in batches:
+            for chunk in chunks(packed):
+                yield pa.array(_log_likelihoods(shape, weights.value, packed[chunk]), pa.float64())
+
+    partly = encoded.select("row", "doc", "n_tokens", F.arrow_udf(by_network, "double")("tokens").alias("by_network"))
+    scored = partly.join(unlisted_log_shares(encoded, model.vocabulary, model.counts), "row", "left").selectExpr(
+        "doc.*", "n_tokens", "by_network + coalesce(log_shares, 0) AS log_likelihood"
     )
     perplexity = "if(n_tokens > 0, least(exp(-log_likelihood / n_tokens), 1e300), NULL)"
     return scored.withColumn("pseudo_perplexity", F.expr(perplexity))

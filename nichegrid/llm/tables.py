@@ -26,10 +26,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.repartition(cores) if is_small else docs
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` as a Parquet table in shared scratch space. Unlike a checkpoint, it can be read column by column."""
+def stored(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """``rows`` as a Parquet table in shared scratch space. Unlike a checkpoint, it can be read column by column.
+
+    It lasts as long as the ``scratch_scope`` in which it is made, and without one until somebody expires it.
+    """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""An open vocabulary, counted over the whole corpus, that maps every word to one of a fixed number of symbols."""
+"""An open vocabulary, counted over the whole corpus, that gives every word a token of the window network."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from nichegrid.llm.words import Words, hash_strings, text_chunks
+from nichegrid.llm.models.window_network import shared_symbols
+from nichegrid.llm.tables import stored
+from nichegrid.llm.words import Words, content_of, hash_strings, text_chunks
 from nichegrid.operators.joins import lookup
-from nichegrid.session import materialize
 
 _BYTE_PAIRS = 256 * 256
 
@@ -25,14 +26,14 @@ UNLISTED = "array<struct<key: bigint, times: int, spelt: float>>"
 class Vocabulary:
     """The most frequent words have a symbol each, rarer ones share symbols, and all unlisted words share the last.
 
-    The probability of a word is that of its symbol times its share of the symbol, so no two words are conflated. This
+    Every listed word has a token of its own, and its counted share of its symbol for the network to start from. This
     is the part that every task holds; an unlisted word's share comes from the table of all counts, by
     ``unlisted_log_shares``. Words that were never counted divide one further count of the last symbol by the
     probability of their spelling, byte after byte.
     """
 
     keys: np.ndarray  # sorted hashes of the listed words, closed by the largest number
-    symbols: np.ndarray
+    tokens: np.ndarray
     log_shares: np.ndarray
     frequencies: np.ndarray  # of each symbol, plus one
     spelling: np.ndarray  # for each pair of bytes, the log-probability that the second follows the first
@@ -42,18 +43,26 @@ class Vocabulary:
         return len(self.frequencies) - 1
 
     def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words of the texts, A to Z lower-cased, with each one's symbol and the log of its share of it.
+        """The words of the texts, A to Z lower-cased, with each one's token and the log of its share of its symbol.
 
         An unlisted word is given the share that is its own if it was never counted.
         """
         words = _words(texts)
         hashes = hash_strings(words.distinct).view(np.int64)
         entry = np.searchsorted(self.keys, hashes)
-        is_listed = self.keys[entry] == hashes
-        pairs, owners = _byte_pairs(words.distinct)
-        spelt = np.bincount(owners, self.spelling[pairs], len(hashes)) - np.log(self.frequencies[-1])
-        symbols = np.where(is_listed, self.symbols[entry], self.unlisted_symbol)
-        return words, symbols[words.codes], np.where(is_listed, self.log_shares[entry], spelt)[words.codes]
+        unlisted = np.flatnonzero(self.keys[entry] != hashes)
+        pairs, owners = _byte_pairs(words.distinct.take(unlisted))
+        tokens, log_shares = self.tokens[entry], self.log_shares[entry]
+        tokens[unlisted] = self.unlisted_symbol
+        log_shares[unlisted] = np.bincount(owners, self.spelling[pairs], len(unlisted)) - np.log(self.frequencies[-1])
+        return words, tokens[words.codes], log_shares[words.codes]
+
+    def shares(self) -> np.ndarray:
+        """For each shared symbol, the share of each of its words in turn."""
+        places, symbols = np.divmod(self.tokens, len(self.frequencies))
+        shares = np.zeros((len(self.frequencies), places.max() + 1))
+        shares[symbols, places] = np.exp(self.log_shares)
+        return shares[shared_symbols(len(shares))]
 
 
 def tally_unlisted(words: Words, is_unlisted: np.ndarray, log_shares: np.ndarray) -> pa.Array:
@@ -82,8 +91,9 @@ def _words(texts: pa.Array) -> Words:
 
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of neighbouring bytes in words that have a space at each end, and the word that each belongs to."""
-    spaced = np.frombuffer(b" ".join([b"", *np.asarray(words.cast(pa.binary())), b""]), np.uint8).astype(np.intp)
-    return spaced[:-1] * 256 + spaced[1:], np.cumsum(spaced[:-1] == ord(" ")) - 1
+    content, bounds = content_of(words)
+    spaced = np.insert(content, bounds, ord(" ")).astype(np.intp)
+    return spaced[:-1] * 256 + spaced[1:], np.repeat(np.arange(len(words)), np.diff(bounds) + 1)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -98,7 +108,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield _tally(False, np.flatnonzero(pair_counts), pair_counts[pair_counts > 0])
 
     partial = docs.select("text").mapInArrow(tallies, "is_word boolean, key bigint, n bigint")
-    return materialize(partial.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+    return stored(partial.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
 
 
 def count_vocabulary(docs: DataFrame, n_symbols: int, max_words: int) -> Vocabulary:
@@ -111,15 +121,15 @@ def list_vocabulary(counts: DataFrame, n_symbols: int, max_words: int) -> Vocabu
     listed, total = _most_frequent(counts.where("is_word"), max_words)
     keys, n = listed["key"].to_numpy(), listed["n"].to_numpy()
 
-    shared = max(1, n_symbols // 16)
-    own, ranks = n_symbols - 1 - shared, np.arange(len(keys))
-    symbols = np.where(ranks < own, ranks, own + ranks % shared).astype(np.int32)
+    shared, ranks = shared_symbols(n_symbols), np.arange(len(keys))
+    places, turns = np.divmod(np.maximum(ranks - shared.start, 0), len(shared))
+    symbols = np.minimum(ranks, shared.start) + turns
     frequencies = np.bincount(symbols, n, n_symbols).astype(np.float64)
     frequencies[-1] = total - n.sum()
     order = np.argsort(keys)
     return Vocabulary(
         np.append(keys[order], np.iinfo(np.int64).max),
-        np.append(symbols[order], np.int32(n_symbols - 1)),
+        np.append((symbols + n_symbols * places)[order], n_symbols - 1).astype(np.int32),
         np.append(np.log(n / frequencies[symbols])[order], 0).astype(np.float32),
         frequencies + 1,
         _spelling_model(counts.where("NOT is_word").toArrow()),

@@ -6,14 +6,21 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from nichegrid.llm.models.window_network import Prediction, Shape, initial_weights, windows
+from nichegrid.llm import pseudo_likelihood
+from nichegrid.llm.models.window_network import Prediction, Shape, initial_weights, shared_symbols, windows
 from nichegrid.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from nichegrid.llm.queries import masked_likelihood
 from nichegrid.llm.vocabulary import count_vocabulary
 from tests.builders import frame, rows
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, words_of, write_documents
 
 SMALL = Shape(reach=2, embedding=8, hidden=16, classes=6)
+SHARED = shared_symbols(SMALL.symbols)
+
+# All tokens of a network with nine words to each shared symbol.
+TOKENS = np.array([*range(SMALL.symbols), *(symbol + SMALL.symbols * place for symbol in SHARED for place in range(1, 9))])
 
 
 def counting(seed):
@@ -22,17 +29,53 @@ def counting(seed):
     return [f"w{(start + step) % 20}" for step in range(30)]
 
 
+def signposted(seed, misplaced=False):
+    """A made-up language in which each of 20 frequent words is followed by one of its own 20 rare ones."""
+    dice = random.Random(seed)
+    posts = [dice.randrange(20) for _ in range(25)]
+    return " ".join(f"post{post} rare{(post + 7 * misplaced) % 20}x{dice.randrange(20)}" for post in posts)
+
+
+def plain_score(model, counts, text):
+    """A text's pseudo-log-likelihood, word by word and softmax by softmax, in double precision."""
+    shape, weights = model.shape, {name: values.astype(float) for name, values in model.weights.items()}
+    side, half, words = weights["tail"].shape[2], shape.symbols // 2, words_of(text.encode().lower().decode())
+    by_rank = sorted((-n, np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64), word) for word, n in counts.items())
+    places = {word: (0, rank) for rank, (n, _, word) in enumerate(by_rank) if n < -1}
+    places |= {word: np.add(divmod(rank - half, half - 1), (0, half)) for word, (_, rank) in places.items() if rank >= half}
+    edge, total = [shape.symbols] * shape.reach, 0
+    symbols = [*edge, *(places.get(word, (0, shape.symbols - 1))[1] for word in words), *edge]
+
+    def log_softmax(scores, wanted):
+        return scores[wanted] - np.log(np.exp(scores).sum())
+
+    for at, word in enumerate(words):
+        window = symbols[at : at + 2 * shape.reach + 1]
+        group, member = divmod(symbol := window.pop(shape.reach), shape.classes)
+        hidden = np.tanh(weights["embedding"][window].ravel() @ weights["hidden"])
+        total += log_softmax(hidden @ weights["class"] + weights["class_bias"], group)
+        total += log_softmax(hidden @ weights["member"][group] + weights["member_bias"][group], member)
+        if word not in places:
+            total += np.log(1 / (len(counts) - len(places) + 1))
+        elif symbol >= half:
+            row, place_in_row = divmod(places[word][0], side)
+            for node, wanted in ((side, row), (row, place_in_row)):
+                node += (symbol - half) * (side + 1)
+                total += log_softmax(hidden @ weights["narrow"] @ weights["tail"][node] + weights["tail_bias"][node], wanted)
+    return total
+
+
 @pytest.fixture
 def weights():
     noise = np.random.default_rng(0)
-    start = initial_weights(SMALL, np.ones(SMALL.symbols), seed=0)
+    start = initial_weights(SMALL, np.ones(SMALL.symbols), seed=0, shares=np.ones((len(SHARED), 9)))
     return {name: (values + noise.normal(0, 0.3, values.shape)).astype(np.float32) for name, values in start.items()}
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [" ".join(counting(seed)) for seed in range(600)]).repartition(3)
-    return train_masked_model(docs, SMALL, Training(batch_size=64))
+    return train_masked_model(docs, SMALL, Training(batch_size=64, unit_tokens=3_000))
 
 
 def test_a_window_holds_both_sides_but_neither_the_word_nor_another_text():
@@ -41,15 +84,17 @@ def test_a_window_holds_both_sides_but_neither_the_word_nor_another_text():
     assert contexts.tolist() == [[edge, edge, 2, 3], [edge, 1, 3, edge], [1, 2, edge, edge], [edge] * 4]
 
 
-def test_the_chances_of_all_symbols_add_up_to_one(weights):
-    prediction = Prediction(weights, np.tile([3, 1, 4, 1], (SMALL.symbols, 1)), np.arange(SMALL.symbols)[::-1])
+def test_the_chances_of_all_words_add_up_to_one(weights):
+    prediction = Prediction(weights, np.tile([3, 1, 4, 1], (len(TOKENS), 1)), TOKENS[::-1])
     assert np.exp(prediction.log_probabilities()).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_gradients_equal_finite_differences(weights):
     noise = np.random.default_rng(1)
-    batch = noise.integers(SMALL.symbols + 1, size=(40, 4)), noise.integers(SMALL.symbols, size=40)
-    for name, gradient in Prediction(weights, *batch).gradients().items():
+    batch = noise.integers(SMALL.symbols + 1, size=(40, 4)), noise.choice(TOKENS, size=40)
+    prediction, of_tail = Prediction(weights, *batch), np.zeros_like(weights["tail"])
+    np.add.at(of_tail, prediction.nodes, prediction.gradients()["tail"])
+    for name, gradient in (prediction.gradients() | {"tail": of_tail}).items():
         step = (1e-3 * noise.standard_normal(gradient.shape)).astype(np.float32)
         behind, ahead = (Prediction(weights | {name: weights[name] + sign * step}, *batch) for sign in (-1, 1))
         change = (behind.log_probabilities() - ahead.log_probabilities()).sum() / 2
@@ -58,8 +103,8 @@ def test_gradients_equal_finite_differences(weights):
 
 def test_words_that_share_a_symbol_share_it_by_their_counts(spark):
     vocabulary = count_vocabulary(documents(spark, ["a a a a a b b b b", "C c c d d rare"]), n_symbols=4, max_words=9)
-    _, symbols, log_shares = vocabulary.encode(pa.array(["a b c d rare zzzz"]))
-    assert (symbols.tolist(), vocabulary.frequencies.tolist()) == ([0, 1, 2, 2, 3, 3], [6, 5, 6, 2])
+    _, tokens, log_shares = vocabulary.encode(pa.array(["a b c d rare zzzz"]))
+    assert (tokens.tolist(), vocabulary.frequencies.tolist()) == ([0, 1, 2, 2 + 4, 3, 3], [6, 5, 6, 2])
     assert np.exp(log_shares[:4]) == pytest.approx([1, 1, 0.6, 0.4]) and log_shares[5] < log_shares[4] < 0
 
 
@@ -69,7 +114,7 @@ def test_every_word_has_its_counted_share_however_few_are_listed(spark, max_word
     docs = frame(spark, DOCUMENTS, values).repartition(3)
     unigram = train_masked_model(docs, SMALL, Training(epochs=0), max_words)
     counts, frequencies = Counter(word for _, text in values for word in words_of(text)), unigram.vocabulary.frequencies
-    _, symbols, _ = unigram.vocabulary.encode(pa.array([" ".join(counts)]))
+    symbols = unigram.vocabulary.encode(pa.array([" ".join(counts)]))[1] % SMALL.symbols
     # Each symbol has one further count, which only the last keeps for words that were never seen.
     divided = frequencies[symbols] - (symbols != SMALL.symbols - 1)
     chances = np.array([*counts.values()]) / divided * frequencies[symbols] / frequencies.sum()
@@ -103,10 +148,46 @@ def test_a_first_word_is_predicted_from_its_right_and_a_last_from_its_left(model
     assert total == pytest.approx(prediction.log_probabilities().sum())
 
 
+def test_the_query_equals_the_trained_network_applied_word_by_word(spark, tmp_path, monkeypatch):
+    models, score = [], pseudo_likelihood._scored
+    monkeypatch.setattr(pseudo_likelihood, "_scored", lambda table, model: models.append(model) or score(table, model))
+    texts = [f"{prose(seed, 60)} {prose(seed + 999, 60).title().replace(' ', 'É ')}" for seed in range(200)]
+    found = rows(masked_likelihood(spark, write_documents(tmp_path, enumerate(texts))))
+    (model,), counts = models, Counter(word for text in texts for word in words_of(text.encode().lower().decode()))
+    assert model.shape.reach == 3 and model.weights["tail"].any()
+    for key, n_tokens, log_likelihood, perplexity in found[::20]:
+        assert log_likelihood == pytest.approx(plain_score(model, counts, texts[key]), rel=1e-5)
+        assert (n_tokens, perplexity) == (120, pytest.approx(np.exp(-log_likelihood / 120)))
+
+
+def test_rare_words_are_predicted_from_context_and_as_well_from_64_partitions_as_from_4(spark):
+    docs, gains = documents(spark, map(signposted, range(2_000))), []
+    fitting, misplaced = (pa.array([signposted(seed, wrong) for seed in range(5_000, 5_050)]) for wrong in (False, True))
+    unigram = train_masked_model(docs, Shape(classes=7), Training(epochs=0)).score(fitting)["log_likelihood"]
+    for partitions in (4, 64):
+        model = train_masked_model(docs.repartition(partitions), Shape(classes=7), Training(unit_tokens=15_000, batch_size=64))
+        gains.append(np.mean(model.score(fitting)["log_likelihood"] - unigram))
+    assert gains[1] == pytest.approx(gains[0], rel=0.15) and gains[0] > 50
+    assert model.score(misplaced)["log_likelihood"].max() < model.score(fitting)["log_likelihood"].min()
+
+    # Even among the words of one symbol, which only the tail tells apart.
+    words, tokens, _ = model.vocabulary.encode(fitting)
+    sharing = np.flatnonzero(np.isin(tokens % 49, shared_symbols(49)))
+    contexts, rare, posts = windows(tokens, words.counts, model.shape)[sharing], tokens[sharing], tokens[sharing - 1]
+    rivals = np.array([rare[(rare % 49 == token % 49) & (posts != post)][0] for token, post in zip(rare, posts)])
+    own, other = (Prediction(model.weights, contexts, choice).log_probabilities() for choice in (rare, rivals))
+    assert np.mean(own > other) > 0.95
+
+
+def test_phases_double_and_no_task_outgrows_its_bound():
+    assert Training(unit_tokens=100).copies(1_600) == [1, 1, 2, 2, 3]
+    assert Training().copies(1e13)[-1] == 1e13 / 2 / Training().max_task_tokens
+
+
 @pytest.mark.parametrize("rows_to_learn_from", [0, 3, len(ODD_ROWS)])
 def test_odd_documents_are_learned_from_and_scored(spark, rows_to_learn_from):
     docs = odd_documents(spark, "n_tokens", "pseudo_perplexity")
-    model = train_masked_model(docs.limit(rows_to_learn_from), training=Training(phases=1))
+    model = train_masked_model(docs.limit(rows_to_learn_from))
     scored = score_documents(docs, model).collect()
     assert len(scored) == len(ODD_ROWS)
     for row in scored:
