@@ -1,4 +1,4 @@
-"""Collision counting over single random projections, for one shard of vectors.
+"""Collision counting over single random projections, for one shard of vectors and many queries at a time.
 
 After Gan et al., "Locality-Sensitive Hashing Scheme Based on Dynamic Collision Counting" (2012) and Huang et al.,
 "Query-Aware Locality-Sensitive Hashing for Approximate Nearest Neighbor Search" (2015).
@@ -7,14 +7,23 @@ After Gan et al., "Locality-Sensitive Hashing Scheme Based on Dynamic Collision
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
 # No two unit vectors are farther apart than this.
 _DIAMETER = 2.0
 
+# Distances that follow from a cosine may be off by up to this much.
+SLACK = 1e-6
+
+_STRETCHES = 128
+_WORDS_PER_BATCH = 16_384
+_VALUES_PER_CHECK = 65_536
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -44,65 +53,144 @@ class Hashing:
         return np.concatenate(np.linalg.qr(draws).Q.transpose(0, 2, 1))[: self.projections] * math.sqrt(dimension)
 
 
+class Matches(NamedTuple):
+    """Pairs of a query's place among those asked and a vector's id, with their exact cosines."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    cosines: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable[Matches]) -> Matches:
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def take(self, chosen: np.ndarray) -> Matches:
+        return Matches(*(values[chosen] for values in self))
+
+    def best(self, k: int) -> Matches:
+        """Each query's ``k`` best, in order. An id counts once, at its best, and ties go to the smaller one."""
+        ranked = self.take(np.lexsort((self.ids, -self.cosines, self.queries)))
+        codes = np.unique(ranked.ids, return_inverse=True)[1]
+        ranked = ranked.take(np.sort(np.unique(ranked.queries * len(codes) + codes, return_index=True)[1]))
+        return ranked.take(ranked.ranks() < k)
+
+    def ranks(self) -> np.ndarray:
+        return np.arange(len(self.queries)) - np.searchsorted(self.queries, self.queries)
+
+
 class CollisionIndex:
-    """One sorted array of the vectors per projection. The arrays lie end to end, each in a range of its own."""
+    """One sorted array of the vectors per projection. The arrays lie end to end, each in a range of its own.
+
+    Each array is cut into stretches, and has a bitmap of the vectors before every cut. A window, widened to the next
+    cuts, is then the difference of two bitmaps, and collisions are added up for 64 vectors a machine word. ``verified``
+    counts the exact cosines computed so far.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing) -> None:
-        self._ids, self._vectors, self._hashing = ids, _rescaled(vectors), hashing
+        self._ids, self._vectors, self._hashing, self.verified = ids, _rescaled(vectors), hashing, 0
         self._norms = _norms(self._vectors)
         self._directions = hashing.directions(vectors.shape[1])
         # A window of this radius holds a whole array, and none reaches into the next array's range.
         self._widest = _DIAMETER * math.sqrt(vectors.shape[1]) + 1
-        self._origins = np.arange(hashing.projections) * 4 * self._widest
-        images = self._directions @ (self._vectors / self._norms[:, None]).T + self._origins[:, None]
-        order = np.argsort(images, axis=1)
-        self._images, self._rows = np.take_along_axis(images, order, axis=1).ravel(), order.ravel()
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` best verified vectors, other than those of ``query_id``."""
-        ids, cosines = self.verified(query_id, query, k)
-        ranked = np.lexsort((ids, -cosines))
-        best = ranked[np.sort(np.unique(ids[ranked], return_index=True)[1])[:k]]
-        return ids[best], cosines[best]
-
-    def verified(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact cosines of all vectors that reach the collision threshold before ``k`` lie in the radius.
-
-        Each step widens the windows around the query and counts only the entries that are new to them, which has the
-        effect of rehashing with wider buckets.
+        self._origins = np.arange(hashing.projections)[:, None] * 4 * self._widest
+
+        stretch = np.arange(len(ids)) // math.ceil(len(ids) / _STRETCHES)
+        firsts = np.flatnonzero(np.diff(stretch, prepend=-1))
+        self._before = np.zeros((hashing.projections, len(firsts) + 1, math.ceil(len(ids) / 64)), "<u8")
+        ends = []
+        for images, bitmaps in zip(self._images_of(self._vectors), self._before, strict=True):
+            rows = np.argsort(images)
+            ends.append([images[rows[firsts]], images[rows[np.roll(firsts, -1) - 1]]])
+            np.add.at(bitmaps.ravel(), (stretch + 1) * bitmaps.shape[1] + (rows >> 6), 1 << (rows & 63).astype(np.uint64))
+            np.cumsum(bitmaps, axis=0, out=bitmaps)
+        self._lowest, self._highest = np.concatenate(ends, axis=1)
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None) -> Matches:
+        """Each query's ``k`` best verified vectors, other than those of its own id.
+
+        ``floors`` are the cosines of the k-th best that other shards gave, or NaN. A query with one starts at that
+        radius and goes no further.
         """
-        query, threshold = _rescaled(query), self._hashing.threshold
-        norm = _norms(query)
-        centres = self._directions @ (query / norm) + self._origins
-        low = high = np.searchsorted(self._images, centres)
-        collisions, unseen = np.zeros(len(self._ids), np.int64), self._ids != query_id
-        ids, cosines, radius = np.empty(0, np.int64), np.empty(0), self._hashing.first_radius
-        while True:
-            new_low, new_high = np.searchsorted(self._images, [centres - radius, centres + radius])
-            collisions += self._occurrences(np.append(new_low, high), np.append(low, new_high))
-            low, high = new_low, new_high
-            rows = np.flatnonzero(unseen & (collisions >= threshold))
-            unseen[rows] = False
-            ids = np.append(ids, self._ids[rows])
-            cosines = np.append(cosines, (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm))
-            reach = _distance_to_kth(ids, cosines, k)
-            if reach <= radius or not unseen.any():
-                return ids, cosines
-            radius = min(radius * self._hashing.growth, reach, self._widest)
-
-    def _occurrences(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        stretches = [self._rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
-        return np.bincount(np.concatenate(stretches), minlength=len(self._ids))
-
-
-def _distance_to_kth(ids: np.ndarray, cosines: np.ndarray, k: int) -> float:
-    """How far the ``k``-th nearest distinct id is on the unit sphere; infinity if there are fewer."""
-    nearer = set()
-    for row in np.argsort(-cosines):
-        nearer.add(ids[row])
-        if len(nearer) == k:
-            return math.sqrt(max(2 - 2 * cosines[row], 0))
-    return math.inf
+        floors, found = np.full(len(queries), np.nan) if floors is None else floors, []
+        size = math.ceil(_WORDS_PER_BATCH / self._before.shape[2])
+        for start in range(0, len(queries), size):
+            batch = slice(start, start + size)
+            matches = self._search(query_ids[batch], _rescaled(queries[batch]), k, np.fmax(floors[batch], -np.inf))
+            found.append(matches._replace(queries=matches.queries + start))
+        return Matches.joined(found)
+
+    def _search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray) -> Matches:
+        """Widen the windows, which has the effect of rehashing with wider buckets, until ``k`` lie in the radius."""
+        centres, active, found = self._images_of(queries), np.arange(len(queries)), []
+        radii = np.where(np.isfinite(floors), distance(floors), self._hashing.first_radius)
+        seen = np.zeros((len(queries), self._before.shape[2]), self._before.dtype)
+        while len(active):
+            new = self._frequent(centres[:, active], radii[active] + SLACK) & ~seen[active]
+            seen[active] |= new
+            places = np.flatnonzero(np.unpackbits(new.view(np.uint8), bitorder="little").view(bool))
+            asking, rows = np.divmod(places, 64 * new.shape[1])
+            checked = Matches(active[asking], self._ids[rows], self._cosines(queries, active[asking], rows))
+            is_rival = (checked.ids != query_ids[checked.queries]) & (checked.cosines >= floors[checked.queries])
+            best = Matches.joined([*found, checked.take(is_rival)]).best(k)
+            kth, found = best.take(best.ranks() == k - 1), [best]
+            floors[kth.queries] = kth.cosines
+            wanted = np.minimum(distance(floors), self._widest)
+            active, radii = np.flatnonzero(radii < wanted), np.minimum(radii * self._hashing.growth, wanted)
+        return Matches.joined(found)
+
+    def _images_of(self, vectors: np.ndarray) -> np.ndarray:
+        return self._directions @ unit(vectors).T + self._origins
+
+    def _frequent(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each query, a bitmap of the vectors that lie in as many of its windows as the threshold asks."""
+        offsets = np.arange(len(centres))[:, None] * (self._before.shape[1] - 1)
+        lows = np.searchsorted(self._highest, centres - radii) - offsets
+        highs = np.searchsorted(self._lowest, centres + radii) - offsets
+        windows = (before[high] ^ before[low] for before, low, high in zip(self._before, lows, highs, strict=True))
+        return at_least(windows, len(centres), self._hashing.threshold)
+
+    def _cosines(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Every pair is summed in the same order, so equal vectors tie exactly. A matrix product does not promise that."""
+        products, size = np.empty(len(rows)), math.ceil(_VALUES_PER_CHECK / queries.shape[1])
+        for start in range(0, len(rows), size):
+            some = slice(start, start + size)
+            np.einsum("ij,ij->i", self._vectors.take(rows[some], 0), queries.take(asking[some], 0), out=products[some])
+        self.verified += len(rows)
+        return products / (self._norms[rows] * _norms(queries)[asking])
+
+
+def at_least(bitmaps: Iterable[np.ndarray], count: int, threshold: int) -> np.ndarray:
+    """The bits that are set in ``threshold`` or more of ``count`` bitmaps, by carry-save addition of all bits at once."""
+
+    def add(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        either = a ^ b
+        return either ^ c, a & b | either & c
+
+    places: list[list[np.ndarray]] = [[] for _ in range(count.bit_length())]
+    for carry in bitmaps:
+        for waiting in places:
+            waiting.append(carry)
+            if len(waiting) < 3:
+                break
+            digit, carry = add(*waiting)
+            waiting[:] = [digit]
+    zero = np.uint64(0)
+    carry, reached = zero, ~zero
+    for place, waiting in enumerate(places):
+        digit, carry = add(carry, *[*waiting, zero, zero][:2])
+        reached = digit & reached if threshold >> place & 1 else digit | reached
+    return reached
+
+
+def distance(cosines: np.ndarray) -> np.ndarray:
+    """How far apart unit vectors of these cosines are."""
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The directions of vectors that are not zero, however large or small they are."""
+    vectors = _rescaled(vectors)
+    return vectors / _norms(vectors)[:, None]
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

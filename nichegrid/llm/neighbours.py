@@ -1,27 +1,34 @@
 """Approximate nearest neighbours by cosine, found by collision counting and verified on the original vectors.
 
-Every vector is indexed. Vectors are dealt into shards, and queries into blocks, by a hash that includes their id, so
-any number of equal vectors spreads evenly. A task indexes one shard and answers one block from it.
+Every vector is indexed, in a shard with others that lie near it. A query first searches its home shard, which gives
+it a radius. It then visits, at that radius, only the other shards that can hold something nearer. Within a cell, vectors
+and queries are placed by a hash of their id, so any number of equal ones spreads evenly.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from nichegrid.llm.models.collision_index import CollisionIndex, Hashing
+from nichegrid.functions.numbers import number_array
+from nichegrid.llm.models.collision_index import CollisionIndex, Hashing, unit
+from nichegrid.llm.models.routing import Router, fit_centres, nearest_centres
+from nichegrid.llm.tables import bounded_sample, with_fields
+from nichegrid.operators.joins import broadcast_if_small, lookup
 from nichegrid.operators.ranking import top_per_group
-from nichegrid.session import materialize, shuffle_width
+from nichegrid.session import materialize
 
-_MATCH = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_MATCH = "query_id bigint, vec_id bigint, score double"
 _SMALLEST_SHARD = 2_048
 _FEWEST_SHARDS = 8
+_CELLS_PER_SHARD = 16
+_SAMPLES_PER_CELL = 16
 
 
 def nearest_neighbours(
@@ -31,46 +38,31 @@ def nearest_neighbours(
     hashing: Hashing = Hashing(),
     shard_rows: int = 65_536,
     block_rows: int = 65_536,
+    max_cells: int = 1_024,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, gets all
     candidates if there are fewer than ``k``, and is compared only with vectors of its length. Ties go to the smaller
     id. Rows without an id take no part, nor do vectors that are null, zero or have a null or non-finite component.
-    An id with several rows counts once, at its best score.
+    An id with several rows counts once, at its best score. If either table is empty, so is the result.
 
-    A task holds at most about ``shard_rows + block_rows`` vectors. Larger shards mean fewer copies of the queries, but
-    there are never so few that a modest table leaves a machine's cores idle.
+    A task indexes one shard and answers one block of queries, so it holds about ``shard_rows + block_rows`` vectors at
+    most. The centres of at most ``max_cells`` cells are fitted to a sample of 16 vectors a cell; they decide only
+    which shards can be passed over.
     """
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
-    n_vectors = vectors.count()
-    shards = max(n_vectors / shard_rows, min(n_vectors / _SMALLEST_SHARD, _FEWEST_SHARDS))
-    parts = {"block": math.ceil(queries.count() / block_rows), "shard": math.ceil(shards)}
-    width = shuffle_width(vectors.sparkSession)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        tiled = rows.selectExpr(
-            "*",
-            "size(embedding) AS dimension",
-            f"int(pmod(xxhash64(vec_id, embedding), {max(parts[own], 1)})) AS {own}",
-            f"explode(sequence(0, {max(parts[other], 1) - 1})) AS {other}",
-        )
-        return tiled.repartition(width, "dimension", *parts).groupBy("dimension", *parts)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        matches = []
-        if len(block) and len(shard):
-            index = CollisionIndex(shard["vec_id"].to_numpy(), _matrix(shard), hashing)
-            for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block), strict=True):
-                ids, cosines = index.nearest(query_id, query, k)
-                matches += [(query_id, *match) for match in zip(ids.tolist(), cosines.tolist(), strict=True)]
-        return pa.Table.from_struct_array(pa.array(matches, _MATCH))
-
-    tiles = dealt(queries, "block", "shard").cogroup(dealt(vectors, "shard", "block"))
-    found = tiles.applyInArrow(search, from_arrow_type(_MATCH))
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = [vectors.limit(0).selectExpr("vec_id AS query_id", "vec_id", "0D AS score")]
+    for dimension, n_vectors in vectors.groupBy(F.size("embedding")).count().collect():
+        asking, indexed = (rows.where(F.size("embedding") == dimension) for rows in (queries, vectors))
+        # Larger shards mean fewer visits, but there are never so few that a modest table leaves a machine's cores idle.
+        n_shards = math.ceil(max(n_vectors / shard_rows, min(n_vectors / _SMALLEST_SHARD, _FEWEST_SHARDS)))
+        router, sharded = _lay_out(indexed, min(n_shards * _CELLS_PER_SHARD, max_cells), math.ceil(n_vectors / n_shards))
+        at_home = materialize(_with_shard(with_fields(asking, _cell(router.centres)), router))
+        near = materialize(_ranked(_search(at_home, sharded, k, hashing, block_rows), k))
+        farther = _search(materialize(_further_visits(at_home, near, router, k)), sharded, k, hashing, block_rows)
+        found += [near.drop("rank"), farther]
+    return _ranked(reduce(DataFrame.union, found), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -82,5 +74,68 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _lay_out(vectors: DataFrame, n_cells: int, shard_rows: int) -> tuple[Router, DataFrame]:
+    sample = bounded_sample(vectors, ["vec_id", "embedding"], n_cells * _SAMPLES_PER_CELL).toArrow()
+    centres = fit_centres(unit(_matrix(sample["embedding"])), n_cells)
+    placed = materialize(with_fields(vectors, _cell(centres)))
+    sizes, spreads = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for cell, size, spread in placed.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
+        sizes[cell], spreads[cell] = size, spread
+    router = Router(centres, sizes, spreads, shard_rows)
+    return router, _with_shard(placed, router)
+
+
+def _cell(centres: np.ndarray) -> Column:
+    def place(embeddings: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(nearest_centres(unit(_matrix(embeddings)), centres), ["cell", "angle"])
+
+    return F.arrow_udf(place, "cell bigint, angle double")("embedding")
+
+
+def _with_shard(placed: DataFrame, router: Router) -> DataFrame:
+    starts = np.cumsum(router.sizes) - router.sizes
+    start, size = (number_array(values, "bigint")[F.col("cell")] for values in (starts, np.maximum(router.sizes, 1)))
+    shard = F.floor((start + F.pmod(F.xxhash64("vec_id", "embedding"), size)) / router.shard_rows)
+    return placed.select("vec_id", "embedding", shard.alias("shard"))
+
+
+def _further_visits(at_home: DataFrame, near: DataFrame, router: Router, k: int) -> DataFrame:
+    """Each query, with the ``floor`` that its home shard gave it, once for every other ``shard`` within its reach."""
+
+    def in_reach(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+        return pa.array(router.shards_in_reach(unit(_matrix(embeddings)), np.asarray(floors)), pa.list_(pa.int64()))
+
+    floors = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    others = F.array_remove(F.arrow_udf(in_reach, "array<bigint>")("embedding", "floor"), F.col("shard"))
+    return lookup(at_home, floors, ["vec_id"], "left").withColumn("shard", F.explode(others))
+
+
+def _search(visits: DataFrame, sharded: DataFrame, k: int, hashing: Hashing, block_rows: int) -> DataFrame:
+    """The ``k`` best of each stored visit. A shard is copied once for each block of its visitors, or not at all."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        block, shard = tile.filter(tile["asks"].is_valid()), tile.filter(tile["asks"].is_null())
+        if not (len(block) and len(shard)):
+            return tile.select(["vec_id", "vec_id", "floor"]).rename_columns(["query_id", "vec_id", "score"])[:0]
+        index, ids = CollisionIndex(shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), hashing), block["vec_id"]
+        found = index.nearest(ids.to_numpy(), _matrix(block["embedding"]), k, block["floor"].to_numpy())
+        return pa.table({"query_id": ids.take(found.queries), "vec_id": found.ids, "score": found.cosines})
+
+    loads = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    n_shards, n_tiles = loads.selectExpr("coalesce(max(shard), 0) + 1", "coalesce(sum(blocks), 0)").first()
+    asking, indexed = (lookup(rows, broadcast_if_small(loads, n_shards), ["shard"]) for rows in (visits, sharded))
+    asking = asking.selectExpr("*", "pmod(xxhash64(embedding, vec_id), blocks) AS block", "true AS asks")
+    indexed = indexed.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block", "double(NULL) AS floor")
+    tiled = asking.unionByName(indexed, allowMissingColumns=True).selectExpr(
+        f"int(block * {n_shards} + shard) AS tile", "vec_id", "embedding", "asks", "floor"
+    )
+    return tiled.repartitionById(max(n_shards, n_tiles), "tile").groupBy("tile").applyInArrow(search, _MATCH)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)

@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from nichegrid.llm.models.collision_index import CollisionIndex, Hashing
+from nichegrid.llm import neighbours
+from nichegrid.llm.models.collision_index import CollisionIndex, Hashing, at_least
 from nichegrid.llm.neighbours import nearest_neighbours
 from tests.builders import frame, rows
 from tests.llm.corpus import with_clashes
@@ -24,10 +25,31 @@ def test_an_index_finds_nine_in_ten_neighbours_from_a_fraction_of_the_vectors(di
     vectors = random.standard_normal((3000, dimension))
     if clusters:
         vectors += 2 * random.standard_normal((clusters, dimension))[np.arange(3000) % clusters]
-    index, exact, queries = CollisionIndex(np.arange(3000), vectors, Hashing()), cosines(vectors), range(0, 3000, 50)
-    hits = [np.isin(index.nearest(key, vectors[key], 5)[0], np.argsort(-exact[key])[:5]).mean() for key in queries]
-    assert np.mean(hits) >= 0.9
-    assert np.mean([len(index.verified(key, vectors[key], 5)[0]) for key in queries]) < 0.3 * len(vectors)
+    index, exact, queries = CollisionIndex(np.arange(3000), vectors, Hashing()), cosines(vectors), np.arange(0, 3000, 50)
+    found = index.nearest(queries, vectors[queries], 5).ids.reshape(-1, 5)
+    assert np.mean([np.isin(ids, np.argsort(-exact[key])[:5]) for key, ids in zip(queries, found, strict=True)]) >= 0.9
+    assert index.verified / len(queries) < 0.3 * len(vectors)
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 7, 8, 100, 128])
+def test_adding_bitmaps_equals_counting_each_bit(count):
+    bits = np.random.default_rng(count).random((count, 640)) < np.linspace(0, 1, 640)
+    for threshold in {1, count // 2 + 1, count}:
+        reached = at_least(np.packbits(bits, axis=1).view(np.uint64), count, threshold)
+        assert np.array_equal(np.unpackbits(reached.view(np.uint8)), bits.sum(axis=0) >= threshold)
+
+
+@pytest.mark.parametrize(("clusters", "most_visits"), [(0, 24), (30, 6)])
+def test_all_queries_keep_their_recall_while_clusters_let_most_shards_be_skipped(spark, monkeypatch, clusters, most_visits):
+    random, search, visits = np.random.default_rng(4), neighbours._search, []
+    vectors = random.standard_normal((6000, 64))
+    if clusters:
+        vectors += 2 * random.standard_normal((clusters, 64))[random.integers(clusters, size=6000)]
+    monkeypatch.setattr(neighbours, "_search", lambda asked, *rest: visits.append(asked.count()) or search(asked, *rest))
+    table, exact = frame(spark, VECTORS, list(enumerate(vectors.tolist()))), cosines(vectors)
+    found = rows(nearest_neighbours(table.where("vec_id % 50 = 0"), table, k=5, shard_rows=250))
+    assert len(found) == 600 and np.mean([other in np.argsort(-exact[key])[:5] for key, _, other, _ in found]) >= 0.9
+    assert sum(visits) <= 120 * most_visits
 
 
 def test_many_shards_and_blocks_give_exact_scores_in_order(spark):
