@@ -31,6 +31,7 @@ from nichegrid.session import materialize
 
 _FIRST_PIVOTS = 8
 _PIVOT_GROWTH = 8
+_PAIRS_PER_COPY = 32
 
 # An id alone does not identify a text, as it may be null or repeated.
 _ROW_KEY = ["doc_id", "text_hash"]
@@ -57,7 +58,8 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     ``component_id`` is the smallest id that chains of links reach, and that document is kept. A null or blank text is
     linked with nothing. Repeated rows get the same answer each. A row without an id is kept only if no document of
-    its group has one. Other columns are ignored, and an empty table gives an empty result.
+    its group has one. Texts of any length are compared whole. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     return _grouped_rows(_keyed(docs), likeness).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -169,11 +171,26 @@ def _components(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose full sets are alike enough."""
-    pairs = pairs.distinct()
-    for side in "ab":
-        pairs = lookup(pairs, sets.selectExpr(f"node AS {side}", f"shingles AS of_{side}"), [side])
     sizes = F.expr("struct(size(array_intersect(of_a, of_b)) AS common, size(of_a) + size(of_b) AS total)")
-    return with_fields(pairs, sizes).where(likeness.reached("common", "total - common")).select("a", "b")
+    return with_fields(_with_sets(pairs, sets), sizes).where(likeness.reached("common", "total - common")).select("a", "b")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs with the shingles ``of_a`` and ``of_b``.
+
+    A cluster's centre is in all its pairs, and Spark cannot see that skew while the rows are still narrow. So the set of
+    a node in many pairs is copied, once for every few of them, and each pair takes the copy that its other node hashes to.
+    """
+    pairs = materialize(pairs.distinct())
+    uses = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    frequent = measured(uses.select("node", F.ceil(uses["count"] / _PAIRS_PER_COPY).alias("copies")).where("copies > 1"))
+    copied = lookup(sets, frequent, ["node"], "left").selectExpr("node", "explode(sequence(1L, nvl(copies, 1)))", "shingles")
+    for side, other in ("ab", "ba"):
+        pairs = lookup(pairs, frequent.withColumnRenamed("node", side), [side], "left")
+        pairs = pairs.withColumn(f"copy_{side}", F.expr(f"1 + pmod(xxhash64({other}), nvl(copies, 1))")).drop("copies")
+    for side in "ba":
+        pairs = lookup(pairs, copied.toDF(side, f"copy_{side}", f"of_{side}"), [side, f"copy_{side}"])
+    return pairs
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:

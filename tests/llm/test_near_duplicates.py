@@ -10,7 +10,7 @@ from nichegrid.llm import near_duplicates
 from nichegrid.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_groups
 from nichegrid.llm.shingles import MinMaxHasher
 from nichegrid.operators import joins
-from tests.builders import frame, rows, settings
+from tests.builders import frame, rows, settings, spread_thin
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, with_clashes, words_of
 
 TRIPLES = Likeness(shingle_words=3, percent=85)
@@ -78,6 +78,22 @@ def test_large_groups_of_copies_cost_a_few_comparisons_each(spark, monkeypatch):
     assert sum(compared) < 15 * 1000
 
 
+def test_the_pairs_of_one_centre_are_confirmed_by_many_tasks(spark, monkeypatch):
+    with_sets, loads = near_duplicates._with_sets, []
+
+    def watching(pairs, sets):
+        wide = with_sets(pairs, sets)
+        loads.append([size for _, size in rows(wide.selectExpr("spark_partition_id() AS task").groupBy("task").count())])
+        return wide
+
+    monkeypatch.setattr(near_duplicates, "_with_sets", watching)
+    # Each is one edit from the first, and so has at least 145 of 151 shingles in common with it.
+    texts = [original := prose(2, 150), *(edited(original, seed, 1) for seed in range(19_999))]
+    with spread_thin(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        assert rows(duplicate_groups(documents(spark, texts), TRIPLES).groupBy("component_id").count()) == [(0, 20_000)]
+    assert sum(loads[0]) >= 19_999 and max(loads[0]) < 0.25 * sum(loads[0])
+
+
 def test_odd_rows_each_get_an_answer(spark):
     found = rows(duplicate_groups(odd_documents(spark, "node", "kept", "text_hash"), TRIPLES))
     assert len(found) == len(ODD_ROWS) and all(key == group and kept for key, _, group, kept in found)
