@@ -54,12 +54,13 @@ class Lexicon:
         return own, np.max(stems, axis=0)
 
 
-def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
+def learn_lexicons(examples: DataFrame, folds: int) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all ``examples`` (``text``, ``label``, ``fold``), and for each fold that of the other folds.
 
     A term's weight is how far a lower confidence bound on the toxic share of its documents lies above the toxic share
     of all documents. A stem counts once for each distinct word of a document that has it, so a family of insults
-    shows after a few examples. The ``max_terms`` terms of the highest weight are kept.
+    shows after a few examples. Every term that has a weight is kept: it is in two toxic examples at least, so the
+    examples bound their number.
     """
     toxic_share = examples.agg(F.expr("(count_if(label) + 1) / (count(*) + 2)")).first()[0]
     cells = [f"{kind}_{fold}" for fold in range(folds) for kind in ("clean", "toxic")]
@@ -82,9 +83,8 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> tuple[Lex
         .groupBy("term")
         .agg(F.array(*map(weight, [None, *range(folds)])).alias("weights"))
         .where("array_max(weights) > 0")
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
     weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, folds + 1)
     whole, *held_out = (Lexicon(table["term"].combine_chunks(), column) for column in weights.T)

@@ -108,7 +108,6 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_terms: int = 20_000,
     n_trees: int = 40,
     depth: int = 3,
 ) -> ToxicityModel:
@@ -119,7 +118,7 @@ def train_toxicity_model(
     by what was memorised. Null and contradictory labels are left out. Without toxic examples every score is 0.
     """
     examples = _independent_examples(labelled_texts(docs, labels, label, max_examples), max_examples)
-    lexicon, fold_lexicons = learn_lexicons(examples, _FOLDS, max_terms)
+    lexicon, fold_lexicons = learn_lexicons(examples, _FOLDS)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -161,8 +160,8 @@ def _independent_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, the calibrated chance that the text is toxic, and ``predicted``, 1 from ``threshold`` on.
 
-    Only ``text`` is read. A null text scores as an empty one, equal texts score alike, and input columns that bear
-    the name of a result are replaced.
+    Only ``text`` is read, and all of it, however long. A null text scores as an empty one, equal texts score alike, an
+    empty table gives an empty one, and input columns that bear the name of a result are replaced.
     """
     scored = with_fields(docs, map_texts(lambda texts: {"score": model.scores(texts)}, "score double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,16 +1,22 @@
 """Toxicity: features by hand, the learners on known functions, and accuracy on held-out documents."""
 
+import itertools
 import random
+import re
+import string
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from nichegrid.llm.lexicon import Lexicon
+from nichegrid.llm.lexicon import Lexicon, learn_lexicons
 from nichegrid.llm.models.boosting import BoostedTrees, IsotonicCalibration
-from nichegrid.llm.toxicity import score_toxicity, text_features, train_toxicity_model
+from nichegrid.llm.queries import toxicity_scores
+from nichegrid.llm.toxicity import INSULTS, SECOND_PERSON, score_toxicity, text_features, train_toxicity_model
 from tests.builders import frame, rows
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, words_of, write_documents
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -25,6 +31,34 @@ def text_of(number):
     return " ".join(words)
 
 
+def plain_score(model, text):
+    """A text's score from one word at a time, one tree node at a time, and the calibration's two nearest points."""
+    lexicon, words = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.weights)), words_of(text)
+    plain = [word.lower().strip(string.punctuation).translate(str.maketrans("013457@$!", "oieastasi", "-._*")) for word in words]
+    own = [lexicon.get(word, 0) for word in plain]
+    stem = [max(lexicon.get(term, 0) for term in (word, *(f"…{word[:n]}" for n in (4, 5, 7)))) for word in plain]
+    abusive = [word in INSULTS or weight >= 0.4 for word, weight in zip(plain, stem)]
+
+    def rate(values):
+        return sum(values) / max(len(words), 1)
+
+    features = [
+        rate(abusive), sum(abusive), *(rate(word in listed for word in plain) for listed in (INSULTS, SECOND_PERSON)),
+        sum(bad and not {*plain[max(at - 4, 0) : at + 5]}.isdisjoint(SECOND_PERSON) for at, bad in enumerate(abusive)),
+        rate(map(str.isupper, words)), rate(word.count("!") + word.count("?") for word in words),
+        rate(bool(re.search(r"(?i)[a-z][0-9@$*!#]+[a-z]|^([a-z][-._*]){3,}", word)) for word in words),
+    ]
+    for weights in (own, stem):
+        features += [max(weights, default=0), *(rate(weight >= tier for weight in weights) for tier in (0.2, 0.4, 0.6))]
+    margin = model.trees.prior
+    for tree in model.trees.trees:
+        node = 0
+        for feature, threshold in tree.levels:
+            node = 2 * node + int(features[feature[node]] > threshold[node])
+        margin += tree.leaves[node]
+    return np.interp(margin, model.calibration.margins, model.calibration.rates)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     # A third of the examples are copies of one toxic document, whose harmless words must not be learned.
@@ -61,6 +95,26 @@ def test_held_out_documents_are_told_apart_by_their_last_words(spark, model):
     assert model.scores(pa.array([text_of(0).rsplit(" ", 2)[0]]))[0] < 0.2
 
 
+def test_the_query_equals_scoring_word_by_word(spark, tmp_path):
+    # Made-up abuse, with noisy labels, so that the scores take many values.
+    dice, marks = random.Random(0), [*SLURS, "YOU", "your", "1d10t!!", "m.o.r.o.n", "Z0rgat?", "FOOL"]
+    added = [dice.choices(marks, k=dice.randrange(5)) for _ in range(600)]
+    texts = [*(f"{prose(key, 3 + key % 20)} {' ba co '.join(words)}" for key, words in enumerate(added)), None, ""]
+    labels = [(key, int(dice.random() < len(words) / 4)) for key, words in enumerate(added)]
+    pq.write_table(frame(spark, LABELS, labels).toArrow(), tmp_path / "labels.parquet")
+    learnable = [(key, toxic) for key, toxic in labels if zlib.crc32(str(key).encode()) % 3 != 1]
+    model = train_toxicity_model(documents(spark, texts), frame(spark, LABELS, learnable))
+    scores = [score for _, _, score, _ in rows(toxicity_scores(spark, write_documents(tmp_path, enumerate(texts))))]
+    assert scores == pytest.approx([plain_score(model, text) for text in texts]) and len(set(scores)) > 20
+
+
+def test_the_lexicon_keeps_every_term_that_the_labels_support(spark):
+    text = " ".join(map("".join, itertools.islice(itertools.product("bcdfghjklmnpq", repeat=4), 25_000)))
+    examples = [(text if key < 10 else "harmless", key < 10, key % 5) for key in range(100)]
+    lexicon, _ = learn_lexicons(frame(spark, "text string, label boolean, fold bigint", examples), folds=5)
+    assert lexicon.weigh(pa.array(text.split()))[0].min() > 0
+
+
 def test_odd_documents_all_get_a_score(spark, model):
     scored = score_toxicity(odd_documents(spark, "score", "predicted"), model).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score < 0.7 and row.predicted == 0 for row in scored)
