@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +26,8 @@ from nichegrid.operators.ranking import running_total
 
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()) | {"ids": pa.binary()})
 _SLOT = pa.struct(dict.fromkeys(("size", "first_rank", "end_rank", "first_sequence", "per_sequence"), pa.int64()))
+_FEWEST_STRIPES = 256
+_PIECES_PER_STRIPE = 500_000
 _MAX_RECUTS = 4
 
 # Lengths up to this are planned exactly. With each doubling beyond it, the rounding step doubles too.
@@ -65,8 +68,14 @@ class Sequences:
         histogram = dict(pieces.groupBy(self.size().alias("size")).count().collect())
         if not histogram.keys() <= set(range(1, self.capacity + 1)):
             raise ValueError(f"every piece must have a length from 1 to {self.capacity}")
-        least = sum(size * count for size, count in histogram.items()) / self.capacity
-        return cutting_plan(histogram, self.capacity, spare_bins=max(1, _PLANNING_TOLERANCE * least))
+        return _patterns(tuple(sorted(histogram.items())), self.capacity)
+
+
+@lru_cache(maxsize=1)
+def _patterns(histogram: tuple[tuple[int, int], ...], capacity: int) -> list[Pattern]:
+    """Cutting and placing ask for the same histogram in turn, so the last answer is kept."""
+    least = sum(size * count for size, count in histogram) / capacity
+    return cutting_plan(dict(histogram), capacity, spare_bins=max(1, _PLANNING_TOLERANCE * least))
 
 
 def cut_documents(docs: DataFrame, encoder: TextEncoder, sequences: Sequences = Sequences()) -> DataFrame:
@@ -112,18 +121,22 @@ def _cut_every(pieces: DataFrame, step: Column) -> DataFrame:
     return slices.withColumns(moved).select(pieces.columns)
 
 
-def place_pieces(pieces: DataFrame, sequences: Sequences = Sequences(), stripes: int = 256) -> DataFrame:
+def place_pieces(pieces: DataFrame, sequences: Sequences = Sequences(), stripes: int | None = None) -> DataFrame:
     """Give every piece a ``sequence_id``, dense from 0, and its ``offset`` there, gapless from 0.
 
     ``pieces`` come from ``cut_documents``. Only ``doc_id``, ``chunk``, ``start`` and ``length`` are needed; any other
     columns are carried along and shuffled once, unless they bear the name of a result. The pieces of one length are
-    ranked in ``stripes`` hashed shares, so a very common length is not sorted by one task. No pieces give no rows.
+    ranked in ``stripes`` hashed shares, so a very common length is not sorted by one task. By default those grow with
+    the number of pieces. No pieces give no rows.
     """
+    plan = sequences.plan(pieces)
+    n_pieces = sum(pattern.bins * sum(pattern.slots.values()) for pattern in plan)
+    stripes = stripes or max(_FEWEST_STRIPES, int(n_pieces) // _PIECES_PER_STRIPE)
     key, order = ["chunk", "start"], ["lot", "length", "chunk", "start"]
     sized = pieces.select(*key, "length", F.xxhash64("doc_id", "start").alias("lot"), sequences.size().alias("size"))
     placed = (
         running_total(sized, ["size"], F.pmod("lot", F.lit(stripes)), order, weight="1")
-        .join(F.broadcast(_slot_table(pieces.sparkSession, sequences.plan(pieces))), "size")
+        .join(F.broadcast(_slot_table(pieces.sparkSession, plan)), "size")
         .where("before >= first_rank AND before < end_rank")
         .select(*order, F.expr("first_sequence + (before - first_rank) div per_sequence AS sequence_id"))
         .withColumn("offset", F.sum("length").over(Window.partitionBy("sequence_id").orderBy(order)) - F.col("length"))
