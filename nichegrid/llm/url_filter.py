@@ -9,10 +9,11 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichegrid.functions.numbers import number_array
@@ -22,11 +23,7 @@ from nichegrid.session import materialize
 
 NGRAM_LENGTHS = (3, 4, 5)
 
-# Words that mark sites for advertising, adult content, gambling, drugs, piracy and spam.
-UNWANTED_WORDS = """
-    ads adserver adult bet bets betting casino escort jackpot keygen lottery payday pills poker porn slots spam
-    torrent tracker viagra warez xxx
-""".split()
+STARTER_LABELS = "labelled_urls.txt"
 
 
 @dataclass(frozen=True)
@@ -85,21 +82,14 @@ def _features(dimension: int) -> Column:
     return F.array_union(of("host"), of("path"))
 
 
-def label_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS, per_host: int = 16) -> DataFrame:
-    """A table of ``url`` and ``blocked`` to start from where nobody has labelled any.
+def starter_labels(spark: SparkSession) -> DataFrame:
+    """A small table of invented ``url`` and ``blocked`` that comes with the package, for those who have labelled none.
 
-    A URL is labelled as blocked if one of ``words`` stands on its own in its host or path. A host gives at most
-    ``per_host`` URLs of each label, so that a large site does not crowd out the others.
+    It blocks adult content, gambling, piracy, pills, scams, advertising and spam, mostly in English.
     """
-    spelt = F.split(F.lower(F.concat("host", "path")), "[^a-z]+")
-    return (
-        split_urls(pages.select("url"))
-        .where("host != ''")
-        .withColumns({"blocked": F.arrays_overlap(spelt, F.lit(list(words))), "lot": F.xxhash64("url")})
-        .groupBy("host", "blocked", F.pmod("lot", F.lit(per_host)))
-        .agg(F.min_by("url", "lot").alias("url"))
-        .select("url", "blocked")
-    )
+    listed = F.split(F.lit((files(__package__) / STARTER_LABELS).read_text(encoding="utf-8")), "\n")
+    lines = spark.range(1, numPartitions=1).select(F.explode(listed).alias("line")).where("line RLIKE '^(allow|block) '")
+    return lines.selectExpr("split_part(line, ' ', 2) AS url", "startswith(line, 'block') AS blocked")
 
 
 def train_url_model(
@@ -120,7 +110,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
 
     Of the rules that fit, the longest decides, and of equally long ones the first listed. Without one, the URL is
     blocked if its probability is above ``threshold``. A null URL has an empty host and path and fits no rule. Rows are
-    judged one by one, and input columns that bear the name of a result are replaced.
+    judged one by one and by their whole URL, however long, so repeated ones agree and an empty table gives none. Input
+    columns that bear the name of a result are replaced.
     """
     deciding = F.when(F.lit(False), F.lit(None).cast("array<string>"))
     for rule in sorted(rules, key=lambda rule: -len(str(rule))):

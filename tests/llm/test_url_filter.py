@@ -1,15 +1,19 @@
 """URL filtering: parsing and rules by hand, and the model on held-out hosts. All URLs are made up."""
 
 import re
+import struct
+from collections import Counter
+from functools import reduce
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from nichegrid.llm.models.logistic import fit_logistic
-from nichegrid.llm.queries import URL_RULES
-from nichegrid.llm.url_filter import judge_urls, label_by_words, train_url_model
+from nichegrid.llm.queries import URL_RULES, url_verdicts
+from nichegrid.llm.url_filter import judge_urls, split_urls, starter_labels, train_url_model
 from tests.builders import frame, rows
-from tests.llm.corpus import physical_plan, prose, with_clashes
+from tests.llm.corpus import column, physical_plan, prose, with_clashes
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, blocked boolean"
 
@@ -20,6 +24,21 @@ def url_of(number):
     return spoilt.get(number % 5, f"https://{name}{number}.example.org/{page}")
 
 
+def murmur3(state, text):
+    """Spark's ``hash`` of a text, which mixes in the bytes after the last whole word one by one."""
+
+    def rotated(value, bits):
+        return (value % 2**32 * (2**32 + 1) >> 32 - bits) % 2**32
+
+    data = text.encode()
+    for word in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        state = rotated(state ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = state % 2**32 ^ len(data)
+    for shift, multiplier in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * multiplier % 2**32
+    return state
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [(url_of(number), number % 5 < 2) for number in range(300)]
@@ -56,11 +75,52 @@ def test_the_longest_rule_that_fits_overrides_the_model(spark, model):
     assert [row[1:] for row in rows(judged)] == [cases[None], *cases.values()]
 
 
-def test_words_label_urls_only_where_they_stand_alone_and_a_large_site_gives_few(spark):
-    urls = ["http://free-bets.example/", "http://alphabets.example/", None]
-    urls += [f"http://big.example/{page}" for page in range(99)]
-    labelled = rows(label_by_words(frame(spark, PAGES, list(enumerate(urls))), per_host=4))
-    assert len(labelled) == 6 and [url for url, blocked in labelled if blocked] == urls[:1]
+def test_the_starter_table_carries_over_to_held_out_hosts(spark):
+    labelled = split_urls(starter_labels(spark)).selectExpr("url", "blocked", "crc32(host) % 5 AS fold")
+    outcomes = Counter(
+        outcome
+        for fold in range(5)
+        for outcome in rows(
+            judge_urls(labelled.where(f"fold = {fold}"), [], train_url_model(labelled.where(f"fold != {fold}")))
+            .select("blocked", "verdict")
+        )
+    )
+    caught, missed, wronged = outcomes[True, "block"], outcomes[True, "allow"], outcomes[False, "block"]
+    print(outcomes)
+    assert caught / (caught + wronged) >= 0.85 and caught / (caught + missed) >= 0.75
+
+
+def test_the_query_blocks_urls_that_are_in_no_table_unless_the_callers_labels_say_otherwise(spark, tmp_path):
+    unwanted = ["http://xxx.porn.io/adult", "http://warez.to/keygen/torrent", "http://best-slots.bet/jackpot"]
+    wanted = ["https://www.hedgerowlibrary.org/events/reading-group", "http://m.thistledown.example.net/en/204"]
+    pq.write_table(frame(spark, PAGES, [*enumerate(unwanted + wanted)]).toArrow(), tmp_path / "pages.parquet")
+    assert not {url for url, _ in rows(starter_labels(spark))} & {*unwanted, *wanted}
+    assert not re.search("Python|Arrow|RDD", physical_plan(starter_labels(spark)))
+    assert [row[4] for row in rows(url_verdicts(spark, str(tmp_path)))] == ["block"] * 3 + ["allow"] * 2
+    contrary = frame(spark, LABELLED, [(url, url in wanted) for url in unwanted + wanted])
+    pq.write_table(contrary.toArrow(), tmp_path / "url_labels.parquet")
+    assert [row[4] for row in rows(url_verdicts(spark, str(tmp_path)))] == ["allow"] * 3 + ["block"] * 2
+
+
+def test_the_query_equals_plain_parsing_rules_and_hashing(spark, sample_dir):
+    model, urls = train_url_model(starter_labels(spark)), column(sample_dir, "pages", "url")
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    expected = []
+    for page_id, url in sorted(zip(column(sample_dir, "pages", "page_id"), urls)):
+        host, slash, rest = (url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
+        host, path = host.encode().lower().decode(), slash + rest
+        domains = [host.split(".", labels)[-1] for labels in range(host.count(".") + 1)]
+        rule = max((rule for rule in rules for domain in domains if (domain + path).startswith(rule)), key=len, default=None)
+        buckets = {
+            reduce(murmur3, [part, *spelt[at : at + length]], 42) % 2**15
+            for part, spelt in (("host", f"^{host}$"), ("path", f"^{path.lower()}$"))
+            for at in range(len(spelt))
+            for length in (3, 4, 5)
+        }
+        chance = 1 / (1 + np.exp(-model.intercept - model.weights[[*buckets]].sum() / len(buckets) ** 0.5))
+        verdict = rules.get(rule, "block" if chance > 0.5 else "allow")
+        expected.append((page_id, host, path, rule, verdict, pytest.approx(chance, abs=1e-5)))
+    assert rows(url_verdicts(spark, sample_dir)) == expected
 
 
 def test_without_examples_nothing_is_blocked(spark):
