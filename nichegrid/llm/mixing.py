@@ -11,20 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichegrid.llm.models.raking import TOLERANCE
 from nichegrid.llm.table_raking import rake_cells
-from nichegrid.llm.tables import uniform, with_fields
-from nichegrid.llm.words import Words, hash_strings, map_texts
+from nichegrid.llm.tables import stored, uniform, with_fields
+from nichegrid.llm.topics import TopicModel, learn_topics, word_bags
+from nichegrid.llm.words import Words, map_texts
 from nichegrid.operators.joins import lookup
 
 # Up to this many combinations of levels are raked in the application. More are raked in Spark, to the same result.
 MAX_COLLECTED_CELLS = 2_000_000
 
-_MIN_CONTENT_LETTERS = 7
-
 
 @dataclass(frozen=True)
 class Target:
@@ -78,22 +77,39 @@ class Mixture:
     probabilities: DataFrame
 
 
-def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add ``n_tokens``, the number of words, and a ``topic``, for corpora that come without either.
+def profile_documents(docs: DataFrame, topics: TopicModel | None = None) -> DataFrame:
+    """Add whichever the documents lack of ``n_tokens``, their number of words, and a ``topic``.
 
-    Long words are hashed into ``topics`` groups, and a document's topic is the group that most of its long words fall
-    in, so documents that dwell on the same words share one. Ties go to the lower number; without long words it is null.
+    A ``topic`` column of any type is left as it is, nulls included, and so is an ``n_tokens`` of type int or bigint; any
+    other is replaced. The ``topics`` are learned from the documents unless they are given. A null or blank text has no
+    tokens and a null topic. Texts are read whole, equal ones are profiled alike, and an empty table gives an empty one.
     """
+    lacking = _lacking(docs)
+    if "topic" in lacking and topics is None:
+        _, topics = store_profiles(docs, [])
+
+    def profile(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        if "topic" not in lacking:
+            return {"n_tokens": Words.of(texts).counts}
+        n_words, bags = word_bags(texts).values()
+        return {"n_tokens": n_words, "topic": topics.assign(bags)}
 
-    def profile(texts: pa.Array) -> dict[str, np.ndarray]:
-        words = Words.of(pc.ascii_lower(texts))
-        bare = pc.ascii_rtrim(words.distinct, ".,:;!?")
-        group = (hash_strings(bare) % topics).astype(np.int64)[words.codes]
-        is_long = (pc.utf8_length(bare).to_numpy() >= _MIN_CONTENT_LETTERS)[words.codes]
-        votes = np.bincount((words.owners * topics + group)[is_long], minlength=len(texts) * topics).reshape(-1, topics)
-        return {"n_tokens": words.counts, "topic": np.ma.array(votes.argmax(axis=1), mask=~votes.any(axis=1))}
+    return with_fields(docs, map_texts(profile, ", ".join(f"{name} bigint" for name in lacking))) if lacking else docs
 
-    return with_fields(docs, map_texts(profile, "n_tokens bigint, topic bigint"))
+
+def store_profiles(docs: DataFrame, columns: Sequence[str], max_topics: int = 8) -> tuple[DataFrame, TopicModel | None]:
+    """A stored table of some ``columns`` with the two of ``profile_documents``, and the topics if they had to be learned.
+
+    It takes one pass over the texts.
+    """
+    lacking, topics = _lacking(docs), None
+    if "topic" in lacking:
+        counted = "n_words AS n_tokens" if "n_tokens" in lacking else "n_tokens"
+        bags = with_fields(docs, map_texts(word_bags, "n_words bigint, bag binary"))
+        bags = stored(bags.select(*columns, F.expr(counted), "bag"), "bags")
+        topics = learn_topics(bags, max_topics)
+        docs = bags.withColumn("topic", topics.topic("bag"))
+    return stored(profile_documents(docs).select(*columns, "n_tokens", "topic"), "profiles"), topics
 
 
 def tempered_target(docs: DataFrame, column: str, exponent: float) -> TableTarget:
@@ -110,11 +126,13 @@ def fit_mixture(
     targets: Sequence[Target | TableTarget],
     token_share: float,
     max_collected: int = MAX_COLLECTED_CELLS,
+    tolerance: float = TOLERANCE,
 ) -> Mixture:
     """The probabilities with which a sample holds ``token_share`` of all ``n_tokens`` and meets every target.
 
     A level with fewer tokens than its target asks for is taken whole, and the other levels make up the difference. A
-    level of weight 0 is left out. If the targets contradict each other, the first one prevails.
+    level of weight 0 is left out. If the targets contradict each other, the first one prevails. Fitting ends when the
+    targets are missed by at most ``tolerance`` of the sample's tokens, or a sweep gains less than that.
     """
     if not targets:
         raise ValueError("there must be a target")
@@ -124,7 +142,7 @@ def fit_mixture(
     cells = cells.groupBy(*_levels(targets)).agg(F.sum("tokens").alias("tokens"))
     for i, target in enumerate(targets):
         cells = target.weigh(cells, f"level_{i}", f"weight_{i}")
-    return Mixture(targets, rake_cells(cells, len(targets), token_share, max_collected))
+    return Mixture(targets, rake_cells(cells, len(targets), token_share, max_collected, tolerance))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -132,7 +150,7 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     The draw is a function of ``doc_id`` and ``n_tokens``, so it is repeatable, and repeated rows share their fate.
     Documents without tokens are drawn like the others of their cell, and cells that the mixture was not fitted to have
-    probability 0. Input columns that bear the name of a result are replaced.
+    probability 0. An empty table gives an empty one. Input columns that bear the name of a result are replaced.
     """
     levels, lot = _levels(mixture.targets), uniform(f"mixture {seed}", "doc_id", "n_tokens")
     placed = docs.drop("probability", "kept").select(F.struct("*").alias("doc"), *levels.values(), lot.alias("lot"))
@@ -143,6 +161,11 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     )
 
 
+def _lacking(docs: DataFrame) -> list[str]:
+    types = dict(docs.dtypes)
+    return ["n_tokens"] * (types.get("n_tokens") not in ("int", "bigint")) + ["topic"] * ("topic" not in types)
+
+
 def _tokens() -> Column:
     """A null or negative ``n_tokens`` counts as 0."""
     return F.greatest("n_tokens", F.lit(0)).cast("long")

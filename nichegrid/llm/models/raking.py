@@ -6,13 +6,15 @@ Deville and Särndal, "Calibration Estimators in Survey Sampling" (1992).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
-TOLERANCE = 1e-9
+# The share of the sample's tokens by which all levels together may miss their goals.
+TOLERANCE = 1e-4
+
 MAX_SWEEPS = 2_000
-LOG_LIMIT = 200.0
+LOG_LIMIT = 50.0
 
 
 def attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
@@ -26,32 +28,53 @@ def attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.
     return goals
 
 
-def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.ndarray], budget: float) -> np.ndarray:
-    """A probability for each cell such that its expected tokens add up, along every dimension, to the wanted shares.
+def sweep(scale: Callable[[int], float], n_dimensions: int, allowed: float) -> None:
+    """Call ``scale`` on each dimension in turn, until they miss by no more than ``allowed`` or a sweep gains less.
 
-    ``levels`` gives each cell's level along each dimension, and ``weights`` the wanted weight of each level. Each sweep
-    scales the cells of every level towards its goal. Goals that contradict each other end in a compromise that meets
-    those of the first dimension.
+    Then do the same for dimension ``n_dimensions`` alone. That is the first one again, with factors of its own that act
+    on the probabilities found so far, so its goals are met whatever the others ask.
     """
-    is_wanted = np.all([wanted[level] > 0 for level, wanted in zip(levels, weights, strict=True)], axis=0)
-    tokens = tokens * is_wanted
-    margins = [
-        (level, attainable(wanted, np.bincount(level, tokens, len(wanted)), budget))
-        for level, wanted in zip(levels, weights, strict=True)
-    ]
-    log_factors = np.zeros(len(tokens))
-
-    def sweep(dimensions: Sequence[tuple[np.ndarray, np.ndarray]]) -> float:
-        largest = 0.0
-        for level, goals in dimensions:
-            expected = np.bincount(level, tokens * np.exp(np.minimum(log_factors, 0)), len(goals))
-            steps = np.log(np.divide(goals, expected, out=np.ones(len(goals)), where=(goals > 0) & (expected > 0)))
-            np.clip(log_factors + steps[level], -LOG_LIMIT, LOG_LIMIT, out=log_factors)
-            largest = max(largest, np.abs(steps).max())
-        return largest
-
-    for dimensions in (margins[::-1], margins[:1]):
+    for dimensions in (range(n_dimensions)[::-1], [n_dimensions]):
+        before = np.inf
         for _ in range(MAX_SWEEPS):
-            if sweep(dimensions) < TOLERANCE:
+            missed = sum(map(scale, dimensions))
+            if missed <= allowed or abs(before - missed) <= allowed:
                 break
-    return np.exp(np.minimum(log_factors, 0)) * is_wanted
+            before = missed
+
+
+def rake(
+    tokens: np.ndarray,
+    levels: Sequence[np.ndarray],
+    weights: Sequence[np.ndarray],
+    budget: float,
+    tolerance: float = TOLERANCE,
+) -> np.ndarray:
+    """A probability for each cell such that its expected tokens add up, along every dimension, to the wanted shares.
+
+    ``levels`` gives each cell's level along each dimension, and ``weights`` the wanted weight of each level. A cell's
+    probability is the product of its levels' factors, up to 1. A step scales every factor of one dimension towards its
+    goal: a shortfall is laid on the cells that are not yet taken whole, and a level that must give all it has does so at
+    once. Goals that contradict each other end in a compromise that meets those of the first dimension.
+    """
+    is_wanted = np.all([wanted[level] > 0 for level, wanted in zip(levels, weights, strict=True)], axis=0)
+    tokens, n = tokens * is_wanted, len(levels)
+    available = [np.bincount(level, tokens, len(wanted)) for level, wanted in zip(levels, weights, strict=True)]
+    goals = [attainable(wanted, sizes, budget) for wanted, sizes in zip(weights, available, strict=True)]
+    log_factors = [np.zeros(len(weights[i % n])) for i in range(n + 1)]
+
+    def chances() -> np.ndarray:
+        raked = sum(log_factors[i][levels[i]] for i in range(n))
+        return np.exp(np.minimum(np.minimum(raked, 0) + log_factors[n][levels[0]], 0))
+
+    def scale(i: int) -> float:
+        chance, goal = chances(), goals[i % n]
+        expected, free = (np.bincount(levels[i % n], tokens * chance * part, len(goal)) for part in (1, chance < 1))
+        scaled = np.where(goal > expected, free, expected)
+        growth = np.divide(goal - expected, scaled, out=np.zeros(len(goal)), where=(goal > 0) & (scaled > 0))
+        stepped = np.clip(log_factors[i] + np.log1p(growth), -LOG_LIMIT, LOG_LIMIT)
+        log_factors[i] = np.where(goal >= available[i % n], n * LOG_LIMIT, stepped)
+        return np.abs(goal - expected).sum()
+
+    sweep(scale, n, tolerance * budget)
+    return chances() * is_wanted

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichegrid import storage
 from nichegrid.errors import MissingInputError
 from nichegrid.llm import (
     alignment,
@@ -43,9 +44,6 @@ URL_RULES = (
 MIXTURE_TOKEN_SHARE = 0.5
 MIXTURE_EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 
-# Importance resampling finds its target among at most this many labelled documents.
-MAX_TARGET_DOCUMENTS = 200_000
-
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a tokenizer's file in a folder, by default ``$TOKENIZER_DIR``."""
@@ -68,7 +66,7 @@ def aligned_tokenizers(tokenizer_dir: str | None = None) -> tuple[ByteLevelBpe,
 
 
 def tempered_mixture(profiles: DataFrame) -> mixing.Mixture:
-    """The production mixture for a stored table of ``profile_documents``."""
+    """The production mixture for a table of ``store_profiles``."""
     targets = [mixing.tempered_target(profiles, column, exponent) for column, exponent in MIXTURE_EXPONENTS.items()]
     return mixing.fit_mixture(profiles, targets, MIXTURE_TOKEN_SHARE)
 
@@ -106,7 +104,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def masked_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pseudo-log-likelihood and pseudo-perplexity under a model trained on all of them."""
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs), keep_text=False)
+    return pseudo_likelihood.score_corpus(docs, keep_text=False)
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,26 +113,33 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.duplicate_groups(read_documents(spark, sf_dir), likeness)
 
 
-def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's weight towards those labelled as good. The share that is drawn is their share of the labels."""
+def importance_sample(spark: SparkSession, sf_dir: str, max_labelled: int = 200_000) -> DataFrame:
+    """Every document's weight towards those labelled as good. The share that is drawn is their share of the labels.
+
+    The target is the good ones among at most ``max_labelled`` labelled documents.
+    """
     docs = read_documents(spark, sf_dir)
     labels = read_table(spark, sf_dir, "labels").where("quality IN (0, 1)")
-    target = labelled_texts(docs, labels, "quality", MAX_TARGET_DOCUMENTS).where("label")
+    target = labelled_texts(docs, labels, "quality", max_labelled).where("label")
     share = labels.agg(F.expr("coalesce(avg(quality), 1D)")).first()[0]
     return importance.resample(docs, importance.fit_importance_model(docs, target), share)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed. The model learns from a few URLs per host, labelled by the words in them."""
+    """Whether each page's URL is allowed. The model learns from the table ``url_labels``, or else the starter table."""
+    has_labels = storage.exists(spark, f"{sf_dir}/url_labels.parquet")
+    labelled = read_table(spark, sf_dir, "url_labels") if has_labels else url_filter.starter_labels(spark)
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    judged = url_filter.judge_urls(pages, URL_RULES, url_filter.train_url_model(url_filter.label_by_words(pages)))
+    judged = url_filter.judge_urls(pages, URL_RULES, url_filter.train_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's sampling probability in a mixture with flatter shares of sources, languages and topics."""
-    docs = read_documents(spark, sf_dir).select("doc_id", "source", "lang", "text")
-    profiles = stored(mixing.profile_documents(docs).drop("text"), "profiles")
+    """Every document's sampling probability in a mixture with flatter shares of sources, languages and topics.
+
+    The topics are those of the table's ``topic`` column, or are learned if it has none.
+    """
+    profiles, _ = mixing.store_profiles(read_documents(spark, sf_dir), ["doc_id", "source", "lang"])
     return mixing.draw_mixture(profiles, tempered_mixture(profiles))
 
 

@@ -5,60 +5,71 @@ A cell has its ``tokens`` and, for each dimension ``i``, a ``level_i`` that may
 
 from __future__ import annotations
 
-from itertools import cycle
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid import storage
-from nichegrid.llm.models.raking import LOG_LIMIT, MAX_SWEEPS, TOLERANCE, rake
+from nichegrid.llm.models.raking import LOG_LIMIT, rake, sweep
 from nichegrid.llm.tables import stored
 from nichegrid.operators.joins import broadcast_if_small, lookup
-from nichegrid.session import scratch_root
+from nichegrid.session import scratch_folder, scratch_scope
 
 
-def rake_cells(cells: DataFrame, n_dimensions: int, token_share: float, max_collected: int) -> DataFrame:
+def rake_cells(cells: DataFrame, n_dimensions: int, token_share: float, max_collected: int, tolerance: float) -> DataFrame:
     """The levels of each cell and its ``probability``, as ``rake`` gives it for ``token_share`` of all tokens."""
     cells, levels = stored(cells, "cells"), [f"level_{i}" for i in range(n_dimensions)]
     size, budget = cells.agg(F.count("*"), F.coalesce(F.sum("tokens") * float(token_share), F.lit(0.0))).first()
-    raked = (_rake_collected if size <= max_collected else _rake_in_spark)(cells, levels, budget)
+    raked = (_rake_collected if size <= max_collected else _rake_in_spark)(cells, levels, budget, tolerance)
     return broadcast_if_small(raked, size)
 
 
-def _rake_collected(cells: DataFrame, levels: list[str], budget: float) -> DataFrame:
+def _rake_collected(cells: DataFrame, levels: list[str], budget: float, tolerance: float) -> DataFrame:
     table, codes, weights = cells.toArrow().sort_by([(level, "ascending") for level in levels]), [], []
     for i, level in enumerate(levels):
         codes.append(table[level].combine_chunks().dictionary_encode("encode").indices.to_numpy().astype(np.intp))
         weights.append(np.zeros(codes[i].max(initial=0) + 1))
         weights[i][codes[i]] = table[f"weight_{i}"].to_numpy()
-    chances = rake(table["tokens"].to_numpy().astype(np.float64), codes, weights, budget)
+    chances = rake(table["tokens"].to_numpy().astype(np.float64), codes, weights, budget, tolerance)
     return cells.sparkSession.createDataFrame(table.select(levels).append_column("probability", pa.array(chances)))
 
 
-def _rake_in_spark(cells: DataFrame, levels: list[str], budget: float) -> DataFrame:
-    spark, margins = cells.sparkSession, []
+def _rake_in_spark(cells: DataFrame, levels: list[str], budget: float, tolerance: float) -> DataFrame:
+    """The cells are never written again. A step reads them, and stores only one new factor for each level."""
+    spark, result = cells.sparkSession, scratch_folder(cells.sparkSession, "probabilities")
     is_wanted = F.expr(" AND ".join(f"weight_{i} > 0" for i in range(len(levels)))).cast("double")
-    cells = cells.withColumns({"tokens": F.col("tokens") * is_wanted, "log_factor": F.lit(0.0)})
-    for i, level in enumerate(levels):
-        sizes = cells.groupBy(level).agg(F.max(f"weight_{i}").alias("weight"), F.sum("tokens").alias("available"))
-        sizes = stored(sizes, "levels")
-        margins.append((level, sizes.select(level, _attainable(sizes, budget).alias("goal")), sizes.count()))
-
-    with storage.staging(spark, scratch_root(spark)) as folder:
-        # Each step reads one of two tables and writes the other, so neither the plan nor the disk grows.
-        paths = cycle([f"{folder}/even", f"{folder}/odd"])
-        for dimensions in (margins[::-1], margins[:1]):
-            for _ in range(MAX_SWEEPS):
-                cells = cells.withColumn("largest_step", F.lit(0.0))
-                for margin in dimensions:
-                    scaled, path = _scale(cells, *margin), next(paths)
-                    scaled.write.parquet(path, mode="overwrite")
-                    cells = spark.read.schema(scaled.schema).parquet(path)
-                if cells.where(F.col("largest_step") >= TOLERANCE).isEmpty():
-                    break
-        return stored(cells.select(*levels, (_chance() * is_wanted).alias("probability")), "probabilities")
+    cells, margins, factors = cells.withColumn("tokens", F.col("tokens") * is_wanted), [], {}
+
+    def with_chances() -> DataFrame:
+        rows = cells.withColumns({f"factor_{i}": F.lit(0.0) for i in range(len(levels) + 1) if i not in factors})
+        for i, of_levels in factors.items():
+            rows = lookup(rows, of_levels, [levels[i % len(levels)]])
+        raked = " + ".join(f"factor_{i}" for i in range(len(levels)))
+        return rows.withColumn("chance", F.expr(f"exp(least(least({raked}, 0) + factor_{len(levels)}, 0))"))
+
+    def scale(i: int) -> float:
+        level, goals, n_levels = margins[i % len(levels)]
+        sums = with_chances().groupBy(level).agg(
+            F.expr("sum(tokens * chance) AS expected"),
+            F.expr("sum(if(chance < 1, tokens * chance, 0)) AS free"),
+            F.max(f"factor_{i}").alias("factor"),
+        )
+        ratio = "if(goal > expected, 1 + try_divide(goal - expected, free), try_divide(goal, expected))"
+        stepped = f"greatest(least(factor + coalesce(ln({ratio}), 0), {LOG_LIMIT}D), {-LOG_LIMIT}D)"
+        factor = f"if(goal >= available, {len(levels) * LOG_LIMIT}D, {stepped}) AS factor_{i}"
+        scaled = lookup(sums, broadcast_if_small(goals, n_levels), [level])
+        scaled = stored(scaled.selectExpr(level, factor, "abs(goal - expected) AS missed"), "factors")
+        factors[i] = broadcast_if_small(scaled.drop("missed"), n_levels)
+        return scaled.agg(F.sum("missed")).first()[0]
+
+    with scratch_scope(spark):
+        for i, level in enumerate(levels):
+            sizes = cells.groupBy(level).agg(F.max(f"weight_{i}").alias("weight"), F.sum("tokens").alias("available"))
+            sizes = stored(sizes, "levels")
+            margins.append((level, sizes.withColumn("goal", _attainable(sizes, budget)), sizes.count()))
+        sweep(scale, len(levels), tolerance * budget)
+        with_chances().select(*levels, (F.col("chance") * is_wanted).alias("probability")).write.parquet(result)
+    return spark.read.parquet(result)
 
 
 def _attainable(sizes: DataFrame, budget: float) -> Column:
@@ -71,20 +82,3 @@ def _attainable(sizes: DataFrame, budget: float) -> Column:
         if n_open in (0, n_before):
             return F.when(F.col("available") > 0, F.least("available", rate * F.col("weight"))).otherwise(0.0)
         rate, n_before = max(rate, (budget - (given or 0)) / weight), n_open
-
-
-def _scale(cells: DataFrame, level: str, goals: DataFrame, n_levels: int) -> DataFrame:
-    """Scale the cells of every level of one dimension towards its goal."""
-    expected = cells.groupBy(level).agg(F.sum(F.col("tokens") * _chance()).alias("expected"))
-    steps = lookup(expected, broadcast_if_small(goals, n_levels), [level]).selectExpr(
-        level, "if(goal > 0 AND expected > 0, ln(goal / expected), 0) AS step"
-    )
-    scaled = {
-        "log_factor": F.expr(f"greatest(least(log_factor + step, {LOG_LIMIT}), {-LOG_LIMIT})"),
-        "largest_step": F.expr("greatest(largest_step, abs(step))"),
-    }
-    return lookup(cells, broadcast_if_small(steps, n_levels), [level]).withColumns(scaled).drop("step")
-
-
-def _chance() -> Column:
-    return F.expr("exp(least(log_factor, 0))")

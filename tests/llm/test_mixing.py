@@ -1,27 +1,34 @@
 """Mixing: raking on tables small enough to check by hand, and the shares of a drawn sample."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from nichegrid.llm.mixing import Target, draw_mixture, fit_mixture, profile_documents, tempered_target
+from nichegrid.llm import table_raking
+from nichegrid.llm.mixing import Target, draw_mixture, fit_mixture, profile_documents, store_profiles, tempered_target
 from nichegrid.llm.models.raking import attainable, rake
+from nichegrid.llm.queries import MIXTURE_EXPONENTS, source_mixture
+from nichegrid.llm.tables import read_documents
 from tests.builders import frame, rows
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, with_clashes, words_of
+from tests.llm.corpus import ODD_ROWS, odd_documents, prose, with_clashes, words_of
 
 PROFILES = "doc_id bigint, source string, lang string, topic bigint, n_tokens bigint"
 ROWS, COLUMNS, EVEN = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]), np.ones(2)
+EXACT = 1e-9
 
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
     tokens = np.array([400.0, 100, 100, 100])
-    assert tokens * rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=60) == pytest.approx([20, 10, 10, 20])
+    assert tokens * rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=60, tolerance=EXACT) == pytest.approx([20, 10, 10, 20])
 
 
 def test_a_cell_that_runs_out_is_taken_whole_and_the_others_make_up_for_it():
     tokens = np.array([900.0, 100, 100, 10])
-    assert tokens * rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=100) == pytest.approx([10, 40, 40, 10])
+    assert tokens * rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=100, tolerance=EXACT) == pytest.approx([10, 40, 40, 10])
     assert attainable(np.array([1.0, 1, 2, 0]), np.array([99.0, 4, 99, 99]), 40).tolist() == [12, 4, 24, 0]
 
 
@@ -41,7 +48,7 @@ def test_a_sample_has_the_wanted_shares_along_every_column(spark):
     docs = with_clashes(frame(spark, PROFILES, values), "cell", "probability", "kept")
     wanted = {"source": {"hot": 0.4, "cold": 0.4, "banned": 0}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"0": 0.5}}
     targets = [Target(column, weights, 1 - sum(weights.values())) for column, weights in wanted.items()]
-    mixture = fit_mixture(docs, targets, token_share=0.25)
+    mixture = fit_mixture(docs, targets, token_share=0.25, tolerance=EXACT)
     drawn, budget = draw_mixture(docs, mixture).collect(), 0.25 * sum(row[-1] for row in values)
     for column, weights in wanted.items():
         for value, share in weights.items():
@@ -85,15 +92,40 @@ def test_cells_too_many_to_collect_are_raked_to_the_same_probabilities(spark):
     assert in_spark == pytest.approx(collected) and (in_spark[2], in_spark[6]) == pytest.approx((0, 1))
 
 
-def test_documents_that_dwell_on_the_same_words_share_a_topic(spark):
-    texts = ["glacier glacier, on a mountain", "A Glacier. The glacier and its meltwater", "no long word"]
-    (_, first), (_, second), (_, third) = rows(profile_documents(documents(spark, texts)).select("doc_id", "topic"))
-    assert first == second and first is not None and third is None
+def test_the_sample_corpus_is_raked_alike_in_spark_within_a_hundred_steps(spark, sample_dir, monkeypatch):
+    profiles, _ = store_profiles(read_documents(spark, sample_dir), ["source", "lang"])
+    targets = [tempered_target(profiles, column, exponent) for column, exponent in MIXTURE_EXPONENTS.items()]
+    tables, store = [], table_raking.stored
+    monkeypatch.setattr(table_raking, "stored", lambda table, label: tables.append(label) or store(table, label))
+    collected, in_spark = (
+        {row[:3]: row[3] for row in rows(fit_mixture(profiles, targets, 0.5, limit).probabilities)} for limit in (9999, 0)
+    )
+    assert in_spark == pytest.approx(collected) and 3 < tables.count("factors") <= 100
 
 
-@pytest.mark.parametrize("size", [0, 3, len(ODD_ROWS)])
-def test_odd_documents_all_get_a_probability(spark, size):
-    docs = profile_documents(odd_documents(spark, "topic", "n_tokens").limit(size))
+def test_the_query_equals_plain_proportional_fitting(spark, tmp_path):
+    dice = random.Random(1)
+    levels = {"source": ["a", "a", "b", None], "lang": ["en", "en", "de"], "topic": ["sea", "sea", "sky", "soil"]}
+    docs = [
+        {"doc_id": key, "text": prose(key, dice.randrange(40)), **{name: dice.choice(of) for name, of in levels.items()}}
+        for key in range(400)
+    ]
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    sizes, chances = [len(doc["text"].split()) for doc in docs], [0.5] * len(docs)
+    for name, exponent in [("source", 0.5), ("lang", 0.7), ("topic", 0.7)] * 30:
+        natural, expected = Counter(), Counter()
+        for doc, size, chance in zip(docs, sizes, chances):
+            natural[doc[name]] += size
+            expected[doc[name]] += size * chance
+        scale = sum(sizes) / 2 / sum(tokens**exponent for tokens in natural.values())
+        chances = [p * scale * natural[doc[name]] ** exponent / expected[doc[name]] for doc, p in zip(docs, chances)]
+    found = rows(source_mixture(spark, str(tmp_path)).select("doc_id", "n_tokens", "probability"))
+    assert found == [(key, size, pytest.approx(p, rel=1e-4)) for key, (size, p) in enumerate(zip(sizes, chances))]
+
+
+@pytest.mark.parametrize(("size", "clash"), [(0, "bag"), (3, "bag"), (len(ODD_ROWS), "bag"), (len(ODD_ROWS), "topic")])
+def test_odd_documents_all_get_a_probability(spark, size, clash):
+    docs = profile_documents(odd_documents(spark, clash, "n_tokens").limit(size))
     drawn = draw_mixture(docs, fit_mixture(docs, [tempered_target(docs, "topic", 0.5)], 0.5)).collect()
     assert len(drawn) == size
     assert all(0 < row.probability <= 1 and row.n_tokens == len(words_of(row.text)) for row in drawn)
