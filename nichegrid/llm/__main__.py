@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from nichegrid import storage
 from nichegrid.errors import NicheGridError
 from nichegrid.llm import queries
-from nichegrid.session import build_session
+from nichegrid.session import build_session, scratch_scope
 
 QUERIES = (
     queries.pack_sequences,
@@ -37,9 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         spark = build_session()
-        result = by_name[args.query](spark, args.input)
-        with storage.replacing(spark, f"{args.output}/{args.query}") as staged:
-            result.write.parquet(staged, compression="zstd")
+        with scratch_scope(spark), storage.replacing(spark, f"{args.output}/{args.query}") as staged:
+            by_name[args.query](spark, args.input).write.parquet(staged, compression="zstd")
     except NicheGridError as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1

@@ -77,7 +77,8 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
 
     Returns, for every row, ``doc_id``, ``n_features``, ``log_weight``, that weight plus Gumbel noise as ``score``, its
     ``rank`` from 1, and ``kept`` for the first k. A null or blank text has a log-weight of 0. The noise is a function
-    of id and text, so repeated rows tie and take neighbouring ranks. Other columns are ignored.
+    of id and text, so repeated rows tie and take neighbouring ranks. Texts of any length are weighed whole. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")

@@ -92,8 +92,9 @@ def learn_decision_list(
 def judge_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Add the ``text_counts``, ``base_failed``, the learned ``rule`` that rejects the document, if any, and ``kept``.
 
-    Null and empty texts have no words and fail the base test. Rows are judged one by one, so repeated rows and null
-    ids need no care. Input columns that bear the name of a result are replaced.
+    Null and empty texts have no words and fail the base test. Rows are judged one by one and by their whole text,
+    however long, so repeated rows and null ids need no care and an empty table gives none. Input columns that bear the
+    name of a result are replaced.
     """
     return (
         with_fields(docs, text_counts(F.col("text")))

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid.llm.tables import bounded_sample
-from nichegrid.session import materialize
+from nichegrid.llm.tables import bounded_sample, stored
 
 # Words that are common in the names of variables, files and URLs.
 CODE_WORDS = """
@@ -62,7 +61,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 2_000, max_words: in
     corpus_words = texts.selectExpr("explode(regexp_extract_all(text, '[A-Z]?[a-z]{3,}', 0)) AS word").distinct()
     built_in = docs.sparkSession.range(1, numPartitions=1).select(F.explode(code_words))
     ingredients = (
-        bounded_sample(materialize(corpus_words), ["word"], max_words)
+        bounded_sample(stored(corpus_words, "words"), ["word"], max_words)
         .union(built_in)
         .select("word", code_word("first"), code_word("second"), F.expr("pmod(hash(word), 100000) AS number"))
         .selectExpr("*", "sha2(word, 256) AS digest", "base64(unhex(sha2(word, 512))) AS base64")

@@ -116,7 +116,7 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add ``secrets``, the ``kind``, ``start`` and ``end`` of each one in ``text``, by start and then as in ``KINDS``.
 
     Kinds are found independently, so their spans may overlap. A null or empty text has none. Rows are scanned one by
-    one and whole, and an input column named ``secrets`` is replaced.
+    one and whole, so repeated ones agree and an empty table gives none. An input column named ``secrets`` is replaced.
     """
     fields = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
     return with_fields(docs, map_texts(lambda texts: {"secrets": model.spans(texts)}, fields))

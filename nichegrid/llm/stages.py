@@ -1,4 +1,4 @@
-"""Running a chain of corpus stages into an output folder, so that a run that failed can be taken up again."""
+"""Running a chain of corpus stages: for its result alone, or into an output folder so that it can be taken up again."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from nichegrid import storage
-from nichegrid.llm.tables import read_documents
+from nichegrid.llm.tables import read_documents, stored
+from nichegrid.session import scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -25,6 +26,22 @@ class StageOutcome:
     reused: bool
 
 
+def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder: str, target: str | None = None) -> DataFrame:
+    """Apply the stages in turn to the documents in ``folder``, and return the last one's result as it is stored.
+
+    That lies at ``target``, which must not exist yet, or else in shared scratch space. All tables before it may hold
+    what a later stage removes, such as secrets, so they are gone when this returns or fails.
+    """
+    *earlier, (last_name, last_stage) = stages
+    docs, target = read_documents(spark, folder), target or scratch_folder(spark, last_name)
+    with scratch_scope(spark):
+        for name, stage in earlier:
+            docs = stored(stage(spark, docs, folder), name)
+        result = last_stage(spark, docs, folder)
+        result.write.parquet(target, compression="zstd")
+    return spark.read.schema(result.schema).parquet(target)
+
+
 def store_stages(
     spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder: str, output: str, resume: bool = False
 ) -> list[StageOutcome]:
@@ -40,7 +57,7 @@ def store_stages(
         table, origin = f"{output}/{name}", f"{output}/{name}/{_ORIGIN}"
         reused = resume and storage.exists(spark, origin) and storage.read_json(spark, origin)["made_from"] == source
         if not reused:
-            with storage.replacing(spark, table) as staged:
+            with scratch_scope(spark), storage.replacing(spark, table) as staged:
                 stage(spark, docs, folder).write.parquet(staged, compression="zstd")
                 storage.write_json(spark, f"{staged}/{_ORIGIN}", {"id": uuid.uuid4().hex, "made_from": source})
         docs, source = spark.read.parquet(table), storage.read_json(spark, origin)["id"]

@@ -1,8 +1,11 @@
 """The pipeline stage by stage on planted cases, and each ready-made query on the sample tables."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,9 +13,11 @@ import pytest
 
 import corpus_pipeline
 from nichegrid.llm import queries
+from nichegrid.llm.stages import run_stages
 from nichegrid.llm.tables import stored
-from tests.builders import frame, rows
-from tests.llm.corpus import ODD_ROWS, column, prose, with_clashes
+from nichegrid.session import scratch_root
+from tests.builders import file_stamps, frame, rows
+from tests.llm.corpus import ODD_ROWS, column, prose, with_clashes, write_documents
 from tests.llm.test_near_duplicates import TRIPLES, brute_force, edited
 from tests.llm.test_neighbours import cosines
 
@@ -47,6 +52,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_a_run_leaves_no_unredacted_text_behind_and_touches_no_file_of_another(spark, tmp_path):
+    secret, scratch = "madeUpSecretValue", Path(scratch_root(spark).removeprefix("file:"))
+    values = [(key, f"{prose(key // 2)} password={secret}", "en", "web", None) for key in range(40)]
+    pq.write_table(frame(spark, COLUMNS, values).toArrow(), tmp_path / "documents.parquet")
+    write_labels(spark, tmp_path, [])
+    stored(spark.range(3), "other")
+    before = file_stamps(scratch)
+
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+    with pytest.raises(ZeroDivisionError):
+        run_stages(spark, [("copy", lambda _, docs, __: docs), ("failing", lambda *_: 1 / 0)], str(tmp_path))
+    after = file_stamps(scratch)
+    assert all(after[name] == stamp for name, stamp in before.items() if "other-" in name)
+    left = [scratch / name for name in after.keys() - before.keys()]
+    assert {path.parent.name.split("-")[0] for path in left if path.suffix == ".parquet"} == {"packing"}
+    for path in left:
+        with suppress(FileNotFoundError):  # Spark expires checkpoints by itself
+            assert b"Secret" not in path.read_bytes()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     pq.write_table(frame(spark, COLUMNS, []).toArrow(), tmp_path / "documents.parquet")
@@ -83,11 +108,27 @@ def test_sample_neighbours_and_groups_agree_with_brute_force(spark, sample_dir):
     assert rows(queries.duplicate_groups(spark, sample_dir)) == brute_force(texts, TRIPLES)
 
 
-def test_the_digest_of_secrets_covers_those_found_by_pattern(spark, sample_dir):
-    for row in queries.secret_spans(spark, sample_dir).collect():
-        by_pattern = [span for span in row.spans.split(",") if span and not span.startswith("random")]
-        assert len(by_pattern) == row.n_assign + row.n_access + row.n_hex
-        assert row.base_sha256 == hashlib.sha256(",".join(by_pattern).encode()).hexdigest()
+def test_secrets_found_by_pattern_equal_a_plain_scan_and_random_runs_are_added(spark, sample_dir, tmp_path):
+    shapes = [
+        ("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+        ("access", "(AKIA[A-Z0-9]+)", 18),
+        ("hex", "([0-9a-f]+)", 16),
+    ]
+    # Made-up credentials, on both sides of each least length.
+    planted = [f"\U0001f40b API_key' = \"{'a1' * 8}", "token=short_token=abcdefghijkl", "secret: elevenchars", None]
+    planted += [f"AKIA{'Q' * 13} AKIA{'7' * 16} {'f' * 15}", "see Zk9x/Qp2LmV7tR4wYb8NcJ3hGd6sXa1E here"]
+    texts = [*column(sample_dir, "documents", "text"), *planted]
+    found = sorted(queries.secret_spans(spark, write_documents(tmp_path, enumerate(texts))).collect())
+    for row, text in zip(found, texts, strict=True):
+        spans = [
+            [(match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}") for match in re.finditer(pattern, text or "", re.ASCII) if len(match[1]) >= least]
+            for kind, pattern, least in shapes
+        ]
+        listed = [span for _, span in sorted(sum(spans, []), key=lambda span: span[0])]
+        assert [row.n_assign, row.n_access, row.n_hex] == list(map(len, spans))
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == listed
+    assert found[-1].spans == "random:4:36"
 
 
 @pytest.mark.parametrize(
