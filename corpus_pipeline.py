@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from nichegrid.llm import mixing, near_duplicates, packing, quality_rules, secret_scan
 from nichegrid.llm.queries import tempered_mixture, word_encoder
 from nichegrid.llm.secret_samples import bootstrap_samples
-from nichegrid.llm.stages import store_stages
-from nichegrid.llm.tables import read_documents, read_table, stored
+from nichegrid.llm.stages import run_stages, store_stages
+from nichegrid.llm.tables import read_table
 from nichegrid.session import build_session
 
 
@@ -47,11 +47,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, with flatter shares of sources, languages and topics. Nulls are a level of their own.
 
-    The draw depends on a row's id and length alone, so it is repeatable and repeated rows share their fate.
+    The topics are those of a ``topic`` column, or are learned if there is none. The draw depends on a row's id and
+    length alone, so it is repeatable and repeated rows share their fate.
     """
-    profiled = mixing.profile_documents(docs.select("doc_id", "source", "lang", "text", F.struct("*").alias("given")))
-    mixture = tempered_mixture(stored(profiled.drop("text", "given"), "profiles"))
-    return mixing.draw_mixture(profiled.drop("text"), mixture).where("kept").select("given.*")
+    profiles, topics = mixing.store_profiles(docs, ["source", "lang"])
+    profiled = mixing.profile_documents(docs.withColumn("given", F.struct("*")), topics)
+    return mixing.draw_mixture(profiled, tempered_mixture(profiles)).where("kept").select("given.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +72,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to shared scratch space and read again."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each result is written to shared scratch space and read again.
+
+    Only the last one is left behind, at ``target`` if that is given, so no unredacted copy outlives the run.
+    """
+    return run_stages(spark, STAGES, sf_dir, target)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
