@@ -92,12 +92,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     doc = F.col("doc")
     for name, value in results.items():
         doc = doc.withField(name, value)
-    return lookup(keyed, bitmaps, _ROW_KEY, "left").select(F.inline(F.array(doc)))
+    # Bitmaps grow with the corpus, so they are never broadcast. Hashing them in each partition spares sorting the texts.
+    return lookup(keyed, bitmaps.hint("shuffle_hash"), _ROW_KEY, "left").select(F.inline(F.array(doc)))
 
 
 def drop_shared_lines(docs: DataFrame, shared: SharedLines = SharedLines()) -> DataFrame:
-    """``apply_bitmaps`` with the documents' own ``keep_bitmaps``. Those are stored, so that Spark knows their size."""
-    return apply_bitmaps(docs, stored(keep_bitmaps(docs, shared), "bitmaps"))
+    """``apply_bitmaps`` with the documents' own ``keep_bitmaps``."""
+    return apply_bitmaps(docs, keep_bitmaps(docs, shared))
 
 
 def _lines(text: str) -> Column:
