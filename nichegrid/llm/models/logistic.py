@@ -15,23 +15,28 @@ _STEPS = 400
 def fit_logistic(
     features: Sequence[Sequence[int]], labels: Sequence[bool], dimension: int, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and intercept that minimise the mean logistic loss plus ``penalty / 2`` times the squared weights.
+    """The weights and intercept that minimise the mean logistic loss plus a ``penalty`` on the squared weights.
 
-    An example is the list of its distinct features, scaled to unit length. Both classes weigh the same in total. The
-    loss then curves by at most a half, which gives the step size for Nesterov's accelerated gradient descent.
+    An example is the list of its distinct features, scaled to unit length. Both classes weigh the same in total. Each
+    feature is further scaled by the log-ratio of its counts in the two classes (Wang and Manning, "Baselines and
+    Bigrams", 2012), so that few examples are not fitted by what both classes share. The examples' mean squared length
+    bounds how much the loss curves, which gives the step size for Nesterov's accelerated gradient descent.
     """
     sizes, is_positive = np.array(list(map(len, features)), np.int64), np.array(labels, bool)
     rows, columns = np.repeat(np.arange(len(sizes)), sizes), np.fromiter(chain.from_iterable(features), np.int64)
-    scale = 1 / np.sqrt(np.maximum(sizes, 1))
+    positive, negative = (np.bincount(columns, side[rows], dimension) + 1 for side in (is_positive, ~is_positive))
+    evidence = np.abs(np.log(positive / positive.sum() / (negative / negative.sum())))
+    values = evidence[columns] / np.sqrt(sizes[rows])
     importance = 0.5 / np.where(is_positive, is_positive.sum(), (~is_positive).sum())
+    curvature = (importance[rows] @ values**2 + 1) / 4 + penalty
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        margins = np.bincount(rows, point[columns], len(sizes)) * scale + point[-1]
+        margins = np.bincount(rows, point[columns] * values, len(sizes)) + point[-1]
         errors = importance * (sigmoid(margins) - is_positive)
-        return np.append(np.bincount(columns, (errors * scale)[rows], dimension) + penalty * point[:-1], errors.sum())
+        return np.append(np.bincount(columns, errors[rows] * values, dimension) + penalty * point[:-1], errors.sum())
 
     current = previous = np.zeros(dimension + 1)
     for step in range(_STEPS):
         ahead = current + step / (step + 3) * (current - previous)
-        previous, current = current, ahead - gradient(ahead) / (0.5 + penalty)
-    return current[:-1], float(current[-1])
+        previous, current = current, ahead - gradient(ahead) / curvature
+    return current[:-1] * evidence, float(current[-1])

@@ -65,19 +65,22 @@ def split_urls(rows: DataFrame) -> DataFrame:
 
 
 def _features(dimension: int) -> Column:
-    """The distinct buckets of the character n-grams of ``host`` and of ``path``, whose ends are marked."""
+    """The distinct buckets of the character n-grams of ``host`` and of ``path``, whose ends are marked.
 
-    def hashed(part: str, characters: Column) -> Column:
+    Both share their buckets, so a word that was learned in one counts in the other.
+    """
+
+    def hashed(characters: Column) -> Column:
         def starting_at(_: Column, at: Column) -> Column:
             ngrams = ([F.get(characters, at + step) for step in range(length)] for length in NGRAM_LENGTHS)
-            return F.array(*(F.pmod(F.hash(F.lit(part), *ngram), F.lit(dimension)) for ngram in ngrams))
+            return F.array(*(F.pmod(F.hash(*ngram), F.lit(dimension)) for ngram in ngrams))
 
         return F.flatten(F.transform(characters, starting_at))
 
     def of(part: str) -> Column:
         # Indexing an array of characters takes constant time, where taking a substring would rescan a long URL.
         marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
-        return let(F.split(marked, ""), lambda characters: hashed(part, characters))
+        return let(F.split(marked, ""), hashed)
 
     return F.array_union(of("host"), of("path"))
 

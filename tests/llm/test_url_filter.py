@@ -86,7 +86,6 @@ def test_the_starter_table_carries_over_to_held_out_hosts(spark):
         )
     )
     caught, missed, wronged = outcomes[True, "block"], outcomes[True, "allow"], outcomes[False, "block"]
-    print(outcomes)
     assert caught / (caught + wronged) >= 0.85 and caught / (caught + missed) >= 0.75
 
 
@@ -112,8 +111,8 @@ def test_the_query_equals_plain_parsing_rules_and_hashing(spark, sample_dir):
         domains = [host.split(".", labels)[-1] for labels in range(host.count(".") + 1)]
         rule = max((rule for rule in rules for domain in domains if (domain + path).startswith(rule)), key=len, default=None)
         buckets = {
-            reduce(murmur3, [part, *spelt[at : at + length]], 42) % 2**15
-            for part, spelt in (("host", f"^{host}$"), ("path", f"^{path.lower()}$"))
+            reduce(murmur3, spelt[at : at + length], 42) % 2**15
+            for spelt in (f"^{host}$", f"^{path.lower()}$")
             for at in range(len(spelt))
             for length in (3, 4, 5)
         }
