@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nichegrid.llm.models.raking import TOLERANCE
 from nichegrid.llm.table_raking import rake_cells
 from nichegrid.llm.tables import stored, uniform, with_fields
-from nichegrid.llm.topics import TopicModel, learn_topics, word_bags
+from nichegrid.llm.topics import BAG_FIELDS, TopicModel, learn_topics, word_bags
 from nichegrid.llm.words import Words, map_texts
 from nichegrid.operators.joins import lookup
 
@@ -91,8 +91,8 @@ def profile_documents(docs: DataFrame, topics: TopicModel | None = None) -> Data
     def profile(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         if "topic" not in lacking:
             return {"n_tokens": Words.of(texts).counts}
-        n_words, bags = word_bags(texts).values()
-        return {"n_tokens": n_words, "topic": topics.assign(bags)}
+        bags = word_bags(texts)
+        return {"n_tokens": bags["n_words"], "topic": topics.assign(bags["bag"])}
 
     return with_fields(docs, map_texts(profile, ", ".join(f"{name} bigint" for name in lacking))) if lacking else docs
 
@@ -105,7 +105,7 @@ def store_profiles(docs: DataFrame, columns: Sequence[str], max_topics: int = 8)
     lacking, topics = _lacking(docs), None
     if "topic" in lacking:
         counted = "n_words AS n_tokens" if "n_tokens" in lacking else "n_tokens"
-        bags = with_fields(docs, map_texts(word_bags, "n_words bigint, bag binary"))
+        bags = with_fields(docs, map_texts(word_bags, BAG_FIELDS))
         bags = stored(bags.select(*columns, F.expr(counted), "bag"), "bags")
         topics = learn_topics(bags, max_topics)
         docs = bags.withColumn("topic", topics.topic("bag"))

@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid.llm.tables import bounded_sample
+from nichegrid.llm.tables import bounded_sample, stored
 from nichegrid.llm.words import Words, chunks, content_of, cut, hash_strings
 
 BUCKETS = 2**15
+BAG_FIELDS = "n_words bigint, family bigint, bag binary"
 
 # Two clusters are one topic if a document of one and one of the other are this much as alike as two of the same.
 SAME_TOPIC = 0.75
@@ -28,18 +29,25 @@ SAME_TOPIC = 0.75
 # A bag is these entries in the order of their buckets. Frequencies are stored as the bits they take, which damps them.
 _ENTRY = np.dtype([("bucket", "<u2"), ("damped", "u1")])
 
+_FAMILY_WORDS = 5
 _CLUSTERS_PER_TOPIC = 4
 _SEED_ITERATIONS = 6
 
 
 def word_bags(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's ``n_words``, and the ``bag`` of their buckets, A to Z lower-cased and without punctuation at the ends."""
+    """The ``BAG_FIELDS`` of each text. Its words are taken with A to Z lower-cased and without punctuation at the ends.
+
+    A ``family`` is the texts that have the same least hash among their runs of words, as near copies mostly do.
+    """
     words = Words.of(pc.ascii_lower(texts))
-    buckets = (hash_strings(pc.ascii_trim(words.distinct, string.punctuation)) % BUCKETS).astype(np.int64)
+    hashes = hash_strings(pc.ascii_trim(words.distinct, string.punctuation))
+    buckets, (runs, n_runs) = (hashes % BUCKETS).astype(np.int64), words.ngrams(hashes[words.codes], _FAMILY_WORDS)
+    families = np.minimum.reduceat(np.append(runs, ~np.uint64(0)), np.cumsum(n_runs) - n_runs).view(np.int64)
     keys, counts = np.unique(words.owners * BUCKETS + buckets[words.codes], return_counts=True)
     entries = np.rec.fromarrays([keys % BUCKETS, np.frexp(counts)[1]], _ENTRY)
     ends = np.searchsorted(keys, np.arange(1, len(texts) + 1) * BUCKETS) * _ENTRY.itemsize
-    return {"n_words": words.counts, "bag": cut(entries.tobytes(), ends, pa.large_binary()).cast(pa.binary())}
+    bags = cut(entries.tobytes(), ends, pa.large_binary()).cast(pa.binary())
+    return {"n_words": words.counts, "family": families, "bag": bags}
 
 
 class _Vectors:
@@ -89,12 +97,13 @@ class TopicModel:
 def learn_topics(bags: DataFrame, max_topics: int = 8, passes: int = 2, seed_documents: int = 2_000) -> TopicModel:
     """At most ``max_topics`` topics of a stored table of ``word_bags``. A table without words has none.
 
-    Document frequencies are counted over all rows, and each of the ``passes`` moves every topic to the mean of all its
-    rows. Only the centres to start from are found in the application, among at most ``seed_documents`` distinct bags.
+    A family counts once, or else a text with many copies would draw a topic to itself. Document frequencies are counted
+    over the whole table, and each of the ``passes`` moves every topic to the mean of all its members. Only the centres to
+    start from are found in the application, among at most ``seed_documents`` of them.
     """
-    bags = bags.select("bag").where("length(bag) > 0")
-    seeds = bounded_sample(bags.select(F.xxhash64("bag").alias("digest")).distinct(), ["digest"], seed_documents)
-    sample = bags.join(F.broadcast(seeds), F.xxhash64("bag") == F.col("digest"), "left_semi").distinct().toArrow()
+    bags = stored(bags.where("length(bag) > 0").groupBy("family").agg(F.min("bag").alias("bag")), "families")
+    seeds = bounded_sample(bags.select("family"), ["family"], seed_documents)
+    sample = bags.join(F.broadcast(seeds), "family", "left_semi").toArrow()
     frequencies = _total(bags, lambda some: np.bincount(content_of(some)[0].view(_ENTRY)["bucket"], minlength=BUCKETS), 1)[0]
     rarities = np.log((frequencies.max() + 2) / (frequencies + 1)).astype(np.float32)
     if not len(sample):
