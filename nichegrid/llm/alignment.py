@@ -48,8 +48,8 @@ def align_documents(
     """Add the named ``outputs`` of aligning the tokens of a space and then each ``text``. Others are not computed.
 
     A text that is null or empty, or that a tokenizer does not spell byte for byte, has no tokens: its counts are 0 and
-    its arrays and ``groups`` empty. A text of any length is aligned whole. Rows are aligned one by one, so repeated ones
-    get the same result and an empty table gives none. Columns that bear the name of an output are replaced.
+    its arrays and ``groups`` empty. A text of any length is aligned whole. Rows are aligned one by one, so repeated
+    ones get the same result and an empty table gives none. Columns that bear the name of an output are replaced.
     """
     aligner = _Aligner(a, b)
 
@@ -57,7 +57,8 @@ def align_documents(
         alignment = _Alignment(aligner, *aligner.encoder.encode(texts))
         return {name: getattr(alignment, name) for name in outputs}
 
-    return with_fields(docs, map_texts(describe, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs), _CHUNK_BYTES))
+    fields = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
+    return with_fields(docs, map_texts(describe, fields, _CHUNK_BYTES))
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def rate_links(aligned: DataFrame, counts: DataFrame, max_broadcast: int = MAX_B
     support = lookup(uses, counts, ["pair"]).groupBy("row").agg(
         F.expr("sum(if(is_best, times, 0)) AS n_best"), F.expr("sum(times * documents) AS count_sum")
     )
-    return numbered.join(support, "row", "left").fillna(0, ["n_best", "count_sum"]).select("doc.*", "n_best", "count_sum")
+    results = ["n_best", "count_sum"]
+    return numbered.join(support, "row", "left").fillna(0, results).select("doc.*", *results)
 
 
 def _support_by_search(counts: DataFrame) -> Column:
@@ -184,7 +186,8 @@ class _Alignment:
         bits, texts = self._aligner.id_bits, np.arange(len(self.n_links) + 1)
         links = (np.repeat(texts[:-1] << bits, self.n_links) | self._a.ids[self._found.link_a]) << bits
         keys, times = np.unique(links | self._b.ids[self._found.link_b], return_counts=True)
-        pairs, bounds = (keys >> bits & 2**bits - 1) << 32 | keys & 2**bits - 1, np.searchsorted(keys, texts << 2 * bits)
+        a_ids, b_ids = (keys >> bits) & (2**bits - 1), keys & (2**bits - 1)
+        pairs, bounds = a_ids << 32 | b_ids, np.searchsorted(keys, texts << 2 * bits)
         return _lists(bounds, pairs, np.int64), _lists(bounds, times)
 
 

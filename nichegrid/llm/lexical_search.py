@@ -78,10 +78,11 @@ def rank_documents(
 ) -> DataFrame:
     """Each item's ``k`` best documents that score above 0: ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
-    ``items`` has ``item_id`` and ``text``, and ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Texts of
-    any length are read whole, and a null or empty one has no terms. Ties go to the smaller id. Every row of ``docs`` is
-    a document, so a repeated one is ranked as often as it occurs. One without an id counts in the statistics but is not
-    returned. Items that share an id are one item of all their distinct texts. If either table is empty, so is the result.
+    ``items`` has ``item_id`` and ``text``, and ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Texts
+    of any length are read whole, and a null or empty one has no terms. Ties go to the smaller id. Every row of ``docs``
+    is a document, so a repeated one is ranked as often as it occurs. One without an id counts in the statistics but is
+    not returned. Items that share an id are one item of all their distinct texts. If either table is empty, so is the
+    result.
 
     The items are sent to the tasks in blocks of about ``block_bytes`` of text. Each block takes a pass over the corpus.
     """
@@ -119,7 +120,8 @@ def _rank_for_block(block: DataFrame, docs: DataFrame, k: int, scoring: Bm25) ->
     # A member of any later class comes after the first members of these k.
     best = top_per_group(classes.mapInArrow(search, found), ["item_id"], [F.desc("score"), F.expr("members[0]")], k)
     members = best.select("item_id", "score", F.explode("members").alias("doc_id"))
-    return top_per_group(members, ["item_id"], [F.desc("score"), "doc_id"], k).select("item_id", "rank", "doc_id", "score")
+    ranked = top_per_group(members, ["item_id"], [F.desc("score"), "doc_id"], k)
+    return ranked.select("item_id", "rank", "doc_id", "score")
 
 
 def _terms(texts: pa.Array) -> Words:

@@ -92,7 +92,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     doc = F.col("doc")
     for name, value in results.items():
         doc = doc.withField(name, value)
-    # Bitmaps grow with the corpus, so they are never broadcast. Hashing them in each partition spares sorting the texts.
+    # Bitmaps grow with the corpus, so they are never broadcast. Hashing them per partition spares sorting the texts.
     return lookup(keyed, bitmaps.hint("shuffle_hash"), _ROW_KEY, "left").select(F.inline(F.array(doc)))
 
 

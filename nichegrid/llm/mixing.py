@@ -80,9 +80,10 @@ class Mixture:
 def profile_documents(docs: DataFrame, topics: TopicModel | None = None) -> DataFrame:
     """Add whichever the documents lack of ``n_tokens``, their number of words, and a ``topic``.
 
-    A ``topic`` column of any type is left as it is, nulls included, and so is an ``n_tokens`` of type int or bigint; any
-    other is replaced. The ``topics`` are learned from the documents unless they are given. A null or blank text has no
-    tokens and a null topic. Texts are read whole, equal ones are profiled alike, and an empty table gives an empty one.
+    A ``topic`` column of any type is left as it is, nulls included, and so is an ``n_tokens`` of type int or bigint;
+    any other is replaced. The ``topics`` are learned from the documents unless they are given. A null or blank text has
+    no tokens and a null topic. Texts are read whole, equal ones are profiled alike, and an empty table gives an empty
+    one.
     """
     lacking = _lacking(docs)
     if "topic" in lacking and topics is None:
@@ -98,7 +99,7 @@ def profile_documents(docs: DataFrame, topics: TopicModel | None = None) -> Data
 
 
 def store_profiles(docs: DataFrame, columns: Sequence[str], max_topics: int = 8) -> tuple[DataFrame, TopicModel | None]:
-    """A stored table of some ``columns`` with the two of ``profile_documents``, and the topics if they had to be learned.
+    """A stored table of some ``columns`` and the two of ``profile_documents``, and the topics if they were learned.
 
     It takes one pass over the texts.
     """

@@ -101,7 +101,8 @@ class CollisionIndex:
         for images, bitmaps in zip(self._images_of(self._vectors), self._before, strict=True):
             rows = np.argsort(images)
             ends.append([images[rows[firsts]], images[rows[np.roll(firsts, -1) - 1]]])
-            np.add.at(bitmaps.ravel(), (stretch + 1) * bitmaps.shape[1] + (rows >> 6), 1 << (rows & 63).astype(np.uint64))
+            words, bits = (stretch + 1) * bitmaps.shape[1] + (rows >> 6), 1 << (rows & 63).astype(np.uint64)
+            np.add.at(bitmaps.ravel(), words, bits)
             np.cumsum(bitmaps, axis=0, out=bitmaps)
         self._lowest, self._highest = np.concatenate(ends, axis=1)
 
@@ -150,7 +151,7 @@ class CollisionIndex:
         return at_least(windows, len(centres), self._hashing.threshold)
 
     def _cosines(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Every pair is summed in the same order, so equal vectors tie exactly. A matrix product does not promise that."""
+        """Every pair is summed in the same order, so equal vectors tie exactly, as in a matrix product they may not."""
         products, size = np.empty(len(rows)), math.ceil(_VALUES_PER_CHECK / queries.shape[1])
         for start in range(0, len(rows), size):
             some = slice(start, start + size)
@@ -160,7 +161,7 @@ class CollisionIndex:
 
 
 def at_least(bitmaps: Iterable[np.ndarray], count: int, threshold: int) -> np.ndarray:
-    """The bits that are set in ``threshold`` or more of ``count`` bitmaps, by carry-save addition of all bits at once."""
+    """The bits that are set in ``threshold`` or more of ``count`` bitmaps, by carry-save addition of all at once."""
 
     def add(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         either = a ^ b

@@ -54,8 +54,8 @@ def rake(
 
     ``levels`` gives each cell's level along each dimension, and ``weights`` the wanted weight of each level. A cell's
     probability is the product of its levels' factors, up to 1. A step scales every factor of one dimension towards its
-    goal: a shortfall is laid on the cells that are not yet taken whole, and a level that must give all it has does so at
-    once. Goals that contradict each other end in a compromise that meets those of the first dimension.
+    goal: a shortfall is laid on the cells that are not yet taken whole, and a level that must give all it has does so
+    at once. Goals that contradict each other end in a compromise that meets those of the first dimension.
     """
     is_wanted = np.all([wanted[level] > 0 for level, wanted in zip(levels, weights, strict=True)], axis=0)
     tokens, n = tokens * is_wanted, len(levels)

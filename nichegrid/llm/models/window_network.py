@@ -120,7 +120,8 @@ class Prediction:
 
         shared = shared_symbols(n_classes**2)
         self._sharing = slice(*np.searchsorted(symbols, [shared.start, shared.stop]))
-        first_node, (row, column) = (symbols[self._sharing] - shared.start) * (side + 1), np.divmod(places[self._sharing], side)
+        first_node = (symbols[self._sharing] - shared.start) * (side + 1)
+        row, column = np.divmod(places[self._sharing], side)
         self.nodes = np.concatenate([first_node + side, first_node + row])
         self._narrow = np.tile(self._hidden[self._sharing] @ weights["narrow"], (2, 1))
         self.node_weights = weights["tail"].take(self.nodes, axis=0)
@@ -135,7 +136,7 @@ class Prediction:
         return result
 
     def gradients(self) -> Weights:
-        """The gradient of the summed negative log-probabilities. That of the ``tail`` has one entry for each of ``nodes``.
+        """The gradient of the summed negative log-probabilities; for the ``tail``, an entry for each of ``nodes``.
 
         The tail's biases are the counted shares, and are not learned.
         """

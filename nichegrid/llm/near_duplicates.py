@@ -172,19 +172,22 @@ def _components(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
 def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of nodes ``a`` and ``b`` whose full sets are alike enough."""
     sizes = F.expr("struct(size(array_intersect(of_a, of_b)) AS common, size(of_a) + size(of_b) AS total)")
-    return with_fields(_with_sets(pairs, sets), sizes).where(likeness.reached("common", "total - common")).select("a", "b")
+    compared = with_fields(_with_sets(pairs, sets), sizes)
+    return compared.where(likeness.reached("common", "total - common")).select("a", "b")
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The distinct pairs with the shingles ``of_a`` and ``of_b``.
 
-    A cluster's centre is in all its pairs, and Spark cannot see that skew while the rows are still narrow. So the set of
-    a node in many pairs is copied, once for every few of them, and each pair takes the copy that its other node hashes to.
+    A cluster's centre is in all its pairs, and Spark cannot see that skew while the rows are still narrow. So the set
+    of a node in many pairs is copied, once for every few of them, and each pair takes the copy that its other node
+    hashes to.
     """
     pairs = materialize(pairs.distinct())
     uses = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    frequent = measured(uses.select("node", F.ceil(uses["count"] / _PAIRS_PER_COPY).alias("copies")).where("copies > 1"))
-    copied = lookup(sets, frequent, ["node"], "left").selectExpr("node", "explode(sequence(1L, nvl(copies, 1)))", "shingles")
+    frequent = measured(uses.selectExpr("node", f"ceil(count / {_PAIRS_PER_COPY}) AS copies").where("copies > 1"))
+    copied = lookup(sets, frequent, ["node"], "left")
+    copied = copied.selectExpr("node", "explode(sequence(1L, nvl(copies, 1)))", "shingles")
     for side, other in ("ab", "ba"):
         pairs = lookup(pairs, frequent.withColumnRenamed("node", side), [side], "left")
         pairs = pairs.withColumn(f"copy_{side}", F.expr(f"1 + pmod(xxhash64({other}), nvl(copies, 1))")).drop("copies")

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, found by collision counting and verified on the original vectors.
 
-Every vector is indexed, in a shard with others that lie near it. A query first searches its home shard, which gives
-it a radius. It then visits, at that radius, only the other shards that can hold something nearer. Within a cell, vectors
+Every vector is indexed, in a shard with others that lie near it. A query first searches its home shard, which gives it
+a radius. It then visits, at that radius, only the other shards that can hold something nearer. Within a cell, vectors
 and queries are placed by a hash of their id, so any number of equal ones spreads evenly.
 """
 
@@ -57,7 +57,8 @@ def nearest_neighbours(
         asking, indexed = (rows.where(F.size("embedding") == dimension) for rows in (queries, vectors))
         # Larger shards mean fewer visits, but there are never so few that a modest table leaves a machine's cores idle.
         n_shards = math.ceil(max(n_vectors / shard_rows, min(n_vectors / _SMALLEST_SHARD, _FEWEST_SHARDS)))
-        router, sharded = _lay_out(indexed, min(n_shards * _CELLS_PER_SHARD, max_cells), math.ceil(n_vectors / n_shards))
+        n_cells = min(n_shards * _CELLS_PER_SHARD, max_cells)
+        router, sharded = _lay_out(indexed, n_cells, math.ceil(n_vectors / n_shards))
         at_home = materialize(_with_shard(with_fields(asking, _cell(router.centres)), router))
         near = materialize(_ranked(_search(at_home, sharded, k, hashing, block_rows), k))
         farther = _search(materialize(_further_visits(at_home, near, router, k)), sharded, k, hashing, block_rows)

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from nichegrid.llm.models.window_network import Prediction, Shape, Trainer, Weights, initial_weights, windows
 from nichegrid.llm.tables import stored, uniform, with_fields
-from nichegrid.llm.vocabulary import UNLISTED, Vocabulary, count_words, list_vocabulary, tally_unlisted, unlisted_log_shares
+from nichegrid.llm.vocabulary import (
+    UNLISTED,
+    Vocabulary,
+    count_words,
+    list_vocabulary,
+    tally_unlisted,
+    unlisted_log_shares,
+)
 from nichegrid.llm.words import chunks, content_of, cut, map_texts
 
 # The most words that tasks hold and the network tells apart. Each takes about 50 bytes there.
@@ -147,7 +154,8 @@ def _train(
 
     lot = uniform(f"phase {training.seed}", "doc_id", "text").alias("lot")
     phase = F.greatest(F.floor(F.log2("lot")) + len(copies), F.lit(0)).cast("int")
-    encoded, state = stored(_encoded(docs, carried, vocabulary, lot).withColumn("phase", phase), "tokens", "phase"), weights
+    encoded = stored(_encoded(docs, carried, vocabulary, lot).withColumn("phase", phase), "tokens", "phase")
+    state = weights
     for number, tasks in list(enumerate(copies)) * training.epochs:
         texts = encoded.where(F.col("phase") == number).coalesce(tasks).sortWithinPartitions("lot").select("tokens")
         state = state | _train_phase(texts, tasks, state, shape, training)

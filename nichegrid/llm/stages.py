@@ -26,7 +26,9 @@ class StageOutcome:
     reused: bool
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder: str, target: str | None = None) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], folder: str, target: str | None = None
+) -> DataFrame:
     """Apply the stages in turn to the documents in ``folder``, and return the last one's result as it is stored.
 
     That lies at ``target``, which must not exist yet, or else in shared scratch space. All tables before it may hold

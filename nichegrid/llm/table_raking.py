@@ -16,7 +16,9 @@ from nichegrid.operators.joins import broadcast_if_small, lookup
 from nichegrid.session import scratch_folder, scratch_scope
 
 
-def rake_cells(cells: DataFrame, n_dimensions: int, token_share: float, max_collected: int, tolerance: float) -> DataFrame:
+def rake_cells(
+    cells: DataFrame, n_dimensions: int, token_share: float, max_collected: int, tolerance: float
+) -> DataFrame:
     """The levels of each cell and its ``probability``, as ``rake`` gives it for ``token_share`` of all tokens."""
     cells, levels = stored(cells, "cells"), [f"level_{i}" for i in range(n_dimensions)]
     size, budget = cells.agg(F.count("*"), F.coalesce(F.sum("tokens") * float(token_share), F.lit(0.0))).first()

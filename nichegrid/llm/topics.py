@@ -55,13 +55,15 @@ class _Vectors:
 
     def __init__(self, bags: pa.Array, rarities: np.ndarray) -> None:
         content, bounds = content_of(bags)
-        entries, self._starts, self._sizes = content.view(_ENTRY), *(at // _ENTRY.itemsize for at in (bounds[:-1], np.diff(bounds)))
+        entries, bounds = content.view(_ENTRY), bounds // _ENTRY.itemsize
+        self._starts, self._sizes = bounds[:-1], np.diff(bounds)
         self._buckets = entries["bucket"].astype(np.intp)
         weights = entries["damped"] * rarities[self._buckets]
         self._weights = weights / np.repeat(np.sqrt(np.add.reduceat(weights * weights, self._starts)), self._sizes)
 
     def nearest(self, centres: np.ndarray) -> np.ndarray:
-        return np.argmax([np.add.reduceat(centre[self._buckets] * self._weights, self._starts) for centre in centres], 0)
+        cosines = [np.add.reduceat(centre[self._buckets] * self._weights, self._starts) for centre in centres]
+        return np.argmax(cosines, axis=0)
 
     def sums(self, clusters: np.ndarray, n_clusters: int) -> np.ndarray:
         slots = np.repeat(clusters * BUCKETS, self._sizes) + self._buckets
@@ -98,13 +100,13 @@ def learn_topics(bags: DataFrame, max_topics: int = 8, passes: int = 2, seed_doc
     """At most ``max_topics`` topics of a stored table of ``word_bags``. A table without words has none.
 
     A family counts once, or else a text with many copies would draw a topic to itself. Document frequencies are counted
-    over the whole table, and each of the ``passes`` moves every topic to the mean of all its members. Only the centres to
-    start from are found in the application, among at most ``seed_documents`` of them.
+    over the whole table, and each of the ``passes`` moves every topic to the mean of all its members. Only the centres
+    to start from are found in the application, among at most ``seed_documents`` of them.
     """
     bags = stored(bags.where("length(bag) > 0").groupBy("family").agg(F.min("bag").alias("bag")), "families")
     seeds = bounded_sample(bags.select("family"), ["family"], seed_documents)
     sample = bags.join(F.broadcast(seeds), "family", "left_semi").toArrow()
-    frequencies = _total(bags, lambda some: np.bincount(content_of(some)[0].view(_ENTRY)["bucket"], minlength=BUCKETS), 1)[0]
+    (frequencies,) = _total(bags, _document_frequencies, n_rows=1)
     rarities = np.log((frequencies.max() + 2) / (frequencies + 1)).astype(np.float32)
     if not len(sample):
         return TopicModel(rarities, np.empty((0, BUCKETS)))
@@ -114,6 +116,10 @@ def learn_topics(bags: DataFrame, max_topics: int = 8, passes: int = 2, seed_doc
     return model
 
 
+def _document_frequencies(bags: pa.Array) -> np.ndarray:
+    return np.bincount(content_of(bags)[0].view(_ENTRY)["bucket"], minlength=BUCKETS)
+
+
 def _total(bags: DataFrame, tally: Callable[[pa.Array], np.ndarray], n_rows: int) -> np.ndarray:
     """The sum over all chunks of bags of ``tally``, which gives ``n_rows`` numbers for each bucket."""
 
@@ -149,7 +155,7 @@ def _seed_centres(sample: pa.Array, rarities: np.ndarray, max_topics: int) -> np
 
 
 def _likeness(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For two clusters, the mean cosine between their documents over that between different documents of the looser one.
+    """For two clusters, the mean cosine between their documents over that between documents of the looser one.
 
     So a cluster that is only a tight corner of another, as near copies or a single document are, counts as like it.
     """

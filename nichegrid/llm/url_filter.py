@@ -91,7 +91,8 @@ def starter_labels(spark: SparkSession) -> DataFrame:
     It blocks adult content, gambling, piracy, pills, scams, advertising and spam, mostly in English.
     """
     listed = F.split(F.lit((files(__package__) / STARTER_LABELS).read_text(encoding="utf-8")), "\n")
-    lines = spark.range(1, numPartitions=1).select(F.explode(listed).alias("line")).where("line RLIKE '^(allow|block) '")
+    lines = spark.range(1, numPartitions=1).select(F.explode(listed).alias("line"))
+    lines = lines.where("line RLIKE '^(allow|block) '")
     return lines.selectExpr("split_part(line, ' ', 2) AS url", "startswith(line, 'block') AS blocked")
 
 

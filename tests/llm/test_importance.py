@@ -50,12 +50,13 @@ def test_a_small_draw_is_in_proportion_to_weight_under_any_partitioning(spark):
 def test_the_sample_is_the_top_k_of_the_weights_plus_gumbel_noise(spark):
     docs = documents(spark, [prose(key % 150, 1 + key % 7) for key in range(300)])
     scores = {
-        key: 0.1 * len(ngrams(text) if " " in text else "ab") - math.log(-math.log((lot % 2**64 // 2**12 + 0.5) / 2**52))
+        key: 0.1 * max(len(ngrams(text)), 2) - math.log(-math.log((lot % 2**64 // 2**12 + 0.5) / 2**52))
         for key, text, lot in rows(docs.selectExpr("*", "xxhash64('gumbel 3', doc_id, text)"))
     }
     with spread_thin(spark):
         drawn = rows(resample(docs, ImportanceModel(np.full(8, 0.1)), 0.3, seed=3).select("rank", "doc_id", "kept"))
-    assert drawn == [(rank, key, rank <= 90) for rank, key in enumerate(sorted(scores, key=scores.get, reverse=True), 1)]
+    best_first = sorted(scores, key=scores.get, reverse=True)
+    assert drawn == [(rank, key, rank <= 90) for rank, key in enumerate(best_first, 1)]
 
 
 def test_odd_documents_are_ranked_and_an_empty_target_favours_none(spark):

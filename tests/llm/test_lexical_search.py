@@ -47,7 +47,7 @@ def test_planted_and_odd_documents_rank_as_by_brute_force(spark, k, k1, b, block
     docs = [*((key, prose(key % 70, 20 + key % 70)) for key in range(100, 300)), *tied, *ODD_ROWS, (9, "KELP_kelp-ÜNÏ")]
     items = [
         ("passage", prose(33, 15)), ("passage", prose(33, 15)), ("tie", "kelp, Reef!"), ("twice", "kelp kelp reef"),
-        ("two texts", prose(8, 9)), ("two texts", prose(10, 9)), (None, "Ünï code \U0001f40b Ünï"),
+        ("two texts", prose(8, 9)), ("two texts", prose(10, 9)), (None, "Ünï\u00a0code \U0001f40b Ünï"),
         ("unknown", "zzz"), ("null", None), ("empty", ""), ("marks", "?!"),
     ]
     given = with_clashes(frame(spark, ITEMS, items), "rank"), with_clashes(frame(spark, DOCUMENTS, docs), "bag", "m")

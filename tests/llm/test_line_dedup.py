@@ -42,7 +42,8 @@ def brute_force(docs, shared):
 def planted_corpus():
     """A notice in most documents, lines near both thresholds, and spellings that are or are not the same line."""
     dice = random.Random(0)
-    variants = [NOTICE, f" \t{NOTICE.upper()}\r", f"{NOTICE} ", "É" * 40, "é" * 40, "é" * 39, f"É {NOTICE.upper()}"]
+    variants = [NOTICE, f" \t{NOTICE.upper()}\r", f"{NOTICE} ", "É" * 40, "é" * 40, "é" * 39]
+    variants.append(f"É {NOTICE.upper()}")
     pool = [*variants, f"É {NOTICE}", "\U0001f40b" * 39, "", " ", *(prose(seed, 12) for seed in range(400))]
     weights = [300, 50, *[3] * 9, *[1] * 400]
     texts = ["\n".join(dice.choices(pool, weights, k=dice.choice([1, 3, 8, 8, 8, 8, 70]))) for _ in range(240)]

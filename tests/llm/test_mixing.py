@@ -23,12 +23,14 @@ EXACT = 1e-9
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio():
     tokens = np.array([400.0, 100, 100, 100])
-    assert tokens * rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=60, tolerance=EXACT) == pytest.approx([20, 10, 10, 20])
+    chances = rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=60, tolerance=EXACT)
+    assert tokens * chances == pytest.approx([20, 10, 10, 20])
 
 
 def test_a_cell_that_runs_out_is_taken_whole_and_the_others_make_up_for_it():
     tokens = np.array([900.0, 100, 100, 10])
-    assert tokens * rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=100, tolerance=EXACT) == pytest.approx([10, 40, 40, 10])
+    chances = rake(tokens, [ROWS, COLUMNS], [EVEN, EVEN], budget=100, tolerance=EXACT)
+    assert tokens * chances == pytest.approx([10, 40, 40, 10])
     assert attainable(np.array([1.0, 1, 2, 0]), np.array([99.0, 4, 99, 99]), 40).tolist() == [12, 4, 24, 0]
 
 
@@ -98,7 +100,8 @@ def test_the_sample_corpus_is_raked_alike_in_spark_within_a_hundred_steps(spark,
     tables, store = [], table_raking.stored
     monkeypatch.setattr(table_raking, "stored", lambda table, label: tables.append(label) or store(table, label))
     collected, in_spark = (
-        {row[:3]: row[3] for row in rows(fit_mixture(profiles, targets, 0.5, limit).probabilities)} for limit in (9999, 0)
+        {row[:3]: row[3] for row in rows(fit_mixture(profiles, targets, 0.5, limit).probabilities)}
+        for limit in (9999, 0)
     )
     assert in_spark == pytest.approx(collected) and 3 < tables.count("factors") <= 100
 
@@ -107,7 +110,7 @@ def test_the_query_equals_plain_proportional_fitting(spark, tmp_path):
     dice = random.Random(1)
     levels = {"source": ["a", "a", "b", None], "lang": ["en", "en", "de"], "topic": ["sea", "sea", "sky", "soil"]}
     docs = [
-        {"doc_id": key, "text": prose(key, dice.randrange(40)), **{name: dice.choice(of) for name, of in levels.items()}}
+        {"doc_id": key, "text": prose(key, dice.randrange(40))} | {name: dice.choice(levels[name]) for name in levels}
         for key in range(400)
     ]
     pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")

@@ -83,7 +83,8 @@ def test_the_pairs_of_one_centre_are_confirmed_by_many_tasks(spark, monkeypatch)
 
     def watching(pairs, sets):
         wide = with_sets(pairs, sets)
-        loads.append([size for _, size in rows(wide.selectExpr("spark_partition_id() AS task").groupBy("task").count())])
+        by_task = wide.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        loads.append([size for _, size in rows(by_task)])
         return wide
 
     monkeypatch.setattr(near_duplicates, "_with_sets", watching)

@@ -25,7 +25,8 @@ def test_an_index_finds_nine_in_ten_neighbours_from_a_fraction_of_the_vectors(di
     vectors = random.standard_normal((3000, dimension))
     if clusters:
         vectors += 2 * random.standard_normal((clusters, dimension))[np.arange(3000) % clusters]
-    index, exact, queries = CollisionIndex(np.arange(3000), vectors, Hashing()), cosines(vectors), np.arange(0, 3000, 50)
+    index, exact = CollisionIndex(np.arange(3000), vectors, Hashing()), cosines(vectors)
+    queries = np.arange(0, 3000, 50)
     found = index.nearest(queries, vectors[queries], 5).ids.reshape(-1, 5)
     assert np.mean([np.isin(ids, np.argsort(-exact[key])[:5]) for key, ids in zip(queries, found, strict=True)]) >= 0.9
     assert index.verified / len(queries) < 0.3 * len(vectors)
@@ -40,12 +41,12 @@ def test_adding_bitmaps_equals_counting_each_bit(count):
 
 
 @pytest.mark.parametrize(("clusters", "most_visits"), [(0, 24), (30, 6)])
-def test_all_queries_keep_their_recall_while_clusters_let_most_shards_be_skipped(spark, monkeypatch, clusters, most_visits):
+def test_recall_holds_while_clusters_let_most_shards_be_skipped(spark, monkeypatch, clusters, most_visits):
     random, search, visits = np.random.default_rng(4), neighbours._search, []
     vectors = random.standard_normal((6000, 64))
     if clusters:
         vectors += 2 * random.standard_normal((clusters, 64))[random.integers(clusters, size=6000)]
-    monkeypatch.setattr(neighbours, "_search", lambda asked, *rest: visits.append(asked.count()) or search(asked, *rest))
+    monkeypatch.setattr(neighbours, "_search", lambda *given: visits.append(given[0].count()) or search(*given))
     table, exact = frame(spark, VECTORS, list(enumerate(vectors.tolist()))), cosines(vectors)
     found = rows(nearest_neighbours(table.where("vec_id % 50 = 0"), table, k=5, shard_rows=250))
     assert len(found) == 600 and np.mean([other in np.argsort(-exact[key])[:5] for key, _, other, _ in found]) >= 0.9

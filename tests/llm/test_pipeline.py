@@ -121,7 +121,11 @@ def test_secrets_found_by_pattern_equal_a_plain_scan_and_random_runs_are_added(s
     found = sorted(queries.secret_spans(spark, write_documents(tmp_path, enumerate(texts))).collect())
     for row, text in zip(found, texts, strict=True):
         spans = [
-            [(match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}") for match in re.finditer(pattern, text or "", re.ASCII) if len(match[1]) >= least]
+            [
+                (match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}")
+                for match in re.finditer(pattern, text or "", re.ASCII)
+                if len(match[1]) >= least
+            ]
             for kind, pattern, least in shapes
         ]
         listed = [span for _, span in sorted(sum(spans, []), key=lambda span: span[0])]

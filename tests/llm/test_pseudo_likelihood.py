@@ -20,7 +20,7 @@ SMALL = Shape(reach=2, embedding=8, hidden=16, classes=6)
 SHARED = shared_symbols(SMALL.symbols)
 
 # All tokens of a network with nine words to each shared symbol.
-TOKENS = np.array([*range(SMALL.symbols), *(symbol + SMALL.symbols * place for symbol in SHARED for place in range(1, 9))])
+TOKENS = np.append(np.arange(SMALL.symbols), np.add.outer(SHARED, SMALL.symbols * np.arange(1, 9)))
 
 
 def counting(seed):
@@ -42,7 +42,7 @@ def plain_score(model, counts, text):
     side, half, words = weights["tail"].shape[2], shape.symbols // 2, words_of(text.encode().lower().decode())
     by_rank = sorted((-n, np.uint64(xxhash.xxh3_64_intdigest(word)).view(np.int64), word) for word, n in counts.items())
     places = {word: (0, rank) for rank, (n, _, word) in enumerate(by_rank) if n < -1}
-    places |= {word: np.add(divmod(rank - half, half - 1), (0, half)) for word, (_, rank) in places.items() if rank >= half}
+    places |= {word: np.add(divmod(at - half, half - 1), (0, half)) for word, (_, at) in places.items() if at >= half}
     edge, total = [shape.symbols] * shape.reach, 0
     symbols = [*edge, *(places.get(word, (0, shape.symbols - 1))[1] for word in words), *edge]
 
@@ -61,7 +61,8 @@ def plain_score(model, counts, text):
             row, place_in_row = divmod(places[word][0], side)
             for node, wanted in ((side, row), (row, place_in_row)):
                 node += (symbol - half) * (side + 1)
-                total += log_softmax(hidden @ weights["narrow"] @ weights["tail"][node] + weights["tail_bias"][node], wanted)
+                scores = hidden @ weights["narrow"] @ weights["tail"][node] + weights["tail_bias"][node]
+                total += log_softmax(scores, wanted)
     return total
 
 
@@ -162,10 +163,11 @@ def test_the_query_equals_the_trained_network_applied_word_by_word(spark, tmp_pa
 
 def test_rare_words_are_predicted_from_context_and_as_well_from_64_partitions_as_from_4(spark):
     docs, gains = documents(spark, map(signposted, range(2_000))), []
-    fitting, misplaced = (pa.array([signposted(seed, wrong) for seed in range(5_000, 5_050)]) for wrong in (False, True))
+    fitting, misplaced = (pa.array([signposted(seed, wrong) for seed in range(5000, 5050)]) for wrong in (False, True))
     unigram = train_masked_model(docs, Shape(classes=7), Training(epochs=0)).score(fitting)["log_likelihood"]
     for partitions in (4, 64):
-        model = train_masked_model(docs.repartition(partitions), Shape(classes=7), Training(unit_tokens=15_000, batch_size=64))
+        training = Training(unit_tokens=15_000, batch_size=64)
+        model = train_masked_model(docs.repartition(partitions), Shape(classes=7), training)
         gains.append(np.mean(model.score(fitting)["log_likelihood"] - unigram))
     assert gains[1] == pytest.approx(gains[0], rel=0.15) and gains[0] > 50
     assert model.score(misplaced)["log_likelihood"].max() < model.score(fitting)["log_likelihood"].min()

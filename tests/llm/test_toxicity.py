@@ -34,7 +34,8 @@ def text_of(number):
 def plain_score(model, text):
     """A text's score from one word at a time, one tree node at a time, and the calibration's two nearest points."""
     lexicon, words = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.weights)), words_of(text)
-    plain = [word.lower().strip(string.punctuation).translate(str.maketrans("013457@$!", "oieastasi", "-._*")) for word in words]
+    undisguised = str.maketrans("013457@$!", "oieastasi", "-._*")
+    plain = [word.lower().strip(string.punctuation).translate(undisguised) for word in words]
     own = [lexicon.get(word, 0) for word in plain]
     stem = [max(lexicon.get(term, 0) for term in (word, *(f"…{word[:n]}" for n in (4, 5, 7)))) for word in plain]
     abusive = [word in INSULTS or weight >= 0.4 for word, weight in zip(plain, stem)]

@@ -103,13 +103,15 @@ def test_the_query_blocks_urls_that_are_in_no_table_unless_the_callers_labels_sa
 
 def test_the_query_equals_plain_parsing_rules_and_hashing(spark, sample_dir):
     model, urls = train_url_model(starter_labels(spark)), column(sample_dir, "pages", "url")
-    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    rules = dict.fromkeys(["example.com/en/", "net/es/", "net/fr/"], "block")
+    rules |= dict.fromkeys(["com/", "www.example.com/en/"], "allow")
     expected = []
     for page_id, url in sorted(zip(column(sample_dir, "pages", "page_id"), urls)):
         host, slash, rest = (url or "").partition("://")[2].split("#")[0].split("?")[0].partition("/")
         host, path = host.encode().lower().decode(), slash + rest
         domains = [host.split(".", labels)[-1] for labels in range(host.count(".") + 1)]
-        rule = max((rule for rule in rules for domain in domains if (domain + path).startswith(rule)), key=len, default=None)
+        fitting = [rule for rule in rules for domain in domains if (domain + path).startswith(rule)]
+        rule = max(fitting, key=len, default=None)
         buckets = {
             reduce(murmur3, spelt[at : at + length], 42) % 2**15
             for spelt in (f"^{host}$", f"^{path.lower()}$")
