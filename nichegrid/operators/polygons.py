@@ -59,7 +59,7 @@ def locate_in_regions(points: DataFrame, regions: DataFrame, tile_degrees: float
     edges = materialize(_edges(regions))
     tiling = _Tiling(tile_degrees or _fitting_size(edges))
     tiles = materialize(_tiles(edges, tiling))
-    weight = tiles.selectExpr("coalesce(sum(aggregate(rings, 0L, (n, ring) -> n + 1 + size(ring.edges))), 0)").first()[0]
+    weight = tiles.selectExpr("sum(aggregate(rings, 0L, (n, ring) -> n + 1 + size(ring.edges)))").first()[0] or 0
     placed = points.withColumns({"_row": F.expr(tiling.index("lat")), "_column": F.expr(tiling.index("lng"))})
     located = lookup(placed, broadcast_if_small(tiles, weight), ["_row", "_column"], where=f"is_solid OR {_holds()}")
     return located.drop("_row", "_column", "is_solid", "rings")
@@ -98,7 +98,8 @@ def _tiles(edges: DataFrame, tiling: _Tiling) -> DataFrame:
         {"so_far": F.sum("crossings").over(from_the_east), "next_touched": F.lead("touched").over(from_the_east)}
     )
     # West of a tile up to the next one that is touched, the ring surrounds either all tiles or none.
-    filled = swept.selectExpr("*", "explode(sequence(if(so_far % 2 = 1, next_touched + 1, touched), touched)) AS _column")
+    columns = "sequence(if(so_far % 2 = 1, next_touched + 1, touched), touched)"
+    filled = swept.selectExpr("*", f"explode({columns}) AS _column")
     ring = """struct(polygon, ring_no > 0 AS is_hole, _column < touched OR (so_far - crossings) % 2 = 1 AS is_odd,
                      if(_column = touched, edges, array()) AS edges)"""
     tiles = filled.groupBy("feature_no", "_row", "_column").agg(F.expr(f"collect_list({ring}) AS rings"))
@@ -106,7 +107,7 @@ def _tiles(edges: DataFrame, tiling: _Tiling) -> DataFrame:
 
 
 def _touched_tiles(edges: DataFrame, tiling: _Tiling) -> DataFrame:
-    """Each ``edge`` in every column ``touched`` of every row. In the first, it tells whether it ``crosses`` into the row."""
+    """Each ``edge`` in every ``touched`` column of every row. The first tells whether it ``crosses`` into the row."""
 
     def span(first: str, second: str) -> tuple[str, str]:
         low, high = f"least({first}, {second}) - {_MARGIN}D", f"greatest({first}, {second}) + {_MARGIN}D"
@@ -117,7 +118,8 @@ def _touched_tiles(edges: DataFrame, tiling: _Tiling) -> DataFrame:
         return f"x1 * (1 - {along}) + x2 * {along}"
 
     rows = edges.selectExpr("*", f"explode(sequence({', '.join(span('y1', 'y2'))})) AS _row")
-    west, east = span(x_at(f"{tiling.start('_row')} - {_MARGIN}D", 0), x_at(f"{tiling.start('_row + 1')} + {_MARGIN}D", 1))
+    south, north = f"{tiling.start('_row')} - {_MARGIN}D", f"{tiling.start('_row + 1')} + {_MARGIN}D"
+    west, east = span(x_at(south, 0), x_at(north, 1))
     columns = rows.selectExpr("*", f"{west} AS west").selectExpr("*", f"explode(sequence(west, {east})) AS touched")
     ends_east = (
         f"{tiling.index(f'y{end}')} = _row AND {tiling.index(f'x{end}')} > touched AS is_east{end}" for end in "12"
@@ -132,7 +134,7 @@ def _holds() -> str:
     is_crossed = f"((e.y1 > lat) != (e.y2 > lat) AND lng < e.x1 + try_divide(lat - e.y1, {dy}) * {dx})"
     turns = "((e.is_east1 AND e.y1 <= lat) != (e.is_east2 AND e.y2 <= lat))"
     is_inside = f"aggregate(ring.edges, ring.is_odd, (is_odd, e) -> is_odd != ({is_crossed} != {turns}))"
-    outer, hole = (f"filter(rings, ring -> {kind} AND {is_inside}).polygon" for kind in ("NOT ring.is_hole", "ring.is_hole"))
+    outer, hole = (f"filter(rings, ring -> ring.is_hole = {kind} AND {is_inside}).polygon" for kind in (False, True))
     along = f"least(greatest(try_divide((lng - e.x1) * {dx} + (lat - e.y1) * {dy}, {dx} * {dx} + {dy} * {dy}), 0), 1)"
     is_near = f"hypot(lng - e.x1 - {along} * {dx}, lat - e.y1 - {along} * {dy}) <= {EDGE_TOLERANCE}D"
     return f"size(array_except({outer}, {hole})) > 0 OR exists(rings, ring -> exists(ring.edges, e -> {is_near}))"

@@ -123,7 +123,12 @@ def _apply_per_tile(rows: DataFrame, keys: list[str], function: Callable[..., di
 
 
 def _map_filled_chunks(
-    field: Field, passes: int, size: int, emit: Callable[[_Chunk], dict], schema: str, tiles: Sequence[str] | None = None
+    field: Field,
+    passes: int,
+    size: int,
+    emit: Callable[[_Chunk], dict],
+    schema: str,
+    tiles: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fill each chunk, which a halo as wide as the number of passes makes exact, and hand it to ``emit``."""
     height, width = field.grid.shape

@@ -38,7 +38,8 @@ class Counts:
     @classmethod
     def of(cls, cube: DataFrame, start_year: int) -> Counts:
         """The roll-ups of a stored cube."""
-        return cls(counts.footprints(cube), counts.annual_counts(cube, start_year), counts.monthly_cells(cube, start_year))
+        annual, monthly = counts.annual_counts(cube, start_year), counts.monthly_cells(cube, start_year)
+        return cls(counts.footprints(cube), annual, monthly)
 
 
 def count_species(records: DataFrame, species: DataFrame, start_year: int = START_YEAR) -> Counts:

@@ -47,7 +47,7 @@ class DataFolder:
         archive: str | None = None,
         checkpoints: str | None = None,
     ) -> DataFolder:
-        """Find the parts whose path is not given: the one ``.json`` file, ``.npz`` file and folder of ``.json`` files."""
+        """Find the parts that are not given: the one ``.json`` file, ``.npz`` file and folder of ``.json`` files."""
 
         def only(what: str, paths: list[str], otherwise: str | None = None) -> str:
             if len(paths) > 1:

@@ -76,7 +76,7 @@ class Release:
         return of("footprints", self.counted.footprints).union(of("monthly", self.counted.monthly_cells))
 
     def write(self, folder: str, catalog_table: str | None = None, sparing: DataFrame | None = None) -> None:
-        """Write the documents into ``folder``, except the files that ``sparing`` lists by ``kind`` and ``species_id``."""
+        """Write the documents into ``folder``, ``sparing`` the files listed by ``kind`` and ``species_id``."""
         snapshot, field, (footprints, annual, monthly) = self.snapshot, self.field, vars(self.counted).values()
         years = range(snapshot.start_year, self.as_of.year + 1)
 

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def region_checklists(records: DataFrame, regions: DataFrame, taxa: DataFrame) -> DataFrame:
-    """Per region and taxon, its usable records there, their datasets and 0.1-degree cells, and their share of all its own.
+    """Per region and taxon, the usable records there, their datasets and 0.1-degree cells, and their share of its own.
 
     A record counts in every region that holds its exact position.
     """

@@ -107,7 +107,9 @@ def _monthly_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _claims(footprints: DataFrame, monthly: DataFrame, frames: DataFrame) -> DataFrame:
     """What each readable file says of itself. A file whose frames name a cell that it lacks is not readable."""
-    of_footprints = footprints.selectExpr("file_name", "id AS own_id", "'footprints' AS kind", "size(cells) AS own_cells")
+    of_footprints = footprints.selectExpr(
+        "file_name", "id AS own_id", "'footprints' AS kind", "size(cells) AS own_cells"
+    )
     indexed = monthly.where(f"file_name = '{_INDEX}'").selectExpr("explode(ids) AS own_id", "true AS is_indexed")
     of_monthly = (
         monthly.selectExpr("file_name", "id AS own_id", "'monthly' AS kind", "aphia_id AS own_aphia_id")

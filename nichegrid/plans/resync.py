@@ -14,10 +14,11 @@ _SHARE = ("dataset_id", *FOOTPRINT_KEYS)
 
 
 def newer_deliveries(deliveries: DataFrame, applied: DataFrame) -> DataFrame:
-    """The ``dataset_id`` and ``loaded_at`` of each dataset's latest delivery, unless one as late has been ``applied``."""
+    """The ``dataset_id`` and ``loaded_at`` of each dataset's latest delivery, unless one as late was ``applied``."""
     latest = deliveries.groupBy("dataset_id").agg(F.expr("max(loaded_at) AS loaded_at"))
     reached = applied.groupBy("dataset_id").agg(F.expr("max(loaded_at) AS applied_at"))
-    return latest.join(reached, "dataset_id", "left").where("applied_at IS NULL OR loaded_at > applied_at").drop("applied_at")
+    is_new = "applied_at IS NULL OR loaded_at > applied_at"
+    return latest.join(reached, "dataset_id", "left").where(is_new).drop("applied_at")
 
 
 class FootprintStore:

@@ -59,7 +59,8 @@ def update_release(
     number, unshipped = _finish_stopped_update(spark, stored)
     catalog = storage.require(spark, f"{stored.published}/species.json", "an earlier release")
     note = storage.read_json(spark, f"{stored.digests}/{RELEASE_NOTE}") or {}
-    as_of = as_of or date.fromisoformat(note.get("as_of") or read_document(spark, catalog, "generated string").first()[0])
+    if as_of is None:
+        as_of = date.fromisoformat(note.get("as_of") or read_document(spark, catalog, "generated string").first()[0])
 
     concurrently(
         spark,
@@ -101,7 +102,9 @@ def _finish_stopped_update(spark: SparkSession, stored: Layout) -> tuple[int, Da
     return number, update_files(spark, last.folder)
 
 
-def _stage_documents(spark: SparkSession, stored: Layout, out: Layout, as_of: date, release_id: str | None) -> DataFrame:
+def _stage_documents(
+    spark: SparkSession, stored: Layout, out: Layout, as_of: date, release_id: str | None
+) -> DataFrame:
     snapshot, counted = read_snapshot(spark, stored.snapshot), read_counts(spark, stored.counts)
     release = Release.of(snapshot, counted, stored.field, stored.checkpoints, as_of)
     digests, found = concurrently(
@@ -148,7 +151,8 @@ def _actions(wanted: DataFrame, found: DataFrame, staged_folder: str, folder: st
         for batch in batches:
             yield pa.record_batch({"path": batch["file_name"], "action": [action(**row) for row in batch.to_pylist()]})
 
-    files = wanted.selectExpr("*", "true AS is_wanted").join(found.selectExpr("*", "true AS is_found"), "file_name", "full")
+    wanted, found = wanted.selectExpr("*", "true AS is_wanted"), found.selectExpr("*", "true AS is_found")
+    files = wanted.join(found, "file_name", "full")
     return files.repartition(shuffle_width(spark), F.xxhash64("file_name")).mapInArrow(decide, _FILES_SCHEMA)
 
 

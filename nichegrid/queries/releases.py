@@ -92,10 +92,11 @@ def update_release(spark: SparkSession, data_dir: str, output: str | None = None
     deliveries = read_records(spark, landing.path("occurrence_resyncs"), PROVENANCE)
     files = updates.update_release(spark, out.folder, deliveries, (listing, blocks))
 
-    frames = documents.read_monthly_frames(spark, out.published).selectExpr("*", "concat('monthly/', species_id, '.json') AS path")
+    catalog, frames = documents.read_catalog(spark, out.published), documents.read_monthly_frames(spark, out.published)
+    frames = frames.selectExpr("*", "concat('monthly/', species_id, '.json') AS path")
     entries = documents.read_footprints(spark, out.published).unionByName(frames, allowMissingColumns=True)
     sizes = entries.groupBy("path", "species_id").agg(F.expr("count(*) AS n_entries"), F.expr("sum(n) AS n_records"))
-    return files.join(sizes.join(documents.read_catalog(spark, out.published), "species_id"), "path", "left").selectExpr(
+    return files.join(sizes.join(catalog, "species_id"), "path", "left").selectExpr(
         "path", "action", "aphia_id", "n_entries", "n_records",
         "aggregate(map_values(year_counts), 0L, (so_far, n) -> so_far + n) AS year_records", "sst.mean AS sst_mean",
     )

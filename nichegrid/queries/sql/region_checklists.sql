@@ -20,7 +20,8 @@ WITH polygons AS (
     JOIN edges USING (feature_no)
 ), by_ring AS (
     SELECT feature_no, ring_no, raw_lng, raw_lat,
-           count(*) FILTER ((y1 > raw_lat) != (y2 > raw_lat) AND raw_lng < x1 + (raw_lat - y1) / dy * dx) % 2 = 1 AS inside,
+           count(*) FILTER ((y1 > raw_lat) != (y2 > raw_lat) AND raw_lng < x1 + (raw_lat - y1) / dy * dx) % 2 = 1
+               AS inside,
            bool_or(sqrt((raw_lng - x1 - along * dx) ** 2 + (raw_lat - y1 - along * dy) ** 2) <= 1e-9) AS on_edge
     FROM meetings GROUP BY ALL
 ), held AS (

@@ -117,7 +117,8 @@ def archive_files(names: DataFrame, folder: str) -> None:
 
 def swap_files(moves: DataFrame, folder: str, staged_folder: str, archive_folder: str) -> None:
     """``storage.swap_entries`` for any number of files, given as rows of a name and whether a new file arrives."""
-    current, staged, archive = (SharedFolder.at(moves.sparkSession, at) for at in (folder, staged_folder, archive_folder))
+    spark = moves.sparkSession
+    current, staged, archive = (SharedFolder.at(spark, path) for path in (folder, staged_folder, archive_folder))
 
     def swap(name: str, arrives: bool) -> None:
         if arrives and not staged.has(name):

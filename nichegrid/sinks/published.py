@@ -83,7 +83,11 @@ def export_footprints(folder: str, published: DataFrame, footprints: DataFrame)
 
 
 def export_monthly_frames(
-    folder: str, published: DataFrame, monthly: DataFrame, as_stored: bool = False, also_indexed: DataFrame | None = None
+    folder: str,
+    published: DataFrame,
+    monthly: DataFrame,
+    as_stored: bool = False,
+    also_indexed: DataFrame | None = None,
 ) -> None:
     """``monthly/<id>.json``: a species' frames, encoded with a dictionary of its own, and ``monthly/index.json``.
 

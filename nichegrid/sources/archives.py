@@ -47,7 +47,7 @@ _READ_BYTES = 1 << 20
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``.npz`` file, or those of a folder, as ``archive_id``, a hash of the file's name, ``path`` and ``payload``."""
+    """One ``.npz`` file, or those of a folder, as ``archive_id`` (a hash of its name), ``path`` and ``payload``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npz").load(folder)
     return files.selectExpr("xxhash64(_metadata.file_name) AS archive_id", "path", "content AS payload")
 
@@ -85,7 +85,8 @@ def decode_archive(file: BinaryIO, values_per_piece: int) -> Iterator[dict]:
     try:
         # Without pickles an archive is only data: loading it cannot run code.
         arrays = NpzFile(file, allow_pickle=False)
-        months, lats, lons = arrays["months"].astype(str), *(arrays[axis].astype("float64") for axis in ("lats", "lons"))
+        months = arrays["months"].astype(str)
+        lats, lons = arrays["lats"].astype("float64"), arrays["lons"].astype("float64")
         _check_values(arrays, months, lats, lons)
     except MemoryError:
         raise
@@ -161,7 +162,8 @@ def archive_values(decoded: DataFrame) -> DataFrame:
     """One row per archive, month and grid point; ``sst`` is null where the archive has no value."""
     elements = decoded.selectExpr("*", "posexplode(sst) AS (pos, value)")
     placed = elements.selectExpr("*", "int(pos DIV size(lons)) AS y", "pos % size(lons) AS x").selectExpr(
-        "archive_id", "slot", "rows[y] AS yi", "columns[x] AS xi", "ym", "lats[y] AS lat", "lons[x] AS lon", "value AS sst"
+        "archive_id", "slot", "rows[y] AS yi", "columns[x] AS xi", "ym", "lats[y] AS lat", "lons[x] AS lon",
+        "value AS sst",
     )
     return placed.withColumn("sst", finite_or_null("sst"))
 
@@ -180,7 +182,8 @@ def archive_means(decoded: DataFrame, heads: DataFrame) -> DataFrame:
     A month is averaged only if its ``archive_heads`` allow two values for one place. Any other needs no shuffle.
     """
     repeats = (f"size(array_distinct(transform({axis}, at -> at + 0D))) < size({axis})" for axis in ("lats", "lons"))
-    months = heads.selectExpr("months", f"{' OR '.join(repeats)} AS repeats").selectExpr("explode(months) AS ym", "repeats")
+    flagged = heads.selectExpr("months", f"{' OR '.join(repeats)} AS repeats")
+    months = flagged.selectExpr("explode(months) AS ym", "repeats")
     shared = measured(months.groupBy("ym").agg(F.expr("count(*) > 1 OR bool_or(repeats) AS shared")).where("shared"))
 
     def cells(how: str) -> DataFrame:

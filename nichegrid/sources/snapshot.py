@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nichegrid import storage
 from nichegrid.errors import MissingInputError, SchemaError
@@ -58,11 +59,11 @@ class Snapshot:
         return counts.selectExpr("aphia_id", "int(year_key) AS year", "n")
 
     def count_tables(self) -> tuple[DataFrame, ...]:
-        """The footprints and annual counts, to be read many times: the Parquet copy, unless the JSON has changed since."""
+        """The footprints and annual counts, to be read many times: the Parquet copy, unless the JSON has changed."""
         spark = self.entries.sparkSession
         if self.folder and _has_current_copy(spark, self.folder):
             tables = f"{self.folder}/{TABLE_FOLDER}"
-            return tuple(spark.read.schema(schema).parquet(f"{tables}/{name}") for name, schema in TABLE_SCHEMAS.items())
+            return tuple(spark.read.load(f"{tables}/{name}", "parquet", of) for name, of in TABLE_SCHEMAS.items())
         cells = self.footprints().drop("pos").repartition(shuffle_width(spark), "lng", "lat")
         return materialize(cells), self.annual_counts()
 
@@ -112,4 +113,5 @@ def _has_current_copy(spark: SparkSession, folder: str) -> bool:
     if storage.read_json(spark, f"{folder}/{COPY_NOTE}") != json_size(spark, folder):
         return False
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True).load(folder)
-    return files.where(f"unix_millis(modificationTime) > {storage.modified_at(spark, f'{folder}/{COPY_NOTE}')}").isEmpty()
+    copied_at = storage.modified_at(spark, f"{folder}/{COPY_NOTE}")
+    return files.where(F.unix_millis("modificationTime") > copied_at).isEmpty()

@@ -109,7 +109,8 @@ def test_cells_come_from_the_parquet_copy_unless_it_is_absent_or_outdated(spark,
     write_snapshot(str(folder), species, frame(spark, DENSITY, []), {"generated": "2018-12-31"})
     enrich_snapshot(spark, str(folder), counted)
     assert read(folder) == [*expected, True]
-    assert read(shutil.copytree(folder, tmp_path / "bare", ignore=shutil.ignore_patterns("tables"))) == [*expected, False]
+    bare = shutil.copytree(folder, tmp_path / "bare", ignore=shutil.ignore_patterns("tables"))
+    assert read(bare) == [*expected, False]
     entry = folder / "species" / "0.json"
     entry.write_text(entry.read_text().replace(",40]", ",41]"))
     cells, _, is_copy = read(folder)
@@ -192,7 +193,8 @@ def test_extra_members_and_null_cells_count_alike_at_any_size(spark, tmp_path, s
 def test_the_frames_of_one_large_file_are_unpacked_by_many_tasks(spark, tmp_path):
     frames = {f"{year}-01": [[1, 1, 1]] * 50 for year in range(1900, 2000)}
     (tmp_path / "7.json").write_text(json.dumps({"aphia_id": 7, "complete": True, "frames": frames}))
-    by_task = checkpointed_frames(spark, str(tmp_path)).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    tasks = checkpointed_frames(spark, str(tmp_path)).select(F.spark_partition_id().alias("task"))
+    by_task = tasks.groupBy("task").count()
     assert len(rows(by_task)) == 4 and all(cells < 2_000 for _, cells in rows(by_task))
 
 

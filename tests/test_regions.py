@@ -1,4 +1,4 @@
-"""Points in polygons against every edge in exact fractions, and checklists worked out by hand. All shapes are made up."""
+"""Points in polygons against every edge in exact fractions, and checklists by hand. All shapes are made up."""
 
 import json
 import math
@@ -63,7 +63,8 @@ def cases():
 @pytest.mark.parametrize("tile_degrees", [None, 0.5, 0.7, 1000])
 def test_points_lie_where_exact_arithmetic_puts_them_whatever_the_tiles(spark, cases, tile_degrees):
     regions, points, held = cases
-    located = locate_in_regions(frame(spark, POINTS, points), frame(spark, REGIONS, [*enumerate(regions)]), tile_degrees)
+    tables = frame(spark, POINTS, points), frame(spark, REGIONS, [*enumerate(regions)])
+    located = locate_in_regions(*tables, tile_degrees)
     assert rows(located) == held
 
 
@@ -94,7 +95,8 @@ def test_checklists_count_exact_positions_and_unreadable_features_are_reported(s
     others = [feature([[ring]], "MultiPolygon"), feature([ring], "MultiLineString"), feature([ring])[:-1], None]
     others += [feature([]), feature([[], ring]), feature([[[0, 0], [9], [9, 9]]]), feature([ring, None])]
     features = frame(spark, "feature_no bigint, feature string", [*enumerate(readable + others)])
-    found = store_checklists(inputs.records(spark, landing), features, inputs.table(spark, landing, "taxa"), f"{tmp_path}/regions")
+    records, taxa = inputs.records(spark, landing), inputs.table(spark, landing, "taxa")
+    found = store_checklists(records, features, taxa, f"{tmp_path}/regions")
     assert rows(found) == [(0, 1, " Prima ", 4, 2, 2, 0.5), (0, 2, None, 1, 1, 1, 1), (1, 1, " Prima ", 2, 1, 1, 0.25)]
     problems = [problem for _, problem in rows(pq.read_table(tmp_path / "regions" / "unreadable_features"))]
     assert problems == ["no readable polygon"] * 4 + ["no outer ring"] * 2 + ["a bad position"] * 2
