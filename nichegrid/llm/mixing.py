@@ -107,7 +107,7 @@ def store_profiles(docs: DataFrame, columns: Sequence[str], max_topics: int = 8)
     if "topic" in lacking:
         counted = "n_words AS n_tokens" if "n_tokens" in lacking else "n_tokens"
         bags = with_fields(docs, map_texts(word_bags, BAG_FIELDS))
-        bags = stored(bags.select(*columns, F.expr(counted), "bag"), "bags")
+        bags = stored(bags.select(*columns, F.expr(counted), "family", "bag"), "bags")
         topics = learn_topics(bags, max_topics)
         docs = bags.withColumn("topic", topics.topic("bag"))
     return stored(profile_documents(docs).select(*columns, "n_tokens", "topic"), "profiles"), topics
