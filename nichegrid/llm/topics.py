@@ -107,7 +107,7 @@ def learn_topics(bags: DataFrame, max_topics: int = 8, passes: int = 2, seed_doc
     seeds = bounded_sample(bags.select("family"), ["family"], seed_documents)
     sample = bags.join(F.broadcast(seeds), "family", "left_semi").toArrow()
     (frequencies,) = _total(bags, _document_frequencies, n_rows=1)
-    rarities = np.log((frequencies.max() + 2) / (frequencies + 1)).astype(np.float32)
+    rarities = np.log((bags.count() + 2) / (frequencies + 1)).astype(np.float32)
     if not len(sample):
         return TopicModel(rarities, np.empty((0, BUCKETS)))
     model = TopicModel(rarities, _seed_centres(sample.sort_by("bag")["bag"].combine_chunks(), rarities, max_topics))
