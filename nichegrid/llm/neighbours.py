@@ -61,7 +61,7 @@ def nearest_neighbours(
         router, sharded = _lay_out(indexed, n_cells, math.ceil(n_vectors / n_shards))
         at_home = materialize(_with_shard(with_fields(asking, _cell(router.centres)), router))
         near = materialize(_ranked(_search(at_home, sharded, k, hashing, block_rows), k))
-        farther = _search(materialize(_further_visits(at_home, near, router, k)), sharded, k, hashing, block_rows)
+        farther = _search(_further_visits(at_home, near, router, k), sharded, k, hashing, block_rows)
         found += [near.drop("rank"), farther]
     return _ranked(reduce(DataFrame.union, found), k).select("query_id", "rank", "vec_id", "score")
 
@@ -108,11 +108,12 @@ def _further_visits(at_home: DataFrame, near: DataFrame, router: Router, k: int)
 
     floors = near.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
     others = F.array_remove(F.arrow_udf(in_reach, "array<bigint>")("embedding", "floor"), F.col("shard"))
-    return lookup(at_home, floors, ["vec_id"], "left").withColumn("shard", F.explode(others))
+    routed = materialize(lookup(at_home, floors, ["vec_id"], "left").withColumn("others", others))
+    return routed.withColumn("shard", F.explode("others"))
 
 
 def _search(visits: DataFrame, sharded: DataFrame, k: int, hashing: Hashing, block_rows: int) -> DataFrame:
-    """The ``k`` best of each stored visit. A shard is copied once for each block of its visitors, or not at all."""
+    """The ``k`` best of each visit. A shard is copied once for each block of its visitors, or not at all."""
 
     def search(tile: pa.Table) -> pa.Table:
         block, shard = tile.filter(tile["asks"].is_valid()), tile.filter(tile["asks"].is_null())
