@@ -12,10 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from nichegrid import session
 from nichegrid.llm import queries
 from nichegrid.llm.stages import run_stages
 from nichegrid.llm.tables import stored
-from nichegrid.session import scratch_root
 from tests.builders import file_stamps, frame, rows
 from tests.llm.corpus import ODD_ROWS, column, prose, with_clashes, write_documents
 from tests.llm.test_near_duplicates import TRIPLES, brute_force, edited
@@ -52,22 +52,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
-def test_a_run_leaves_no_unredacted_text_behind_and_touches_no_file_of_another(spark, tmp_path):
-    secret, scratch = "madeUpSecretValue", Path(scratch_root(spark).removeprefix("file:"))
-    values = [(key, f"{prose(key // 2)} password={secret}", "en", "web", None) for key in range(40)]
+def test_a_run_leaves_no_unredacted_text_behind_and_touches_no_file_of_another(spark, tmp_path, monkeypatch):
+    # A made-up credential in every text.
+    values = [(key, f"{prose(key // 2)} password=madeUpSecretValue", "en", "web", None) for key in range(40)]
     pq.write_table(frame(spark, COLUMNS, values).toArrow(), tmp_path / "documents.parquet")
     write_labels(spark, tmp_path, [])
+    session.scratch_root(spark)
+    scratch, checkpoints = tmp_path / "scratch", Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr(session, "scratch_root", lambda _: str(scratch))
     stored(spark.range(3), "other")
-    before = file_stamps(scratch)
+    before, earlier_checkpoints = file_stamps(scratch), set(checkpoints.glob("*/part-*"))
 
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
     with pytest.raises(ZeroDivisionError):
         run_stages(spark, [("copy", lambda _, docs, __: docs), ("failing", lambda *_: 1 / 0)], str(tmp_path))
     after = file_stamps(scratch)
-    assert all(after[name] == stamp for name, stamp in before.items() if "other-" in name)
-    left = [scratch / name for name in after.keys() - before.keys()]
-    assert {path.parent.name.split("-")[0] for path in left if path.suffix == ".parquet"} == {"packing"}
-    for path in left:
+    assert before.items() <= after.items() and {name.split("-")[0] for name in after} == {"other", "packing"}
+    for path in set(checkpoints.glob("*/part-*")) - earlier_checkpoints:
         with suppress(FileNotFoundError):  # Spark expires checkpoints by itself
             assert b"Secret" not in path.read_bytes()
 
