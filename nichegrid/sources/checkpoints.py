@@ -10,8 +10,11 @@ from nichegrid.operators.joins import lookup, measured
 from nichegrid.session import materialize, shuffle_width
 from nichegrid.sources.documents import read_files, unpack_cells, whole_documents
 
+# Parsed cells take many times the memory of their text, so a frame stays text until it is a row of its own.
 CHECKPOINT_SCHEMA = """aphia_id: string, scientific_name: string, `group`: string, grid_precision: string,
-    complete: boolean, frames: map<string, array<array<double>>>"""
+    complete: boolean, frames: map<string, string>"""
+
+_CELLS = "array<array<double>>"
 
 
 def read_checkpoint_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,18 +37,17 @@ def complete_checkpoints(files: DataFrame) -> DataFrame:
 
 
 def checkpoint_frames(checkpoints: DataFrame) -> DataFrame:
-    """One row per file and month ``ym``: the frame's place ``frame_no`` and its ``cells``."""
-    about = ("file_name", "aphia_id", "scientific_name", "`group` AS display_group")
-    return checkpoints.selectExpr(*about, "posexplode(frames) AS (frame_no, ym, cells)")
+    """One row per file and month ``ym``: its place ``frame_no`` and its ``cells``, in which a non-number is null."""
+    return _with_cells(_frame_texts(checkpoints))
 
 
 def current_frames(checkpoints: DataFrame) -> DataFrame:
     """The ``checkpoint_frames`` of each species' last file that has any.
 
-    They are dealt out and stored while a frame is still one row, so that many tasks unpack a large species.
+    They are dealt out before their cells are parsed, and stored, so that many tasks unpack a large species.
     """
-    frames = checkpoint_frames(checkpoints).where("aphia_id IS NOT NULL")
-    frames = materialize(frames.repartition(shuffle_width(frames.sparkSession), "file_name", "frame_no"))
+    texts = _frame_texts(checkpoints).where("aphia_id IS NOT NULL")
+    frames = materialize(_with_cells(texts.repartition(shuffle_width(texts.sparkSession), "file_name", "frame_no")))
     last_files = measured(frames.groupBy("aphia_id").agg(F.expr("max(file_name) AS file_name")))
     return lookup(frames, last_files, ["aphia_id", "file_name"])
 
@@ -53,3 +55,14 @@ def current_frames(checkpoints: DataFrame) -> DataFrame:
 def frame_cells(frames: DataFrame) -> DataFrame:
     """One row per cell of ``checkpoint_frames``, as stored."""
     return unpack_cells(frames, "cells", *(column for column in frames.columns if column != "cells"))
+
+
+def _frame_texts(checkpoints: DataFrame) -> DataFrame:
+    about = ("file_name", "aphia_id", "scientific_name", "`group` AS display_group")
+    return checkpoints.selectExpr(*about, "posexplode(frames) AS (frame_no, ym, cells)")
+
+
+def _with_cells(frames: DataFrame) -> DataFrame:
+    # The first parser is the faster, but gives up on a whole frame for one value of the wrong type.
+    value_by_value = F.try_variant_get(F.try_parse_json("cells"), "$", _CELLS)
+    return frames.withColumn("cells", F.coalesce(F.from_json("cells", _CELLS), value_by_value))

@@ -8,7 +8,7 @@ A snapshot without that copy, or one that carries its cells inside a single file
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ COPY_NOTE = f"{TABLE_FOLDER}/_copy_of"
 ENTRY_SCHEMA = """taxon_id bigint, aphia_id bigint, scientific_name string, `group` string, records_total bigint,
     taxonomy struct<phylum: string, class: string, `order`: string, family: string>,
     cells array<array<double>>, year_counts map<string, bigint>"""
-HEAD_SCHEMA = f"""generated string, start_year int, grid_precision string,
-    species array<struct<{ENTRY_SCHEMA}>>, density array<array<double>>"""
+_ABOUT_SCHEMA = "generated string, start_year int, grid_precision string, density array<array<double>>"
+HEAD_SCHEMA = f"{_ABOUT_SCHEMA}, species array<struct<{ENTRY_SCHEMA}>>"
 TABLE_SCHEMAS = {
     "footprints": "aphia_id bigint, lng double, lat double, n bigint",
     "annual_counts": "aphia_id bigint, year int, n bigint",
@@ -39,7 +39,10 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Snapshot:
-    """``entries`` are the species with their cells and year counts, as the JSON has them."""
+    """``entries`` are the species with their cells and year counts, as the JSON has them.
+
+    ``folder`` is where an enriched snapshot lies that may have a Parquet copy.
+    """
 
     generated: str | None
     start_year: int
@@ -70,20 +73,29 @@ class Snapshot:
 
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     path = storage.require(spark, f"{folder}/{HEAD_FILE}", "the species snapshot")
-    is_enriched = storage.exists(spark, f"{folder}/{ENTRY_FOLDER}")
-    entries = read_documents(spark, f"{folder}/{ENTRY_FOLDER}", ENTRY_SCHEMA) if is_enriched else None
-    if snapshot := _snapshot(read_document(spark, path, HEAD_SCHEMA), entries, folder):
-        return snapshot
-    raise MissingInputError(f"the species snapshot at {path} is empty")
+    head = read_document(spark, path, HEAD_SCHEMA)
+    snapshot = _snapshot(head, head.selectExpr("posexplode(species) AS (place, entry)"))
+    if snapshot is None:
+        raise MissingInputError(f"the species snapshot at {path} is empty")
+    if storage.exists(spark, f"{folder}/{ENTRY_FOLDER}"):
+        return replace(snapshot, entries=read_documents(spark, f"{folder}/{ENTRY_FOLDER}", ENTRY_SCHEMA), folder=folder)
+    return snapshot
 
 
 def read_snapshot_file(spark: SparkSession, path: str) -> Snapshot:
-    """A snapshot that another tool wrote as one file of any name. It is checked, and parsed only once."""
+    """A snapshot that another tool wrote as one file of any name, with all cells in it. Any flaw is an error.
+
+    One task checks the file and takes it apart into the text of each entry. Many tasks then parse those.
+    """
     file = spark.read.format("binaryFile").load(storage.require(spark, path, "the species snapshot"))
-    parsed = with_document(file.selectExpr("string(content) AS body"), "body", HEAD_SCHEMA)
-    if snapshot := _snapshot(materialize(parsed.where("document.species IS NOT NULL").select("document.*"))):
-        return snapshot
-    raise SchemaError(f"the species snapshot at {path} is unreadable: it is not one whole JSON document with species")
+    parsed = with_document(file, "string(content)", f"{_ABOUT_SCHEMA}, species array<string>")
+    head = materialize(parsed.where("document.species IS NOT NULL").select("document.*"))
+    texts = head.selectExpr("posexplode(species) AS (place, text)").repartition(shuffle_width(spark), "place")
+    entries = materialize(with_document(texts, "text", ENTRY_SCHEMA).selectExpr("place", "document AS entry"))
+    snapshot = _snapshot(head, entries)
+    if snapshot is None or not entries.where("entry IS NULL").isEmpty():
+        raise SchemaError(f"the species snapshot at {path} is unreadable: it is not one whole JSON document of species")
+    return snapshot
 
 
 def json_size(spark: SparkSession, folder: str) -> int:
@@ -92,11 +104,11 @@ def json_size(spark: SparkSession, folder: str) -> int:
     return sum(storage.total_size(spark, part) for part in parts if storage.exists(spark, part))
 
 
-def _snapshot(head: DataFrame, entries: DataFrame | None = None, folder: str | None = None) -> Snapshot | None:
+def _snapshot(head: DataFrame, entries: DataFrame) -> Snapshot | None:
     about = head.select("generated", "start_year", "grid_precision").first()
     if about is None:
         return None
-    listed = head.selectExpr("posexplode(species) AS (place, entry)").selectExpr("bigint(place) AS list_pos", "entry.*")
+    listed = entries.selectExpr("bigint(place) AS list_pos", "entry.*")
     precision = about.grid_precision or str(COARSE_PRECISION)
     return Snapshot(
         generated=about.generated,
@@ -104,8 +116,7 @@ def _snapshot(head: DataFrame, entries: DataFrame | None = None, folder: str | N
         grid_precision=int(precision) if precision.isdecimal() else precision,
         species=listed.drop("cells", "year_counts").withColumnRenamed("group", "display_group"),
         density=unpack_cells(head, "density"),
-        entries=listed if entries is None else entries,
-        folder=folder,
+        entries=listed,
     )
 
 

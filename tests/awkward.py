@@ -128,7 +128,8 @@ def _pages(dice: random.Random) -> list[tuple]:
 def _features(dice: random.Random) -> list[tuple]:
     def feature(west: float, south: float, properties: dict) -> str:
         ring = [[west, south], [west + 11.25, south], [west + 3, south + 5.625], [west, south]]
-        return json.dumps({"properties": properties, "geometry": {"coordinates": [ring, [[0, 0], [179, 89]]]}})
+        geometry = {"type": "Polygon", "coordinates": [ring, [[0, 0], [179, 89]]]}
+        return json.dumps({"properties": properties, "geometry": geometry})
 
     corners = [(dice.randrange(-16, 16) * 11.25, dice.randrange(-16, 16) * 5.625) for _ in range(25)]
     corners += [corners[3], (corners[0][0] + 0.00002, corners[0][1]), (0.625, -1.8125), (-5.59375, 0)]

@@ -179,15 +179,16 @@ def test_files_are_read_whole_in_any_layout(spark, tmp_path):
 @pytest.mark.parametrize("n_cells", [10, LARGE])
 def test_extra_members_and_null_cells_count_alike_at_any_size(spark, tmp_path, species, n_cells):
     folder, cells = tmp_path / "checkpoints", [[number / 10, -12.5, 1] for number in range(n_cells)]
-    variants = [{}, {"history": [[2018, 1], "done"]}, {"frames": {"2015-01": [*cells[:5], None, *cells[5:]]}}]
+    variants = [{}, {"history": [[2018, 1], "done"]}]
+    variants += [{"frames": {"2015-01": [*cells[:5], odd_cell, *cells[5:]]}} for odd_cell in (None, "unknown")]
     folder.mkdir()
     for key, variant in enumerate(variants):
         document = {"aphia_id": key, "grid_precision": "0.1deg", "complete": True, "frames": {"2015-01": cells}}
         assert ((folder / f"{key}.json").write_text(json.dumps(document | variant)) > 4 << 20) == (n_cells == LARGE)
     found = checkpointed_frames(spark, str(folder)).groupBy("aphia_id").agg(F.count("*"), F.sum("n"))
-    assert rows(found) == [(0, n_cells, n_cells), (1, n_cells, n_cells), (2, n_cells + 1, n_cells)]
-    monthly = frame(spark, MONTHLY, [(key, "2015-01", 0, 0, 1) for key in range(3)])
-    assert [action for _, action in rows(resume_checkpoints(str(folder), monthly, species))] == ["kept"] * 3
+    assert rows(found) == [(key, n_cells + (key >= 2), n_cells) for key in range(4)]
+    monthly = frame(spark, MONTHLY, [(key, "2015-01", 0, 0, 1) for key in range(4)])
+    assert [action for _, action in rows(resume_checkpoints(str(folder), monthly, species))] == ["kept"] * 4
 
 
 def test_the_frames_of_one_large_file_are_unpacked_by_many_tasks(spark, tmp_path):
