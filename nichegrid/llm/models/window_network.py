@@ -22,6 +22,8 @@ Weights = dict[str, np.ndarray]
 # Scores are kept within this bound, so that their exponentials and ratios fit single precision.
 _MAX_SCORE = 40.0
 
+_SCORING_BATCH = 4_096
+
 
 def shared_symbols(n_symbols: int) -> range:
     """The symbols that stand for several listed words each. The one after them stands for all unlisted words."""
@@ -48,6 +50,10 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int, shares: np
 
     ``shares`` has a row for each shared symbol, with the share of each of its words. By default it has a single word.
     """
+
+    def from_biases(biases: np.ndarray) -> np.ndarray:
+        return biases[..., None, :] * (np.arange(shape.hidden + 1) == shape.hidden)[:, None]
+
     random, inputs = np.random.default_rng(seed), 2 * shape.reach * shape.embedding
     by_class = frequencies.reshape(shape.classes, shape.classes)
     shares = np.ones((len(shared_symbols(shape.symbols)), 1)) if shares is None else shares
@@ -58,10 +64,8 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int, shares: np
     weights = {
         "embedding": random.normal(0, 0.3, (shape.symbols + 1, shape.embedding)),
         "hidden": random.normal(0, inputs**-0.5, (inputs, shape.hidden)),
-        "class": np.zeros((shape.hidden, shape.classes)),
-        "class_bias": np.log(by_class.sum(axis=1) / by_class.sum()),
-        "member": np.zeros((shape.classes, shape.hidden, shape.classes)),
-        "member_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True)),
+        "class": from_biases(np.log(by_class.sum(axis=1) / by_class.sum())),
+        "member": from_biases(np.log(by_class / by_class.sum(axis=1, keepdims=True))),
         "narrow": random.normal(0, shape.hidden**-0.5, (shape.hidden, shape.narrow)),
         "tail": np.zeros((len(nodes), shape.narrow, side)),
         "tail_bias": np.log(nodes / nodes.sum(axis=1, keepdims=True)),
@@ -90,7 +94,7 @@ class _Softmaxes:
 
     def errors(self) -> np.ndarray:
         """The gradient of the negative log-probabilities with respect to the scores."""
-        errors = self._odds * (1 / self._totals)[:, None]
+        errors = np.einsum("ij,i->ij", self._odds, 1 / self._totals)
         errors.ravel()[self._wanted] -= 1
         return errors
 
@@ -99,7 +103,7 @@ class Prediction:
     """One forward pass over a batch, which is sorted by class so that each class is one matrix product."""
 
     def __init__(self, weights: Weights, contexts: np.ndarray, tokens: np.ndarray) -> None:
-        n_classes, side = len(weights["class_bias"]), weights["tail"].shape[2]
+        n_classes, side = len(weights["member"]), weights["tail"].shape[2]
         self._weights, self._order = weights, np.argsort(tokens % n_classes**2)
         self._contexts = contexts.take(self._order, axis=0).astype(np.intp)
         places, symbols = np.divmod(tokens[self._order], n_classes**2)
@@ -109,13 +113,13 @@ class Prediction:
 
         self._inputs = weights["embedding"].take(self._contexts, axis=0).reshape(len(tokens), -1)
         self._hidden = np.tanh(self._inputs @ weights["hidden"])
+        # A further unit that is always 1 brings in the biases, which are the last row of each output matrix.
+        self._with_one = np.concatenate([self._hidden, np.ones((len(tokens), 1), np.float32)], axis=1)
         # The two softmaxes lie one above the other: first that of the class, then that of the member.
         scores = np.empty((2, len(tokens), n_classes), np.float32)
-        np.matmul(self._hidden, weights["class"], out=scores[0])
-        scores[0] += weights["class_bias"]
+        np.matmul(self._with_one, weights["class"], out=scores[0])
         for label, rows in self._by_class:
-            np.matmul(self._hidden[rows], weights["member"][label], out=scores[1, rows])
-        scores[1] += weights["member_bias"].take(classes, axis=0)
+            np.matmul(self._with_one[rows], weights["member"][label], out=scores[1, rows])
         self._head = _Softmaxes(scores.reshape(-1, n_classes), np.concatenate([classes, members]))
 
         shared = shared_symbols(n_classes**2)
@@ -125,7 +129,8 @@ class Prediction:
         self.nodes = np.concatenate([first_node + side, first_node + row])
         self._narrow = np.tile(self._hidden[self._sharing] @ weights["narrow"], (2, 1))
         self.node_weights = weights["tail"].take(self.nodes, axis=0)
-        scores = (self._narrow[:, None] @ self.node_weights)[:, 0] + weights["tail_bias"].take(self.nodes, axis=0)
+        scores = np.einsum("ni,nij->nj", self._narrow, self.node_weights)
+        scores += weights["tail_bias"].take(self.nodes, axis=0)
         self._tail = _Softmaxes(scores, np.concatenate([row, column]))
 
     def log_probabilities(self) -> np.ndarray:
@@ -141,34 +146,42 @@ class Prediction:
         The tail's biases are the counted shares, and are not learned.
         """
         weights, hidden = self._weights, self._hidden
-        (class_error, member_error), ones = np.split(self._head.errors(), 2), np.ones(len(hidden), np.float32)
-        gradients = {name: np.zeros_like(weights[name]) for name in ("member", "member_bias", "embedding")}
+        class_error, member_error = np.split(self._head.errors(), 2)
+        gradients = {name: np.zeros_like(weights[name]) for name in ("member", "embedding")}
         hidden_error = np.empty_like(hidden)
         for label, rows in self._by_class:
             errors = member_error[rows]
-            np.matmul(hidden[rows].T, errors, out=gradients["member"][label])
-            np.matmul(ones[rows], errors, out=gradients["member_bias"][label])
-            np.matmul(errors, weights["member"][label].T, out=hidden_error[rows])
-        hidden_error += class_error @ weights["class"].T
+            np.matmul(self._with_one[rows].T, errors, out=gradients["member"][label])
+            np.matmul(errors, weights["member"][label, :-1].T, out=hidden_error[rows])
+        hidden_error += class_error @ weights["class"][:-1].T
 
         tail_error = self._tail.errors()
-        narrow_error = np.add(*np.split((self.node_weights @ tail_error[:, :, None])[:, :, 0], 2))
+        narrow_error = np.add(*np.split(np.einsum("nij,nj->ni", self.node_weights, tail_error), 2))
         hidden_error[self._sharing] += narrow_error @ weights["narrow"].T
 
         hidden_error *= 1 - hidden * hidden
-        neighbours = self._contexts.ravel()
-        input_error = (hidden_error @ weights["hidden"].T).reshape(len(neighbours), -1)
-        for axis, along_axis in enumerate(input_error.T):
+        by_axis = weights["hidden"].reshape(self._contexts.shape[1], -1, hidden.shape[1]).swapaxes(0, 1)
+        neighbours, input_error = self._contexts.T.ravel(), by_axis.reshape(weights["hidden"].shape) @ hidden_error.T
+        for axis, along_axis in enumerate(input_error.reshape(len(by_axis), -1)):
             gradients["embedding"][:, axis] = np.bincount(neighbours, along_axis, len(weights["embedding"]))
         return gradients | {
-            "class": hidden.T @ class_error,
-            "class_bias": ones @ class_error,
+            "class": self._with_one.T @ class_error,
             "hidden": self._inputs.T @ hidden_error,
             "narrow": hidden[self._sharing].T @ narrow_error,
             "tail": np.einsum("ni,nj->nij", self._narrow, tail_error),
         }
 
 
+def log_probabilities(weights: Weights, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """``Prediction`` for any number of tokens. They are taken symbol by symbol, so that a batch needs few weights."""
+    n_symbols, result = len(weights["member"]) ** 2, np.empty(len(tokens))
+    by_symbol = np.argsort((tokens % n_symbols).astype(np.min_scalar_type(n_symbols)), kind="stable")
+    for start in range(0, len(tokens), _SCORING_BATCH):
+        batch = by_symbol[start : start + _SCORING_BATCH]
+        result[batch] = Prediction(weights, contexts.take(batch, axis=0), tokens[batch]).log_probabilities()
+    return result
+
+
 class Trainer:
     """AdaGrad on a private copy of the weights, going on from the summed ``squares`` of earlier gradients.
 

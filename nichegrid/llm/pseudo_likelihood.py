@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichegrid.llm.models.window_network import Prediction, Shape, Trainer, Weights, initial_weights, windows
+from nichegrid.llm.models.window_network import Shape, Trainer, Weights, initial_weights, log_probabilities, windows
 from nichegrid.llm.tables import stored, uniform, with_fields
 from nichegrid.llm.vocabulary import (
     UNLISTED,
@@ -37,7 +37,6 @@ from nichegrid.llm.words import chunks, content_of, cut, map_texts
 MAX_WORDS = 2**19
 
 _TOKEN = np.dtype("<i4")
-_SCORING_BATCH = 4_096
 _WEIGHTED_COPY = "tokens bigint, arrays binary"
 _SQUARES = "squares of "
 
@@ -211,11 +210,8 @@ def _average_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _log_likelihoods(shape: Shape, weights: Weights, packed: pa.Array) -> np.ndarray:
     contexts, tokens, counts = _examples(shape, packed)
-    log_probabilities = np.empty(len(tokens))
-    for start in range(0, len(tokens), _SCORING_BATCH):
-        batch = slice(start, start + _SCORING_BATCH)
-        log_probabilities[batch] = Prediction(weights, contexts[batch], tokens[batch]).log_probabilities()
-    return np.bincount(np.repeat(np.arange(len(counts)), counts), log_probabilities, len(counts))
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return np.bincount(owners, log_probabilities(weights, contexts, tokens), len(counts))
 
 
 def _scored(encoded: DataFrame, model: MaskedModel) -> DataFrame:

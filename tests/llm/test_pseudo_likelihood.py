@@ -52,16 +52,16 @@ def plain_score(model, counts, text):
     for at, word in enumerate(words):
         window = symbols[at : at + 2 * shape.reach + 1]
         group, member = divmod(symbol := window.pop(shape.reach), shape.classes)
-        hidden = np.tanh(weights["embedding"][window].ravel() @ weights["hidden"])
-        total += log_softmax(hidden @ weights["class"] + weights["class_bias"], group)
-        total += log_softmax(hidden @ weights["member"][group] + weights["member_bias"][group], member)
+        hidden = np.append(np.tanh(weights["embedding"][window].ravel() @ weights["hidden"]), 1)
+        total += log_softmax(hidden @ weights["class"], group)
+        total += log_softmax(hidden @ weights["member"][group], member)
         if word not in places:
             total += np.log(1 / (len(counts) - len(places) + 1))
         elif symbol >= half:
             row, place_in_row = divmod(places[word][0], side)
             for node, wanted in ((side, row), (row, place_in_row)):
                 node += (symbol - half) * (side + 1)
-                scores = hidden @ weights["narrow"] @ weights["tail"][node] + weights["tail_bias"][node]
+                scores = hidden[:-1] @ weights["narrow"] @ weights["tail"][node] + weights["tail_bias"][node]
                 total += log_softmax(scores, wanted)
     return total
 
