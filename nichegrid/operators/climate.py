@@ -17,6 +17,9 @@ from nichegrid.settings import SST_MAX, SST_MIN
 
 WARM_THRESHOLD = 1.0
 
+# As many as the bits of a long, which can then say which of them are in use.
+_SALTS = 64
+
 
 def _calendar_values(field: Field) -> DataFrame:
     return field.values.selectExpr("ym", "yi", "xi", "sst", "int(right(ym, 2)) AS month")
@@ -153,7 +156,8 @@ def sighting_day_sst(
 
     Far more readings exist than are asked for, so ``daily_blocks`` are never unpacked. Each distinct place and day is
     sent to the blocks that cover it, and picks its one element from each. The records themselves are shuffled only to
-    fold their copies and to be given their answer, however many of them ask the same.
+    fold their copies and to be given their answer. They are salted for that, and an answer is copied to the salts that
+    ask for it, so a place and day with a third of all records is spread over many tasks.
     """
     # Folding copies also keeps the tests of the date from being rewritten into further parses of its text.
     folded = grid.locate(sightings).groupBy("record_id", "aphia_id", "yi", "xi").agg(
@@ -161,11 +165,16 @@ def sighting_day_sst(
     )
     question = ["yi", "xi", "seen_on"]
     records = dated(folded, start_year, end_year).withColumn("seen_on", real_date("year", "month", "day"))
-    records = records.where("seen_on IS NOT NULL").select("record_id", "aphia_id", *question)
-    readings = _recent_readings(grid.with_coordinates(records.select(question).distinct()), blocks, look_back)
-    days = readings.repartition(*question).groupBy(*question, "grid_day").agg(F.expr("avg(sst) AS sst"))
-    answers = days.groupBy(question).agg(F.expr("max(grid_day) AS grid_day"), F.expr("max_by(sst, grid_day) AS sst"))
-    return lookup(records, answers, question, "left").select("record_id", "aphia_id", "seen_on", "grid_day", "sst")
+    salt = F.pmod(F.hash("record_id"), F.lit(_SALTS)).alias("salt")
+    records = records.where("seen_on IS NOT NULL").select("record_id", "aphia_id", *question, salt)
+    asked = records.groupBy(question).agg(F.expr("bit_or(shiftleft(1L, salt)) AS salts"))
+    readings = _recent_readings(grid.with_coordinates(asked), blocks, look_back)
+    days = readings.repartition(*question).groupBy(*question, "salts", "grid_day").agg(F.expr("avg(sst) AS sst"))
+    latest = F.expr("max(grid_day) AS grid_day"), F.expr("max_by(sst, grid_day) AS sst")
+    answers = days.groupBy(*question, "salts").agg(*latest)
+    answers = answers.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+    answered = lookup(records, answers.where("getbit(salts, salt) = 1"), [*question, "salt"], "left")
+    return answered.select("record_id", "aphia_id", "seen_on", "grid_day", "sst")
 
 
 def _recent_readings(places: DataFrame, blocks: DataFrame, look_back: int) -> DataFrame:
