@@ -2,9 +2,9 @@
 
 The neighbours' embeddings are concatenated and pass through one tanh layer. The output is a softmax in levels (Goodman,
 "Classes for Fast Maximum Entropy Training", 2001), which costs a root of a full softmax and is as exactly normalised.
-The first two levels choose a class of symbols and a symbol of that class. A frequent word is a symbol of its own. The
-others share symbols, and the *tail* levels tell those apart: the words of a symbol lie in a square, as large as the
-vocabulary needs, of which one softmax chooses the row and another the column.
+The first three levels choose a group of classes, a class of symbols and a symbol. A frequent word is a symbol of its
+own. The others share symbols, and the *tail* levels tell those apart: the words of a symbol lie in a square, as large
+as the vocabulary needs, of which one softmax chooses the row and another the column.
 
 A word is given as its *token*: its symbol, plus the number of symbols times its place in that symbol's square.
 """
@@ -12,8 +12,9 @@ A word is given as its *token*: its symbol, plus the number of symbols times its
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -44,6 +45,10 @@ class Shape:
     def symbols(self) -> int:
         return self.classes**2
 
+    @property
+    def groups(self) -> int:
+        return max(groups for groups in range(1, math.isqrt(self.classes) + 1) if self.classes % groups == 0)
+
 
 def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int, shares: np.ndarray | None = None) -> Weights:
     """Weights that predict the symbols' positive ``frequencies`` in any context: a unigram model to start from.
@@ -51,11 +56,13 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int, shares: np
     ``shares`` has a row for each shared symbol, with the share of each of its words. By default it has a single word.
     """
 
-    def from_biases(biases: np.ndarray) -> np.ndarray:
+    def predicting(counts: np.ndarray) -> np.ndarray:
+        biases = np.log(counts / counts.sum(axis=-1, keepdims=True))
         return biases[..., None, :] * (np.arange(shape.hidden + 1) == shape.hidden)[:, None]
 
     random, inputs = np.random.default_rng(seed), 2 * shape.reach * shape.embedding
     by_class = frequencies.reshape(shape.classes, shape.classes)
+    by_group = by_class.sum(axis=1).reshape(shape.groups, -1)
     shares = np.ones((len(shared_symbols(shape.symbols)), 1)) if shares is None else shares
     side = math.isqrt(shares.shape[1] - 1) + 1
     squares = np.pad(shares, [(0, 0), (0, side**2 - shares.shape[1])]).reshape(-1, side, side)
@@ -64,8 +71,9 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int, shares: np
     weights = {
         "embedding": random.normal(0, 0.3, (shape.symbols + 1, shape.embedding)),
         "hidden": random.normal(0, inputs**-0.5, (inputs, shape.hidden)),
-        "class": from_biases(np.log(by_class.sum(axis=1) / by_class.sum())),
-        "member": from_biases(np.log(by_class / by_class.sum(axis=1, keepdims=True))),
+        "group": predicting(by_group.sum(axis=1)),
+        "class": predicting(by_group),
+        "member": predicting(by_class),
         "narrow": random.normal(0, shape.hidden**-0.5, (shape.hidden, shape.narrow)),
         "tail": np.zeros((len(nodes), shape.narrow, side)),
         "tail_bias": np.log(nodes / nodes.sum(axis=1, keepdims=True)),
@@ -75,26 +83,33 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int, shares: np
 
 def windows(tokens: np.ndarray, counts: np.ndarray, shape: Shape) -> np.ndarray:
     """For each token of some texts that lie end to end, the symbols on both sides. It is not among them itself."""
-    places = np.arange(len(tokens)) + shape.reach * (1 + np.repeat(np.arange(len(counts)), counts))
-    spaced = np.full(len(tokens) + shape.reach * (len(counts) + 1), shape.symbols, np.min_scalar_type(shape.symbols))
-    spaced[places] = tokens % shape.symbols
-    return np.column_stack([spaced[places + step] for step in range(-shape.reach, shape.reach + 1) if step])
+    symbols = (tokens % shape.symbols).astype(np.min_scalar_type(shape.symbols))
+    spaced = np.insert(symbols, np.repeat(np.append(0, np.cumsum(counts)), shape.reach), shape.symbols)
+    is_token, steps = spaced != shape.symbols, range(-shape.reach, shape.reach + 1)
+    return np.column_stack([np.roll(spaced, -step)[is_token] for step in steps if step])
 
 
 class _Softmaxes:
-    """One softmax for each row of scores, with the column that is wanted of it. The scores are overwritten."""
+    """For each row of scores, softmaxes of given ``widths`` side by side, each with a ``wanted`` column.
+
+    The scores are overwritten.
+    """
 
-    def __init__(self, scores: np.ndarray, wanted: np.ndarray) -> None:
+    def __init__(self, scores: np.ndarray, widths: Sequence[int], wanted: Sequence[np.ndarray]) -> None:
         self._odds = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
-        self._totals = self._odds @ np.ones(scores.shape[1], np.float32)
-        self._wanted = np.arange(len(wanted)) * scores.shape[1] + wanted
+        self._columns = np.repeat(np.eye(len(widths), dtype=np.float32), widths, axis=1)
+        self._totals = self._odds @ self._columns.T.copy()
+        rows, firsts = np.arange(0, scores.size, sum(widths)), accumulate(widths, initial=0)
+        self._wanted = np.array([rows + (column + first) for column, first in zip(wanted, firsts)])
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self._odds.ravel()[self._wanted] / self._totals)
+        """The log-probability of each row's wanted columns together."""
+        return np.log(self._odds.ravel()[self._wanted] / self._totals.T.copy()).sum(axis=0)
 
     def errors(self) -> np.ndarray:
         """The gradient of the negative log-probabilities with respect to the scores."""
-        errors = np.einsum("ij,i->ij", self._odds, 1 / self._totals)
+        errors = (1 / self._totals) @ self._columns
+        errors *= self._odds
         errors.ravel()[self._wanted] -= 1
         return errors
 
@@ -103,41 +118,44 @@ class Prediction:
     """One forward pass over a batch, which is sorted by class so that each class is one matrix product."""
 
     def __init__(self, weights: Weights, contexts: np.ndarray, tokens: np.ndarray) -> None:
-        n_classes, side = len(weights["member"]), weights["tail"].shape[2]
-        self._weights, self._order = weights, np.argsort(tokens % n_classes**2)
+        self._widths = _, per_group, n_classes = [weights[level].shape[-1] for level in ("group", "class", "member")]
+        self._weights, self._order = weights, _by_symbol(tokens, n_classes**2)
         self._contexts = contexts.take(self._order, axis=0).astype(np.intp)
         places, symbols = np.divmod(tokens[self._order], n_classes**2)
         classes, members = np.divmod(symbols, n_classes)
-        bounds = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
-        self._by_class = [(label, slice(*ends)) for label, ends in enumerate(pairwise(bounds)) if ends[1] > ends[0]]
+        bounds = np.searchsorted(classes, np.arange(n_classes + 1))
+        self._classes = np.flatnonzero(np.diff(bounds))
+        self._rows = [slice(start, stop) for start, stop in pairwise(bounds.tolist()) if stop > start]
 
         self._inputs = weights["embedding"].take(self._contexts, axis=0).reshape(len(tokens), -1)
         self._hidden = np.tanh(self._inputs @ weights["hidden"])
         # A further unit that is always 1 brings in the biases, which are the last row of each output matrix.
         self._with_one = np.concatenate([self._hidden, np.ones((len(tokens), 1), np.float32)], axis=1)
-        # The two softmaxes lie one above the other: first that of the class, then that of the member.
-        scores = np.empty((2, len(tokens), n_classes), np.float32)
-        np.matmul(self._with_one, weights["class"], out=scores[0])
-        for label, rows in self._by_class:
-            np.matmul(self._with_one[rows], weights["member"][label], out=scores[1, rows])
-        self._head = _Softmaxes(scores.reshape(-1, n_classes), np.concatenate([classes, members]))
-
-        shared = shared_symbols(n_classes**2)
+        of_groups = np.broadcast_to(weights["group"], (len(self._classes), *weights["group"].shape))
+        levels = of_groups, weights["class"][self._classes // per_group], weights["member"][self._classes]
+        self._outputs, scores = np.concatenate(levels, axis=2), np.empty((len(tokens), sum(self._widths)), np.float32)
+        for outputs, rows in zip(self._outputs, self._rows, strict=True):
+            np.matmul(self._with_one[rows], outputs, out=scores[rows])
+        self._head = _Softmaxes(scores, self._widths, [*np.divmod(classes, per_group), members])
+
+        shared, side = shared_symbols(n_classes**2), weights["tail"].shape[2]
         self._sharing = slice(*np.searchsorted(symbols, [shared.start, shared.stop]))
         first_node = (symbols[self._sharing] - shared.start) * (side + 1)
         row, column = np.divmod(places[self._sharing], side)
-        self.nodes = np.concatenate([first_node + side, first_node + row])
-        self._narrow = np.tile(self._hidden[self._sharing] @ weights["narrow"], (2, 1))
-        self.node_weights = weights["tail"].take(self.nodes, axis=0)
-        scores = np.einsum("ni,nij->nj", self._narrow, self.node_weights)
+        self.nodes = np.column_stack([first_node + side, first_node + row])
+        self.node_weights, narrow = weights["tail"].take(self.nodes, axis=0), weights["narrow"]
+        # With its input twice along a diagonal, a word needs one small product for both of its nodes.
+        twice = np.hstack([narrow, 0 * narrow, 0 * narrow, narrow])
+        self._narrow = (self._hidden[self._sharing] @ twice).reshape(-1, 2, 2 * narrow.shape[1])
+        scores = self._narrow @ self.node_weights.reshape(-1, 2 * narrow.shape[1], side)
         scores += weights["tail_bias"].take(self.nodes, axis=0)
-        self._tail = _Softmaxes(scores, np.concatenate([row, column]))
+        self._tail = _Softmaxes(scores.reshape(-1, 2 * side), [side, side], [row, column])
 
     def log_probabilities(self) -> np.ndarray:
         """The log-probability of each token given its context, in the order given."""
         result = np.empty(len(self._order))
-        result[self._order] = self._head.log_probabilities().reshape(2, -1).sum(axis=0)
-        result[self._order[self._sharing]] += self._tail.log_probabilities().reshape(2, -1).sum(axis=0)
+        result[self._order] = self._head.log_probabilities()
+        result[self._order[self._sharing]] += self._tail.log_probabilities()
         return result
 
     def gradients(self) -> Weights:
@@ -145,37 +163,41 @@ class Prediction:
 
         The tail's biases are the counted shares, and are not learned.
         """
-        weights, hidden = self._weights, self._hidden
-        class_error, member_error = np.split(self._head.errors(), 2)
-        gradients = {name: np.zeros_like(weights[name]) for name in ("member", "embedding")}
-        hidden_error = np.empty_like(hidden)
-        for label, rows in self._by_class:
-            errors = member_error[rows]
-            np.matmul(self._with_one[rows].T, errors, out=gradients["member"][label])
-            np.matmul(errors, weights["member"][label, :-1].T, out=hidden_error[rows])
-        hidden_error += class_error @ weights["class"][:-1].T
-
-        tail_error = self._tail.errors()
-        narrow_error = np.add(*np.split(np.einsum("nij,nj->ni", self.node_weights, tail_error), 2))
+        weights, hidden, (n_groups, per_group, n_classes) = self._weights, self._hidden, self._widths
+        head_error, hidden_error = self._head.errors(), np.empty_like(hidden)
+        by_class = np.zeros((n_classes, *self._outputs.shape[1:]), np.float32)
+        for label, outputs, rows in zip(self._classes.tolist(), self._outputs[:, :-1], self._rows, strict=True):
+            np.matmul(self._with_one[rows].T, head_error[rows], out=by_class[label])
+            np.matmul(head_error[rows], outputs.T, out=hidden_error[rows])
+        of_groups, of_classes, of_members = np.split(by_class, [n_groups, n_groups + per_group], axis=2)
+
+        tail_error = self._tail.errors().reshape(-1, 2, self.node_weights.shape[-1])
+        narrow_error = np.add(*np.einsum("nkij,nkj->nki", self.node_weights, tail_error).swapaxes(0, 1))
         hidden_error[self._sharing] += narrow_error @ weights["narrow"].T
 
         hidden_error *= 1 - hidden * hidden
         by_axis = weights["hidden"].reshape(self._contexts.shape[1], -1, hidden.shape[1]).swapaxes(0, 1)
         neighbours, input_error = self._contexts.T.ravel(), by_axis.reshape(weights["hidden"].shape) @ hidden_error.T
-        for axis, along_axis in enumerate(input_error.reshape(len(by_axis), -1)):
-            gradients["embedding"][:, axis] = np.bincount(neighbours, along_axis, len(weights["embedding"]))
-        return gradients | {
-            "class": self._with_one.T @ class_error,
+        along_axes = input_error.reshape(len(by_axis), -1)
+        of_embedding = [np.bincount(neighbours, errors, len(weights["embedding"])) for errors in along_axes]
+        return {
+            "embedding": np.stack(of_embedding, axis=1, dtype=np.float32),
             "hidden": self._inputs.T @ hidden_error,
+            "group": of_groups.sum(axis=0),
+            "class": of_classes.reshape(n_groups, per_group, -1, per_group).sum(axis=1),
+            "member": of_members.copy(),
             "narrow": hidden[self._sharing].T @ narrow_error,
-            "tail": np.einsum("ni,nj->nij", self._narrow, tail_error),
+            "tail": (self._narrow.swapaxes(1, 2) @ tail_error).reshape(self.node_weights.shape),
         }
 
 
+def _by_symbol(tokens: np.ndarray, n_symbols: int) -> np.ndarray:
+    return np.argsort((tokens % n_symbols).astype(np.min_scalar_type(n_symbols)), kind="stable")
+
+
 def log_probabilities(weights: Weights, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """``Prediction`` for any number of tokens. They are taken symbol by symbol, so that a batch needs few weights."""
-    n_symbols, result = len(weights["member"]) ** 2, np.empty(len(tokens))
-    by_symbol = np.argsort((tokens % n_symbols).astype(np.min_scalar_type(n_symbols)), kind="stable")
+    by_symbol, result = _by_symbol(tokens, len(weights["member"]) ** 2), np.empty(len(tokens))
     for start in range(0, len(tokens), _SCORING_BATCH):
         batch = by_symbol[start : start + _SCORING_BATCH]
         result[batch] = Prediction(weights, contexts.take(batch, axis=0), tokens[batch]).log_probabilities()
@@ -191,7 +213,7 @@ class Trainer:
 
     def __init__(self, weights: Weights, squares: Weights, rate: float) -> None:
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
-        self.squares, self._rate = dict(squares), rate
+        self.squares, self._rate = {name: values.copy() for name, values in squares.items()}, rate
 
     def step(self, contexts: np.ndarray, tokens: np.ndarray) -> None:
         prediction = Prediction(self.weights, contexts, tokens)
@@ -201,5 +223,9 @@ class Trainer:
         moved += prediction.node_weights
         self.weights["tail"][prediction.nodes] = moved
         for name, gradient in gradients.items():
-            self.squares[name] = gradient * gradient + self.squares.get(name, 1)
-            self.weights[name] -= self._rate * gradient / np.sqrt(self.squares[name])
+            if name not in self.squares:
+                self.squares[name] = np.ones_like(gradient)
+            self.squares[name] += gradient * gradient
+            gradient /= np.sqrt(self.squares[name])
+            gradient *= self._rate
+            self.weights[name] -= gradient

@@ -51,10 +51,11 @@ def plain_score(model, counts, text):
 
     for at, word in enumerate(words):
         window = symbols[at : at + 2 * shape.reach + 1]
-        group, member = divmod(symbol := window.pop(shape.reach), shape.classes)
+        label, member = divmod(symbol := window.pop(shape.reach), shape.classes)
+        group, in_group = divmod(label, shape.classes // shape.groups)
         hidden = np.append(np.tanh(weights["embedding"][window].ravel() @ weights["hidden"]), 1)
-        total += log_softmax(hidden @ weights["class"], group)
-        total += log_softmax(hidden @ weights["member"][group], member)
+        total += log_softmax(hidden @ weights["group"], group) + log_softmax(hidden @ weights["class"][group], in_group)
+        total += log_softmax(hidden @ weights["member"][label], member)
         if word not in places:
             total += np.log(1 / (len(counts) - len(places) + 1))
         elif symbol >= half:
