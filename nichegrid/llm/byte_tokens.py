@@ -6,11 +6,11 @@ The files are read where a tokenizer is made and travel with the tasks. The stri
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise, repeat
+from operator import itemgetter
 from pathlib import Path
 from typing import Protocol
 
@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 
 from nichegrid.llm.words import content_of, cut, joined
 
-_REMEMBERED_BYTES = 4 << 20
-_WORDS_PER_CALL = 1_024
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_CALL = 256
 
 # The last bytes of all white-space characters, of which the ideographic space is the highest.
 _ENDS_BLANK = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
@@ -34,8 +34,8 @@ class ByteTokenizer(Protocol):
     def spellings(self) -> pa.Array:
         """The bytes that each id stands for."""
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        """The ids of texts that each start with a space and hold more than that."""
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text that starts with a space and holds more than that."""
 
 
 class ByteLevelBpe:
@@ -60,10 +60,11 @@ class ByteLevelBpe:
         hidden = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
         shown_as = dict(enumerate(hidden, 256))
         entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return pa.array((entry.translate(shown_as).encode("latin-1", "replace") for entry in entries), pa.large_binary())
+        spelt = (entry.translate(shown_as).encode("latin-1", "replace") for entry in entries)
+        return pa.array(spelt, pa.large_binary())
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+    def encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class SentencePieces:
@@ -84,8 +85,8 @@ class SentencePieces:
 
         return pa.array(map(spelt, range(self._model.vocab_size())), pa.large_binary())
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return self._model.encode([text[1:] for text in texts], num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        return self._model.encode(text[1:])
 
 
 @dataclass(frozen=True)
@@ -111,8 +112,7 @@ class JointEncoder:
 
     def __init__(self, *tokenizers: ByteTokenizer) -> None:
         self._tokenizers = tokenizers
-        self._known: dict[bytes, tuple[bytes, ...]] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> list[Tokens]:
         """Each tokenizer's tokens. A null or empty text has none, nor has one that any tokenizer alters."""
@@ -131,17 +131,40 @@ class JointEncoder:
     def _stays_within_words(self) -> bool:
         return all(np.diff(_words(tokenizer.spellings)[1]).max() <= 1 for tokenizer in self._tokenizers)
 
+    def _forget(self) -> None:
+        self._places: dict[bytes, int] = {}
+        self._ids = [pa.array([], pa.large_binary()) for _ in self._tokenizers]
+
     def _ids_of(self, words: pa.Array) -> list[pa.Array]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known, wanted = self._known, _as_bytes(words)
-        for new in batched([word for word in wanted if word not in known], _WORDS_PER_CALL):
-            texts = [word.decode(errors="replace") for word in new]
-            packed = ([array("i", ids).tobytes() for ids in tokenizer.encode(texts)] for tokenizer in self._tokenizers)
-            known.update(zip(new, zip(*packed, strict=True), strict=True))
-            self._known_bytes += sum(map(len, new))
-        found = [known[word] for word in wanted]
-        return [pa.array([ids[side] for ids in found], pa.large_binary()) for side in range(len(self._tokenizers))]
+        """For each tokenizer, the packed ids of some distinct words."""
+        if sum(ids.nbytes for ids in self._ids) > _REMEMBERED_BYTES:
+            self._forget()
+        places = np.fromiter(map(self._places.get, _as_bytes(words), repeat(-1)), np.int64, len(words))
+        new = _as_bytes(words.filter(places < 0))
+        places[places < 0] = added = range(len(self._places), len(self._places) + len(new))
+        self._places.update(zip(new, added, strict=True))
+        for side, tokenizer in enumerate(self._tokenizers):
+            runs = _runs(new) if self._stays_within_words else batched(new, 1)
+            self._ids[side] = pa.concat_arrays([self._ids[side], *(_in_one_call(tokenizer, run) for run in runs)])
+        return [ids.take(places) for ids in self._ids]
+
+
+def _runs(words: list[bytes]) -> Iterator[Sequence[bytes]]:
+    """The words in short runs that can be written end to end and stay apart: only the last may end in white space."""
+    is_last = _ENDS_BLANK[np.fromiter(map(itemgetter(-1), words), np.uint8, len(words))]
+    for start, stop in pairwise([0, *(np.flatnonzero(is_last) + 1).tolist(), len(words)]):
+        yield from batched(words[start:stop], _WORDS_PER_CALL)
+
+
+def _in_one_call(tokenizer: ByteTokenizer, words: Sequence[bytes]) -> pa.Array:
+    """Tokenize words as one text and cut it where they end, or one by one if the tokenizer alters any of them."""
+    text = b"".join(words)
+    ids = np.array(tokenizer.encode(text.decode(errors="replace")), np.intc)
+    spelt, token_bounds = content_of(tokenizer.spellings.take(ids))
+    if len(words) > 1 and spelt.tobytes() != text:
+        return pa.concat_arrays([_in_one_call(tokenizer, [word]) for word in words])
+    ends = np.append(np.searchsorted(token_bounds, np.cumsum([*map(len, words)])[:-1]), len(ids))
+    return cut(ids, ends * ids.itemsize, pa.large_binary())
 
 
 def _as_bytes(texts: pa.Array) -> list[bytes | None]:

@@ -24,8 +24,8 @@ from tests.llm.corpus import ODD_ROWS, column, documents, odd_documents, prose,
 
 # Fragments at which the two tokenizers part ways, or which look like their special tokens.
 FRAGMENTS = [
-    *" " * 6, *"\n\t\r\x00\x1c\x85  　᠎﻿", "  ", "'s", "'", "the", "Ünï", "é", "à", "12", "...",
-    "\U0001f40b", "日本", "é", "ﬁ", "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>",
+    *" " * 6, *"\n\t\r\x00\x1c\x85\u00a0\u2003\u3000\u180e\ufeff", "  ", "'s", "'", "the", "Ünï", "é", "à", "12", "...",
+    "\U0001f40b", "日本", "e\u0301", "ﬁ", "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>",
 ]
 
 
@@ -108,8 +108,8 @@ def test_a_tokenizer_with_tokens_of_several_words_is_given_whole_texts():
     class Phrases:
         spellings = pa.array([b" a", b" a a"], pa.large_binary())
 
-        def encode(self, texts):
-            return [[1] * (len(text) // 4) + [0] * (len(text) % 4 // 2) for text in texts]
+        def encode(self, text):
+            return [1] * (len(text) // 4) + [0] * (len(text) % 4 // 2)
 
     (tokens,) = JointEncoder(Phrases()).encode(pa.array(["a a a", "", "b", "a"]))
     assert (tokens.ids.tolist(), tokens.bounds.tolist()) == ([1, 0, 0], [0, 2, 2, 2, 3])
