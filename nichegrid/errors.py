@@ -13,5 +13,9 @@ class SchemaError(NicheGridError):
     """An input lacks a column or does not have the shape that a job needs."""
 
 
+class StorageError(NicheGridError):
+    """A file could not be read to its end, which says nothing of its content. Another attempt may succeed."""
+
+
 class StageFailedError(NicheGridError):
     """A refresh could not publish."""

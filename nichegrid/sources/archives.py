@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from nichegrid import storage
+from nichegrid.errors import StorageError
 from nichegrid.functions.numbers import finite_or_null, is_finite
 from nichegrid.operators.joins import lookup, measured
 from nichegrid.session import shuffle_width
@@ -81,14 +82,17 @@ def decode_archives(archives: DataFrame, values_per_piece: int = VALUES_PER_PIEC
 
 
 def decode_archive(file: BinaryIO, values_per_piece: int) -> Iterator[dict]:
-    """The rows of one archive. Its values are read twice, as damage may show only in the checksum at their end."""
+    """The rows of one archive. Its values are read twice, as damage may show only in the checksum at their end.
+
+    Only what is wrong with its bytes is a ``problem``. A read that fails is raised, so that Spark runs the task again.
+    """
     try:
         # Without pickles an archive is only data: loading it cannot run code.
-        arrays = NpzFile(file, allow_pickle=False)
+        arrays = NpzFile(_ArchiveFile(file), allow_pickle=False)
         months = arrays["months"].astype(str)
         lats, lons = arrays["lats"].astype("float64"), arrays["lons"].astype("float64")
         _check_values(arrays, months, lats, lons)
-    except MemoryError:
+    except (StorageError, MemoryError):
         raise
     except Exception as error:  # damaged zip, zlib and array headers each fail in a way of their own
         yield {"problem": f"{type(error).__name__}: {error}"}
@@ -100,6 +104,19 @@ def decode_archive(file: BinaryIO, values_per_piece: int) -> Iterator[dict]:
         yield {"slot": slot, "ym": str(months[slot]), **place, "sst": values.astype("float64").ravel()}
 
 
+class _ArchiveFile:
+    """A file whose failed reads are a ``StorageError``. The zip reader would take an ``OSError`` for damage."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self.seek, self.seekable, self.tell = file, file.seek, file.seekable, file.tell
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise StorageError(f"an archive could not be read: {error}") from error
+
+
 @contextmanager
 def _values(arrays: NpzFile) -> Iterator[tuple[BinaryIO, tuple[int, ...], bool, np.dtype]]:
     """``sst`` as a stream of its elements, with its shape, whether its first axis varies fastest, and its type."""

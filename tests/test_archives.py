@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nichegrid import storage
+from nichegrid.errors import StorageError
 from nichegrid.operators.regional import regional_series
 from nichegrid.plans.intake import import_field_archives
 from nichegrid.queries import inputs, niches, temperature
@@ -124,3 +126,42 @@ def test_damage_in_the_last_month_leaves_out_the_whole_archive():
     damaged = whole.replace(np.float32(12.345).tobytes(), np.float32(99).tobytes())  # corrupted on purpose
     (only,) = decode_archive(io.BytesIO(damaged), 1_000)
     assert "CRC" in only["problem"]
+
+
+def test_a_read_that_fails_at_any_point_is_an_error_and_not_a_damaged_archive():
+    class Flaky(io.BytesIO):
+        """Made up for the test: a store that drops the connection at one of the reads."""
+
+        def __init__(self, content, failing=None):
+            super().__init__(content)
+            self.failing, self.reads = failing, 0
+
+        def read(self, size=-1):
+            self.reads += 1
+            if self.reads == self.failing:
+                raise ConnectionResetError("connection reset")
+            return super().read(size)
+
+    whole = npz(months=["2015-01", "2015-02"], lats=range(60), lons=range(60), sst=np.ones((2, 60, 60), "float32"))
+    sound = Flaky(whole)
+    assert sum(len(row.get("sst", ())) for row in decode_archive(sound, 1_000)) == 2 * 60 * 60
+    for failing in range(1, sound.reads + 1):
+        with pytest.raises(StorageError, match="connection reset"):
+            list(decode_archive(Flaky(whole, failing), 1_000))
+
+
+def test_a_stored_archive_with_any_byte_damaged_is_set_aside_or_read_right(tmp_path):
+    def decoded(content):
+        (path := tmp_path / "sea.npz").write_bytes(content)
+        with storage.open_file(f"file:{path}") as file:
+            return [{name: np.asarray(row[name]).tolist() for name in row} for row in decode_archive(file, 4)]
+
+    sst = np.arange(12, dtype="float32").reshape(2, 2, 3)
+    np.savez_compressed(file := io.BytesIO(), months=["2015-01", "2015-02"], lats=[1, 0], lons=[4, 5, 6], sst=sst)
+    whole = file.getvalue()
+    expected = decoded(whole)
+    assert [value for row in expected for value in row.get("sst", ())] == sst.ravel().tolist()
+    for place, byte in enumerate(whole):  # cut off and corrupted on purpose
+        for damaged in (whole[:place], whole[:place] + bytes([byte ^ 0xFF]) + whole[place + 1 :]):
+            found = decoded(damaged)
+            assert found == expected or list(map(list, found)) == [["problem"]]
