@@ -14,7 +14,7 @@ from nichegrid.operators.joins import lookup
 from nichegrid.session import concurrently
 from nichegrid.settings import FOOTPRINT_PRECISION
 from nichegrid.sinks.documents import elements, one_file, open_object, text, write_documents
-from nichegrid.sources.snapshot import COPY_NOTE, ENTRY_FOLDER, HEAD_FILE, TABLE_FOLDER, Snapshot, json_size
+from nichegrid.sources.snapshot import COPY_NOTE, ENTRY_FOLDER, HEAD_FILE, TABLE_FOLDER, Snapshot, snapshot_digest
 
 FOOTPRINT_SOURCE = "occurrence dump, counted on a 0.1-degree grid"
 
@@ -53,7 +53,7 @@ def write_enriched_snapshot(folder: str, snapshot: Snapshot, footprints: DataFra
             lambda: cells.drop("path").write.parquet(f"{staged}/{TABLE_FOLDER}/footprints"),
             lambda: years.drop("path").write.parquet(f"{staged}/{TABLE_FOLDER}/annual_counts"),
         )
-        storage.write_json(spark, f"{staged}/{COPY_NOTE}", json_size(spark, staged))
+        storage.write_json(spark, f"{staged}/{COPY_NOTE}", snapshot_digest(spark, staged))
 
 
 def _head_sections(species: DataFrame, density: DataFrame, about: Mapping[str, Any]) -> list[DataFrame]:

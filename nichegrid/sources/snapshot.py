@@ -11,19 +11,18 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nichegrid import storage
 from nichegrid.errors import MissingInputError, SchemaError
 from nichegrid.session import materialize, shuffle_width
 from nichegrid.settings import COARSE_PRECISION, START_YEAR
-from nichegrid.sources.documents import read_document, read_documents, unpack_cells, with_document
+from nichegrid.sources.documents import read_document, read_documents, read_files, unpack_cells, with_document
 
 HEAD_FILE = "snapshot.json"
 ENTRY_FOLDER = "species"
 TABLE_FOLDER = "tables"
 
-# Written last, with the size of the JSON files that the tables are a copy of.
+# Written last, with the ``snapshot_digest`` of the moment at which the tables were a whole copy of the JSON.
 COPY_NOTE = f"{TABLE_FOLDER}/_copy_of"
 
 ENTRY_SCHEMA = """taxon_id bigint, aphia_id bigint, scientific_name string, `group` string, records_total bigint,
@@ -62,11 +61,16 @@ class Snapshot:
         return counts.selectExpr("aphia_id", "int(year_key) AS year", "n")
 
     def count_tables(self) -> tuple[DataFrame, ...]:
-        """The footprints and annual counts, to be read many times: the Parquet copy, unless the JSON has changed."""
+        """The footprints and annual counts, to be read many times: the Parquet copy, unless any file has changed.
+
+        They then come from the JSON, and a listed species whose entry is absent or empty is an error.
+        """
         spark = self.entries.sparkSession
         if self.folder and _has_current_copy(spark, self.folder):
             tables = f"{self.folder}/{TABLE_FOLDER}"
             return tuple(spark.read.load(f"{tables}/{name}", "parquet", of) for name, of in TABLE_SCHEMAS.items())
+        if self.folder:
+            _require_entries(self.species, f"{self.folder}/{ENTRY_FOLDER}")
         cells = self.footprints().drop("pos").repartition(shuffle_width(spark), "lng", "lat")
         return materialize(cells), self.annual_counts()
 
@@ -98,10 +102,18 @@ def read_snapshot_file(spark: SparkSession, path: str) -> Snapshot:
     return snapshot
 
 
-def json_size(spark: SparkSession, folder: str) -> int:
-    """The bytes in a snapshot's JSON files."""
-    parts = (f"{folder}/{name}" for name in (HEAD_FILE, ENTRY_FOLDER))
-    return sum(storage.total_size(spark, part) for part in parts if storage.exists(spark, part))
+def snapshot_digest(spark: SparkSession, folder: str) -> int:
+    """A hash of the bytes of a snapshot's JSON files, which are not parsed, and of the sizes of its Parquet files.
+
+    Dates play no part, as copying a folder or restoring a file can move them either way.
+    """
+
+    def hashes(path: str, pattern: str, column: str) -> DataFrame:
+        files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+        return files.selectExpr(f"xxhash64(_metadata.file_name, {column}) AS digest")
+
+    files = hashes(folder, "*.json", "content").union(hashes(f"{folder}/{TABLE_FOLDER}", "*.parquet", "length"))
+    return files.selectExpr("bit_xor(digest)").first()[0]
 
 
 def _snapshot(head: DataFrame, entries: DataFrame) -> Snapshot | None:
@@ -121,8 +133,12 @@ def _snapshot(head: DataFrame, entries: DataFrame) -> Snapshot | None:
 
 
 def _has_current_copy(spark: SparkSession, folder: str) -> bool:
-    if storage.read_json(spark, f"{folder}/{COPY_NOTE}") != json_size(spark, folder):
-        return False
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True).load(folder)
-    copied_at = storage.modified_at(spark, f"{folder}/{COPY_NOTE}")
-    return files.where(F.unix_millis("modificationTime") > copied_at).isEmpty()
+    noted = storage.read_json(spark, f"{folder}/{COPY_NOTE}")
+    return noted is not None and noted == snapshot_digest(spark, folder)
+
+
+def _require_entries(species: DataFrame, folder: str) -> None:
+    """Spark passes over empty files, and a species without its entry would look like one without cells."""
+    wanted = species.selectExpr("concat(list_pos, '.json') AS file_name")
+    if absent := wanted.join(read_files(species.sparkSession, folder), "file_name", "left_anti").first():
+        raise SchemaError(f"the species snapshot is incomplete: {folder}/{absent.file_name} is absent or empty")

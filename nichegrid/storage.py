@@ -81,12 +81,6 @@ def has_child(spark: SparkSession, folder: str, suffix: str) -> bool:
     return False
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since 1970."""
-    fs, target = _locate(spark, path)
-    return fs.getFileStatus(target).getModificationTime()
-
-
 def total_size(spark: SparkSession, folder: str) -> int:
     fs, target = _locate(spark, folder)
     return fs.getContentSummary(target).getLength()

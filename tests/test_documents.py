@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import os
 import shutil
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from nichegrid.errors import MissingInputError
+from nichegrid.errors import MissingInputError, SchemaError
 from nichegrid.operators.catalog import published_species, species_catalog
 from nichegrid.plans.checkpoints import resume_checkpoints
 from nichegrid.plans.footprints import Counts, enrich_snapshot
@@ -100,23 +101,56 @@ def test_enriching_keeps_the_rest_of_the_snapshot_and_is_idempotent(spark, tmp_p
     assert parsed_documents(folder) == once
 
 
-def test_cells_come_from_the_parquet_copy_unless_it_is_absent_or_outdated(spark, tmp_path, species, counted):
-    def read(folder):
-        tables = read_snapshot(spark, str(folder)).count_tables()
-        return [*map(rows, tables), any(path.endswith(".parquet") for path in tables[0].inputFiles())]
-
-    folder, expected = tmp_path / "snapshot", [rows(counted.footprints), rows(counted.annual_counts)]
+@pytest.fixture
+def enriched(spark, tmp_path, species, counted):
+    folder = tmp_path / "snapshot"
     write_snapshot(str(folder), species, frame(spark, DENSITY, []), {"generated": "2018-12-31"})
     enrich_snapshot(spark, str(folder), counted)
-    assert read(folder) == [*expected, True]
-    bare = shutil.copytree(folder, tmp_path / "bare", ignore=shutil.ignore_patterns("tables"))
-    assert read(bare) == [*expected, False]
-    entry = folder / "species" / "0.json"
+    return folder
+
+
+def counts_in(spark, folder):
+    """A snapshot's cells and year counts, and whether they came from its Parquet copy."""
+    tables = read_snapshot(spark, str(folder)).count_tables()
+    return [*map(rows, tables), any(path.endswith(".parquet") for path in tables[0].inputFiles())]
+
+
+def test_cells_come_from_the_parquet_copy_unless_it_is_absent_or_outdated(spark, tmp_path, enriched, counted):
+    expected = [rows(counted.footprints), rows(counted.annual_counts)]
+    assert counts_in(spark, enriched) == [*expected, True]
+    bare = shutil.copytree(enriched, tmp_path / "bare", ignore=shutil.ignore_patterns("tables"))
+    assert counts_in(spark, bare) == [*expected, False]
+    entry = enriched / "species" / "0.json"
     entry.write_text(entry.read_text().replace(",40]", ",41]"))
-    cells, _, is_copy = read(folder)
+    cells, _, is_copy = counts_in(spark, enriched)
     assert (100, -6.0, 53.5, 41) in cells and not is_copy
 
 
+def test_the_content_of_the_json_decides_whether_the_copy_is_current_and_not_its_dates(spark, enriched):
+    entry = enriched / "species" / "0.json"
+    written = entry.read_text()
+    entry.write_text(written.replace(",40]", ",39]"))
+    os.utime(entry, (0, 0))  # as if restored from a backup
+    cells, _, is_copy = counts_in(spark, enriched)
+    assert (100, -6.0, 53.5, 39) in cells and not is_copy
+    entry.write_text(written)
+    cells, _, is_copy = counts_in(spark, enriched)
+    assert (100, -6.0, 53.5, 40) in cells and is_copy
+
+
+def test_a_copy_that_lacks_its_files_is_passed_over(spark, tmp_path, enriched, counted):
+    partial = shutil.copytree(enriched, tmp_path / "partial", ignore=shutil.ignore_patterns("*.parquet"))
+    assert counts_in(spark, partial) == [rows(counted.footprints), rows(counted.annual_counts), False]
+
+
+def test_a_species_whose_entry_is_absent_or_empty_is_an_error(spark, tmp_path, enriched):
+    partial = shutil.copytree(enriched, tmp_path / "partial", ignore=shutil.ignore_patterns("2.json"))
+    (enriched / "species" / "2.json").write_text("")  # cut off on purpose
+    for folder in (partial, enriched):
+        with pytest.raises(SchemaError, match="species/2.json"):
+            counts_in(spark, folder)
+
+
 def test_a_snapshot_in_one_file_is_read_with_defaults(spark, tmp_path):
     entry = {"aphia_id": 5, "cells": [[1.5, 2, 3]], "year_counts": {"2016": 3}}
     (tmp_path / "snapshot.json").write_text(json.dumps({"species": [entry]}, indent=1))
