@@ -144,7 +144,10 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, their number by kind, and a digest of those found by pattern."""
+    """Every document's secrets as ``kind:start:end``, their number by kind, and a digest of those found by pattern.
+
+    A span is a pattern's whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
 
     def listed(spans: Column) -> Column:
         written = F.transform(spans, lambda span: F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"]))
@@ -155,7 +158,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     docs = read_documents(spark, sf_dir)
     by_pattern = F.filter("secrets", lambda span: span["kind"] != secret_scan.CANDIDATE.kind)
-    return secret_scan.find_secrets(docs, secret_scan.train_secret_model(bootstrap_samples(docs))).select(
+    model = secret_scan.train_secret_model(bootstrap_samples(docs))
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *(counted(shape.kind) for shape in secret_scan.SHAPES),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

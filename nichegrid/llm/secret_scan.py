@@ -67,11 +67,11 @@ class SecretModel:
         steps, owners = markov.transitions(strings)
         return np.bincount(owners, self.log_ratios[steps], len(strings))
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """The secrets of each text, by start and then by kind."""
+    def spans(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+        """The secrets of each text, or the ``whole_matches`` that hold them, by start and then by kind."""
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for shape in SHAPES:
-            for row, span, _ in _matches(texts, shape):
+            for row, span, _ in _matches(texts, shape, whole_matches):
                 found[row].append(span)
         candidates = list(_matches(texts, CANDIDATE))
         ratios = self.log_likelihood_ratios([run for _, _, run in candidates])
@@ -81,13 +81,13 @@ class SecretModel:
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
-def _matches(texts: pa.Array, shape: Shape) -> Iterator[tuple[int, Span, str]]:
+def _matches(texts: pa.Array, shape: Shape, whole: bool = False) -> Iterator[tuple[int, Span, str]]:
     """Each match's row, span and content. Arrow's faster engine first picks out the texts that have any."""
     pattern = re.compile(shape.pattern, re.ASCII)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, shape.pattern)).to_pylist():
         for match in pattern.finditer(texts[row].as_py()):
             if len(match[shape.group]) >= shape.min_length:
-                yield row, Span(shape.kind, *match.span(shape.group)), match[shape.group]
+                yield row, Span(shape.kind, *match.span(0 if whole else shape.group)), match[shape.group]
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -112,14 +112,16 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel((log_ratios * (ordinary.any() and random.any())).astype(np.float32))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, the ``kind``, ``start`` and ``end`` of each one in ``text``, by start and then as in ``KINDS``.
 
+    The span of an assignment is its value. With ``whole_matches`` it starts at the keyword, such as ``password``.
+
     Kinds are found independently, so their spans may overlap. A null or empty text has none. Rows are scanned one by
     one and whole, so repeated ones agree and an empty table gives none. An input column named ``secrets`` is replaced.
     """
     fields = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
-    return with_fields(docs, map_texts(lambda texts: {"secrets": model.spans(texts)}, fields))
+    return with_fields(docs, map_texts(lambda texts: {"secrets": model.spans(texts, whole_matches)}, fields))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = "[REDACTED]") -> DataFrame:

@@ -123,7 +123,7 @@ def test_secrets_found_by_pattern_equal_a_plain_scan_and_random_runs_are_added(s
     for row, text in zip(found, texts, strict=True):
         spans = [
             [
-                (match.start(1), f"{kind}:{match.start(1)}:{match.end(1)}")
+                (match.start(), f"{kind}:{match.start()}:{match.end()}")
                 for match in re.finditer(pattern, text or "", re.ASCII)
                 if len(match[1]) >= least
             ]
@@ -136,6 +136,21 @@ def test_secrets_found_by_pattern_equal_a_plain_scan_and_random_runs_are_added(s
     assert found[-1].spans == "random:4:36"
 
 
+def test_an_assignment_is_listed_from_its_keyword_but_measured_by_its_value(spark, tmp_path):
+    # Made-up credentials.
+    expected = {
+        "\U0001f40b Api_Key' = \"wordwordword\"": "assign:2:26",
+        f"secret:AKIA{'1' * 16}": "assign:0:27,access:7:27,hex:11:27",
+        f"{'0' * 15}apikey=wordwordword": "hex:0:16,assign:15:34",
+        f"AKIA{'Z' * 9}TOKEN=wordwordword": "access:0:18,assign:13:31",
+        "password = elevenchars": "",
+    }
+    found = sorted(queries.secret_spans(spark, write_documents(tmp_path, enumerate(expected))).collect())
+    for row, listed in zip(found, expected.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 @pytest.mark.parametrize(
     ("query", "table", "key"),
     [
