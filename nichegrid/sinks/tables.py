@@ -37,6 +37,21 @@ def store_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return store_tables(folder, {name: rows}, {name: partition_by} if partition_by else None)[name]
 
 
+def store_split(rows: DataFrame, path: str, flag: str) -> DataFrame:
+    """``store_table`` partitioned by a ``flag`` that is true or false, in memory that does not grow with the rows.
+
+    A partitioned write would first sort all rows of each task. Here each side is streamed into its folder by a write
+    of its own, so ``rows`` are computed twice and must come out the same both times.
+    """
+    spark, sides = rows.sparkSession, {"true": rows.where(F.col(flag)), "false": rows.where(~F.col(flag))}
+    with storage.replacing(spark, path) as staged:
+        writes = [partial(side.drop(flag).write.parquet, f"{staged}/{flag}={value}") for value, side in sides.items()]
+        # Writing no rows gives the table's own folder its marker of success.
+        rows.limit(0).write.parquet(staged, partitionBy=flag)
+        concurrently(spark, *writes)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class Journal:
     """A table partitioned by ``version``. A version appears whole, by one rename, and never changes."""

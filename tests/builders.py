@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -122,6 +123,20 @@ def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run a job, and return Spark's figures for each of its stages."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    tracker, in_jvm = context.statusTracker(), context._jsc.sc()
+    in_jvm.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, in_jvm.statusTracker().getJobIdsForTag(tag))
+    return [in_jvm.statusStore().lastStageAttempt(stage) for stage in {key for run in jobs for key in run.stageIds}]
+
+
 def spread_thin(spark: SparkSession):
     """Settings under which even tiny inputs are shuffled over many tasks, as large ones are."""
     conf = {

@@ -23,7 +23,7 @@ from nichegrid.sinks.tables import KeyedTable
 from nichegrid.sources.landing import SCHEMAS, Landing
 from nichegrid.sources.occurrences import read_records
 from nichegrid.sources.snapshot import read_snapshot
-from tests.builders import file_stamps, frame, parsed_documents, record, rows, write_dump
+from tests.builders import file_stamps, frame, parsed_documents, record, rows, stages_of, write_dump
 from tests.comparison import assert_as_stated
 
 AS_OF = date(2018, 12, 31)
@@ -231,6 +231,21 @@ def test_validation_stores_every_row_unchanged(spark, awkward_dir, tmp_path):
     assert rows(quarantined) == [("dropped",), ("no_position",), ("no_taxon",)]
 
 
+def test_validation_holds_no_rows_in_memory_to_write_them(spark, tmp_path):
+    path = write_dump(tmp_path / "dump.parquet", [record(key, dropped=key % 3 == 0) for key in range(30)])
+    stages = stages_of(spark, lambda: intake.validate_dump(spark, path, f"{tmp_path}/validated", AS_OF))
+    assert sum(stage.outputRecords() for stage in stages) == 30
+    assert sum(stage.peakExecutionMemory() for stage in stages) == 0
+
+
+def test_validation_replaces_both_sides_even_by_no_rows(spark, tmp_path):
+    runs = [([record(1, lng=None)], [(1, "no_position", True, 1)]), ([record(1)] * 2, [(1, "ok", False, 2)]), ([], [])]
+    for number, (records, expected) in enumerate(runs):
+        path = write_dump(tmp_path / f"{number}.parquet", records)
+        assert rows(intake.validate_dump(spark, path, f"{tmp_path}/validated", AS_OF)) == expected
+        assert (tmp_path / "validated" / "_SUCCESS").exists()
+
+
 def test_unreadable_pages_and_damaged_blocks_are_set_aside(spark, tmp_path):
     pages = [
         (1, "A", 0, '{"results": [{"taxonID": 4}]}'), (2, "A", 0, '{"results": [{"taxonID": 5}'), (3, "A", 1, None)
