@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichegrid.operators.counts import is_usable, sightings, total
@@ -15,6 +16,15 @@ from nichegrid.sources.regions import parse_regions
 
 log = logging.getLogger(__name__)
 
+# A task counts about this many records, however many there are in all.
+TASK_RECORDS = 500_000
+
+# To plan the tasks, this many records are drawn for each of them.
+_DRAWS_PER_TASK = 100
+
+_ENTRY = ("feature_no", "aphia_id")
+_CELL = (*_ENTRY, "lng", "lat")
+
 
 def region_checklists(records: DataFrame, regions: DataFrame, taxa: DataFrame) -> DataFrame:
     """Per region and taxon, the usable records there, their datasets and 0.1-degree cells, and their share of its own.
@@ -22,15 +32,45 @@ def region_checklists(records: DataFrame, regions: DataFrame, taxa: DataFrame) -
     A record counts in every region that holds its exact position.
     """
     usable = records.where(is_usable()).select("dropped", "aphia_id", "dataset_id", "lng", "lat")
-    cells = total(sightings(locate_in_regions(usable, regions)), "feature_no", "aphia_id", "dataset_id", "lng", "lat")
-    sizes = ("sum(n) AS n_records", "count(DISTINCT dataset_id) AS n_datasets", "count(DISTINCT lng, lat) AS n_cells")
+    located = sightings(locate_in_regions(usable.withColumn("lot", F.rand(0)), regions))
+    entries = _count_entries(located.select(*_CELL, "dataset_id", "n"), *_plan_tasks(located))
     about = usable.groupBy("aphia_id").count().join(taxa.select("aphia_id", "scientific_name"), "aphia_id", "left")
-    return cells.groupBy("feature_no", "aphia_id").agg(*map(F.expr, sizes)).join(about, "aphia_id").selectExpr(
+    return entries.join(about, "aphia_id").selectExpr(
         "feature_no", "aphia_id", "scientific_name", "n_records", "n_datasets", "n_cells",
         "n_records / count AS record_share",
     )
 
 
+def _plan_tasks(located: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks the records need, and the hashes of the cells in which a single taxon would fill a task.
+
+    Both are estimated from the records with a low ``lot``, and change only the cost of counting.
+    """
+    drawn = total(located.where(F.col("lot") < _DRAWS_PER_TASK / TASK_RECORDS), F.xxhash64(*_CELL).alias("cell"))
+    draws, crowded = drawn.selectExpr("sum(n)", f"collect_list(if(n > {_DRAWS_PER_TASK}, cell, NULL))").first()
+    return max(math.ceil((draws or 0) / _DRAWS_PER_TASK), located.sparkSession.sparkContext.defaultParallelism), crowded
+
+
+def _count_entries(seen: DataFrame, tasks: int, crowded: list[int]) -> DataFrame:
+    """Exact ``n_records``, ``n_datasets`` and ``n_cells`` per region and taxon: by cell first, and then by dataset.
+
+    Most records differ in cell or dataset, so adding them up before they are dealt out would hold a whole input split
+    in memory for little gain. Only those of ``crowded`` cells are, so that no task receives them all.
+    """
+    cell = F.xxhash64(*_CELL)
+    if crowded:
+        seen = seen.where(~cell.isin(crowded)).unionByName(total(seen.where(cell.isin(crowded)), *_CELL, "dataset_id"))
+    # Rows dealt by floating-point keys would be shuffled again for grouping; those dealt by a whole number are not.
+    dealt = seen.withColumn("task", F.pmod(cell, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+    opens_cell = F.row_number().over(Window.partitionBy("task", *_CELL).orderBy("dataset_id")) == 1
+    cells = total(dealt, "task", *_CELL, "dataset_id").withColumn("opens_cell", opens_cell)
+    datasets = cells.repartition(tasks, *_ENTRY, "dataset_id").groupBy(*_ENTRY, "dataset_id").agg(
+        F.expr("sum(n) AS n"), F.expr("count_if(opens_cell) AS opened")
+    )
+    sizes = ("sum(n) AS n_records", "count(dataset_id) AS n_datasets", "sum(opened) AS n_cells")
+    return datasets.groupBy(*_ENTRY).agg(*map(F.expr, sizes))
+
+
 def store_checklists(
     records: DataFrame, features: DataFrame, taxa: DataFrame, folder: str, multipolygons: bool = False
 ) -> DataFrame:

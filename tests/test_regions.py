@@ -12,9 +12,10 @@ import pytest
 from nichegrid.cli import main
 from nichegrid.operators import joins
 from nichegrid.operators.polygons import locate_in_regions
-from nichegrid.plans.regions import store_checklists
+from nichegrid.plans.regions import region_checklists, store_checklists
 from nichegrid.queries import inputs
-from tests.builders import frame, rows, spread_thin
+from nichegrid.session import materialize
+from tests.builders import frame, rows, spread_thin, stages_of
 from tests.small_landing import seen, taxon, write_landing
 
 POINTS, REGIONS = "lng double, lat double", "feature_no bigint, polygons array<array<array<array<double>>>>"
@@ -108,5 +109,22 @@ def test_checklists_count_exact_positions_and_unreadable_features_are_reported(s
     assert rows(pq.read_table(tmp_path / "regions" / "checklists")) == [(0, 1, " Prima ", 3, 2, 1, 0.375)]
 
 
+@pytest.mark.parametrize("in_one_cell", [0, 50_000])
+def test_checklists_are_counted_in_small_tasks_however_regions_overlap_or_cells_crowd(spark, monkeypatch, in_one_cell):
+    monkeypatch.setattr("nichegrid.plans.regions.TASK_RECORDS", 1_000, raising=False)
+    # 5,000 cells have two records each, and the first has all further ones. A third of the records name no dataset.
+    records = spark.range(10_000 + in_one_cell).selectExpr("id", "if(id < 10000, id % 5000, 0) AS cell").selectExpr(
+        "false AS dropped", "1L AS aphia_id", "nullif(id % 3, 0) AS dataset_id",
+        "cell % 100 / 10 AS lng", "cell DIV 100 / 10 AS lat",
+    )
+    regions = frame(spark, REGIONS, [(key, [[square(-1, -1, 12)]]) for key in range(4)])
+    taxa, found = frame(spark, "aphia_id bigint, scientific_name string", []), []
+    checklists = region_checklists(materialize(records), regions, taxa)
+    stages = stages_of(spark, lambda: found.extend(checklists.collect()))
+    assert sorted(found) == [(key, 1, None, 10_000 + in_one_cell, 2, 5_000, 1) for key in range(4)]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 1_500
+    assert max(stage.shuffleReadRecords() for stage in stages) < 41_000
+
+
 def test_without_regions_no_point_is_held(spark):
     assert locate_in_regions(frame(spark, POINTS, [(0, 0)]), frame(spark, REGIONS, [])).isEmpty()
