@@ -5,23 +5,25 @@ sides, and a document's score is the sum of those log-probabilities. The predict
 here on the whole corpus: tasks train copies of it on their own documents, and the copies are averaged.
 
 The texts are read twice, to count their words and to store their tokens. Training and scoring read only the tokens.
+The weights go from phase to phase in shared scratch space; the application reads only those of the last.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichegrid import storage
 from nichegrid.llm.models.window_network import Shape, Trainer, Weights, initial_weights, log_probabilities, windows
+from nichegrid.llm.shared_arrays import SharedArrays
 from nichegrid.llm.tables import stored, uniform, with_fields
 from nichegrid.llm.vocabulary import (
     UNLISTED,
@@ -32,6 +34,8 @@ from nichegrid.llm.vocabulary import (
     unlisted_log_shares,
 )
 from nichegrid.llm.words import chunks, content_of, cut, map_texts
+from nichegrid.session import scratch_folder, scratch_scope
+from nichegrid.storage import SharedFolder
 
 # The most words that tasks hold and the network tells apart. Each takes about 50 bytes there.
 MAX_WORDS = 2**19
@@ -40,6 +44,9 @@ _TOKEN = np.dtype("<i4")
 _WEIGHTED_COPY = "tokens bigint, arrays binary"
 _SQUARES = "squares of "
 
+# Makes one copy of the network from a task's rows, and tells how many tokens that copy has seen.
+_Step = Callable[[Iterator[pa.RecordBatch]], tuple[int, Weights]]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -154,31 +161,46 @@ def _train(
     lot = uniform(f"phase {training.seed}", "doc_id", "text").alias("lot")
     phase = F.greatest(F.floor(F.log2("lot")) + len(copies), F.lit(0)).cast("int")
     encoded = stored(_encoded(docs, carried, vocabulary, lot).withColumn("phase", phase), "tokens", "phase")
-    state = weights
-    for number, tasks in list(enumerate(copies)) * training.epochs:
-        texts = encoded.where(F.col("phase") == number).coalesce(tasks).sortWithinPartitions("lot").select("tokens")
-        state = state | _train_phase(texts, tasks, state, shape, training)
-    return replace(model, weights={name: state[name].astype(np.float32) for name in weights}), encoded
+    with scratch_scope(docs.sparkSession) as folder:
+        state = SharedArrays.save(SharedFolder.at(docs.sparkSession, folder), weights)
+        for number, tasks in list(enumerate(copies)) * training.epochs:
+            texts = encoded.where(F.col("phase") == number).coalesce(tasks).sortWithinPartitions("lot").select("tokens")
+            state = _train_phase(texts, tasks, state, shape, training)
+        trained = state.load()
+    return replace(model, weights={name: trained[name].astype(np.float32) for name in weights}), encoded
 
 
-def _train_phase(texts: DataFrame, tasks: int, state: Weights, shape: Shape, training: Training) -> Weights:
+def _train_phase(texts: DataFrame, tasks: int, before: SharedArrays, shape: Shape, training: Training) -> SharedArrays:
     """The average of the tasks' weights and summed squares, each copy counting by the tokens it has seen."""
-    before = texts.sparkSession.sparkContext.broadcast(state)
-    copies = texts.mapInArrow(partial(_train_copy, before, shape, training), _WEIGHTED_COPY)
-    # Each level averages at most 32 copies a task, so that neither one task nor the application receives them all.
+    rows, step = texts, partial(_train_copy, before, shape, training)
+    # Each level averages at most 32 copies a task, so that no task receives them all.
     while tasks > 1:
         tasks = math.ceil(tasks / 32)
-        copies = copies.repartitionById(tasks, F.spark_partition_id()).mapInArrow(_average_copies, _WEIGHTED_COPY)
-    averaged = copies.collect()
-    before.destroy()
-    return dict(np.load(io.BytesIO(averaged[0]["arrays"]))) if averaged else {}
+        copies = rows.mapInArrow(partial(_send_copy, step), _WEIGHTED_COPY)
+        rows, step = copies.repartitionById(tasks, F.spark_partition_id()), _average_copies
+    saved = rows.mapInArrow(partial(_save_copy, step, before), "name string").collect()
+    return replace(before, name=saved[0]["name"]) if saved else before
+
+
+def _send_copy(step: _Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens, arrays = step(batches)
+    if tokens:
+        np.savez(file := io.BytesIO(), **arrays)
+        yield pa.record_batch({"tokens": [tokens], "arrays": [file.getvalue()]})
+
+
+def _save_copy(step: _Step, before: SharedArrays, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens, arrays = step(batches)
+    if tokens:
+        yield pa.record_batch({"name": [SharedArrays.save(before.folder, before.load() | arrays).name]})
 
 
 def _train_copy(
-    before: Broadcast, shape: Shape, training: Training, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    weights = {name: values for name, values in before.value.items() if not name.startswith(_SQUARES)}
-    squares = {name.removeprefix(_SQUARES): values for name, values in before.value.items() if name not in weights}
+    before: SharedArrays, shape: Shape, training: Training, batches: Iterator[pa.RecordBatch]
+) -> tuple[int, Weights]:
+    state = before.load()
+    weights = {name: values for name, values in state.items() if not name.startswith(_SQUARES)}
+    squares = {name.removeprefix(_SQUARES): values for name, values in state.items() if name not in weights}
     trainer, random, seen = Trainer(weights, squares, training.rate), np.random.default_rng(training.seed), 0
     for packed in (batch["tokens"][chunk] for batch in batches for chunk in chunks(batch["tokens"])):
         contexts, tokens, _ = _examples(shape, packed)
@@ -190,22 +212,16 @@ def _train_copy(
     learned = {name: trainer.weights[name] for name in trainer.squares}
     learned |= {_SQUARES + name: values for name, values in trainer.squares.items()}
     # The tail is most of a copy, and half precision is ample for it.
-    yield from _weighted_copy(seen, learned | {"tail": trainer.weights["tail"].astype(np.float16)})
-
-
-def _weighted_copy(tokens: int, arrays: Weights) -> Iterator[pa.RecordBatch]:
-    if tokens:
-        np.savez(file := io.BytesIO(), **arrays)
-        yield pa.record_batch({"tokens": [tokens], "arrays": [file.getvalue()]})
+    return seen, learned | {"tail": trainer.weights["tail"].astype(np.float16)}
 
 
-def _average_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _average_copies(batches: Iterator[pa.RecordBatch]) -> tuple[int, Weights]:
     total, sums, kinds = 0, {}, {}
     for tokens, arrays in (copy for batch in batches for copy in zip(batch["tokens"].to_pylist(), batch["arrays"])):
         for name, values in np.load(io.BytesIO(arrays.as_py())).items():
             sums[name], kinds[name] = tokens * values.astype(np.float64) + sums.get(name, 0), values.dtype
         total += tokens
-    yield from _weighted_copy(total, {name: (values / total).astype(kinds[name]) for name, values in sums.items()})
+    return total, {name: (values / total).astype(kinds[name]) for name, values in sums.items()}
 
 
 def _log_likelihoods(shape: Shape, weights: Weights, packed: pa.Array) -> np.ndarray:
@@ -215,12 +231,15 @@ def _log_likelihoods(shape: Shape, weights: Weights, packed: pa.Array) -> np.nda
 
 
 def _scored(encoded: DataFrame, model: MaskedModel) -> DataFrame:
-    shape, weights = model.shape, encoded.sparkSession.sparkContext.broadcast(model.weights)
+    spark, shape = encoded.sparkSession, model.shape
+    storage.make_folder(spark, folder := scratch_folder(spark, "weights"))
+    shared = SharedArrays.save(SharedFolder.at(spark, folder), model.weights)
 
     def by_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weights = shared.load()
         for packed in batches:
             for chunk in chunks(packed):
-                yield pa.array(_log_likelihoods(shape, weights.value, packed[chunk]), pa.float64())
+                yield pa.array(_log_likelihoods(shape, weights, packed[chunk]), pa.float64())
 
     partly = encoded.select("row", "doc", "n_tokens", F.arrow_udf(by_network, "double")("tokens").alias("by_network"))
     scored = partly.join(unlisted_log_shares(encoded, model.vocabulary, model.counts), "row", "left").selectExpr(

@@ -10,10 +10,12 @@ import xxhash
 
 from nichegrid.llm import pseudo_likelihood
 from nichegrid.llm.models.window_network import Prediction, Shape, initial_weights, shared_symbols, windows
-from nichegrid.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from nichegrid.llm.pseudo_likelihood import Training, score_corpus, score_documents, train_masked_model
 from nichegrid.llm.queries import masked_likelihood
 from nichegrid.llm.vocabulary import count_vocabulary
-from tests.builders import frame, rows
+from nichegrid.session import scratch_scope
+from nichegrid.storage import SharedFolder
+from tests.builders import frame, rows, stages_of
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, words_of, write_documents
 
 SMALL = Shape(reach=2, embedding=8, hidden=16, classes=6)
@@ -182,6 +184,18 @@ def test_rare_words_are_predicted_from_context_and_as_well_from_64_partitions_as
     assert np.mean(own > other) > 0.95
 
 
+def test_weights_are_neither_collected_nor_broadcast_and_only_the_last_are_kept(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(type(value)) or broadcast(value))
+    docs = documents(spark, [" ".join(counting(seed)) for seed in range(100)]).repartition(3)
+    with scratch_scope(spark) as folder:
+        stages = stages_of(spark, lambda: score_corpus(docs, training=Training(unit_tokens=2_000)).collect())
+        assert sum(name.endswith(".npz") for name in SharedFolder.at(spark, folder).file_names(recursive=True)) == 1
+    # One copy of this network has over a megabyte.
+    assert max(stage.resultSize() for stage in stages) < 500_000
+    assert sent == []
+
+
 def test_phases_double_and_no_task_outgrows_its_bound():
     assert Training(unit_tokens=100).copies(1_600) == [1, 1, 2, 2, 3]
     assert Training().copies(1e13)[-1] == 1e13 / 2 / Training().max_task_tokens
